@@ -1,0 +1,35 @@
+"""The platform's money rules as expressions."""
+
+from decimal import Decimal
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from paymart.rules import COUNTRY_CURRENCY
+
+# What is left of a settlement id's 30 characters after its prefix, month and separator.
+_MERCHANT_PART = 20
+
+
+def currency_of(country: Column | str) -> Column:
+    """The currency of a merchant's country; null for a country without a rule."""
+    currencies = F.map_from_arrays(F.lit(list(COUNTRY_CURRENCY)), F.lit(list(COUNTRY_CURRENCY.values())))
+    return F.try_element_at(currencies, country)
+
+
+def charge(base: str, rate: Decimal | float | str) -> Column:
+    """`rate` times the amount in column `base`, exact and then rounded to cents, halves away from zero."""
+    return F.round(F.col(base) * F.lit(Decimal(str(rate))), 2)
+
+
+def settlement_id(merchant_id: str, period_start: str) -> Column:
+    """The id of a merchant's settlement for a month, such as ``SET202407_MER_0000000042``.
+
+    It follows from the merchant and month alone, so lines get it without a join and a rerun gives the
+    same ids. An overlong merchant id is replaced by its digest, behind another separator.
+    """
+    merchant = F.when(F.length(merchant_id) <= _MERCHANT_PART, F.concat(F.lit("_"), merchant_id)).otherwise(
+        F.concat(F.lit("#"), F.substring(F.sha2(merchant_id, 256), 1, _MERCHANT_PART))
+    )
+    month = F.year(period_start) * 100 + F.month(period_start)
+    return F.concat(F.lit("SET"), month.cast("string"), merchant)
