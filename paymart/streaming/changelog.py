@@ -1,0 +1,65 @@
+"""A keyed result on plain Parquet that a stream updates at the cost of the changed rows only."""
+
+from collections.abc import Callable, Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from paymart.operators.frames import stack
+from paymart.operators.versions import latest
+from paymart.session import small_frame
+from paymart.sources import files
+from paymart.sources.raw import save
+
+_SNAPSHOT = "_SNAPSHOT"
+_CHANGES = "_CHANGES"
+
+
+class ChangeLog:
+    """Each batch writes the rows that it changed to a folder of its own; a key's newest row is its current one.
+
+    A folder counts once its marker file exists, and a repeated batch writes the same folder again. Every
+    `snapshot_every` batches the folder takes all current rows, so that a reader never needs more folders
+    than that. Folders before the last snapshot are no longer read and may be cleared away.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, columns: str, key: Sequence[str], snapshot_every: int = 50):
+        self.spark = spark
+        self.path = path
+        self.key = list(key)
+        self.snapshot_every = snapshot_every
+        self._schema = StructType.fromDDL(f"{columns}, batch_id bigint")
+
+    def read(self, before: int | None = None, narrow: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
+        """The current rows, or those as they were `before` a batch. `narrow` picks keys ahead of the shuffle."""
+        versions = self._versions(before)
+        return latest(narrow(versions) if narrow else versions, self.key, ["batch_id"]).drop("batch_id")
+
+    def write(self, rows: DataFrame, batch_id: int) -> DataFrame:
+        """Make `rows`, which has one row per key, current as of a batch, and return them read back."""
+        changes = rows.withColumn("batch_id", F.lit(batch_id)).to(self._schema)
+        is_snapshot = (batch_id + 1) % self.snapshot_every == 0
+        if is_snapshot:
+            changes = latest(stack([self._versions(batch_id), changes]), self.key, ["batch_id"])
+        folder = f"{self.path}/{batch_id:010d}"
+        written = save(changes, folder)
+        files.write_note(self.spark, f"{folder}/{_SNAPSHOT if is_snapshot else _CHANGES}", {})
+        return written.where(F.col("batch_id") == batch_id).drop("batch_id")
+
+    def accumulate(self, partials: DataFrame, batch_id: int, **combine: Callable[[str], Column]) -> None:
+        """Combine a batch's partial aggregates with the stored ones, such as sums by sum and maxima by max."""
+        both = stack([self.read(before=batch_id), partials.withColumn("_changed", F.lit(True))])
+        combined = [function(name).alias(name) for name, function in combine.items()]
+        totals = both.groupBy(*self.key).agg(F.bool_or("_changed").alias("_changed"), *combined)
+        self.write(totals.where("_changed"), batch_id)
+
+    def _versions(self, before: int | None) -> DataFrame:
+        folders = []
+        for marker in files.glob(self.spark, f"{self.path}/*/{{{_SNAPSHOT},{_CHANGES}}}"):
+            folder, _, kind = marker.rpartition("/")
+            if before is None or int(folder.rpartition("/")[2]) < before:
+                folders = [folder] if kind == _SNAPSHOT else [*folders, folder]
+        if not folders:
+            return small_frame(self.spark, [], self._schema)
+        return self.spark.read.schema(self._schema).parquet(*folders)
