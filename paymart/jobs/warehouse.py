@@ -11,7 +11,7 @@ from paymart.operators.facts import ATTEMPTS, REFUNDS, TRANSACTIONS
 from paymart.operators.frames import stack
 from paymart.operators.star import FACTS, STAR_TABLES, CuratedStar, Star
 from paymart.session import map_concurrently, small_frame
-from paymart.sources import catalog
+from paymart.sources import catalog, files
 
 log = logging.getLogger(__name__)
 
@@ -36,6 +36,17 @@ class Warehouse:
         """Where a curated table's files lie."""
         return f"{self.folder}/curated/{table}"
 
+    def exists(self) -> bool:
+        """Whether any curated table has been written."""
+        return files.exists(self.spark, f"{self.folder}/curated")
+
+    def open(self) -> CuratedStar:
+        """Register the written tables that the catalog lacks, as in a session whose catalog does not last."""
+        written = [table for table in STAR_TABLES if catalog.is_written(self.spark, self.path(table))]
+        known = self.spark.catalog.tableExists
+        self.register([table for table in written if not known(catalog.quoted(self.database, table))])
+        return self.star
+
     def build(self, source: Star) -> dict[str, int]:
         """Write and register all ten tables, and return the number of rows written to each."""
         row_counts = map_concurrently(self.spark, lambda table: self.write(source, table), STAR_TABLES)
@@ -51,7 +62,7 @@ class Warehouse:
         return row_count
 
     def register(self, tables: Iterable[str] = STAR_TABLES) -> None:
-        """Enter written tables in the catalog. A session without a lasting catalog does this to use a warehouse."""
+        """Enter written tables in the catalog, in place of older entries."""
         catalog.create_database(self.spark, self.database, f"{self.folder}/database")
         map_concurrently(
             self.spark, lambda table: catalog.register_table(self.spark, self.database, table, self.path(table)), tables

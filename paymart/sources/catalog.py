@@ -34,6 +34,11 @@ def write_curated(rows: DataFrame, path: str, partition_by: Sequence[str] = (),
     return rows.sparkSession.read.schema(rows.schema).parquet(path).count()
 
 
+def is_written(spark: SparkSession, path: str) -> bool:
+    """Whether `write_curated` has completed a table at `path`."""
+    return files.exists(spark, f"{path}/{_LAYOUT}")
+
+
 def create_database(spark: SparkSession, database: str, location: str) -> None:
     """Make sure that `database` exists."""
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {quoted(database)} LOCATION {_string(location)}")
