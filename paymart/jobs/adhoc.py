@@ -14,6 +14,7 @@ _FORMAT_OPTIONS = {
         "header": True,
         "multiLine": True,
         "escape": '"',
+        "nullValue": r"\N",
         "ignoreLeadingWhiteSpace": False,
         "ignoreTrailingWhiteSpace": False,
         "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS",

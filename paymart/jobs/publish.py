@@ -25,6 +25,8 @@ SINGLE_VALUES = {
     metrics.method_switching: ("method_switch_rate_pct",),
 }
 
+HEADLINE_METRICS = tuple(name for names in SINGLE_VALUES.values() for name in names)
+
 GROUPED_REPORTS = (
     platform.gmv_by_currency,
     gateways.gateway_success_and_timeouts,

@@ -43,12 +43,12 @@ def having_keys(rows: DataFrame, keys: DataFrame, at_most: int) -> DataFrame:
 
     Few keys are broadcast, so that a large table is filtered where it lies and not shuffled.
     """
-    return rows.join(_key_side(keys, at_most), keys.columns, "left_semi")
+    return rows.join(_key_side(keys, at_most), keys.columns, "left_semi").select(*rows.columns)
 
 
 def without_keys(rows: DataFrame, keys: DataFrame, at_most: int) -> DataFrame:
     """The rows that `having_keys` leaves out."""
-    return rows.join(_key_side(keys, at_most), keys.columns, "left_anti")
+    return rows.join(_key_side(keys, at_most), keys.columns, "left_anti").select(*rows.columns)
 
 
 def _key_side(keys: DataFrame, at_most: int) -> DataFrame:

@@ -5,8 +5,6 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -14,6 +12,8 @@ from paymart.functions.vectors import vector_sum
 from paymart.retrieval.matrices import directions, nearest_centres, to_column, to_matrix, unit_rows
 from paymart.session import shuffle_partitions
 
+_TRAINING_VECTORS_PER_LIST = 64
+
 # A vector this similar to a centre has the centre's direction.
 _SAME_DIRECTION = 1 - 1e-13
 
@@ -25,37 +25,47 @@ class Clustering(NamedTuple):
     centres: np.ndarray
 
 
-def train_centres(vectors: DataFrame, lists: int, passes: int) -> np.ndarray:
-    """Up to `lists` unit centres for the usable vectors in the column `embedding`.
-
-    They start from randomly chosen vectors, which gives crowded regions more lists and keeps their sizes even.
-    """
-    points = vectors.select(array_to_vector(F.col("embedding")).alias("features"))
-    model = KMeans(k=max(lists, 2), distanceMeasure="cosine", initMode="random", maxIter=passes, seed=0).fit(points)
-    return unit_rows(np.array(model.clusterCenters()[:lists]))
+def rough_lists(vectors: DataFrame, count: int, dimension: int, lists: int, passes: int = 3) -> Clustering:
+    """Up to `lists` lists for the `count` usable vectors in `embedding`, from a few passes over a training sample."""
+    centres = _starting_centres(vectors, count, dimension, lists)
+    sample = vectors.sample(min(1.0, _TRAINING_VECTORS_PER_LIST * lists / count), seed=0)
+    for _ in range(passes):
+        centres = _next_centres(_tally(sample, centres, None), dimension, lists)
+    return Clustering(centres, centres)
 
 
-def settle(
-    vectors: DataFrame, centres: np.ndarray, lists: int, tolerance: float = 0.015, max_passes: int = 200
+def settled_lists(
+    vectors: DataFrame, count: int, dimension: int, lists: int, tolerance: float = 0.02, max_passes: int = 500
 ) -> Clustering:
-    """Refine `centres` until no list is empty and at most `tolerance` of the vectors would rather be in another.
+    """Lists refined on all vectors until at most `tolerance` of them would rather be in another.
 
-    A list that is missing or runs empty starts again from a vector that fits its own list worst. Lists stay
-    missing only if the vectors have too few different directions.
+    There are fewer than `lists` only if the vectors have fewer different directions.
     """
-    dimension, previous = centres.shape[1], None
+    centres, previous = _starting_centres(vectors, count, dimension, lists), None
     for _ in range(max_passes):
         tally = _tally(vectors, centres, previous)
-        if previous is not None and tally["moved"].to_numpy().sum() <= tolerance * tally["size"].to_numpy().sum():
+        if previous is not None and tally["moved"].to_numpy().sum() < tolerance * count:
             return Clustering(previous, centres)
-        means = unit_rows(to_matrix(tally["total"], dimension))
-        misfits = tally.filter(tally["worst_fit"].to_numpy() < _SAME_DIRECTION).sort_by("worst_fit")
-        seeds = to_matrix(misfits["misfit"], dimension)[: lists - len(means)]
-        previous = centres if len(means) == len(centres) and not len(seeds) else None
-        centres = np.concatenate([means, seeds])
+        following = _next_centres(tally, dimension, lists)
+        same_lists = len(following) == len(tally) == len(centres)
+        centres, previous = following, centres if same_lists else None
     raise RuntimeError(f"the lists did not settle in {max_passes} passes")
 
 
+def _starting_centres(vectors: DataFrame, count: int, dimension: int, lists: int) -> np.ndarray:
+    """Randomly chosen vectors. That gives crowded regions more lists, which keeps the sizes of the lists even."""
+    candidates = vectors.select("embedding").sample(min(1.0, 64 * lists / count), seed=1)
+    chosen = candidates.orderBy(F.rand(seed=2)).limit(lists).toArrow()
+    return np.unique(directions(chosen, dimension), axis=0)
+
+
+def _next_centres(tally: pa.Table, dimension: int, lists: int) -> np.ndarray:
+    """The mean direction of each list; a list that is missing or empty starts from a vector that fits badly."""
+    misfits = tally.filter(tally["worst_fit"].to_numpy() < _SAME_DIRECTION).sort_by("worst_fit")
+    seeds = to_matrix(misfits["misfit"], dimension)[: lists - len(tally)]
+    return np.concatenate([unit_rows(to_matrix(tally["total"], dimension)), seeds])
+
+
 def _tally(vectors: DataFrame, centres: np.ndarray, previous: np.ndarray | None) -> pa.Table:
     """One row per list with members: their number and sum, how many came from another list, and the worst fit."""
     spark = vectors.sparkSession

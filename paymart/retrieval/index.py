@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from paymart.functions.vectors import is_usable
-from paymart.retrieval.clustering import Clustering, settle, train_centres
+from paymart.retrieval.clustering import Clustering, rough_lists, settled_lists
 from paymart.retrieval.matrices import directions, nearest_centres, to_column, to_matrix
 from paymart.retrieval.search import MAX_BROADCAST_QUERIES, TOP_K, nearest
 from paymart.sources import files
@@ -26,9 +26,6 @@ from paymart.sources.raw import save
 # The centres go to every task, so their numbers are limited: 32 MB of doubles.
 MAX_CENTRE_NUMBERS = 2**22
 
-_TRAINING_VECTORS_PER_LIST = 256
-_ROUGH_PASSES = 6
-_THOROUGH_PASSES = 20
 _TUNING_QUERIES = 100
 
 
@@ -151,12 +148,8 @@ def _cluster(usable: DataFrame, dimension: int, lists: int | None, settled: bool
         raise ValueError(f"vectors of {dimension} numbers can have from 1 to {most_lists} lists")
     if not count:
         return Clustering(np.empty((0, dimension)), np.empty((0, dimension)))
-    lists = lists or min(math.isqrt(count), most_lists)
-    if settled:
-        return settle(usable, train_centres(usable, lists, _THOROUGH_PASSES), lists)
-    sample = usable.sample(min(1.0, lists * _TRAINING_VECTORS_PER_LIST / count), seed=0)
-    centres = train_centres(sample, lists, _ROUGH_PASSES)
-    return Clustering(centres, centres)
+    train = settled_lists if settled else rough_lists
+    return train(usable, count, dimension, lists or min(math.isqrt(count), most_lists))
 
 
 def _assign(usable: DataFrame, clustering: Clustering) -> DataFrame:

@@ -7,6 +7,7 @@ to nine decimals, so that noise in the last bits cannot reorder equals, and then
 
 import math
 from collections.abc import Iterator, Sequence
+from itertools import accumulate
 from typing import NamedTuple
 
 import numpy as np
@@ -30,6 +31,7 @@ TILE_NUMBERS = 2**23
 _RANKED_DECIMALS = 9
 _SHOWN_DECIMALS = 4
 _TILE = ["_cell", "_part", "_block"]
+_LAYOUT = "_cell int, _first int, _last int, _parts int, _blocks int, _first_tile bigint"
 
 
 def nearest_to_vector(stored: DataFrame, vector: Sequence[float], key: Sequence[str], k: int = TOP_K) -> DataFrame:
@@ -144,8 +146,9 @@ def _score_tiles(stored: DataFrame, queries: DataFrame, scorer: _Scorer, schema:
     """
     spark = stored.sparkSession
     cells = _plan_cells(stored, queries, scorer)
-    numbered = [(number, cell.lists[0], cell.lists[-1], cell.parts, cell.blocks) for number, cell in enumerate(cells)]
-    layout = F.broadcast(small_frame(spark, numbered, "_cell int, _first int, _last int, _parts int, _blocks int"))
+    first_tiles = list(accumulate((cell.parts * cell.blocks for cell in cells), initial=0))
+    numbered = [(n, c.lists[0], c.lists[-1], c.parts, c.blocks, first_tiles[n]) for n, c in enumerate(cells)]
+    layout = F.broadcast(small_frame(spark, numbered, _LAYOUT))
     cell_by_list = {list_no: number for number, cell in enumerate(cells) for list_no in cell.lists}
     cell_numbers = [cell_by_list.get(list_no, -1) for list_no in range(max(cell_by_list, default=0) + 1)]
     cell_lookup = F.expr(f"array({', '.join(map(str, cell_numbers))})")
@@ -164,18 +167,26 @@ def _score_tiles(stored: DataFrame, queries: DataFrame, scorer: _Scorer, schema:
         .where(F.col("_copy_no") <= scorer.k)
         .withColumn("_cell", F.get(cell_lookup, "list_no"))
         .join(layout, "_cell")
-        .select(*stored.columns, "_cell", one_of("_parts", *scorer.key).alias("_part"), each_of("_blocks").alias("_block"))
+        .withColumns({"_part": one_of("_parts", *scorer.key), "_block": each_of("_blocks")})
     )
     query_tiles = (
         queries.withColumn("_cell", F.explode(F.array_distinct(F.transform("lists", lambda n: F.get(cell_lookup, n)))))
         .join(layout, "_cell")
         .withColumn("lists", F.filter("lists", lambda list_no: list_no.between(F.col("_first"), F.col("_last"))))
-        .select(*queries.columns, "_cell", each_of("_parts").alias("_part"), one_of("_blocks", "query_id").alias("_block"))
+        .withColumns({"_part": each_of("_parts"), "_block": one_of("_blocks", "query_id")})
     )
+
     # Tiles are small for the work they hold, so the number of tasks is fixed here and not left to their size.
-    tasks = max(1, min(sum(cell.parts * cell.blocks for cell in cells), 4 * shuffle_partitions(spark)))
-    stored_groups, query_groups = (side.repartition(tasks, *_TILE).groupBy(*_TILE) for side in (stored_tiles, query_tiles))
-    return stored_groups.cogroup(query_groups).applyInArrow(lambda rows, asked: scorer.best_matches(rows, asked), schema)
+    tasks = max(1, min(first_tiles[-1], 4 * shuffle_partitions(spark)))
+    task = F.expr(f"int((_first_tile + _part * _blocks + _block) % {tasks})").alias("_task")
+
+    def by_tile(side: DataFrame, columns: Sequence[str]):
+        # Aliases tell the two sides apart where a table is searched for its own rows.
+        distinct = side.select(task, *[F.col(name).alias(name) for name in (*_TILE, *columns)])
+        return distinct.repartitionById(tasks, "_task").groupBy("_task", *_TILE)
+
+    tiles = by_tile(stored_tiles, stored.columns).cogroup(by_tile(query_tiles, queries.columns))
+    return tiles.applyInArrow(lambda rows, asked: scorer.best_matches(rows, asked), schema)
 
 
 class _Cell(NamedTuple):

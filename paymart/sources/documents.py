@@ -22,7 +22,7 @@ def read_documents(
     Spark passes over empty files and those whose name starts with a dot or an underscore.
     """
     found = spark.read.text(folder, wholetext=True, pathGlobFilter=pattern, recursiveFileLookup=True)
-    (root,) = files.glob(spark, folder)
+    root = files.qualified(spark, folder).rstrip("/")
     # Paths come percent-encoded, and a plus sign in them is not a space.
     path = F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B")))
     documents = found.select(F.substr(path, F.lit(len(root) + 2)).alias("source"), F.col("value").alias("text"))
