@@ -57,7 +57,8 @@ class JobFailed(Exception):
 def _source(spark: SparkSession, location: str) -> TableSource:
     if not location.startswith("jdbc:"):
         return RawZone(spark, location)
-    return Database(spark, location, {key: os.environ[name] for key, name in _CREDENTIALS.items() if name in os.environ})
+    credentials = {option: os.environ[name] for option, name in _CREDENTIALS.items() if name in os.environ}
+    return Database(spark, location, credentials)
 
 
 def _star(spark: SparkSession, args: argparse.Namespace) -> Star:
@@ -68,7 +69,7 @@ def _star(spark: SparkSession, args: argparse.Namespace) -> Star:
 def run(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Run a ready-made plan on a folder of tables."""
     result = all_plans()[args.plan](spark, args.folder)
-    return save(result, args.save) if args.save else result
+    return save(result, f"{args.save}/{args.plan}") if args.save else result
 
 
 def extract(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -80,7 +81,7 @@ def extract(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 def load(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Load the rows that keep every declared rule, and quarantine the others."""
-    return ValidatedStore(spark, args.output).load(_source(spark, args.source))
+    return ValidatedStore(spark, args.output).load(RawZone(spark, args.folder))
 
 
 def refresh(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -185,13 +186,13 @@ def _parser() -> argparse.ArgumentParser:
     sub = command(run)
     sub.add_argument("plan", choices=all_plans(), metavar="plan", help="a name from `paymart list`")
     sub.add_argument("folder", help="a folder of operational tables")
-    sub.add_argument("--save", help="a folder to replace with the whole result")
+    sub.add_argument("--save", help="a folder in which to save the whole result under the plan's name")
 
     sub = command(extract, source=source, output="the raw zone")
     delivered = [table.name for table in schema.PAYMENT_TABLES]
     sub.add_argument("--tables", nargs="+", choices=schema.OPERATIONAL_TABLES, default=delivered, metavar="TABLE")
 
-    command(load, source=source, output="the folder of the validated store")
+    command(load, folder="a folder of operational tables", output="the folder of the validated store")
 
     sub = with_database(command(refresh, source=source, output="the warehouse folder"))
     sub.add_argument("--calendar", nargs=2, type=date.fromisoformat, default=rules.REPORTING_CALENDAR, metavar="DAY")

@@ -43,12 +43,14 @@ def run_sql(star: Star, statement: str) -> DataFrame:
             star.spark.catalog.dropTempView(table)
 
 
-def export_sql(star: Star, statement: str, folder: str, file_format: Literal["parquet", "csv"] = "parquet") -> DataFrame:
-    """Replace the content of `folder` with the whole answer to a statement, and return it read back."""
+def export_sql(
+    star: Star, statement: str, folder: str, file_format: Literal["parquet", "csv"] = "parquet"
+) -> DataFrame:
+    """Save the whole answer to a statement as the table ``answer`` in `folder`, and return it read back."""
     answer = run_sql(star, statement)
-    options = _FORMAT_OPTIONS[file_format]
+    path, options = f"{folder}/answer", _FORMAT_OPTIONS[file_format]
     try:
-        answer.write.save(folder, file_format, mode="overwrite", **options)
+        answer.write.save(path, file_format, mode="overwrite", **options)
     except SPARK_ERRORS as error:
         raise StatementError(reason_of(error)) from error
-    return star.spark.read.load(folder, file_format, answer.schema, **options)
+    return star.spark.read.load(path, file_format, answer.schema, **options)

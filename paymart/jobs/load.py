@@ -7,9 +7,11 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from paymart.operators.audits import check_single_success
 from paymart.operators.constraints import apply_defaults, broken_column_rules, orphans, row_key
 from paymart.operators.frames import stack
-from paymart.operators.versions import absent_from, all_but_earliest, latest
+from paymart.operators.skew import skew_join
+from paymart.operators.versions import absent_from, latest
 from paymart.schema import OPERATIONAL_TABLES, PAYMENT_TABLES, PAYMENT_TRANSACTIONS, Table, generations
 from paymart.session import map_concurrently, small_frame
 from paymart.sources import files, workspace
@@ -41,11 +43,13 @@ class ValidatedStore:
 
         Of the rows with one primary key, the most recently updated is kept. It is rejected if it breaks a
         column rule, if its parent is missing or was rejected, or if it is a later success of its intent.
-        Nothing is repaired.
+        Nothing is repaired. The source is read several times, so extract a live database first.
         """
         tables = list(tables)
+        kept = map_concurrently(self.spark, lambda table: _one_row_per_key(source.read(table), table), tables)
+        kept_by_table = dict(zip(tables, kept, strict=True))
         for generation in generations(tables):
-            map_concurrently(self.spark, lambda table: self._load_table(table, source.read(table)), generation)
+            map_concurrently(self.spark, lambda table: self._load_table(table, kept_by_table[table]), generation)
         return stack(map(self._account, tables))
 
     def _stored(self, table: Table) -> PartitionedTable:
@@ -53,40 +57,31 @@ class ValidatedStore:
         return PartitionedTable(self.spark, f"{self.folder}/{table.name}", schema, ["verdict"])
 
     def _load_table(self, table: Table, rows: DataFrame) -> None:
-        version = ["updated_at"] if "updated_at" in table.columns else []
-        kept = latest(rows.select(*table.columns), table.key, version, F.count("*").alias("source_rows"))
-        kept = kept.select("*", row_key(table), broken_column_rules(kept, table).alias("broken_rules"))
-        if not table.foreign_keys:
-            self._write(table, kept)
-            return
-        try:
-            self._write(table, self._with_key_rules(table, kept.persist()))
-        finally:
-            kept.unpersist()
-
-    def _write(self, table: Table, judged: DataFrame) -> None:
+        """Rules that involve other rows are tested on the keys alone, and their findings are joined back."""
+        judged = rows.select("*", row_key(table), broken_column_rules(rows, table).alias("broken_rules"))
+        if table.foreign_keys:
+            judged = _with_findings(judged, self._missing_parents(table, rows), "row_key")
+        if table == PAYMENT_TRANSACTIONS:
+            firsts = check_single_success(judged.where("broken_rules IS NULL")).selectExpr(
+                "payment_intent_id", "first_transaction_id", "array('transaction_status:second_success') AS found"
+            )
+            is_later = "broken_rules IS NULL AND transaction_status = 'SUCCESS' AND row_key <> first_transaction_id"
+            judged = _with_findings(judged, firsts, "payment_intent_id", is_later, probe=rows)
         verdict = F.when(F.isnull("broken_rules"), "loaded").otherwise("rejected")
         self._stored(table).replace(judged.withColumn("verdict", verdict))
 
-    def _with_key_rules(self, table: Table, kept: DataFrame) -> DataFrame:
-        """Add the rules that involve other rows. They are tested on the keys alone, so whole rows move only once."""
+    def _missing_parents(self, table: Table, rows: DataFrame) -> DataFrame:
         findings = stack(
-            orphans(kept, table, key, self.read(OPERATIONAL_TABLES[key.parent])).select(
+            orphans(rows, table, key, self.read(OPERATIONAL_TABLES[key.parent])).select(
                 "row_key", F.lit(f"{key.name}:missing_parent").alias("rule")
             )
             for key in table.foreign_keys
         )
-        by_row = findings.groupBy("row_key").agg(F.sort_array(F.collect_set("rule")).alias("key_rules"))
-        if table == PAYMENT_TRANSACTIONS:
-            sound = kept.where("broken_rules IS NULL AND transaction_status = 'SUCCESS'")
-            successes = sound.join(by_row, "row_key", "left").where("key_rules IS NULL")
-            later = all_but_earliest(successes, ["payment_intent_id"], "transaction_timestamp", "row_key")
-            by_row = by_row.union(later.selectExpr("row_key", "array('transaction_status:second_success')"))
-        all_rules = F.coalesce(F.concat("broken_rules", "key_rules"), "broken_rules", "key_rules")
-        return kept.join(by_row, "row_key", "left").withColumn("broken_rules", all_rules)
+        return findings.groupBy("row_key").agg(F.sort_array(F.collect_set("rule")).alias("found"))
 
     def _account(self, table: Table) -> DataFrame:
-        return self._stored(table).read().selectExpr(
+        written = self._stored(table).read()
+        return written.selectExpr(
             f"'{table.name}' AS table_name",
             "coalesce(sum(source_rows), 0) AS read_rows",
             "coalesce(sum(source_rows - 1), 0) AS repeated_rows",
@@ -95,6 +90,26 @@ class ValidatedStore:
         )
 
 
+def _one_row_per_key(rows: DataFrame, table: Table) -> DataFrame:
+    """The latest row of each key, with its number of `source_rows`. Whole rows move only if some key repeats."""
+    if rows.groupBy(*table.key).count().where("count > 1").isEmpty():
+        return rows.selectExpr(*table.columns, "1L AS source_rows")
+    version = ["updated_at"] if "updated_at" in table.columns else []
+    return workspace.written(latest(rows.select(*table.columns), table.key, version, F.count("*").alias("source_rows")))
+
+
+def _with_findings(
+    judged: DataFrame, findings: DataFrame, key: str, applies: str = "true", probe: DataFrame | None = None
+) -> DataFrame:
+    """Add the rules `found` for each key to `broken_rules`.
+
+    The findings are written first. The planner then knows their size and, if they are few, leaves the rows in place.
+    """
+    joined = skew_join(judged, workspace.written(findings), [key], "left", "row_key", probe)
+    rules = f"IF({applies}, coalesce(concat(broken_rules, found), broken_rules, found), broken_rules)"
+    return joined.withColumn("broken_rules", F.expr(rules)).select(*judged.columns)
+
+
 def insert_if_absent(store: RawZone, table: Table, incoming: DataFrame) -> DataFrame:
     """Add the incoming rows whose key is not stored yet, each once, and return them. Stored rows never change."""
     path = store.path(table.name)

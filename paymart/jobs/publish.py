@@ -9,15 +9,11 @@ from paymart.reports import gateways, merchants, methods, platform
 from paymart.session import map_concurrently
 from paymart.sources.raw import save
 
-# The single-valued metrics, under the one-row report that computes them together.
+# The single-valued metrics, under the family that computes them together.
 SINGLE_VALUES = {
-    platform.platform_volume_and_success: (
-        "total_payment_volume",
-        "total_intents",
-        "total_attempts",
-        "success_rate_pct",
-    ),
-    metrics.intent_conversion: ("completion_rate_pct", "retry_rate_pct", "dropoff_rate_pct"),
+    metrics.payment_success: ("total_payment_volume", "success_rate_pct"),
+    metrics.attempt_outcomes: ("total_attempts",),
+    metrics.intent_conversion: ("total_intents", "completion_rate_pct", "retry_rate_pct", "dropoff_rate_pct"),
     metrics.revenue: ("total_platform_revenue", "take_rate_pct", "net_payment_value"),
     metrics.gateway_retries: ("gateway_retry_rate_pct", "first_attempt_success_rate_pct"),
     metrics.refund_rate: ("refund_rate_pct", "fraud_refund_rate_pct"),
@@ -44,8 +40,11 @@ GROUPED_REPORTS = (
 def headline_metrics(star: Star) -> DataFrame:
     """One row of `metric` and `value` for each single-valued metric."""
     return stack(
-        report(star).selectExpr(*[f"double({name}) AS {name}" for name in names]).unpivot([], None, "metric", "value")
-        for report, names in SINGLE_VALUES.items()
+        family(star)
+        .withColumnRenamed("total_transactions", "total_payment_volume")
+        .selectExpr(*[f"double({name}) AS {name}" for name in names])
+        .unpivot([], None, "metric", "value")
+        for family, names in SINGLE_VALUES.items()
     )
 
 

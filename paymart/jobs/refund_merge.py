@@ -7,6 +7,7 @@ from paymart import schema
 from paymart.functions.dates import month_start
 from paymart.operators.facts import FACT_COLUMNS, REFUNDS, timed_refunds
 from paymart.operators.frames import stack
+from paymart.operators.skew import estimated_bytes
 from paymart.operators.versions import latest
 from paymart.session import small_frame
 from paymart.sources import workspace
@@ -39,13 +40,13 @@ class RefundFact:
         leaves its old folder; if a run is cut off between the two folders, its replay finishes the move.
         """
         incoming = _as_fact(latest(delivery, ["refund_id"], ["updated_at"]), delivery_no)
-        changes = workspace.checkpoint(self._changes(incoming))
+        changes = workspace.written(self._changes(incoming))
         touched = self._table.partitions_of(changes)
         if touched:
             version = ["refund_id", "updated_at"]
             staying = self._table.read(touched).join(changes.where("leaves").select(*version), version, "left_anti")
             merged = stack([staying, changes.where("NOT leaves")])
-            self._table.replace(merged.hint("rebalance", *_FOLDERS), touched)
+            self._table.replace(self._table.by_folder(merged, estimated_bytes(merged)), touched)
         return len(touched)
 
     def _changes(self, incoming: DataFrame) -> DataFrame:

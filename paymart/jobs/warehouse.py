@@ -83,5 +83,6 @@ class Warehouse:
         # An undivided table is listed even if it is empty.
         undivided = [(name, "ALL", len(rows.columns)) for name, rows in tables.items() if name not in PARTITIONING]
         marks.append(small_frame(self.spark, undivided, "table_name string, currency string, column_count int"))
-        counts = stack(marks).groupBy("table_name", "currency", "column_count").agg(F.count("is_row").alias("row_count"))
+        groups = stack(marks).groupBy("table_name", "currency", "column_count")
+        counts = groups.agg(F.count("is_row").alias("row_count"))
         return counts.select("table_name", "currency", "row_count", "column_count")

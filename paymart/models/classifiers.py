@@ -17,9 +17,8 @@ from pyspark.sql import functions as F
 
 from paymart.operators.facts import REFUNDS, TRANSACTIONS
 from paymart.operators.frames import stack
-from paymart.operators.sequences import with_history
+from paymart.operators.sequences import with_earlier_count
 from paymart.operators.star import Star
-from paymart.session import small_frame
 from paymart.sources import workspace
 
 _HASHED_POSITIONS = 2**13
@@ -31,18 +30,19 @@ _COMMON_FEATURES = (*_ATTRIBUTES, "earlier_tries", "cross_border", "log_amount")
 def transaction_features(star: Star) -> DataFrame:
     """One row per transaction with its id, day, status and features. Unknown ids give null features.
 
-    On a logarithmic scale an exchange rate is a constant, which the model takes up in the currency's weight.
+    The amount is counted in whole doublings. On that scale an exchange rate is a constant, which the model takes
+    up in the currency's weight.
     """
     order = ["transaction_timestamp", "transaction_id"]
     known = ["transaction_date", "transaction_status", "bank_id", *_ATTRIBUTES]
     sources = ["payment_intent_id", "amount", "merchant_country", "customer_country"]
     described = star.select(TRANSACTIONS, [*order, *known, *sources], keep_unmatched=True)
-    return with_history(described, "payment_intent_id", order, probe=star.scan(TRANSACTIONS)).select(
+    return with_earlier_count(described, "payment_intent_id", order, probe=star.scan(TRANSACTIONS)).select(
         "transaction_id",
         *known,
         F.least("earlier_rows", F.lit(_COUNTED_TRIES)).cast("string").alias("earlier_tries"),
         (F.col("merchant_country") != F.col("customer_country")).alias("cross_border"),
-        F.log1p(F.abs("amount")).alias("log_amount"),
+        F.rint(F.log2(F.abs("amount") + 1)).alias("log_amount"),
     )
 
 
@@ -67,13 +67,18 @@ class Classifier(NamedTuple):
     probability: str
 
     def train(self, examples: DataFrame) -> PipelineModel:
-        """Fit a model to the examples that have a label."""
+        """Fit a model to the examples that have a label.
+
+        All features are discrete, so equal examples are counted first. The solver's many passes then go over
+        the weighted combinations, whose number does not grow with the transactions.
+        """
+        labelled = examples.dropna(subset=self.label).withColumn("label", F.col(self.label).cast("double"))
+        combinations = workspace.checkpoint(labelled.groupBy(*self.features, "label").count())
         # One featureless example of each outcome keeps the fit defined if the past shows one outcome or none.
-        prior = small_frame(examples.sparkSession, [(0.0,), (1.0,)], "label double")
-        labelled = examples.dropna(subset=self.label).selectExpr(*self.features, f"double({self.label}) AS label")
+        prior = examples.sparkSession.range(0, 2, numPartitions=1).selectExpr("double(id) AS label", "1L AS count")
         hasher = FeatureHasher(inputCols=list(self.features), outputCol="features", numFeatures=_HASHED_POSITIONS)
-        regression = LogisticRegression(regParam=1e-4, maxIter=50, tol=1e-4, family="binomial")
-        return Pipeline(stages=[hasher, regression]).fit(stack([labelled, prior]))
+        regression = LogisticRegression(weightCol="count", regParam=1e-4, maxIter=25, family="binomial")
+        return Pipeline(stages=[hasher, regression]).fit(stack([combinations, prior]))
 
     def score(self, model: PipelineModel, examples: DataFrame) -> DataFrame:
         """Each example's probability under `model`, beside its label."""
@@ -83,7 +88,7 @@ class Classifier(NamedTuple):
     def train_and_score(self, star: Star, cutoff: date, model_path: str) -> DataFrame:
         """Learn from the transactions before `cutoff`, save the model, and score those from `cutoff` on."""
         columns = ["transaction_id", "transaction_date", *self.features, self.label]
-        examples = workspace.checkpoint(self.examples(star).select(*columns))
+        examples = workspace.written(self.examples(star).select(*columns))
         is_past = F.col("transaction_date") < cutoff
         self.train(examples.where(is_past)).save(model_path)
         # The model as trained holds on to its training summary, which would be sent along with every task.

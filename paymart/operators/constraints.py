@@ -66,9 +66,9 @@ def broken_column_rules(rows: DataFrame, table: Table) -> Column:
 
 def orphans(rows: DataFrame, table: Table, foreign_key: Field, parents: DataFrame) -> DataFrame:
     """The `row_key` and `missing_value` of each row whose `foreign_key` names no row of `parents`."""
-    children = rows.select(row_key(table), F.col(foreign_key.name).alias("missing_value")).dropna(subset="missing_value")
+    children = rows.select(row_key(table), F.col(foreign_key.name).alias("missing_value"))
     known = parents.select(F.col(OPERATIONAL_TABLES[foreign_key.parent].key[0]).alias("missing_value"))
-    return skew_join(children, known, ["missing_value"], "left_anti", "row_key")
+    return skew_join(children.dropna(subset="missing_value"), known, ["missing_value"], "left_anti", "row_key")
 
 
 def check_column_rules(source: TableSource, tables: Iterable[Table] = PAYMENT_TABLES) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Ways to put the results of several aggregations together without joining them."""
+"""Small helpers for combining and sampling frames."""
 
 from collections.abc import Iterable, Sequence
 from functools import reduce
@@ -20,6 +20,11 @@ def side_by_side(frames: Iterable[DataFrame], by: Sequence[str] = ()) -> DataFra
     return rows.groupBy(*by).agg(*[F.expr(f"max({name}) AS {name}") for name in rows.columns if name not in by])
 
 
+def random_rows(frame: DataFrame, n: int, row_count: int) -> DataFrame:
+    """`n` of a frame's `row_count` rows. Thinning it first keeps each task from putting forward `n` of its own."""
+    return frame.sample(min(1.0, 64 * n / max(row_count, 1)), seed=1).orderBy(F.rand(seed=2)).limit(n)
+
+
 def with_totals(frame: DataFrame, **totals: Column) -> DataFrame:
     """Repeat aggregates of the whole frame in each row, without moving the rows into one window."""
     computed = workspace.checkpoint(frame)

@@ -1,11 +1,11 @@
 """Row-level views of the star: facts with their dimensions, and facts with each other."""
 
-from datetime import date
+from datetime import date, datetime, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from paymart.functions.dates import month_start
+from paymart.functions.dates import month_start, wall_clock
 from paymart.operators.dimensions import dim_date_covering
 from paymart.operators.facts import ATTEMPTS, REFUNDS, SETTLEMENTS, TRANSACTIONS
 from paymart.operators.frames import stack
@@ -33,11 +33,12 @@ def covering_calendar(star: Star, at_least: tuple[date, date] = REPORTING_CALEND
 
 
 def transactions_in_month(star: Star, year: int, month: int) -> DataFrame:
-    """One calendar month of the transaction fact. A range of `date_key` lets Parquet skip the other months."""
-    if not 1 <= month <= 12:
-        raise ValueError(f"there is no month {month}")
-    first_key = year * 10_000 + month * 100 + 1
-    return star.table(TRANSACTIONS).where(F.col("date_key").between(first_key, first_key + 30))
+    """One calendar month of the transaction fact. The filters are ranges of stored columns, which reach the scan."""
+    start = datetime(year, month, 1)
+    end = (start + timedelta(days=31)).replace(day=1)
+    started, first_key = F.col("transaction_timestamp"), year * 10_000 + month * 100 + 1
+    in_month = (started >= wall_clock(start)) & (started < wall_clock(end))
+    return star.table(TRANSACTIONS).where(in_month & F.col("date_key").between(first_key, first_key + 30))
 
 
 def transaction_preview(star: Star, n: int = 5) -> DataFrame:

@@ -47,11 +47,15 @@ def _listed(value: object) -> list:
 
 
 class Measure(NamedTuple):
-    """An aggregate that can be taken in steps: `partial` over facts, then `combine` over partial results."""
+    """An aggregate that can be taken in steps: `partial` over facts, then `combine` over partial results.
+
+    It `ignores_copies` if a row that comes twice does not change it.
+    """
 
     reads: Sequence[str]
     partial: Column
     combine: Callable[[str], Column]
+    ignores_copies: bool = False
 
 
 def _add_counts(name: str) -> Column:
@@ -85,17 +89,17 @@ def total_when(column: str, status_column: str, status: str) -> Measure:
 
 def greatest(column: str) -> Measure:
     """The greatest value of `column`."""
-    return Measure((column,), F.max(column), F.max)
+    return Measure((column,), F.max(column), F.max, ignores_copies=True)
 
 
 def least(column: str) -> Measure:
     """The least value of `column`."""
-    return Measure((column,), F.min(column), F.min)
+    return Measure((column,), F.min(column), F.min, ignores_copies=True)
 
 
 def first_row(*columns: str) -> Measure:
     """A struct of `columns` from the fact that comes first in their order."""
-    return Measure(columns, F.min(F.struct(*columns)), F.min)
+    return Measure(columns, F.min(F.struct(*columns)), F.min, ignores_copies=True)
 
 
 def roll_up(star: Star, fact: str, cut: Slice, **measures: Measure) -> DataFrame:
@@ -110,7 +114,8 @@ def roll_up(star: Star, fact: str, cut: Slice, **measures: Measure) -> DataFrame
         wanted = unique(cut.by, (edge.key for edge in edges[edges_done:]))
         return [name for name in wanted if name in rows.columns]
 
-    rows = cut.filter(star.rows(fact, unique(keys, *(measure.reads for measure in measures.values()))), keys)
+    columns = unique(keys, *(measure.reads for measure in measures.values()))
+    rows = cut.filter(star.rows(fact, columns, all(measure.ignores_copies for measure in measures.values())), keys)
     totals = rows.groupBy(*grouping(rows, 0)).agg(*[measure.partial.alias(name) for name, measure in measures.items()])
     for edges_done, edge in enumerate(edges, start=1):
         joined = totals.join(star.lookup(edge), edge.key, "left" if cut.keep_unmatched else edge.how)

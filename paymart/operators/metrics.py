@@ -241,12 +241,13 @@ def gateway_retries(star: Star, cut: Slice = EVERYTHING) -> DataFrame:
         star,
         ATTEMPTS,
         cut.per("transaction_id"),
-        attempts=row_count(),
+        lowest_id=least("attempt_id"),
+        highest_id=greatest("attempt_id"),
         opening=first_row("attempted_at", "attempt_id", "attempt_status"),
     )
     totals = per_transaction.groupBy(*cut.by).agg(
         F.count("*").alias("attempted_transactions"),
-        F.expr("count_if(attempts > 1) AS retried"),
+        F.expr("count_if(lowest_id <> highest_id) AS retried"),
         F.expr("count_if(opening.attempt_status = 'SUCCESS') AS at_once"),
     )
     return totals.select(

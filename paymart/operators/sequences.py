@@ -1,80 +1,89 @@
-"""Looking back along each key's ordered rows, however many rows a key has."""
+"""Looking back along each key's ordered rows, however many rows a key has.
 
+A window over the key would sort all rows of a hot key in one task. So some of its rows are sampled as cut
+points, and the slice between two cut points is a window of its own. What lies before a slice is known
+without looking at another task: it is the cut point itself.
+
+`order` must be unique within a key and never null. `probe` is a cheaper frame to sample from, such as the
+rows before a join or before copies were removed; each of its rows must occur in `rows`.
+"""
+
+from collections import Counter
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from paymart.operators.skew import HotKeys
+from paymart.operators.skew import MAX_HOT_KEYS, hot_key_rows, rows_per_part
 
+_TO_THE_MICROSECOND = {
+    "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
+    "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
+}
 
-def with_history(
-    rows: DataFrame, key: str, order: Sequence[str], carried: Sequence[str] = (), probe: DataFrame | None = None
+
+def with_previous(
+    rows: DataFrame, key: str, order: Sequence[str], carried: Sequence[str], probe: DataFrame | None = None
 ) -> DataFrame:
-    """Add `earlier_rows`, the number of rows before each within its key, and ``previous_<name>`` for `carried`.
+    """Add `previous`: a struct of the `carried` columns of the key's preceding row, null for its first row."""
+    cuts = _CutPoints(rows if probe is None else probe, key, order, carried)
+    if not cuts.count:
+        return rows.withColumn("previous", F.lag(F.struct(*carried)).over(Window.partitionBy(key).orderBy(*order)))
+    within = F.lag(F.struct(*carried)).over(Window.partitionBy(key, "_slice").orderBy(*order))
+    cut = cuts.at(F.col("_slice"))
+    across = F.when(cut.isNotNull() & cut[key].eqNullSafe(F.col(key)), F.struct(*[cut[n].alias(n) for n in carried]))
+    sliced = cuts.slice(rows).withColumn("previous", within)
+    return sliced.select(*rows.columns, F.coalesce("previous", across).alias("previous"))
 
-    `order` must be unique within a key and never null. A window over the key would sort a hot key's rows
-    in one task. So they are cut into consecutive slices at sampled points, each slice is a window of its
-    own, and a small table hands each slice's last row and count on to the next. `probe` is a cheaper frame
-    with the same spread of `key` and `order`, to sample from.
-    """
+
+def with_earlier_count(rows: DataFrame, key: str, order: Sequence[str], probe: DataFrame | None = None) -> DataFrame:
+    """Add `earlier_rows`: how many rows of the same key come first. Here `probe` must have exactly the same rows."""
     probe = rows if probe is None else probe
-    hot = HotKeys(probe, key)
-    if not hot.parts:
-        return _look_back(rows, [key], order, carried)
-
-    sliced = hot.mark(rows).withColumn("_slice", F.when(F.isnotnull("_parts"), _slice_number(probe, hot, order)))
-    handover = _handover(sliced.where(F.isnotnull("_parts")), key, order, carried)
-    same_slice = F.col(key).eqNullSafe(F.col("_handover_key")) & (F.col("_slice") == F.col("_handover_slice"))
-    joined = _look_back(sliced, [key, "_slice"], order, carried).join(F.broadcast(handover), same_slice, "left")
-    opens_slice = F.col("earlier_rows") == 0
-    previous = [
-        F.when(opens_slice, F.col(f"_before.{name}")).otherwise(F.col(f"previous_{name}")).alias(f"previous_{name}")
-        for name in carried
-    ]
-    earlier_rows = F.col("earlier_rows") + F.coalesce("_rows_before", F.lit(0))
-    return joined.select(*rows.columns, earlier_rows.alias("earlier_rows"), *previous)
-
-
-def _look_back(rows: DataFrame, group: Sequence[str], order: Sequence[str], carried: Sequence[str]) -> DataFrame:
-    window = Window.partitionBy(*group).orderBy(*order)
-    previous = [F.lag(name).over(window).alias(f"previous_{name}") for name in carried]
-    return rows.select("*", (F.row_number().over(window) - 1).cast("long").alias("earlier_rows"), *previous)
-
-
-def _slice_number(probe: DataFrame, hot: HotKeys, order: Sequence[str]) -> Column:
-    """The number of cut points at or before a row, by binary search.
-
-    The cut points, about one per part of a hot key, become a literal of the plan. A task that is run again
-    therefore cuts at the same places.
+    cuts = _CutPoints(probe, key, order)
+    if not cuts.count:
+        position = F.row_number().over(Window.partitionBy(key).orderBy(*order))
+        return rows.withColumn("earlier_rows", position.cast("long") - 1)
+
+    # One row per slice of a hot key, so no more than twice the number of cut points.
+    sizes = cuts.slice(probe.where(cuts.is_hot)).groupBy(key, "_slice").count()
+    before = F.sum("count").over(Window.partitionBy(key).orderBy("_slice")) - F.col("count")
+    offsets = sizes.select(F.struct(key, "_slice").alias("_place"), before.alias("_before"))
+
+    position = F.row_number().over(Window.partitionBy(key, "_slice").orderBy(*order))
+    numbered = cuts.slice(rows).withColumns({"_position": position, "_place": F.struct(key, "_slice")})
+    earlier_rows = F.expr("coalesce(_before, 0) + _position - 1 AS earlier_rows")
+    return numbered.join(F.broadcast(offsets), "_place", "left").select(*rows.columns, earlier_rows)
+
+
+class _CutPoints:
+    """A few rows per task, sampled from the keys that have many.
+
+    They become a literal of the plan, so a task that is run again cuts at the same places.
     """
-    position = F.struct(hot.key, *order)
-    sampled = hot.mark(probe.select(hot.key, *order).sample(1 / hot.rows_per_part, seed=1)).dropna(subset="_parts")
-    points = sampled.select(F.to_json(position).alias("point"))
-    cuts = [row.point for row in points.orderBy(F.xxhash64("point")).take(2 * sum(hot.parts.values()))]
-    if not cuts:
-        return F.lit(0)
-    point_type = probe.select(hot.key, *order).schema.simpleString()
-    ordered = F.sort_array(F.from_json(F.lit(f"[{','.join(cuts)}]"), f"array<{point_type}>"))
-    strides = F.lit([2**power for power in reversed(range(len(cuts).bit_length()))])
-    return F.aggregate(
-        strides,
-        F.lit(0),
-        lambda passed, stride: F.when(F.try_element_at(ordered, passed + stride) <= position, passed + stride).otherwise(
-            passed
-        ),
-    )
-
-
-def _handover(hot_rows: DataFrame, key: str, order: Sequence[str], carried: Sequence[str]) -> DataFrame:
-    """One row per slice, so no more than cut points and hot keys: what came before that slice."""
-    slices = hot_rows.groupBy(key, "_slice").agg(
-        F.count("*").alias("_rows"), F.max(F.struct(*dict.fromkeys([*order, *carried]))).alias("_last")
-    )
-    window = Window.partitionBy(key).orderBy("_slice")
-    return slices.select(
-        F.col(key).alias("_handover_key"),
-        F.col("_slice").alias("_handover_slice"),
-        F.lag("_last").over(window).alias("_before"),
-        (F.sum("_rows").over(window) - F.col("_rows")).alias("_rows_before"),
-    )
+
+    def __init__(self, probe: DataFrame, key: str, order: Sequence[str], carried: Sequence[str] = ()):
+        self._columns = [key, *order, *carried]
+        spark, points, total = probe.sparkSession, probe.select(*self._columns), probe.count()
+        sampled = []
+        if total >= hot_key_rows(spark):
+            sample = points.sample(1 / rows_per_part(spark, total), seed=0)
+            sampled = sample.select(key, F.to_json(F.struct("*"), _TO_THE_MICROSECOND)).collect()
+        hot = {value for value, hits in Counter(value for value, _ in sampled).most_common(MAX_HOT_KEYS) if hits > 1}
+        cuts = [point for value, point in sampled if value in hot]
+
+        self.count = len(cuts)
+        self.is_hot = F.col(key).isin(list(hot - {None})) | F.isnull(key)
+        self._points = F.sort_array(F.from_json(F.lit(f"[{','.join(cuts)}]"), f"array<{points.schema.simpleString()}>"))
+
+    def at(self, number: Column) -> Column:
+        """The cut point of that number, counted from 1; null if there is none."""
+        return F.get(self._points, number - 1)
+
+    def slice(self, rows: DataFrame) -> DataFrame:
+        """Add ``_slice``: for a hot key, the number of cut points before the row, found by binary search."""
+        sliced = rows.withColumns({"_point": F.when(self.is_hot, F.struct(*self._columns)), "_slice": F.lit(0)})
+        for power in reversed(range(self.count.bit_length())):
+            further = F.col("_slice") + 2**power
+            stepped = F.when(self.at(further) < F.col("_point"), further).otherwise(F.col("_slice"))
+            sliced = sliced.withColumn("_slice", stepped)
+        return sliced.drop("_point")

@@ -7,7 +7,7 @@ a fact table. Which keys count as hot affects only where rows are processed, nev
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -55,6 +55,16 @@ def _key_side(keys: DataFrame, at_most: int) -> DataFrame:
     return F.broadcast(keys) if at_most <= MAX_BROADCAST_KEYS else keys.distinct()
 
 
+def hot_key_rows(spark: SparkSession) -> int:
+    """The number of rows from which a key counts as hot."""
+    return int(spark.conf.get(HOT_KEY_ROWS_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
+
+
+def rows_per_part(spark: SparkSession, total_rows: float) -> float:
+    """The size of the parts that hot keys are split into: a few parts per task, but none of them tiny."""
+    return max(max(hot_key_rows(spark), total_rows / shuffle_partitions(spark)) / _PARTS_PER_TASK, 1)
+
+
 class HotKeys:
     """The most frequent values of a column, null included, estimated from a sample of that column alone."""
 
@@ -62,16 +72,13 @@ class HotKeys:
         self.key = key
         self._spark = rows.sparkSession
         self._key_type = rows.schema[key].dataType
-        hot_rows = int(self._spark.conf.get(HOT_KEY_ROWS_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
+        hot_rows = hot_key_rows(self._spark)
         fraction = min(1.0, _SAMPLED_ROWS_PER_HOT_KEY / hot_rows)
         counts = rows.select(key).sample(fraction, seed=0).groupBy(key).count()
         hottest = counts.where(F.col("count") >= hot_rows * fraction).orderBy(F.desc("count")).take(MAX_HOT_KEYS)
         sizes = {value: count / fraction for value, count in hottest}
-        all_parts = _PARTS_PER_TASK * shuffle_partitions(self._spark)
-        self.rows_per_part = max(hot_rows / _PARTS_PER_TASK, sum(sizes.values()) / all_parts, 1)
-        self.parts = {
-            value: math.ceil(size / self.rows_per_part) for value, size in sizes.items() if size > self.rows_per_part
-        }
+        part = rows_per_part(self._spark, sum(sizes.values()))
+        self.parts = {value: math.ceil(size / part) for value, size in sizes.items() if size > part}
 
     def mark(self, rows: DataFrame) -> DataFrame:
         """Add ``_parts``: the number of parts that the row's key is split into, null unless it is hot."""

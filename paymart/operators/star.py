@@ -90,8 +90,8 @@ class Star(ABC):
     def scan(self, table: str) -> DataFrame:
         """The columns of `table` that need no join, as stored. Rows may repeat."""
 
-    def rows(self, table: str, columns: Sequence[str]) -> DataFrame:
-        """Some of the columns of `scan`, with one row per id."""
+    def rows(self, table: str, columns: Sequence[str], allow_copies: bool = False) -> DataFrame:
+        """Some of the columns of `scan`, with one row per id, unless the caller can `allow_copies` of it."""
         return self.scan(table).select(*columns)
 
     def table(self, name: str) -> DataFrame:
@@ -182,11 +182,11 @@ class DerivedStar(Star):
                 self._scans[table] = derive(self.source.read(operational))
         return self._scans[table]
 
-    def rows(self, table: str, columns: Sequence[str]) -> DataFrame:
+    def rows(self, table: str, columns: Sequence[str], allow_copies: bool = False) -> DataFrame:
         rows = self.scan(table)
         if table in self._shared:
             rows = self._shared[table]
-        elif table == ATTEMPTS:
+        elif table == ATTEMPTS and not allow_copies:
             rows = rows.select(*unique(["attempt_id"], columns)).distinct()
         elif table == REFUNDS:
             rows = latest(rows.select(*unique(["refund_id", "updated_at"], columns)), ["refund_id"], ["updated_at"])

@@ -9,7 +9,7 @@ from paymart.operators import metrics
 from paymart.operators.facts import ATTEMPTS
 from paymart.operators.measures import Slice
 from paymart.operators.percentiles import exact_percentiles
-from paymart.operators.sequences import with_history
+from paymart.operators.sequences import with_previous
 from paymart.operators.star import Star
 from paymart.rules import FAILED_ATTEMPT_STATUSES
 
@@ -45,13 +45,13 @@ def monthly_gateway_latency_exact(star: Star) -> DataFrame:
 
 
 def gateway_failover_paths(star: Star) -> DataFrame:
-    """For each pair of gateways, how often the second was tried right after the first failed, and with what luck."""
+    """For each pair of gateways, how often the second was tried right after the first failed, and succeeded."""
     order, carried = ["attempted_at", "attempt_id"], ["gateway_provider", "attempt_status"]
     attempts = star.rows(ATTEMPTS, ["transaction_id", *order, *carried])
     return (
-        with_history(attempts, "transaction_id", order, carried, probe=star.scan(ATTEMPTS))
-        .where(F.col("previous_attempt_status").isin(*FAILED_ATTEMPT_STATUSES))
-        .groupBy(F.col("previous_gateway_provider").alias("from_gateway"), F.col("gateway_provider").alias("to_gateway"))
+        with_previous(attempts, "transaction_id", order, carried, probe=star.scan(ATTEMPTS))
+        .where(F.col("previous.attempt_status").isin(*FAILED_ATTEMPT_STATUSES))
+        .groupBy(F.expr("previous.gateway_provider AS from_gateway"), F.expr("gateway_provider AS to_gateway"))
         .agg(F.count("*").alias("retries"), F.expr("count_if(attempt_status = 'SUCCESS') AS recovered"))
         .withColumn("recovery_rate_pct", percent("recovered", "retries"))
     )

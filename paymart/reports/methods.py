@@ -9,7 +9,7 @@ from paymart.functions.numbers import percent
 from paymart.operators import metrics
 from paymart.operators.facts import TRANSACTIONS
 from paymart.operators.measures import Slice
-from paymart.operators.sequences import with_history
+from paymart.operators.sequences import with_previous
 from paymart.operators.star import Star
 
 
@@ -42,14 +42,22 @@ def method_change_after_failure(star: Star) -> DataFrame:
 
     Unknown methods count as ``NONE``.
     """
-    order, carried = ["transaction_timestamp", "transaction_id"], ["method_name", "transaction_status"]
-    tries = star.select(TRANSACTIONS, ["payment_intent_id", *order, *carried], keep_unmatched=True)
-    changes = (
-        with_history(tries.fillna("NONE", "method_name"), "payment_intent_id", order, carried, star.scan(TRANSACTIONS))
-        .where("previous_transaction_status = 'FAILED'")
-        .groupBy(F.col("previous_method_name").alias("from_method"), F.col("method_name").alias("to_method"))
+    order, carried = ["transaction_timestamp", "transaction_id"], ["payment_method_id", "transaction_status"]
+    tries = star.rows(TRANSACTIONS, ["payment_intent_id", *order, *carried])
+    by_id = (
+        with_previous(tries, "payment_intent_id", order, carried)
+        .where("previous.transaction_status = 'FAILED'")
+        .groupBy(F.expr("previous.payment_method_id AS from_id"), F.expr("payment_method_id AS to_id"))
         .agg(F.count("*").alias("retries"), F.expr("count_if(transaction_status = 'SUCCESS') AS recovered"))
     )
+    names = star.rows("dim_payment_method", ["payment_method_id", "method_name"])
+    changes = (
+        by_id.join(names.toDF("from_id", "from_method"), "from_id", "left")
+        .join(names.toDF("to_id", "to_method"), "to_id", "left")
+        .fillna("NONE", ["from_method", "to_method"])
+        .groupBy("from_method", "to_method")
+        .agg(F.sum("retries").alias("retries"), F.sum("recovered").alias("recovered"))
+    )
     return changes.withColumn("from_total", F.sum("retries").over(Window.partitionBy("from_method"))).select(
         *changes.columns,
         percent("recovered", "retries").alias("recovery_rate_pct"),

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from paymart.functions.vectors import vector_sum
+from paymart.operators.frames import random_rows
 from paymart.retrieval.matrices import directions, nearest_centres, to_column, to_matrix, unit_rows
 from paymart.session import shuffle_partitions
 
@@ -54,8 +55,7 @@ def settled_lists(
 
 def _starting_centres(vectors: DataFrame, count: int, dimension: int, lists: int) -> np.ndarray:
     """Randomly chosen vectors. That gives crowded regions more lists, which keeps the sizes of the lists even."""
-    candidates = vectors.select("embedding").sample(min(1.0, 64 * lists / count), seed=1)
-    chosen = candidates.orderBy(F.rand(seed=2)).limit(lists).toArrow()
+    chosen = random_rows(vectors.select("embedding"), lists, count).toArrow()
     return np.unique(directions(chosen, dimension), axis=0)
 
 

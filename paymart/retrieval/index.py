@@ -16,6 +16,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from paymart.functions.vectors import is_usable
+from paymart.operators.frames import random_rows
+from paymart.operators.skew import estimated_bytes
 from paymart.retrieval.clustering import Clustering, rough_lists, settled_lists
 from paymart.retrieval.matrices import directions, nearest_centres, to_column, to_matrix
 from paymart.retrieval.search import MAX_BROADCAST_QUERIES, TOP_K, nearest
@@ -60,7 +62,7 @@ class VectorIndex:
             clustering = _cluster(usable, dimension, lists, settled)
             members = _assign(usable, clustering)
             table = PartitionedTable(spark, f"{path}/vectors", members.schema, ["list_no"])
-            table.replace(members.hint("rebalance", "list_no"))
+            table.replace(table.by_folder(members, estimated_bytes(usable)))
         finally:
             usable.unpersist()
         stored, list_count = table.read(), len(clustering.centres)
@@ -79,8 +81,8 @@ class VectorIndex:
 
     @cached_property
     def _lists(self) -> pa.Table:
-        stored = self.spark.read.schema("list_no int, size bigint, centre array<double>").parquet(f"{self.path}/centres")
-        return stored.toArrow().sort_by("list_no")
+        reader = self.spark.read.schema("list_no int, size bigint, centre array<double>")
+        return reader.parquet(f"{self.path}/centres").toArrow().sort_by("list_no")
 
     @cached_property
     def centres(self) -> np.ndarray:
@@ -104,7 +106,7 @@ class VectorIndex:
         evenly. So it is measured, by one exact search for a small sample of the queries.
         """
         usable = queries.where(is_usable("embedding", self.dimension)).select("query_id", "embedding")
-        sample = usable.orderBy(F.xxhash64("query_id")).limit(_TUNING_QUERIES).toArrow()
+        sample = random_rows(usable, _TUNING_QUERIES, queries.count()).toArrow()
         numbered = self.spark.createDataFrame(sample.set_column(0, "query_id", pa.array(np.arange(len(sample)))))
         homes = self.members.select(*self.key, "embedding", F.col("list_no").alias("home"))
         hits = nearest(homes, numbered, self.key, self.dimension, k).select("query_id", "home").toArrow()
@@ -160,8 +162,8 @@ def _assign(usable: DataFrame, clustering: Clustering) -> DataFrame:
         for batch in batches:
             points = directions(batch, centres.shape[1])
             home = nearest_centres(points, assigning)[:, 0]
-            similarity = np.einsum("ij,ij->i", points, centres[home])
-            yield batch.append_column("list_no", pa.array(home)).append_column("centre_similarity", pa.array(similarity))
+            similarity = pa.array(np.einsum("ij,ij->i", points, centres[home]))
+            yield batch.append_column("list_no", pa.array(home)).append_column("centre_similarity", similarity)
 
     return usable.mapInArrow(assign, _extended(usable, "list_no int, centre_similarity double"))
 

@@ -28,6 +28,9 @@ from paymart.sources.raw import save
 _WORD_IN_SPARK = r"[\p{L}\p{N}_]+"
 _WORD = re.compile(r"\w+")
 
+# Rarer words are not ranked for the vocabulary; in a large collection they are nearly all of its words.
+_RAREST_SHARE = 1e-6
+
 
 @dataclass(frozen=True)
 class LatentModel:
@@ -42,11 +45,13 @@ class LatentModel:
         texts = chunks.select(F.regexp_extract_all(F.lower("text"), F.lit(_WORD_IN_SPARK), 0).alias("words")).persist()
         try:
             frequencies = texts.select(F.explode(F.array_distinct("words")).alias("word")).groupBy("word").count()
-            common = frequencies.orderBy(F.desc("count"), "word").take(vocabulary_size)
+            text_count = texts.count()
+            candidates = frequencies.where(F.col("count") >= text_count * _RAREST_SHARE)
+            common = candidates.orderBy(F.desc("count"), "word").take(vocabulary_size)
             if not common:
                 return cls([], np.zeros((0, 1), np.float32))
             words, chunk_counts = zip(*common, strict=True)
-            weights = np.log((texts.count() + 1) / np.array(chunk_counts))
+            weights = np.log((text_count + 1) / np.array(chunk_counts))
             basis = np.random.default_rng(0).standard_normal((len(words), min(dimension, len(words))))
             for _ in range(passes):
                 basis = np.linalg.qr(_covariance_times(texts, words, weights, basis)).Q
@@ -55,16 +60,16 @@ class LatentModel:
         return cls(words, (basis * weights[:, None]).astype(np.float32))
 
     @classmethod
-    def load(cls, spark: SparkSession, path: str) -> Self:
+    def load(cls, spark: SparkSession, folder: str) -> Self:
         """Read what `save` wrote."""
-        table = spark.read.schema("word string, vector array<float>").parquet(path).toArrow()
+        table = spark.read.schema("word string, vector array<float>").parquet(f"{folder}/words").toArrow()
         dimension = len(table["vector"][0]) if len(table) else 1
         return cls(table["word"].to_pylist(), to_matrix(table["vector"], dimension).astype(np.float32))
 
-    def save(self, spark: SparkSession, path: str) -> None:
-        """Write the model as a Parquet table of words and their vectors."""
+    def save(self, spark: SparkSession, folder: str) -> None:
+        """Write the model into `folder`, as a Parquet table of words and their vectors."""
         table = pa.table({"word": pa.array(self.words, pa.string()), "vector": to_column(self.vectors)})
-        save(spark.createDataFrame(table).coalesce(1), path)
+        save(spark.createDataFrame(table), f"{folder}/words")
 
     def encoder(self) -> Encoder:
         """The model as an encoder. A text without a known word gets the zero vector, and so matches nothing."""

@@ -61,7 +61,8 @@ class _OnnxModel:
         ids = np.zeros(mask.shape, np.int64)
         ids[mask] = [token for window in windows for token in window]
         offered = {"input_ids": ids, "attention_mask": mask.astype(np.int64), "token_type_ids": np.zeros_like(ids)}
-        states = self._session.run(None, {wanted.name: offered[wanted.name] for wanted in self._session.get_inputs()})[0]
+        inputs = {wanted.name: offered[wanted.name] for wanted in self._session.get_inputs()}
+        states = self._session.run(None, inputs)[0]
         return (states * mask[:, :, None]).sum(axis=1)
 
 

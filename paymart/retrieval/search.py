@@ -20,7 +20,7 @@ from pyspark.sql.types import DoubleType, StructField, StructType
 from paymart.functions.vectors import cosine_to, is_usable
 from paymart.operators.frames import side_by_side
 from paymart.retrieval.matrices import directions, row_blocks, top_columns
-from paymart.session import shuffle_partitions, small_frame
+from paymart.session import arrow_table, shuffle_partitions, small_frame
 
 TOP_K = 5
 MAX_BROADCAST_QUERIES = 4_096
@@ -71,9 +71,9 @@ def nearest(
     carried = stored.drop("embedding", "list_no").schema
     scorer = _Scorer(list(key), carried.names, dimension, k)
     schema = StructType([queries.schema["query_id"], *carried, StructField("similarity", DoubleType())])
-    few = queries.coalesce(1).limit(max_broadcast_queries + 1).toArrow() if max_broadcast_queries else None
+    few = queries.take(max_broadcast_queries + 1) if max_broadcast_queries else None
     if few is not None and len(few) <= max_broadcast_queries:
-        candidates = _scan(stored, few, scorer, schema)
+        candidates = _scan(stored, arrow_table(few, queries.schema), scorer, schema)
     else:
         candidates = _score_tiles(stored, queries, scorer, schema)
 

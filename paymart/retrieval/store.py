@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paymart.operators.frames import stack
-from paymart.operators.skew import estimated_bytes, having_keys, without_keys
+from paymart.operators.skew import having_keys, without_keys
 from paymart.retrieval.chunking import document_chunks
 from paymart.retrieval.encoders import DOCUMENT_MODE, Encoder, embed
 from paymart.sources import files, workspace
@@ -22,7 +22,7 @@ _CHUNKS = (
 _FINGERPRINTS = "source string, fingerprint string, bucket int"
 
 # Embeddings take several times the room of their text, so this gives files of some hundred megabytes.
-_TEXT_BYTES_PER_BUCKET = 32 * 2**20
+_TEXT_BYTES_PER_BUCKET = 64 * 2**20
 _MAX_BUCKETS = 2**17
 
 
@@ -69,11 +69,11 @@ class VectorStore:
 
     def build(self, documents: DataFrame, buckets: int | None = None) -> None:
         """Replace the whole store. If encoding fails, the old content stays."""
-        by_size = min(_MAX_BUCKETS, estimated_bytes(documents) // _TEXT_BYTES_PER_BUCKET) if documents.inputFiles() else 0
-        buckets = buckets or max(by_size, self.spark.sparkContext.defaultParallelism)
+        sized = workspace.checkpoint(documents.select("source", _fingerprint(), F.octet_length("text").alias("bytes")))
+        by_size = (sized.agg(F.sum("bytes")).first()[0] or 0) // _TEXT_BYTES_PER_BUCKET
+        buckets = buckets or min(max(by_size, self.spark.sparkContext.defaultParallelism), _MAX_BUCKETS)
         self._chunks.replace(self._encode(documents, buckets))
-        fingerprints = documents.select("source", _fingerprint(), _bucket(buckets))
-        self._documents.replace(fingerprints.hint("rebalance", "bucket"))
+        self._documents.replace(_per_bucket(sized, buckets).select("*", _bucket(buckets)))
         files.write_note(self.spark, self._settings_path, {"buckets": buckets, "encoder": self._encoder_note})
 
     def refresh(self, documents: DataFrame) -> DataFrame:
@@ -102,9 +102,9 @@ class VectorStore:
             sources, change_count = outdated.select("source"), sum(changes_by_bucket.values())
             kept = without_keys(self._chunks.read(touched), sources, change_count)
             encoded = self._encode(having_keys(documents, sources, change_count), buckets)
-            self._chunks.replace(stack([kept, encoded]).hint("rebalance", "bucket"), touched)
+            self._chunks.replace(stack([kept, encoded]), touched)
             current = having_keys(states.dropna(subset="fingerprint"), outdated.select("bucket"), change_count)
-            self._documents.replace(current.hint("rebalance", "bucket"), touched)
+            self._documents.replace(_per_bucket(current, buckets), touched)
         return states.select("source", "document_state")
 
     @cached_property
@@ -119,8 +119,11 @@ class VectorStore:
 
     def _encode(self, documents: DataFrame, buckets: int) -> DataFrame:
         """One task per bucket. The texts are shuffled, because their embeddings are several times as large."""
-        by_bucket = documents.repartitionById(buckets, _bucket(buckets))
-        return encode_documents(by_bucket, self.encoder).select("*", _bucket(buckets))
+        return encode_documents(_per_bucket(documents, buckets), self.encoder).select("*", _bucket(buckets))
+
+
+def _per_bucket(rows: DataFrame, buckets: int) -> DataFrame:
+    return rows.repartitionById(buckets, _bucket(buckets))
 
 
 def _bucket(buckets: int) -> Column:

@@ -46,11 +46,15 @@ def map_concurrently[T, R](spark: SparkSession, action: Callable[[T], R], items:
         return [future.result() for future in running]
 
 
+def arrow_table(rows: Iterable[Sequence], schema: StructType) -> pa.Table:
+    """Local rows as an Arrow table with the types of a Spark schema."""
+    return pa.Table.from_pylist([dict(zip(schema.names, row, strict=True)) for row in rows], to_arrow_schema(schema))
+
+
 def small_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str | StructType) -> DataFrame:
     """A few local rows as a DataFrame whose size the planner knows and which needs no Python worker."""
     struct = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-    records = [dict(zip(struct.names, row, strict=True)) for row in rows]
-    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
+    return spark.createDataFrame(arrow_table(rows, struct), struct)
 
 
 def reason_of(error: Exception) -> str:

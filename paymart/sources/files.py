@@ -28,6 +28,17 @@ def glob(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(status.getPath().toString() for status in file_system.globStatus(location) or [])
 
 
+def any_data_file(spark: SparkSession, folder: str) -> str | None:
+    """The path of one of the files in `folder` that Spark would read."""
+    file_system, location = _locate(spark, folder)
+    entries = file_system.listStatusIterator(location)
+    while entries.hasNext():
+        path = entries.next().getPath().toString()
+        if not path.rpartition("/")[2].startswith(("_", ".")):
+            return path
+    return None
+
+
 def write_note(spark: SparkSession, path: str, note: dict) -> None:
     """Save a few settings as a JSON file."""
     file_system, location = _locate(spark, path)

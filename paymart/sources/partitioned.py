@@ -12,6 +12,8 @@ from paymart.sources import files
 # The values of a table's partition columns, as text.
 Partition = tuple[str, ...]
 
+_SMALL_WRITE_BYTES = 16 * 2**20
+
 # The name that Spark gives the folder of null and empty values.
 _NO_VALUE = "__HIVE_DEFAULT_PARTITION__"
 
@@ -49,19 +51,31 @@ class PartitionedTable:
         stored = self.spark.read.schema(self.schema).option("basePath", self.path).parquet(*paths)
         return stored.select(*self.schema.names)
 
+    def by_folder(self, rows: DataFrame, size: int) -> DataFrame:
+        """Shuffle about `size` bytes of rows so that each folder gets few files and a large one is still split.
+
+        Adaptive execution would leave a small write to one task, which opens the folders' files one by one.
+        """
+        if size <= _SMALL_WRITE_BYTES:
+            return rows.repartition(self.spark.sparkContext.defaultParallelism, *self.by)
+        return rows.hint("rebalance", *self.by)
+
     def append(self, rows: DataFrame) -> None:
         """Add `rows` as new files."""
         rows.select(*self.schema.names).write.parquet(self.path, "append", self.by, compression="snappy")
 
     def replace(self, rows: DataFrame, partitions: set[Partition] | None = None) -> None:
         """Make `rows` the whole content of `partitions`, or of the table."""
-        old_files = map(unquote, self.read(partitions).inputFiles())
-        witness_by_folder = {path.rpartition("/")[0]: path for path in old_files}
+        witness_by_folder = {
+            folder: files.any_data_file(self.spark, folder)
+            for partition, folder in self._folders().items()
+            if partitions is None or partition in partitions
+        }
         writer = rows.select(*self.schema.names).write.option("partitionOverwriteMode", "dynamic")
         writer.parquet(self.path, "overwrite", self.by, compression="snappy")
         # A dynamic overwrite passes over folders that receive no row, so they still hold their old files.
         for folder, witness in witness_by_folder.items():
-            if files.exists(self.spark, witness):
+            if witness and files.exists(self.spark, witness):
                 small_frame(self.spark, [], self.schema).drop(*self.by).write.parquet(folder, "overwrite")
 
     def _folders(self) -> dict[Partition, str]:

@@ -13,7 +13,7 @@ from paymart import schema
 from paymart.functions.dates import hour_start, month_start
 from paymart.functions.numbers import percent, whole_mean
 from paymart.operators.facts import ATTEMPTS, FACT_COLUMNS, INHERITED_BY_ATTEMPTS, timed_attempts
-from paymart.operators.skew import having_keys, skew_join, without_keys
+from paymart.operators.skew import MAX_BROADCAST_KEYS, estimated_bytes, fits_broadcast, having_keys, skew_join
 from paymart.session import small_frame
 from paymart.sources.partitioned import PartitionedTable
 from paymart.sources.raw import TableSource
@@ -38,8 +38,13 @@ class _AttemptBatch:
 
     def not_among(self, stored: DataFrame) -> DataFrame:
         """One row for each attempt that `stored` does not have yet."""
-        repeats = having_keys(stored.select("attempt_id"), self.rows.select("attempt_id"), self.row_count)
-        return without_keys(self.rows.distinct(), repeats.distinct(), self.row_count)
+        known = self.narrow(stored.select("attempt_id"), "attempt_id").distinct()
+        return self.rows.dropDuplicates(["attempt_id"]).join(known, "attempt_id", "left_anti")
+
+    def narrow(self, table: DataFrame, key: str) -> DataFrame:
+        """For a small batch, keep only the rows of a large table that it can join with, before they are shuffled."""
+        worth_it = self.row_count <= MAX_BROADCAST_KEYS and not fits_broadcast(table)
+        return having_keys(table, self.rows.select(key), self.row_count) if worth_it else table
 
 
 def _with_days(attempts: DataFrame) -> DataFrame:
@@ -67,9 +72,9 @@ class AttemptFactStream(StreamJob):
         if not attempts.row_count:
             return
         new = attempts.not_among(attempts.on_same_days(self._fact))
-        parents = having_keys(self._transactions(), batch.select("transaction_id"), attempts.row_count)
+        parents = attempts.narrow(self._transactions(), "transaction_id")
         facts = skew_join(new, parents, ["transaction_id"], "left", "attempt_id", probe=batch)
-        self._fact.append(facts.hint("rebalance", *self._fact.by))
+        self._fact.append(self._fact.by_folder(facts, estimated_bytes(batch)))
 
     def read(self) -> DataFrame:
         return self._fact.read().select(*FACT_COLUMNS[ATTEMPTS])

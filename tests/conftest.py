@@ -45,3 +45,10 @@ def awkward_dir(tmp_path_factory) -> str:
 @pytest.fixture(scope="session")
 def empty_dir(tmp_path_factory) -> str:
     return tables.write_tables(tmp_path_factory.mktemp("empty"))
+
+
+@pytest.fixture(params=["sample_dir", "awkward_dir", "empty_dir"])
+def setting(request):
+    """A session and a folder of tables, for each kind of data. The awkward rows get the harsh session."""
+    session = "harsh" if request.param == "awkward_dir" else "spark"
+    return request.getfixturevalue(session), request.getfixturevalue(request.param)

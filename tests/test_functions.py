@@ -1,5 +1,4 @@
 from datetime import date, datetime
-from decimal import Decimal
 from fractions import Fraction
 
 import pytest
@@ -38,8 +37,8 @@ def test_ratios_are_null_without_a_divisor(spark):
 
 
 def test_times_ignore_the_session_zone(harsh):
-    skipped_hour = datetime(2025, 3, 9, 2, 30, 1, 100_000)
-    rows = small_frame(harsh, [(datetime(2025, 3, 9, 1, 30, 0, 900_000), skipped_hour)], "a timestamp_ntz, b timestamp_ntz")
+    before, skipped_hour = datetime(2025, 3, 9, 1, 30, 0, 900_000), datetime(2025, 3, 9, 2, 30, 1, 100_000)
+    rows = small_frame(harsh, [(before, skipped_hour)], "a timestamp_ntz, b timestamp_ntz")
     computed = rows.select(dates.seconds_between("a", "b"), dates.hour_start("b"), dates.wall_clock(skipped_hour))
     assert tuples(computed) == [(3_601, datetime(2025, 3, 9, 2), skipped_hour)]
     assert tuples(with_month(rows, "b").drop("a", "b")) == [(date(2025, 3, 1), "2025-03", 2025, 3)]

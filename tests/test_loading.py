@@ -41,9 +41,8 @@ def load_row_by_row(folder: str) -> tuple[list[tuple], dict[str, list[dict]]]:
     return account, {name: list(rows.values()) for name, rows in stored.items()}
 
 
-@pytest.mark.parametrize(("session", "data"), [("spark", "sample_dir"), ("harsh", "awkward_dir"), ("spark", "empty_dir")])
-def test_load_equals_inserting_row_by_row(request, tmp_path, session, data):
-    spark, folder = request.getfixturevalue(session), request.getfixturevalue(data)
+def test_load_equals_inserting_row_by_row(setting, tmp_path):
+    spark, folder = setting
     account, loaded = load_row_by_row(folder)
     assert bag(operational_load(spark, folder, str(tmp_path))) == Counter(account)
     store = ValidatedStore(spark, str(tmp_path))

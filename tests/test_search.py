@@ -12,14 +12,6 @@ from tests import brute_force
 from tests.support import physical_plan, records, tuples
 from tests.tables import frame, write_tables
 
-DATA = [("spark", "sample_dir"), ("harsh", "awkward_dir"), ("spark", "empty_dir")]
-
-
-@pytest.fixture(params=DATA, ids=lambda names: names[1])
-def setting(request):
-    """A session and a folder of tables."""
-    return tuple(map(request.getfixturevalue, request.param))
-
 
 def shown(similarity: float):
     return pytest.approx(similarity, abs=0.0000501)
@@ -155,6 +147,7 @@ def test_lists_are_settled_and_none_is_empty(setting):
 @pytest.mark.parametrize("direction_count", [3, 6])
 def test_a_mass_of_copies_leaves_no_list_empty_that_could_be_filled(spark, tmp_path, direction_count):
     axes = np.eye(64)[[*[0] * 200, *range(direction_count)]]
-    folder = write_tables(tmp_path, embeddings=[{"vec_id": n, "embedding": list(v * (n + 1))} for n, v in enumerate(axes)])
+    stretched = [{"vec_id": n, "embedding": list(axis * (n + 1))} for n, axis in enumerate(axes)]
+    folder = write_tables(tmp_path, embeddings=stretched)
     rows = tuples(plans.vector_index_training(spark, folder, lists=6))
     assert_settled(rows, brute_force.usable_vectors(folder), direction_count)

@@ -7,7 +7,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from paymart.operators.percentiles import exact_percentiles
-from paymart.operators.sequences import with_history
+from paymart.operators.sequences import with_earlier_count, with_previous
 from paymart.operators.skew import HotKeys, having_keys, skew_join, without_keys
 from paymart.session import small_frame
 from tests.support import bag, physical_plan, session_settings, tuples
@@ -56,14 +56,17 @@ def test_keys_are_broadcast_only_within_their_bound(facts, lookup):
     assert bag(having_keys(facts, keys, 10**9)) + bag(without_keys(facts, keys, 800)) == bag(facts)
 
 
-@pytest.mark.parametrize("moment", ["0", "id % 7", "-id"])
-def test_history_equals_a_plain_window_however_the_times_tie(facts, moment):
-    rows = facts.selectExpr("key", f"{moment} AS moment", "id", "IF(id % 4 = 0, NULL, id) AS carried")
+@pytest.mark.parametrize("microseconds", ["0", "id % 7", "-id"])
+def test_looking_back_equals_a_plain_window_however_the_times_tie(facts, microseconds):
+    moment = f"TIMESTAMP_NTZ '2025-03-09 02:30:00' + make_dt_interval(0, 0, 0, ({microseconds}) * 0.000001) AS moment"
+    rows = facts.selectExpr("key", moment, "id", "IF(id % 4 = 0, NULL, id) AS carried")
     window = Window.partitionBy("key").orderBy("moment", "id")
-    expected = rows.select("*", F.row_number().over(window) - 1, F.lag("carried").over(window))
-    sliced = with_history(rows, "key", ["moment", "id"], ["carried"])
-    assert "_slice" in physical_plan(sliced)
-    assert bag(sliced) == bag(expected)
+    previous = with_previous(rows, "key", ["moment", "id"], ["carried"], probe=rows.union(rows))
+    counted = with_earlier_count(rows, "key", ["moment", "id"])
+    assert "_slice" in physical_plan(previous)
+    assert "_slice" in physical_plan(counted)
+    assert set(previous.collect()) == set(rows.select("*", F.lag(F.struct("carried")).over(window)).collect())
+    assert bag(counted) == bag(rows.select("*", F.row_number().over(window) - 1))
 
 
 def test_exact_percentiles_equal_sorting(spark):

@@ -129,7 +129,7 @@ def test_the_default_export_is_card_payments_by_segment(spark, awkward_dir):
 def test_an_answer_survives_csv(built, tmp_path):
     answer = export_sql(built.star, "SELECT * FROM DIM_MERCHANT", str(tmp_path), "csv")
     assert bag(answer) == bag(built.star.table("dim_merchant"))
-    assert next(tmp_path.glob("*.csv")).read_text().startswith("merchant_id,merchant_name,")
+    assert next(tmp_path.glob("answer/*.csv")).read_text().startswith("merchant_id,merchant_name,")
 
 
 @pytest.mark.parametrize(
@@ -145,7 +145,7 @@ def test_a_failing_statement_is_reported_with_its_reason(built, tmp_path, statem
         export_sql(built.star, statement, str(tmp_path))
 
 
-def test_published_metrics_equal_their_reports_and_a_rerun_replaces_them(spark, built, awkward_dir, sample_dir, tmp_path):
+def test_published_metrics_are_right_and_a_rerun_replaces_them(spark, built, awkward_dir, sample_dir, tmp_path):
     def single_values(folder: str) -> dict[str, float]:
         one_row_plans = """platform_volume_and_success intent_conversion_and_retries gateway_retry_and_first_attempt
             refund_rates settlement_timeliness method_switch_summary""".split()
@@ -184,6 +184,7 @@ def test_a_refund_that_changes_currency_leaves_its_folder_and_spares_the_others(
     untouched = data_files(tmp_path / "currency=JPY")
     corrected = {"currency": "USD", "updated_at": NOON + timedelta(days=1)}
     assert fact.merge(frame(spark, schema.REFUNDS, [corrected]), 2) == 2
-    assert sorted(tuples(fact.read().select("refund_id", "currency", "delivery_no"))) == [("x", "USD", 2), ("y", "JPY", 1)]
+    stored = fact.read().select("refund_id", "currency", "delivery_no")
+    assert sorted(tuples(stored)) == [("x", "USD", 2), ("y", "JPY", 1)]
     assert spark.read.parquet(str(tmp_path / "currency=EUR")).isEmpty()
     assert data_files(tmp_path / "currency=JPY") == untouched
