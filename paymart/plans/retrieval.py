@@ -23,7 +23,7 @@ def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _encoded_chunks(spark: SparkSession, data_dir: str, encoder: Encoder) -> DataFrame:
-    return encode_documents(chunking.spread(_documents(spark, data_dir)), encoder)
+    return encode_documents(chunking.spread(_documents(spark, data_dir)), encoder, packed=True)
 
 
 def _cases(spark: SparkSession, data_dir: str) -> DataFrame:

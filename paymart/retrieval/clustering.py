@@ -26,7 +26,7 @@ class Clustering(NamedTuple):
     centres: np.ndarray
 
 
-def rough_lists(vectors: DataFrame, count: int, dimension: int, lists: int, passes: int = 3) -> Clustering:
+def rough_lists(vectors: DataFrame, count: int, dimension: int, lists: int, passes: int = 2) -> Clustering:
     """Up to `lists` lists for the `count` usable vectors in `embedding`, from a few passes over a training sample."""
     centres = _starting_centres(vectors, count, dimension, lists)
     sample = vectors.sample(min(1.0, _TRAINING_VECTORS_PER_LIST * lists / count), seed=0)

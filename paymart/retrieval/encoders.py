@@ -8,10 +8,10 @@ from dataclasses import dataclass, field
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql.types import ArrayType, FloatType, StructField, StructType
+from pyspark.sql.types import ArrayType, BinaryType, FloatType, StructField, StructType
 
 from paymart.functions.markdown import WHITE_SPACE
-from paymart.retrieval.matrices import to_column
+from paymart.retrieval.matrices import to_column, to_packed_column
 
 DIMENSION = 1_024
 TEXTS_PER_CALL = 20
@@ -50,15 +50,19 @@ class Encoder:
         return matrix
 
 
-def embed(rows: DataFrame, text_column: str, encoder: Encoder, mode: str) -> DataFrame:
-    """Add the `embedding` of a text column. A null text is encoded as an empty one."""
+def embed(rows: DataFrame, text_column: str, encoder: Encoder, mode: str, packed: bool = False) -> DataFrame:
+    """Add the `embedding` of a text column: an array of floats or, if it is only to be searched, `packed`.
+
+    A null text is encoded as an empty one.
+    """
+    as_column, vector_type = (to_packed_column, BinaryType()) if packed else (to_column, ArrayType(FloatType()))
 
     def encode_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             vectors = encoder.encode_all([text or "" for text in batch[text_column].to_pylist()], mode)
-            yield batch.append_column("embedding", to_column(vectors))
+            yield batch.append_column("embedding", as_column(vectors))
 
-    return rows.mapInArrow(encode_batches, StructType([*rows.schema, StructField("embedding", ArrayType(FloatType()))]))
+    return rows.mapInArrow(encode_batches, StructType([*rows.schema, StructField("embedding", vector_type)]))
 
 
 class _TokenPositions(dict):

@@ -1,6 +1,6 @@
 """An index for approximate search: inverted lists (Jégou, Douze and Schmid, IEEE TPAMI, 2011).
 
-Vectors are stored in one folder per list of similar directions. A query is compared exactly with the
+Vectors are stored packed, in one folder per list of similar directions. A query is compared exactly with the
 members of the lists whose centres are nearest to it, and the other folders are not read.
 """
 
@@ -15,12 +15,11 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from paymart.functions.vectors import is_usable
 from paymart.operators.frames import random_rows
 from paymart.operators.skew import estimated_bytes
 from paymart.retrieval.clustering import Clustering, rough_lists, settled_lists
-from paymart.retrieval.matrices import directions, nearest_centres, to_column, to_matrix
-from paymart.retrieval.search import MAX_BROADCAST_QUERIES, TOP_K, nearest
+from paymart.retrieval.matrices import directions, nearest_centres, to_column, to_matrix, to_packed_column
+from paymart.retrieval.search import MAX_BROADCAST_QUERIES, TOP_K, nearest, usable_rows
 from paymart.sources import files
 from paymart.sources.partitioned import PartitionedTable
 from paymart.sources.raw import save
@@ -57,7 +56,7 @@ class VectorIndex:
         `settled`, they are refined on all vectors until hardly any would change its list.
         """
         spark = rows.sparkSession
-        usable = rows.where(is_usable("embedding", dimension)).persist()
+        usable = _packed(usable_rows(rows, dimension), dimension).persist()
         try:
             clustering = _cluster(usable, dimension, lists, settled)
             members = _assign(usable, clustering)
@@ -105,7 +104,7 @@ class VectorIndex:
         How many it takes depends on the data: few if the vectors form clusters, many if they are spread
         evenly. So it is measured, by one exact search for a small sample of the queries.
         """
-        usable = queries.where(is_usable("embedding", self.dimension)).select("query_id", "embedding")
+        usable = usable_rows(queries, self.dimension).select("query_id", "embedding")
         sample = random_rows(usable, _TUNING_QUERIES, queries.count()).toArrow()
         numbered = self.spark.createDataFrame(sample.set_column(0, "query_id", pa.array(np.arange(len(sample)))))
         homes = self.members.select(*self.key, "embedding", F.col("list_no").alias("home"))
@@ -122,7 +121,7 @@ class VectorIndex:
         self, queries: DataFrame, k: int = TOP_K, max_broadcast_queries: int = MAX_BROADCAST_QUERIES
     ) -> DataFrame:
         """For each row of (query_id, embedding), `k` hits from the nearest lists, with their true similarity."""
-        usable = queries.where(is_usable("embedding", self.dimension)).select("query_id", "embedding")
+        usable = usable_rows(queries, self.dimension).select("query_id", "embedding")
         probing = _with_lists(usable, self.centres, self._probes_for(k)) if len(self.centres) else usable
         stored = self.members.drop("centre_similarity")
         return nearest(stored, probing, self.key, self.dimension, k, max_broadcast_queries)
@@ -144,6 +143,17 @@ class VectorIndex:
         return max(self.probes, int(np.searchsorted(smallest_first.cumsum(), k)) + 1)
 
 
+def _packed(usable: DataFrame, dimension: int) -> DataFrame:
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            vectors = to_packed_column(to_matrix(batch["embedding"], dimension))
+            yield batch.drop_columns("embedding").append_column("embedding", vectors)
+
+    if ("embedding", "binary") in usable.dtypes:
+        return usable
+    return usable.mapInArrow(pack, _extended(usable.drop("embedding"), "embedding binary"))
+
+
 def _cluster(usable: DataFrame, dimension: int, lists: int | None, settled: bool) -> Clustering:
     count, most_lists = usable.count(), MAX_CENTRE_NUMBERS // dimension
     if lists is not None and not 1 <= lists <= most_lists:

@@ -1,18 +1,35 @@
-"""Conversions between Arrow columns of vectors and numpy matrices, for use inside tasks."""
+"""Conversions between Arrow columns of vectors and numpy matrices, for use inside tasks.
+
+A vector column holds arrays of numbers or is *packed*: each vector is one binary value of little-endian
+floats, and null if it has no direction. Spark copies a packed vector whole, where it would take an array
+apart number by number at every scan, shuffle and hand-over to Python.
+"""
 
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 
-# The size of the largest matrix of scores that a task builds at once: 32 MB of doubles.
-MAX_SCORE_CELLS = 2**22
+# The size of the largest matrix of scores that a task builds at once: 8 MB of doubles.
+MAX_SCORE_CELLS = 2**20
+
+_PACKED = np.dtype("<f4")
 
 
 def to_matrix(column: pa.Array | pa.ChunkedArray, dimension: int) -> np.ndarray:
-    """One row of doubles per vector."""
+    """One row of doubles per vector, from arrays or from packed vectors."""
     vectors = column.combine_chunks() if isinstance(column, pa.ChunkedArray) else column
-    return vectors.flatten().to_numpy().reshape(len(vectors), dimension).astype(np.float64)
+    if pa.types.is_list(vectors.type):
+        numbers = vectors.flatten().to_numpy()
+    else:
+        numbers = np.frombuffer(b"".join(vectors.to_numpy(zero_copy_only=False)), _PACKED)
+    return numbers.reshape(len(vectors), dimension).astype(np.float64)
+
+
+def to_packed_column(matrix: np.ndarray) -> pa.BinaryArray:
+    """One packed vector per row of finite numbers."""
+    rows = zip(matrix.astype(_PACKED, copy=False), matrix.any(axis=1), strict=True)
+    return pa.array([row.tobytes() if has_direction else None for row, has_direction in rows], pa.binary())
 
 
 def to_column(matrix: np.ndarray) -> pa.ListArray:
@@ -38,7 +55,14 @@ def row_blocks(rows: int, columns: int) -> Iterator[slice]:
     return (slice(start, start + step) for start in range(0, rows, step))
 
 
-def top_columns(scores: np.ndarray, k: int) -> np.ndarray:
+def top_values(scores: np.ndarray, k: int) -> np.ndarray:
+    """Each row's `k` highest scores, or all if there are fewer, in no order. It rearranges `scores`."""
+    if scores.shape[1] > k:
+        scores.partition(-k, axis=1)
+    return scores[:, -k:]
+
+
+def _top_columns(scores: np.ndarray, k: int) -> np.ndarray:
     """For each row, the columns of its `k` highest scores, or all columns if there are fewer, in no order."""
     k = min(k, scores.shape[1])
     return scores.argmax(axis=1)[:, None] if k == 1 else np.argpartition(scores, -k, axis=1)[:, -k:]
@@ -46,5 +70,5 @@ def top_columns(scores: np.ndarray, k: int) -> np.ndarray:
 
 def nearest_centres(vectors: np.ndarray, centres: np.ndarray, k: int = 1) -> np.ndarray:
     """For each unit vector, the numbers of the `k` unit centres that are most similar to it."""
-    blocks = [top_columns(vectors[block] @ centres.T, k) for block in row_blocks(len(vectors), len(centres))]
+    blocks = [_top_columns(vectors[block] @ centres.T, k) for block in row_blocks(len(vectors), len(centres))]
     return np.concatenate([np.empty((0, min(k, len(centres))), np.int32), *blocks]).astype(np.int32)

@@ -16,7 +16,7 @@ from paymart.retrieval.store import CHUNK_KEY
 def encode_questions(questions: DataFrame, encoder: Encoder) -> DataFrame:
     """Questions as the queries of a search: (query_id, embedding)."""
     asked = questions.selectExpr("case_id AS query_id", "question")
-    return embed(asked, "question", encoder, QUERY_MODE).drop("question")
+    return embed(asked, "question", encoder, QUERY_MODE, packed=True).drop("question")
 
 
 def retrieve(chunks: DataFrame, questions: DataFrame, encoder: Encoder, k: int = TOP_K) -> DataFrame:

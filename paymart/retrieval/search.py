@@ -15,18 +15,18 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, StructField, StructType
+from pyspark.sql.types import BinaryType, DoubleType, StructField, StructType
 
 from paymart.functions.vectors import cosine_to, is_usable
 from paymart.operators.frames import side_by_side
-from paymart.retrieval.matrices import directions, row_blocks, top_columns
+from paymart.retrieval.matrices import directions, row_blocks, top_values
 from paymart.session import arrow_table, shuffle_partitions, small_frame
 
 TOP_K = 5
 MAX_BROADCAST_QUERIES = 4_096
 
-# The numbers on either side of a tile: 32 MB of floats.
-TILE_NUMBERS = 2**23
+# The numbers on either side of a tile: 16 MB of floats.
+TILE_NUMBERS = 2**22
 
 _RANKED_DECIMALS = 9
 _SHOWN_DECIMALS = 4
@@ -34,6 +34,12 @@ _TILE = ["_cell", "_part", "_block"]
 _LAYOUT = "_cell int, _first int, _last int, _parts int, _blocks int, _first_tile bigint"
 
 
+def usable_rows(rows: DataFrame, dimension: int) -> DataFrame:
+    """The rows whose `embedding`, an array or packed, has a direction and the right dimension."""
+    is_packed = rows.schema["embedding"].dataType == BinaryType()
+    return rows.where(F.length("embedding") == 4 * dimension if is_packed else is_usable("embedding", dimension))
+
+
 def nearest_to_vector(stored: DataFrame, vector: Sequence[float], key: Sequence[str], k: int = TOP_K) -> DataFrame:
     """The `k` rows whose `embedding` is most similar to one vector, with `rank` and `similarity`. No shuffle."""
     similarity = F.round(cosine_to("embedding", vector), _RANKED_DECIMALS)
@@ -65,8 +71,8 @@ def nearest(
         raise ValueError("a search must ask for at least one hit")
     if "lists" not in queries.columns:
         stored, queries = stored.withColumn("list_no", F.lit(0)), queries.withColumn("lists", F.lit([0]))
-    stored = stored.where(is_usable("embedding", dimension))
-    queries = queries.where(is_usable("embedding", dimension)).select("query_id", "embedding", "lists")
+    stored = usable_rows(stored, dimension)
+    queries = usable_rows(queries, dimension).select("query_id", "embedding", "lists")
 
     carried = stored.drop("embedding", "list_no").schema
     scorer = _Scorer(list(key), carried.names, dimension, k)
@@ -91,30 +97,30 @@ class _Scorer(NamedTuple):
     k: int
 
     def best_matches(self, stored: pa.Table, queries: pa.Table) -> pa.Table:
+        """Each query's best `k` among the stored rows in its lists."""
         stored = stored.sort_by([(name, "ascending") for name in self.key])
-        nothing = [np.empty(0, np.int64)] * 3
-        query, row, score = map(np.concatenate, zip(nothing, *self._best_per_list(stored, queries), strict=True))
-        order = np.lexsort((row, -score, query))
-        place = np.arange(len(order)) - np.searchsorted(query[order], query[order])
-        kept = order[place < self.k]
-        hits = stored.select(self.carried).take(row[kept])
-        hits = hits.add_column(0, "query_id", queries["query_id"].take(query[kept]))
-        return hits.append_column("similarity", pa.array(score[kept] / 10**_RANKED_DECIMALS))
-
-    def _best_per_list(self, stored: pa.Table, queries: pa.Table) -> Iterator[tuple[np.ndarray, ...]]:
-        """Query positions, row positions and whole-number scores of the best `k` that each list has for a query."""
-        stored_vectors, query_vectors = directions(stored, self.dimension), directions(queries, self.dimension)
+        stored_vectors = directions(stored, self.dimension)
+        query_vectors = directions(queries, self.dimension) * 10**_RANKED_DECIMALS
         lists = queries["lists"].combine_chunks()
         asker_of_probe = pc.list_parent_indices(lists).to_numpy()
         probes = _positions_by_value(lists.flatten().to_numpy())
+
+        # One double holds a hit exactly: its whole part is the score, and its fraction falls with the row's position.
+        # The greatest values are thus the best hits with ties settled by key, and no positions need to be carried.
+        steps = 2 ** len(stored).bit_length()
+        best = np.full((len(queries), self.k), -np.inf)
         for list_no, members in _positions_by_value(stored["list_no"].to_numpy()).items():
             askers, member_vectors = asker_of_probe[probes.get(list_no, [])], stored_vectors[members]
             for block in row_blocks(len(askers), len(members)):
-                scores = np.rint(query_vectors[askers[block]] @ member_vectors.T * 10**_RANKED_DECIMALS)
-                # Members are in key order, so a fraction that grows with the position settles ties.
-                best = top_columns(scores - np.arange(len(members)) / len(members), self.k)
-                picked = np.take_along_axis(scores, best, axis=1).astype(np.int64)
-                yield np.repeat(askers[block], best.shape[1]), members[best].ravel(), picked.ravel()
+                hits = np.rint(query_vectors[askers[block]] @ member_vectors.T)
+                hits += (steps - 1 - members) / steps
+                best[askers[block]] = top_values(np.hstack([best[askers[block]], top_values(hits, self.k)]), self.k)
+
+        query, place = np.nonzero(best > -np.inf)
+        score, fraction = np.divmod(best[query, place], 1)
+        found = stored.select(self.carried).take(steps - 1 - (fraction * steps).astype(np.int64))
+        found = found.add_column(0, "query_id", queries["query_id"].take(query))
+        return found.append_column("similarity", pa.array(score / 10**_RANKED_DECIMALS))
 
 
 def _positions_by_value(values: np.ndarray) -> dict[int, np.ndarray]:
@@ -160,10 +166,10 @@ def _score_tiles(stored: DataFrame, queries: DataFrame, scorer: _Scorer, schema:
         return F.explode(F.sequence(F.lit(0), F.col(count) - 1))
 
     # Of identical vectors only the first k can ever be hits, so a mass of copies is not scored against itself.
-    copy_no = F.row_number().over(Window.partitionBy(F.xxhash64("embedding"), "embedding").orderBy(*scorer.key))
+    copies = Window.partitionBy(F.xxhash64("embedding"), "embedding", "list_no").orderBy(*scorer.key)
     stored_tiles = (
         _in_lists(stored, list(cell_by_list))
-        .withColumn("_copy_no", copy_no)
+        .withColumn("_copy_no", F.row_number().over(copies))
         .where(F.col("_copy_no") <= scorer.k)
         .withColumn("_cell", F.get(cell_lookup, "list_no"))
         .join(layout, "_cell")

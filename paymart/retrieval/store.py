@@ -26,7 +26,7 @@ _TEXT_BYTES_PER_BUCKET = 64 * 2**20
 _MAX_BUCKETS = 2**17
 
 
-def encode_documents(documents: DataFrame, encoder: Encoder) -> DataFrame:
+def encode_documents(documents: DataFrame, encoder: Encoder, packed: bool = False) -> DataFrame:
     """The store's rows for `documents`, computed where each document lies. `chunks` is the chunk's text.
 
     The `id` follows from the source and chunk number, so it is the same in every run.
@@ -37,7 +37,7 @@ def encode_documents(documents: DataFrame, encoder: Encoder) -> DataFrame:
         F.col("text").alias("chunks"),
         F.struct(*_METADATA).alias("metadata"),
     )
-    return embed(chunks, "chunks", encoder, DOCUMENT_MODE)
+    return embed(chunks, "chunks", encoder, DOCUMENT_MODE, packed)
 
 
 def _fingerprint() -> Column:
