@@ -25,11 +25,14 @@ from paymart.operators.catalogue import CATALOGUE, compute_metric
 from paymart.operators.ledger import Tariff
 from paymart.operators.star import Star, star_of
 from paymart.plans import all_plans
-from paymart.retrieval.encoders import token_count_encoder
+from paymart.retrieval.chunking import document_chunks
+from paymart.retrieval.encoders import DIMENSION, DOCUMENT_MODE, QUERY_MODE, Encoder, token_count_encoder
+from paymart.retrieval.latent import LatentModel
+from paymart.retrieval.pretrained import onnx_encoder
 from paymart.retrieval.questions import retrieve
 from paymart.retrieval.search import TOP_K
 from paymart.retrieval.store import VectorStore
-from paymart.session import build_session, small_frame
+from paymart.session import SPARK_ERRORS, build_session, reason_of, small_frame
 from paymart.sources.documents import read_documents
 from paymart.sources.jdbc import Database
 from paymart.sources.raw import RawZone, TableSource, save
@@ -66,6 +69,15 @@ def _star(spark: SparkSession, args: argparse.Namespace) -> Star:
     return warehouse.open() if warehouse.exists() else star_of(spark, args.folder)
 
 
+def _encoder(spark: SparkSession, args: argparse.Namespace) -> Encoder:
+    if args.learned:
+        return LatentModel.load(spark, args.learned).encoder()
+    if args.onnx:
+        prefixes = {DOCUMENT_MODE: args.document_prefix, QUERY_MODE: args.query_prefix}
+        return onnx_encoder(args.onnx[0], *args.onnx, prefixes, dimension=args.dimension)
+    return token_count_encoder()
+
+
 def run(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Run a ready-made plan on a folder of tables."""
     result = all_plans()[args.plan](spark, args.folder)
@@ -144,10 +156,17 @@ def stream(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return job.read()
 
 
+def learn_encoder(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Learn an encoder from a folder of Markdown files and save it."""
+    model = LatentModel.learn(document_chunks(read_documents(spark, args.documents)))
+    model.save(spark, args.output)
+    print(f"{len(model.words)} words learned")
+
+
 def index(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Build a vector store from a folder of Markdown files, or bring it up to date."""
     documents = read_documents(spark, args.documents, dict(label.rsplit("=", 1) for label in args.types))
-    store = VectorStore(spark, args.store, token_count_encoder())
+    store = VectorStore(spark, args.store, _encoder(spark, args))
     if store.exists():
         return store.refresh(documents).groupBy("document_state").count()
     store.build(documents)
@@ -156,7 +175,7 @@ def index(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 def ask(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Find the chunks of a vector store that best answer some questions."""
-    store = VectorStore(spark, args.store, token_count_encoder())
+    store = VectorStore(spark, args.store, _encoder(spark, args))
     questions = small_frame(spark, enumerate(args.questions, start=1), "case_id bigint, question string")
     hits = retrieve(store.read(), questions, store.encoder, args.hits).orderBy("case_id", "rank")
     return hits.select("case_id", "rank", "similarity", "source", "metadata.heading_path", "text")
@@ -178,6 +197,15 @@ def _parser() -> argparse.ArgumentParser:
         sub.add_argument("--database", default="paymart", help="the catalog database of the warehouse")
         return sub
 
+    def with_encoder(sub: argparse.ArgumentParser) -> argparse.ArgumentParser:
+        choice = sub.add_mutually_exclusive_group()
+        choice.add_argument("--learned", metavar="FOLDER", help="encode with what learn-encoder saved")
+        choice.add_argument("--onnx", nargs=2, metavar=("MODEL", "TOKENIZER"), help="encode with a pretrained model")
+        sub.add_argument("--dimension", type=int, default=DIMENSION, help="of the pretrained model")
+        sub.add_argument("--document-prefix", default="", help="what the pretrained model expects before a chunk")
+        sub.add_argument("--query-prefix", default="", help="what the pretrained model expects before a question")
+        return sub
+
     source = "a folder of operational tables, or a JDBC URL"
     star = "a warehouse folder, or a folder of operational tables"
 
@@ -226,10 +254,12 @@ def _parser() -> argparse.ArgumentParser:
     sub.add_argument("--every", help="an interval such as '5 minutes'; without it the job catches up and ends")
     sub.add_argument("--transactions", help=f"for attempt-fact: {source}")
 
-    sub = command(index, documents="a folder of Markdown files", store="the folder of the vector store")
+    command(learn_encoder, documents="a folder of Markdown files", output="a folder for the encoder")
+
+    sub = with_encoder(command(index, documents="a folder of Markdown files", store="the folder of the vector store"))
     sub.add_argument("--types", nargs="+", default=[], metavar="FILE=TYPE")
 
-    sub = command(ask, store="the folder of the vector store")
+    sub = with_encoder(command(ask, store="the folder of the vector store"))
     sub.add_argument("questions", nargs="+")
     sub.add_argument("--hits", type=int, default=TOP_K)
     return parser
@@ -246,9 +276,9 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.getLogger("paymart").setLevel(logging.INFO)
     try:
         result = args.action(SparkSession.getActiveSession() or build_session(), args)
-    except (JobFailed, StatementError, ValueError) as error:
-        print(f"failed: {error}", file=sys.stderr)
+        if result is not None:
+            result.show(args.rows, truncate=100)
+    except (JobFailed, StatementError, ValueError, *SPARK_ERRORS) as error:
+        print(f"failed: {reason_of(error)}", file=sys.stderr)
         return 1
-    if result is not None:
-        result.show(args.rows, truncate=100)
     return 0

@@ -14,9 +14,10 @@ from paymart.operators.skew import skew_join
 from paymart.operators.versions import absent_from, latest
 from paymart.schema import OPERATIONAL_TABLES, PAYMENT_TABLES, PAYMENT_TRANSACTIONS, Table, generations
 from paymart.session import map_concurrently, small_frame
-from paymart.sources import files, workspace
+from paymart.sources import files
 from paymart.sources.partitioned import PartitionedTable
 from paymart.sources.raw import RawZone, TableSource
+from paymart.sources.workspace import Materializer, checkpoint, scratch_tables
 
 
 @dataclass(frozen=True)
@@ -46,27 +47,31 @@ class ValidatedStore:
         Nothing is repaired. The source is read several times, so extract a live database first.
         """
         tables = list(tables)
-        kept = map_concurrently(self.spark, lambda table: _one_row_per_key(source.read(table), table), tables)
-        kept_by_table = dict(zip(tables, kept, strict=True))
-        for generation in generations(tables):
-            map_concurrently(self.spark, lambda table: self._load_table(table, kept_by_table[table]), generation)
+        with scratch_tables(self.spark) as write:
+            keyed = map_concurrently(self.spark, lambda table: _one_row_per_key(source, table, write), tables)
+            rows = dict(zip(tables, keyed, strict=True))
+            for generation in generations(tables):
+                map_concurrently(self.spark, lambda table: self._load_table(table, rows[table], write), generation)
         return stack(map(self._account, tables))
 
     def _stored(self, table: Table) -> PartitionedTable:
         schema = f"{table.ddl}, source_rows bigint, broken_rules array<string>, verdict string"
         return PartitionedTable(self.spark, f"{self.folder}/{table.name}", schema, ["verdict"])
 
-    def _load_table(self, table: Table, rows: DataFrame) -> None:
-        """Rules that involve other rows are tested on the keys alone, and their findings are joined back."""
+    def _load_table(self, table: Table, rows: DataFrame, write: Materializer) -> None:
+        """Rules that involve other rows are tested on the keys alone, and their findings are joined back.
+
+        The findings are written first. The planner then knows their size and, if they are few, moves no whole row.
+        """
         judged = rows.select("*", row_key(table), broken_column_rules(rows, table).alias("broken_rules"))
         if table.foreign_keys:
-            judged = _with_findings(judged, self._missing_parents(table, rows), "row_key")
+            judged = _with_findings(judged, write(self._missing_parents(table, rows)), "row_key")
         if table == PAYMENT_TRANSACTIONS:
             firsts = check_single_success(judged.where("broken_rules IS NULL")).selectExpr(
                 "payment_intent_id", "first_transaction_id", "array('transaction_status:second_success') AS found"
             )
             is_later = "broken_rules IS NULL AND transaction_status = 'SUCCESS' AND row_key <> first_transaction_id"
-            judged = _with_findings(judged, firsts, "payment_intent_id", is_later, probe=rows)
+            judged = _with_findings(judged, write(firsts), "payment_intent_id", is_later, probe=rows)
         verdict = F.when(F.isnull("broken_rules"), "loaded").otherwise("rejected")
         self._stored(table).replace(judged.withColumn("verdict", verdict))
 
@@ -90,22 +95,20 @@ class ValidatedStore:
         )
 
 
-def _one_row_per_key(rows: DataFrame, table: Table) -> DataFrame:
+def _one_row_per_key(source: TableSource, table: Table, write: Materializer) -> DataFrame:
     """The latest row of each key, with its number of `source_rows`. Whole rows move only if some key repeats."""
+    rows = source.read(table).select(*table.columns)
     if rows.groupBy(*table.key).count().where("count > 1").isEmpty():
-        return rows.selectExpr(*table.columns, "1L AS source_rows")
+        return rows.selectExpr("*", "1L AS source_rows")
     version = ["updated_at"] if "updated_at" in table.columns else []
-    return workspace.written(latest(rows.select(*table.columns), table.key, version, F.count("*").alias("source_rows")))
+    return write(latest(rows, table.key, version, F.count("*").alias("source_rows")))
 
 
 def _with_findings(
     judged: DataFrame, findings: DataFrame, key: str, applies: str = "true", probe: DataFrame | None = None
 ) -> DataFrame:
-    """Add the rules `found` for each key to `broken_rules`.
-
-    The findings are written first. The planner then knows their size and, if they are few, leaves the rows in place.
-    """
-    joined = skew_join(judged, workspace.written(findings), [key], "left", "row_key", probe)
+    """Add the rules `found` for each key to the `broken_rules` of its rows for which `applies` holds."""
+    joined = skew_join(judged, findings, [key], "left", "row_key", probe)
     rules = f"IF({applies}, coalesce(concat(broken_rules, found), broken_rules, found), broken_rules)"
     return joined.withColumn("broken_rules", F.expr(rules)).select(*judged.columns)
 
@@ -114,7 +117,7 @@ def insert_if_absent(store: RawZone, table: Table, incoming: DataFrame) -> DataF
     """Add the incoming rows whose key is not stored yet, each once, and return them. Stored rows never change."""
     path = store.path(table.name)
     stored = store.read(table) if files.exists(store.spark, path) else small_frame(store.spark, [], table.ddl)
-    new_rows = workspace.checkpoint(absent_from(stored, incoming.to(stored.schema), table.key))
+    new_rows = checkpoint(absent_from(stored, incoming.to(stored.schema), table.key))
     if not new_rows.isEmpty():
         new_rows.write.parquet(path, mode="append", compression="snappy")
     return new_rows

@@ -14,15 +14,18 @@ SINGLE_VALUES = {
     metrics.payment_success: ("total_payment_volume", "success_rate_pct"),
     metrics.attempt_outcomes: ("total_attempts",),
     metrics.intent_conversion: ("total_intents", "completion_rate_pct", "retry_rate_pct", "dropoff_rate_pct"),
-    metrics.revenue: ("total_platform_revenue", "take_rate_pct", "net_payment_value"),
     metrics.gateway_retries: ("gateway_retry_rate_pct", "first_attempt_success_rate_pct"),
     metrics.refund_rate: ("refund_rate_pct", "fraud_refund_rate_pct"),
-    metrics.payout_timeliness: ("avg_settlement_delay_days", "sla_compliance_pct"),
+    metrics.payouts: (
+        "total_platform_revenue",
+        "take_rate_pct",
+        "net_payment_value",
+        "avg_settlement_delay_days",
+        "sla_compliance_pct",
+    ),
     metrics.method_switching: ("method_switch_rate_pct",),
 }
 
-HEADLINE_METRICS = tuple(name for names in SINGLE_VALUES.values() for name in names)
-
 GROUPED_REPORTS = (
     platform.gmv_by_currency,
     gateways.gateway_success_and_timeouts,

@@ -40,13 +40,14 @@ class RefundFact:
         leaves its old folder; if a run is cut off between the two folders, its replay finishes the move.
         """
         incoming = _as_fact(latest(delivery, ["refund_id"], ["updated_at"]), delivery_no)
-        changes = workspace.written(self._changes(incoming))
-        touched = self._table.partitions_of(changes)
-        if touched:
-            version = ["refund_id", "updated_at"]
-            staying = self._table.read(touched).join(changes.where("leaves").select(*version), version, "left_anti")
-            merged = stack([staying, changes.where("NOT leaves")])
-            self._table.replace(self._table.by_folder(merged, estimated_bytes(merged)), touched)
+        with workspace.scratch_tables(delivery.sparkSession) as write:
+            changes = write(self._changes(incoming))
+            touched = self._table.partitions_of(changes)
+            if touched:
+                leaving = changes.where("leaves").select("refund_id", "updated_at")
+                staying = self._table.read(touched).join(leaving, leaving.columns, "left_anti")
+                merged = stack([staying, changes.where("NOT leaves")])
+                self._table.replace(self._table.by_folder(merged, estimated_bytes(merged)), touched)
         return len(touched)
 
     def _changes(self, incoming: DataFrame) -> DataFrame:

@@ -52,14 +52,15 @@ def _fit_on_cluster(cells: DataFrame) -> DataFrame:
         return rows.groupBy(side).agg(F.sum("successful").alias("observed"), F.sum(F.expr(_EXPECTED)).alias("expected"))
 
     too_far = f"abs(expected - observed) > greatest(observed * {_RELATIVE_GAP}, {_ABSOLUTE_GAP})"
-    for _ in range(_MAX_PASSES):
-        for side, factor in _SIDES.items():
-            rescaled = F.expr(f"{factor} * coalesce(try_divide(observed, expected), 1)")
-            cells = cells.join(margins(cells, side), side).withColumn(factor, rescaled).select(*cells.columns)
-        cells = workspace.written(cells)
-        # The banks have just been made to agree, so only the methods can be off.
-        if margins(cells, "payment_method_id").where(too_far).isEmpty():
-            return cells
+    with workspace.scratch_tables(cells.sparkSession) as write:
+        for _ in range(_MAX_PASSES):
+            for side, factor in _SIDES.items():
+                rescaled = F.expr(f"{factor} * coalesce(try_divide(observed, expected), 1)")
+                cells = cells.join(margins(cells, side), side).withColumn(factor, rescaled).select(*cells.columns)
+            cells = write(cells)
+            # The banks have just been made to agree, so only the methods can be off.
+            if margins(cells, "payment_method_id").where(too_far).isEmpty():
+                return workspace.checkpoint(cells)
     raise RuntimeError(f"the factors did not settle in {_MAX_PASSES} passes")
 
 

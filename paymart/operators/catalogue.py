@@ -33,17 +33,17 @@ CATALOGUE = {
     "payment_completion_rate": Metric(metrics.intent_conversion, ["completion_rate_pct"]),
     "gmv": Metric(metrics.gross_value, ["gmv"], ["currency"]),
     "avg_transaction_value": Metric(metrics.gross_value, ["avg_transaction_value"], ["currency"]),
-    "platform_revenue": Metric(metrics.revenue, ["total_platform_revenue"]),
-    "take_rate": Metric(metrics.revenue, ["take_rate_pct"]),
+    "platform_revenue": Metric(metrics.payouts, ["total_platform_revenue"]),
+    "take_rate": Metric(metrics.payouts, ["take_rate_pct"]),
     # The north star
-    "net_payment_value": Metric(metrics.revenue, ["net_payment_value"]),
+    "net_payment_value": Metric(metrics.payouts, ["net_payment_value"]),
     # Guardrails
     "transaction_retry_rate": Metric(metrics.intent_conversion, ["retry_rate_pct"]),
     "gateway_retry_rate": Metric(metrics.gateway_retries, ["gateway_retry_rate_pct"]),
     "refund_rate": Metric(metrics.refund_rate, ["refund_rate_pct"]),
     "fraud_refund_rate": Metric(metrics.refund_volume, ["fraud_refund_rate_pct"]),
-    "settlement_delay": Metric(metrics.payout_timeliness, ["avg_settlement_delay_days"]),
-    "settlement_sla_compliance": Metric(metrics.payout_timeliness, ["sla_compliance_pct"]),
+    "settlement_delay": Metric(metrics.payouts, ["avg_settlement_delay_days"]),
+    "settlement_sla_compliance": Metric(metrics.payouts, ["sla_compliance_pct"]),
     # Gateways
     "gateway_success_rate": Metric(
         metrics.attempt_outcomes, ["total_attempts", "successful", "success_rate_pct"], ["gateway_provider"]

@@ -113,18 +113,19 @@ def settlement_period_transactions(star: Star) -> DataFrame:
 
     Joining on the merchant alone would compare each transaction with all of that merchant's settlements.
     Each settlement is therefore listed under the months that its period touches, and the month becomes a
-    second join key. Periods may have any length and may overlap.
+    second join key. Periods may overlap and have any length; only the months that have transactions are listed.
     """
     period = ["settlement_period_start", "settlement_period_end"]
     payment = ["transaction_date", "transaction_status", "amount", "currency"]
-    months = F.sequence(month_start(period[0]), month_start(period[1]), F.expr("INTERVAL 1 MONTH"))
+    transactions = star.rows(TRANSACTIONS, ["transaction_id", "merchant_id", *payment])
+    transactions = transactions.withColumn("month", month_start("transaction_date"))
+    first_day, last_day = transactions.agg(F.min("transaction_date"), F.max("transaction_date")).first()
+    start, end = F.greatest(period[0], F.lit(first_day)), F.least(period[1], F.lit(last_day))
     settlements = (
         star.rows(SETTLEMENTS, ["settlement_id", "merchant_id", *period, "settlement_status"])
-        .where("settlement_period_start <= settlement_period_end")
-        .withColumn("month", F.explode(months))
+        .where(start <= end)
+        .withColumn("month", F.explode(F.sequence(month_start(start), month_start(end), F.expr("INTERVAL 1 MONTH"))))
     )
-    transactions = star.rows(TRANSACTIONS, ["transaction_id", "merchant_id", *payment])
-    transactions = transactions.withColumn("month", month_start("transaction_date"))
     return (
         skew_join(transactions, settlements, ["merchant_id", "month"], "inner", "transaction_id")
         .where("transaction_date BETWEEN settlement_period_start AND settlement_period_end")

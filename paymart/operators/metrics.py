@@ -6,7 +6,7 @@ exactly. Amounts are in each fact's own currency and are never converted, so a s
 only for a slice that is grouped by, or restricted to, a currency.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from paymart.functions.numbers import MONEY_TOTAL, mean, mean_amount, percent, whole_mean
@@ -74,8 +74,17 @@ def _per_intent(star: Star, cut: Slice, **measures: Measure) -> DataFrame:
 
 
 def intent_volume(star: Star, cut: Slice = EVERYTHING) -> DataFrame:
-    """The number of intents that have a transaction."""
-    return _per_intent(star, cut).groupBy(*cut.by).agg(F.count("*").alias("total_intents"))
+    """The number of intents that have a transaction, beside the number and success rate of those transactions."""
+    totals = (
+        _per_intent(star, cut)
+        .groupBy(*cut.by)
+        .agg(
+            F.expr("coalesce(sum(tries), 0) AS total_transactions"),
+            F.count("*").alias("total_intents"),
+            F.sum("successes").alias("successful"),
+        )
+    )
+    return totals.withColumn("success_rate_pct", percent("successful", "total_transactions")).drop("successful")
 
 
 def intent_conversion(star: Star, cut: Slice = EVERYTHING) -> DataFrame:
@@ -131,29 +140,22 @@ def distinct_customers(star: Star, cut: Slice = EVERYTHING, exact: bool = False)
     return sketches.select(*cut.by, F.hll_sketch_estimate("sketch").alias("distinct_customers"))
 
 
-def revenue(star: Star, cut: Slice = EVERYTHING) -> DataFrame:
-    """Fees, take rate, net payouts and gross volume of the settlements that were paid, as booked.
+def payouts(star: Star, cut: Slice = EVERYTHING, sla_days: int = PAYOUT_SLA_DAYS) -> DataFrame:
+    """The settlements that were paid, as booked: fees, take rate, net and gross, and the delay after their period.
 
-    Settlements have no currency of their own; slice them by `merchant_currency`.
+    One without a date misses the target of `sla_days`. Settlements have no currency of their own; slice them
+    by `merchant_currency`.
     """
-    sums = {
+    money = {
         "total_platform_revenue": total("platform_fee"),
         "net_payment_value": total("net_settlement_amount"),
         "gross_volume": total("gross_payment_amount"),
     }
-    totals = roll_up(star, SETTLEMENTS, cut.only("settlement_status", "SETTLED"), **sums)
-    return totals.withColumns(
-        {name: F.col(name).cast(MONEY_TOTAL) for name in sums}
-        | {"take_rate_pct": percent("total_platform_revenue", "gross_volume")}
-    )
-
-
-def payout_timeliness(star: Star, cut: Slice = EVERYTHING, sla_days: int = PAYOUT_SLA_DAYS) -> DataFrame:
-    """How long paid settlements took after the end of their period. One without a date misses the target."""
     totals = roll_up(
         star,
         SETTLEMENTS,
         cut.only("settlement_status", "SETTLED"),
+        **money,
         total_settlements=row_count(),
         dated=count_where("settlement_delay_days", F.isnotnull),
         on_time=count_where("settlement_delay_days", lambda delay: delay <= sla_days),
@@ -163,12 +165,19 @@ def payout_timeliness(star: Star, cut: Slice = EVERYTHING, sla_days: int = PAYOU
     return totals.select(
         *cut.by,
         "total_settlements",
+        *[F.col(name).cast(MONEY_TOTAL) for name in money],
+        take_rate().alias("take_rate_pct"),
         mean("delay_days", "dated", 1).alias("avg_settlement_delay_days"),
         percent("on_time", "total_settlements").alias("sla_compliance_pct"),
         "max_delay_days",
     )
 
 
+def take_rate() -> Column:
+    """The platform's fees as a percentage of the gross, from the sums of `payouts`."""
+    return percent("total_platform_revenue", "gross_volume")
+
+
 def refund_volume(star: Star, cut: Slice = EVERYTHING) -> DataFrame:
     """The number and amount of refunds in any status, and those raised for fraud."""
     totals = roll_up(

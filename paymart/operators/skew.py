@@ -1,4 +1,4 @@
-"""Finding hot keys, and joins that spread them over many tasks.
+"""Keeping tasks evenly loaded: size checks, hot keys, and joins that spread them.
 
 One merchant, or the standing transaction that health checks are booked on, can hold a large share of
 a fact table. Which keys count as hot affects only where rows are processed, never the result.
@@ -25,6 +25,8 @@ MAX_BROADCAST_KEYS = 1_000_000
 
 _SAMPLED_ROWS_PER_HOT_KEY = 100
 _PARTS_PER_TASK = 4
+_BYTES_WORTH_A_TASK = 128 * 2**10
+_BYTES_PER_SPLIT = 128 * 2**20
 
 
 def estimated_bytes(frame: DataFrame) -> int:
@@ -38,6 +40,13 @@ def fits_broadcast(frame: DataFrame) -> bool:
     return estimated_bytes(frame) <= threshold
 
 
+def spread(rows: DataFrame, *key: str) -> DataFrame:
+    """Deal a small table out over the cores, for work that is heavy per byte. A large one has enough splits."""
+    size, cores = estimated_bytes(rows), rows.sparkSession.sparkContext.defaultParallelism
+    tasks = min(cores, size // _BYTES_WORTH_A_TASK)
+    return rows.repartition(tasks, *key) if tasks > 1 and size < cores * _BYTES_PER_SPLIT else rows
+
+
 def having_keys(rows: DataFrame, keys: DataFrame, at_most: int) -> DataFrame:
     """The rows that match one of `keys`, which the caller has counted to be `at_most` that many.
 

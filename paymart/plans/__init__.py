@@ -8,8 +8,10 @@ The ``sql`` folder states the same results independently, in DuckDB's SQL, for t
 import importlib
 import inspect
 import pkgutil
+import textwrap
 from collections.abc import Callable
 from importlib import resources
+from string import Template
 
 from pyspark.sql import DataFrame
 
@@ -26,6 +28,11 @@ def all_plans() -> dict[str, Callable[..., DataFrame]]:
 
 
 def equivalent_sql() -> dict[str, str]:
-    """For each plan whose result can be stated exactly, that statement over views named after the tables."""
-    statements = (resources.files(__name__) / "sql").iterdir()
-    return dict(sorted((file.name.removesuffix(".sql"), file.read_text(encoding="utf-8")) for file in statements))
+    """For each plan whose result can be stated exactly, that statement over views named after the tables.
+
+    Within a file, ``$name`` stands for the statement of another plan.
+    """
+    files = sorted((resources.files(__name__) / "sql").iterdir(), key=lambda file: file.name)
+    statements = {file.name.removesuffix(".sql"): file.read_text(encoding="utf-8") for file in files}
+    nested = {name: "\n" + textwrap.indent(statement, "    ") for name, statement in statements.items()}
+    return {name: Template(statement).safe_substitute(nested) for name, statement in statements.items()}

@@ -4,12 +4,13 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from paymart.operators.skew import spread
 from paymart.retrieval import chunking, questions
 from paymart.retrieval.encoders import Encoder, token_count_encoder
 from paymart.retrieval.index import VectorIndex
 from paymart.retrieval.latent import LatentModel
 from paymart.retrieval.search import TOP_K, nearest_to_vector
-from paymart.retrieval.store import VectorStore, encode_documents
+from paymart.retrieval.store import VectorStore, encode_for_search
 from paymart.schema import EMBEDDINGS, KNOWLEDGE_DOCS, RETRIEVAL_CASES
 from paymart.sources.raw import RawZone
 from paymart.sources.workspace import new_folder
@@ -23,7 +24,7 @@ def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _encoded_chunks(spark: SparkSession, data_dir: str, encoder: Encoder) -> DataFrame:
-    return encode_documents(chunking.spread(_documents(spark, data_dir)), encoder, packed=True)
+    return encode_for_search(_documents(spark, data_dir), encoder)
 
 
 def _cases(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -36,17 +37,17 @@ def _vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def markdown_sections(spark: SparkSession, data_dir: str) -> DataFrame:
     """The documents split at their headings, each section with its heading path."""
-    return chunking.markdown_sections(chunking.spread(_documents(spark, data_dir)))
+    return chunking.markdown_sections(spread(_documents(spark, data_dir), "source"))
 
 
 def document_chunks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The documents cut into chunks that open with their heading path."""
-    return chunking.document_chunks(chunking.spread(_documents(spark, data_dir)))
+    return chunking.document_chunks(spread(_documents(spark, data_dir), "source"))
 
 
 def chunk_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number and size of each document's chunks, and the total of the collection."""
-    return chunking.chunk_stats(chunking.spread(_documents(spark, data_dir)))
+    return chunking.chunk_stats(spread(_documents(spark, data_dir), "source"))
 
 
 def knowledge_base_build(
@@ -69,6 +70,12 @@ def retrieval_evaluation(spark: SparkSession, data_dir: str, encoder: Encoder =
     return questions.with_accuracy(judged.drop("source", "chunk_no"))
 
 
+def retrieval_accuracy(spark: SparkSession, data_dir: str, encoder: Encoder = STAND_IN) -> DataFrame:
+    """The share of test questions whose best hit names the expected topic, as one row."""
+    chunks = _encoded_chunks(spark, data_dir, encoder)
+    return questions.accuracy(questions.judge_best_hits(chunks, _cases(spark, data_dir), encoder))
+
+
 def approximate_question_retrieval(
     spark: SparkSession,
     data_dir: str,

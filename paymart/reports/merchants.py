@@ -89,7 +89,7 @@ def top_merchants_by_gmv(star: Star, n: int = 5) -> DataFrame:
 
 def slowest_settled_merchants(star: Star, n: int = 10) -> DataFrame:
     """The `n` merchants that wait longest for their payouts, on average."""
-    delays = metrics.payout_timeliness(star, Slice(_NAME_AND_CATEGORY)).selectExpr(
+    delays = metrics.payouts(star, Slice(_NAME_AND_CATEGORY)).selectExpr(
         *_NAME_AND_CATEGORY, "total_settlements", "avg_settlement_delay_days AS avg_delay_days", "max_delay_days"
     )
     return delays.orderBy(F.desc_nulls_last("avg_delay_days"), *_NAME_AND_CATEGORY).limit(n)
@@ -113,8 +113,7 @@ def merchant_health_scorecard(star: Star) -> DataFrame:
         metrics.payment_success: ["total_transactions", "successful", "success_rate_pct"],
         metrics.attempt_outcomes: ["total_attempts", "failure_rate_pct"],
         metrics.refund_volume: ["total_refunds", "fraud_refunds"],
-        metrics.revenue: ["net_payment_value"],
-        metrics.payout_timeliness: ["sla_compliance_pct"],
+        metrics.payouts: ["net_payment_value", "sla_compliance_pct"],
     }
     card = star.rows("dim_merchant", ["merchant_id", "merchant_name", "risk_tier"])
     for family, columns in figures.items():

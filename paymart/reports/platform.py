@@ -4,8 +4,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from paymart.functions.dates import month_label, month_start
-from paymart.functions.numbers import money_or_zero, percent
+from paymart.functions.numbers import MONEY_TOTAL, money_or_zero, percent
 from paymart.operators import metrics
+from paymart.operators.dimensions import with_month
 from paymart.operators.facts import TRANSACTIONS
 from paymart.operators.frames import side_by_side, stack
 from paymart.operators.measures import Slice
@@ -17,14 +18,10 @@ _CALENDAR_MONTH = ("year", "month", "month_name")
 
 def platform_volume_and_success(star: Star) -> DataFrame:
     """One row: the numbers of transactions, intents and gateway attempts, and the success rate."""
-    figures = side_by_side(
-        [
-            metrics.payment_success(star).selectExpr("total_transactions AS total_payment_volume", "success_rate_pct"),
-            metrics.intent_volume(star),
-            metrics.attempt_outcomes(star).select("total_attempts"),
-        ]
+    figures = side_by_side([metrics.intent_volume(star), metrics.attempt_outcomes(star).select("total_attempts")])
+    return figures.selectExpr(
+        "total_transactions AS total_payment_volume", "total_intents", "total_attempts", "success_rate_pct"
     )
-    return figures.select("total_payment_volume", "total_intents", "total_attempts", "success_rate_pct")
 
 
 def gmv_by_currency(star: Star) -> DataFrame:
@@ -50,12 +47,14 @@ def platform_revenue(star: Star) -> DataFrame:
 
     Unknown merchants and countries without a currency rule count as ``OTHER``.
     """
-    per_currency = metrics.revenue(star, Slice(["merchant_currency"], keep_unmatched=True))
-    rows = [
-        metrics.revenue(star).withColumn("currency", F.lit("ALL")),
-        per_currency.withColumn("currency", F.coalesce("merchant_currency", F.lit("OTHER"))),
-    ]
-    return stack(rows).select("currency", "total_platform_revenue", "take_rate_pct", "net_payment_value")
+    sums = ["total_platform_revenue", "net_payment_value", "gross_volume"]
+    per_currency = metrics.payouts(star, Slice(["merchant_currency"], keep_unmatched=True)).select(
+        F.coalesce("merchant_currency", F.lit("OTHER")).alias("currency"), *sums
+    )
+    overall = per_currency.agg(*[F.sum(name).cast(MONEY_TOTAL).alias(name) for name in sums])
+    return stack([overall.withColumn("currency", F.lit("ALL")), per_currency]).select(
+        "currency", "total_platform_revenue", metrics.take_rate().alias("take_rate_pct"), "net_payment_value"
+    )
 
 
 def refund_rates(star: Star) -> DataFrame:
@@ -66,7 +65,7 @@ def refund_rates(star: Star) -> DataFrame:
 
 def settlement_timeliness(star: Star) -> DataFrame:
     """One row: the mean payout delay and the share of payouts within the target."""
-    return metrics.payout_timeliness(star).drop("max_delay_days")
+    return metrics.payouts(star).select("total_settlements", "avg_settlement_delay_days", "sla_compliance_pct")
 
 
 def monthly_gmv_trend(star: Star, currency: str) -> DataFrame:
@@ -77,7 +76,7 @@ def monthly_gmv_trend(star: Star, currency: str) -> DataFrame:
 
 def monthly_revenue_trend(star: Star) -> DataFrame:
     """Fees, payouts and gross volume by the month of the payout. Payouts outside the calendar drop out."""
-    months = metrics.revenue(star, Slice(_CALENDAR_MONTH)).orderBy("year", "month")
+    months = metrics.payouts(star, Slice(_CALENDAR_MONTH)).orderBy("year", "month")
     return months.selectExpr(
         "year",
         "month_name",
@@ -114,9 +113,9 @@ def monthly_metric_slices(star: Star) -> DataFrame:
         F.expr("count_if(successes > 0) AS completed"),
         F.sum("paid").alias("gmv"),
     )
-    return totals.select(
+    return with_month(totals, "month_start").select(
         "month_start",
-        month_label("month_start").alias("month_label"),
+        "month_label",
         "currency",
         *labels,
         "total_transactions",

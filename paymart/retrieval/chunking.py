@@ -5,21 +5,10 @@ from pyspark.sql import functions as F
 
 from paymart.functions import markdown
 from paymart.operators.frames import with_totals
-from paymart.operators.skew import estimated_bytes
 
 MIN_CHARS = 100
 MAX_CHARS = 2_000
 
-_BYTES_WORTH_A_TASK = 128 * 2**10
-_BYTES_PER_SPLIT = 128 * 2**20
-
-
-def spread(documents: DataFrame) -> DataFrame:
-    """Deal a small collection out over the cores. Its files have too few splits for work this heavy per byte."""
-    size, cores = estimated_bytes(documents), documents.sparkSession.sparkContext.defaultParallelism
-    tasks = min(cores, size // _BYTES_WORTH_A_TASK)
-    return documents.repartition(tasks, "source") if tasks > 1 and size < cores * _BYTES_PER_SPLIT else documents
-
 
 def markdown_sections(documents: DataFrame) -> DataFrame:
     """One row per heading, numbered from 1, with its path and body. Text before the first heading is section 0."""

@@ -1,37 +1,27 @@
 """Top-k search by cosine similarity, for one vector or a table of them.
 
 Pairs of vectors never become rows. A task multiplies a block of stored vectors by a block of queries and
-passes on only each query's best `k`; Spark then merges these short lists. Hits are ranked by similarity
-to nine decimals, so that noise in the last bits cannot reorder equals, and then by the store's key.
+passes on only each query's best `k`; Spark then merges these short lists. Ties go by the store's key, and the
+similarity is rounded to four decimals after ranking.
 """
 
-import math
 from collections.abc import Iterator, Sequence
-from itertools import accumulate
-from typing import NamedTuple
 
-import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, DoubleType, StructField, StructType
 
 from paymart.functions.vectors import cosine_to, is_usable
-from paymart.operators.frames import side_by_side
-from paymart.retrieval.matrices import directions, row_blocks, top_values
-from paymart.session import arrow_table, shuffle_partitions, small_frame
+from paymart.retrieval.scoring import RANKED_DECIMALS, Scorer, in_lists
+from paymart.retrieval.tiles import score_in_tiles
+from paymart.session import arrow_table
 
 TOP_K = 5
 MAX_BROADCAST_QUERIES = 4_096
 
-# The numbers on either side of a tile: 16 MB of floats.
-TILE_NUMBERS = 2**22
-
-_RANKED_DECIMALS = 9
 _SHOWN_DECIMALS = 4
-_TILE = ["_cell", "_part", "_block"]
-_LAYOUT = "_cell int, _first int, _last int, _parts int, _blocks int, _first_tile bigint"
 
 
 def usable_rows(rows: DataFrame, dimension: int) -> DataFrame:
@@ -42,7 +32,7 @@ def usable_rows(rows: DataFrame, dimension: int) -> DataFrame:
 
 def nearest_to_vector(stored: DataFrame, vector: Sequence[float], key: Sequence[str], k: int = TOP_K) -> DataFrame:
     """The `k` rows whose `embedding` is most similar to one vector, with `rank` and `similarity`. No shuffle."""
-    similarity = F.round(cosine_to("embedding", vector), _RANKED_DECIMALS)
+    similarity = F.round(cosine_to("embedding", vector), RANKED_DECIMALS)
     scored = stored.where(is_usable("embedding", len(vector))).withColumn("similarity", similarity).drop("embedding")
     best = scored.orderBy(F.desc("similarity"), *key).limit(k)
     in_order = F.sort_array(F.collect_list(F.struct(-F.col("similarity"), *key, F.struct("*").alias("hit"))))
@@ -75,157 +65,24 @@ def nearest(
     queries = usable_rows(queries, dimension).select("query_id", "embedding", "lists")
 
     carried = stored.drop("embedding", "list_no").schema
-    scorer = _Scorer(list(key), carried.names, dimension, k)
+    scorer = Scorer(list(key), carried.names, dimension, k)
     schema = StructType([queries.schema["query_id"], *carried, StructField("similarity", DoubleType())])
     few = queries.take(max_broadcast_queries + 1) if max_broadcast_queries else None
     if few is not None and len(few) <= max_broadcast_queries:
-        candidates = _scan(stored, arrow_table(few, queries.schema), scorer, schema)
+        candidates = _score_in_place(stored, arrow_table(few, queries.schema), scorer, schema)
     else:
-        candidates = _score_tiles(stored, queries, scorer, schema)
+        candidates = score_in_tiles(stored, queries, scorer, schema)
 
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("similarity"), *key))
     hits = candidates.withColumn("rank", rank).where(F.col("rank") <= k)
     return hits.select("query_id", "rank", *carried.names, F.round("similarity", _SHOWN_DECIMALS).alias("similarity"))
 
 
-class _Scorer(NamedTuple):
-    """The work of one task on one block of stored rows and one block of queries."""
-
-    key: list[str]
-    carried: list[str]
-    dimension: int
-    k: int
-
-    def best_matches(self, stored: pa.Table, queries: pa.Table) -> pa.Table:
-        """Each query's best `k` among the stored rows in its lists."""
-        stored = stored.sort_by([(name, "ascending") for name in self.key])
-        stored_vectors = directions(stored, self.dimension)
-        query_vectors = directions(queries, self.dimension) * 10**_RANKED_DECIMALS
-        lists = queries["lists"].combine_chunks()
-        asker_of_probe = pc.list_parent_indices(lists).to_numpy()
-        probes = _positions_by_value(lists.flatten().to_numpy())
-
-        # One double holds a hit exactly: its whole part is the score, and its fraction falls with the row's position.
-        # The greatest values are thus the best hits with ties settled by key, and no positions need to be carried.
-        steps = 2 ** len(stored).bit_length()
-        best = np.full((len(queries), self.k), -np.inf)
-        for list_no, members in _positions_by_value(stored["list_no"].to_numpy()).items():
-            askers, member_vectors = asker_of_probe[probes.get(list_no, [])], stored_vectors[members]
-            for block in row_blocks(len(askers), len(members)):
-                hits = np.rint(query_vectors[askers[block]] @ member_vectors.T)
-                hits += (steps - 1 - members) / steps
-                best[askers[block]] = top_values(np.hstack([best[askers[block]], top_values(hits, self.k)]), self.k)
-
-        query, place = np.nonzero(best > -np.inf)
-        score, fraction = np.divmod(best[query, place], 1)
-        found = stored.select(self.carried).take(steps - 1 - (fraction * steps).astype(np.int64))
-        found = found.add_column(0, "query_id", queries["query_id"].take(query))
-        return found.append_column("similarity", pa.array(score / 10**_RANKED_DECIMALS))
-
-
-def _positions_by_value(values: np.ndarray) -> dict[int, np.ndarray]:
-    order = np.argsort(values, kind="stable")
-    distinct, starts = np.unique(values[order], return_index=True)
-    return dict(zip(distinct.tolist(), np.split(order, starts)[1:], strict=True))
-
-
-def _in_lists(stored: DataFrame, lists: Sequence[int]) -> DataFrame:
-    return stored.where(f"list_no IN ({', '.join(map(str, lists))})" if lists else "false")
-
-
-def _scan(stored: DataFrame, queries: pa.Table, scorer: _Scorer, schema: StructType) -> DataFrame:
+def _score_in_place(stored: DataFrame, queries: pa.Table, scorer: Scorer, schema: StructType) -> DataFrame:
     shared = stored.sparkSession.sparkContext.broadcast(queries)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             yield from scorer.best_matches(pa.Table.from_batches([batch]), shared.value).to_batches()
 
-    return _in_lists(stored, pc.unique(pc.list_flatten(queries["lists"])).to_pylist()).mapInArrow(score, schema)
-
-
-def _score_tiles(stored: DataFrame, queries: DataFrame, scorer: _Scorer, schema: StructType) -> DataFrame:
-    """Score a large batch of queries in tiles.
-
-    Neighbouring lists are packed into cells, so that a query travels once per cell and not once per list.
-    A cell with too many stored rows is cut into parts, and one with too many queries into blocks; a tile is
-    one part with one block.
-    """
-    spark = stored.sparkSession
-    cells = _plan_cells(stored, queries, scorer)
-    first_tiles = list(accumulate((cell.parts * cell.blocks for cell in cells), initial=0))
-    numbered = [(n, c.lists[0], c.lists[-1], c.parts, c.blocks, first_tiles[n]) for n, c in enumerate(cells)]
-    layout = F.broadcast(small_frame(spark, numbered, _LAYOUT))
-    cell_by_list = {list_no: number for number, cell in enumerate(cells) for list_no in cell.lists}
-    cell_numbers = [cell_by_list.get(list_no, -1) for list_no in range(max(cell_by_list, default=0) + 1)]
-    cell_lookup = F.expr(f"array({', '.join(map(str, cell_numbers))})")
-
-    def one_of(count: str, *columns: str) -> Column:
-        return F.pmod(F.xxhash64(*columns), F.col(count)).cast("int")
-
-    def each_of(count: str) -> Column:
-        return F.explode(F.sequence(F.lit(0), F.col(count) - 1))
-
-    # Of identical vectors only the first k can ever be hits, so a mass of copies is not scored against itself.
-    copies = Window.partitionBy(F.xxhash64("embedding"), "embedding", "list_no").orderBy(*scorer.key)
-    stored_tiles = (
-        _in_lists(stored, list(cell_by_list))
-        .withColumn("_copy_no", F.row_number().over(copies))
-        .where(F.col("_copy_no") <= scorer.k)
-        .withColumn("_cell", F.get(cell_lookup, "list_no"))
-        .join(layout, "_cell")
-        .withColumns({"_part": one_of("_parts", *scorer.key), "_block": each_of("_blocks")})
-    )
-    query_tiles = (
-        queries.withColumn("_cell", F.explode(F.array_distinct(F.transform("lists", lambda n: F.get(cell_lookup, n)))))
-        .join(layout, "_cell")
-        .withColumn("lists", F.filter("lists", lambda list_no: list_no.between(F.col("_first"), F.col("_last"))))
-        .withColumns({"_part": each_of("_parts"), "_block": one_of("_blocks", "query_id")})
-    )
-
-    # Tiles are small for the work they hold, so the number of tasks is fixed here and not left to their size.
-    tasks = max(1, min(first_tiles[-1], 4 * shuffle_partitions(spark)))
-    task = F.expr(f"int((_first_tile + _part * _blocks + _block) % {tasks})").alias("_task")
-
-    def by_tile(side: DataFrame, columns: Sequence[str]):
-        # Aliases tell the two sides apart where a table is searched for its own rows.
-        distinct = side.select(task, *[F.col(name).alias(name) for name in (*_TILE, *columns)])
-        return distinct.repartitionById(tasks, "_task").groupBy("_task", *_TILE)
-
-    tiles = by_tile(stored_tiles, stored.columns).cogroup(by_tile(query_tiles, queries.columns))
-    return tiles.applyInArrow(lambda rows, asked: scorer.best_matches(rows, asked), schema)
-
-
-class _Cell(NamedTuple):
-    lists: list[int]
-    parts: int
-    blocks: int
-
-
-def _plan_cells(stored: DataFrame, queries: DataFrame, scorer: _Scorer) -> list[_Cell]:
-    """Pack the lists into cells, from one row per list: its size without surplus copies, and its number of queries."""
-    without_surplus = F.least(F.count("*"), F.approx_count_distinct(F.xxhash64("embedding")) * scorer.k)
-    sizes = stored.groupBy("list_no").agg(without_surplus.alias("size"))
-    probes = queries.select(F.posexplode("lists").alias("position", "list_no"))
-    demand = probes.groupBy("list_no").agg(F.count("*").alias("askers"), F.expr("count_if(position = 0) AS queries"))
-    loads = sorted(side_by_side([sizes, demand], ["list_no"]).where("askers > 0").collect())
-    query_count = sum(load.queries for load in loads)
-    loads = [load for load in loads if load.size]
-
-    most_rows = max(1, TILE_NUMBERS // scorer.dimension)
-    cores = stored.sparkSession.sparkContext.defaultParallelism
-    cell_rows = min(most_rows, sum(load.size for load in loads) // cores + 1)
-    groups, filled = [], math.inf
-    for load in loads:
-        if filled + load.size > cell_rows:
-            groups.append([])
-            filled = 0
-        groups[-1].append(load)
-        filled += load.size
-    return [
-        _Cell(
-            [load.list_no for load in group],
-            math.ceil(sum(load.size for load in group) / cell_rows),
-            math.ceil(min(query_count, sum(load.askers for load in group)) / most_rows),
-        )
-        for group in groups
-    ]
+    return in_lists(stored, pc.unique(pc.list_flatten(queries["lists"])).to_pylist()).mapInArrow(score, schema)

@@ -1,12 +1,10 @@
 """The vector store: every chunk of the knowledge base with its embedding."""
 
-from functools import cached_property
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paymart.operators.frames import stack
-from paymart.operators.skew import having_keys, without_keys
+from paymart.operators.skew import having_keys, spread, without_keys
 from paymart.retrieval.chunking import document_chunks
 from paymart.retrieval.encoders import DOCUMENT_MODE, Encoder, embed
 from paymart.sources import files, workspace
@@ -25,23 +23,23 @@ _FINGERPRINTS = "source string, fingerprint string, bucket int"
 _TEXT_BYTES_PER_BUCKET = 64 * 2**20
 _MAX_BUCKETS = 2**17
 
+# A document moves on to the next bucket after this many chunks, so a very long one is encoded by many tasks.
+_CHUNKS_PER_STRETCH = 128
 
-def encode_documents(documents: DataFrame, encoder: Encoder, packed: bool = False) -> DataFrame:
-    """The store's rows for `documents`, computed where each document lies. `chunks` is the chunk's text.
 
-    The `id` follows from the source and chunk number, so it is the same in every run.
-    """
-    chunks = document_chunks(documents).select(
+def _chunk_rows(documents: DataFrame) -> DataFrame:
+    """`chunks` is the chunk's text. The `id` follows from source and chunk number, so every run gives the same."""
+    return document_chunks(spread(documents, "source")).select(
         F.sha2(F.concat_ws("#", *CHUNK_KEY), 256).alias("id"),
         *CHUNK_KEY,
         F.col("text").alias("chunks"),
         F.struct(*_METADATA).alias("metadata"),
     )
-    return embed(chunks, "chunks", encoder, DOCUMENT_MODE, packed)
 
 
-def _fingerprint() -> Column:
-    return F.sha2(F.concat(F.sha2("document_type", 256), "text"), 256).alias("fingerprint")
+def encode_for_search(documents: DataFrame, encoder: Encoder) -> DataFrame:
+    """The rows that a store would hold, with packed vectors, for a search or an index that needs no store."""
+    return embed(spread(_chunk_rows(documents), *CHUNK_KEY), "chunks", encoder, DOCUMENT_MODE, packed=True)
 
 
 class VectorStore:
@@ -54,6 +52,7 @@ class VectorStore:
     def __init__(self, spark: SparkSession, path: str, encoder: Encoder):
         self.spark = spark
         self.encoder = encoder
+        self._encoder_note = f"{encoder.name} ({encoder.dimension} dimensions)"
         self._settings_path = f"{path}/store.json"
         self._chunks = PartitionedTable(spark, f"{path}/chunks", _CHUNKS, ["bucket"])
         self._documents = PartitionedTable(spark, f"{path}/documents", _FINGERPRINTS, ["bucket"])
@@ -64,16 +63,17 @@ class VectorStore:
 
     def read(self) -> DataFrame:
         """One row per chunk: id, source, chunk_no, chunks, metadata and embedding."""
-        self._bucket_count()
+        self._checked_settings()
         return self._chunks.read().drop("bucket")
 
     def build(self, documents: DataFrame, buckets: int | None = None) -> None:
         """Replace the whole store. If encoding fails, the old content stays."""
         sized = workspace.checkpoint(documents.select("source", _fingerprint(), F.octet_length("text").alias("bytes")))
-        by_size = (sized.agg(F.sum("bytes")).first()[0] or 0) // _TEXT_BYTES_PER_BUCKET
-        buckets = buckets or min(max(by_size, self.spark.sparkContext.defaultParallelism), _MAX_BUCKETS)
-        self._chunks.replace(self._encode(documents, buckets))
-        self._documents.replace(_per_bucket(sized, buckets).select("*", _bucket(buckets)))
+        if buckets is None:
+            by_size = (sized.agg(F.sum("bytes")).first()[0] or 0) // _TEXT_BYTES_PER_BUCKET
+            buckets = min(max(by_size, self.spark.sparkContext.defaultParallelism), _MAX_BUCKETS)
+        self._chunks.replace(self._encode(_bucketed_chunks(documents, buckets), buckets))
+        self._documents.replace(sized.withColumn("bucket", _bucket(buckets)).repartitionById(buckets, "bucket"))
         files.write_note(self.spark, self._settings_path, {"buckets": buckets, "encoder": self._encoder_note})
 
     def refresh(self, documents: DataFrame) -> DataFrame:
@@ -82,49 +82,55 @@ class VectorStore:
         That is ``added``, ``changed``, ``removed`` or ``kept``. The fingerprints are written after the chunks,
         so a refresh that fails between the two finds the same changes again and repeats them.
         """
-        buckets = self._bucket_count()
-        state = (
-            F.when(F.isnull("stored"), "added")
-            .when(F.isnull("fingerprint"), "removed")
-            .when(F.col("stored") != F.col("fingerprint"), "changed")
-            .otherwise("kept")
-        )
-        stored = self._documents.read().selectExpr("source", "fingerprint AS stored")
-        compared = documents.select("source", _fingerprint()).join(stored, "source", "full")
-        states = workspace.checkpoint(
-            compared.select("source", "fingerprint", state.alias("document_state"), _bucket(buckets))
-        )
-
+        buckets = self._checked_settings()["buckets"]
+        states = workspace.checkpoint(self._compare(documents).withColumn("bucket", _bucket(buckets)))
         outdated = states.where("document_state <> 'kept'")
         changes_by_bucket = dict(outdated.groupBy("bucket").count().collect())
         if changes_by_bucket:
-            touched = {(str(bucket),) for bucket in changes_by_bucket}
             sources, change_count = outdated.select("source"), sum(changes_by_bucket.values())
-            kept = without_keys(self._chunks.read(touched), sources, change_count)
-            encoded = self._encode(having_keys(documents, sources, change_count), buckets)
-            self._chunks.replace(stack([kept, encoded]), touched)
+            entering = _bucketed_chunks(having_keys(documents, sources, change_count), buckets)
+            self._swap_chunks(sources, change_count, workspace.checkpoint(entering), buckets)
             current = having_keys(states.dropna(subset="fingerprint"), outdated.select("bucket"), change_count)
-            self._documents.replace(_per_bucket(current, buckets), touched)
+            touched = {(str(bucket),) for bucket in changes_by_bucket}
+            self._documents.replace(current.repartitionById(buckets, "bucket"), touched)
         return states.select("source", "document_state")
 
-    @cached_property
-    def _encoder_note(self) -> str:
-        return f"{self.encoder.name} ({self.encoder.dimension} dimensions)"
-
-    def _bucket_count(self) -> int:
+    def _checked_settings(self) -> dict:
         settings = files.read_note(self.spark, self._settings_path)
         if settings["encoder"] != self._encoder_note:
             raise ValueError(f"the store was built with {settings['encoder']}, not with {self._encoder_note}")
-        return settings["buckets"]
+        return settings
+
+    def _compare(self, documents: DataFrame) -> DataFrame:
+        stored = self._documents.read().selectExpr("source", "fingerprint AS stored")
+        state = (
+            F.when(F.isnull("stored"), "added")
+            .when(F.isnull("fingerprint"), "removed")
+            .when(F.col("stored") != F.col("fingerprint"), "changed")
+            .otherwise("kept")
+        )
+        both = documents.select("source", _fingerprint()).join(stored, "source", "full")
+        return both.select("source", "fingerprint", state.alias("document_state"))
 
-    def _encode(self, documents: DataFrame, buckets: int) -> DataFrame:
+    def _swap_chunks(self, sources: DataFrame, source_count: int, entering: DataFrame, buckets: int) -> None:
+        """Take out all chunks of `sources` and put in `entering`, in the buckets that hold either."""
+        leaving = having_keys(self._chunks.read().select("source", "bucket"), sources, source_count)
+        touched = self._chunks.partitions_of(stack([leaving, entering]))
+        kept = without_keys(self._chunks.read(touched), sources, source_count)
+        self._chunks.replace(stack([kept, self._encode(entering, buckets)]), touched)
+
+    def _encode(self, chunks: DataFrame, buckets: int) -> DataFrame:
         """One task per bucket. The texts are shuffled, because their embeddings are several times as large."""
-        return encode_documents(_per_bucket(documents, buckets), self.encoder).select("*", _bucket(buckets))
+        return embed(chunks.repartitionById(buckets, "bucket"), "chunks", self.encoder, DOCUMENT_MODE)
+
+
+def _fingerprint() -> Column:
+    return F.sha2(F.concat(F.sha2("document_type", 256), "text"), 256).alias("fingerprint")
 
 
-def _per_bucket(rows: DataFrame, buckets: int) -> DataFrame:
-    return rows.repartitionById(buckets, _bucket(buckets))
+def _bucket(buckets: int, onwards: str = "0") -> Column:
+    return F.expr(f"int((pmod(xxhash64(source), {buckets}) + {onwards}) % {buckets})")
 
 
-def _bucket(buckets: int) -> Column:
-    return F.pmod(F.xxhash64("source"), F.lit(buckets)).cast("int").alias("bucket")
+def _bucketed_chunks(documents: DataFrame, buckets: int) -> DataFrame:
+    return _chunk_rows(documents).withColumn("bucket", _bucket(buckets, f"chunk_no DIV {_CHUNKS_PER_STRETCH}"))

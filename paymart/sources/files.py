@@ -5,32 +5,33 @@ import json
 from pyspark.sql import SparkSession
 
 
-def _locate(spark: SparkSession, path: str):
+def locate(spark: SparkSession, path: str):
+    """Hadoop's file system and path objects for a path."""
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
 def qualified(spark: SparkSession, path: str) -> str:
     """The full form of a path, with its scheme, so that two spellings of one place compare equal."""
-    file_system, location = _locate(spark, path)
+    file_system, location = locate(spark, path)
     return file_system.makeQualified(location).toString()
 
 
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at `path`."""
-    file_system, location = _locate(spark, path)
+    file_system, location = locate(spark, path)
     return file_system.exists(location)
 
 
 def glob(spark: SparkSession, pattern: str) -> list[str]:
     """The paths that match a Hadoop glob pattern, sorted."""
-    file_system, location = _locate(spark, pattern)
+    file_system, location = locate(spark, pattern)
     return sorted(status.getPath().toString() for status in file_system.globStatus(location) or [])
 
 
 def any_data_file(spark: SparkSession, folder: str) -> str | None:
     """The path of one of the files in `folder` that Spark would read."""
-    file_system, location = _locate(spark, folder)
+    file_system, location = locate(spark, folder)
     entries = file_system.listStatusIterator(location)
     while entries.hasNext():
         path = entries.next().getPath().toString()
@@ -41,7 +42,7 @@ def any_data_file(spark: SparkSession, folder: str) -> str | None:
 
 def write_note(spark: SparkSession, path: str, note: dict) -> None:
     """Save a few settings as a JSON file."""
-    file_system, location = _locate(spark, path)
+    file_system, location = locate(spark, path)
     stream = file_system.create(location)
     try:
         stream.write(json.dumps(note).encode())
@@ -51,7 +52,7 @@ def write_note(spark: SparkSession, path: str, note: dict) -> None:
 
 def read_note(spark: SparkSession, path: str) -> dict:
     """Read what `write_note` saved."""
-    file_system, location = _locate(spark, path)
+    file_system, location = locate(spark, path)
     stream = file_system.open(location)
     try:
         return json.loads(stream.readAllBytes())

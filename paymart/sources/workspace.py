@@ -1,10 +1,20 @@
-"""Room for intermediate results, in the shared folder that ``spark.checkpoint.dir`` names."""
+"""Room for intermediate results, in the shared folder that ``spark.checkpoint.dir`` names.
+
+Whatever is computed into that folder survives the loss of any executor.
+"""
 
 import tempfile
 import uuid
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from paymart.sources import files
+
+# Computes a frame once and returns it read back.
+Materializer = Callable[[DataFrame], DataFrame]
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors can reach. Only a local session may fall back on a temporary one."""
@@ -25,13 +35,24 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
 
 
 def checkpoint(frame: DataFrame) -> DataFrame:
-    """Compute `frame` once into the shared folder, where it survives the loss of any executor."""
+    """Compute `frame` once, as a reliable checkpoint."""
     shared_folder(frame.sparkSession)
     return frame.checkpoint()
 
 
-def written(frame: DataFrame) -> DataFrame:
-    """Like `checkpoint`, but as Parquet: the planner learns the true size, and readers can skip columns."""
-    path = new_folder(frame.sparkSession, "table")
+def written(frame: DataFrame, within: str | None = None) -> DataFrame:
+    """Like `checkpoint`, but as a new Parquet table: the planner learns its size, and readers can skip columns."""
+    path = f"{within or shared_folder(frame.sparkSession)}/table-{uuid.uuid4().hex}"
     frame.write.parquet(path)
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
+
+
+@contextmanager
+def scratch_tables(spark: SparkSession) -> Iterator[Materializer]:
+    """`written` for tables that are needed only within the block. The folder made for them is removed at its end."""
+    own_folder = new_folder(spark, "scratch")
+    try:
+        yield lambda frame: written(frame, own_folder)
+    finally:
+        file_system, location = files.locate(spark, own_folder)
+        file_system.delete(location, True)

@@ -6,7 +6,7 @@ from functools import cache
 import numpy as np
 
 from paymart.plans import equivalent_sql
-from tests.support import records
+from tests.support import records, table_rows
 
 
 def token_counts(text: str) -> np.ndarray:
@@ -40,11 +40,11 @@ def rank_all(queries: dict, stored: dict) -> dict[object, dict]:
 
 @cache
 def ranked_chunks(folder: str) -> dict[int, dict]:
-    cases = [case for case in records(folder, "FROM retrieval_cases") if case["question"].split()]
+    cases = [case for case in table_rows(folder, "retrieval_cases") if case["question"].split()]
     stored = {key: token_counts(chunk["text"]) for key, chunk in chunks(folder).items()}
     return rank_all({case["case_id"]: token_counts(case["question"]) for case in cases}, stored)
 
 
 def usable_vectors(folder: str) -> dict[int, np.ndarray]:
-    vectors = {row["vec_id"]: np.array(row["embedding"] or [], float) for row in records(folder, "FROM embeddings")}
+    vectors = {row["vec_id"]: np.array(row["embedding"] or [], float) for row in table_rows(folder, "embeddings")}
     return {key: v for key, v in vectors.items() if len(v) == 64 and np.isfinite(v).all() and v.any()}

@@ -7,6 +7,7 @@ from functools import cache
 from pathlib import Path
 
 import duckdb
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
 from paymart.operators.skew import HOT_KEY_ROWS_SETTING
@@ -48,6 +49,10 @@ def records(folder: str, statement: str) -> list[dict]:
     return [dict(zip(answer.columns, row, strict=True)) for row in answer.fetchall()]
 
 
+def table_rows(folder: str, table: str) -> list[dict]:
+    return pq.read_table(f"{folder}/{table}.parquet").to_pylist()
+
+
 def tuples(frame: DataFrame) -> list[tuple]:
     return list(zip(*(column.to_pylist() for column in frame.toArrow().columns), strict=True))
 

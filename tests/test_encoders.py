@@ -7,12 +7,12 @@ from paymart.retrieval.latent import LatentModel
 from paymart.retrieval.pretrained import onnx_encoder
 from paymart.session import small_frame
 from tests import brute_force
-from tests.support import records, tuples
+from tests.support import table_rows, tuples
 
 
 def test_the_learned_encoder_answers_most_questions_and_can_be_loaded_again(spark, sample_dir, tmp_path):
     hits = {row.case_id: row for row in learned_encoder_retrieval(spark, sample_dir, str(tmp_path)).collect()}
-    cases, chunks = records(sample_dir, "FROM retrieval_cases"), brute_force.chunks(sample_dir)
+    cases, chunks = table_rows(sample_dir, "retrieval_cases"), brute_force.chunks(sample_dir)
     paths = {chunk["heading_path"].lower() for chunk in chunks.values()}
     answerable = [c for c in cases if c["question"].strip() and any(c["expected_topic"].lower() in p for p in paths)]
     assert len(hits) == len(cases)

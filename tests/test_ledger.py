@@ -5,10 +5,11 @@ import pytest
 
 from paymart.jobs.settlement import run_settlement
 from paymart.operators.ledger import Tariff, settlement_net_of_deductions
+from paymart.plans.star import settlement_period_transactions
 from paymart.schema import PAYMENT_TRANSACTIONS, REFUNDS, SETTLEMENTS
 from paymart.sources.raw import RawZone
 from tests.support import bag, data_files, tuples
-from tests.tables import frame, transaction
+from tests.tables import frame, transaction, write_tables
 
 
 def amounts(*texts: str) -> tuple[Decimal, ...]:
@@ -58,3 +59,14 @@ def test_a_run_for_one_month_goes_by_completion_and_leaves_other_months_alone(sp
     august = run_settlement(payments, str(tmp_path), month=date(2024, 8, 15))
     assert tuples(august.lines.select("transaction_id")) == [("overnight",)]
     assert july_files < data_files(tmp_path)
+
+
+def test_an_open_ended_period_holds_every_transaction_and_a_backward_one_none(spark, tmp_path):
+    periods = {"open": (date(1900, 1, 1), date.max), "backward": (date(2024, 7, 20), date(2024, 7, 1))}
+    settlements = [
+        {"settlement_id": name, "settlement_period_start": start, "settlement_period_end": end}
+        for name, (start, end) in periods.items()
+    ]
+    folder = write_tables(tmp_path, settlements=settlements, payment_transactions=[transaction("1")])
+    matched = settlement_period_transactions(spark, folder)
+    assert tuples(matched.select("settlement_id", "transaction_id")) == [("open", "1")]

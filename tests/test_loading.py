@@ -11,7 +11,7 @@ from paymart.operators import audits, constraints
 from paymart.plans.warehouse import operational_load
 from paymart.session import SPARK_ERRORS, small_frame
 from paymart.sources.raw import RawZone
-from tests.support import bag, data_files, records, tuples
+from tests.support import bag, data_files, table_rows, tuples
 from tests.tables import NOON, frame, sound_parents, transaction, write_tables
 
 
@@ -27,7 +27,7 @@ def load_row_by_row(folder: str) -> tuple[list[tuple], dict[str, list[dict]]]:
     """What inserting the rows one at a time into a database with the declared constraints would leave."""
     account, stored = [], {}
     for table in schema.PAYMENT_TABLES:
-        rows, key = records(folder, f"FROM {table.name}"), table.key[0]
+        rows, key = table_rows(folder, table.name), table.key[0]
         current = {row[key]: row for row in sorted(rows, key=lambda row: row.get("updated_at", NOON))}
         loaded, paid_intents = stored.setdefault(table.name, {}), set()
         for row in sorted(current.values(), key=lambda row: (row.get("transaction_timestamp", NOON), row[key])):

@@ -1,3 +1,4 @@
+from collections import defaultdict
 from decimal import Decimal
 
 import pytest
@@ -7,7 +8,7 @@ from paymart.operators.catalogue import CATALOGUE, compute_metric
 from paymart.operators.measures import Slice
 from paymart.operators.star import star_of
 from paymart.plans import reports
-from tests.support import assert_matches_sql, duck, records, tuples
+from tests.support import bag, table_rows, tuples
 from tests.tables import NOON, sound_parents, transaction, write_tables
 
 
@@ -41,16 +42,12 @@ def test_slicing_a_metric_by_country_agrees_with_filtering_it(spark, awkward_dir
     assert set(tuples(sliced.select(*compared))) == set(tuples(filtered.select(*compared))) != set()
 
 
-def test_attempts_can_be_sliced_by_dimensions_behind_their_transaction(harsh, awkward_dir):
+def test_aggregating_before_the_joins_equals_aggregating_after_them(harsh, awkward_dir):
+    star, by = star_of(harsh, awkward_dir), ["risk_tier", "bank_name"]
     where = {"method_group": ["CARD", "UPI"], "attempt_status": "TIMEOUT"}
-    sliced = compute_metric(star_of(harsh, awkward_dir), "total_gateway_attempts", ["risk_tier", "bank_name"], where)
-    statement = """
-        SELECT risk_tier, bank_name, count(DISTINCT attempt_id) AS total_attempts
-        FROM payment_attempts JOIN payment_transactions USING (transaction_id) JOIN merchants USING (merchant_id)
-        JOIN payment_methods USING (payment_method_id) LEFT JOIN banks USING (bank_id)
-        WHERE method_group IN ('CARD', 'UPI') AND attempt_status = 'TIMEOUT' GROUP BY ALL
-    """
-    assert_matches_sql(sliced, awkward_dir, statement)
+    joined = star.select("fact_attempts", [*by, *where])
+    expected = joined.where("method_group IN ('CARD', 'UPI') AND attempt_status = 'TIMEOUT'").groupBy(*by).count()
+    assert bag(compute_metric(star, "total_gateway_attempts", by, where)) == bag(expected) != {}
 
 
 def test_a_filter_that_contradicts_a_metric_leaves_nothing(spark, awkward_dir):
@@ -65,37 +62,31 @@ def test_unknown_names_are_refused(spark, awkward_dir):
         compute_metric(star, "take_rate", by=["gateway_provider"])
 
 
-@pytest.mark.parametrize("data", ["sample_dir", "awkward_dir", "empty_dir"])
-def test_distinct_customers_are_estimated_within_five_percent(spark, request, data):
-    folder = request.getfixturevalue(data)
-    statement = """
-        SELECT coalesce(month, 'ALL'), count(*), count(DISTINCT customer_id)
-        FROM (SELECT *, strftime(transaction_timestamp, '%Y-%m') AS month FROM payment_transactions)
-        GROUP BY ROLLUP (month)
-    """
-    truth = {period: counts for period, *counts in duck(folder).sql(statement).fetchall()}
-    estimates = tuples(reports.distinct_customers_estimate(spark, folder))
-    assert sorted(period for period, _, _ in estimates) == sorted(truth)
-    for period, transactions, customers in estimates:
-        assert [transactions, customers] == [truth[period][0], pytest.approx(truth[period][1], rel=0.05)]
-    assert tuples(metrics.distinct_customers(star_of(spark, folder), exact=True)) == [(truth["ALL"][1],)]
-
-
-@pytest.mark.parametrize("data", ["sample_dir", "awkward_dir"])
-def test_sketched_percentiles_lie_within_half_a_percentile(spark, request, data):
-    folder = request.getfixturevalue(data)
-    statement = """
-        SELECT gateway_provider, list(latency_ms ORDER BY latency_ms) FILTER (latency_ms IS NOT NULL) AS latencies
-        FROM (SELECT DISTINCT * FROM payment_attempts) GROUP BY 1
-    """
-    sketched = {row.gateway_provider: row for row in reports.gateway_latency_percentiles(spark, folder).collect()}
+def test_distinct_customers_are_estimated_within_five_percent(setting):
+    spark, folder = setting
+    payers = defaultdict(list, ALL=[])
+    for row in table_rows(folder, "payment_transactions"):
+        for period in ("ALL", f"{row['transaction_timestamp']:%Y-%m}"):
+            payers[period].append(row["customer_id"])
+    assert sorted(tuples(reports.distinct_customers_estimate(spark, folder))) == [
+        (period, len(ids), pytest.approx(len(set(ids) - {None}), rel=0.05)) for period, ids in sorted(payers.items())
+    ]
+    exact = metrics.distinct_customers(star_of(spark, folder), exact=True)
+    assert tuples(exact) == [(len(set(payers["ALL"]) - {None}),)]
+
+
+def test_sketched_percentiles_lie_within_half_a_percentile(setting):
+    spark, folder = setting
+    attempts = {row["attempt_id"]: row for row in table_rows(folder, "payment_attempts")}.values()
+    sketched = reports.gateway_latency_percentiles(spark, folder).collect()
     exact = metrics.attempt_latency(star_of(spark, folder), Slice(["gateway_provider"]), exact=True)
-    assert {row[:3] for row in sketched.values()} == {row[:3] for row in exact.collect()}
-    for gateway in records(folder, statement):
-        row, values = sketched[gateway["gateway_provider"]], gateway["latencies"]
+    assert {row[:3] for row in sketched} == {row[:3] for row in exact.collect()}
+    for gateway in sketched:
+        latencies = [row["latency_ms"] for row in attempts if row["gateway_provider"] == gateway.gateway_provider]
+        values = sorted(latency for latency in latencies if latency is not None)
         for column, percentile in metrics.LATENCY_PERCENTILES.items():
             if values:
                 low, high = (values[-(-len(values) * (2 * percentile + half) // 200) - 1] for half in (-1, 1))
-                assert low <= row[column] <= high
+                assert low <= gateway[column] <= high
             else:
-                assert row[column] is None
+                assert gateway[column] is None

@@ -1,4 +1,5 @@
-from datetime import timedelta
+from collections import Counter, defaultdict
+from datetime import datetime, timedelta
 
 import pandas as pd
 import pytest
@@ -10,19 +11,25 @@ from paymart.plans import equivalent_sql
 from paymart.plans import models as plans
 from paymart.schema import PAYMENT_TRANSACTIONS
 from paymart.sources.raw import RawZone
-from tests.support import assert_matches_sql, bag, tuples
+from tests.support import bag, records, table_rows, tuples
 from tests.tables import NOON, frame, sound_parents, transaction, write_tables
 
-LATER_OUTCOMES = """
-    SELECT transaction_id, CASE transaction_status WHEN 'SUCCESS' THEN true WHEN 'FAILED' THEN false END AS succeeded
-    FROM payment_transactions WHERE transaction_timestamp >= '2025-03-01'
-"""
-LATER_FRAUDS = f"""
-    SELECT transaction_id, transaction_id IN (
-        SELECT transaction_id FROM ({equivalent_sql()["fact_refunds"]}) WHERE refund_reason = 'FRAUD'
-    ) AS fraud_refunded
-    FROM payment_transactions WHERE transaction_timestamp >= '2025-03-01' AND transaction_status = 'SUCCESS'
-"""
+
+def later_rows(folder: str) -> list[dict]:
+    rows = table_rows(folder, "payment_transactions")
+    return [row for row in rows if row["transaction_timestamp"] >= datetime(2025, 3, 1)]
+
+
+def later_outcomes(folder: str) -> Counter:
+    outcomes = {"SUCCESS": True, "FAILED": False}
+    return Counter((row["transaction_id"], outcomes.get(row["transaction_status"])) for row in later_rows(folder))
+
+
+def later_frauds(folder: str) -> Counter:
+    refunds = records(folder, equivalent_sql()["fact_refunds"])
+    frauds = {row["transaction_id"] for row in refunds if row["refund_reason"] == "FRAUD"}
+    paid = [row["transaction_id"] for row in later_rows(folder) if row["transaction_status"] == "SUCCESS"]
+    return Counter((transaction_id, transaction_id in frauds) for transaction_id in paid)
 
 
 def area_under_curve(scores: pd.Series, labels: pd.Series) -> float:
@@ -32,7 +39,7 @@ def area_under_curve(scores: pd.Series, labels: pd.Series) -> float:
 
 def test_success_is_predicted_on_held_out_months_and_the_model_is_saved(spark, sample_dir, tmp_path):
     scored = plans.payment_success_model(spark, sample_dir, str(tmp_path / "model"))
-    assert_matches_sql(scored.drop("success_probability"), sample_dir, LATER_OUTCOMES)
+    assert bag(scored.drop("success_probability")) == later_outcomes(sample_dir)
     decided = scored.dropna(subset="succeeded").toPandas()
     assert area_under_curve(decided.success_probability, decided.succeeded) >= 0.65
     assert decided.success_probability.mean() == pytest.approx(decided.succeeded.mean(), abs=0.03)
@@ -47,13 +54,13 @@ def test_fraud_is_predicted_on_held_out_months(spark, data_root):
 
 
 @pytest.mark.parametrize(
-    ("plan", "statement"),
-    [(plans.payment_success_model, LATER_OUTCOMES), (plans.fraud_refund_model, LATER_FRAUDS)],
+    ("plan", "labels"),
+    [(plans.payment_success_model, later_outcomes), (plans.fraud_refund_model, later_frauds)],
     ids=["success", "fraud"],
 )
-def test_rows_with_null_and_unknown_ids_are_scored(harsh, awkward_dir, plan, statement):
+def test_rows_with_null_and_unknown_ids_are_scored(harsh, awkward_dir, plan, labels):
     scored = plan(harsh, awkward_dir)
-    assert_matches_sql(scored.drop(scored.columns[1]), awkward_dir, statement)
+    assert bag(scored.drop(scored.columns[1])) == labels(awkward_dir)
     assert all(0 <= probability <= 1 for _, probability, _ in tuples(scored))
 
 
@@ -82,12 +89,11 @@ def test_features_do_not_depend_on_the_outcome_or_on_later_tries(spark, tmp_path
 def test_fitted_factors_reproduce_each_method_and_bank(spark, request, data, max_local_cells):
     folder = request.getfixturevalue(data)
     fit = fit_bank_reliability(RawZone(spark, folder).read(PAYMENT_TRANSACTIONS), max_local_cells)
-    statement = """
-        SELECT payment_method_id, bank_id, count(*) AS total_transactions,
-               count(*) FILTER (transaction_status = 'SUCCESS') AS successful
-        FROM payment_transactions WHERE transaction_status IN ('SUCCESS', 'FAILED') AND bank_id IS NOT NULL GROUP BY ALL
-    """
-    assert_matches_sql(fit.select(fit.columns[:4]), folder, statement)
+    outcomes = defaultdict(list)
+    for row in table_rows(folder, "payment_transactions"):
+        if row["transaction_status"] in ("SUCCESS", "FAILED") and row["bank_id"] is not None:
+            outcomes[row["payment_method_id"], row["bank_id"]].append(row["transaction_status"] == "SUCCESS")
+    assert bag(fit.select(fit.columns[:4])) == Counter((*cell, len(won), sum(won)) for cell, won in outcomes.items())
     cells = fit.toArrow().to_pandas()
     weighted = cells.total_transactions * cells.bank_factor
     assert list(cells.expected_successes) == pytest.approx(list(weighted * cells.method_factor))

@@ -4,12 +4,12 @@ import numpy as np
 import pytest
 
 from paymart.plans import retrieval as plans
-from paymart.retrieval import search
+from paymart.retrieval import search, tiles
 from paymart.retrieval.index import VectorIndex
 from paymart.schema import EMBEDDINGS
 from paymart.sources.raw import RawZone
 from tests import brute_force
-from tests.support import physical_plan, records, tuples
+from tests.support import physical_plan, table_rows, tuples
 from tests.tables import frame, write_tables
 
 
@@ -52,7 +52,7 @@ def test_questions_find_exactly_their_best_chunks(setting):
 def test_evaluation_judges_the_best_hit(setting):
     spark, folder = setting
     judged = []
-    for case in records(folder, "FROM retrieval_cases ORDER BY case_id"):
+    for case in sorted(table_rows(folder, "retrieval_cases"), key=lambda case: case["case_id"]):
         key, similarity = next(iter(brute_force.ranked_chunks(folder).get(case["case_id"], {None: None}).items()))
         heading = key and brute_force.chunks(folder)[key]["heading_path"]
         passed = bool(key) and case["expected_topic"].lower() in heading.lower()
@@ -65,7 +65,7 @@ def test_evaluation_judges_the_best_hit(setting):
 def test_one_vector_finds_its_nearest_whatever_its_length(setting):
     spark, folder = setting
     ranked = brute_force.rank_all({0: np.ones(64)}, brute_force.usable_vectors(folder)).get(0, {})
-    labels = {row["vec_id"]: row["label"] for row in records(folder, "FROM embeddings")}
+    labels = {row["vec_id"]: row["label"] for row in table_rows(folder, "embeddings")}
     expected = [(rank, key, labels[key], shown(ranked[key])) for rank, key in enumerate(list(ranked)[:5], start=1)]
     assert tuples(plans.vector_search(spark, folder)) == expected
     assert tuples(plans.vector_search(spark, folder, [250.0] * 64)) == expected
@@ -78,7 +78,7 @@ def test_a_query_without_direction_is_refused(spark, awkward_dir):
 
 @pytest.mark.parametrize("max_broadcast_queries", [10, 1_000])
 def test_exact_search_is_the_same_by_broadcast_and_by_tiles(harsh, awkward_dir, monkeypatch, max_broadcast_queries):
-    monkeypatch.setattr(search, "TILE_NUMBERS", 64 * 20)
+    monkeypatch.setattr(tiles, "TILE_NUMBERS", 64 * 20)
     stored = RawZone(harsh, awkward_dir).read(EMBEDDINGS).drop("label")
     queries = stored.withColumnRenamed("vec_id", "query_id")
     hits = search.nearest(stored, queries, ["vec_id"], 64, 3, max_broadcast_queries)

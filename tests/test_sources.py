@@ -7,7 +7,7 @@ from paymart import schema
 from paymart.jobs.extract import control_totals, fill_database, snapshot
 from paymart.plans.warehouse import raw_zone_profile
 from paymart.session import SPARK_ERRORS, small_frame
-from paymart.sources import workspace
+from paymart.sources import files, workspace
 from paymart.sources.documents import read_documents
 from paymart.sources.jdbc import Database
 from paymart.sources.partitioned import PartitionedTable
@@ -95,3 +95,12 @@ def test_work_folders_are_distinct_and_lie_in_the_shared_folder(spark):
     assert first != second
     assert shared in first
     assert shared in spark.sparkContext.getCheckpointDir()
+
+
+def test_scratch_tables_go_at_the_end_of_their_block_and_nothing_else_does(spark):
+    lasting = workspace.written(spark.range(3))
+    with workspace.scratch_tables(spark) as write:
+        passing = write(spark.range(5))
+        assert passing.count() == 5
+    assert not any(files.exists(spark, path) for path in passing.inputFiles())
+    assert lasting.count() == 3

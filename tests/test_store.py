@@ -1,4 +1,5 @@
 import pytest
+from pyspark import TaskContext
 
 from paymart.plans.retrieval import knowledge_base_build
 from paymart.retrieval.encoders import Encoder, token_count_encoder
@@ -83,6 +84,25 @@ def test_a_refresh_encodes_only_what_changed(harsh, tmp_path):
     assert store.read().isEmpty()
 
 
+def test_a_long_document_is_spread_over_buckets_and_replaced_in_all_of_them(spark, tmp_path):
+    store = VectorStore(spark, str(tmp_path), constant_encoder(1))
+    store.build(frame(spark, KNOWLEDGE_DOCS, [document("manual", *map(str, range(500)))]), buckets=4)
+    assert len(store.read().inputFiles()) == 4
+    store.refresh(frame(spark, KNOWLEDGE_DOCS, [document("manual", "abridged")]))
+    assert tuples(store.read().select("chunk_no", "metadata.heading")) == [(1, "abridged")]
+
+
+def test_a_task_that_is_lost_half_way_neither_loses_nor_doubles_a_chunk(harsh, tmp_path):
+    def encode_or_die(texts, mode):
+        if TaskContext.get().attemptNumber() == 0 and any(text.startswith("99\n") for text in texts):
+            raise ConnectionError("executor lost")
+        return [[TaskContext.get().attemptNumber()]] * len(texts)
+
+    store = VectorStore(harsh, str(tmp_path), Encoder("flaky", encode_or_die, dimension=1))
+    store.build(frame(harsh, KNOWLEDGE_DOCS, [document("manual", *map(str, range(120)))]), buckets=1)
+    assert sorted(tuples(store.read().select("chunk_no", "embedding"))) == [(n, [1]) for n in range(1, 121)]
+
+
 def test_case_and_spacing_do_not_change_a_vector():
     vectors = token_count_encoder().encode_all(["Größe fee", " größe\xa0\n FEE ", "größe fee,"], "query")
     assert (vectors[0] == vectors[1]).all()

@@ -4,6 +4,7 @@ import random
 from collections import Counter, defaultdict
 from datetime import timedelta
 from decimal import ROUND_HALF_UP, Decimal
+from operator import itemgetter
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -20,7 +21,7 @@ from paymart.streaming.base import StreamJob, read_arrivals
 from paymart.streaming.changelog import ChangeLog
 from paymart.streaming.refunds import RefundTotalsStream
 from paymart.streaming.transactions import IntentProgressStream, SettlementAccrualStream
-from tests.support import assert_matches_sql, bag, records, tuples
+from tests.support import assert_matches_sql, bag, records, table_rows, tuples
 from tests.tables import NOON, arrow_table
 
 SQL = equivalent_sql()
@@ -37,7 +38,7 @@ def deliver(job: StreamJob, *deliveries: list[dict]) -> None:
 
 def run_with_a_crash(job: StreamJob, folder: str) -> DataFrame:
     """Shuffle a table into deliveries. The job dies once the second is stored but before Spark has noted that."""
-    rows = records(folder, f"FROM {job.table.name}")
+    rows = table_rows(folder, job.table.name)
     random.Random(3).shuffle(rows)
     deliver(job, rows[0::3])
 
@@ -62,7 +63,7 @@ def test_gateway_health(harsh, awkward_dir, tmp_path):
         return float((Decimal(total) / count).quantize(Decimal(step), ROUND_HALF_UP)) if count else None
 
     hours = defaultdict(list)
-    for row in records(awkward_dir, "SELECT DISTINCT * FROM payment_attempts"):
+    for row in records(awkward_dir, SQL["fact_attempts"]):
         hours[row["gateway_provider"], row["attempted_at"].replace(minute=0, second=0, microsecond=0)].append(row)
     expected = []
     for hour, rows in hours.items():
@@ -74,8 +75,8 @@ def test_gateway_health(harsh, awkward_dir, tmp_path):
 
 
 def test_intent_progress(harsh, awkward_dir, tmp_path):
-    intents = defaultdict(list)
-    for row in records(awkward_dir, "FROM payment_transactions ORDER BY transaction_timestamp, transaction_id"):
+    intents, in_order = defaultdict(list), itemgetter("transaction_timestamp", "transaction_id")
+    for row in sorted(table_rows(awkward_dir, "payment_transactions"), key=in_order):
         intents[row["payment_intent_id"]].append(row)
     assert bag(run_with_a_crash(IntentProgressStream(harsh, str(tmp_path)), awkward_dir)) == Counter(
         (
@@ -93,17 +94,18 @@ def test_intent_progress(harsh, awkward_dir, tmp_path):
 def test_settlement_accrual(harsh, awkward_dir, tmp_path):
     balances = run_with_a_crash(SettlementAccrualStream(harsh, str(tmp_path)), awkward_dir)
     assert len(balances.columns) == 7
-    statement = f"SELECT {', '.join(balances.columns)} FROM ({SQL['monthly_settlement_run']})"
-    assert_matches_sql(balances, awkward_dir, statement)
+    assert any((tmp_path / "progress" / "state").rglob("*.changelog"))
+    assert harsh.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None
+    headers = records(awkward_dir, SQL["monthly_settlement_run"])
+    assert bag(balances) == Counter(map(itemgetter(*balances.columns), headers))
 
 
 def test_refund_totals(harsh, awkward_dir, tmp_path):
-    statement = f"""
-        SELECT currency, refund_status, count(*) AS refund_count, sum(refund_amount) AS refund_amount,
-               count(*) FILTER (refund_reason = 'FRAUD') AS fraud_refunds
-        FROM ({SQL["fact_refunds"]}) GROUP BY 1, 2
-    """
-    assert_matches_sql(run_with_a_crash(RefundTotalsStream(harsh, str(tmp_path)), awkward_dir), awkward_dir, statement)
+    groups = defaultdict(list)
+    for row in records(awkward_dir, SQL["fact_refunds"]):
+        groups[row["currency"], row["refund_status"]].append((1, row["refund_amount"], row["refund_reason"] == "FRAUD"))
+    expected = Counter((*group, *map(sum, zip(*refunds, strict=True))) for group, refunds in groups.items())
+    assert bag(run_with_a_crash(RefundTotalsStream(harsh, str(tmp_path)), awkward_dir)) == expected
 
 
 def test_totals_are_current_after_each_batch_and_an_emptied_group_goes(spark, tmp_path):

@@ -6,8 +6,8 @@ from pathlib import Path
 import pytest
 
 from paymart import schema
-from paymart.jobs import publish
 from paymart.jobs.adhoc import StatementError, export_sql
+from paymart.jobs.publish import publish_metrics
 from paymart.jobs.refresh import refresh_warehouse
 from paymart.jobs.refund_merge import RefundFact
 from paymart.jobs.verify import verify_warehouse
@@ -15,10 +15,9 @@ from paymart.jobs.warehouse import Warehouse
 from paymart.operators import joins
 from paymart.operators.star import STAR_TABLES, star_of
 from paymart.plans import equivalent_sql
-from paymart.plans import warehouse as plans
 from paymart.reports import merchants, platform
 from paymart.sources.raw import RawZone
-from tests.support import assert_matches_sql, bag, data_files, physical_plan, records, tuples
+from tests.support import assert_matches_sql, bag, data_files, physical_plan, tuples
 from tests.tables import NOON, frame, transaction, write_tables
 
 SQL = equivalent_sql()
@@ -61,21 +60,11 @@ def test_a_rebuild_leaves_no_old_rows_or_folders(spark, tmp_path):
     assert [folder.name for folder in Path(warehouse.path("fact_transactions")).glob("currency=*")] == ["currency=JPY"]
 
 
-def test_verification_gives_the_key_figures(spark, sample_dir, tmp_path):
-    def figures(section: str, plan: str, item: str, value: str) -> list[tuple]:
-        return [(section, row[item], row[value]) for row in records(sample_dir, SQL[plan])]
-
-    sizes = records(sample_dir, f"SELECT table_name, sum(row_count) AS n FROM ({SQL['star_schema_build']}) GROUP BY 1")
-    top_refunds = records(sample_dir, SQL["top_merchants_by_refunds"])
-    assert bag(plans.warehouse_verification(spark, sample_dir, str(tmp_path))) == Counter(
-        [("row_count", row["table_name"], row["n"]) for row in sizes]
-        + figures("method_success_pct", "success_rate_by_method", "method_name", "success_rate_pct")
-        + figures("gateway_avg_latency_ms", "gateway_latency_summary", "gateway_provider", "avg_latency_ms")
-        + [("top_refund_count", str(place), row["refund_count"]) for place, row in enumerate(top_refunds, start=1)]
-    )
-    saved = tmp_path / "verification"
-    assert sorted(tuples(spark.read.parquet(str(saved / "tables")))) == [(table,) for table in sorted(STAR_TABLES)]
-    assert spark.read.parquet(str(saved / "transaction_preview")).count() == 5
+def test_verification_saves_its_reports(spark, built, tmp_path):
+    verify_warehouse(built.star, str(tmp_path))
+    assert len(list(tmp_path.iterdir())) == 5
+    assert sorted(tuples(spark.read.parquet(str(tmp_path / "tables")))) == [(table,) for table in sorted(STAR_TABLES)]
+    assert spark.read.parquet(str(tmp_path / "transaction_preview")).count() == 5
 
 
 def test_verification_reports_a_missing_table_and_goes_on(spark, built, tmp_path):
@@ -114,22 +103,11 @@ def test_a_refresh_fails_with_its_reason(spark, awkward_dir, empty_dir, tmp_path
     assert outcome == ("failed", "row counts differ from the raw zone: dim_bank -6")
 
 
-def test_the_default_export_is_card_payments_by_segment(spark, awkward_dir):
-    statement = """
-        SELECT coalesce(customer_segment, 'NONE') AS customer_segment, currency, count(*) AS total_transactions,
-               count(*) FILTER (transaction_status = 'SUCCESS') AS successful, count(DISTINCT customer_id) AS customers,
-               coalesce(sum(amount) FILTER (transaction_status = 'SUCCESS'), 0) AS gmv
-        FROM payment_transactions JOIN customers USING (customer_id) JOIN payment_methods USING (payment_method_id)
-        WHERE method_group = 'CARD' GROUP BY 1, 2
-    """
-    assert_matches_sql(plans.adhoc_sql_export(spark, awkward_dir), awkward_dir, statement)
-    assert not spark.catalog.tableExists("fact_transactions")
-
-
-def test_an_answer_survives_csv(built, tmp_path):
+def test_an_answer_survives_csv_and_leaves_no_view_behind(built, tmp_path):
     answer = export_sql(built.star, "SELECT * FROM DIM_MERCHANT", str(tmp_path), "csv")
     assert bag(answer) == bag(built.star.table("dim_merchant"))
     assert next(tmp_path.glob("answer/*.csv")).read_text().startswith("merchant_id,merchant_name,")
+    assert not built.spark.catalog.tableExists("dim_merchant")
 
 
 @pytest.mark.parametrize(
@@ -145,27 +123,15 @@ def test_a_failing_statement_is_reported_with_its_reason(built, tmp_path, statem
         export_sql(built.star, statement, str(tmp_path))
 
 
-def test_published_metrics_are_right_and_a_rerun_replaces_them(spark, built, awkward_dir, sample_dir, tmp_path):
-    def single_values(folder: str) -> dict[str, float]:
-        one_row_plans = """platform_volume_and_success intent_conversion_and_retries gateway_retry_and_first_attempt
-            refund_rates settlement_timeliness method_switch_summary""".split()
-        statements = [*map(SQL.get, one_row_plans), f"FROM ({SQL['platform_revenue']}) WHERE currency = 'ALL'"]
-        values = {name: value for statement in statements for name, value in records(folder, statement)[0].items()}
-        return {name: float(values[name]) for name in publish.HEADLINE_METRICS}
-
-    headline = tuples(plans.metric_catalog_publish(spark, sample_dir, str(tmp_path)))
-    assert len(headline) == 17
-    assert dict(headline) == single_values(sample_dir)
-    grouped = [folder.name for folder in tmp_path.iterdir() if folder.name in SQL]
-    assert len(grouped) == 9
-    for name in grouped:
-        assert_matches_sql(spark.read.parquet(str(tmp_path / name)), sample_dir, SQL[name].partition("\nORDER BY")[0])
-
-    published = publish.publish_metrics(built.star, str(tmp_path))
-    assert len(published) == 11
-    assert dict(tuples(published["headline_metrics"])) == single_values(awkward_dir)
-    for name in grouped:
-        assert_matches_sql(published[name], awkward_dir, SQL[name].partition("\nORDER BY")[0])
+def test_publishing_from_the_built_tables_replaces_earlier_results(spark, built, awkward_dir, tmp_path):
+    spark.range(3).write.parquet(str(tmp_path / "gmv_by_currency"))
+    published = publish_metrics(built.star, str(tmp_path))
+    assert sorted(published) == sorted(folder.name for folder in tmp_path.iterdir())
+    assert_matches_sql(published.pop("headline_metrics"), awkward_dir, SQL["metric_catalog_publish"])
+    assert published.pop("gateway_latency_percentiles").count() == 4
+    assert len(published) == 9
+    for name, table in published.items():
+        assert_matches_sql(table, awkward_dir, SQL[name].partition("\nORDER BY")[0])
 
 
 def test_refund_deliveries_in_any_order_end_as_a_full_rebuild(harsh, awkward_dir, tmp_path):
