@@ -1,4 +1,4 @@
-"""Calendar arithmetic on dates and zoneless timestamps.
+"""Calendar arithmetic on date and zoneless timestamp columns, which are given by name.
 
 Spark's `date_trunc`, `date_format`, `unix_timestamp` and `timestampdiff` convert their input to the
 session's time zone, which shifts times near a daylight-saving change. Nothing here does.
@@ -9,48 +9,46 @@ from datetime import datetime
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-MONTH_NAMES = "January February March April May June July August September October November December"
-DAY_NAMES = "Sunday Monday Tuesday Wednesday Thursday Friday Saturday"
+_MONTH_NAMES = "January February March April May June July August September October November December"
+_DAY_NAMES = "Sunday Monday Tuesday Wednesday Thursday Friday Saturday"
 
 
-def date_key(moment: Column | str) -> Column:
+def date_key(moment: str) -> Column:
     """The day as the number yyyymmdd."""
-    day = F.to_date(moment)
-    return F.year(day) * 10_000 + F.month(day) * 100 + F.dayofmonth(day)
+    return F.expr(f"year({moment}) * 10000 + month({moment}) * 100 + day({moment})")
 
 
-def month_start(moment: Column | str) -> Column:
+def month_start(moment: str) -> Column:
     """The first day of the month."""
-    return F.trunc(F.to_date(moment), "month")
+    return F.expr(f"trunc(date({moment}), 'month')")
 
 
-def month_label(moment: Column | str) -> Column:
+def month_label(moment: str) -> Column:
     """The month as text, such as ``2024-07``."""
-    day = F.to_date(moment)
-    return F.format_string("%04d-%02d", F.year(day), F.month(day))
+    return F.expr(f"format_string('%04d-%02d', year({moment}), month({moment}))")
 
 
-def month_name(day: Column | str) -> Column:
+def month_name(moment: str) -> Column:
     """The full English name of the month."""
-    return F.element_at(F.split(F.lit(MONTH_NAMES), " "), F.month(day))
+    return F.expr(f"element_at(split('{_MONTH_NAMES}', ' '), month({moment}))")
 
 
-def day_name(day: Column | str) -> Column:
+def day_name(moment: str) -> Column:
     """The full English name of the weekday."""
-    return F.element_at(F.split(F.lit(DAY_NAMES), " "), F.dayofweek(day))
+    return F.expr(f"element_at(split('{_DAY_NAMES}', ' '), dayofweek({moment}))")
 
 
-def hour_start(moment: Column | str) -> Column:
+def hour_start(moment: str) -> Column:
     """The beginning of the clock hour."""
-    return F.to_date(moment).cast("timestamp_ntz") + F.make_dt_interval(hours=F.hour(moment))
+    return F.expr(f"CAST(date({moment}) AS TIMESTAMP_NTZ) + make_dt_interval(0, hour({moment}))")
 
 
 def wall_clock(moment: datetime) -> Column:
     """A zoneless timestamp literal."""
-    return F.lit(moment.isoformat(sep=" ")).cast("timestamp_ntz")
+    return F.expr(f"TIMESTAMP_NTZ '{moment}'")
 
 
 def seconds_between(start: str, end: str) -> Column:
     """`end` minus `start` after cutting each down to the whole second, so 00.9 to 01.1 gives 1."""
-    origin = wall_clock(datetime.min)
-    return (F.col(end) - origin).cast("long") - (F.col(start) - origin).cast("long")
+    origin = f"TIMESTAMP_NTZ '{datetime.min}'"
+    return F.expr(f"CAST({end} - {origin} AS BIGINT) - CAST({start} - {origin} AS BIGINT)")

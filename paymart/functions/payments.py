@@ -11,10 +11,10 @@ from paymart.rules import COUNTRY_CURRENCY
 _MERCHANT_PART = 20
 
 
-def currency_of(country: Column | str) -> Column:
-    """The currency of a merchant's country; null for a country without a rule."""
-    currencies = F.map_from_arrays(F.lit(list(COUNTRY_CURRENCY)), F.lit(list(COUNTRY_CURRENCY.values())))
-    return F.try_element_at(currencies, country)
+def currency_of(country: str) -> Column:
+    """The currency of the merchant's country in column `country`; null for a country without a rule."""
+    cases = " ".join(f"WHEN {name!r} THEN {currency!r}" for name, currency in COUNTRY_CURRENCY.items())
+    return F.expr(f"CASE {country} {cases} END")
 
 
 def charge(base: str, rate: Decimal | float | str) -> Column:

@@ -5,7 +5,6 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from paymart.functions.dates import month_start
 from paymart.functions.numbers import MONEY_TOTAL
 from paymart.functions.payments import charge
 from paymart.operators.frames import stack
@@ -92,7 +91,7 @@ def check_settlement_formula(settlements: DataFrame, tariff: Tariff = STANDARD_T
     start, end = F.col("settlement_period_start"), F.col("settlement_period_end")
     net = F.expr("gross_payment_amount - refund_deductions - chargeback_deductions - platform_fee - tax_amount")
     findings = F.array(
-        finding("period", (start != month_start(start)) | (end != F.last_day(start)), F.lit(None), F.lit(None)),
+        finding("period", (start != F.trunc(start, "month")) | (end != F.last_day(start)), F.lit(None), F.lit(None)),
         mismatch("fee", "platform_fee", charge("gross_payment_amount", tariff.fee_rate)),
         mismatch("tax", "tax_amount", charge("platform_fee", tariff.tax_rate)),
         mismatch("net", "net_settlement_amount", net),

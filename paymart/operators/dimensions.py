@@ -74,12 +74,11 @@ def _describe_days(days: DataFrame) -> DataFrame:
 
 def with_month(rows: DataFrame, moment: str) -> DataFrame:
     """Add the `month_start`, `month_label`, `year` and `month` of a date or timestamp column."""
-    day = F.to_date(moment)
     return rows.withColumns(
         {
-            "month_start": dates.month_start(day),
-            "month_label": dates.month_label(day),
-            "year": F.year(day),
-            "month": F.month(day),
+            "month_start": dates.month_start(moment),
+            "month_label": dates.month_label(moment),
+            "year": F.year(moment),
+            "month": F.month(moment),
         }
     )

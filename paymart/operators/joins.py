@@ -120,11 +120,13 @@ def settlement_period_transactions(star: Star) -> DataFrame:
     transactions = star.rows(TRANSACTIONS, ["transaction_id", "merchant_id", *payment])
     transactions = transactions.withColumn("month", month_start("transaction_date"))
     first_day, last_day = transactions.agg(F.min("transaction_date"), F.max("transaction_date")).first()
-    start, end = F.greatest(period[0], F.lit(first_day)), F.least(period[1], F.lit(last_day))
+    overlap = {"since": F.greatest(period[0], F.lit(first_day)), "until": F.least(period[1], F.lit(last_day))}
+    months = F.sequence(month_start("since"), month_start("until"), F.expr("INTERVAL 1 MONTH"))
     settlements = (
         star.rows(SETTLEMENTS, ["settlement_id", "merchant_id", *period, "settlement_status"])
-        .where(start <= end)
-        .withColumn("month", F.explode(F.sequence(month_start(start), month_start(end), F.expr("INTERVAL 1 MONTH"))))
+        .withColumns(overlap)
+        .where("since <= until")
+        .withColumn("month", F.explode(months))
     )
     return (
         skew_join(transactions, settlements, ["merchant_id", "month"], "inner", "transaction_id")

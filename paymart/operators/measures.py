@@ -1,10 +1,10 @@
 """Aggregating a fact by any of its columns or dimension attributes."""
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field, replace
 from typing import NamedTuple, Self
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from paymart.operators.star import Star, unique
@@ -47,59 +47,65 @@ def _listed(value: object) -> list:
 
 
 class Measure(NamedTuple):
-    """An aggregate that can be taken in steps: `partial` over facts, then `combine` over partial results.
+    """An aggregate that can be taken in steps, as SQL: `partial` over facts, then `combine` over its results.
 
     It `ignores_copies` if a row that comes twice does not change it.
     """
 
     reads: Sequence[str]
-    partial: Column
-    combine: Callable[[str], Column]
+    partial: str
+    combine: str
     ignores_copies: bool = False
 
 
-def _add_counts(name: str) -> Column:
-    return F.coalesce(F.sum(name), F.lit(0))
+_ADD_COUNTS = "coalesce(sum({}), 0)"
 
 
 def row_count() -> Measure:
     """The number of facts."""
-    return Measure((), F.count("*"), _add_counts)
+    return Measure((), "count(*)", _ADD_COUNTS)
 
 
-def count_where(column: str, test: Callable[[Column], Column]) -> Measure:
-    """The number of facts whose `column` passes `test`."""
-    return Measure((column,), F.count_if(test(F.col(column))), _add_counts)
+def count_where(column: str, test: str) -> Measure:
+    """The number of facts whose `column` passes a test such as ``<= 3``."""
+    return Measure((column,), f"count_if({column} {test})", _ADD_COUNTS)
 
 
 def count_of(column: str, *values: str) -> Measure:
     """The number of facts whose `column` has one of `values`."""
-    return count_where(column, lambda value: value.isin(*values))
+    return count_where(column, f"IN ({', '.join(map(repr, values))})")
 
 
 def total(column: str) -> Measure:
     """The sum of `column`; null without any value."""
-    return Measure((column,), F.sum(column), F.sum)
+    return Measure((column,), f"sum({column})", "sum({})")
 
 
 def total_when(column: str, status_column: str, status: str) -> Measure:
     """The sum of `column` over the facts in one status."""
-    return Measure((column, status_column), F.sum(F.when(F.col(status_column) == status, F.col(column))), F.sum)
+    return Measure((column, status_column), f"sum({column}) FILTER (WHERE {status_column} = {status!r})", "sum({})")
 
 
 def greatest(column: str) -> Measure:
     """The greatest value of `column`."""
-    return Measure((column,), F.max(column), F.max, ignores_copies=True)
+    return Measure((column,), f"max({column})", "max({})", ignores_copies=True)
 
 
 def least(column: str) -> Measure:
     """The least value of `column`."""
-    return Measure((column,), F.min(column), F.min, ignores_copies=True)
+    return Measure((column,), f"min({column})", "min({})", ignores_copies=True)
 
 
 def first_row(*columns: str) -> Measure:
     """A struct of `columns` from the fact that comes first in their order."""
-    return Measure(columns, F.min(F.struct(*columns)), F.min, ignores_copies=True)
+    return Measure(columns, f"min(struct({', '.join(columns)}))", "min({})", ignores_copies=True)
+
+
+def distinct_sketch(column: str) -> Measure:
+    """A HyperLogLog sketch of the non-null values. Its 2^14 registers give a standard error of 0.8%."""
+    # The sketch would pass over an empty string, but not over its hash.
+    hashed = f"IF({column} IS NULL, NULL, xxhash64({column}))"
+    return Measure((column,), f"hll_sketch_agg({hashed}, 14)", "hll_union_agg({})", ignores_copies=True)
 
 
 def roll_up(star: Star, fact: str, cut: Slice, **measures: Measure) -> DataFrame:
@@ -116,10 +122,11 @@ def roll_up(star: Star, fact: str, cut: Slice, **measures: Measure) -> DataFrame
 
     columns = unique(keys, *(measure.reads for measure in measures.values()))
     rows = cut.filter(star.rows(fact, columns, all(measure.ignores_copies for measure in measures.values())), keys)
-    totals = rows.groupBy(*grouping(rows, 0)).agg(*[measure.partial.alias(name) for name, measure in measures.items()])
+    partials = [F.expr(f"{measure.partial} AS {name}") for name, measure in measures.items()]
+    totals = rows.groupBy(*grouping(rows, 0)).agg(*partials)
     for edges_done, edge in enumerate(edges, start=1):
         joined = totals.join(star.lookup(edge), edge.key, "left" if cut.keep_unmatched else edge.how)
-        combined = [measure.combine(name).alias(name) for name, measure in measures.items()]
+        combined = [F.expr(f"{measure.combine.format(name)} AS {name}") for name, measure in measures.items()]
         totals = cut.filter(joined, edge.attributes).groupBy(*grouping(joined, edges_done)).agg(*combined)
     return totals
 

@@ -18,6 +18,7 @@ from paymart.operators.measures import (
     Slice,
     count_of,
     count_where,
+    distinct_sketch,
     first_row,
     greatest,
     least,
@@ -33,9 +34,6 @@ from paymart.rules import FAILED_ATTEMPT_STATUSES, PAYOUT_SLA_DAYS
 
 LATENCY_PERCENTILES = {"p50_latency_ms": 50, "p95_latency_ms": 95, "p99_latency_ms": 99}
 
-# 2^14 registers give a distinct count a standard error of 0.8%.
-_SKETCH_BITS = 14
-
 
 def payment_success(star: Star, cut: Slice = EVERYTHING) -> DataFrame:
     """Transactions in any status, the successes, their rate, and the gross merchandise value and mean of them."""
@@ -124,19 +122,12 @@ def method_switching(star: Star, cut: Slice = EVERYTHING) -> DataFrame:
     return totals.withColumn("method_switch_rate_pct", percent("switched_methods", "intents_with_retries"))
 
 
-def customer_sketch() -> Measure:
-    """A HyperLogLog sketch of the customers of transactions."""
-    # The sketch would pass over an empty id, but not over its hash.
-    customer = F.when(F.isnotnull("customer_id"), F.xxhash64("customer_id"))
-    return Measure(("customer_id",), F.hll_sketch_agg(customer, _SKETCH_BITS), F.hll_union_agg)
-
-
 def distinct_customers(star: Star, cut: Slice = EVERYTHING, exact: bool = False) -> DataFrame:
     """The number of different paying customers: an estimate, or the exact count at the price of a shuffle."""
     if exact:
         per_customer = roll_up(star, TRANSACTIONS, cut.per("customer_id"), tries=row_count())
         return per_customer.groupBy(*cut.by).agg(F.count("customer_id").alias("distinct_customers"))
-    sketches = roll_up(star, TRANSACTIONS, cut, sketch=customer_sketch())
+    sketches = roll_up(star, TRANSACTIONS, cut, sketch=distinct_sketch("customer_id"))
     return sketches.select(*cut.by, F.hll_sketch_estimate("sketch").alias("distinct_customers"))
 
 
@@ -157,8 +148,8 @@ def payouts(star: Star, cut: Slice = EVERYTHING, sla_days: int = PAYOUT_SLA_DAYS
         cut.only("settlement_status", "SETTLED"),
         **money,
         total_settlements=row_count(),
-        dated=count_where("settlement_delay_days", F.isnotnull),
-        on_time=count_where("settlement_delay_days", lambda delay: delay <= sla_days),
+        dated=count_where("settlement_delay_days", "IS NOT NULL"),
+        on_time=count_where("settlement_delay_days", f"<= {sla_days:d}"),
         delay_days=total("settlement_delay_days"),
         max_delay_days=greatest("settlement_delay_days"),
     )

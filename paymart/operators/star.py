@@ -92,7 +92,7 @@ class Star(ABC):
 
     def rows(self, table: str, columns: Sequence[str], allow_copies: bool = False) -> DataFrame:
         """Some of the columns of `scan`, with one row per id, unless the caller can `allow_copies` of it."""
-        return self.scan(table).select(*columns)
+        return self.scan(table).selectExpr(*columns)
 
     def table(self, name: str) -> DataFrame:
         """A whole dimension or fact."""
@@ -110,7 +110,7 @@ class Star(ABC):
             probe = self.scan(fact) if edge.key in own else None
             how = "left" if keep_unmatched else edge.how
             selected = skew_join(selected, self.lookup(edge), [edge.key], how, row_id, probe)
-        return selected.select(*columns)
+        return selected.selectExpr(*columns)
 
     def route(self, fact: str, columns: Sequence[str]) -> tuple[list[str], list[Edge]]:
         """The fact's own columns and the edges, in joining order, that it takes to supply `columns`."""
@@ -187,10 +187,10 @@ class DerivedStar(Star):
         if table in self._shared:
             rows = self._shared[table]
         elif table == ATTEMPTS and not allow_copies:
-            rows = rows.select(*unique(["attempt_id"], columns)).distinct()
+            rows = rows.selectExpr(*unique(["attempt_id"], columns)).distinct()
         elif table == REFUNDS:
-            rows = latest(rows.select(*unique(["refund_id", "updated_at"], columns)), ["refund_id"], ["updated_at"])
-        return rows.select(*columns)
+            rows = latest(rows.selectExpr(*unique(["refund_id", "updated_at"], columns)), ["refund_id"], ["updated_at"])
+        return rows.selectExpr(*columns)
 
     @contextmanager
     def shared(self) -> Iterator[Self]:

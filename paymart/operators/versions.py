@@ -4,29 +4,27 @@ These are aggregations, not windows: each task reduces its own rows first, so a
 share of the table sends one row per task into the shuffle.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def _pick(
-    rows: DataFrame, key: Sequence[str], order: Sequence[str], extreme: Callable[[Column], Column], *extra: Column
-) -> DataFrame:
+def _pick(rows: DataFrame, key: Sequence[str], order: Sequence[str], extreme: str, *extra: Column) -> DataFrame:
     rest = [name for name in rows.columns if name not in (*key, *order)]
-    picked = rows.groupBy(*key).agg(extreme(F.struct(*order, *rest)).alias("_picked"), *extra)
+    picked = rows.groupBy(*key).agg(F.expr(f"{extreme}(struct({', '.join([*order, *rest])})) AS _picked"), *extra)
     added = picked.columns[len(key) + 1 :]
-    return picked.select(*[name if name in key else f"_picked.{name}" for name in rows.columns], *added)
+    return picked.selectExpr(*[name if name in key else f"_picked.{name}" for name in rows.columns], *added)
 
 
 def latest(rows: DataFrame, key: Sequence[str], order: Sequence[str], *extra: Column) -> DataFrame:
     """The last row of each key by `order`, with `extra` aggregates of the key. The other columns break ties."""
-    return _pick(rows, key, order, F.max, *extra)
+    return _pick(rows, key, order, "max", *extra)
 
 
 def earliest(rows: DataFrame, key: Sequence[str], order: Sequence[str], *extra: Column) -> DataFrame:
     """The first row of each key by `order`, with `extra` aggregates of the key. The other columns break ties."""
-    return _pick(rows, key, order, F.min, *extra)
+    return _pick(rows, key, order, "min", *extra)
 
 
 def all_but_earliest(rows: DataFrame, key: Sequence[str], time: str, row_id: str) -> DataFrame:

@@ -9,7 +9,7 @@ from paymart.operators import metrics
 from paymart.operators.dimensions import with_month
 from paymart.operators.facts import TRANSACTIONS
 from paymart.operators.frames import side_by_side, stack
-from paymart.operators.measures import Slice
+from paymart.operators.measures import Slice, distinct_sketch
 from paymart.operators.star import Star
 from paymart.rules import COUNTRY_CURRENCY
 
@@ -134,7 +134,7 @@ def distinct_customers_estimate(star: Star) -> DataFrame:
     months = (
         star.rows(TRANSACTIONS, ["transaction_date", "customer_id"])
         .groupBy(month_start("transaction_date").alias("month_start"))
-        .agg(F.count("*").alias("total_transactions"), metrics.customer_sketch().partial.alias("sketch"))
+        .agg(F.count("*").alias("total_transactions"), F.expr(distinct_sketch("customer_id").partial).alias("sketch"))
     )
     overall = months.agg(
         F.lit("ALL").alias("period"),
