@@ -1 +1 @@
-"""Batch jobs that write tables. Each can be run again after a failure without doubling a row."""
+"""Batch jobs. Those that write Parquet can be run again after a failure without doubling a row."""

@@ -14,7 +14,7 @@ from paymart.operators.skew import skew_join
 from paymart.operators.versions import absent_from, latest
 from paymart.schema import OPERATIONAL_TABLES, PAYMENT_TABLES, PAYMENT_TRANSACTIONS, Table, generations
 from paymart.session import map_concurrently, small_frame
-from paymart.sources import files
+from paymart.sources.jdbc import Database
 from paymart.sources.partitioned import PartitionedTable
 from paymart.sources.raw import RawZone, TableSource
 from paymart.sources.workspace import Materializer, checkpoint, scratch_tables
@@ -113,14 +113,18 @@ def _with_findings(
     return joined.withColumn("broken_rules", F.expr(rules)).select(*judged.columns)
 
 
-def insert_if_absent(store: RawZone, table: Table, incoming: DataFrame) -> DataFrame:
-    """Add the incoming rows whose key is not stored yet, each once, and return them. Stored rows never change."""
-    path = store.path(table.name)
-    stored = store.read(table) if files.exists(store.spark, path) else small_frame(store.spark, [], table.ddl)
+def insert_if_absent(store: RawZone | Database, table: Table, incoming: DataFrame) -> DataFrame:
+    """Add the incoming rows whose key is not stored yet, each once; stored rows never change.
+
+    It returns the table as it is afterwards, with `inserted` marking the rows that this call added.
+    """
+    is_first_load = not store.has(table)
+    stored = small_frame(store.spark, [], table.ddl) if is_first_load else store.read(table)
     new_rows = checkpoint(absent_from(stored, incoming.to(stored.schema), table.key))
-    if not new_rows.isEmpty():
-        new_rows.write.parquet(path, mode="append", compression="snappy")
-    return new_rows
+    if is_first_load or not new_rows.isEmpty():
+        store.append(table, new_rows)
+    marks = new_rows.selectExpr(*table.key, "true AS inserted")
+    return store.read(table).join(marks, table.key, "left").fillna(False, "inserted")
 
 
 def load_deliveries(

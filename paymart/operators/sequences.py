@@ -16,6 +16,9 @@ from pyspark.sql import functions as F
 
 from paymart.operators.skew import MAX_HOT_KEYS, hot_key_rows, rows_per_part
 
+# Enough for a slice to hold about a ten-thousandth of the rows, and few enough to go into a plan.
+MAX_CUT_POINTS = 10_000
+
 _TO_THE_MICROSECOND = {
     "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
@@ -66,8 +69,9 @@ class _CutPoints:
         spark, points, total = probe.sparkSession, probe.select(*self._columns), probe.count()
         sampled = []
         if total >= hot_key_rows(spark):
-            sample = points.sample(1 / rows_per_part(spark, total), seed=0)
-            sampled = sample.select(key, F.to_json(F.struct("*"), _TO_THE_MICROSECOND)).collect()
+            sample = points.sample(min(1 / rows_per_part(spark, total), MAX_CUT_POINTS / total), seed=0)
+            as_text = sample.select(key, F.to_json(F.struct("*"), _TO_THE_MICROSECOND).alias("_point"))
+            sampled = as_text.orderBy(F.xxhash64("_point")).take(MAX_CUT_POINTS)
         hot = {value for value, hits in Counter(value for value, _ in sampled).most_common(MAX_HOT_KEYS) if hits > 1}
         cuts = [point for value, point in sampled if value in hot]
 

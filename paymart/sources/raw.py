@@ -30,6 +30,10 @@ class RawZone:
         with_suffix = f"{self.folder}/{name}.parquet"
         return with_suffix if files.exists(self.spark, with_suffix) else f"{self.folder}/{name}"
 
+    def has(self, table: Table) -> bool:
+        """Whether the table has been written."""
+        return files.exists(self.spark, self.path(table.name))
+
     def read(self, table: Table) -> DataFrame:
         """Scan a table with its declared schema, so no job is spent on inferring one."""
         return self.spark.read.schema(table.ddl).parquet(self.path(table.name))
@@ -38,6 +42,10 @@ class RawZone:
         """Replace a table with `rows`."""
         save(rows, self.path(table.name))
 
+    def append(self, table: Table, rows: DataFrame) -> None:
+        """Add `rows` to a table as new files."""
+        rows.write.parquet(self.path(table.name), mode="append", compression="snappy")
+
 
 def save(rows: DataFrame, path: str) -> DataFrame:
     """Replace the table at `path` with `rows` as Snappy Parquet, and return it read back."""

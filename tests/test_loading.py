@@ -95,11 +95,10 @@ def test_lookups_gain_new_keys_once_and_keep_their_stored_rows(spark, tmp_path):
     insert_if_absent(store, schema.BANKS, frame(spark, schema.BANKS, [{"bank_id": "a", "bank_name": "Old"}]))
     offered = [("a", "Renamed"), ("A", "Upper"), ("b", "Twin 2"), ("b", "Twin 1")]
     batch = frame(spark, schema.BANKS, [{"bank_id": key, "bank_name": name} for key, name in offered])
-    assert insert_if_absent(store, schema.BANKS, batch).count() == 2
-    stored = store.read(schema.BANKS).select("bank_id", "bank_name")
-    assert sorted(tuples(stored)) == [("A", "Upper"), ("a", "Old"), ("b", "Twin 1")]
+    stored = insert_if_absent(store, schema.BANKS, batch).select("bank_id", "bank_name", "inserted")
+    assert sorted(tuples(stored)) == [("A", "Upper", True), ("a", "Old", False), ("b", "Twin 1", True)]
     files_before = data_files(tmp_path)
-    assert insert_if_absent(store, schema.BANKS, batch).isEmpty()
+    assert insert_if_absent(store, schema.BANKS, batch).where("inserted").isEmpty()
     assert data_files(tmp_path) == files_before
 
 

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from paymart import schema
 from paymart.jobs.extract import control_totals, fill_database, snapshot
+from paymart.jobs.load import insert_if_absent
 from paymart.plans.warehouse import raw_zone_profile
 from paymart.session import SPARK_ERRORS, small_frame
 from paymart.sources import files, workspace
@@ -13,7 +14,7 @@ from paymart.sources.jdbc import Database
 from paymart.sources.partitioned import PartitionedTable
 from paymart.sources.raw import RawZone
 from tests.support import bag, data_files, tuples
-from tests.tables import write_tables
+from tests.tables import frame, write_tables
 
 
 @pytest.fixture
@@ -38,6 +39,15 @@ def test_tables_come_back_from_a_database_exactly(harsh, database, awkward_dir,
     assert len(data_files(tmp_path / "raw" / "payment_transactions")) == 6
 
 
+def test_a_lookup_in_a_database_gains_only_new_keys(spark, database):
+    def banks(*keys: str):
+        return frame(spark, schema.BANKS, [{"bank_id": key} for key in keys])
+
+    insert_if_absent(database, schema.BANKS, banks("a"))
+    stored = insert_if_absent(database, schema.BANKS, banks("a", "b", "b"))
+    assert sorted(tuples(stored.select("bank_id", "inserted"))) == [("a", False), ("b", True)]
+
+
 def test_a_database_does_not_show_its_credentials(spark):
     # Made up for the test.
     assert "opensesame" not in repr(Database(spark, "jdbc:none:?password=opensesame", {"password": "opensesame"}))
