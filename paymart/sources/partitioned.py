@@ -12,7 +12,7 @@ from paymart.sources import files
 # The values of a table's partition columns, as text.
 Partition = tuple[str, ...]
 
-_SMALL_WRITE_BYTES = 16 * 2**20
+_SMALL_WRITE_BYTES = 4 * 2**20
 
 # The name that Spark gives the folder of null and empty values.
 _NO_VALUE = "__HIVE_DEFAULT_PARTITION__"
