@@ -209,7 +209,7 @@ def _parser() -> argparse.ArgumentParser:
     source = "a folder of operational tables, or a JDBC URL"
     star = "a warehouse folder, or a folder of operational tables"
 
-    commands.add_parser("list", help="List the ready-made plans.").set_defaults(action=None)
+    commands.add_parser("list", help="List the ready-made plans and the metrics.").set_defaults(action=None)
 
     sub = command(run)
     sub.add_argument("plan", choices=all_plans(), metavar="plan", help="a name from `paymart list`")
@@ -233,7 +233,7 @@ def _parser() -> argparse.ArgumentParser:
     sub.add_argument("--format", choices=["parquet", "csv"], default="parquet")
 
     sub = with_database(command(metric, folder=star))
-    sub.add_argument("name", choices=CATALOGUE, metavar="name", help=", ".join(CATALOGUE))
+    sub.add_argument("name", choices=CATALOGUE, metavar="name", help="a name from `paymart list`")
     sub.add_argument("--by", nargs="+", default=[], metavar="COLUMN")
     sub.add_argument("--where", nargs="+", default=[], metavar="COLUMN=VALUE[,VALUE]")
 
@@ -265,12 +265,17 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
+def _listing() -> str:
+    plans = [f"  {name}: {inspect.getdoc(plan)}" for name, plan in sorted(all_plans().items())]
+    metrics = [f"  {name}: {entry.meaning}" for name, entry in CATALOGUE.items()]
+    return "\n".join(["Plans, for `paymart run`:", *plans, "", "Metrics, for `paymart metric`:", *metrics])
+
+
 def main(argv: Sequence[str] | None = None) -> int:
     """Run one command and return the exit status."""
     args = _parser().parse_args(argv)
     if args.action is None:
-        for name, plan in sorted(all_plans().items()):
-            print(f"{name}: {inspect.getdoc(plan)}")
+        print(_listing())
         return 0
     logging.basicConfig(format="%(levelname)s %(message)s")
     logging.getLogger("paymart").setLevel(logging.INFO)

@@ -14,6 +14,7 @@ def spark():
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "4g",
         "spark.driver.extraJavaOptions": "-XX:+UseParallelGC",
+        "spark.sql.artifact.isolation.enabled": "false",
         "spark.sql.maxMetadataStringLength": "10000",
         "spark.ui.showConsoleProgress": "false",
     }

@@ -7,6 +7,7 @@ from functools import cache
 from pathlib import Path
 
 import duckdb
+import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
@@ -53,22 +54,24 @@ def table_rows(folder: str, table: str) -> list[dict]:
     return pq.read_table(f"{folder}/{table}.parquet").to_pylist()
 
 
-def tuples(frame: DataFrame) -> list[tuple]:
-    return list(zip(*(column.to_pylist() for column in frame.toArrow().columns), strict=True))
+def _collected(result: DataFrame | pa.Table) -> pa.Table:
+    return result if isinstance(result, pa.Table) else result.toArrow()
 
 
-def bag(frame: DataFrame) -> Counter:
-    return Counter(tuples(frame))
+def tuples(result: DataFrame | pa.Table) -> list[tuple]:
+    return list(zip(*(column.to_pylist() for column in _collected(result).columns), strict=True))
 
 
-def assert_matches_sql(frame: DataFrame, folder: str, statement: str) -> None:
-    """The same columns and rows; also the same order if the statement has one."""
-    answer = duck(folder).sql(statement)
-    assert frame.columns == answer.columns
-    if "\nORDER BY" in statement:
-        assert tuples(frame) == answer.fetchall()
-    else:
-        assert bag(frame) == Counter(answer.fetchall())
+def bag(result: DataFrame | pa.Table) -> Counter:
+    return Counter(tuples(result))
+
+
+def assert_matches_sql(result: DataFrame | pa.Table, folder: str, statement: str) -> None:
+    """The same columns, types and rows; also the same order if the statement has one."""
+    actual, expected = _collected(result), pa.table(duck(folder).sql(statement))
+    assert [(field.name, field.type) for field in actual.schema] == [(f.name, f.type) for f in expected.schema]
+    arranged = tuples if "\nORDER BY" in statement else bag
+    assert arranged(actual) == arranged(expected)
 
 
 def physical_plan(frame: DataFrame) -> str:

@@ -1,24 +1,31 @@
-"""Every plan whose result can be stated in SQL gives exactly that result."""
+"""Every plan whose result can be stated in SQL gives exactly that result.
+
+Each runs on the sample data, on empty tables, and on the awkward rows with hot keys split and nothing broadcast.
+"""
+
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
 from paymart.plans import all_plans, equivalent_sql
-from tests.support import assert_matches_sql
+from tests.support import HARSH_SETTINGS, assert_matches_sql, session_settings
 
 PLANS = all_plans()
 STATEMENTS = equivalent_sql()
 
 
-@pytest.mark.parametrize("name", STATEMENTS)
-def test_on_sample_data(spark, sample_dir, name):
-    assert_matches_sql(PLANS[name](spark, sample_dir), sample_dir, STATEMENTS[name])
-
-
-@pytest.mark.parametrize("name", STATEMENTS)
-def test_on_awkward_rows_with_hot_keys_split(harsh, awkward_dir, name):
-    assert_matches_sql(PLANS[name](harsh, awkward_dir), awkward_dir, STATEMENTS[name])
+@pytest.fixture(scope="module", params=["sample_dir", "awkward_dir", "empty_dir"])
+def outcomes(request, spark):
+    """A folder, and the finished run of each selected plan on it. The runs are small, so they go side by side."""
+    folder = request.getfixturevalue(request.param)
+    selected = [item.callspec.params for item in request.session.items if item.module is request.module]
+    names = [case["name"] for case in selected if case["outcomes"] == request.param]
+    settings = HARSH_SETTINGS if request.param == "awkward_dir" else {}
+    with session_settings(spark, settings), ThreadPoolExecutor(6) as pool:
+        return folder, {name: pool.submit(lambda plan: plan(spark, folder).toArrow(), PLANS[name]) for name in names}
 
 
 @pytest.mark.parametrize("name", STATEMENTS)
-def test_on_empty_tables(spark, empty_dir, name):
-    assert_matches_sql(PLANS[name](spark, empty_dir), empty_dir, STATEMENTS[name])
+def test_plan_gives_the_result_of_its_statement(outcomes, name):
+    folder, runs = outcomes
+    assert_matches_sql(runs[name].result(), folder, STATEMENTS[name])
