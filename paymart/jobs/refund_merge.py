@@ -7,6 +7,7 @@ from paymart import schema
 from paymart.functions.dates import month_start
 from paymart.operators.facts import FACT_COLUMNS, REFUNDS, timed_refunds
 from paymart.operators.frames import stack
+from paymart.operators.lookups import narrow_for_join
 from paymart.operators.skew import estimated_bytes
 from paymart.operators.versions import latest
 from paymart.session import small_frame
@@ -40,8 +41,9 @@ class RefundFact:
         leaves its old folder; if a run is cut off between the two folders, its replay finishes the move.
         """
         incoming = _as_fact(latest(delivery, ["refund_id"], ["updated_at"]), delivery_no)
+        stored = narrow_for_join(self._table.read().select("refund_id", "updated_at", *_FOLDERS), delivery, "refund_id")
         with workspace.scratch_tables(delivery.sparkSession) as write:
-            changes = write(self._changes(incoming))
+            changes = write(_changes(stored, incoming))
             touched = self._table.partitions_of(changes)
             if touched:
                 leaving = changes.where("leaves").select("refund_id", "updated_at")
@@ -50,16 +52,16 @@ class RefundFact:
                 self._table.replace(self._table.by_folder(merged, estimated_bytes(merged)), touched)
         return len(touched)
 
-    def _changes(self, incoming: DataFrame) -> DataFrame:
-        """The incoming rows that enter the table, and the version and folder of each stored row that `leaves` it."""
-        offered = incoming.selectExpr("refund_id", "updated_at AS offered_at")
-        stored = self._table.read().select("refund_id", "updated_at", *_FOLDERS).join(offered, "refund_id")
-        newest = stored.groupBy("refund_id").agg(F.max("updated_at").alias("stored_at"))
-        entering = incoming.join(newest, "refund_id", "left").where("stored_at IS NULL OR updated_at > stored_at")
-        leaving = stored.where("updated_at < offered_at")
-        return stack(
-            [
-                entering.drop("stored_at").withColumn("leaves", F.lit(False)),
-                leaving.drop("offered_at").withColumn("leaves", F.lit(True)),
-            ]
-        )
+
+def _changes(stored: DataFrame, incoming: DataFrame) -> DataFrame:
+    """The incoming rows that enter the table, and the version and folder of each stored row that `leaves` it."""
+    contested = stored.join(incoming.selectExpr("refund_id", "updated_at AS offered_at"), "refund_id")
+    newest = contested.groupBy("refund_id").agg(F.max("updated_at").alias("stored_at"))
+    entering = incoming.join(newest, "refund_id", "left").where("stored_at IS NULL OR updated_at > stored_at")
+    leaving = contested.where("updated_at < offered_at")
+    return stack(
+        [
+            entering.drop("stored_at").withColumn("leaves", F.lit(False)),
+            leaving.drop("offered_at").withColumn("leaves", F.lit(True)),
+        ]
+    )

@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 
 from paymart.functions.dates import wall_clock
 from paymart.operators.frames import stack
-from paymart.operators.skew import MAX_BROADCAST_KEYS, skew_join
+from paymart.operators.lookups import MAX_BROADCAST_KEYS
+from paymart.operators.skew import skew_join
 from paymart.schema import LOAD_TIME, OPERATIONAL_TABLES, PAYMENT_TABLES, Field, Table
 from paymart.session import small_frame
 from paymart.sources import workspace

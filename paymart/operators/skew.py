@@ -20,9 +20,6 @@ DEFAULT_HOT_KEY_ROWS = 50_000
 # Keys beyond the hottest thousand each hold under 0.1% of the rows, and are processed like any other.
 MAX_HOT_KEYS = 1_000
 
-# Some tens of megabytes of ids.
-MAX_BROADCAST_KEYS = 1_000_000
-
 _SAMPLED_ROWS_PER_HOT_KEY = 100
 _PARTS_PER_TASK = 4
 _BYTES_WORTH_A_TASK = 128 * 2**10
@@ -47,23 +44,6 @@ def spread(rows: DataFrame, *key: str) -> DataFrame:
     return rows.repartition(tasks, *key) if tasks > 1 and size < cores * _BYTES_PER_SPLIT else rows
 
 
-def having_keys(rows: DataFrame, keys: DataFrame, at_most: int) -> DataFrame:
-    """The rows that match one of `keys`, which the caller has counted to be `at_most` that many.
-
-    Few keys are broadcast, so that a large table is filtered where it lies and not shuffled.
-    """
-    return rows.join(_key_side(keys, at_most), keys.columns, "left_semi").select(*rows.columns)
-
-
-def without_keys(rows: DataFrame, keys: DataFrame, at_most: int) -> DataFrame:
-    """The rows that `having_keys` leaves out."""
-    return rows.join(_key_side(keys, at_most), keys.columns, "left_anti").select(*rows.columns)
-
-
-def _key_side(keys: DataFrame, at_most: int) -> DataFrame:
-    return F.broadcast(keys) if at_most <= MAX_BROADCAST_KEYS else keys.distinct()
-
-
 def hot_key_rows(spark: SparkSession) -> int:
     """The number of rows from which a key counts as hot."""
     return int(spark.conf.get(HOT_KEY_ROWS_SETTING, str(DEFAULT_HOT_KEY_ROWS)))

@@ -7,11 +7,12 @@ from dataclasses import dataclass, field
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import ArrayType, BinaryType, FloatType, StructField, StructType
 
 from paymart.functions.markdown import WHITE_SPACE
 from paymart.retrieval.matrices import to_column, to_packed_column
+from paymart.sources import files
 
 DIMENSION = 1_024
 TEXTS_PER_CALL = 20
@@ -20,6 +21,7 @@ TEXTS_PER_CALL = 20
 DOCUMENT_MODE = "document"
 QUERY_MODE = "query"
 
+_SIGNATURE = "encoder.json"
 _TOKEN = re.compile(f"[^{WHITE_SPACE}]+")
 _MAX_REMEMBERED_TOKENS = 500_000
 
@@ -36,6 +38,16 @@ class Encoder:
     dimension: int = DIMENSION
     texts_per_call: int = TEXTS_PER_CALL
 
+    def sign(self, spark: SparkSession, folder: str) -> None:
+        """Note in `folder` that its vectors are this encoder's."""
+        files.write_note(spark, f"{folder}/{_SIGNATURE}", {"name": self.name, "dimension": self.dimension})
+
+    def check_signature(self, spark: SparkSession, folder: str) -> None:
+        """Refuse a folder of another encoder's vectors, which would not be comparable with this one's."""
+        signed = files.read_note(spark, f"{folder}/{_SIGNATURE}")
+        if signed != {"name": self.name, "dimension": self.dimension}:
+            raise ValueError(f"{folder} was built with {signed['name']} in {signed['dimension']} dimensions")
+
     def encode_all(self, texts: Sequence[str], mode: str) -> np.ndarray:
         """Encode any number of whole texts, a few per call, and refuse vectors of the wrong size."""
         matrix = np.empty((len(texts), self.dimension), np.float32)

@@ -32,11 +32,14 @@ def retrieve(chunks: DataFrame, questions: DataFrame, encoder: Encoder, k: int =
 def index_chunks(chunks: DataFrame, path: str, encoder: Encoder) -> VectorIndex:
     """Index the encoded chunks. Hits name a chunk and its heading path; the texts stay in the store."""
     named = chunks.select(*CHUNK_KEY, "metadata.heading_path", "embedding")
-    return VectorIndex.build(named, path, CHUNK_KEY, encoder.dimension)
+    index = VectorIndex.build(named, path, CHUNK_KEY, encoder.dimension)
+    encoder.sign(index.spark, path)
+    return index
 
 
 def retrieve_from_index(index: VectorIndex, questions: DataFrame, encoder: Encoder, k: int = TOP_K) -> DataFrame:
     """`k` similar chunks for each question, from the index lists that are nearest to it."""
+    encoder.check_signature(index.spark, index.path)
     return index.search(encode_questions(questions, encoder), k).withColumnRenamed("query_id", "case_id")
 
 

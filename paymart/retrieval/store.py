@@ -4,7 +4,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paymart.operators.frames import stack
-from paymart.operators.skew import having_keys, spread, without_keys
+from paymart.operators.lookups import having_keys, without_keys
+from paymart.operators.skew import spread
 from paymart.retrieval.chunking import document_chunks
 from paymart.retrieval.encoders import DOCUMENT_MODE, Encoder, embed
 from paymart.sources import files, workspace
@@ -46,13 +47,13 @@ class VectorStore:
     """A folder with the encoded ``chunks``, and a fingerprint of each of the ``documents`` they came from.
 
     Both are divided into buckets by source, so a refresh rewrites only the buckets in which a document
-    changed. The store remembers its encoder and refuses another, whose vectors would not be comparable.
+    changed. The store remembers its encoder and refuses another.
     """
 
     def __init__(self, spark: SparkSession, path: str, encoder: Encoder):
         self.spark = spark
+        self.path = path
         self.encoder = encoder
-        self._encoder_note = f"{encoder.name} ({encoder.dimension} dimensions)"
         self._settings_path = f"{path}/store.json"
         self._chunks = PartitionedTable(spark, f"{path}/chunks", _CHUNKS, ["bucket"])
         self._documents = PartitionedTable(spark, f"{path}/documents", _FINGERPRINTS, ["bucket"])
@@ -63,7 +64,7 @@ class VectorStore:
 
     def read(self) -> DataFrame:
         """One row per chunk: id, source, chunk_no, chunks, metadata and embedding."""
-        self._checked_settings()
+        self.encoder.check_signature(self.spark, self.path)
         return self._chunks.read().drop("bucket")
 
     def build(self, documents: DataFrame, buckets: int | None = None) -> None:
@@ -74,7 +75,8 @@ class VectorStore:
             buckets = min(max(by_size, self.spark.sparkContext.defaultParallelism), _MAX_BUCKETS)
         self._chunks.replace(self._encode(_bucketed_chunks(documents, buckets), buckets))
         self._documents.replace(sized.withColumn("bucket", _bucket(buckets)).repartitionById(buckets, "bucket"))
-        files.write_note(self.spark, self._settings_path, {"buckets": buckets, "encoder": self._encoder_note})
+        self.encoder.sign(self.spark, self.path)
+        files.write_note(self.spark, self._settings_path, {"buckets": buckets})
 
     def refresh(self, documents: DataFrame) -> DataFrame:
         """Make the store match `documents`, encoding only what is new, and return each source's `document_state`.
@@ -82,7 +84,8 @@ class VectorStore:
         That is ``added``, ``changed``, ``removed`` or ``kept``. The fingerprints are written after the chunks,
         so a refresh that fails between the two finds the same changes again and repeats them.
         """
-        buckets = self._checked_settings()["buckets"]
+        self.encoder.check_signature(self.spark, self.path)
+        buckets = files.read_note(self.spark, self._settings_path)["buckets"]
         states = workspace.checkpoint(self._compare(documents).withColumn("bucket", _bucket(buckets)))
         outdated = states.where("document_state <> 'kept'")
         changes_by_bucket = dict(outdated.groupBy("bucket").count().collect())
@@ -95,12 +98,6 @@ class VectorStore:
             self._documents.replace(current.repartitionById(buckets, "bucket"), touched)
         return states.select("source", "document_state")
 
-    def _checked_settings(self) -> dict:
-        settings = files.read_note(self.spark, self._settings_path)
-        if settings["encoder"] != self._encoder_note:
-            raise ValueError(f"the store was built with {settings['encoder']}, not with {self._encoder_note}")
-        return settings
-
     def _compare(self, documents: DataFrame) -> DataFrame:
         stored = self._documents.read().selectExpr("source", "fingerprint AS stored")
         state = (

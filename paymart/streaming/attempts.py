@@ -13,7 +13,8 @@ from paymart import schema
 from paymart.functions.dates import hour_start, month_start
 from paymart.functions.numbers import percent, whole_mean
 from paymart.operators.facts import ATTEMPTS, FACT_COLUMNS, INHERITED_BY_ATTEMPTS, timed_attempts
-from paymart.operators.skew import MAX_BROADCAST_KEYS, estimated_bytes, fits_broadcast, having_keys, skew_join
+from paymart.operators.lookups import narrow_for_join
+from paymart.operators.skew import estimated_bytes, skew_join
 from paymart.session import small_frame
 from paymart.sources.partitioned import PartitionedTable
 from paymart.sources.raw import TableSource
@@ -22,13 +23,11 @@ from paymart.streaming.changelog import ChangeLog
 
 
 class _AttemptBatch:
-    """A batch of attempts with its size and the days that it touches."""
+    """A batch of attempts and the days that it touches."""
 
     def __init__(self, batch: DataFrame):
         self.rows = _with_days(batch)
-        rows_by_day: dict[date, int] = dict(self.rows.groupBy("attempt_date").count().collect())
-        self.days = list(rows_by_day)
-        self.row_count = sum(rows_by_day.values())
+        self.days: list[date] = [day for (day,) in self.rows.select("attempt_date").distinct().collect()]
 
     def on_same_days(self, table: PartitionedTable) -> DataFrame:
         """The rows stored for the batch's days, from a table whose last partition column is the month."""
@@ -38,14 +37,9 @@ class _AttemptBatch:
 
     def not_among(self, stored: DataFrame) -> DataFrame:
         """One row for each attempt that `stored` does not have yet."""
-        known = self.narrow(stored.select("attempt_id"), "attempt_id").distinct()
+        known = narrow_for_join(stored.select("attempt_id"), self.rows, "attempt_id").distinct()
         return self.rows.dropDuplicates(["attempt_id"]).join(known, "attempt_id", "left_anti")
 
-    def narrow(self, table: DataFrame, key: str) -> DataFrame:
-        """For a small batch, keep only the rows of a large table that it can join with, before they are shuffled."""
-        worth_it = self.row_count <= MAX_BROADCAST_KEYS and not fits_broadcast(table)
-        return having_keys(table, self.rows.select(key), self.row_count) if worth_it else table
-
 
 def _with_days(attempts: DataFrame) -> DataFrame:
     return timed_attempts(attempts.drop("created_at")).withColumn("attempt_month", month_start("attempt_date"))
@@ -69,10 +63,10 @@ class AttemptFactStream(StreamJob):
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
         attempts = _AttemptBatch(batch)
-        if not attempts.row_count:
+        if not attempts.days:
             return
         new = attempts.not_among(attempts.on_same_days(self._fact))
-        parents = attempts.narrow(self._transactions(), "transaction_id")
+        parents = narrow_for_join(self._transactions(), batch, "transaction_id")
         facts = skew_join(new, parents, ["transaction_id"], "left", "attempt_id", probe=batch)
         self._fact.append(self._fact.by_folder(facts, estimated_bytes(batch)))
 
@@ -110,7 +104,7 @@ class GatewayHealthStream(StreamJob):
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
         attempts = _AttemptBatch(batch)
-        if not attempts.row_count:
+        if not attempts.days:
             return
         # Only earlier batches count as seen, so a repeated batch arrives at the same figures.
         new = attempts.not_among(attempts.on_same_days(self._seen).where(F.col("batch_id") < batch_id))

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from paymart import schema
 from paymart.functions.numbers import AMOUNT, MONEY_TOTAL
 from paymart.operators.frames import stack
-from paymart.operators.skew import having_keys
+from paymart.operators.lookups import narrow_for_join
 from paymart.operators.versions import latest
 from paymart.streaming.base import StreamJob
 from paymart.streaming.changelog import ChangeLog
@@ -36,7 +36,7 @@ class RefundTotalsStream(StreamJob):
         return arrivals.select("refund_id", "updated_at", state.alias("state"))
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        known = self._refunds.read(batch_id, lambda rows: having_keys(rows, batch.select("refund_id"), batch.count()))
+        known = self._refunds.read(batch_id, lambda rows: narrow_for_join(rows, batch, "refund_id"))
         moves = (
             latest(batch, ["refund_id"], ["updated_at"])
             .join(known.selectExpr("refund_id", "updated_at AS known_at", "state AS old_state"), "refund_id", "left")

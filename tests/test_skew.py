@@ -1,15 +1,18 @@
 """Hot keys are split over tasks, and splitting them changes no result."""
 
 import random
+import re
 
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from paymart.operators.lookups import having_keys, narrow_for_join, without_keys
 from paymart.operators.percentiles import exact_percentiles
 from paymart.operators.sequences import with_earlier_count, with_previous
-from paymart.operators.skew import HotKeys, having_keys, skew_join, without_keys
+from paymart.operators.skew import HotKeys, skew_join
 from paymart.session import small_frame
+from paymart.sources.raw import save
 from tests.support import bag, physical_plan, session_settings, tuples
 
 
@@ -56,6 +59,15 @@ def test_keys_are_broadcast_only_within_their_bound(facts, lookup):
     assert bag(having_keys(facts, keys, 10**9)) + bag(without_keys(facts, keys, 800)) == bag(facts)
 
 
+@pytest.mark.parametrize("recent", [0, 20, 300])
+def test_narrowing_keeps_the_keys_of_a_batch_and_pushes_them_into_the_scan(harsh, tmp_path, recent):
+    table = save(harsh.range(1_000).selectExpr("format_string('T%04d', id) AS key"), str(tmp_path / "table"))
+    batch = table.where(f"key = 'T0001' OR key > 'T{999 - recent:04d}'")
+    narrowed = narrow_for_join(table, batch.union(batch), "key")
+    assert bag(narrowed) == bag(batch)
+    assert re.search(r"PushedFilters: [^\n]*T0001", physical_plan(narrowed).partition("BroadcastExchange")[0])
+
+
 @pytest.mark.parametrize("microseconds", ["0", "id % 7", "-id"])
 def test_looking_back_equals_a_plain_window_however_the_times_tie(facts, microseconds):
     moment = f"TIMESTAMP_NTZ '2025-03-09 02:30:00' + make_dt_interval(0, 0, 0, ({microseconds}) * 0.000001) AS moment"

@@ -3,7 +3,7 @@ from pyspark import TaskContext
 
 from paymart.plans.retrieval import knowledge_base_build
 from paymart.retrieval.encoders import Encoder, token_count_encoder
-from paymart.retrieval.questions import accuracy, retrieve
+from paymart.retrieval.questions import accuracy, index_chunks, retrieve, retrieve_from_index
 from paymart.retrieval.store import VectorStore
 from paymart.schema import KNOWLEDGE_DOCS, RETRIEVAL_CASES
 from paymart.session import SPARK_ERRORS, small_frame
@@ -103,6 +103,16 @@ def test_a_task_that_is_lost_half_way_neither_loses_nor_doubles_a_chunk(harsh, t
     assert sorted(tuples(store.read().select("chunk_no", "embedding"))) == [(n, [1]) for n in range(1, 121)]
 
 
+def test_an_index_over_a_store_answers_with_that_encoder_only(spark, tmp_path):
+    store = VectorStore(spark, str(tmp_path / "store"), token_count_encoder())
+    store.build(frame(spark, KNOWLEDGE_DOCS, [document("a", "fees", "tax", "refunds", "payouts")]), buckets=1)
+    index = index_chunks(store.read(), str(tmp_path / "index"), store.encoder)
+    question = frame(spark, RETRIEVAL_CASES, [{"question": "TAX"}])
+    assert tuples(retrieve_from_index(index, question, store.encoder, k=1)) == [(1, 1, "a", 2, "tax", 1.0)]
+    with pytest.raises(ValueError, match="was built with token-counts"):
+        retrieve_from_index(index, question, constant_encoder(1))
+
+
 def test_case_and_spacing_do_not_change_a_vector():
     vectors = token_count_encoder().encode_all(["Größe fee", " größe\xa0\n FEE ", "größe fee,"], "query")
     assert (vectors[0] == vectors[1]).all()

@@ -1,3 +1,4 @@
+import shutil
 import uuid
 from collections import Counter
 from datetime import timedelta
@@ -144,6 +145,17 @@ def test_refund_deliveries_in_any_order_end_as_a_full_rebuild(harsh, awkward_dir
     assert_matches_sql(fact.read().drop("updated_at", "delivery_no"), awkward_dir, SQL["fact_refunds"])
 
 
+def test_a_replay_finishes_a_move_that_was_cut_off(spark, tmp_path):
+    fact = RefundFact(spark, str(tmp_path / "fact"))
+    corrected = frame(spark, schema.REFUNDS, [{"currency": "USD", "updated_at": NOON + timedelta(days=1)}])
+    fact.merge(frame(spark, schema.REFUNDS, [{"currency": "EUR"}]), 1)
+    RefundFact(spark, str(tmp_path / "new folder only")).merge(corrected, 2)
+    shutil.copytree(tmp_path / "new folder only", tmp_path / "fact", dirs_exist_ok=True)
+    assert fact.read().count() == 2
+    fact.merge(corrected, 2)
+    assert tuples(fact.read().select("currency", "delivery_no")) == [("USD", 2)]
+
+
 def test_a_refund_that_changes_currency_leaves_its_folder_and_spares_the_others(spark, tmp_path):
     fact = RefundFact(spark, str(tmp_path))
     fact.merge(frame(spark, schema.REFUNDS, [{"currency": "EUR"}, {"refund_id": "y", "currency": "JPY"}]), 1)
