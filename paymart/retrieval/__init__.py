@@ -1,9 +1,9 @@
 """The knowledge base: chunking documents, encoding them, and finding the chunks that answer a question."""
 
-import sys
-
 from pyspark import cloudpickle
 
-# This is the only package whose code runs in Python workers. Sending that code along with each task spares
-# installing the library on the executors.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+import paymart
+
+# Only retrieval runs code in Python workers. Sending what it uses along with each task spares installing the
+# library on the executors.
+cloudpickle.register_pickle_by_value(paymart)

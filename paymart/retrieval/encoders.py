@@ -38,16 +38,6 @@ class Encoder:
     dimension: int = DIMENSION
     texts_per_call: int = TEXTS_PER_CALL
 
-    def sign(self, spark: SparkSession, folder: str) -> None:
-        """Note in `folder` that its vectors are this encoder's."""
-        files.write_note(spark, f"{folder}/{_SIGNATURE}", {"name": self.name, "dimension": self.dimension})
-
-    def check_signature(self, spark: SparkSession, folder: str) -> None:
-        """Refuse a folder of another encoder's vectors, which would not be comparable with this one's."""
-        signed = files.read_note(spark, f"{folder}/{_SIGNATURE}")
-        if signed != {"name": self.name, "dimension": self.dimension}:
-            raise ValueError(f"{folder} was built with {signed['name']} in {signed['dimension']} dimensions")
-
     def encode_all(self, texts: Sequence[str], mode: str) -> np.ndarray:
         """Encode any number of whole texts, a few per call, and refuse vectors of the wrong size."""
         matrix = np.empty((len(texts), self.dimension), np.float32)
@@ -62,6 +52,18 @@ class Encoder:
         return matrix
 
 
+def sign(spark: SparkSession, folder: str, encoder: Encoder) -> None:
+    """Note in `folder` which encoder its vectors come from."""
+    files.write_note(spark, f"{folder}/{_SIGNATURE}", {"name": encoder.name, "dimension": encoder.dimension})
+
+
+def check_signature(spark: SparkSession, folder: str, encoder: Encoder) -> None:
+    """Refuse a folder of another encoder's vectors, which would not be comparable with this one's."""
+    signed = files.read_note(spark, f"{folder}/{_SIGNATURE}")
+    if (signed["name"], signed["dimension"]) != (encoder.name, encoder.dimension):
+        raise ValueError(f"{folder} was built with {signed['name']} in {signed['dimension']} dimensions")
+
+
 def embed(rows: DataFrame, text_column: str, encoder: Encoder, mode: str, packed: bool = False) -> DataFrame:
     """Add the `embedding` of a text column: an array of floats or, if it is only to be searched, `packed`.
 

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from paymart.operators.frames import with_totals
-from paymart.retrieval.encoders import QUERY_MODE, Encoder, embed
+from paymart.retrieval.encoders import QUERY_MODE, Encoder, check_signature, embed, sign
 from paymart.retrieval.index import VectorIndex
 from paymart.retrieval.search import TOP_K, nearest
 from paymart.retrieval.store import CHUNK_KEY
@@ -33,13 +33,13 @@ def index_chunks(chunks: DataFrame, path: str, encoder: Encoder) -> VectorIndex:
     """Index the encoded chunks. Hits name a chunk and its heading path; the texts stay in the store."""
     named = chunks.select(*CHUNK_KEY, "metadata.heading_path", "embedding")
     index = VectorIndex.build(named, path, CHUNK_KEY, encoder.dimension)
-    encoder.sign(index.spark, path)
+    sign(index.spark, path, encoder)
     return index
 
 
 def retrieve_from_index(index: VectorIndex, questions: DataFrame, encoder: Encoder, k: int = TOP_K) -> DataFrame:
     """`k` similar chunks for each question, from the index lists that are nearest to it."""
-    encoder.check_signature(index.spark, index.path)
+    check_signature(index.spark, index.path, encoder)
     return index.search(encode_questions(questions, encoder), k).withColumnRenamed("query_id", "case_id")
 
 

@@ -7,7 +7,7 @@ from paymart.operators.frames import stack
 from paymart.operators.lookups import having_keys, without_keys
 from paymart.operators.skew import spread
 from paymart.retrieval.chunking import document_chunks
-from paymart.retrieval.encoders import DOCUMENT_MODE, Encoder, embed
+from paymart.retrieval.encoders import DOCUMENT_MODE, Encoder, check_signature, embed, sign
 from paymart.sources import files, workspace
 from paymart.sources.partitioned import PartitionedTable
 
@@ -64,7 +64,7 @@ class VectorStore:
 
     def read(self) -> DataFrame:
         """One row per chunk: id, source, chunk_no, chunks, metadata and embedding."""
-        self.encoder.check_signature(self.spark, self.path)
+        check_signature(self.spark, self.path, self.encoder)
         return self._chunks.read().drop("bucket")
 
     def build(self, documents: DataFrame, buckets: int | None = None) -> None:
@@ -75,7 +75,7 @@ class VectorStore:
             buckets = min(max(by_size, self.spark.sparkContext.defaultParallelism), _MAX_BUCKETS)
         self._chunks.replace(self._encode(_bucketed_chunks(documents, buckets), buckets))
         self._documents.replace(sized.withColumn("bucket", _bucket(buckets)).repartitionById(buckets, "bucket"))
-        self.encoder.sign(self.spark, self.path)
+        sign(self.spark, self.path, self.encoder)
         files.write_note(self.spark, self._settings_path, {"buckets": buckets})
 
     def refresh(self, documents: DataFrame) -> DataFrame:
@@ -84,7 +84,7 @@ class VectorStore:
         That is ``added``, ``changed``, ``removed`` or ``kept``. The fingerprints are written after the chunks,
         so a refresh that fails between the two finds the same changes again and repeats them.
         """
-        self.encoder.check_signature(self.spark, self.path)
+        check_signature(self.spark, self.path, self.encoder)
         buckets = files.read_note(self.spark, self._settings_path)["buckets"]
         states = workspace.checkpoint(self._compare(documents).withColumn("bucket", _bucket(buckets)))
         outdated = states.where("document_state <> 'kept'")

@@ -1,3 +1,4 @@
+import contextlib
 import os
 from pathlib import Path
 
@@ -9,7 +10,8 @@ from tests.support import HARSH_SETTINGS, session_settings
 
 
 @pytest.fixture(scope="session")
-def spark():
+def spark(tmp_path_factory):
+    """As on a cluster, a task that fails is tried again, and the workers start where they cannot import the library."""
     settings = {
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "4g",
@@ -18,8 +20,8 @@ def spark():
         "spark.sql.maxMetadataStringLength": "10000",
         "spark.ui.showConsoleProgress": "false",
     }
-    # A task that fails is tried once more, as it would be on a cluster.
-    session = build_session("local[*, 2]", settings)
+    with contextlib.chdir(tmp_path_factory.mktemp("spark")):
+        session = build_session("local[*, 2]", settings)
     session.sparkContext.setLogLevel("OFF")
     return session
 
