@@ -5,7 +5,7 @@ import inspect
 import logging
 import os
 import sys
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import date
 from decimal import Decimal
 
@@ -52,11 +52,40 @@ _STREAMS = {
     "refund-totals": RefundTotalsStream,
 }
 
+# How a plan's parameter of each type is read from the command line.
+_PARSERS = {
+    str: str,
+    str | None: str,
+    int: int,
+    float: float,
+    Decimal: Decimal,
+    date: date.fromisoformat,
+    bool: lambda text: text.lower() == "true",
+    Sequence[str]: lambda text: text.split(","),
+    Sequence[float]: lambda text: [float(number) for number in text.split(",")],
+    tuple[date, date]: lambda text: tuple(map(date.fromisoformat, text.split(","))),
+}
+
 
 class JobFailed(Exception):
     """A command did not do its job. The message gives the reason."""
 
 
+def _assignments(texts: Sequence[str]) -> dict[str, str]:
+    if malformed := [text for text in texts if "=" not in text]:
+        raise JobFailed(f"expected NAME=VALUE, not {malformed[0]}")
+    return dict(text.split("=", 1) for text in texts)
+
+
+def _plan_arguments(plan: Callable[..., DataFrame], assignments: Sequence[str]) -> dict[str, object]:
+    optional = list(inspect.signature(plan).parameters.values())[2:]
+    parsers = {option.name: _PARSERS[option.annotation] for option in optional if option.annotation in _PARSERS}
+    given = _assignments(assignments)
+    if unknown := given.keys() - parsers.keys():
+        raise JobFailed(f"{plan.__name__} takes {', '.join(parsers) or 'no settings'}, not {', '.join(unknown)}")
+    return {name: parsers[name](text) for name, text in given.items()}
+
+
 def _source(spark: SparkSession, location: str) -> TableSource:
     if not location.startswith("jdbc:"):
         return RawZone(spark, location)
@@ -80,7 +109,8 @@ def _encoder(spark: SparkSession, args: argparse.Namespace) -> Encoder:
 
 def run(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Run a ready-made plan on a folder of tables."""
-    result = all_plans()[args.plan](spark, args.folder)
+    plan = all_plans()[args.plan]
+    result = plan(spark, args.folder, **_plan_arguments(plan, args.set))
     return save(result, f"{args.save}/{args.plan}") if args.save else result
 
 
@@ -122,7 +152,7 @@ def sql(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 def metric(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Compute a metric of the catalogue for any slice."""
-    where = {name: values.split(",") for name, _, values in (condition.partition("=") for condition in args.where)}
+    where = {name: values.split(",") for name, values in _assignments(args.where).items()}
     return compute_metric(_star(spark, args), args.name, args.by, where)
 
 
@@ -165,7 +195,7 @@ def learn_encoder(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def index(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Build a vector store from a folder of Markdown files, or bring it up to date."""
-    documents = read_documents(spark, args.documents, dict(label.rsplit("=", 1) for label in args.types))
+    documents = read_documents(spark, args.documents, _assignments(args.types))
     store = VectorStore(spark, args.store, _encoder(spark, args))
     if store.exists():
         return store.refresh(documents).groupBy("document_state").count()
@@ -214,6 +244,7 @@ def _parser() -> argparse.ArgumentParser:
     sub = command(run)
     sub.add_argument("plan", choices=all_plans(), metavar="plan", help="a name from `paymart list`")
     sub.add_argument("folder", help="a folder of operational tables")
+    sub.add_argument("--set", nargs="+", default=[], metavar="NAME=VALUE", help="the plan's parameters, such as n=3")
     sub.add_argument("--save", help="a folder in which to save the whole result under the plan's name")
 
     sub = command(extract, source=source, output="the raw zone")

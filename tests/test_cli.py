@@ -28,6 +28,12 @@ def test_plans_are_listed_and_run(call, source, tmp_path):
     assert "|EUR|1|100.00|100.00|" in call("run", "gmv_by_currency", source, "--save", tmp_path / "gmv")
 
 
+def test_a_plan_takes_its_parameters(call, source):
+    assert "|UPI|2|1|50.0|100.00|" in call("run", "method_comparison", source, "--set", "country=x", "names=UPI,WALLET")
+    assert "|Weekday|2|" in call("run", "weekend_success_rate", source, "--set", "calendar=2024-07-10,2024-07-10")
+    assert "takesn,notsize" in call("run", "worst_merchants", source, "--set", "size=3", status=1)
+
+
 def test_a_warehouse_is_refreshed_and_then_queried_under_another_catalog(call, source, tmp_path):
     warehouse, fresh_catalog = tmp_path / "warehouse", ("--database", "command_line_reader")
     assert "succeeded" in call("refresh", source, warehouse, "--database", "command_line_writer")

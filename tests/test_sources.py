@@ -1,4 +1,5 @@
 import uuid
+from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
@@ -107,6 +108,12 @@ def test_work_folders_are_distinct_and_lie_in_the_shared_folder(spark):
     assert shared in spark.sparkContext.getCheckpointDir()
 
 
+def test_a_cluster_without_a_shared_folder_is_refused():
+    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+    with pytest.raises(ValueError, match="spark.checkpoint.dir"):
+        workspace.shared_folder(SimpleNamespace(sparkContext=context, conf={}))
+
+
 def test_scratch_tables_go_at_the_end_of_their_block_and_nothing_else_does(spark):
     lasting = workspace.written(spark.range(3))
     with workspace.scratch_tables(spark) as write:
