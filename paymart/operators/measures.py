@@ -21,21 +21,26 @@ class Slice:
     by: Sequence[str] = ()
     where: Mapping[str, object] = field(default_factory=dict)
     keep_unmatched: bool = False
+    _also: tuple[tuple[str, object], ...] = ()
+
+    @property
+    def columns(self) -> list[str]:
+        """The names that the slice groups by or tests."""
+        return unique(self.by, self.where, dict(self._also))
 
     def per(self, *columns: str) -> Self:
         """The same facts, grouped more finely."""
         return replace(self, by=unique(self.by, columns))
 
     def only(self, column: str, *values: object) -> Self:
-        """The same grouping, of those facts whose `column` has one of `values`."""
-        kept = [value for value in values if column not in self.where or value in _listed(self.where[column])]
-        return replace(self, where={**self.where, column: kept})
+        """The same grouping, of those of its facts whose `column` has one of `values`."""
+        return replace(self, _also=(*self._also, (column, values)))
 
     def filter(self, rows: DataFrame, columns: Sequence[str]) -> DataFrame:
         """Apply the conditions that concern `columns`."""
-        for name in columns:
-            if name in self.where:
-                rows = rows.where(F.col(name).isin(_listed(self.where[name])))
+        for name, wanted in (*self.where.items(), *self._also):
+            if name in columns:
+                rows = rows.where(F.col(name).isin(_listed(wanted)))
         return rows
 
 
@@ -114,7 +119,7 @@ def roll_up(star: Star, fact: str, cut: Slice, **measures: Measure) -> DataFrame
     The facts are aggregated by their foreign keys before any dimension is joined, and again after each
     join. A join therefore meets a hot merchant or transaction as a few partial results, not as its rows.
     """
-    keys, edges = star.route(fact, [*cut.by, *cut.where])
+    keys, edges = star.route(fact, cut.columns)
 
     def grouping(rows: DataFrame, edges_done: int) -> list[str]:
         wanted = unique(cut.by, (edge.key for edge in edges[edges_done:]))
@@ -133,5 +138,5 @@ def roll_up(star: Star, fact: str, cut: Slice, **measures: Measure) -> DataFrame
 
 def sliced_rows(star: Star, fact: str, cut: Slice, *columns: str) -> DataFrame:
     """The facts of a slice with its grouping columns and `columns`, for aggregates that need every row."""
-    rows = star.select(fact, unique(cut.by, columns, cut.where), cut.keep_unmatched)
+    rows = star.select(fact, unique(cut.columns, columns), cut.keep_unmatched)
     return cut.filter(rows, rows.columns).select(*unique(cut.by, columns))

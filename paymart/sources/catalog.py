@@ -50,7 +50,11 @@ def register_table(spark: SparkSession, database: str, name: str, path: str) ->
     table = quoted(database, name)
     partition_by = ", ".join(map(quoted, layout["partition_by"]))
     partitioning = f"PARTITIONED BY ({partition_by})" if partition_by else ""
-    spark.sql(f"DROP TABLE IF EXISTS {table}")
+    if spark.catalog.tableExists(table):
+        # Dropping an external table forgets only its entry. Dropping a managed one would delete someone's files.
+        if spark.catalog.getTable(table).tableType != "EXTERNAL":
+            raise ValueError(f"{table} exists and is not an external table")
+        spark.sql(f"DROP TABLE {table}")
     spark.sql(f"CREATE TABLE {table} ({layout['columns']}) USING parquet {partitioning} LOCATION {_string(path)}")
     if partition_by:
         spark.catalog.recoverPartitions(table)

@@ -33,7 +33,8 @@ class _AttemptBatch:
         """The rows stored for the batch's days, from a table whose last partition column is the month."""
         months = {day.replace(day=1).isoformat() for day in self.days}
         stored = table.read({partition for partition in table.partitions() if partition[-1] in months})
-        return stored.where(f"attempt_date IN ({', '.join(f"DATE '{day}'" for day in self.days)})")
+        listed = ", ".join(f"DATE '{day}'" for day in self.days)
+        return stored.where(f"attempt_date IN ({listed})")
 
     def not_among(self, stored: DataFrame) -> DataFrame:
         """One row for each attempt that `stored` does not have yet."""
@@ -57,8 +58,8 @@ class AttemptFactStream(StreamJob):
     def __init__(self, spark: SparkSession, folder: str, source: TableSource):
         super().__init__(spark, folder)
         self._source = source
-        sample = _with_days(small_frame(spark, [], self.table.ddl)).join(self._transactions(), "transaction_id")
-        layout = sample.select(*FACT_COLUMNS[ATTEMPTS], "attempt_month").schema
+        no_rows = _with_days(small_frame(spark, [], self.table.ddl)).join(self._transactions(), "transaction_id")
+        layout = no_rows.select(*FACT_COLUMNS[ATTEMPTS], "attempt_month").schema
         self._fact = PartitionedTable(spark, f"{folder}/{ATTEMPTS}", layout, ["currency", "attempt_month"])
 
     def store(self, batch: DataFrame, batch_id: int) -> None:

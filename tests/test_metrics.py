@@ -54,6 +54,11 @@ def test_a_filter_that_contradicts_a_metric_leaves_nothing(spark, awkward_dir):
     assert compute_metric(star_of(spark, awkward_dir), "gmv", where={"transaction_status": "FAILED"}).isEmpty()
 
 
+def test_a_filter_given_as_text_narrows_a_metric_that_tests_the_same_column(spark, awkward_dir):
+    split = compute_metric(star_of(spark, awkward_dir), "retryable_failure_split", where={"is_retryable": "true"})
+    assert tuples(split.drop("failure_count")) == [(True, 100)]
+
+
 def test_unknown_names_are_refused(spark, awkward_dir):
     star = star_of(spark, awkward_dir)
     with pytest.raises(ValueError, match="no metric is called"):

@@ -17,6 +17,7 @@ from paymart.operators import joins
 from paymart.operators.star import STAR_TABLES, star_of
 from paymart.plans import equivalent_sql
 from paymart.reports import merchants, platform
+from paymart.sources.catalog import create_database
 from paymart.sources.raw import RawZone
 from tests.support import assert_matches_sql, bag, data_files, physical_plan, tuples
 from tests.tables import NOON, frame, transaction, write_tables
@@ -61,6 +62,15 @@ def test_a_rebuild_leaves_no_old_rows_or_folders(spark, tmp_path):
     assert [folder.name for folder in Path(warehouse.path("fact_transactions")).glob("currency=*")] == ["currency=JPY"]
 
 
+def test_a_managed_table_of_the_same_name_is_left_alone(spark, built, tmp_path):
+    other = Warehouse(spark, built.folder, f"{built.database}_managed")
+    create_database(spark, other.database, str(tmp_path))
+    spark.range(3).write.saveAsTable(f"{other.database}.dim_bank")
+    with pytest.raises(ValueError, match="not an external table"):
+        other.register(["dim_bank"])
+    assert spark.table(f"{other.database}.dim_bank").count() == 3
+
+
 def test_verification_saves_its_reports(spark, built, tmp_path):
     verify_warehouse(built.star, str(tmp_path))
     assert len(list(tmp_path.iterdir())) == 5
