@@ -42,9 +42,12 @@ class Warehouse:
 
     def open(self) -> CuratedStar:
         """Register the written tables that the catalog lacks, as in a session whose catalog does not last."""
-        written = [table for table in STAR_TABLES if catalog.is_written(self.spark, self.path(table))]
-        known = self.spark.catalog.tableExists
-        self.register([table for table in written if not known(catalog.quoted(self.database, table))])
+        registered = {table: catalog.registered_path(self.spark, self.database, table) for table in STAR_TABLES}
+        for table, path in registered.items():
+            if path not in (None, files.qualified(self.spark, self.path(table))):
+                raise ValueError(f"{self.database}.{table} belongs to another warehouse, at {path}")
+        lacking = [table for table, path in registered.items() if path is None]
+        self.register([table for table in lacking if catalog.is_written(self.spark, self.path(table))])
         return self.star
 
     def build(self, source: Star) -> dict[str, int]:

@@ -1,5 +1,6 @@
 """Curated tables: writing them and registering them for SQL use."""
 
+import json
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,8 +16,9 @@ def quoted(*names: str) -> str:
     return ".".join("`" + name.replace("`", "``") + "`" for name in names)
 
 
-def _string(text: str) -> str:
-    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+def _location_clause(spark: SparkSession, path: str) -> str:
+    """The catalog would resolve a relative path against its own folder, so it is given in full."""
+    return "LOCATION '" + files.qualified(spark, path).replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
 def write_curated(rows: DataFrame, path: str, partition_by: Sequence[str] = (), sort_by: Sequence[str] = ()) -> int:
@@ -41,13 +43,13 @@ def is_written(spark: SparkSession, path: str) -> bool:
 
 def create_database(spark: SparkSession, database: str, location: str) -> None:
     """Make sure that `database` exists."""
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS {quoted(database)} LOCATION {_string(location)}")
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {quoted(database)} {_location_clause(spark, location)}")
 
 
 def register_table(spark: SparkSession, database: str, name: str, path: str) -> None:
     """Register what `write_curated` wrote as an external table, in place of an older entry, with all partitions."""
     layout = files.read_note(spark, f"{path}/{_LAYOUT}")
-    table = quoted(database, name)
+    table, columns = quoted(database, name), layout["columns"]
     partition_by = ", ".join(map(quoted, layout["partition_by"]))
     partitioning = f"PARTITIONED BY ({partition_by})" if partition_by else ""
     if spark.catalog.tableExists(table):
@@ -55,11 +57,19 @@ def register_table(spark: SparkSession, database: str, name: str, path: str) ->
         if spark.catalog.getTable(table).tableType != "EXTERNAL":
             raise ValueError(f"{table} exists and is not an external table")
         spark.sql(f"DROP TABLE {table}")
-    spark.sql(f"CREATE TABLE {table} ({layout['columns']}) USING parquet {partitioning} LOCATION {_string(path)}")
+    spark.sql(f"CREATE TABLE {table} ({columns}) USING parquet {partitioning} {_location_clause(spark, path)}")
     if partition_by:
         spark.catalog.recoverPartitions(table)
 
 
+def registered_path(spark: SparkSession, database: str, name: str) -> str | None:
+    """Where the catalog says that a table lies; None if it has no such table."""
+    table = quoted(database, name)
+    if not spark.catalog.tableExists(table):
+        return None
+    return json.loads(spark.sql(f"DESCRIBE TABLE EXTENDED {table} AS JSON").first()[0])["location"]
+
+
 def list_tables(spark: SparkSession, database: str) -> DataFrame:
     """The `table_name` of every table registered in `database`."""
     tables = spark.sql(f"SHOW TABLES IN {quoted(database)}")

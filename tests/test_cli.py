@@ -35,12 +35,13 @@ def test_a_plan_takes_its_parameters(call, source):
 
 
 def test_a_warehouse_is_refreshed_and_then_queried_under_another_catalog(call, source, tmp_path):
-    warehouse, fresh_catalog = tmp_path / "warehouse", ("--database", "command_line_reader")
+    warehouse, fresh_catalog = "a relative path", ("--database", "command_line_reader")
     assert "succeeded" in call("refresh", source, warehouse, "--database", "command_line_writer")
     assert "|row_count|fact_transactions|2.0|" in call("verify", warehouse, tmp_path / "checks", *fresh_catalog)
     sliced = ("--by", "method_name", "--where", "currency=EUR,USD", "year=2024")
     assert "|UPI|50.0|" in call("metric", warehouse, "payment_success_rate", *sliced, *fresh_catalog)
     assert "|365|" in call("sql", warehouse, "SELECT count(*) AS n FROM dim_date", tmp_path / "answer", *fresh_catalog)
+    assert "anotherwarehouse" in call("verify", tmp_path / "elsewhere", tmp_path / "checks", *fresh_catalog, status=1)
 
 
 def test_failures_end_with_a_reason_and_a_status(call, source, tmp_path):
@@ -65,3 +66,5 @@ def test_a_folder_of_markdown_is_indexed_and_asked(call, tmp_path):
     (documents / "refunds.md").write_text("# Refunds\n" + "a refund returns the whole amount " * 5)
     assert "|added|1|" in call("index", documents, store, "--types", "fees.md=policy")
     assert "|refunds.md|Refunds|" in call("ask", store, "how much does a refund return", "--hits", 1)
+    assert "wordslearned" in call("learn-encoder", documents, tmp_path / "encoder")
+    assert "builtwithtoken-counts" in call("ask", store, "fee", "--learned", tmp_path / "encoder", status=1)
