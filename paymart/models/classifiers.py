@@ -58,6 +58,11 @@ def _fraud_examples(star: Star) -> DataFrame:
     return payments.join(frauds, "transaction_id", "left").withColumn("fraud_refunded", F.isnotnull("refund_reason"))
 
 
+def load_model(folder: str) -> PipelineModel:
+    """The model that `Classifier.train_and_score` saved in `folder`."""
+    return PipelineModel.load(f"{folder}/model")
+
+
 class Classifier(NamedTuple):
     """What to predict: `examples` gives the rows with their boolean `label`, which is null while it is open."""
 
@@ -85,18 +90,18 @@ class Classifier(NamedTuple):
         probability = vector_to_array(F.col("probability"))[1].alias(self.probability)
         return model.transform(examples).select("transaction_id", probability, self.label)
 
-    def train_and_score(self, star: Star, cutoff: date, model_path: str) -> DataFrame:
-        """Learn from the transactions before `cutoff`, save the model, and score those from `cutoff` on."""
+    def train_and_score(self, star: Star, cutoff: date, folder: str) -> DataFrame:
+        """Learn from the transactions before `cutoff`, save the model in `folder`, and score those from `cutoff` on."""
         columns = ["transaction_id", "transaction_date", *self.features, self.label]
         examples = workspace.written(self.examples(star).select(*columns))
         is_past = F.col("transaction_date") < cutoff
-        self.train(examples.where(is_past)).save(model_path)
+        self.train(examples.where(is_past)).write().overwrite().save(f"{folder}/model")
         # The model as trained holds on to its training summary, which would be sent along with every task.
-        return self.score(PipelineModel.load(model_path), examples.where(~is_past))
+        return self.score(load_model(folder), examples.where(~is_past))
 
-    def score_with_saved(self, star: Star, since: date, model_path: str) -> DataFrame:
+    def score_with_saved(self, star: Star, since: date, folder: str) -> DataFrame:
         """Score the transactions from `since` on with a model that `train_and_score` saved."""
-        return self.score(PipelineModel.load(model_path), self.examples(star).where(F.col("transaction_date") >= since))
+        return self.score(load_model(folder), self.examples(star).where(F.col("transaction_date") >= since))
 
 
 PAYMENT_SUCCESS = Classifier(_success_examples, (*_COMMON_FEATURES, "bank_id"), "succeeded", "success_probability")

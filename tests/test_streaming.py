@@ -22,7 +22,7 @@ from paymart.streaming.changelog import ChangeLog
 from paymart.streaming.refunds import RefundTotalsStream
 from paymart.streaming.transactions import IntentProgressStream, SettlementAccrualStream
 from tests.support import assert_matches_sql, bag, records, table_rows, tuples
-from tests.tables import NOON, arrow_table
+from tests.tables import NOON, arrow_table, transaction
 
 SQL = equivalent_sql()
 
@@ -117,6 +117,24 @@ def test_totals_are_current_after_each_batch_and_an_emptied_group_goes(spark, tm
     assert tuples(job.read()) == [("x", "PROCESSED", 1, 100, 0)]
 
 
+def test_a_running_job_takes_up_files_as_they_arrive(spark, tmp_path):
+    job, inbox = SettlementAccrualStream(spark, str(tmp_path / "job")), tmp_path / "inbox"
+    inbox.mkdir()
+    query = job.start(read_arrivals(spark, job.table, str(inbox)), every="200 milliseconds")
+    try:
+        for count, fee in enumerate(["0.20", "0.41", "0.61"], start=1):
+            # The file is written elsewhere first, so that the job cannot see half of it.
+            payment = transaction(str(count), amount=Decimal("10.20"))
+            pq.write_table(arrow_table(job.table, [payment]), tmp_path / "next")
+            (tmp_path / "next").rename(inbox / f"{count}.parquet")
+            # The first wait may end on a listing that began before the file was there.
+            query.processAllAvailable()
+            query.processAllAvailable()
+            assert tuples(job.read().select("transaction_count", "platform_fee")) == [(count, Decimal(fee))]
+    finally:
+        query.stop()
+
+
 def test_a_change_log_reads_from_its_last_snapshot_and_ignores_unfinished_batches(spark, tmp_path):
     columns = "key string, n bigint"
     log = ChangeLog(spark, str(tmp_path), columns, ["key"], snapshot_every=2)
