@@ -3,7 +3,7 @@
 Whatever is computed into that folder survives the loss of any executor.
 """
 
-import tempfile
+import os
 import uuid
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
@@ -12,18 +12,23 @@ from pyspark.sql import DataFrame, SparkSession
 
 from paymart.sources import files
 
+# Names the folder for a local session that was started without ``spark.checkpoint.dir``.
+LOCAL_FOLDER_VARIABLE = "PAYMART_WORK_DIR"
+
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 # Computes a frame once and returns it read back.
 Materializer = Callable[[DataFrame], DataFrame]
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder that all executors can reach. Only a local session may fall back on a temporary one."""
+    """The folder that all executors can reach. The caller chooses it: the library never makes one up."""
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    if not folder and context.master.partition("[")[0] == "local":
+        folder = os.environ.get(LOCAL_FOLDER_VARIABLE)
     if not folder:
-        if context.master.partition("[")[0] != "local":
-            raise ValueError("set spark.checkpoint.dir to a folder that all executors can reach")
-        folder = tempfile.mkdtemp(prefix="paymart-")
+        raise ValueError(f"set spark.checkpoint.dir (or, locally, {LOCAL_FOLDER_VARIABLE}) to a shared folder")
     if not context.getCheckpointDir():
         context.setCheckpointDir(folder)
     return folder.rstrip("/")
@@ -56,3 +61,17 @@ def scratch_tables(spark: SparkSession) -> Iterator[Materializer]:
     finally:
         file_system, location = files.locate(spark, own_folder)
         file_system.delete(location, True)
+
+
+@contextmanager
+def short_lived_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Within the block, Spark frees the shuffle files of each action at its end, not at some later garbage collection.
+
+    A job of several large steps then needs the disk of its largest step instead of their sum.
+    """
+    before = spark.conf.get(_SHUFFLE_CLEANUP)
+    spark.conf.set(_SHUFFLE_CLEANUP, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(_SHUFFLE_CLEANUP, before)

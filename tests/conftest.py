@@ -14,6 +14,7 @@ def spark(tmp_path_factory):
     """As on a cluster, a task that fails is tried again, and the workers start where they cannot import the library."""
     settings = {
         "spark.sql.shuffle.partitions": "8",
+        "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.driver.memory": "4g",
         "spark.driver.extraJavaOptions": "-XX:+UseParallelGC",
         "spark.sql.artifact.isolation.enabled": "false",

@@ -108,8 +108,10 @@ def test_work_folders_are_distinct_and_lie_in_the_shared_folder(spark):
     assert shared in spark.sparkContext.getCheckpointDir()
 
 
-def test_a_cluster_without_a_shared_folder_is_refused():
-    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+@pytest.mark.parametrize(("master", "local_folder"), [("yarn", "/only/on/this/machine"), ("local[2]", "")])
+def test_a_session_without_a_shared_folder_is_refused(monkeypatch, master, local_folder):
+    monkeypatch.setenv(workspace.LOCAL_FOLDER_VARIABLE, local_folder)
+    context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):
         workspace.shared_folder(SimpleNamespace(sparkContext=context, conf={}))
 
