@@ -15,7 +15,7 @@ from paymart.llm.mixing import mix, topic_of, word_count
 from paymart.llm.plans import BYTE_RANKS, MIX_FRACTION, MIX_TARGETS
 from paymart.llm.substrings import remove_repeats
 from paymart.llm.vocabularies import vocabulary_path
-from paymart.sources.workspace import scratch_tables, written
+from paymart.sources.workspace import scratch_tables, short_lived_shuffles, written
 
 
 def drop_unidentified(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -61,7 +61,7 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to the table `documents` in `sf_dir`. Each reads what the one before it wrote as Parquet."""
     docs = read_documents(spark, sf_dir)
     *earlier, (_, last) = STAGES
-    with scratch_tables(spark) as intermediate:
+    with scratch_tables(spark) as intermediate, short_lived_shuffles(spark):
         for _, stage in earlier:
             docs = intermediate(stage(spark, docs, sf_dir))
         return written(last(spark, docs, sf_dir))

@@ -206,7 +206,7 @@ class Blocks:
         shard, it also gets the shard's stored rows or None. `finish` gets the answers in the order of the questions.
         """
         homes = self.shards
-        shards = stored[0] if stored else homes
+        shards, nothing_stored = (stored[0], [None]) if stored else (homes, [])
 
         def ask(block: Block) -> pa.Table:
             questions, hashes, _ = survey(block.docs)
@@ -223,7 +223,7 @@ class Blocks:
         def take_answers(block: Block, answers: pa.Table | None) -> pa.Table:
             surveyed = survey(block.docs)
             if answers is None:
-                return finish(block, surveyed, answer(surveyed.questions, *([None] if stored else [])))
+                return finish(block, surveyed, answer(surveyed.questions, *nothing_stored))
             places = np.empty(len(answers), np.int32)
             places[_order_of(shards.of(surveyed.hashes))] = _order_of(numbers(answers["sender"]))
             return finish(block, surveyed, answers.drop_columns(["target", "sender"]).take(places))

@@ -205,7 +205,7 @@ def jaccard_classes(
     if not 0 < percent <= 100 or width < 1:
         raise ValueError("percent must be between 1 and 100, and width at least 1")
     blocks = Blocks(texts_of(docs))
-    with workspace.scratch_tables(docs.sparkSession) as written:
+    with workspace.scratch_tables(docs.sparkSession) as written, workspace.short_lived_shuffles(docs.sparkSession):
         sets = written(_ordered_sets(blocks, width, percent))
         distinct = _distinct_sets(sets)
         groups = written(_groups(distinct, percent, group_shingles, written))

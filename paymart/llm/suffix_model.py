@@ -19,7 +19,7 @@ from paymart.llm.blocks import PARCELS, Block, Blocks, Shards, Survey, block_byt
 from paymart.llm.context_tree import ROOT, ContextTree, Symbols, longer_key
 from paymart.llm.corpus import texts_of
 from paymart.llm.words import Words, scrambled, text_slices
-from paymart.sources.workspace import written
+from paymart.sources.workspace import short_lived_shuffles, written
 
 # What the baseline adds to every count.
 BASE_SMOOTHING = 0.1
@@ -249,9 +249,10 @@ def train_suffix_model(
     corpus = _Corpus(docs)
     tree = ContextTree.of_root(corpus.symbol_total())
     min_count = max(2, math.ceil(min_share * tree.totals[ROOT]))
-    for depth in range(max_depth):
-        if tree.depth == depth:
-            tree = _grown(corpus, tree, min_count)
-    counts = written(_follower_counts(corpus, tree))
+    with short_lived_shuffles(docs.sparkSession):
+        for depth in range(max_depth):
+            if tree.depth == depth:
+                tree = _grown(corpus, tree, min_count)
+        counts = written(_follower_counts(corpus, tree))
     tree = _smoothed(tree, counts)
     return SuffixModel(tree, tree.longest_retained(_divergences(tree, counts) >= min_divergence), corpus.shards, counts)

@@ -21,7 +21,7 @@ from paymart.llm.distinct_words import encode_distinct_words, explode_words
 from paymart.llm.huffman import HuffmanCode, limited_code_lengths
 from paymart.llm.vocabularies import TokenizerFile
 from paymart.session import small_frame
-from paymart.sources.workspace import scratch_tables
+from paymart.sources.workspace import scratch_tables, short_lived_shuffles
 
 _FRAMES = "shard int, start bigint, doc_ids array<bigint>, lengths array<bigint>, checkpoints array<bigint>, bits binary"
 _DOCUMENTS = "doc_id bigint, start bigint, n_tokens bigint, ids binary"
@@ -110,7 +110,7 @@ def write_token_files(
         raise ValueError(f"{tokenizer_path} encodes white space, so its words cannot be encoded one by one")
     id_limit = max(tokenizer.id_limit(), end_id + 1)
     dtype = np.min_scalar_type(id_limit - 1)
-    with scratch_tables(spark) as written:
+    with scratch_tables(spark) as written, short_lived_shuffles(spark):
         tokenised = written(_tokenised(docs, tokenizer, end_id, dtype))
         code = HuffmanCode(limited_code_lengths(_id_counts(tokenised, dtype, id_limit), max_bits), block_ids)
         header = small_frame(spark, [(code.lengths.tobytes(), block_ids)], "lengths binary, block_ids int")

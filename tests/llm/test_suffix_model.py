@@ -68,8 +68,10 @@ def test_counts_and_base_scores(corpus):
         own = [counts[token] for token in tokens_of(doc["text"])]
         base = sum(math.log10((count + 0.1) / (total + 0.1 * (len(counts) + 1))) for count in own)
         expected.append((doc["doc_id"], held, len(own), sum(map(bool, own)), total, base))
-    rows = sorted(tuples(plans.suffix_tree_scores(spark, folder)), key=lambda row: (str(row[:5]), row[5]))
-    assert [row[:6] for row in rows] == [pytest.approx(row, rel=1e-12) for row in sorted(expected, key=lambda row: (str(row[:5]), row[5]))]
+    rows = tuples(plans.suffix_tree_scores(spark, folder))
+    for each in (rows, expected):
+        each.sort(key=lambda row: (str(row[:5]), row[5]))
+    assert [row[:6] for row in rows] == [(*row[:5], pytest.approx(row[5], rel=1e-12)) for row in expected]
     assert all(-math.inf < row[6] < 0 for row in rows)
     assert sum(row[6] - row[5] for row in rows if row[1]) >= 0
 
