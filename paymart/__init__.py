@@ -1,3 +1,3 @@
-"""Payments warehouse, metrics and knowledge-base retrieval on Apache Spark."""
+"""A payment warehouse, metrics and knowledge-base retrieval on Apache Spark."""
 
 __version__ = "0.1.0"

@@ -212,7 +212,7 @@ def ask(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 
 def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="paymart", description="Payments analytics and retrieval on Apache Spark.")
+    parser = argparse.ArgumentParser(prog="paymart", description="Payment analytics and retrieval on Apache Spark.")
     parser.add_argument("--rows", type=int, default=20, help="how many rows of the result to show")
     commands = parser.add_subparsers(required=True, metavar="command")
 

@@ -54,8 +54,8 @@ def _success_examples(star: Star) -> DataFrame:
 
 def _fraud_examples(star: Star) -> DataFrame:
     frauds = star.rows(REFUNDS, ["transaction_id", "refund_reason"]).where("refund_reason = 'FRAUD'").distinct()
-    payments = transaction_features(star).where("transaction_status = 'SUCCESS'")
-    return payments.join(frauds, "transaction_id", "left").withColumn("fraud_refunded", F.isnotnull("refund_reason"))
+    successes = transaction_features(star).where("transaction_status = 'SUCCESS'")
+    return successes.join(frauds, "transaction_id", "left").withColumn("fraud_refunded", F.isnotnull("refund_reason"))
 
 
 def load_model(folder: str) -> PipelineModel:

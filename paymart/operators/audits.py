@@ -5,8 +5,8 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from paymart.functions.fees import charge
 from paymart.functions.numbers import MONEY_TOTAL
-from paymart.functions.payments import charge
 from paymart.operators.frames import stack
 from paymart.operators.ledger import STANDARD_TARIFF, Tariff, current_refunds, merchant_currency
 from paymart.operators.skew import skew_join
@@ -56,10 +56,10 @@ def check_refund_rules(refunds: DataFrame, transactions: DataFrame) -> DataFrame
 
 def check_merchant_currency(transactions: DataFrame, merchants: DataFrame) -> DataFrame:
     """Transactions that are not in the currency of their merchant's country, or whose country has none."""
-    payments = transactions.select("transaction_id", "merchant_id", "currency")
+    tries = transactions.select("transaction_id", "merchant_id", "currency")
     expected = merchant_currency(merchants).withColumnRenamed("currency", "expected_currency")
     return (
-        skew_join(payments, expected, ["merchant_id"], "inner", "transaction_id")
+        skew_join(tries, expected, ["merchant_id"], "inner", "transaction_id")
         .where("currency IS DISTINCT FROM expected_currency")
         .select("transaction_id", "merchant_id", "merchant_country", "currency", "expected_currency")
     )

@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 
 from paymart import rules
 from paymart.functions.dates import month_start
+from paymart.functions.fees import charge, currency_of, settlement_id
 from paymart.functions.numbers import AMOUNT, MONEY_TOTAL, money_or_zero
-from paymart.functions.payments import charge, currency_of, settlement_id
 from paymart.operators.frames import side_by_side, stack
 from paymart.operators.versions import earliest, latest
 
@@ -108,9 +108,9 @@ def settlement_lines(transactions: DataFrame, tariff: Tariff = STANDARD_TARIFF)
     )
 
 
-def monthly_gross(payments: DataFrame) -> DataFrame:
-    """The number and sum of `settleable` payments or settlement lines per merchant and month."""
-    return payments.groupBy(*MERCHANT_MONTH).agg(
+def monthly_gross(successes: DataFrame) -> DataFrame:
+    """The number and sum of `settleable` transactions or settlement lines per merchant and month."""
+    return successes.groupBy(*MERCHANT_MONTH).agg(
         F.count("*").alias("transaction_count"), F.sum("gross_amount").cast(MONEY_TOTAL).alias("gross_payment_amount")
     )
 

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paymart import schema
-from paymart.functions.payments import currency_of
+from paymart.functions.fees import currency_of
 from paymart.operators import dimensions, facts
 from paymart.operators.facts import ATTEMPTS, FACT_COLUMNS, REFUNDS, SETTLEMENTS, TRANSACTIONS
 from paymart.operators.skew import skew_join

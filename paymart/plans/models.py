@@ -31,6 +31,6 @@ def payment_success_model(
 def fraud_refund_model(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, cutoff: date = SCORED_FROM
 ) -> DataFrame:
-    """Learn the chance that a payment ends in a fraud refund, save the model, and score the later payments."""
+    """Learn the chance that a payment ends in a fraud refund, save the model, and score the later ones."""
     folder = output_dir or new_folder(spark, "fraud-model")
     return FRAUD_REFUND.train_and_score(star_of(spark, data_dir), cutoff, folder)

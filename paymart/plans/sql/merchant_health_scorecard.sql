@@ -1,6 +1,6 @@
 WITH attempts AS (SELECT DISTINCT * FROM payment_attempts), current_refunds AS (
     SELECT * FROM refunds QUALIFY row_number() OVER (PARTITION BY refund_id ORDER BY updated_at DESC) = 1
-), payments AS (
+), tries AS (
     SELECT merchant_id, count(*) AS tries, count(*) FILTER (transaction_status = 'SUCCESS') AS paid
     FROM payment_transactions GROUP BY 1
 ), gateways AS (
@@ -23,7 +23,7 @@ SELECT merchant_id, merchant_name, risk_tier, coalesce(tries, 0) AS total_transa
        coalesce(net, 0)::DECIMAL(24, 2) AS net_payment_value,
        ((20000 * on_time + settled) // nullif(2 * settled, 0)) / 100 AS sla_compliance_pct
 FROM merchants
-LEFT JOIN payments USING (merchant_id)
+LEFT JOIN tries USING (merchant_id)
 LEFT JOIN gateways USING (merchant_id)
 LEFT JOIN reversals USING (merchant_id)
 LEFT JOIN payouts USING (merchant_id)

@@ -15,7 +15,7 @@ from paymart.operators.star import star_of
 from paymart.sources.raw import RawZone
 from paymart.sources.workspace import new_folder
 
-CARD_PAYMENTS_BY_SEGMENT = """
+CARD_USE_BY_SEGMENT = """
 SELECT coalesce(customer_segment, 'NONE') AS customer_segment,
        currency,
        count(*) AS total_transactions,
@@ -75,9 +75,9 @@ def warehouse_refresh_with_restart(
 
 
 def adhoc_sql_export(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, statement: str = CARD_PAYMENTS_BY_SEGMENT
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, statement: str = CARD_USE_BY_SEGMENT
 ) -> DataFrame:
-    """Run a statement over the star and save its answer; by default, card payments per segment and currency."""
+    """Run a statement over the star and save its answer; by default, card transactions per segment and currency."""
     return export_sql(star_of(spark, data_dir), statement, output_dir or new_folder(spark, "answer"))
 
 

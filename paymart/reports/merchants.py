@@ -1,4 +1,4 @@
-"""Merchants compared by payments, refunds and payouts.
+"""Merchants compared by transactions, refunds and payouts.
 
 Names are not unique. A report that shows no `merchant_id` merges the merchants that it cannot tell apart.
 Rankings break ties by their grouping columns, so they are the same in every run.

@@ -69,7 +69,7 @@ def transaction(transaction_id: str, status: str = "SUCCESS", **columns) -> dict
 def awkward_rows() -> dict[str, list[dict]]:
     """Deliberately damaged rows: hot keys, ties, copies, nulls, unknown ids, extreme amounts and odd times."""
     chance = random.Random(7)
-    return _awkward_lookups(chance) | _awkward_payments(chance) | _awkward_knowledge(chance)
+    return _awkward_lookups(chance) | _awkward_facts(chance) | _awkward_knowledge(chance)
 
 
 def _awkward_lookups(chance: random.Random) -> dict[str, list[dict]]:
@@ -103,7 +103,7 @@ def _awkward_lookups(chance: random.Random) -> dict[str, list[dict]]:
     }
 
 
-def _awkward_payments(chance: random.Random) -> dict[str, list[dict]]:
+def _awkward_facts(chance: random.Random) -> dict[str, list[dict]]:
     pick = chance.choice
 
     def link(prefix: str, count: int, *strays: str | None) -> str | None:

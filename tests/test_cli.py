@@ -19,8 +19,8 @@ def call(spark, capsys):
 
 @pytest.fixture
 def source(tmp_path) -> str:
-    payments = [transaction("1", currency="EUR"), transaction("2", "FAILED", currency="EUR")]
-    return write_tables(tmp_path / "source", **sound_parents(), payment_transactions=payments, refunds=[{}])
+    tries = [transaction("1", currency="EUR"), transaction("2", "FAILED", currency="EUR")]
+    return write_tables(tmp_path / "source", **sound_parents(), payment_transactions=tries, refunds=[{}])
 
 
 def test_plans_are_listed_and_run(call, source, tmp_path):

@@ -4,7 +4,7 @@ from fractions import Fraction
 import pytest
 from pyspark.sql import functions as F
 
-from paymart.functions import dates, numbers, payments
+from paymart.functions import dates, fees, numbers
 from paymart.operators.dimensions import dim_date, with_month
 from paymart.session import small_frame
 from tests.support import tuples
@@ -56,7 +56,7 @@ def test_calendar_uses_iso_weeks_and_starts_the_week_on_sunday(spark):
 def test_settlement_ids_are_short_and_unique_even_for_overlong_merchant_ids(spark):
     merchants = small_frame(spark, [("M" * length,) for length in (0, 1, 20, 21, 22, 500)], "merchant string")
     dated = merchants.withColumn("month", F.lit(date(2024, 7, 1)))
-    ids = [value for (value,) in tuples(dated.select(payments.settlement_id("merchant", "month")))]
+    ids = [value for (value,) in tuples(dated.select(fees.settlement_id("merchant", "month")))]
     assert ids[1] == "SET202407_M"
     assert len(set(ids)) == 6
     assert max(map(len, ids)) == 30

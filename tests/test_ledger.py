@@ -26,15 +26,15 @@ def test_a_processed_refund_lowers_the_net_but_not_the_fee(spark):
 
 
 def test_headers_and_lines_are_each_rounded_on_their_own(spark, tmp_path):
-    payments = frame(spark, PAYMENT_TRANSACTIONS, [transaction(name, amount=Decimal("10.20")) for name in "abc"])
-    books = run_settlement(payments, str(tmp_path))
+    successes = frame(spark, PAYMENT_TRANSACTIONS, [transaction(name, amount=Decimal("10.20")) for name in "abc"])
+    books = run_settlement(successes, str(tmp_path))
     assert tuples(books.headers.select("platform_fee")) == [amounts("0.61")]
     assert tuples(books.lines.select("fee_amount")) == [amounts("0.20")] * 3
 
 
 def test_rates_are_parameters(spark, tmp_path):
-    payments = frame(spark, PAYMENT_TRANSACTIONS, [transaction("1")])
-    headers = run_settlement(payments, str(tmp_path), Tariff(Decimal("0.01255"), Decimal("0.25"))).headers
+    successes = frame(spark, PAYMENT_TRANSACTIONS, [transaction("1")])
+    headers = run_settlement(successes, str(tmp_path), Tariff(Decimal("0.01255"), Decimal("0.25"))).headers
     assert tuples(headers.select("platform_fee", "tax_amount", "net_settlement_amount")) == [
         amounts("1.26", "0.32", "98.42")
     ]
@@ -53,10 +53,10 @@ def test_lines_add_up_to_their_header_and_a_rerun_settles_nothing_twice(spark, a
 
 def test_a_run_for_one_month_goes_by_completion_and_leaves_other_months_alone(spark, tmp_path):
     overnight = {"transaction_timestamp": datetime(2024, 7, 31, 23, 59, 58), "completed_at": datetime(2024, 8, 1)}
-    payments = frame(spark, PAYMENT_TRANSACTIONS, [transaction("july"), transaction("overnight", **overnight)])
-    run_settlement(payments, str(tmp_path), month=date(2024, 7, 1))
+    successes = frame(spark, PAYMENT_TRANSACTIONS, [transaction("july"), transaction("overnight", **overnight)])
+    run_settlement(successes, str(tmp_path), month=date(2024, 7, 1))
     july_files = data_files(tmp_path)
-    august = run_settlement(payments, str(tmp_path), month=date(2024, 8, 15))
+    august = run_settlement(successes, str(tmp_path), month=date(2024, 8, 15))
     assert tuples(august.lines.select("transaction_id")) == [("overnight",)]
     assert july_files < data_files(tmp_path)
 
