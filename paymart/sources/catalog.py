@@ -4,12 +4,17 @@ import json
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from paymart.sources import files
+from paymart.sources.partitioned import PartitionedTable, restored_columns, with_folder_values
 
 # Beside a curated table's files: its columns and partitioning, so that it can be registered even when empty.
 _LAYOUT = "_layout.json"
 
+# Ends the name of a table that is read through a view.
+_AS_STORED = "_as_stored"
+
 
 def quoted(*names: str) -> str:
     """A dotted SQL identifier that is safe whatever the names hold."""
@@ -24,18 +29,30 @@ def _location_clause(spark: SparkSession, path: str) -> str:
 def write_curated(rows: DataFrame, path: str, partition_by: Sequence[str] = (), sort_by: Sequence[str] = ()) -> int:
     """Replace the table at `path`, old partition folders included, and return the number of rows written.
 
-    Each task writes its own rows into the partition folders. Shuffling by the partition columns first
-    would move the whole table and leave a large currency to few tasks. The count is read from the footers.
+    Rows are rebalanced by their folder, so that a small one gets few files and a large one is still written by many
+    tasks. The count is read from the footers.
     """
+    if partition_by:
+        rows = with_folder_values(rows, partition_by).hint("rebalance", *partition_by)
     if partition_by or sort_by:
         rows = rows.sortWithinPartitions(*partition_by, *sort_by)
     writer = rows.write.option("partitionOverwriteMode", "static")
     writer.parquet(path, "overwrite", list(partition_by), compression="snappy")
-    layout = {"columns": rows.schema.toNullable().toDDL(), "partition_by": list(partition_by)}
-    files.write_note(rows.sparkSession, f"{path}/{_LAYOUT}", layout)
+    note_layout(rows.sparkSession, path, rows.schema, partition_by)
     return rows.sparkSession.read.schema(rows.schema).parquet(path).count()
 
 
+def note_layout(spark: SparkSession, path: str, schema: StructType, partition_by: Sequence[str]) -> None:
+    """Mark the table at `path` as complete and ready to be registered."""
+    layout = {"columns": schema.toNullable().toDDL(), "partition_by": list(partition_by)}
+    files.write_note(spark, f"{path}/{_LAYOUT}", layout)
+
+
+def read_layout(spark: SparkSession, path: str) -> dict:
+    """The `columns` and `partition_by` of the table at `path`."""
+    return files.read_note(spark, f"{path}/{_LAYOUT}")
+
+
 def is_written(spark: SparkSession, path: str) -> bool:
     """Whether `write_curated` has completed a table at `path`."""
     return files.exists(spark, f"{path}/{_LAYOUT}")
@@ -46,31 +63,47 @@ def create_database(spark: SparkSession, database: str, location: str) -> None:
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {quoted(database)} {_location_clause(spark, location)}")
 
 
-def register_table(spark: SparkSession, database: str, name: str, path: str) -> None:
-    """Register what `write_curated` wrote as an external table, in place of an older entry, with all partitions."""
-    layout = files.read_note(spark, f"{path}/{_LAYOUT}")
-    table, columns = quoted(database, name), layout["columns"]
-    partition_by = ", ".join(map(quoted, layout["partition_by"]))
-    partitioning = f"PARTITIONED BY ({partition_by})" if partition_by else ""
+def _forget(spark: SparkSession, database: str, name: str) -> None:
+    table = quoted(database, name)
+    if spark.catalog.tableExists(behind_view := quoted(database, name + _AS_STORED)):
+        spark.sql(f"DROP VIEW IF EXISTS {table}")
+        table = behind_view
     if spark.catalog.tableExists(table):
         # Dropping an external table forgets only its entry. Dropping a managed one would delete someone's files.
         if spark.catalog.getTable(table).tableType != "EXTERNAL":
             raise ValueError(f"{table} exists and is not an external table")
         spark.sql(f"DROP TABLE {table}")
+
+
+def register_table(spark: SparkSession, database: str, name: str, path: str) -> None:
+    """Register what `write_curated` wrote as an external table, in place of an older entry, with all partitions.
+
+    A catalog cannot hold an empty partition value. A table that may have one is registered behind a view of that
+    name, which restores it.
+    """
+    layout = read_layout(spark, path)
+    columns, by = layout["columns"], layout["partition_by"]
+    needs_view = bool(by) and PartitionedTable(spark, path, columns, by).has_blank_values()
+    table = quoted(database, name + _AS_STORED if needs_view else name)
+    partitioning = f"PARTITIONED BY ({', '.join(map(quoted, by))})" if by else ""
+    _forget(spark, database, name)
     spark.sql(f"CREATE TABLE {table} ({columns}) USING parquet {partitioning} {_location_clause(spark, path)}")
-    if partition_by:
+    if by:
         spark.catalog.recoverPartitions(table)
+    if needs_view:
+        restored = ", ".join(restored_columns(spark.table(table).schema, by))
+        spark.sql(f"CREATE VIEW {quoted(database, name)} AS SELECT {restored} FROM {table}")
 
 
 def registered_path(spark: SparkSession, database: str, name: str) -> str | None:
     """Where the catalog says that a table lies; None if it has no such table."""
-    table = quoted(database, name)
-    if not spark.catalog.tableExists(table):
-        return None
-    return json.loads(spark.sql(f"DESCRIBE TABLE EXTENDED {table} AS JSON").first()[0])["location"]
+    for table in (quoted(database, name + _AS_STORED), quoted(database, name)):
+        if spark.catalog.tableExists(table):
+            return json.loads(spark.sql(f"DESCRIBE TABLE EXTENDED {table} AS JSON").first()[0])["location"]
+    return None
 
 
 def list_tables(spark: SparkSession, database: str) -> DataFrame:
     """The `table_name` of every table registered in `database`."""
-    tables = spark.sql(f"SHOW TABLES IN {quoted(database)}")
-    return tables.where("NOT isTemporary").selectExpr("tableName AS table_name")
+    tables = spark.sql(f"SHOW TABLES IN {quoted(database)}").where("NOT isTemporary")
+    return tables.where(f"NOT endswith(tableName, '{_AS_STORED}')").selectExpr("tableName AS table_name")

@@ -4,7 +4,8 @@ from collections.abc import Sequence
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructType
 
 from paymart.session import small_frame
 from paymart.sources import files
@@ -14,10 +15,36 @@ Partition = tuple[str, ...]
 
 _SMALL_WRITE_BYTES = 4 * 2**20
 
-# The name that Spark gives the folder of null and empty values.
+# The name that Spark gives the folder of null values.
 _NO_VALUE = "__HIVE_DEFAULT_PARTITION__"
 
 
+def _text_columns(schema: StructType, names: Sequence[str]) -> list[str]:
+    return [name for name in names if schema[name].dataType == StringType()]
+
+
+def with_folder_values(rows: DataFrame, by: Sequence[str]) -> DataFrame:
+    """`rows` as they are stored in folders by the columns `by`.
+
+    Spark would put empty strings into the folder of nulls. So a value of nothing but underscores, which the empty
+    string is, gets one more.
+    """
+    texts = _text_columns(rows.schema, by)
+    return rows.withColumns({name: F.expr(f"IF(btrim({name}, '_') = '', {name} || '_', {name})") for name in texts})
+
+
+def restored_columns(schema: StructType, by: Sequence[str]) -> list[str]:
+    """A SQL expression for each column of `schema` that undoes `with_folder_values`."""
+    texts = _text_columns(schema, by)
+    restored = "IF(btrim({0}, '_') = '', substr({0}, 2), {0}) AS {0}"
+    return [restored.format(name) if name in texts else f"`{name}`" for name in schema.names]
+
+
+def _value_of(folder_name: str) -> str:
+    value = unquote(folder_name.partition("=")[2])
+    return value if value.strip("_") else value[1:]
+
+
 class PartitionedTable:
     """A Parquet table with a fixed schema and one folder per combination of the `by` columns.
 
@@ -36,10 +63,14 @@ class PartitionedTable:
         """The partitions that have a folder."""
         return set(self._folders())
 
+    def has_blank_values(self) -> bool:
+        """Whether any folder's name differs from its value, as `with_folder_values` describes."""
+        return any(not value.strip("_") for partition in self.partitions() for value in partition)
+
     def partitions_of(self, rows: DataFrame) -> set[Partition]:
         """The partitions that `rows` fall into; there is one per folder, however many rows there are."""
         values = rows.select(*self.by).distinct().selectExpr(*[f"CAST({name} AS STRING)" for name in self.by])
-        return {tuple(value or _NO_VALUE for value in row) for row in values.collect()}
+        return {tuple(_NO_VALUE if value is None else value for value in row) for row in values.collect()}
 
     def read(self, partitions: set[Partition] | None = None) -> DataFrame:
         """The stored rows, of all partitions or of some. A table that was never written is empty."""
@@ -49,7 +80,7 @@ class PartitionedTable:
             return small_frame(self.spark, [], self.schema)
         paths = [self.path] if len(chosen) == len(folders) else chosen
         stored = self.spark.read.schema(self.schema).option("basePath", self.path).parquet(*paths)
-        return stored.select(*self.schema.names)
+        return stored.selectExpr(*restored_columns(self.schema, self.by))
 
     def by_folder(self, rows: DataFrame, size: int) -> DataFrame:
         """Shuffle about `size` bytes of rows so that each folder gets few files and a large one is still split.
@@ -62,7 +93,7 @@ class PartitionedTable:
 
     def append(self, rows: DataFrame) -> None:
         """Add `rows` as new files."""
-        rows.select(*self.schema.names).write.parquet(self.path, "append", self.by, compression="snappy")
+        self._stored_form(rows).write.parquet(self.path, "append", self.by, compression="snappy")
 
     def replace(self, rows: DataFrame, partitions: set[Partition] | None = None) -> None:
         """Make `rows` the whole content of `partitions`, or of the table."""
@@ -71,16 +102,19 @@ class PartitionedTable:
             for partition, folder in self._folders().items()
             if partitions is None or partition in partitions
         }
-        writer = rows.select(*self.schema.names).write.option("partitionOverwriteMode", "dynamic")
+        writer = self._stored_form(rows).write.option("partitionOverwriteMode", "dynamic")
         writer.parquet(self.path, "overwrite", self.by, compression="snappy")
         # A dynamic overwrite passes over folders that receive no row, so they still hold their old files.
         for folder, witness in witness_by_folder.items():
             if witness and files.exists(self.spark, witness):
                 small_frame(self.spark, [], self.schema).drop(*self.by).write.parquet(folder, "overwrite")
 
+    def _stored_form(self, rows: DataFrame) -> DataFrame:
+        return with_folder_values(rows.select(*self.schema.names), self.by)
+
     def _folders(self) -> dict[Partition, str]:
         pattern = "/".join([self.path, *(f"{name}=*" for name in self.by)])
         return {
-            tuple(unquote(step.partition("=")[2]) for step in folder.split("/")[-len(self.by) :]): folder
+            tuple(map(_value_of, folder.split("/")[-len(self.by) :])): folder
             for folder in files.glob(self.spark, pattern)
         }

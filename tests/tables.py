@@ -134,7 +134,7 @@ def _awkward_facts(chance: random.Random) -> dict[str, list[dict]]:
         return Decimal(pick([*["10.20", "0.25", "12.75", "1000.00"] * 5, "0.00", "-0.25", "-77.75", "9999999999.99"]))
 
     def currency() -> str:
-        return pick(["INR", "INR", "INR", "USD", "USD", "inr", "U/S%", "007"])
+        return pick(["INR", "INR", "INR", "USD", "USD", "inr", "U/S%", "007", "", "_"])
 
     intents = [
         {
