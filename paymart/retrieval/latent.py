@@ -3,112 +3,133 @@
 Chunks are TF-IDF vectors, and the encoder projects onto their leading principal directions. Words that
 occur together end up close, so a question can find a chunk that puts the matter in other words. The
 directions are found by randomised subspace iteration (Halko, Martinsson and Tropp, SIAM Review, 2011).
-Each pass scans all chunks; the model is bounded by the vocabulary size times the dimension.
+
+Every word is hashed into a fixed number of slots (Weinberger and others, ICML, 2009). So no word is left out,
+however rare it is, and the size of the model does not depend on the collection. Each pass scans all chunks.
 """
 
 import re
 import zlib
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from typing import Self
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from paymart.functions.vectors import vector_sum
 from paymart.retrieval.encoders import Encoder
-from paymart.retrieval.matrices import row_blocks, to_column, to_matrix, unit_rows
-from paymart.session import shuffle_partitions
+from paymart.retrieval.matrices import to_column, to_matrix
 from paymart.sources.raw import save
 
-# A word is a run of letters, digits and underscores: the same class in Java's and in Python's notation.
-_WORD_IN_SPARK = r"[\p{L}\p{N}_]+"
+SLOTS = 2**16
+
+# The number of factors that Deerwester and others recommend (JASIS, 1990).
+DIMENSION = 100
+
 _WORD = re.compile(r"\w+")
+_SLOTS_PER_STRIPE = 1_024
 
-# Rarer words are not ranked for the vocabulary; in a large collection they are nearly all of its words.
-_RAREST_SHARE = 1e-6
+
+def _slot_counts(text: str, slots: int) -> tuple[np.ndarray, np.ndarray]:
+    """The slots of a text's words, and how many of its words are in each."""
+    hashes = np.fromiter((zlib.crc32(word.encode()) for word in _WORD.findall(text.lower())), np.uint64)
+    # A checksum is linear, so without this multiplication whole families of similar ids would share their slots.
+    return np.unique((hashes * np.uint64(0x9E3779B97F4A7C15) >> 32) % slots, return_counts=True)
 
 
 @dataclass(frozen=True)
 class LatentModel:
-    """One vector per word of the vocabulary. A text's vector is the sum over its words."""
+    """One vector per slot. A text's vector is the sum over its words."""
 
-    words: Sequence[str]
     vectors: np.ndarray
 
     @classmethod
-    def learn(cls, chunks: DataFrame, dimension: int = 128, vocabulary_size: int = 65_536, passes: int = 2) -> Self:
-        """Learn from the `text` column. The vocabulary is the words that occur in the most chunks."""
-        texts = chunks.select(F.regexp_extract_all(F.lower("text"), F.lit(_WORD_IN_SPARK), 0).alias("words")).persist()
+    def learn(cls, chunks: DataFrame, dimension: int = DIMENSION, slots: int = SLOTS, passes: int = 2) -> Self:
+        """Learn from every word of the `text` column."""
+
+        def count_texts(sums: np.ndarray, own: np.ndarray, counts: np.ndarray) -> None:
+            sums[own] += 1
+
+        bags = _bags_of_slots(chunks, slots).persist()
         try:
-            frequencies = texts.select(F.explode(F.array_distinct("words")).alias("word")).groupBy("word").count()
-            text_count = texts.count()
-            candidates = frequencies.where(F.col("count") >= text_count * _RAREST_SHARE)
-            common = candidates.orderBy(F.desc("count"), "word").take(vocabulary_size)
-            if not common:
-                return cls([], np.zeros((0, 1), np.float32))
-            words, chunk_counts = zip(*common, strict=True)
-            weights = np.log((text_count + 1) / np.array(chunk_counts))
-            basis = np.random.default_rng(0).standard_normal((len(words), min(dimension, len(words))))
-            for _ in range(passes):
-                basis = np.linalg.qr(_covariance_times(texts, words, weights, basis)).Q
+            frequencies = _summed(bags, (slots, 1), count_texts)[:, 0]
+            used = np.flatnonzero(frequencies)
+            weights = np.zeros(slots, np.float32)
+            basis = np.zeros((slots, min(dimension, max(len(used), 1))), np.float32)
+            weights[used] = np.log((bags.count() + 1) / frequencies[used])
+            basis[used] = np.random.default_rng(0).standard_normal((len(used), basis.shape[1]))
+            for _ in range(passes if len(used) else 0):
+                basis[used] = np.linalg.qr(_covariance_times(bags, weights, basis)[used]).Q
         finally:
-            texts.unpersist()
-        return cls(words, (basis * weights[:, None]).astype(np.float32))
+            bags.unpersist()
+        return cls(basis * weights[:, None])
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> Self:
         """Read what `save` wrote."""
-        table = spark.read.schema("word string, vector array<float>").parquet(f"{folder}/words").toArrow()
-        dimension = len(table["vector"][0]) if len(table) else 1
-        return cls(table["word"].to_pylist(), to_matrix(table["vector"], dimension).astype(np.float32))
+        table = spark.read.schema("slot bigint, vector array<float>").parquet(f"{folder}/slots").toArrow()
+        return cls(to_matrix(table.sort_by("slot")["vector"], len(table["vector"][0])).astype(np.float32))
 
     def save(self, spark: SparkSession, folder: str) -> None:
-        """Write the model into `folder`, as a Parquet table of words and their vectors."""
-        table = pa.table({"word": pa.array(self.words, pa.string()), "vector": to_column(self.vectors)})
-        save(spark.createDataFrame(table), f"{folder}/words")
+        """Write the model into `folder`, as a Parquet table of slots and their vectors."""
+        table = pa.table({"slot": np.arange(len(self.vectors)), "vector": to_column(self.vectors)})
+        save(spark.createDataFrame(table), f"{folder}/slots")
 
     def encoder(self) -> Encoder:
-        """The model as an encoder. A text without a known word gets the zero vector, and so matches nothing."""
-        rows, vectors = {word: row for row, word in enumerate(self.words)}, self.vectors
+        """The model as an encoder. A text whose slots learning never met gets the zero vector, and matches nothing."""
+        vectors = self.vectors
 
         def encode(texts: Sequence[str], mode: str) -> list[np.ndarray]:
-            known = ([rows[word] for word in _WORD.findall(text.lower()) if word in rows] for text in texts)
-            counted = (np.unique(np.array(words, np.intp), return_counts=True) for words in known)
-            return [counts @ vectors[words] for words, counts in counted]
+            return [counts @ vectors[own] for own, counts in (_slot_counts(text, len(vectors)) for text in texts)]
 
-        checksum = zlib.crc32(vectors[[rows[word] for word in sorted(rows)]].tobytes())
-        return Encoder(f"latent-{checksum:08x}", encode, vectors.shape[1])
+        return Encoder(f"latent-{zlib.crc32(vectors.tobytes()):08x}", encode, vectors.shape[1])
 
 
-def _covariance_times(texts: DataFrame, words: Sequence[str], weights: np.ndarray, basis: np.ndarray) -> np.ndarray:
-    """XᵀX times `basis`, where X has one TF-IDF row of length 1 per text. Each task adds up its own rows' share."""
-    spark = texts.sparkSession
-    shared = spark.sparkContext.broadcast((pa.array(words), weights, basis))
+def _bags_of_slots(chunks: DataFrame, slots: int) -> DataFrame:
+    """Each text as its packed slots and counts."""
 
-    def multiply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        vocabulary, weights, basis = shared.value
-        product = np.zeros_like(basis)
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            word = pc.index_in(batch["words"].flatten(), vocabulary).fill_null(-1).to_numpy()
-            text = pc.list_parent_indices(batch["words"]).to_numpy()[word >= 0]
-            word = word[word >= 0]
-            for block in row_blocks(len(batch), len(vocabulary)):
-                within = slice(*np.searchsorted(text, [block.start, block.stop]))
-                present, column = np.unique(word[within], return_inverse=True)
-                counts = np.zeros((min(block.stop, len(batch)) - block.start, len(present)))
-                np.add.at(counts, (text[within] - block.start, column), 1)
-                weighted = unit_rows(counts * weights[present])
-                product[present] += weighted.T @ (weighted @ basis[present])
-        touched = np.flatnonzero(product.any(axis=1))
-        yield pa.record_batch({"word": touched, "share": to_column(product[touched])})
-
-    shares = texts.coalesce(shuffle_partitions(spark)).mapInArrow(multiply, "word bigint, share array<double>")
-    totals = shares.groupBy("word").agg(vector_sum("share").alias("total")).toArrow()
-    shared.destroy()
-    product = np.zeros_like(basis)
-    product[totals["word"].to_numpy()] = to_matrix(totals["total"], basis.shape[1])
-    return product
+            bags = [np.array(_slot_counts(text or "", slots), np.int32).tobytes() for text in batch["text"].to_pylist()]
+            yield pa.record_batch({"bag": pa.array(bags, pa.binary())})
+
+    return chunks.select("text").mapInArrow(pack, "bag binary")
+
+
+def _covariance_times(bags: DataFrame, weights: np.ndarray, basis: np.ndarray) -> np.ndarray:
+    """XᵀX times `basis`, where X has one TF-IDF row of length 1 per text."""
+
+    def add_text(sums: np.ndarray, own: np.ndarray, counts: np.ndarray) -> None:
+        row = counts * weights[own]
+        sums[own] += np.outer(row, row @ basis[own] / (row @ row))
+
+    return _summed(bags, basis.shape, add_text)
+
+
+def _summed(bags: DataFrame, shape: tuple[int, int], add: Callable[..., None]) -> np.ndarray:
+    """A matrix with a row per slot, to which `add` has added the share of every text.
+
+    There is one partial sum for each core, however many splits the texts have, and they are added up in stripes.
+    """
+
+    def add_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums = np.zeros(shape)
+        for bag in (bag for batch in batches for bag in batch["bag"].to_pylist() if bag):
+            add(sums, *np.frombuffer(bag, np.int32).reshape(2, -1))
+        for start in range(0, len(sums), _SLOTS_PER_STRIPE):
+            if (stripe := sums[start : start + _SLOTS_PER_STRIPE]).any():
+                yield pa.record_batch({"start": [start], "sums": [stripe.astype(np.float32).tobytes()]})
+
+    def add_stripes(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = 0.0
+        for part in parts:
+            total += sum(np.frombuffer(sums, np.float32).astype(np.float64) for sums in part["sums"].to_pylist())
+        yield pa.record_batch({"start": part["start"][:1], "sums": [total.astype(np.float32).tobytes()]})
+
+    schema, cores = "start bigint, sums binary", bags.sparkSession.sparkContext.defaultParallelism
+    stripes = bags.coalesce(cores).mapInArrow(add_texts, schema).groupBy("start").applyInArrow(add_stripes, schema)
+    matrix = np.zeros(shape)
+    for start, sums in stripes.collect():
+        matrix[start : start + _SLOTS_PER_STRIPE] = np.frombuffer(sums, np.float32).reshape(-1, shape[1])
+    return matrix

@@ -34,6 +34,14 @@ def test_words_that_occur_together_come_out_alike(harsh):
     assert abs(credit @ latency) < 0.2
 
 
+def test_no_word_of_a_large_vocabulary_is_left_out(spark):
+    texts = [" ".join(f"w{number:06d}" for number in range(start, start + 100)) for start in range(0, 100_000, 100)]
+    encoder = LatentModel.learn(small_frame(spark, zip(texts), "text string")).encoder()
+    stored = brute_force.unit(encoder.encode_all(texts, "document"))
+    quotes = encoder.encode_all([texts[0][:160], texts[-1][-160:]], "query")
+    assert (quotes @ stored.T).argmax(axis=1).tolist() == [0, len(texts) - 1]
+
+
 def test_nothing_is_learned_from_no_documents(spark, empty_dir):
     assert learned_encoder_retrieval(spark, empty_dir).isEmpty()
 
