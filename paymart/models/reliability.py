@@ -5,16 +5,11 @@ iterative proportional fitting (Deming and Stephan, 1940): each side in turn is
 expected successes equal the observed ones, until both sides agree.
 """
 
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from paymart.session import small_frame
 from paymart.sources import workspace
 
-# The fit needs only one row per method and bank. Up to this many are fitted in memory, more on the cluster.
-MAX_LOCAL_CELLS = 100_000
-
 _SIDES = {"payment_method_id": "method_factor", "bank_id": "bank_factor"}
 _EXPECTED = "total_transactions * method_factor * bank_factor"
 
@@ -24,7 +19,7 @@ _ABSOLUTE_GAP = 0.025
 _MAX_PASSES = 10_000
 
 
-def fit_bank_reliability(transactions: DataFrame, max_local_cells: int = MAX_LOCAL_CELLS) -> DataFrame:
+def fit_bank_reliability(transactions: DataFrame) -> DataFrame:
     """One row per method and bank with its counts, both factors and the successes that they lead one to expect.
 
     Only transactions that succeeded or failed and that have a bank count. Bank factors are scaled to a mean
@@ -34,8 +29,7 @@ def fit_bank_reliability(transactions: DataFrame, max_local_cells: int = MAX_LOC
     counts = decided.groupBy(*_SIDES).agg(
         F.count("*").alias("total_transactions"), F.expr("count_if(transaction_status = 'SUCCESS') AS successful")
     )
-    cells = workspace.checkpoint(counts.withColumns({factor: F.lit(1.0) for factor in _SIDES.values()}))
-    fitted = _fit_in_memory(cells) if cells.count() <= max_local_cells else _fit_on_cluster(cells)
+    fitted = _fitted(counts.withColumns({factor: F.lit(1.0) for factor in _SIDES.values()}))
 
     mean_bank_factor = fitted.selectExpr("sum(total_transactions * bank_factor) / sum(total_transactions)").first()[0]
     scaled = fitted.withColumns(
@@ -47,12 +41,13 @@ def fit_bank_reliability(transactions: DataFrame, max_local_cells: int = MAX_LOC
     return scaled.withColumn("expected_successes", F.expr(_EXPECTED))
 
 
-def _fit_on_cluster(cells: DataFrame) -> DataFrame:
+def _fitted(cells: DataFrame) -> DataFrame:
     def margins(rows: DataFrame, side: str) -> DataFrame:
         return rows.groupBy(side).agg(F.sum("successful").alias("observed"), F.sum(F.expr(_EXPECTED)).alias("expected"))
 
     too_far = f"abs(expected - observed) > greatest(observed * {_RELATIVE_GAP}, {_ABSOLUTE_GAP})"
     with workspace.scratch_tables(cells.sparkSession) as write:
+        cells = write(cells)
         for _ in range(_MAX_PASSES):
             for side, factor in _SIDES.items():
                 rescaled = F.expr(f"{factor} * coalesce(try_divide(observed, expected), 1)")
@@ -62,20 +57,3 @@ def _fit_on_cluster(cells: DataFrame) -> DataFrame:
             if margins(cells, "payment_method_id").where(too_far).isEmpty():
                 return workspace.checkpoint(cells)
     raise RuntimeError(f"the factors did not settle in {_MAX_PASSES} passes")
-
-
-def _fit_in_memory(cells: DataFrame) -> DataFrame:
-    table = cells.toArrow().to_pandas()
-
-    def margins(side: str) -> tuple[pd.Series, pd.Series]:
-        expected = table.total_transactions * table.method_factor * table.bank_factor
-        return table.successful.groupby(table[side]).transform("sum"), expected.groupby(table[side]).transform("sum")
-
-    for _ in range(_MAX_PASSES):
-        for side, factor in _SIDES.items():
-            observed, expected = margins(side)
-            table[factor] *= (observed / expected).fillna(1)
-        observed, expected = margins("payment_method_id")
-        if not ((expected - observed).abs() > (observed * _RELATIVE_GAP).clip(lower=_ABSOLUTE_GAP)).any():
-            return small_frame(cells.sparkSession, table.itertuples(index=False), cells.schema)
-    raise RuntimeError(f"the factors did not settle in {_MAX_PASSES} passes")

@@ -83,17 +83,7 @@ def test_features_do_not_depend_on_the_outcome_or_on_later_tries(spark, tmp_path
     assert tuples(lucky.drop("transaction_status")) == tuples(unlucky.drop("transaction_status"))
 
 
-@pytest.mark.parametrize(
-    ("data", "max_local_cells"), [("sample_dir", 10_000), ("awkward_dir", 10_000), ("awkward_dir", 0), ("empty_dir", 0)]
-)
-def test_fitted_factors_reproduce_each_method_and_bank(spark, request, data, max_local_cells):
-    folder = request.getfixturevalue(data)
-    fit = fit_bank_reliability(RawZone(spark, folder).read(PAYMENT_TRANSACTIONS), max_local_cells)
-    outcomes = defaultdict(list)
-    for row in table_rows(folder, "payment_transactions"):
-        if row["transaction_status"] in ("SUCCESS", "FAILED") and row["bank_id"] is not None:
-            outcomes[row["payment_method_id"], row["bank_id"]].append(row["transaction_status"] == "SUCCESS")
-    assert bag(fit.select(fit.columns[:4])) == Counter((*cell, len(won), sum(won)) for cell, won in outcomes.items())
+def assert_margins_agree(fit) -> None:
     cells = fit.toArrow().to_pandas()
     weighted = cells.total_transactions * cells.bank_factor
     assert list(cells.expected_successes) == pytest.approx(list(weighted * cells.method_factor))
@@ -103,6 +93,29 @@ def test_fitted_factors_reproduce_each_method_and_bank(spark, request, data, max
         assert list(sums.expected_successes) == pytest.approx(list(sums.successful), rel=0.0001, abs=0.05)
 
 
+def test_factors_are_fitted_for_very_many_banks(spark):
+    transactions = spark.range(600_000).selectExpr(
+        "string(id % 3) AS payment_method_id",
+        "string(id % 40000) AS bank_id",
+        "IF(pmod(hash(id), 10) < 5 + id % 3, 'SUCCESS', 'FAILED') AS transaction_status",
+    )
+    fit = fit_bank_reliability(transactions)
+    assert fit.count() == 120_000
+    assert_margins_agree(fit)
+
+
+@pytest.mark.parametrize("data", ["sample_dir", "awkward_dir", "empty_dir"])
+def test_fitted_factors_reproduce_each_method_and_bank(spark, request, data):
+    folder = request.getfixturevalue(data)
+    fit = fit_bank_reliability(RawZone(spark, folder).read(PAYMENT_TRANSACTIONS))
+    outcomes = defaultdict(list)
+    for row in table_rows(folder, "payment_transactions"):
+        if row["transaction_status"] in ("SUCCESS", "FAILED") and row["bank_id"] is not None:
+            outcomes[row["payment_method_id"], row["bank_id"]].append(row["transaction_status"] == "SUCCESS")
+    assert bag(fit.select(fit.columns[:4])) == Counter((*cell, len(won), sum(won)) for cell, won in outcomes.items())
+    assert_margins_agree(fit)
+
+
 def test_a_bank_is_not_blamed_for_its_customers_choice_of_method(spark):
     counts = {("card", "a"): (80, 20), ("wire", "a"): (4, 6), ("card", "b"): (8, 2), ("wire", "b"): (40, 60)}
     rows = [
