@@ -1,6 +1,9 @@
 """Finding a batch's keys in a large table without shuffling that table."""
 
-from pyspark.sql import DataFrame
+import json
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from paymart.operators.skew import fits_broadcast
@@ -8,7 +11,8 @@ from paymart.operators.skew import fits_broadcast
 # Some tens of megabytes of ids.
 MAX_BROADCAST_KEYS = 1_000_000
 
-_LISTED_KEYS = 100
+_KEY_RANGES = 32
+_CUT_LENGTHS = (*range(9), 12, 16, 24)
 
 
 def having_keys(rows: DataFrame, keys: DataFrame, at_most: int) -> DataFrame:
@@ -28,18 +32,50 @@ def _key_side(keys: DataFrame, at_most: int) -> DataFrame:
     return F.broadcast(keys) if at_most <= MAX_BROADCAST_KEYS else keys.distinct()
 
 
+def key_ranges(keys: DataFrame) -> tuple[list[tuple[str, str]], int]:
+    """A few closed ranges, in order, that hold all values of a text column, and the number of those values.
+
+    Keys are grouped by as long a beginning as leaves few groups. So a run of neighbouring ids becomes a tight range,
+    and a stray id far away becomes one of its own.
+    """
+    (key,) = keys.columns
+    stems = [f"left({key}, length({key}) - {cut})" for cut in _CUT_LENGTHS] + ["''"]
+    count, *groups = keys.selectExpr("count(*)", *(f"approx_count_distinct({stem}, 0.2)" for stem in stems)).first()
+    stem = next(stem for stem, distinct in zip(stems, groups, strict=True) if distinct <= _KEY_RANGES)
+    spans = keys.groupBy(F.expr(stem).alias("stem")).agg(F.min(key), F.max(key)).drop("stem")
+    return sorted(map(tuple, spans.collect())), count
+
+
+def _within(key: str, ranges: list[tuple[str, str]]) -> Column:
+    """Whether a key lies in any of some sorted ranges, as a search tree of comparisons."""
+    overall = F.col(key).between(ranges[0][0], max(high for _, high in ranges))
+    half = len(ranges) // 2
+    return overall & (_within(key, ranges[:half]) | _within(key, ranges[half:])) if half else overall
+
+
 def narrow_for_join(table: DataFrame, batch: DataFrame, key: str) -> DataFrame:
     """A part of `table` that holds every row that `batch` can join with on `key`, as small as is cheap to find.
 
-    Ids grow with time, and a batch names mostly recent ones. So its smallest few keys are listed and the rest
-    are stated as a range, a filter by which Parquet skips the older row groups. A batch that is small enough to
-    broadcast then narrows the rows to exactly its keys. A small table is left as it is.
+    Ids grow with time, so those of a batch lie in a few closed ranges, a filter by which Parquet skips all other row
+    groups. A batch that is small enough to broadcast then narrows the rows to exactly its keys. A small table is left
+    as it is.
     """
     if fits_broadcast(table):
         return table
     keys = batch.select(key).dropna()
-    smallest = [value for (value,) in keys.distinct().orderBy(key).take(_LISTED_KEYS)]
-    if len(smallest) < _LISTED_KEYS:
-        return table.where(F.col(key).isin(smallest))
-    recent, key_count = table.where(F.col(key).isin(smallest) | (F.col(key) > smallest[-1])), keys.count()
-    return having_keys(recent, keys, key_count) if key_count <= MAX_BROADCAST_KEYS else recent
+    ranges, key_count = key_ranges(keys)
+    if not ranges:
+        return table.limit(0)
+    nearby = table.where(_within(key, ranges))
+    return having_keys(nearby, keys, key_count) if key_count <= MAX_BROADCAST_KEYS else nearby
+
+
+def range_number(key: Column, cuts: Sequence[str] | Sequence[int], key_type: str) -> Column:
+    """How many of the ascending `cuts` are at most `key`, by binary search."""
+    array = F.from_json(F.lit(json.dumps(list(cuts))), f"array<{key_type}>")
+    steps = F.expr(f"array({', '.join(str(1 << power) for power in range(len(cuts).bit_length(), -1, -1))})")
+
+    def advance(count: Column, step: Column) -> Column:
+        return F.when(F.get(array, count + step - 1) <= key, count + step).otherwise(count)
+
+    return F.aggregate(steps, F.lit(0), advance) if cuts else F.lit(0)

@@ -19,7 +19,7 @@ from paymart.session import small_frame
 from paymart.sources.partitioned import PartitionedTable
 from paymart.sources.raw import TableSource
 from paymart.streaming.base import StreamJob
-from paymart.streaming.changelog import ChangeLog
+from paymart.streaming.keyed import KeyedTable
 
 
 class _AttemptBatch:
@@ -34,7 +34,7 @@ class _AttemptBatch:
         months = {day.replace(day=1).isoformat() for day in self.days}
         stored = table.read({partition for partition in table.partitions() if partition[-1] in months})
         listed = ", ".join(f"DATE '{day}'" for day in self.days)
-        return stored.where(f"attempt_date IN ({listed})")
+        return stored.where(f"attempt_date IN ({listed or 'NULL'})")
 
     def not_among(self, stored: DataFrame) -> DataFrame:
         """One row for each attempt that `stored` does not have yet."""
@@ -96,7 +96,7 @@ class GatewayHealthStream(StreamJob):
         super().__init__(spark, folder)
         sums = ", ".join(f"{name} bigint" for name in self._SUMS)
         hourly = f"gateway_provider string, hour_start timestamp_ntz, {sums}, max_latency_ms int"
-        self._hours = ChangeLog(spark, f"{folder}/hours", hourly, self._HOUR)
+        self._hours = KeyedTable(spark, f"{folder}/hours", hourly, ["hour_start", "gateway_provider"])
         seen = "attempt_id string, attempt_date date, batch_id bigint, attempt_month date"
         self._seen = PartitionedTable(spark, f"{folder}/seen", seen, ["attempt_month"])
 
@@ -105,16 +105,17 @@ class GatewayHealthStream(StreamJob):
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
         attempts = _AttemptBatch(batch)
-        if not attempts.days:
-            return
         # Only earlier batches count as seen, so a repeated batch arrives at the same figures.
-        new = attempts.not_among(attempts.on_same_days(self._seen).where(F.col("batch_id") < batch_id))
-        partials = new.groupBy("gateway_provider", hour_start("attempted_at").alias("hour_start")).agg(
-            *[F.expr(f"{total} AS {name}") for name, total in self._SUMS.items()],
-            F.max("latency_ms").alias("max_latency_ms"),
-        )
-        self._hours.accumulate(partials, batch_id, **dict.fromkeys(self._SUMS, F.sum), max_latency_ms=F.max)
-        self._seen.append(attempts.rows.withColumn("batch_id", F.lit(batch_id).cast("long")))
+        new = attempts.not_among(attempts.on_same_days(self._seen).where(F.col("batch_id") < batch_id)).persist()
+        try:
+            partials = new.groupBy("gateway_provider", hour_start("attempted_at").alias("hour_start")).agg(
+                *[F.expr(f"{total} AS {name}") for name, total in self._SUMS.items()],
+                F.max("latency_ms").alias("max_latency_ms"),
+            )
+            self._hours.accumulate(partials, batch_id, **dict.fromkeys(self._SUMS, F.sum), max_latency_ms=F.max)
+            self._seen.append(new.withColumn("batch_id", F.lit(batch_id).cast("long")))
+        finally:
+            new.unpersist()
 
     def read(self) -> DataFrame:
         return self._hours.read().select(

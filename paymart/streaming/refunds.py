@@ -6,56 +6,52 @@ from pyspark.sql import functions as F
 from paymart import schema
 from paymart.functions.numbers import AMOUNT, MONEY_TOTAL
 from paymart.operators.frames import stack
-from paymart.operators.lookups import narrow_for_join
 from paymart.operators.versions import latest
 from paymart.streaming.base import StreamJob
-from paymart.streaming.changelog import ChangeLog
+from paymart.streaming.keyed import KeyedTable
 
 _GROUP = ("currency", "refund_status")
 _STATE = f"struct<currency: string, refund_status: string, refund_amount: {AMOUNT}, refund_reason: string>"
 
+# What a refund adds to each figure of its group.
+_FIGURES = {"refund_count": "1", "refund_amount": "refund_amount", "fraud_refunds": "int(refund_reason <=> 'FRAUD')"}
+
+
+def _differences(moves: DataFrame) -> DataFrame:
+    """By how much each group's figures change when refunds go from their `old_state`, if any, to their `state`."""
+    signed = moves.selectExpr("stack(2, state, 1, old_state, -1) AS (side, sign)").dropna().select("side.*", "sign")
+    return signed.groupBy(*_GROUP).agg(*(F.expr(f"sum(sign * {term}) AS {name}") for name, term in _FIGURES.items()))
+
 
 class RefundTotalsStream(StreamJob):
     """Keeps the number and amount of refunds per currency and status.
 
-    A streaming aggregation cannot take a row back. So each batch records the refunds that it moves, with
-    their old and new state, and the totals change by the difference.
+    A streaming aggregation cannot take a row back. So each refund's state is stored, and the totals change by the
+    difference between the old and new states of the refunds that a batch moves.
     """
 
     table = schema.REFUNDS
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        moves = f"refund_id string, updated_at timestamp_ntz, state {_STATE}, old_state {_STATE}"
-        self._refunds = ChangeLog(spark, f"{folder}/refunds", moves, ["refund_id"])
+        states = f"refund_id string, updated_at timestamp_ntz, state {_STATE}"
+        self._refunds = KeyedTable(spark, f"{folder}/refunds", states, ["refund_id"])
         figures = f"refund_count bigint, refund_amount {MONEY_TOTAL}, fraud_refunds bigint"
-        self._totals = ChangeLog(spark, f"{folder}/totals", f"currency string, refund_status string, {figures}", _GROUP)
+        totals = f"currency string, refund_status string, {figures}"
+        self._totals = KeyedTable(spark, f"{folder}/totals", totals, _GROUP)
 
     def prepare(self, arrivals: DataFrame) -> DataFrame:
         state = F.struct(*_GROUP, "refund_amount", "refund_reason")
         return arrivals.select("refund_id", "updated_at", state.alias("state"))
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        known = self._refunds.read(batch_id, lambda rows: narrow_for_join(rows, batch, "refund_id"))
-        moves = (
-            latest(batch, ["refund_id"], ["updated_at"])
-            .join(known.selectExpr("refund_id", "updated_at AS known_at", "state AS old_state"), "refund_id", "left")
-            .where("known_at IS NULL OR updated_at > known_at")
-        )
-        recorded = self._refunds.write(moves, batch_id)
-        signed = stack(
-            [
-                recorded.selectExpr("state.*", "1 AS sign"),
-                recorded.where("old_state IS NOT NULL").selectExpr("old_state.*", "-1 AS sign"),
-            ]
-        )
-        differences = signed.selectExpr(
-            *_GROUP,
-            "sign AS refund_count",
-            "sign * refund_amount AS refund_amount",
-            "IF(refund_reason = 'FRAUD', sign, 0) AS fraud_refunds",
-        )
-        self._totals.accumulate(differences, batch_id, refund_count=F.sum, refund_amount=F.sum, fraud_refunds=F.sum)
+        def advance(stored: DataFrame, offered: DataFrame) -> DataFrame:
+            known = stored.selectExpr("refund_id", "updated_at AS known_at", "state AS old_state")
+            moves = offered.join(known, "refund_id", "left").where("known_at IS NULL OR updated_at > known_at")
+            self._totals.accumulate(_differences(moves), batch_id, **dict.fromkeys(_FIGURES, F.sum))
+            return latest(stack([stored, offered]), ["refund_id"], ["updated_at"])
+
+        self._refunds.update(latest(batch, ["refund_id"], ["updated_at"]), batch_id, advance)
 
     def read(self) -> DataFrame:
         return self._totals.read().where("refund_count > 0")

@@ -1,7 +1,7 @@
 """Jobs on the stream of transactions.
 
-Both are streaming aggregations whose result does not depend on the order of their input. Each batch is
-reduced per key before its shuffle, and the state holds one row for each row of the result.
+Both are aggregations whose result does not depend on the order of their input. Each batch is reduced per key
+before its shuffle.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,40 +11,56 @@ from paymart import schema
 from paymart.functions.numbers import MONEY_TOTAL
 from paymart.operators.ledger import MERCHANT_MONTH, STANDARD_TARIFF, Tariff, monthly_gross, settleable, with_payout
 from paymart.streaming.base import StreamJob
-from paymart.streaming.changelog import ChangeLog
+from paymart.streaming.keyed import KeyedTable
 
 
 class IntentProgressStream(StreamJob):
-    """Keeps each intent's tries, number of methods, start, latest status and first success."""
+    """Keeps each intent's tries, number of methods, start, latest status and first success.
+
+    There are as many intents as facts, so their partial aggregates are held once, in the stored table, and the stream
+    has no state of its own.
+    """
 
     table = schema.PAYMENT_TRANSACTIONS
-    output_mode = "update"
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
+        one_try = "struct<transaction_timestamp: timestamp_ntz, transaction_id: string, transaction_status: string>"
         columns = (
-            "payment_intent_id string, transaction_count bigint, distinct_methods bigint, "
-            "first_started_at timestamp_ntz, last_status string, successful_transaction_id string"
+            "payment_intent_id string, transaction_count bigint, methods array<string>, "
+            f"first_started_at timestamp_ntz, last_try {one_try}, first_success {one_try}"
         )
-        self._intents = ChangeLog(spark, f"{folder}/intents", columns, ["payment_intent_id"])
+        self._intents = KeyedTable(spark, f"{folder}/intents", columns, ["payment_intent_id"])
 
-    def prepare(self, arrivals: DataFrame) -> DataFrame:
+    def store(self, batch: DataFrame, batch_id: int) -> None:
         in_order = F.struct("transaction_timestamp", "transaction_id", "transaction_status")
-        success = F.when(F.col("transaction_status") == "SUCCESS", in_order)
-        return arrivals.groupBy("payment_intent_id").agg(
+        partials = batch.groupBy("payment_intent_id").agg(
             F.count("*").alias("transaction_count"),
             # However many tries an intent has, this set is no larger than the number of ways to pay.
-            F.size(F.collect_set("payment_method_id")).alias("distinct_methods"),
+            F.collect_set("payment_method_id").alias("methods"),
             F.min("transaction_timestamp").alias("first_started_at"),
-            F.max(in_order)["transaction_status"].alias("last_status"),
-            F.min(success)["transaction_id"].alias("successful_transaction_id"),
+            F.max(in_order).alias("last_try"),
+            F.min(F.when(F.col("transaction_status") == "SUCCESS", in_order)).alias("first_success"),
+        )
+        self._intents.accumulate(
+            partials,
+            batch_id,
+            transaction_count=F.sum,
+            methods=lambda name: F.array_distinct(F.flatten(F.collect_list(name))),
+            first_started_at=F.min,
+            last_try=F.max,
+            first_success=F.min,
         )
-
-    def store(self, batch: DataFrame, batch_id: int) -> None:
-        self._intents.write(batch, batch_id)
 
     def read(self) -> DataFrame:
-        return self._intents.read()
+        return self._intents.read().selectExpr(
+            "payment_intent_id",
+            "transaction_count",
+            "bigint(size(methods)) AS distinct_methods",
+            "first_started_at",
+            "last_try.transaction_status AS last_status",
+            "first_success.transaction_id AS successful_transaction_id",
+        )
 
 
 class SettlementAccrualStream(StreamJob):
@@ -59,13 +75,13 @@ class SettlementAccrualStream(StreamJob):
         amounts = ("gross_payment_amount", "platform_fee", "tax_amount", "net_settlement_amount")
         money = ", ".join(f"{name} {MONEY_TOTAL}" for name in amounts)
         columns = f"merchant_id string, settlement_period_start date, transaction_count bigint, {money}"
-        self._balances = ChangeLog(spark, f"{folder}/balances", columns, MERCHANT_MONTH)
+        self._balances = KeyedTable(spark, f"{folder}/balances", columns, MERCHANT_MONTH)
 
     def prepare(self, arrivals: DataFrame) -> DataFrame:
         return with_payout(monthly_gross(settleable(arrivals)), self._tariff)
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        self._balances.write(batch, batch_id)
+        self._balances.upsert(batch, batch_id)
 
     def read(self) -> DataFrame:
         return self._balances.read()

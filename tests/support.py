@@ -12,10 +12,12 @@ import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
 from paymart.operators.skew import HOT_KEY_ROWS_SETTING
+from paymart.streaming.keyed import RANGE_ROWS_SETTING
 
 HARSH_SETTINGS = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
     HOT_KEY_ROWS_SETTING: "8",
+    RANGE_ROWS_SETTING: "30",
     "spark.sql.session.timeZone": "America/New_York",
     "spark.sql.execution.arrow.maxRecordsPerBatch": "37",
 }

@@ -13,15 +13,16 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from paymart.operators import lookups
 from paymart.plans import equivalent_sql
 from paymart.session import small_frame
-from paymart.sources.raw import RawZone
+from paymart.sources.raw import RawZone, save
 from paymart.streaming.attempts import AttemptFactStream, GatewayHealthStream
 from paymart.streaming.base import StreamJob, read_arrivals
-from paymart.streaming.changelog import ChangeLog
+from paymart.streaming.keyed import KeyedTable
 from paymart.streaming.refunds import RefundTotalsStream
 from paymart.streaming.transactions import IntentProgressStream, SettlementAccrualStream
-from tests.support import assert_matches_sql, bag, records, table_rows, tuples
+from tests.support import assert_matches_sql, bag, physical_plan, records, table_rows, tuples
 from tests.tables import NOON, arrow_table, transaction
 
 SQL = equivalent_sql()
@@ -72,6 +73,8 @@ def test_gateway_health(harsh, awkward_dir, tmp_path):
         waits = [row["latency_ms"] for row in rows if row["latency_ms"] is not None]
         expected.append((*hour, len(rows), *rates, ratio(sum(waits), len(waits), "1"), max(waits, default=None)))
     assert bag(run_with_a_crash(GatewayHealthStream(harsh, str(tmp_path)), awkward_dir)) == Counter(expected)
+    seen = harsh.read.parquet(str(tmp_path / "seen")).select("attempt_id", "batch_id").distinct()
+    assert seen.count() == sum(map(len, hours.values()))
 
 
 def test_intent_progress(harsh, awkward_dir, tmp_path):
@@ -135,12 +138,38 @@ def test_a_running_job_takes_up_files_as_they_arrive(spark, tmp_path):
         query.stop()
 
 
-def test_a_change_log_reads_from_its_last_snapshot_and_ignores_unfinished_batches(spark, tmp_path):
-    columns = "key string, n bigint"
-    log = ChangeLog(spark, str(tmp_path), columns, ["key"], snapshot_every=2)
-    for batch_id, key in [(0, "a"), (1, "b"), (1, "b"), (2, "a"), (2, "a")]:
-        log.accumulate(small_frame(spark, [(key, 1)], columns), batch_id, n=F.sum)
-    small_frame(spark, [("a", 99, 3)], f"{columns}, batch_id bigint").write.parquet(str(tmp_path / f"{3:010d}"))
-    assert dict(tuples(log.read())) == {"a": 2, "b": 1}
-    assert dict(tuples(log.read(before=1))) == {"a": 1}
-    assert {int(Path(file).parent.name) for file in log.read().inputFiles()} == {1, 2}
+COUNTS = "key string, n bigint"
+
+
+def test_a_keyed_table_takes_repeated_batches_and_ignores_unfinished_ones(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), COUNTS, ["key"])
+    for batch_id, key in [(0, "b"), (1, "a"), (1, "a"), (2, "b"), (2, "b")]:
+        table.accumulate(small_frame(spark, [(key, 1)], COUNTS), batch_id, n=F.sum)
+    small_frame(spark, [("a", 99)], COUNTS).write.parquet(str(tmp_path / f"{3:010d}"))
+    assert dict(tuples(table.read())) == {"a": 1, "b": 2}
+
+
+def test_a_small_batch_after_a_long_history_reads_and_rewrites_only_its_own_ranges(harsh, tmp_path):
+    table, read = KeyedTable(harsh, str(tmp_path / "a table"), COUNTS, ["key"]), []
+    for batch_id in range(4):
+        keys = [(f"K{n:04d}", 1) for n in range(150 * batch_id, 150 * batch_id + 150)]
+        table.upsert(small_frame(harsh, keys, COUNTS), batch_id)
+    files_before = set(table.read().inputFiles())
+
+    def add(stored: DataFrame, new: DataFrame) -> DataFrame:
+        read.extend(stored.inputFiles())
+        return stored.union(new).groupBy("key").agg(F.sum("n").alias("n"))
+
+    table.update(small_frame(harsh, [("K0007", 5), ("K9999", 5)], COUNTS), 4, add)
+    assert len(files_before) > 15 and len(read) == 2
+    assert files_before - set(table.read().inputFiles()) == set(read)
+    assert dict(tuples(table.read())) == {f"K{n:04d}": 1 for n in range(600)} | {"K0007": 6, "K9999": 5}
+
+
+def test_a_replayed_old_batch_narrows_a_table_to_its_own_key_ranges(harsh, tmp_path, monkeypatch):
+    monkeypatch.setattr(lookups, "MAX_BROADCAST_KEYS", 0)
+    table = save(harsh.range(100_000).selectExpr("format_string('TXN_%010d', id) AS key", "id"), str(tmp_path))
+    batch = table.where("id BETWEEN 10000 AND 10999 OR id IN (3, 99999)")
+    narrowed = lookups.narrow_for_join(table, batch, "key")
+    assert narrowed.count() == batch.count()
+    assert "LessThanOrEqual(key,TXN_0000010999)" in physical_plan(narrowed)
