@@ -81,14 +81,13 @@ def approximate_question_retrieval(
     data_dir: str,
     output_dir: str | None = None,
     k: int = TOP_K,
-    recall: float = 0.92,
+    probes: int | None = None,
     encoder: Encoder = STAND_IN,
 ) -> DataFrame:
-    """Index the knowledge base, tune the index to a recall, and answer each question from it."""
+    """Index the knowledge base, and answer each question from the `probes` nearest lists of the index."""
     folder, cases = output_dir or new_folder(spark, "chunk-index"), _cases(spark, data_dir)
     index = questions.index_chunks(_encoded_chunks(spark, data_dir, encoder), folder, encoder)
-    index.tune(questions.encode_questions(cases, encoder), recall, k)
-    return questions.retrieve_from_index(index, cases, encoder, k)
+    return questions.retrieve_from_index(index, cases, encoder, k, probes)
 
 
 def learned_encoder_retrieval(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -108,11 +107,11 @@ def vector_search(
 
 
 def approximate_vector_search(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, k: int = TOP_K, recall: float = 0.8
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, k: int = TOP_K, probes: int | None = None
 ) -> DataFrame:
-    """Index the stored vectors, tune the index to a recall, and find near neighbours for every one of them."""
+    """Index the stored vectors, and find near neighbours for every one of them in its `probes` nearest lists."""
     vectors, folder = _vectors(spark, data_dir).drop("label"), output_dir or new_folder(spark, "vector-index")
-    return VectorIndex.build(vectors, folder, ["vec_id"], EMBEDDING_DIMENSION).neighbours(k, recall)
+    return VectorIndex.build(vectors, folder, ["vec_id"], EMBEDDING_DIMENSION).neighbours(k, probes)
 
 
 def vector_index_training(

@@ -1,9 +1 @@
 """The knowledge base: chunking documents, encoding them, and finding the chunks that answer a question."""
-
-from pyspark import cloudpickle
-
-import paymart
-
-# Only retrieval runs code in Python workers. Sending what it uses along with each task spares installing the
-# library on the executors.
-cloudpickle.register_pickle_by_value(paymart)

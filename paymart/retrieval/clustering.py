@@ -1,5 +1,6 @@
 """Grouping vectors by direction (spherical k-means), as the base of a search index."""
 
+import math
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -10,10 +11,7 @@ from pyspark.sql import functions as F
 
 from paymart.functions.vectors import vector_sum
 from paymart.operators.frames import random_rows
-from paymart.retrieval.matrices import directions, nearest_centres, to_column, to_matrix, unit_rows
-from paymart.session import shuffle_partitions
-
-_TRAINING_VECTORS_PER_LIST = 64
+from paymart.retrieval.matrices import directions, mean_directions, nearest_centres, to_column, to_matrix, unit_rows
 
 # A vector this similar to a centre has the centre's direction.
 _SAME_DIRECTION = 1 - 1e-13
@@ -27,11 +25,10 @@ class Clustering(NamedTuple):
 
 
 def rough_lists(vectors: DataFrame, count: int, dimension: int, lists: int, passes: int = 2) -> Clustering:
-    """Up to `lists` lists for the `count` usable vectors in `embedding`, from a few passes over a training sample."""
+    """Up to `lists` lists for the `count` usable vectors in `embedding`, from a few passes over all of them."""
     centres = _starting_centres(vectors, count, dimension, lists)
-    sample = vectors.sample(min(1.0, _TRAINING_VECTORS_PER_LIST * lists / count), seed=0)
     for _ in range(passes):
-        centres = _next_centres(_tally(sample, centres, None), dimension, lists)
+        centres = _next_centres(_tally(vectors, centres, None), dimension, lists)
     return Clustering(centres, centres)
 
 
@@ -53,6 +50,15 @@ def settled_lists(
     raise RuntimeError(f"the lists did not settle in {max_passes} passes")
 
 
+def small_clusters(points: np.ndarray, size: int, passes: int = 4) -> np.ndarray:
+    """Within a task: for each unit vector, the number of its cluster of about `size` similar ones."""
+    seeds = np.random.default_rng(0).choice(len(points), math.ceil(len(points) / size), replace=False)
+    homes = nearest_centres(points, points[seeds])[:, 0]
+    for _ in range(passes):
+        homes = nearest_centres(points, mean_directions(points, homes))[:, 0]
+    return homes
+
+
 def _starting_centres(vectors: DataFrame, count: int, dimension: int, lists: int) -> np.ndarray:
     """Randomly chosen vectors. That gives crowded regions more lists, which keeps the sizes of the lists even."""
     chosen = random_rows(vectors.select("embedding"), lists, count).toArrow()
@@ -90,7 +96,8 @@ def _tally(vectors: DataFrame, centres: np.ndarray, previous: np.ndarray | None)
         yield pa.record_batch(counts | {"total": to_column(total), "misfit": to_column(misfit)}).filter(size > 0)
 
     schema = "list_no long, size long, moved long, worst_fit double, total array<double>, misfit array<double>"
-    partial = vectors.select("embedding").coalesce(4 * shuffle_partitions(spark)).mapInArrow(tally_task, schema)
+    # One partial tally for each core, however many splits the vectors have.
+    partial = vectors.select("embedding").coalesce(spark.sparkContext.defaultParallelism).mapInArrow(tally_task, schema)
     tally = partial.groupBy("list_no").agg(
         F.sum("size").alias("size"),
         F.sum("moved").alias("moved"),

@@ -1,7 +1,8 @@
-"""An index for approximate search: inverted lists (Jégou, Douze and Schmid, IEEE TPAMI, 2011).
+"""An index for approximate search: inverted lists (Jégou, Douze and Schmid, IEEE TPAMI, 2011), on two levels.
 
-Vectors are stored packed, in one folder per list of similar directions. A query is compared exactly with the
-members of the lists whose centres are nearest to it, and the other folders are not read.
+Vectors are stored packed, in one folder per *list* of similar directions, and each list is divided into *clusters* of
+a small, fixed size. A query goes to the lists whose centres are nearest to it, and the other folders are not read. In
+each, it is compared exactly with the members of a few clusters. Only the lists' centres are held in one place.
 """
 
 import math
@@ -15,19 +16,28 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from paymart.operators.frames import random_rows
-from paymart.operators.skew import estimated_bytes
-from paymart.retrieval.clustering import Clustering, rough_lists, settled_lists
+from paymart.operators.frames import stack
+from paymart.operators.lookups import having_keys, without_keys
+from paymart.retrieval.clustering import Clustering, rough_lists, settled_lists, small_clusters
 from paymart.retrieval.matrices import directions, nearest_centres, to_column, to_matrix, to_packed_column
 from paymart.retrieval.search import MAX_BROADCAST_QUERIES, TOP_K, nearest, usable_rows
+from paymart.session import shuffle_partitions, small_frame
 from paymart.sources import files
-from paymart.sources.partitioned import PartitionedTable
+from paymart.sources.partitioned import Partition, PartitionedTable
 from paymart.sources.raw import save
+from paymart.sources.workspace import scratch_tables
 
-# The centres go to every task, so their numbers are limited: 32 MB of doubles.
-MAX_CENTRE_NUMBERS = 2**22
+CLUSTER_SIZE = 16
+CLUSTERS_PER_LIST = 9
 
-_TUNING_QUERIES = 100
+# By default, a query probes this many times the square root of the number of lists.
+PROBE_FACTOR = 3
+
+# The lists' centres go to every task: 256 MB of doubles at most. A larger index is refused, not made coarser.
+MAX_CENTRE_NUMBERS = 2**25
+
+# The numbers that a task divides into clusters at once. A larger list is dealt out into several such parts.
+_PART_NUMBERS = 2**24
 
 
 class VectorIndex:
@@ -37,6 +47,7 @@ class VectorIndex:
         self.spark = spark
         self.path = path
         self._settings = files.read_note(spark, f"{path}/index.json")
+        self._vectors = PartitionedTable(spark, f"{path}/vectors", self._settings["columns"], ["list_no"])
         self.key: list[str] = self._settings["key"]
         self.dimension: int = self._settings["dimension"]
 
@@ -49,98 +60,128 @@ class VectorIndex:
         dimension: int,
         lists: int | None = None,
         settled: bool = False,
+        cluster_size: int = CLUSTER_SIZE,
     ) -> Self:
-        """Index all rows with a usable `embedding`, in `lists` lists or the square root of their number.
+        """Index all rows with a usable `embedding`, in `lists` lists or as many as each then has clusters.
 
-        Search needs only rough centres, so these come from a few passes over a training sample. With
-        `settled`, they are refined on all vectors until hardly any would change its list.
+        Search needs only rough centres, so these come from a few passes over all vectors. With `settled`, they are
+        refined until hardly any vector would change its list.
         """
-        spark = rows.sparkSession
+        spark, settings = rows.sparkSession, {"key": list(key), "dimension": dimension, "cluster_size": cluster_size}
         usable = _packed(usable_rows(rows, dimension), dimension).persist()
         try:
-            clustering = _cluster(usable, dimension, lists, settled)
+            count = usable.count()
+            clustering = _cluster(usable, count, dimension, lists or math.isqrt(count // cluster_size) + 1, settled)
             members = _assign(usable, clustering)
-            table = PartitionedTable(spark, f"{path}/vectors", members.schema, ["list_no"])
-            table.replace(table.by_folder(members, estimated_bytes(usable)))
+            table = PartitionedTable(spark, f"{path}/vectors", _extended(members, "cluster bigint"), ["list_no"])
+            sizes = _write_lists(table, members, None, **settings)
         finally:
             usable.unpersist()
-        stored, list_count = table.read(), len(clustering.centres)
-        sizes = dict(stored.groupBy("list_no").count().collect())
-        described = {
-            "list_no": np.arange(list_count, dtype=np.int32),
-            "size": np.array([sizes.get(list_no, 0) for list_no in range(list_count)], np.int64),
-            "centre": to_column(clustering.centres),
-        }
-        save(spark.createDataFrame(pa.table(described)).coalesce(1), f"{path}/centres")
-        settings = {"key": list(key), "dimension": dimension, "probes": math.isqrt(list_count) + 1}
-        files.write_note(spark, f"{path}/index.json", settings | {"columns": members.schema.toNullable().toDDL()})
-        index = cls(spark, path)
-        index.members = stored
-        return index
-
-    @cached_property
-    def _lists(self) -> pa.Table:
-        reader = self.spark.read.schema("list_no int, size bigint, centre array<double>")
-        return reader.parquet(f"{self.path}/centres").toArrow().sort_by("list_no")
+        numbers = np.arange(len(clustering.centres), dtype=np.int32)
+        centres = pa.table({"list_no": numbers, "centre": to_column(clustering.centres)})
+        save(spark.createDataFrame(centres).coalesce(1), f"{path}/centres")
+        settings |= {"trained_on": count, "sizes": [sizes.get(list_no, 0) for list_no in numbers.tolist()]}
+        files.write_note(spark, f"{path}/index.json", settings | {"columns": table.schema.toNullable().toDDL()})
+        return cls(spark, path)
 
     @cached_property
     def centres(self) -> np.ndarray:
         """The unit centre of each list."""
-        return to_matrix(self._lists["centre"], self.dimension)
-
-    @cached_property
-    def members(self) -> DataFrame:
-        """The indexed rows with their `list_no` and their `centre_similarity` to that list."""
-        return PartitionedTable(self.spark, f"{self.path}/vectors", self._settings["columns"], ["list_no"]).read()
+        lists = self.spark.read.schema("list_no int, centre array<double>").parquet(f"{self.path}/centres")
+        return to_matrix(lists.toArrow().sort_by("list_no")["centre"], self.dimension)
 
     @property
-    def probes(self) -> int:
-        """The number of lists that a query is compared with."""
-        return self._settings["probes"]
+    def members(self) -> DataFrame:
+        """The indexed rows with their `list_no`, their `centre_similarity` to that list, and their `cluster`."""
+        return self._vectors.read()
 
-    def tune(self, queries: DataFrame, recall: float, k: int = TOP_K) -> int:
-        """Set and save the fewest `probes` at which queries like these find a share `recall` of their true hits.
+    def update(self, leaving: DataFrame, leaving_count: int, entering: DataFrame) -> bool:
+        """Take out the rows that match one of the `leaving` keys, put in `entering`, and rewrite the lists of either.
 
-        How many it takes depends on the data: few if the vectors form clusters, many if they are spread
-        evenly. So it is measured, by one exact search for a small sample of the queries.
+        It changes nothing and returns false if that would give over twice the rows that the lists were trained on.
         """
-        usable = usable_rows(queries, self.dimension).select("query_id", "embedding")
-        sample = random_rows(usable, _TUNING_QUERIES, queries.count()).toArrow()
-        numbered = self.spark.createDataFrame(sample.set_column(0, "query_id", pa.array(np.arange(len(sample)))))
-        homes = self.members.select(*self.key, "embedding", F.col("list_no").alias("home"))
-        hits = nearest(homes, numbered, self.key, self.dimension, k).select("query_id", "home").toArrow()
-        if len(hits):
-            closeness = (directions(sample, self.dimension) @ self.centres.T)[hits["query_id"].to_numpy()]
-            of_home = np.take_along_axis(closeness, hits["home"].to_numpy()[:, None], axis=1)
-            needed = (closeness >= of_home).sum(axis=1)
-            self._settings["probes"] = int(np.quantile(needed, recall, method="higher"))
-            files.write_note(self.spark, f"{self.path}/index.json", self._settings)
-        return self.probes
+        settings = self._settings
+        entering = _packed(usable_rows(entering, self.dimension), self.dimension)
+        with scratch_tables(self.spark) as write:
+            entering, left = write(entering), write(having_keys(self.members, leaving, leaving_count).select("list_no"))
+            if sum(settings["sizes"]) - left.count() + entering.count() > 2 * settings["trained_on"]:
+                return False
+            entering = write(_assign(entering, Clustering(self.centres, self.centres)))
+            touched = self._vectors.partitions_of(stack([left, entering]))
+            staying = without_keys(self._vectors.read(touched), leaving, leaving_count).drop("cluster")
+            members = stack([staying, entering])
+            sizes = _write_lists(self._vectors, members, touched, self.key, self.dimension, settings["cluster_size"])
+        for (list_no,) in touched:
+            settings["sizes"][int(list_no)] = sizes.get(int(list_no), 0)
+        files.write_note(self.spark, f"{self.path}/index.json", settings)
+        return True
 
     def search(
-        self, queries: DataFrame, k: int = TOP_K, max_broadcast_queries: int = MAX_BROADCAST_QUERIES
+        self,
+        queries: DataFrame,
+        k: int = TOP_K,
+        probes: int | None = None,
+        clusters_per_list: int = CLUSTERS_PER_LIST,
+        max_broadcast_queries: int = MAX_BROADCAST_QUERIES,
     ) -> DataFrame:
-        """For each row of (query_id, embedding), `k` hits from the nearest lists, with their true similarity."""
+        """For each row of (query_id, embedding), `k` hits with their true similarity.
+
+        A query is compared with `clusters_per_list` clusters in each of `probes` lists, by default three times the
+        square root of their number. Both trade time for recall: vectors that form clusters need far fewer, and many
+        millions that are spread evenly need more. Either is raised if that is what it takes to find `k` rows.
+        """
         usable = usable_rows(queries, self.dimension).select("query_id", "embedding")
-        probing = _with_lists(usable, self.centres, self._probes_for(k)) if len(self.centres) else usable
+        probing = _with_lists(usable, self.centres, self.probes_for(k, probes)) if len(self.centres) else usable
         stored = self.members.drop("centre_similarity")
-        return nearest(stored, probing, self.key, self.dimension, k, max_broadcast_queries)
+        return nearest(stored, probing, self.key, self.dimension, k, max_broadcast_queries, clusters_per_list)
 
-    def neighbours(self, k: int = TOP_K, recall: float | None = None) -> DataFrame:
-        """For every indexed row, as `query_id`, `k` others that are near it. Given a `recall`, it tunes first."""
+    def neighbours(
+        self, k: int = TOP_K, probes: int | None = None, clusters_per_list: int = CLUSTERS_PER_LIST
+    ) -> DataFrame:
+        """For every indexed row, as `query_id`, `k` others that are near it.
+
+        A row that finds another is also offered to that one. This second chance of meeting costs no comparison.
+        """
         (key,) = self.key
         queries = self.members.select(F.col(key).alias("query_id"), "embedding")
-        if recall is not None:
-            # Each row is sure to find itself, which must not count towards the recall.
-            self.tune(queries, (1 + k * recall) / (1 + k), k + 1)
-        others = self.search(queries, k + 1, max_broadcast_queries=0).where(F.col("query_id") != F.col(key))
-        rank = F.row_number().over(Window.partitionBy("query_id").orderBy("rank"))
-        return others.withColumn("rank", rank).where(F.col("rank") <= k)
-
-    def _probes_for(self, k: int) -> int:
-        """At least as many lists as it takes for even the smallest ones to hold `k` rows together."""
-        smallest_first = np.sort(self._lists["size"].to_numpy())
-        return max(self.probes, int(np.searchsorted(smallest_first.cumsum(), k)) + 1)
+        hits = self.search(queries, max(k + 1, clusters_per_list), probes, clusters_per_list, max_broadcast_queries=0)
+        both_ways = hits.where(F.col("query_id") != F.col(key)).selectExpr(
+            f"stack(2, query_id, {key}, {key}, query_id) AS (query_id, {key})", "similarity"
+        )
+        pairs = both_ways.groupBy("query_id", key).agg(F.max("similarity").alias("similarity"))
+        rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("similarity"), key))
+        return pairs.select("query_id", rank.alias("rank"), key, "similarity").where(F.col("rank") <= k)
+
+    def probes_for(self, k: int, probes: int | None = None) -> int:
+        """The number of lists that a search probes: at least as many as even the smallest need to hold `k` rows."""
+        enough = int(np.searchsorted(np.sort(self._settings["sizes"]).cumsum(), k)) + 1
+        return max(probes or math.ceil(PROBE_FACTOR * math.sqrt(len(self.centres))), enough)
+
+
+def _write_lists(
+    table: PartitionedTable,
+    members: DataFrame,
+    lists: set[Partition] | None,
+    key: list[str],
+    dimension: int,
+    cluster_size: int,
+) -> dict[int, int]:
+    """Divide the lists of `members` into clusters, store them in place of `lists`, and return the size of each."""
+
+    def divide(rows: pa.Table) -> pa.Table:
+        rows = rows.sort_by([(name, "ascending") for name in key])
+        clusters = small_clusters(directions(rows, dimension), cluster_size) + (rows["part"].to_numpy() << 32)
+        return rows.drop_columns("part").append_column("cluster", pa.array(clusters))
+
+    sizes = dict(members.groupBy("list_no").count().collect())
+    parts = {list_no: math.ceil(size * dimension / _PART_NUMBERS) for list_no, size in sizes.items()}
+    # There are no more rows than the lists have centres.
+    with_parts = members.join(F.broadcast(small_frame(table.spark, parts.items(), "list_no int, parts int")), "list_no")
+    dealt = with_parts.select(*members.columns, F.pmod(F.xxhash64(*key), "parts").alias("part"))
+    tasks = min(max(sum(parts.values()), 1), shuffle_partitions(table.spark))
+    grouped = dealt.repartition(tasks, "list_no", "part").groupBy("list_no", "part")
+    table.replace(grouped.applyInArrow(divide, _extended(members, "cluster bigint")), lists)
+    return sizes
 
 
 def _packed(usable: DataFrame, dimension: int) -> DataFrame:
@@ -154,14 +195,12 @@ def _packed(usable: DataFrame, dimension: int) -> DataFrame:
     return usable.mapInArrow(pack, _extended(usable.drop("embedding"), "embedding binary"))
 
 
-def _cluster(usable: DataFrame, dimension: int, lists: int | None, settled: bool) -> Clustering:
-    count, most_lists = usable.count(), MAX_CENTRE_NUMBERS // dimension
-    if lists is not None and not 1 <= lists <= most_lists:
-        raise ValueError(f"vectors of {dimension} numbers can have from 1 to {most_lists} lists")
+def _cluster(usable: DataFrame, count: int, dimension: int, lists: int, settled: bool) -> Clustering:
+    if not 1 <= lists <= (most_lists := MAX_CENTRE_NUMBERS // dimension):
+        raise ValueError(f"vectors of {dimension} numbers can have from 1 to {most_lists} lists, not {lists}")
     if not count:
         return Clustering(np.empty((0, dimension)), np.empty((0, dimension)))
-    train = settled_lists if settled else rough_lists
-    return train(usable, count, dimension, lists or min(math.isqrt(count), most_lists))
+    return (settled_lists if settled else rough_lists)(usable, count, dimension, lists)
 
 
 def _assign(usable: DataFrame, clustering: Clustering) -> DataFrame:

@@ -49,6 +49,12 @@ def directions(rows: pa.RecordBatch | pa.Table, dimension: int) -> np.ndarray:
     return unit_rows(to_matrix(rows["embedding"], dimension))
 
 
+def mean_directions(vectors: np.ndarray, groups: np.ndarray) -> np.ndarray:
+    """The direction of the sum of each group's vectors, in ascending order of the groups that have any."""
+    order = np.argsort(groups, kind="stable")
+    return unit_rows(np.add.reduceat(vectors[order], np.unique(groups[order], return_index=True)[1]))
+
+
 def row_blocks(rows: int, columns: int) -> Iterator[slice]:
     """Slices of `rows` that are small enough to be scored against `columns` vectors at once."""
     step = max(1, MAX_SCORE_CELLS // max(columns, 1))

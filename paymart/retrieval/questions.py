@@ -29,18 +29,24 @@ def retrieve(chunks: DataFrame, questions: DataFrame, encoder: Encoder, k: int =
     return hits.withColumnRenamed("query_id", "case_id")
 
 
+def index_entries(chunks: DataFrame) -> DataFrame:
+    """What an index holds of the encoded chunks: their keys and heading paths. The texts stay in the store."""
+    return chunks.select(*CHUNK_KEY, "metadata.heading_path", "embedding")
+
+
 def index_chunks(chunks: DataFrame, path: str, encoder: Encoder) -> VectorIndex:
-    """Index the encoded chunks. Hits name a chunk and its heading path; the texts stay in the store."""
-    named = chunks.select(*CHUNK_KEY, "metadata.heading_path", "embedding")
-    index = VectorIndex.build(named, path, CHUNK_KEY, encoder.dimension)
+    """Index the encoded chunks."""
+    index = VectorIndex.build(index_entries(chunks), path, CHUNK_KEY, encoder.dimension)
     sign(index.spark, path, encoder)
     return index
 
 
-def retrieve_from_index(index: VectorIndex, questions: DataFrame, encoder: Encoder, k: int = TOP_K) -> DataFrame:
+def retrieve_from_index(
+    index: VectorIndex, questions: DataFrame, encoder: Encoder, k: int = TOP_K, probes: int | None = None
+) -> DataFrame:
     """`k` similar chunks for each question, from the index lists that are nearest to it."""
     check_signature(index.spark, index.path, encoder)
-    return index.search(encode_questions(questions, encoder), k).withColumnRenamed("query_id", "case_id")
+    return index.search(encode_questions(questions, encoder), k, probes).withColumnRenamed("query_id", "case_id")
 
 
 def judge_best_hits(chunks: DataFrame, cases: DataFrame, encoder: Encoder) -> DataFrame:

@@ -1,6 +1,6 @@
 """What one task of a search does: score a block of stored vectors against a block of queries."""
 
-from collections.abc import Collection
+from collections.abc import Collection, Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -8,7 +8,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
-from paymart.retrieval.matrices import directions, row_blocks, top_values
+from paymart.retrieval.matrices import directions, mean_directions, nearest_centres, row_blocks, top_values
 
 # Hits are ranked by similarity to this many decimals, so that noise in the last bits cannot reorder equals.
 RANKED_DECIMALS = 9
@@ -20,28 +20,29 @@ def in_lists(stored: DataFrame, lists: Collection[int]) -> DataFrame:
 
 
 class Scorer(NamedTuple):
-    """Finds the best `k` hits, settles ties by the `key` columns, and gives each hit the `carried` ones."""
+    """Finds the best `k` hits, settles ties by the `key` columns, and gives each hit the `carried` ones.
+
+    With `clusters_per_list`, a query meets only so many clusters of each of its lists: those nearest to it.
+    """
 
     key: list[str]
     carried: list[str]
     dimension: int
     k: int
+    clusters_per_list: int | None = None
 
     def best_matches(self, stored: pa.Table, queries: pa.Table) -> pa.Table:
         """Each query's best `k` among the stored rows in its lists."""
         stored = stored.sort_by([(name, "ascending") for name in self.key])
         stored_vectors = directions(stored, self.dimension)
         query_vectors = directions(queries, self.dimension) * 10**RANKED_DECIMALS
-        lists = queries["lists"].combine_chunks()
-        asker_of_probe = pc.list_parent_indices(lists).to_numpy()
-        probes = _positions_by_value(lists.flatten().to_numpy())
 
         # One double holds a hit exactly: its whole part is the score, and its fraction falls with the row's position.
         # The greatest values are thus the best hits with ties settled by key, and no positions need to be carried.
         steps = 2 ** len(stored).bit_length()
         best = np.full((len(queries), self.k), -np.inf)
-        for list_no, members in _positions_by_value(stored["list_no"].to_numpy()).items():
-            askers, member_vectors = asker_of_probe[probes.get(list_no, [])], stored_vectors[members]
+        for askers, members in self.meetings(stored, stored_vectors, queries, query_vectors):
+            member_vectors = stored_vectors[members]
             for block in row_blocks(len(askers), len(members)):
                 hits = np.rint(query_vectors[askers[block]] @ member_vectors.T)
                 hits += (steps - 1 - members) / steps
@@ -53,6 +54,25 @@ class Scorer(NamedTuple):
         found = found.add_column(0, "query_id", queries["query_id"].take(query))
         return found.append_column("similarity", pa.array(score / 10**RANKED_DECIMALS))
 
+    def meetings(
+        self, stored: pa.Table, stored_vectors: np.ndarray, queries: pa.Table, query_vectors: np.ndarray
+    ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Groups of queries, each with the stored rows that it is to be scored against."""
+        lists = queries["lists"].combine_chunks()
+        asker_of_probe = pc.list_parent_indices(lists).to_numpy()
+        probes = _positions_by_value(lists.flatten().to_numpy())
+        for list_no, members in _positions_by_value(stored["list_no"].to_numpy()).items():
+            askers = asker_of_probe[probes.get(list_no, [])]
+            if not self.clusters_per_list:
+                yield askers, members
+                continue
+            homes = stored["cluster"].take(members).to_numpy()
+            clusters = list(_positions_by_value(homes).values())
+            centres = mean_directions(stored_vectors[members], homes)
+            chosen = nearest_centres(query_vectors[askers], centres, max(self.clusters_per_list, self.k))
+            for cluster, places in _positions_by_value(chosen.ravel()).items():
+                yield askers[places // chosen.shape[1]], members[clusters[cluster]]
+
 
 def _positions_by_value(values: np.ndarray) -> dict[int, np.ndarray]:
     order = np.argsort(values, kind="stable")

@@ -17,6 +17,7 @@ from paymart.functions.vectors import cosine_to, is_usable
 from paymart.retrieval.scoring import RANKED_DECIMALS, Scorer, in_lists
 from paymart.retrieval.tiles import score_in_tiles
 from paymart.session import arrow_table
+from paymart.sources.workspace import written
 
 TOP_K = 5
 MAX_BROADCAST_QUERIES = 4_096
@@ -47,29 +48,34 @@ def nearest(
     dimension: int,
     k: int = TOP_K,
     max_broadcast_queries: int = MAX_BROADCAST_QUERIES,
+    clusters_per_list: int | None = None,
 ) -> DataFrame:
     """For each query, the `k` most similar stored rows, with `query_id`, `rank` and `similarity`.
 
     `stored` has an `embedding`, the `key` columns and any others that the hits should carry. `queries` has
     `query_id` and `embedding`. Rows without a usable vector are ignored on both sides. The search is exact,
-    unless `stored` has a `list_no` and `queries` an array of `lists`: a query then meets only those lists.
+    unless `stored` has a `list_no` and `queries` an array of `lists`: a query then meets only those lists, and
+    with `clusters_per_list` only so many values of `cluster` within each.
 
     Up to `max_broadcast_queries` queries are sent to the stored rows, which are scanned once and not moved.
-    Beyond that, both sides are shuffled into tiles of bounded size.
+    Beyond that, both sides are shuffled into tiles of bounded size, which reads them twice. An exact search
+    first writes both down, so that vectors which are being computed on the way are computed once.
     """
     if k < 1:
         raise ValueError("a search must ask for at least one hit")
-    if "lists" not in queries.columns:
+    if is_exact := "lists" not in queries.columns:
         stored, queries = stored.withColumn("list_no", F.lit(0)), queries.withColumn("lists", F.lit([0]))
     stored = usable_rows(stored, dimension)
     queries = usable_rows(queries, dimension).select("query_id", "embedding", "lists")
 
-    carried = stored.drop("embedding", "list_no").schema
-    scorer = Scorer(list(key), carried.names, dimension, k)
+    carried = stored.drop("embedding", "list_no", *(["cluster"] if clusters_per_list else [])).schema
+    scorer = Scorer(list(key), carried.names, dimension, k, clusters_per_list)
     schema = StructType([queries.schema["query_id"], *carried, StructField("similarity", DoubleType())])
     few = queries.take(max_broadcast_queries + 1) if max_broadcast_queries else None
     if few is not None and len(few) <= max_broadcast_queries:
         candidates = _score_in_place(stored, arrow_table(few, queries.schema), scorer, schema)
+    elif is_exact:
+        candidates = score_in_tiles(written(stored), written(queries), scorer, schema)
     else:
         candidates = score_in_tiles(stored, queries, scorer, schema)
 

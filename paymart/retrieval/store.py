@@ -1,5 +1,7 @@
 """The vector store: every chunk of the knowledge base with its embedding."""
 
+import uuid
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -55,6 +57,7 @@ class VectorStore:
         self.path = path
         self.encoder = encoder
         self._settings_path = f"{path}/store.json"
+        self._edition_path = f"{path}/edition.json"
         self._chunks = PartitionedTable(spark, f"{path}/chunks", _CHUNKS, ["bucket"])
         self._documents = PartitionedTable(spark, f"{path}/documents", _FINGERPRINTS, ["bucket"])
 
@@ -62,6 +65,10 @@ class VectorStore:
         """Whether the store has been built."""
         return files.exists(self.spark, self._settings_path)
 
+    def edition(self) -> str:
+        """A name that changes before the chunks do, by which an index can tell that it is behind."""
+        return files.read_note(self.spark, self._edition_path)["edition"]
+
     def read(self) -> DataFrame:
         """One row per chunk: id, source, chunk_no, chunks, metadata and embedding."""
         check_signature(self.spark, self.path, self.encoder)
@@ -73,6 +80,7 @@ class VectorStore:
         if buckets is None:
             by_size = (sized.agg(F.sum("bytes")).first()[0] or 0) // _TEXT_BYTES_PER_BUCKET
             buckets = min(max(by_size, self.spark.sparkContext.defaultParallelism), _MAX_BUCKETS)
+        self._begin_edition()
         self._chunks.replace(self._encode(_bucketed_chunks(documents, buckets), buckets))
         self._documents.replace(sized.withColumn("bucket", _bucket(buckets)).repartitionById(buckets, "bucket"))
         sign(self.spark, self.path, self.encoder)
@@ -90,6 +98,7 @@ class VectorStore:
         outdated = states.where("document_state <> 'kept'")
         changes_by_bucket = dict(outdated.groupBy("bucket").count().collect())
         if changes_by_bucket:
+            self._begin_edition()
             sources, change_count = outdated.select("source"), sum(changes_by_bucket.values())
             entering = _bucketed_chunks(having_keys(documents, sources, change_count), buckets)
             self._swap_chunks(sources, change_count, workspace.checkpoint(entering), buckets)
@@ -98,6 +107,9 @@ class VectorStore:
             self._documents.replace(current.repartitionById(buckets, "bucket"), touched)
         return states.select("source", "document_state")
 
+    def _begin_edition(self) -> None:
+        files.write_note(self.spark, self._edition_path, {"edition": uuid.uuid4().hex})
+
     def _compare(self, documents: DataFrame) -> DataFrame:
         stored = self._documents.read().selectExpr("source", "fingerprint AS stored")
         state = (
@@ -122,7 +134,7 @@ class VectorStore:
 
 
 def _fingerprint() -> Column:
-    return F.sha2(F.concat(F.sha2("document_type", 256), "text"), 256).alias("fingerprint")
+    return F.sha2(F.concat_ws("", F.sha2("document_type", 256), "text"), 256).alias("fingerprint")
 
 
 def _bucket(buckets: int, onwards: str = "0") -> Column:

@@ -43,11 +43,12 @@ def score_in_tiles(stored: DataFrame, queries: DataFrame, scorer: Scorer, schema
     numbers = (str(cell_by_list.get(list_no, -1)) for list_no in range(max(cell_by_list, default=0) + 1))
     cell_numbers = F.expr(f"array({', '.join(numbers)})")
 
+    together = ["cluster"] if scorer.clusters_per_list else scorer.key
     stored_tiles = (
         _without_surplus_copies(in_lists(stored, cell_by_list), scorer)
         .withColumn("_cell", F.get(cell_numbers, "list_no"))
         .join(layout, "_cell")
-        .withColumns({"_part": _one_of("_parts", scorer.key), "_block": _each_of("_blocks")})
+        .withColumns({"_part": _one_of("_parts", together), "_block": _each_of("_blocks")})
     )
     query_tiles = (
         queries.withColumn("_cell", F.explode(F.array_distinct(F.transform("lists", lambda n: F.get(cell_numbers, n)))))

@@ -1,32 +1,92 @@
-"""Folders of Markdown files as a table of documents."""
+"""Folders of Markdown files as a table of documents.
 
-from collections.abc import Mapping
+Spark's own readers pass over empty files and over names that start with a dot or an underscore, which documentation
+uses freely. So tasks list the folders and read the files themselves, on any file system that Arrow can reach.
+"""
 
+import math
+from collections.abc import Iterator, Mapping
+from urllib.parse import quote
+
+import pyarrow as pa
+from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from paymart.operators.frames import stack
 from paymart.session import small_frame
-from paymart.sources import files
+from paymart.sources import files, workspace
 
+# Opening a file takes about as long as reading this many bytes.
+_BYTES_PER_OPENING = 2**18
+_BYTES_PER_TASK = 2**27
 
-def read_documents(
-    spark: SparkSession,
-    folder: str,
-    types: Mapping[str, str] | None = None,
-    default_type: str = "document",
-    pattern: str = "*.md",
-) -> DataFrame:
-    """One row of (source, document_type, text) per UTF-8 file in `folder` and below it.
 
-    `source` is the file's path within the folder. `types` labels sources; the others get `default_type`.
-    Spark passes over empty files and those whose name starts with a dot or an underscore.
+def open_folder(address: str) -> fs.SubTreeFileSystem:
+    """The file system below a folder, which is given in its full form."""
+    file_system, root = fs.FileSystem.from_uri(quote(address, safe=":/@"))
+    return fs.SubTreeFileSystem(root, file_system)
+
+
+def _listing(spark: SparkSession, address: str, suffix: str) -> DataFrame:
+    """The `path` and `byte_count` of the files, found one level of folders at a time."""
+
+    def list_folders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        tree = open_folder(address)
+        for folder in (path for batch in batches for path in batch["path"].to_pylist()):
+            entries = tree.get_file_info(fs.FileSelector(folder))
+            wanted = [e for e in entries if e.type == fs.FileType.Directory or e.is_file and e.path.endswith(suffix)]
+            paths = pa.array([entry.path for entry in wanted], pa.string())
+            yield pa.record_batch({"path": paths, "byte_count": pa.array([entry.size for entry in wanted], pa.int64())})
+
+    folders, levels = small_frame(spark, [("",)], "path string"), []
+    while folder_count := folders.count():
+        spread = folders.repartition(min(folder_count, spark.sparkContext.defaultParallelism), "path")
+        levels.append(workspace.written(spread.mapInArrow(list_folders, "path string, byte_count bigint")))
+        folders = levels[-1].where("byte_count IS NULL").select("path")
+    return stack(levels).where("byte_count IS NOT NULL")
+
+
+def read_files(spark: SparkSession, folder: str, suffix: str = ".md") -> DataFrame:
+    """One row of (source, byte_count, text) for every file in or below `folder` whose name ends in `suffix`.
+
+    `source` is the file's path within the folder. `text` is its whole content, line ends and byte order mark included,
+    or null if that is not valid UTF-8.
     """
-    found = spark.read.text(folder, wholetext=True, pathGlobFilter=pattern, recursiveFileLookup=True)
-    root = files.qualified(spark, folder).rstrip("/")
-    # Paths come percent-encoded, and a plus sign in them is not a space.
-    path = F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B")))
-    documents = found.select(F.substr(path, F.lit(len(root) + 2)).alias("source"), F.col("value").alias("text"))
-    labels = small_frame(spark, (types or {}).items(), "source string, document_type string")
-    return documents.join(labels, "source", "left").select(
-        "source", F.coalesce("document_type", F.lit(default_type)).alias("document_type"), "text"
-    )
+    address = files.qualified(spark, folder)
+
+    def content(tree: fs.FileSystem, path: str) -> str | None:
+        with tree.open_input_stream(path, compression=None) as file:
+            try:
+                return file.read().decode()
+            except UnicodeDecodeError:
+                return None
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        tree = open_folder(address)
+        for batch in batches:
+            texts = [content(tree, path) for path in batch["source"].to_pylist()]
+            yield batch.append_column("text", pa.array(texts, pa.string()))
+
+    found = _listing(spark, address, suffix).withColumnRenamed("path", "source")
+    work = found.agg(F.sum(F.col("byte_count") + _BYTES_PER_OPENING)).first()[0] or 1
+    spread = found.repartition(math.ceil(work / _BYTES_PER_TASK), "source")
+    return spread.mapInArrow(read, "source string, byte_count bigint, text string")
+
+
+def labelled(documents: DataFrame, types: DataFrame | Mapping[str, str] | None, default_type: str | None) -> DataFrame:
+    """Add the `document_type` that `types`, a mapping or rows of (source, document_type), gives each source."""
+    if not isinstance(types, DataFrame):
+        types = small_frame(documents.sparkSession, (types or {}).items(), "source string, document_type string")
+    labels = types.groupBy("source").agg(F.min("document_type").alias("document_type"))
+    joined = documents.join(labels, "source", "left")
+    return joined.withColumn("document_type", F.coalesce("document_type", F.lit(default_type)))
+
+
+def read_documents(
+    spark: SparkSession, folder: str, types: Mapping[str, str] | None = None, default_type: str = "document"
+) -> DataFrame:
+    """One row of (source, document_type, text) per Markdown file. A file that is not UTF-8 stops the job."""
+    text = F.coalesce("text", F.raise_error(F.concat("source", F.lit(" is not valid UTF-8"))))
+    documents = labelled(read_files(spark, folder), types, default_type)
+    return documents.select("source", "document_type", text.alias("text"))

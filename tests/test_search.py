@@ -1,11 +1,13 @@
 from collections import defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from paymart.plans import retrieval as plans
-from paymart.retrieval import search, tiles
+from paymart.retrieval import index, search, tiles
 from paymart.retrieval.index import VectorIndex
+from paymart.retrieval.matrices import to_packed_column
 from paymart.schema import EMBEDDINGS
 from paymart.sources.raw import RawZone
 from tests import brute_force
@@ -114,17 +116,30 @@ def test_a_stored_index_is_reused_and_reads_only_the_nearest_lists(spark, tmp_pa
     chance = np.random.default_rng(0)
     vectors = np.repeat(chance.normal(size=(20, 8)), 20, axis=0) + chance.normal(scale=0.01, size=(400, 8))
     stored = frame(spark, EMBEDDINGS, [{"vec_id": n, "embedding": list(row)} for n, row in enumerate(vectors)])
-    queries = stored.selectExpr("vec_id AS query_id", "embedding")
-    probes = VectorIndex.build(stored, str(tmp_path), ["vec_id"], 8).tune(queries, recall=0.95)
-    assert probes <= 3
+    VectorIndex.build(stored, str(tmp_path), ["vec_id"], 8)
 
-    reopened = VectorIndex(spark, str(tmp_path))
-    hits = reopened.search(queries.where("query_id = 45"), k=1)
-    assert reopened.probes == probes
+    query = stored.selectExpr("vec_id AS query_id", "embedding").where("query_id = 45")
+    hits = VectorIndex(spark, str(tmp_path)).search(query, k=1, probes=1)
     assert "PartitionFilters: [list_no" in physical_plan(hits).replace("[isnotnull(list_no", "[list_no")
     assert tuples(hits) == [(45, 1, 45, 100, 1.0)]
 
 
+def test_recall_holds_for_many_evenly_spread_vectors_in_lists_that_are_split(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(index, "_PART_NUMBERS", 64 * 500)
+    vectors = brute_force.unit(np.random.default_rng(0).normal(size=(20_000, 64))).astype(np.float32)
+    stored = spark.createDataFrame(pa.table({"vec_id": np.arange(20_000), "embedding": to_packed_column(vectors)}))
+    hits = VectorIndex.build(stored, str(tmp_path), ["vec_id"], 64).neighbours().toArrow()
+    assert len(hits) == 5 * len(vectors)
+    nearest = np.argsort(-(vectors[:500] @ vectors.T))[:, 1:6]
+    assert np.mean([key in nearest[query] for query, _, key, _ in tuples(hits) if query < 500]) >= 0.7
+
+
+def test_an_index_with_too_many_lists_is_refused(spark, sample_dir, monkeypatch):
+    monkeypatch.setattr(index, "MAX_CENTRE_NUMBERS", 64 * 2)
+    with pytest.raises(ValueError, match="from 1 to 2 lists"):
+        plans.approximate_vector_search(spark, sample_dir)
+
+
 def assert_settled(rows: list[tuple], vectors: dict[int, np.ndarray], lists: int) -> None:
     assert sorted(row[0] for row in rows) == sorted(vectors)
     points, home = brute_force.unit([vectors[row[0]] for row in rows]), np.array([row[1] for row in rows])

@@ -77,10 +77,14 @@ def test_the_profile_goes_on_past_unreadable_tables(spark, tmp_path):
 def test_documents_are_read_whole_with_their_labels(spark, tmp_path):
     folder = tmp_path / "hand book+é"
     texts = {"fees.md": "# Fees\r\n\r\n2% \U0001f4b3\n", "rules/a b+c%.md": "größe", "notes.txt": "not Markdown"}
+    texts |= {"_index.md": "\ufeffmarked", "_posts/.drafts/b.md": "hidden", "empty.md": ""}
     for name, text in texts.items():
         (folder / name).parent.mkdir(parents=True, exist_ok=True)
         (folder / name).write_bytes(text.encode())
     assert sorted(tuples(read_documents(spark, str(folder), {"fees.md": "policy"}))) == [
+        ("_index.md", "document", "\ufeffmarked"),
+        ("_posts/.drafts/b.md", "document", "hidden"),
+        ("empty.md", "document", ""),
         ("fees.md", "policy", texts["fees.md"]),
         ("rules/a b+c%.md", "document", "größe"),
     ]

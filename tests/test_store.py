@@ -3,10 +3,13 @@ from pyspark import TaskContext
 
 from paymart.plans.retrieval import knowledge_base_build
 from paymart.retrieval.encoders import Encoder, token_count_encoder
+from paymart.retrieval.index import VectorIndex
+from paymart.retrieval.knowledge import KnowledgeBase, ingest_folder
 from paymart.retrieval.questions import accuracy, index_chunks, retrieve, retrieve_from_index
 from paymart.retrieval.store import VectorStore
 from paymart.schema import KNOWLEDGE_DOCS, RETRIEVAL_CASES
 from paymart.session import SPARK_ERRORS, small_frame
+from paymart.sources.documents import read_documents
 from tests import brute_force
 from tests.support import data_files, tuples
 from tests.tables import frame
@@ -113,6 +116,70 @@ def test_an_index_over_a_store_answers_with_that_encoder_only(spark, tmp_path):
         retrieve_from_index(index, question, constant_encoder(1))
 
 
+def test_the_index_follows_the_store_and_asking_encodes_no_document(harsh, tmp_path):
+    encoded, counter = harsh.sparkContext.accumulator(0), token_count_encoder()
+
+    def encode(texts, mode):
+        encoded.add(len(texts) * (mode == "document"))
+        return counter.encode(texts, mode)
+
+    def best(*topics: str) -> list[tuple]:
+        cases = frame(harsh, RETRIEVAL_CASES, [{"case_id": n, "question": topic} for n, topic in enumerate(topics)])
+        answers = base.ask(cases, k=1).where("similarity > 0.9")
+        return sorted(tuples(answers.select("source", "metadata.heading", "text")))
+
+    def edition(*documents: dict):
+        return frame(harsh, KNOWLEDGE_DOCS, [document("manual", *(f"topic{n}" for n in range(80))), *documents])
+
+    base = KnowledgeBase(harsh, str(tmp_path), Encoder("counted", encode))
+    base.build(edition(document("gone", "fees"), document("changed", "tax")))
+    assert [hit[:2] for hit in best("fees", "tax", "refunds")] == [("changed", "tax"), ("gone", "fees")]
+    newer = edition(document("new", "refunds"), document("changed", "payouts"))
+    base.refresh(newer)
+    files_before = data_files(tmp_path)
+    base.refresh(newer)
+    assert data_files(tmp_path) == files_before
+    assert best("fees", "tax", "refunds", "payouts") == [
+        (source, topic, f"{topic}\n\n{' '.join([topic] * 60)}")
+        for source, topic in [("changed", "payouts"), ("new", "refunds")]
+    ]
+    assert encoded.value == 84
+    assert VectorIndex(harsh, str(tmp_path / "index")).members.count() == 82
+
+
+def test_an_index_that_is_outgrown_or_behind_its_store_is_built_anew(spark, tmp_path):
+    base, question = KnowledgeBase(spark, str(tmp_path), token_count_encoder()), frame(spark, RETRIEVAL_CASES, [{}])
+    base.build(frame(spark, KNOWLEDGE_DOCS, []))
+    base.refresh(frame(spark, KNOWLEDGE_DOCS, [document("first", "fees")]))
+    assert tuples(base.ask(question).select("source")) == [("first",)]
+    second = frame(spark, KNOWLEDGE_DOCS, [document("second", "fees")])
+    base.store.refresh(second)
+    with pytest.raises(ValueError, match="no current index"):
+        base.ask(question)
+    base.refresh(second)
+    assert tuples(base.ask(question).select("source")) == [("second",)]
+
+
+def test_every_file_of_a_folder_is_accounted_for(spark, tmp_path):
+    text = document("", "fees")["text"].encode()
+    # Made up for the test: the last file is not UTF-8.
+    contents = dict.fromkeys(["a.md", "_index.md", "_posts/b.md", "notes.txt"], text)
+    contents |= {"empty.md": b"", "x.md": b"\xff"}
+    for name, content in contents.items():
+        (tmp_path / "files" / name).parent.mkdir(parents=True, exist_ok=True)
+        (tmp_path / "files" / name).write_bytes(content)
+    store = VectorStore(spark, str(tmp_path / "store"), token_count_encoder())
+    assert sorted(tuples(ingest_folder(str(tmp_path / "files"), {"a.md": "policy"}, store))) == [
+        ("_index.md", None, len(text), "stored", 1, 305, 61),
+        ("_posts/b.md", None, len(text), "stored", 1, 305, 61),
+        ("a.md", "policy", len(text), "stored", 1, 305, 61),
+        ("empty.md", None, 0, "no_chunks", 0, 0, 0),
+        ("x.md", None, 1, "unreadable", 0, 0, 0),
+    ]
+    with pytest.raises(SPARK_ERRORS, match="x.md is not valid UTF-8"):
+        read_documents(spark, str(tmp_path / "files")).collect()
+
+
 def test_case_and_spacing_do_not_change_a_vector():
     vectors = token_count_encoder().encode_all(["Größe fee", " größe\xa0\n FEE ", "größe fee,"], "query")
     assert (vectors[0] == vectors[1]).all()
