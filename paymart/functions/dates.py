@@ -4,7 +4,7 @@ Spark's `date_trunc`, `date_format`, `unix_timestamp` and `timestampdiff` conver
 session's time zone, which shifts times near a daylight-saving change. Nothing here does.
 """
 
-from datetime import datetime
+from datetime import date, datetime, timedelta
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -48,6 +48,17 @@ def wall_clock(moment: datetime) -> Column:
     return F.expr(f"TIMESTAMP_NTZ '{moment}'")
 
 
+def on_days(moment: str, first: date, last: date) -> Column:
+    """Whether a timestamp falls on the days from `first` to `last`, as a range that a scan can skip row groups by."""
+    return F.expr(f"{moment} >= TIMESTAMP_NTZ '{first}' AND {moment} <= TIMESTAMP_NTZ '{last} 23:59:59.999999'")
+
+
+def days_of_month(day: date) -> tuple[date, date]:
+    """The first and the last day of a day's month."""
+    first = day.replace(day=1)
+    return first, (first + timedelta(days=31)).replace(day=1) - timedelta(days=1)
+
+
 def seconds_between(start: str, end: str) -> Column:
     """`end` minus `start` after cutting each down to the whole second, so 00.9 to 01.1 gives 1."""
     origin = f"TIMESTAMP_NTZ '{datetime.min}'"

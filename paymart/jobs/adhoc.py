@@ -29,18 +29,23 @@ class StatementError(Exception):
 def run_sql(star: Star, statement: str) -> DataFrame:
     """The answer to a Spark SQL statement in which the star's tables go by their plain names.
 
-    They are temporary views only while the statement is being resolved.
+    They are temporary views only while the statement is being resolved. The caller's views of those names return.
     """
+    spark = star.spark
     mentioned = [table for table in STAR_TABLES if re.search(rf"\b{table}\b", statement, re.IGNORECASE)]
+    taken = [table for table in mentioned if spark.catalog.tableExists(table)]
+    hidden = {table: spark.table(table) for table in taken if spark.catalog.getTable(table).isTemporary}
     try:
         for table in mentioned:
             star.table(table).createOrReplaceTempView(table)
-        return star.spark.sql(statement)
+        return spark.sql(statement)
     except SPARK_ERRORS as error:
         raise StatementError(reason_of(error)) from error
     finally:
         for table in mentioned:
-            star.spark.catalog.dropTempView(table)
+            spark.catalog.dropTempView(table)
+        for table, view in hidden.items():
+            view.createTempView(table)
 
 
 def export_sql(

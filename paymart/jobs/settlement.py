@@ -4,8 +4,8 @@ from datetime import date
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
+from paymart.functions.dates import days_of_month, on_days
 from paymart.operators.ledger import STANDARD_TARIFF, Tariff, settlement_headers, settlement_lines
 from paymart.sources.partitioned import PartitionedTable
 
@@ -27,15 +27,16 @@ def run_settlement(
     Both tables are stored by month and a run replaces its months whole, so a rerun settles nothing twice.
     The headers are added up from the lines as written, so the two agree on every gross amount.
     """
-    lines, periods = settlement_lines(transactions, tariff), None
+    periods = None
     if month:
-        first_day = month.replace(day=1)
-        lines, periods = lines.where(F.col(_PERIOD) == first_day), {(first_day.isoformat(),)}
+        first_day, last_day = days_of_month(month)
+        transactions = transactions.where(on_days("completed_at", first_day, last_day))
+        periods = {(first_day.isoformat(),)}
 
     def store(name: str, rows: DataFrame) -> DataFrame:
         table = PartitionedTable(rows.sparkSession, f"{folder}/{name}", rows.schema, [_PERIOD])
         table.replace(rows, periods)
         return table.read(periods)
 
-    written_lines = store("lines", lines)
+    written_lines = store("lines", settlement_lines(transactions, tariff))
     return SettlementBooks(store("headers", settlement_headers(written_lines, tariff)), written_lines)

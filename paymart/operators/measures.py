@@ -7,8 +7,12 @@ from typing import NamedTuple, Self
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from paymart.operators.skew import skew_join
 from paymart.operators.star import Star, unique
 
+# Grouping by one of these leaves nearly as many rows as there are facts.
+_FINE_KEYS = ("payment_intent_id", "transaction_id", "customer_id")
+
 
 @dataclass(frozen=True)
 class Slice:
@@ -118,6 +122,7 @@ def roll_up(star: Star, fact: str, cut: Slice, **measures: Measure) -> DataFrame
 
     The facts are aggregated by their foreign keys before any dimension is joined, and again after each
     join. A join therefore meets a hot merchant or transaction as a few partial results, not as its rows.
+    Where the groups are as fine as intents, a hot key is still many rows, and its join is salted.
     """
     keys, edges = star.route(fact, cut.columns)
 
@@ -126,11 +131,17 @@ def roll_up(star: Star, fact: str, cut: Slice, **measures: Measure) -> DataFrame
         return [name for name in wanted if name in rows.columns]
 
     columns = unique(keys, *(measure.reads for measure in measures.values()))
-    rows = cut.filter(star.rows(fact, columns, all(measure.ignores_copies for measure in measures.values())), keys)
+    allow_copies = all(measure.ignores_copies for measure in measures.values())
+    rows = cut.filter(star.joinable_rows(fact, columns, () if cut.keep_unmatched else edges, allow_copies), keys)
     partials = [F.expr(f"{measure.partial} AS {name}") for name, measure in measures.items()]
     totals = rows.groupBy(*grouping(rows, 0)).agg(*partials)
     for edges_done, edge in enumerate(edges, start=1):
-        joined = totals.join(star.lookup(edge), edge.key, "left" if cut.keep_unmatched else edge.how)
+        how = "left" if cut.keep_unmatched else edge.how
+        if finer := [name for name in _FINE_KEYS if name in totals.columns and name != edge.key]:
+            probe = star.scan(fact) if edge.key in keys else None
+            joined = skew_join(totals, star.lookup(edge), [edge.key], how, finer[0], probe)
+        else:
+            joined = totals.join(star.lookup(edge), edge.key, how)
         combined = [F.expr(f"{measure.combine.format(name)} AS {name}") for name, measure in measures.items()]
         totals = cut.filter(joined, edge.attributes).groupBy(*grouping(joined, edges_done)).agg(*combined)
     return totals

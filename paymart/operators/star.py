@@ -9,13 +9,15 @@ from abc import ABC, abstractmethod
 from collections.abc import Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from datetime import date
+from functools import cached_property
 from typing import NamedTuple, Self
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paymart import schema
+from paymart.functions.dates import on_days
 from paymart.functions.fees import currency_of
 from paymart.operators import dimensions, facts
 from paymart.operators.facts import ATTEMPTS, FACT_COLUMNS, REFUNDS, SETTLEMENTS, TRANSACTIONS
@@ -94,6 +96,19 @@ class Star(ABC):
         """Some of the columns of `scan`, with one row per id, unless the caller can `allow_copies` of it."""
         return self.scan(table).selectExpr(*columns)
 
+    @abstractmethod
+    def in_calendar(self, fact: str) -> tuple[str, Column]:
+        """A stored column of `fact`, and the range of it outside which a row finds no day in the calendar."""
+
+    def joinable_rows(
+        self, fact: str, columns: Sequence[str], inner: Iterable[Edge], allow_copies: bool = False
+    ) -> DataFrame:
+        """`rows` ahead of `inner` joins. If one is to the calendar, the scan already leaves out the days beyond it."""
+        if all(edge.table != _DATE.table for edge in inner):
+            return self.rows(fact, columns, allow_copies)
+        moment, is_within = self.in_calendar(fact)
+        return self.rows(fact, unique(columns, [moment]), allow_copies).where(is_within).selectExpr(*columns)
+
     def table(self, name: str) -> DataFrame:
         """A whole dimension or fact."""
         return self.select(name, FACT_COLUMNS[name]) if name in FACT_COLUMNS else self.scan(name)
@@ -105,7 +120,7 @@ class Star(ABC):
         """
         row_id = FACT_COLUMNS[fact][0]
         own, edges = self.route(fact, columns)
-        selected = self.rows(fact, unique([row_id], own))
+        selected = self.joinable_rows(fact, unique([row_id], own), () if keep_unmatched else edges)
         for edge in edges:
             probe = self.scan(fact) if edge.key in own else None
             how = "left" if keep_unmatched else edge.how
@@ -146,6 +161,13 @@ class CuratedStar(Star):
     def scan(self, table: str) -> DataFrame:
         return self.spark.table(quoted(self.database, table))
 
+    @cached_property
+    def _calendar_keys(self) -> tuple[int, int]:
+        return self.scan(_DATE.table).agg(F.min("date_key"), F.max("date_key")).first()
+
+    def in_calendar(self, fact: str) -> tuple[str, Column]:
+        return "date_key", F.col("date_key").between(*self._calendar_keys)
+
 
 class DerivedStar(Star):
     """The star computed on demand from the operational tables.
@@ -166,6 +188,8 @@ class DerivedStar(Star):
         SETTLEMENTS: (schema.SETTLEMENTS, facts.timed_settlements),
     }
 
+    _TIMESTAMPS = {TRANSACTIONS: "transaction_timestamp", ATTEMPTS: "attempted_at", REFUNDS: "refund_timestamp"}
+
     def __init__(self, source: TableSource, calendar: tuple[date, date] = REPORTING_CALENDAR):
         self.spark = source.spark
         self.source = source
@@ -192,6 +216,11 @@ class DerivedStar(Star):
             rows = latest(rows.selectExpr(*unique(["refund_id", "updated_at"], columns)), ["refund_id"], ["updated_at"])
         return rows.selectExpr(*columns)
 
+    def in_calendar(self, fact: str) -> tuple[str, Column]:
+        if fact == SETTLEMENTS:
+            return "settlement_date", F.col("settlement_date").between(*self.calendar)
+        return self._TIMESTAMPS[fact], on_days(self._TIMESTAMPS[fact], *self.calendar)
+
     @contextmanager
     def shared(self) -> Iterator[Self]:
         """Remove repeated attempts and old refund rows once. Cached blocks that get lost are computed again."""
