@@ -6,15 +6,17 @@ import logging
 import os
 import sys
 from collections.abc import Callable, Sequence
-from datetime import date
+from datetime import date, datetime
 from decimal import Decimal
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from paymart import rules, schema
 from paymart.jobs.adhoc import StatementError, export_sql
 from paymart.jobs.extract import control_totals, snapshot
-from paymart.jobs.load import ValidatedStore
+from paymart.jobs.incremental import Delivery, apply_delivery
+from paymart.jobs.load import ValidatedStore, load_untyped
 from paymart.jobs.publish import publish_metrics
 from paymart.jobs.refresh import STAGES, refresh_warehouse
 from paymart.jobs.refund_merge import RefundFact
@@ -27,6 +29,7 @@ from paymart.operators.star import Star, star_of
 from paymart.plans import all_plans
 from paymart.retrieval.chunking import document_chunks
 from paymart.retrieval.encoders import DIMENSION, DOCUMENT_MODE, QUERY_MODE, Encoder, token_count_encoder
+from paymart.retrieval.knowledge import KnowledgeBase, ingest_folder
 from paymart.retrieval.latent import LatentModel
 from paymart.retrieval.pretrained import onnx_encoder
 from paymart.retrieval.questions import retrieve
@@ -57,9 +60,11 @@ _PARSERS = {
     str: str,
     str | None: str,
     int: int,
+    int | None: int,
     float: float,
     Decimal: Decimal,
     date: date.fromisoformat,
+    datetime: datetime.fromisoformat,
     bool: lambda text: text.lower() == "true",
     Sequence[str]: lambda text: text.split(","),
     Sequence[float]: lambda text: [float(number) for number in text.split(",")],
@@ -126,6 +131,19 @@ def load(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return ValidatedStore(spark, args.output).load(RawZone(spark, args.folder))
 
 
+def load_text(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Load CSV files into a table's declared types, and quarantine the rows that do not convert or break a rule."""
+    delivery = spark.read.csv(args.files, header=True, multiLine=True, escape='"', mode="FAILFAST")
+    quarantined = load_untyped(delivery, args.table, args.output, args.delivery).quarantined
+    return quarantined.groupBy("broken_rules").count()
+
+
+def deliver(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Add new intents, transactions and attempts to a warehouse, and complete the rows that waited for them."""
+    warehouse = Warehouse(spark, args.output, args.database)
+    apply_delivery(warehouse, Delivery.read(RawZone(spark, args.folder)), args.delivery_no)
+
+
 def refresh(spark: SparkSession, args: argparse.Namespace) -> None:
     """Snapshot the operational tables, build the star schema and verify it; resume if the last run stopped."""
     warehouse = Warehouse(spark, args.output, args.database)
@@ -190,25 +208,35 @@ def learn_encoder(spark: SparkSession, args: argparse.Namespace) -> None:
     """Learn an encoder from a folder of Markdown files and save it."""
     model = LatentModel.learn(document_chunks(read_documents(spark, args.documents)))
     model.save(spark, args.output)
-    print(f"{len(model.words)} words learned")
+    print(f"{model.vectors.shape[1]} dimensions learned")
+
+
+def ingest(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Replace a vector store with a folder of Markdown files, going on past unreadable ones, and account for each."""
+    store = VectorStore(spark, args.store, _encoder(spark, args))
+    return ingest_folder(args.documents, _assignments(args.types), store).orderBy(F.desc("status"), "path")
 
 
 def index(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
-    """Build a vector store from a folder of Markdown files, or bring it up to date."""
+    """Build a vector store and its index from a folder of Markdown files, or bring both up to date."""
     documents = read_documents(spark, args.documents, _assignments(args.types))
-    store = VectorStore(spark, args.store, _encoder(spark, args))
-    if store.exists():
-        return store.refresh(documents).groupBy("document_state").count()
-    store.build(documents)
-    return store.read().groupBy("metadata.document_type").count()
+    base = KnowledgeBase(spark, args.store, _encoder(spark, args))
+    if base.store.exists():
+        return base.refresh(documents).groupBy("document_state").count()
+    base.build(documents)
+    return base.store.read().groupBy("metadata.document_type").count()
 
 
 def ask(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
-    """Find the chunks of a vector store that best answer some questions."""
-    store = VectorStore(spark, args.store, _encoder(spark, args))
+    """Find the chunks of a vector store that best answer some questions, through its index."""
+    base = KnowledgeBase(spark, args.store, _encoder(spark, args))
     questions = small_frame(spark, enumerate(args.questions, start=1), "case_id bigint, question string")
-    hits = retrieve(store.read(), questions, store.encoder, args.hits).orderBy("case_id", "rank")
-    return hits.select("case_id", "rank", "similarity", "source", "metadata.heading_path", "text")
+    if args.exact:
+        hits = retrieve(base.store.read(), questions, base.store.encoder, args.hits)
+    else:
+        hits = base.ask(questions, args.hits, args.probes)
+    shown = hits.select("case_id", "rank", "similarity", "source", "metadata.heading_path", "text")
+    return shown.orderBy("case_id", "rank")
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -253,6 +281,12 @@ def _parser() -> argparse.ArgumentParser:
 
     command(load, folder="a folder of operational tables", output="the folder of the validated store")
 
+    sub = command(load_text, files="CSV files with a header", output="the folder to load into", delivery="their name")
+    sub.add_argument("table", choices=schema.OPERATIONAL_TABLES, metavar="table")
+
+    sub = with_database(command(deliver, folder="a folder with the new rows", output="the warehouse folder"))
+    sub.add_argument("delivery_no", type=int, help="the number of the delivery, from 1")
+
     sub = with_database(command(refresh, source=source, output="the warehouse folder"))
     sub.add_argument("--calendar", nargs=2, type=date.fromisoformat, default=rules.REPORTING_CALENDAR, metavar="DAY")
     sub.add_argument("--stop-after", choices=STAGES)
@@ -287,12 +321,15 @@ def _parser() -> argparse.ArgumentParser:
 
     command(learn_encoder, documents="a folder of Markdown files", output="a folder for the encoder")
 
-    sub = with_encoder(command(index, documents="a folder of Markdown files", store="the folder of the vector store"))
-    sub.add_argument("--types", nargs="+", default=[], metavar="FILE=TYPE")
+    for action in (ingest, index):
+        sub = with_encoder(command(action, documents="a folder of Markdown files", store="the vector store's folder"))
+        sub.add_argument("--types", nargs="+", default=[], metavar="FILE=TYPE")
 
     sub = with_encoder(command(ask, store="the folder of the vector store"))
     sub.add_argument("questions", nargs="+")
     sub.add_argument("--hits", type=int, default=TOP_K)
+    sub.add_argument("--probes", type=int, help="how many lists of the index a question is compared with")
+    sub.add_argument("--exact", action="store_true", help="scan the whole store instead of using its index")
     return parser
 
 

@@ -3,12 +3,13 @@
 from collections.abc import Iterable, Mapping
 from dataclasses import dataclass
 from datetime import datetime
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paymart.operators.audits import check_single_success
-from paymart.operators.constraints import apply_defaults, broken_column_rules, orphans, row_key
+from paymart.operators.constraints import apply_defaults, broken_column_rules, default_of, orphans, row_key
 from paymart.operators.frames import stack
 from paymart.operators.skew import skew_join
 from paymart.operators.versions import absent_from, latest
@@ -31,6 +32,10 @@ class ValidatedStore:
     spark: SparkSession
     folder: str
 
+    def has(self, table: Table) -> bool:
+        """Whether any row of the table has been loaded or rejected."""
+        return bool(self._stored(table).partitions())
+
     def read(self, table: Table) -> DataFrame:
         """The rows that were loaded."""
         return self._stored(table).read({("loaded",)}).select(*table.columns)
@@ -76,12 +81,7 @@ class ValidatedStore:
         self._stored(table).replace(judged.withColumn("verdict", verdict))
 
     def _missing_parents(self, table: Table, rows: DataFrame) -> DataFrame:
-        findings = stack(
-            orphans(rows, table, key, self.read(OPERATIONAL_TABLES[key.parent])).select(
-                "row_key", F.lit(f"{key.name}:missing_parent").alias("rule")
-            )
-            for key in table.foreign_keys
-        )
+        findings = orphans(rows, table, self).selectExpr("row_key", "column_name || ':missing_parent' AS rule")
         return findings.groupBy("row_key").agg(F.sort_array(F.collect_set("rule")).alias("found"))
 
     def _account(self, table: Table) -> DataFrame:
@@ -142,3 +142,40 @@ def load_deliveries(
     stored = PartitionedTable(spark, target, f"{table.ddl}, delivery string", ["delivery"])
     stored.replace(completed, {(name,) for name in deliveries})
     return stored.read()
+
+
+class TypedLoad(NamedTuple):
+    """The rows of a delivery that were loaded, in their declared types, and the others as they came."""
+
+    loaded: DataFrame
+    quarantined: DataFrame
+
+
+def load_untyped(
+    delivery: DataFrame, table_name: str, folder: str, delivery_name: str, load_time: datetime | None = None
+) -> TypedLoad:
+    """Load a delivery whose values may be text, as from CSV, into ``loaded`` and ``quarantine`` under `folder`.
+
+    A value that does not convert to its declared type breaks the rule ``wrong_type``; it is neither stored as null nor
+    does it stop the load. Amounts are rounded to cents. Converted values face the other column rules, and absent
+    columns take their defaults. Loading a delivery again under the same name replaces its rows.
+    """
+    spark, table = delivery.sparkSession, OPERATIONAL_TABLES[table_name]
+    absent = [field for field in table.fields if field.name not in delivery.columns]
+    defaults = {field.name: default_of(field, load_time or datetime.now()) for field in absent}
+    completed = delivery.withColumns(defaults).select(*table.columns)
+    judged = completed.withColumn("broken_rules", broken_column_rules(completed, table))
+    typed = [f"try_cast({field.name} AS {field.type}) AS {field.name}" for field in table.fields]
+    as_text = [f"string({name}) AS {name}" for name in table.columns]
+    outcomes = {
+        "loaded": judged.where("broken_rules IS NULL").selectExpr(*typed),
+        "quarantine": judged.where("broken_rules IS NOT NULL").selectExpr(*as_text, "broken_rules"),
+    }
+
+    def store(outcome: str) -> DataFrame:
+        rows = outcomes[outcome].withColumn("delivery", F.lit(delivery_name))
+        stored = PartitionedTable(spark, f"{folder}/{table.name}/{outcome}", rows.schema, ["delivery"])
+        stored.replace(rows, {(delivery_name,)})
+        return stored.read({(delivery_name,)}).drop("delivery")
+
+    return TypedLoad(*map_concurrently(spark, store, outcomes))

@@ -23,7 +23,7 @@ log = logging.getLogger(__name__)
 
 # The stages that write, in order, with the tables of each.
 STAGES = {
-    "snapshot": [table.name for table in PAYMENT_TABLES],
+    "snapshot": list(OPERATIONAL_TABLES),
     "dimensions": DIMENSIONS,
     "transactions": [TRANSACTIONS],
     "other_facts": [ATTEMPTS, REFUNDS, SETTLEMENTS],
@@ -82,7 +82,7 @@ def refresh_warehouse(
 
     A refresh that was stopped, by `stop_after` naming a stage or by a failure, is taken up by the next call:
     finished tables are kept, and the others are written anew from the same snapshot. With `resume` false it
-    is abandoned and everything starts again.
+    is abandoned and everything starts again. The settlement lines are copied too, if the source has them.
     """
     if stop_after not in (None, *STAGES):
         raise ValueError(f"no stage is called {stop_after!r}; choose from {', '.join(STAGES)}")
@@ -91,10 +91,10 @@ def refresh_warehouse(
     journal = _Journal(warehouse.spark, f"{warehouse.folder}/refreshes", resume)
 
     def write(table: str) -> None:
-        if table in OPERATIONAL_TABLES:
-            snapshot(source, raw, [OPERATIONAL_TABLES[table]])
-        else:
+        if table not in OPERATIONAL_TABLES:
             warehouse.write(derived, table)
+        elif (declared := OPERATIONAL_TABLES[table]) in PAYMENT_TABLES or source.has(declared):
+            snapshot(source, raw, [declared])
 
     try:
         for stage, tables in STAGES.items():

@@ -97,3 +97,37 @@ def check_settlement_formula(settlements: DataFrame, tariff: Tariff = STANDARD_T
         mismatch("net", "net_settlement_amount", net),
     )
     return settlements.select("settlement_id", F.inline(findings)).dropna(subset="rule")
+
+
+def reconcile_lifecycle(intents: DataFrame, transactions: DataFrame, attempts: DataFrame) -> DataFrame:
+    """One row per transaction and way in which it disagrees with its gateway attempts, its own times or its intent.
+
+    It finds money that was recorded but ``not_collected``, collected but ``not_recorded``, or ``collected_twice``.
+    An attempt that was delivered twice counts once, and a transaction without a known intent is held against none.
+    """
+    calls = attempts.select("attempt_id", "transaction_id", "attempt_status").distinct().groupBy("transaction_id")
+    counts = calls.agg(
+        F.count("*").alias("attempt_count"), F.expr("count_if(attempt_status = 'SUCCESS') AS successful_attempts")
+    )
+    intended = intents.selectExpr(
+        "payment_intent_id",
+        "struct(merchant_id, customer_id, currency, requested_amount AS amount) AS intended",
+        "created_at AS opened_at",
+        "expires_at",
+    )
+    joined = skew_join(transactions, intended, ["payment_intent_id"], "left", "transaction_id")
+    joined = joined.join(counts, "transaction_id", "left").fillna(0, ["attempt_count", "successful_attempts"])
+    broken = {
+        "not_collected": "transaction_status = 'SUCCESS' AND successful_attempts = 0",
+        "not_recorded": "transaction_status <> 'SUCCESS' AND successful_attempts > 0",
+        "collected_twice": "successful_attempts > 1",
+        "initiated_with_attempts": "transaction_status = 'INITIATED' AND attempt_count > 0",
+        "bad_completion": (
+            "transaction_status IN ('SUCCESS', 'FAILED') AND (completed_at >= transaction_timestamp) IS NOT TRUE"
+        ),
+        "differs_from_intent": "intended <> struct(merchant_id, customer_id, currency, amount)",
+        "outside_intent_life": "transaction_timestamp < opened_at OR transaction_timestamp > expires_at",
+    }
+    rule = _each_broken({name: F.expr(condition) for name, condition in broken.items()})
+    details = ["merchant_id", "currency", "amount", "attempt_count", "successful_attempts"]
+    return joined.select("transaction_id", rule, *details)

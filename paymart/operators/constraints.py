@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from paymart.functions.dates import wall_clock
 from paymart.operators.frames import stack
 from paymart.operators.lookups import MAX_BROADCAST_KEYS
-from paymart.operators.skew import skew_join
+from paymart.operators.skew import fits_broadcast, skew_join
 from paymart.schema import LOAD_TIME, OPERATIONAL_TABLES, PAYMENT_TABLES, Field, Table
 from paymart.session import small_frame
 from paymart.sources import workspace
@@ -24,15 +24,18 @@ def row_key(table: Table) -> Column:
     return (F.col(table.key[0]) if len(table.key) == 1 else F.concat_ws("/", *table.key)).alias("row_key")
 
 
+def default_of(field: Field, load_time: datetime) -> Column:
+    """The value of a column that a delivery lacks."""
+    return (wall_clock(load_time) if field.default is LOAD_TIME else F.lit(field.default)).cast(field.type)
+
+
 def apply_defaults(rows: DataFrame, table: Table, load_time: datetime) -> DataFrame:
     """`rows` with exactly the declared columns. An absent column takes its default; an explicit null stays."""
 
     def value(field: Field) -> Column:
-        if field.name in rows.columns:
-            return F.col(field.name)
-        return wall_clock(load_time) if field.default is LOAD_TIME else F.lit(field.default)
+        return F.col(field.name).cast(field.type) if field.name in rows.columns else default_of(field, load_time)
 
-    return rows.select(*[value(field).cast(field.type).alias(field.name) for field in table.fields])
+    return rows.select(*[value(field).alias(field.name) for field in table.fields])
 
 
 def _conditions(field: Field, actual_type: str) -> Iterator[tuple[str, str]]:
@@ -65,11 +68,28 @@ def broken_column_rules(rows: DataFrame, table: Table) -> Column:
     return F.expr(f"split(nullif(concat_ws(' ', {', '.join(findings)}), ''), ' ')")
 
 
-def orphans(rows: DataFrame, table: Table, foreign_key: Field, parents: DataFrame) -> DataFrame:
-    """The `row_key` and `missing_value` of each row whose `foreign_key` names no row of `parents`."""
-    children = rows.select(row_key(table), F.col(foreign_key.name).alias("missing_value"))
-    known = parents.select(F.col(OPERATIONAL_TABLES[foreign_key.parent].key[0]).alias("missing_value"))
-    return skew_join(children.dropna(subset="missing_value"), known, ["missing_value"], "left_anti", "row_key")
+def orphans(rows: DataFrame, table: Table, source: TableSource) -> DataFrame:
+    """The `row_key`, `column_name` and `missing_value` of each foreign key of `rows` that names no row of `source`.
+
+    The keys to all small parents are tested in one scan. Each large parent takes a scan of its own column and a join.
+    """
+    known = {}
+    for key in table.foreign_keys:
+        parent = OPERATIONAL_TABLES[key.parent]
+        known[key.name] = source.read(parent).selectExpr(f"{parent.key[0]} AS {key.name}")
+    small, findings = [name for name, keys in known.items() if fits_broadcast(keys)], []
+    if small:
+        marked = rows.select(row_key(table), *small)
+        for name in small:
+            marked = marked.join(known[name].selectExpr(name, f"true AS has_{name}"), name, "left")
+        unmatched = ", ".join(f"'{name}', IF(has_{name}, NULL, {name})" for name in small)
+        each = marked.selectExpr("row_key", f"stack({len(small)}, {unmatched}) AS (column_name, missing_value)")
+        findings.append(each.dropna(subset="missing_value"))
+    for name in (name for name in known if name not in small):
+        children = rows.select(row_key(table), name).dropna(subset=name)
+        missing = skew_join(children, known[name], [name], "left_anti", "row_key")
+        findings.append(missing.selectExpr("row_key", f"'{name}' AS column_name", f"{name} AS missing_value"))
+    return stack(findings)
 
 
 def check_column_rules(source: TableSource, tables: Iterable[Table] = PAYMENT_TABLES) -> DataFrame:
@@ -86,13 +106,11 @@ def check_column_rules(source: TableSource, tables: Iterable[Table] = PAYMENT_TA
 
 def check_foreign_keys(source: TableSource, tables: Iterable[Table] = PAYMENT_TABLES) -> DataFrame:
     """One row per table, row and foreign key whose value no parent row has."""
-    findings = []
-    for table in tables:
-        rows = source.read(table)
-        for key in table.foreign_keys:
-            missing = orphans(rows, table, key, source.read(OPERATIONAL_TABLES[key.parent]))
-            labels = {"table_name": F.lit(table.name), "column_name": F.lit(key.name)}
-            findings.append(missing.withColumns(labels))
+    findings = [
+        orphans(source.read(table), table, source).withColumn("table_name", F.lit(table.name))
+        for table in tables
+        if table.foreign_keys
+    ]
     none = small_frame(source.spark, [], "table_name string, row_key string, column_name string, missing_value string")
     return stack([none, *findings]).distinct()
 

@@ -1,14 +1,15 @@
 """Row-level views of the star: facts with their dimensions, and facts with each other."""
 
-from datetime import date, datetime, timedelta
+from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from paymart.functions.dates import month_start, wall_clock
+from paymart.functions.dates import days_of_month, month_start, on_days
 from paymart.operators.dimensions import dim_date_covering
 from paymart.operators.facts import ATTEMPTS, REFUNDS, SETTLEMENTS, TRANSACTIONS
 from paymart.operators.frames import stack
+from paymart.operators.ledger import periods_by_month
 from paymart.operators.skew import skew_join
 from paymart.operators.star import Star
 from paymart.rules import REPORTING_CALENDAR
@@ -34,10 +35,8 @@ def covering_calendar(star: Star, at_least: tuple[date, date] = REPORTING_CALEND
 
 def transactions_in_month(star: Star, year: int, month: int) -> DataFrame:
     """One calendar month of the transaction fact. The filters are ranges of stored columns, which reach the scan."""
-    start = datetime(year, month, 1)
-    end = (start + timedelta(days=31)).replace(day=1)
-    started, first_key = F.col("transaction_timestamp"), year * 10_000 + month * 100 + 1
-    in_month = (started >= wall_clock(start)) & (started < wall_clock(end))
+    first_key = year * 10_000 + month * 100 + 1
+    in_month = on_days("transaction_timestamp", *days_of_month(date(year, month, 1)))
     return star.table(TRANSACTIONS).where(in_month & F.col("date_key").between(first_key, first_key + 30))
 
 
@@ -120,14 +119,8 @@ def settlement_period_transactions(star: Star) -> DataFrame:
     transactions = star.rows(TRANSACTIONS, ["transaction_id", "merchant_id", *payment])
     transactions = transactions.withColumn("month", month_start("transaction_date"))
     first_day, last_day = transactions.agg(F.min("transaction_date"), F.max("transaction_date")).first()
-    overlap = {"since": F.greatest(period[0], F.lit(first_day)), "until": F.least(period[1], F.lit(last_day))}
-    months = F.sequence(month_start("since"), month_start("until"), F.expr("INTERVAL 1 MONTH"))
-    settlements = (
-        star.rows(SETTLEMENTS, ["settlement_id", "merchant_id", *period, "settlement_status"])
-        .withColumns(overlap)
-        .where("since <= until")
-        .withColumn("month", F.explode(months))
-    )
+    booked = star.rows(SETTLEMENTS, ["settlement_id", "merchant_id", *period, "settlement_status"])
+    settlements = periods_by_month(booked, first_day, last_day)
     return (
         skew_join(transactions, settlements, ["merchant_id", "month"], "inner", "transaction_id")
         .where("transaction_date BETWEEN settlement_period_start AND settlement_period_end")

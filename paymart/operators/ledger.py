@@ -1,9 +1,10 @@
 """The payment lifecycle and its money: intent outcomes, refund entries and monthly settlements."""
 
 from dataclasses import dataclass
+from datetime import date
 from decimal import Decimal
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from paymart import rules
@@ -11,6 +12,7 @@ from paymart.functions.dates import month_start
 from paymart.functions.fees import charge, currency_of, settlement_id
 from paymart.functions.numbers import AMOUNT, MONEY_TOTAL, money_or_zero
 from paymart.operators.frames import side_by_side, stack
+from paymart.operators.skew import skew_join
 from paymart.operators.versions import earliest, latest
 
 MERCHANT_MONTH = ("merchant_id", "settlement_period_start")
@@ -84,23 +86,24 @@ def refund_ledger(requests: DataFrame, transactions: DataFrame) -> DataFrame:
     return granted.join(paid, "transaction_id").select("refund_id", *paid.columns, *details)
 
 
-def settleable(transactions: DataFrame) -> DataFrame:
-    """The completed successes, each with the month in which it completed and its `gross_amount`."""
+def settleable(transactions: DataFrame, *more: Column) -> DataFrame:
+    """The completed successes, each with the month in which it completed, its `gross_amount` and `more` columns."""
     return transactions.where("transaction_status = 'SUCCESS' AND completed_at IS NOT NULL").select(
         "transaction_id",
         "merchant_id",
         month_start("completed_at").alias("settlement_period_start"),
         F.col("amount").alias("gross_amount"),
+        *more,
     )
 
 
-def settlement_lines(transactions: DataFrame, tariff: Tariff = STANDARD_TARIFF) -> DataFrame:
+def settlement_lines(transactions: DataFrame, tariff: Tariff = STANDARD_TARIFF, *more: Column) -> DataFrame:
     """Fee, tax and net of each settled transaction.
 
     Each line is rounded on its own, so only the gross amounts are sure to add up to their settlement's.
     """
     return (
-        settleable(transactions)
+        settleable(transactions, *more)
         .withColumn("fee_amount", charge("gross_amount", tariff.fee_rate).cast(AMOUNT))
         .withColumn("tax_amount", charge("fee_amount", tariff.tax_rate).cast(AMOUNT))
         .withColumn("net_amount", F.expr("gross_amount - fee_amount - tax_amount").cast(AMOUNT))
@@ -108,6 +111,32 @@ def settlement_lines(transactions: DataFrame, tariff: Tariff = STANDARD_TARIFF)
     )
 
 
+def periods_by_month(settlements: DataFrame, first_day: date | None, last_day: date | None) -> DataFrame:
+    """Each settlement once for every `month` that its period touches between two days, so that it can be a join key."""
+    since = F.greatest("settlement_period_start", F.lit(first_day))
+    until = F.least("settlement_period_end", F.lit(last_day))
+    months = F.sequence(month_start("since"), month_start("until"), F.expr("INTERVAL 1 MONTH"))
+    overlapping = settlements.withColumns({"since": since, "until": until}).where("since <= until")
+    return overlapping.withColumn("month", F.explode(months)).drop("since", "until")
+
+
+def booked_lines(transactions: DataFrame, settlements: DataFrame, tariff: Tariff = STANDARD_TARIFF) -> DataFrame:
+    """`settlement_lines`, each with the id of the booked settlement whose period holds the day of its completion.
+
+    Of several that do, it is the one recorded last, and then the one with the greatest id; without any it is null.
+    The choice is made once for each merchant and day, not for each transaction.
+    """
+    lines = settlement_lines(transactions, tariff, F.to_date("completed_at").alias("day")).drop("settlement_id")
+    days = lines.selectExpr("merchant_id", "settlement_period_start AS month", "day").distinct()
+    periods = periods_by_month(settlements, *lines.agg(F.min("day"), F.max("day")).first())
+    holding = skew_join(periods, days, ["merchant_id", "month"], "inner", "settlement_id", probe=settlements)
+    holding = holding.where("day BETWEEN settlement_period_start AND settlement_period_end")
+    order = ["created_at", "settlement_id"]
+    chosen = latest(holding.select("merchant_id", "day", *order), ["merchant_id", "day"], order).drop("created_at")
+    booked = skew_join(lines, chosen, ["merchant_id", "day"], "left", "transaction_id")
+    return booked.select("settlement_id", "transaction_id", "gross_amount", "fee_amount", "tax_amount", "net_amount")
+
+
 def monthly_gross(successes: DataFrame) -> DataFrame:
     """The number and sum of `settleable` transactions or settlement lines per merchant and month."""
     return successes.groupBy(*MERCHANT_MONTH).agg(

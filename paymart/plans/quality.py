@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from paymart.operators import audits, constraints
-from paymart.schema import MERCHANTS, PAYMENT_ATTEMPTS, PAYMENT_TRANSACTIONS, REFUNDS, SETTLEMENTS
+from paymart.schema import MERCHANTS, PAYMENT_ATTEMPTS, PAYMENT_INTENTS, PAYMENT_TRANSACTIONS, REFUNDS, SETTLEMENTS
 from paymart.sources.raw import RawZone
 
 
@@ -47,3 +47,9 @@ def check_failure_codes(spark: SparkSession, data_dir: str) -> DataFrame:
 def check_settlement_formula(spark: SparkSession, data_dir: str) -> DataFrame:
     """Booked settlements whose period, fee, tax or net breaks the settlement rules."""
     return audits.check_settlement_formula(RawZone(spark, data_dir).read(SETTLEMENTS))
+
+
+def payment_lifecycle_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Transactions that disagree with their gateway attempts or their intent, such as money collected twice."""
+    tables = (PAYMENT_INTENTS, PAYMENT_TRANSACTIONS, PAYMENT_ATTEMPTS)
+    return audits.reconcile_lifecycle(*map(RawZone(spark, data_dir).read, tables))

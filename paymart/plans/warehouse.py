@@ -1,6 +1,7 @@
 """Plans that load the operational tables and build, check and publish from the warehouse."""
 
 import uuid
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -9,6 +10,7 @@ from paymart.jobs.extract import profile
 from paymart.jobs.load import ValidatedStore
 from paymart.jobs.publish import publish_metrics
 from paymart.jobs.refresh import fact_totals, refresh_warehouse
+from paymart.jobs.settlement_lines import load_with_settlement_lines
 from paymart.jobs.verify import verify_warehouse
 from paymart.jobs.warehouse import Warehouse
 from paymart.operators.star import star_of
@@ -39,6 +41,13 @@ def operational_load(spark: SparkSession, data_dir: str, output_dir: str | None
     return ValidatedStore(spark, output_dir or new_folder(spark, "validated")).load(RawZone(spark, data_dir))
 
 
+def settlement_transactions_load(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, load_time: datetime = datetime(2025, 7, 1)
+) -> DataFrame:
+    """Tie each settled transaction to its booked payout, load and snapshot these lines, and tell each one's outcome."""
+    return load_with_settlement_lines(RawZone(spark, data_dir), output_dir or new_folder(spark, "lines"), load_time)
+
+
 def raw_zone_profile(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Report the size and shape of every raw table and save a preview of it, going on past unreadable ones."""
     return profile(RawZone(spark, data_dir), output_dir or new_folder(spark, "previews"))

@@ -14,6 +14,9 @@ class TableSource(Protocol):
 
     spark: SparkSession
 
+    def has(self, table: Table) -> bool:
+        """Whether the source holds `table`."""
+
     def read(self, table: Table) -> DataFrame:
         """All rows of `table`, with its declared columns and types."""
 

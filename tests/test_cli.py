@@ -58,6 +58,16 @@ def test_settling_merging_and_streaming(call, source, tmp_path):
     assert "|INITIATED|1|100.00|0|" in call("stream", "refund-totals", tmp_path / "inbox", tmp_path / "totals")
 
 
+def test_text_and_incremental_deliveries(call, source, tmp_path):
+    # Made up for the test, with a flag that is no truth value.
+    (tmp_path / "banks.csv").write_text("bank_id,bank_name,bank_type,is_active\na,A,PUBLIC,true\nb,B,PUBLIC,perhaps\n")
+    findings = call("load-text", tmp_path / "banks.csv", tmp_path / "typed", "monday", "banks")
+    assert "|[is_active:wrong_type]|1|" in findings
+    warehouse, catalog = tmp_path / "warehouse", ("--database", "command_line_deliveries")
+    call("deliver", source, warehouse, 1, *catalog)
+    assert "|50.0|" in call("metric", warehouse, "payment_success_rate", *catalog)
+
+
 def test_a_folder_of_markdown_is_indexed_and_asked(call, tmp_path):
     documents, store = tmp_path / "documents", tmp_path / "store"
     documents.mkdir()
@@ -66,5 +76,7 @@ def test_a_folder_of_markdown_is_indexed_and_asked(call, tmp_path):
     (documents / "refunds.md").write_text("# Refunds\n" + "a refund returns the whole amount " * 5)
     assert "|added|1|" in call("index", documents, store, "--types", "fees.md=policy")
     assert "|refunds.md|Refunds|" in call("ask", store, "how much does a refund return", "--hits", 1)
-    assert "wordslearned" in call("learn-encoder", documents, tmp_path / "encoder")
+    assert "|fees.md|NULL|167|stored|1|" in call("ingest", documents, tmp_path / "unindexed")
+    assert "|fees.md|Fees|" in call("ask", tmp_path / "unindexed", "the fee", "--hits", 1, "--exact")
+    assert "dimensionslearned" in call("learn-encoder", documents, tmp_path / "encoder")
     assert "builtwithtoken-counts" in call("ask", store, "fee", "--learned", tmp_path / "encoder", status=1)

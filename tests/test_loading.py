@@ -6,12 +6,15 @@ import pytest
 from pyspark.sql import functions as F
 
 from paymart import schema
-from paymart.jobs.load import ValidatedStore, insert_if_absent, load_deliveries
+from paymart.jobs.load import ValidatedStore, insert_if_absent, load_deliveries, load_untyped
+from paymart.jobs.refresh import refresh_warehouse
+from paymart.jobs.warehouse import Warehouse
 from paymart.operators import audits, constraints
-from paymart.plans.warehouse import operational_load
+from paymart.plans import equivalent_sql
+from paymart.plans.warehouse import operational_load, settlement_transactions_load
 from paymart.session import SPARK_ERRORS, small_frame
 from paymart.sources.raw import RawZone
-from tests.support import bag, data_files, table_rows, tuples
+from tests.support import bag, data_files, records, table_rows, tuples
 from tests.tables import NOON, frame, sound_parents, transaction, write_tables
 
 
@@ -143,3 +146,64 @@ def test_parents_come_before_their_children():
     links = [(key.parent, table.name) for table in schema.OPERATIONAL_TABLES.values() for key in table.foreign_keys]
     assert len(links) == 14
     assert all(place[parent] < place[child] for parent, child in links)
+
+
+def test_each_settled_transaction_is_tied_to_its_booked_payout(setting, tmp_path):
+    spark, folder = setting
+    loaded = load_row_by_row(folder)[1]
+    sound = {row["settlement_id"] for row in loaded["settlements"]}
+    sound |= {row["transaction_id"] for row in loaded["payment_transactions"]}
+    completions = {row["transaction_id"]: row["completed_at"] for row in table_rows(folder, "payment_transactions")}
+    settlements, expected = table_rows(folder, "settlements"), Counter()
+    for line in records(folder, equivalent_sql()["settlement_lines"]):
+        transaction_id, merchant_id, _, *amounts = line.values()
+        day = completions[transaction_id].date()
+        holding = [
+            (row["created_at"], row["settlement_id"])
+            for row in settlements
+            if row["merchant_id"] == merchant_id
+            and row["settlement_period_start"] <= day <= row["settlement_period_end"]
+        ]
+        settlement_id = max(holding)[1] if holding else None
+        outcomes = {
+            "no_settlement": not holding,
+            "settlement_rejected": settlement_id not in sound,
+            "transaction_rejected": transaction_id not in sound,
+            "loaded": True,
+        }
+        outcome = next(filter(outcomes.get, outcomes))
+        expected[settlement_id, transaction_id, *amounts, datetime(2025, 7, 1), outcome] += 1
+    assert bag(settlement_transactions_load(spark, folder, str(tmp_path))) == expected
+
+    sizes = dict(tuples(spark.read.parquet(str(tmp_path / "profile")).select("table_name", "row_count")))
+    line_count = sum(row[-1] == "loaded" for row in expected)
+    assert sizes == {name: len(rows) for name, rows in loaded.items()} | {"settlement_transactions": line_count}
+    warehouse = Warehouse(spark, str(tmp_path / "warehouse"), "unregistered")
+    refresh_warehouse(RawZone(spark, str(tmp_path / "raw")), warehouse, stop_after="snapshot")
+    assert RawZone(spark, f"{warehouse.folder}/raw").read(schema.SETTLEMENT_TRANSACTIONS).count() == line_count
+
+
+def test_text_is_typed_and_what_does_not_convert_is_quarantined_as_delivered(spark, tmp_path):
+    # Made up for the test, and damaged on purpose.
+    rows = [
+        ("rounded", "0.505", "2024-06-01 13:05:09.250000"),
+        ("comma", "0,50", "2025-02-30 00:00:00.000000"),
+        ("overflow", "9999999999.995", None),
+        ("nothing", "0.004", None),
+        ("missing", None, None),
+    ]
+    sound = dict.fromkeys(["payment_intent_id", "merchant_id", "customer_id", "payment_method_id"], F.lit("x"))
+    delivery = small_frame(spark, rows, "transaction_id string, amount string, completed_at string")
+    delivery = delivery.withColumns(sound | {"transaction_status": F.lit("SUCCESS")})
+    for _ in range(2):
+        loaded, quarantined = load_untyped(delivery, "payment_transactions", str(tmp_path), "monday", NOON)
+    assert loaded.dtypes == [(field.name, field.type) for field in schema.PAYMENT_TRANSACTIONS.fields]
+    assert tuples(loaded.select("amount", "completed_at", "currency", "created_at")) == [
+        (Decimal("0.51"), datetime(2024, 6, 1, 13, 5, 9, 250_000), "INR", NOON)
+    ]
+    assert sorted(tuples(quarantined.select("transaction_id", "amount", "broken_rules"))) == [
+        ("comma", "0,50", ["amount:wrong_type", "completed_at:wrong_type"]),
+        ("missing", None, ["amount:required"]),
+        ("nothing", "0.004", ["amount:out_of_range"]),
+        ("overflow", "9999999999.995", ["amount:wrong_type"]),
+    ]

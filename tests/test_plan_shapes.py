@@ -1,10 +1,17 @@
 """Properties of the physical plans that decide whether they scale."""
 
 import re
+from datetime import date
 
 import pytest
 
-from paymart.plans import all_plans, reports, retrieval, star
+from paymart.jobs.settlement import run_settlement
+from paymart.operators.catalogue import compute_metric
+from paymart.operators.star import star_of
+from paymart.plans import all_plans, quality, reports, retrieval, star
+from paymart.schema import PAYMENT_TRANSACTIONS
+from paymart.sources.partitioned import PartitionedTable
+from paymart.sources.raw import RawZone
 from tests.support import physical_plan
 
 DECLARATIVE = {
@@ -34,6 +41,31 @@ def test_filters_reach_the_scan(spark, sample_dir):
     assert "EqualTo(transaction_status,SUCCESS)" in physical_plan(reports.gmv_by_currency(spark, sample_dir))
 
 
+@pytest.mark.parametrize("report", [reports.weekend_success_rate, reports.monthly_gmv_trend])
+def test_the_calendar_bounds_the_scan(spark, sample_dir, report):
+    plan = physical_plan(report(spark, sample_dir))
+    assert "GreaterThanOrEqual(transaction_timestamp,2024-06-01T00:00)" in plan
+    assert "LessThanOrEqual(transaction_timestamp,2025-05-31T23:59:59.999999)" in plan
+
+
+def test_settling_one_month_scans_one_month(spark, sample_dir, tmp_path, monkeypatch):
+    plans = []
+    monkeypatch.setattr(PartitionedTable, "replace", lambda table, rows, partitions: plans.append(physical_plan(rows)))
+    run_settlement(RawZone(spark, sample_dir).read(PAYMENT_TRANSACTIONS), str(tmp_path), month=date(2025, 2, 9))
+    assert "GreaterThanOrEqual(completed_at,2025-02-01T00:00)" in plans[0]
+    assert "LessThanOrEqual(completed_at,2025-02-28T23:59:59.999999)" in plans[0]
+
+
+def test_all_foreign_keys_to_small_parents_share_one_scan(spark, sample_dir):
+    plan = physical_plan(quality.check_foreign_keys(spark, sample_dir))
+    scans = re.findall(r"payment_transactions.parquet.*ReadSchema: struct<(.*)>", plan)
+    assert len([columns for columns in scans if columns != "transaction_id:string"]) == 1
+
+
+def test_intents_of_a_hot_merchant_are_salted_on_their_way_to_its_attributes(harsh, awkward_dir):
+    assert "_salt" in physical_plan(compute_metric(star_of(harsh, awkward_dir), "dropoff_rate", ["risk_tier"]))
+
+
 def test_a_dimension_above_the_broadcast_threshold_is_not_broadcast(harsh, sample_dir):
     assert "Broadcast" not in physical_plan(reports.merchant_health_scorecard(harsh, sample_dir))
 

@@ -1,3 +1,4 @@
+import re
 import shutil
 import uuid
 from collections import Counter
@@ -7,7 +8,8 @@ from pathlib import Path
 import pytest
 
 from paymart import schema
-from paymart.jobs.adhoc import StatementError, export_sql
+from paymart.jobs.adhoc import StatementError, export_sql, run_sql
+from paymart.jobs.incremental import Delivery, apply_delivery
 from paymart.jobs.publish import publish_metrics
 from paymart.jobs.refresh import refresh_warehouse
 from paymart.jobs.refund_merge import RefundFact
@@ -19,7 +21,7 @@ from paymart.plans import equivalent_sql
 from paymart.reports import merchants, platform
 from paymart.sources.catalog import create_database
 from paymart.sources.raw import RawZone
-from tests.support import assert_matches_sql, bag, data_files, physical_plan, tuples
+from tests.support import assert_matches_sql, bag, data_files, physical_plan, table_rows, tuples
 from tests.tables import NOON, frame, transaction, write_tables
 
 SQL = equivalent_sql()
@@ -49,14 +51,16 @@ def test_reports_run_unchanged_on_the_built_tables(built, awkward_dir, report):
 
 
 def test_a_currency_prunes_folders_and_a_month_reaches_the_scan(built):
-    assert "INR)], PushedFilters" in physical_plan(platform.monthly_gmv_trend(built.star, "INR"))
+    trend = physical_plan(platform.monthly_gmv_trend(built.star, "INR"))
+    assert re.search(r"PartitionFilters: \[[^\]]* = INR\)", trend)
+    assert "GreaterThanOrEqual(date_key,20240601), LessThanOrEqual(date_key,20250531)" in trend
     assert "GreaterThanOrEqual(date_key,20240701)" in physical_plan(joins.transactions_in_month(built.star, 2024, 7))
 
 
 def test_a_rebuild_leaves_no_old_rows_or_folders(spark, tmp_path):
     warehouse = new_warehouse(spark, tmp_path)
-    for currency in ("EUR", "JPY"):
-        source = write_tables(tmp_path / currency, payment_transactions=[transaction("1", currency=currency)])
+    for currency in ("EUR", "", "JPY"):
+        source = write_tables(tmp_path / f"in {currency}", payment_transactions=[transaction("1", currency=currency)])
         warehouse.build(star_of(spark, source))
         assert tuples(warehouse.star.table("fact_transactions").select("currency")) == [(currency,)]
     assert [folder.name for folder in Path(warehouse.path("fact_transactions")).glob("currency=*")] == ["currency=JPY"]
@@ -121,6 +125,15 @@ def test_an_answer_survives_csv_and_leaves_no_view_behind(built, tmp_path):
     assert not built.spark.catalog.tableExists("dim_merchant")
 
 
+def test_a_view_of_the_caller_is_hidden_from_a_statement_and_then_back(spark, built):
+    spark.range(2).createTempView("dim_bank")
+    try:
+        assert run_sql(built.star, "SELECT * FROM dim_bank").count() == 6
+        assert tuples(spark.table("dim_bank")) == [(0,), (1,)]
+    finally:
+        spark.catalog.dropTempView("dim_bank")
+
+
 @pytest.mark.parametrize(
     ("statement", "reason"),
     [
@@ -176,3 +189,26 @@ def test_a_refund_that_changes_currency_leaves_its_folder_and_spares_the_others(
     assert sorted(tuples(stored)) == [("x", "USD", 2), ("y", "JPY", 1)]
     assert spark.read.parquet(str(tmp_path / "currency=EUR")).isEmpty()
     assert data_files(tmp_path / "currency=JPY") == untouched
+
+
+def test_after_each_delivery_the_facts_are_those_of_all_rows_so_far(harsh, awkward_dir, tmp_path):
+    warehouse, names = new_warehouse(harsh, tmp_path), ("payment_intents", "payment_transactions", "payment_attempts")
+    rows, delivered = {name: table_rows(awkward_dir, name) for name in names}, {name: [] for name in names}
+    for number in (1, 2):
+        new = {name: own[number - 1 :: 2] for name, own in rows.items()}
+        delivered = {name: delivered[name] + new[name] for name in names}
+        delivery = Delivery.read(RawZone(harsh, write_tables(tmp_path / f"delivery {number}", **new)))
+        apply_delivery(warehouse, delivery, number)
+        so_far = write_tables(tmp_path / f"until {number}", **delivered)
+        for fact in ("fact_transactions", "fact_attempts"):
+            assert_matches_sql(warehouse.star.table(fact), so_far, SQL[fact])
+        if number == 1:
+            complete = {file for file in data_files(tmp_path) if file.parent.name == "completed_in=1"}
+    files_before = data_files(tmp_path)
+    apply_delivery(warehouse, delivery, 2)
+    assert set() < complete < files_before == data_files(tmp_path)
+
+
+def test_a_fully_built_warehouse_takes_no_deliveries(spark, built, empty_dir):
+    with pytest.raises(ValueError, match="full refresh"):
+        apply_delivery(built, Delivery.read(RawZone(spark, empty_dir)), 1)
