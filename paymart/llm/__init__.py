@@ -1,8 +1 @@
 """Preparing text corpora for training language models: filtering, deduplication, mixing, formatting and encoding."""
-
-from pyspark import cloudpickle
-
-import paymart
-
-# Sending the code that a task uses along with it spares installing the library on the executors.
-cloudpickle.register_pickle_by_value(paymart)

@@ -73,7 +73,8 @@ class ContextTree:
 
     def grown(self, keys: np.ndarray, parents: np.ndarray, totals: np.ndarray) -> "ContextTree":
         """The tree with one more level of contexts."""
-        level = {"keys": keys, "parents": parents, "depths": np.full(len(keys), self.depth + 1, np.int8), "totals": totals}
+        depths = np.full(len(keys), self.depth + 1, np.int8)
+        level = {"keys": keys, "parents": parents, "depths": depths, "totals": totals}
         return replace(self, **{name: np.concatenate([getattr(self, name), added]) for name, added in level.items()})
 
     @cached_property

@@ -31,8 +31,11 @@ def _wrapped(lanes: Column) -> Column:
 
 
 def _summed(start: str | Column, items: str | Column, sign: int) -> Column:
+    def entry(digest: Column, lane_number: Column) -> Column:
+        return F.shiftright(F.xxhash64(lane_number, digest), 64 - ENTRY_BITS).bitwiseOR(1)
+
     def add(lanes: Column, digest: Column) -> Column:
-        return F.transform(lanes, lambda lane, number: lane + sign * F.shiftright(F.xxhash64(number, digest), 64 - ENTRY_BITS).bitwiseOR(1))
+        return F.transform(lanes, lambda lane, number: lane + sign * entry(digest, number))
 
     present = F.array_compact(F.coalesce(items, F.array().cast("array<string>")))
     return F.aggregate(F.transform(present, lambda item: F.unhex(F.sha2(item, 256))), start, add, _wrapped)

@@ -96,7 +96,7 @@ def _groups(sets: DataFrame, percent: int, group_shingles: int, written: Materia
 
     def prefix(own: Column) -> Column:
         length = own.n_shared - F.ceil(own["size"] * percent / 100).cast("int") + 1
-        return F.struct(own["size"].alias("size"), own.n_shared.alias("n_shared"), F.slice(own.shared, 1, length).alias("prefix"))
+        return own.withField("prefix", F.slice(own.shared, 1, length)).dropFields("shared", "digest")
 
     return groups.withColumn("leader", F.col("sets")[0].shared).select(
         "group",
@@ -110,9 +110,10 @@ def _groups(sets: DataFrame, percent: int, group_shingles: int, written: Materia
 def _index_entries(groups: DataFrame, percent: int) -> DataFrame:
     """For each prefix shingle and group, the least size and the greatest reach of the members that have it."""
     prefixes = groups.select("group", "n_members", F.inline("prefixes"))
-    entries = prefixes.select("group", "n_members", "size", "n_shared", F.posexplode("prefix").alias("position", "shingle"))
-    reach = F.floor((F.col("n_shared") - F.col("position")).cast("bigint") * (100 + percent) / percent) - F.col("size")
-    return entries.groupBy("shingle", "group", "n_members").agg(F.min("size").alias("size"), F.max(reach).alias("reach"))
+    entries = prefixes.select("*", F.posexplode("prefix").alias("position", "shingle"))
+    reach = F.expr(f"bigint(n_shared - position) * {100 + percent} DIV {percent} - size")
+    by_group = entries.groupBy("shingle", "group", "n_members")
+    return by_group.agg(F.min("size").alias("size"), F.max(reach).alias("reach"))
 
 
 def _tiled_lists(entries: DataFrame, list_entries: int) -> DataFrame:
@@ -138,7 +139,8 @@ def _candidate_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
     entries = pa.Table.from_batches(batches)
     groups, weights = numbers(entries["group"]), numbers(entries["n_members"])
     ranked, ranks = np.unique(np.column_stack([weights, groups]), axis=0, return_inverse=True)
-    for probes, found in probe_lists(*(numbers(entries[name]) for name in ("list", "size", "reach", "indexed", "probing"))):
+    described = map(numbers, entries.select(["list", "size", "reach", "indexed", "probing"]).columns)
+    for probes, found in probe_lists(*described):
         low, high = np.minimum(ranks[probes], ranks[found]), np.maximum(ranks[probes], ranks[found])
         guests, hosts = np.divmod(np.unique((low * len(ranked) + high)[low != high]), len(ranked))
         yield pa.record_batch({"guest": ranked[guests, 1], "host": ranked[hosts, 1]})
@@ -183,7 +185,8 @@ def _links(meetings: DataFrame, percent: int) -> DataFrame:
             for rows in np.split(order, run_bounds(hosts[order])[1:-1]):
                 host = group_of(batch["host_sets"][rows[0]])
                 for row in rows:
-                    found.extend(verify(host if guests[row] == hosts[row] else group_of(batch["guest_sets"][row]), host))
+                    guest = host if guests[row] == hosts[row] else group_of(batch["guest_sets"][row])
+                    found.extend(verify(guest, host))
             yield pa.concat_batches(found)
 
     return meetings.mapInArrow(meet, _LINKS)
@@ -236,6 +239,8 @@ def one_of_each_class(docs: DataFrame, classes: DataFrame) -> DataFrame:
     Rows without an id are in no class, and all stay.
     """
     others = classes.where("doc_id != component_id").select("doc_id")
-    firsts = docs.where(F.isnotnull("doc_id")).join(others, "doc_id", "left_anti").select(F.struct(*docs.columns).alias("doc"))
-    place = F.row_number().over(Window.partitionBy("doc.doc_id").orderBy(F.col("doc.text").asc_nulls_last(), F.xxhash64("doc")))
+    firsts = docs.where(F.isnotnull("doc_id")).join(others, "doc_id", "left_anti")
+    firsts = firsts.select(F.struct(*docs.columns).alias("doc"))
+    by_text = Window.partitionBy("doc.doc_id").orderBy(F.col("doc.text").asc_nulls_last(), F.xxhash64("doc"))
+    place = F.row_number().over(by_text)
     return firsts.withColumn("place", place).where("place = 1").select("doc.*").union(docs.where(F.isnull("doc_id")))

@@ -205,5 +205,5 @@ def identify_languages(docs: DataFrame, model: LanguageModel, min_score: float =
                 yield pa.StructArray.from_arrays(model.predict(texts[rows]), ["lang_pred", "score"])
 
     predicted = docs.withColumn("lang_pred", prediction("text"))
-    score = F.col("lang_pred.score")
-    return predicted.withColumns({"lang_pred": F.col("lang_pred.lang_pred"), "score": score, "rejected": score < min_score})
+    language, score = F.col("lang_pred.lang_pred"), F.col("lang_pred.score")
+    return predicted.withColumns({"lang_pred": language, "score": score, "rejected": score < min_score})

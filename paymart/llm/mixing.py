@@ -83,7 +83,8 @@ def rake(
     if not targets or not 0 < fraction <= 1:
         raise ValueError("there must be a target, and fraction must be above 0 and at most 1")
     axes = {f"axis{number}": name for number, name in enumerate(targets)}
-    weighed = docs.select(*(F.col(name).alias(axis) for axis, name in axes.items()), F.greatest(tokens, F.lit(0)).alias("tokens"))
+    values = [F.col(name).alias(axis) for axis, name in axes.items()]
+    weighed = docs.select(*values, F.greatest(tokens, F.lit(0)).alias("tokens"))
     probability = F.least("weight", F.lit(1.0))
     with workspace.scratch_tables(docs.sparkSession) as written:
         counted = written(weighed.groupBy(*axes).agg(F.sum("tokens").alias("tokens")).where("tokens > 0"))
@@ -106,8 +107,8 @@ def rake(
             moved = cells.agg(F.sum(F.abs(probability - F.col("before")) * F.col("tokens"))).first()[0] or 0
             if moved <= tolerance * budget:
                 break
-        named = [F.col(axis).alias(name) for axis, name in axes.items()]
-        return workspace.written(cells.select(F.struct(*named).alias("cell"), "tokens", F.round(probability, 12).alias("probability")))
+        cell = F.struct(*(F.col(axis).alias(name) for axis, name in axes.items())).alias("cell")
+        return workspace.written(cells.select(cell, "tokens", F.round(probability, 12).alias("probability")))
 
 
 def mix(

@@ -69,7 +69,8 @@ def fertility_verdicts(spark: SparkSession, data_dir: str, tokenizer_dir: str |
         "piece": SentencePieces.read(vocabulary_path(SENTENCE_PIECES, tokenizer_dir)),
         "multi": ByteRanks.read(vocabulary_path(MULTILINGUAL_RANKS, tokenizer_dir)),
     }
-    return judge_quality(read_documents(spark, data_dir), vocabularies).withColumn("outside", F.array_join("outside", " "))
+    verdicts = judge_quality(read_documents(spark, data_dir), vocabularies)
+    return verdicts.withColumn("outside", F.array_join("outside", " "))
 
 
 def bpe_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
@@ -102,7 +103,8 @@ def chat_digests(formatted: DataFrame) -> DataFrame:
 
     A digest needs the parts of its conversation in order, but only one at a time.
     """
-    schema = "conv_id bigint, n_turns bigint, turns_sha256 string, loss_chars bigint, loss_sha256 string, formatted_chars bigint"
+    schema = """conv_id bigint, n_turns bigint, turns_sha256 string, loss_chars bigint, loss_sha256 string,
+        formatted_chars bigint"""
     fields = to_arrow_schema(StructType.fromDDL(schema))
 
     def digest(conv_id: int | None, parts: Iterator[dict]) -> dict:

@@ -42,7 +42,7 @@ def probe_lists(
 
 
 class SetGroup:
-    """Similar sets, held as the elements of one of them, the leader, and what each member adds to and removes from it."""
+    """Similar sets, held as the elements of one of them, the leader, and what each adds to and removes from it."""
 
     def __init__(self, leader: pa.Array, members: pa.StructArray):
         self.leader = numbers(leader)

@@ -142,7 +142,8 @@ class _Search:
             identity = {"anchor": anchors[of], "window": window, "rank": ranks[of], "sure": np.full(len(of), sure)}
             return pa.table(place | {"end": end + shift} | identity)
 
-        covered = words.covered(starts[long], ends[long]) | words.covered(windows[settled], windows[settled] + self.min_words)
+        covered = words.covered(starts[long], ends[long])
+        covered |= words.covered(windows[settled], windows[settled] + self.min_words)
         runs, asked = _marked_runs(words, covered), windows[undecided]
         return pa.concat_tables(
             [

@@ -77,11 +77,11 @@ class SuffixModel:
         """For each row `doc_id`, `n_tokens`, `n_known`, `train_tokens`, `base_score` and `score`.
 
         `score` is the log10 probability of the text's words and its end, each after the longest retained context.
-        `base_score` is the same without contexts, from counts to which 0.1 is added. A token is known if training saw it.
+        `base_score` is the same without contexts, from counts with 0.1 added. A token is known if training saw it.
 
         A null or blank text is the end alone, and a long one is scored whole. Every row gives one row, also if it is
-        repeated or has no id. Other columns are ignored, and an empty table gives an empty one. A model that had nothing
-        to learn from knows only the unknown symbol, and scores every text 0.
+        repeated or has no id. Other columns are ignored, and an empty table gives an empty one. A model that had
+        nothing to learn from knows only the unknown symbol, and scores every text 0.
         """
         tree, retained = self.tree, self.retained
         total, distinct = int(tree.totals[ROOT]), int(tree.followers[ROOT])
@@ -191,7 +191,7 @@ def _follower_counts(corpus: _Corpus, tree: ContextTree) -> DataFrame:
     return corpus.shards.apply(corpus.sent(after_states), after_all_suffixes, PARCELS)
 
 
-def _context_sums(counts: DataFrame, size: int, terms: Callable[[pa.Table], list[np.ndarray]], width: int) -> np.ndarray:
+def _context_sums(counts: DataFrame, size: int, terms: Callable[[pa.Table], list], width: int) -> np.ndarray:
     """For each of `width` terms, which are given for each stored pair, its sum for each of `size` contexts."""
     names = [f"term{number}" for number in range(width)]
 

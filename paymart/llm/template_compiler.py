@@ -219,7 +219,8 @@ def compile_template(source: str, constants: Mapping[str, Any] | None = None) ->
         scope, out = dict(constants), Rendering()
         opening(scope, Rendering() if offset else out)
         for index, message in enumerate(messages, offset):
-            loop = {"index0": index, "index": index + 1, "first": not index, "last": index + 1 == total, "length": total}
+            loop = {"index0": index, "index": index + 1, "length": total}
+            loop |= {"first": index == 0, "last": index + 1 == total}
             each(scope | {variable: dict(message), "loop": loop}, out)
         if offset + len(messages) == total:
             closing(scope, out)

@@ -23,7 +23,7 @@ from paymart.llm.vocabularies import TokenizerFile
 from paymart.session import small_frame
 from paymart.sources.workspace import scratch_tables, short_lived_shuffles
 
-_FRAMES = "shard int, start bigint, doc_ids array<bigint>, lengths array<bigint>, checkpoints array<bigint>, bits binary"
+_FRAMES = "shard int, start long, doc_ids array<long>, lengths array<long>, checkpoints array<long>, bits binary"
 _DOCUMENTS = "doc_id bigint, start bigint, n_tokens bigint, ids binary"
 
 

@@ -32,7 +32,7 @@ def prose(seed: int, length: int, lang: str = "en") -> list[str]:
     return ["".join(draw.choices(_SYLLABLES[lang], k=draw.randint(1, 4))) for _ in range(length)]
 
 
-def document(doc_id: int | None, text: str | list[str] | None, lang: str | None = "en", source: str | None = "web") -> tuple:
+def document(doc_id: int | None, text: str | list | None, lang: str | None = "en", source: str | None = "web") -> tuple:
     text = " ".join(text) if isinstance(text, list) else text
     return doc_id, text, lang, source, None if text is None else len(text)
 
@@ -63,7 +63,8 @@ def odd_documents() -> list[tuple]:
         "\t".join([*passage, *prose(6, 80), *passage]),
     ]
     rows = [document(number * 3 - 5, text) for number, text in enumerate(texts)]
-    rows += [document(100 + n, prose(10 + n, 60 + 3 * n, lang), lang, f"s{n % 4}") for n, lang in enumerate(["en", "de", "ru"] * 20)]
+    languages = enumerate(["en", "de", "ru"] * 20)
+    rows += [document(100 + n, prose(10 + n, 60 + 3 * n, lang), lang, f"s{n % 4}") for n, lang in languages]
     rows += [document(200, prose(7, 90, "ru"), None, None), document(2**62, prose(8, 90))]
     rows += [document(300, prose(9, 80))] * 2 + [document(301, prose(80, 80)), document(301, prose(81, 80))]
     return [*rows, document(None, passage), document(None, None, None, None)]

@@ -53,7 +53,7 @@ def test_each_distinct_word_is_encoded_once(cramped):
         return [[len(word)] for word in words]
 
     docs = documents_frame(cramped, rows)
-    lengths = encode_distinct_words(docs, explode_words, encode, lambda _, ids: pa.table({"ids": ids}), "ids array<int>")
+    lengths = encode_distinct_words(docs, explode_words, encode, lambda _, ids: pa.table({"n": ids}), "n array<int>")
     assert sorted(tuples(lengths)) == sorted((list(map(len, words_of(row[1]))),) for row in rows)
     assert calls.value == len({word for row in rows for word in words_of(row[1])})
 
@@ -61,7 +61,7 @@ def test_each_distinct_word_is_encoded_once(cramped):
 def test_unknown_and_null_ids_decode_to_null(spark, ranks_path):
     lists = [[15496], [], None, [15496, 10**6], [-1], [None]]
     encoded = small_frame(spark, enumerate(lists), "doc_id bigint, token_ids array<int>")
-    assert [row[2] for row in sorted(tuples(bpe.decode(encoded, ranks_path)))] == [b"Hello", b"", None, None, None, None]
+    assert [row[2] for row in sorted(tuples(bpe.decode(encoded, ranks_path)))] == [b"Hello", b"", *[None] * 4]
 
 
 def test_clashing_columns_are_ignored_or_replaced(spark, ranks_path):

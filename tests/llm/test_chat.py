@@ -17,12 +17,17 @@ from tests.llm.corpora import with_clashing_columns
 from tests.support import table_rows, tuples
 
 LOOP = "{% for m in messages %}{% endfor %}"
-MESSAGES = [{"role": "system", "content": " Be brief. "}, {"role": "user", "content": "Hi"}, {"role": "assistant", "content": "Yo"}]
+MESSAGES = [
+    {"role": "system", "content": " Be brief. "},
+    {"role": "user", "content": "Hi"},
+    {"role": "assistant", "content": "Yo"},
+]
 
 INSTRUCTION_TEMPLATE = """{{ bos }}{# one line for each turn #}
 {%- for m in messages %}
     {%- set text = m['content'] | trim %}
-    {%- if m.role == 'system' %}{% set tag = 'SYS' %}{% elif m.role in ['user', 'tool'] %}{% set tag = 'INST' %}{% endif %}
+    {%- if m.role == 'system' %}{% set tag = 'SYS' %}
+    {%- elif m.role in ['user', 'tool'] %}{% set tag = 'INST' %}{% endif %}
     {%- if tag %}[{{ tag }} {{ loop.index }}/{{ loop.length }}] {{ text }}
     {%- else %}{% generation %}{{ text + eos }}{% endgeneration %}{% endif %}
     {{- '\\n' if not loop.last }}
@@ -32,12 +37,14 @@ INSTRUCTION_TEMPLATE = """{{ bos }}{# one line for each turn #}
 def expected_digests(turns: list[dict]) -> set[tuple]:
     conversations = defaultdict(list)
     for turn in turns:
-        conversations[turn["conv_id"]].append((turn["turn"] is None, turn["turn"] or 0, turn["role"] or "", turn["text"] or ""))
+        place = (turn["turn"] is None, turn["turn"] or 0)
+        conversations[turn["conv_id"]].append((*place, turn["role"] or "", turn["text"] or ""))
     digests = set()
     for conv_id, own in conversations.items():
         said = "".join(f"{role}\n{text}\n" for *_, role, text in sorted(own))
         loss = "".join(text for *_, role, text in sorted(own) if role == "assistant")
-        digests.add((conv_id, len(own), hashlib.sha256(said.encode()).hexdigest(), len(loss), hashlib.sha256(loss.encode()).hexdigest()))
+        said_digest, loss_digest = (hashlib.sha256(text.encode()).hexdigest() for text in (said, loss))
+        digests.add((conv_id, len(own), said_digest, len(loss), loss_digest))
     return digests
 
 
@@ -54,7 +61,8 @@ def test_parts_add_up_to_the_whole_conversation(spark):
     parts = sorted(format_conversations(turns, chat_format, part_turns=1).collect())
     assert [part.text for part in parts] == ["<s>[SYS 1/3] Be brief.\n", "[INST 2/3] Hi\n", "Yo</s>!"]
     assert [part.loss_spans for part in parts] == [[], [], [(0, 6)]]
-    assert compile_template(chat_format.template, chat_format.constants)(MESSAGES).text == "".join(part.text for part in parts)
+    whole = compile_template(chat_format.template, chat_format.constants)(MESSAGES)
+    assert whole.text == "".join(part.text for part in parts)
 
 
 @pytest.mark.parametrize(

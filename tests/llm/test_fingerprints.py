@@ -24,7 +24,13 @@ def test_fingerprints_are_equal_exactly_for_equal_multisets_of_paragraphs(corpus
 
 @pytest.mark.parametrize(
     ("left", "right", "equal"),
-    [("a\nb\nc", "c\n\na\nb\n", True), (None, "", True), ("a\na\nb", "a\nb", False), ("a\na", "", False), ("a b", "a\nb", False)],
+    [
+        ("a\nb\nc", "c\n\na\nb\n", True),
+        (None, "", True),
+        ("a\na\nb", "a\nb", False),
+        ("a\na", "", False),
+        ("a b", "a\nb", False),
+    ],
 )
 def test_order_does_not_count_but_multiplicity_does(spark, left, right, equal):
     assert spark.range(1).select(of(left) == of(right)).first()[0] is equal
@@ -43,11 +49,10 @@ def test_edits_update_a_fingerprint_without_the_text(spark):
 
 
 def test_lanes_wrap_around(spark):
-    greatest, one = (fingerprints.from_hex(F.lit(lane * fingerprints.LANES)) for lane in ("7fffffff", "80000003"))
-    assert spark.range(1).select(fingerprints.to_hex(fingerprints.merged(greatest, greatest)), fingerprints.to_hex(fingerprints.merged(one, one))).first() == (
-        "fffffffe" * fingerprints.LANES,
-        "00000006" * fingerprints.LANES,
-    )
+    for lane, doubled in (("7fffffff", "fffffffe"), ("80000003", "00000006")):
+        lanes = fingerprints.from_hex(F.lit(lane * fingerprints.LANES))
+        twice = fingerprints.to_hex(fingerprints.merged(lanes, lanes))
+        assert spark.range(1).select(twice).first()[0] == doubled * fingerprints.LANES
 
 
 def test_likeness_follows_the_share_of_common_paragraphs(spark):

@@ -23,7 +23,8 @@ def all_pairs_classes(rows: list[tuple], width: int = 5, percent: int = 80) -> C
     ids, links = [row[0] for row in rows], Counter()
     components = {doc_id: {doc_id} for doc_id in ids}
     for one, other in combinations([n for n, own in enumerate(sets) if own and ids[n] is not None], 2):
-        common = len(sets[one] & sets[other]) if 100 * min(len(sets[one]), len(sets[other])) >= percent * max(len(sets[one]), len(sets[other])) else 0
+        smaller, larger = sorted([sets[one], sets[other]], key=len)
+        common = len(smaller & larger) if 100 * len(smaller) >= percent * len(larger) else 0
         if 100 * common >= percent * (len(sets[one]) + len(sets[other]) - common):
             links.update([one, other])
             joined = components[ids[one]] | components[ids[other]]
@@ -58,7 +59,7 @@ def test_splitting_groups_and_lists_loses_no_link(cramped, width, percent):
 
 def test_a_tie_links_and_one_row_of_each_class_stays(spark):
     words = [f"w{n}" for n in range(104)]
-    rows = [document(3, words), document(2, words[:84]), document(2, words[:84]), document(1, words[21:]), document(None, words)]
+    rows = [document(3, words), *[document(2, words[:84])] * 2, document(1, words[21:]), document(None, words)]
     docs = with_clashing_columns(documents_frame(spark, rows))
     classes = jaccard_classes(docs)
     assert bag(classes) == {(3, 100, 2, 2): 1, (2, 80, 2, 2): 2, (1, 79, 1, 0): 1, (None, 100, None, 0): 1}
@@ -71,7 +72,8 @@ def test_skipping_finds_exactly_the_entries_that_pass_the_position_filter():
     draw = np.random.default_rng(0)
     lists, sizes, reaches = draw.integers(4, size=200), draw.integers(10, 20, 200), draw.integers(8, 25, 200)
     indexed, probing = draw.random((2, 200)) < 0.8
-    found = Counter(pair for step in probe_lists(lists, sizes, reaches, indexed, probing) for pair in zip(*step, strict=True))
+    steps = probe_lists(lists, sizes, reaches, indexed, probing)
+    found = Counter(pair for step in steps for pair in zip(*step, strict=True))
     assert found == Counter(
         (probe, entry)
         for probe in np.flatnonzero(probing)

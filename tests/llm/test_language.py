@@ -25,7 +25,8 @@ def test_held_out_documents_get_their_language(corpus):
     )
     assert all(0 <= row.score <= 1 for row in rows)
     labels = {doc["doc_id"]: doc["lang"] for doc in docs}
-    right = [row.lang_pred == labels[row.doc_id] for row in rows if row.held_out and not row.rejected and labels[row.doc_id]]
+    judged = [row for row in rows if row.held_out and not row.rejected and labels[row.doc_id]]
+    right = [row.lang_pred == labels[row.doc_id] for row in judged]
     assert sum(right) >= 0.95 * len(right) and len(right) >= 0.75 * sum(row.held_out for row in rows)
 
 
@@ -41,7 +42,8 @@ def test_scores_of_short_unseen_passages_are_calibrated(spark, sample_dir):
 
 def test_an_unknown_script_is_rejected_and_only_the_text_counts(spark):
     rows = [document(n, prose(n, 50, lang), lang) for n, lang in enumerate(["en", "de"] * 15)]
-    model = train_language_model(with_clashing_columns(documents_frame(spark, rows)), Training(max_documents=20, steps=2000))
+    labelled = with_clashing_columns(documents_frame(spark, rows))
+    model = train_language_model(labelled, Training(max_documents=20, steps=2000))
     texts = [prose(99, 30, "de"), prose(99, 30, "ru"), "1 2 3", None, [*prose(1, 3000), *prose(2, 30_000, "de")]]
     docs = with_clashing_columns(documents_frame(spark, [document(n, text, "en") for n, text in enumerate(texts)]))
     identified = identify_languages(docs, model)
@@ -52,4 +54,5 @@ def test_an_unknown_script_is_rejected_and_only_the_text_counts(spark):
 
 def test_without_labels_every_text_is_undetermined(spark):
     docs = documents_frame(spark, [document(1, "some words", None)])
-    assert tuples(identify_languages(docs, train_language_model(docs)).select("lang_pred", "score", "rejected")) == [("und", 0.0, True)]
+    identified = identify_languages(docs, train_language_model(docs))
+    assert tuples(identified.select("lang_pred", "score", "rejected")) == [("und", 0.0, True)]

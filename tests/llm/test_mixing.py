@@ -16,7 +16,7 @@ def described(spark):
     """A corpus with a hot source, in which source, language and topic depend on each other."""
     return spark.range(60_000).selectExpr(
         "id AS doc_id",
-        "CASE WHEN id % 10 < 6 THEN 'hot' WHEN id % 10 < 8 THEN 'a' WHEN id % 20 < 19 THEN 'b' ELSE 'unwanted' END AS source",
+        "IF(id % 10 < 6, 'hot', IF(id % 10 < 8, 'a', IF(id % 20 < 19, 'b', 'unwanted'))) AS source",
         "IF(id % 7 < IF(id % 10 < 6, 5, 3), 'en', NULL) AS lang",
         "IF(id % 11 < IF(id % 7 < 3, 8, 4), 'news', 'code') AS topic",
         "10 + id % 13 AS n",
@@ -40,7 +40,8 @@ def test_weights_are_those_of_proportional_fitting(described):
     for name, shares in list(TARGETS.items()) * 100:
         for value in {cell.cell[name] for cell in cells}:
             own = np.array([cell.cell[name] == value for cell in cells])
-            fitted[own] *= 0.2 * tokens.sum() * shares.get(value, 0) / sum(shares.values()) / max(fitted[own].sum(), 1e-9)
+            wanted = 0.2 * tokens.sum() * shares.get(value, 0) / sum(shares.values())
+            fitted[own] *= wanted / max(fitted[own].sum(), 1e-9)
     assert [cell.probability for cell in cells] == pytest.approx(fitted / tokens, abs=1e-5)
 
 
@@ -54,7 +55,8 @@ def test_the_sample_meets_every_marginal_however_it_is_partitioned(described):
 
 
 def test_a_source_that_is_too_small_is_taken_whole(harsh):
-    docs = small_frame(harsh, [(1, "small", 10), (2, "large", 990), (3, "empty", 0), (4, "unknown", None)], "doc_id int, source string, n int")
+    rows = [(1, "small", 10), (2, "large", 990), (3, "empty", 0), (4, "unknown", None)]
+    docs = small_frame(harsh, rows, "doc_id int, source string, n int")
     cells = rake(docs, {"source": Temperature(1e9)}, "n", 0.5)
     assert dict(tuples(cells.select("cell.source", "probability"))) == pytest.approx({"small": 1, "large": 250 / 990})
 

@@ -41,7 +41,8 @@ def test_base_counts_and_that_prose_is_kept(corpus):
 def test_measures_are_those_of_tokenising_the_whole_text(spark, vocabularies):
     model = sentencepiece.SentencePieceProcessor(model_proto=vocabularies["piece"].content)
     texts = [" ".join(prose(1, 80, "de")), "𓀀𓀁 rare  signs\n𓀂 and and and"]
-    measured = sorted(tuples(measure_texts(documents_frame(spark, [document(*row) for row in enumerate([*texts, None])]), vocabularies)))
+    docs = documents_frame(spark, [document(*row) for row in enumerate([*texts, None])])
+    measured = sorted(tuples(measure_texts(docs, vocabularies)))
     for text, row in zip(texts, measured, strict=False):
         ids = model.encode(" ".join(words_of(text)))
         entropy = -sum(count / len(ids) * math.log2(count / len(ids)) for count in Counter(ids).values())

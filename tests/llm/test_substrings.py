@@ -33,7 +33,9 @@ def test_removed_words_are_those_of_comparing_all_windows(corpus):
     )
 
 
-@pytest.mark.parametrize(("min_words", "anchor_words", "seeds_per_group"), [(12, 3, 5), (12, 6, 10_000), (9, 9, 2), (13, 1, 40)])
+@pytest.mark.parametrize(
+    ("min_words", "anchor_words", "seeds_per_group"), [(12, 3, 5), (12, 6, 10_000), (9, 9, 2), (13, 1, 40)]
+)
 def test_frequent_anchors_with_many_partial_matches(cramped, min_words, anchor_words, seeds_per_group):
     draw = random.Random(anchor_words)
     rows = [document(draw.randrange(60), draw.choices("ab", k=draw.randrange(90))) for _ in range(80)]

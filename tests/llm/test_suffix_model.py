@@ -41,8 +41,10 @@ class PlainSuffixTree:
         return (max(count - discount, 0) + discount * followers * lower) / (own.total() - left_out)
 
     def divergence(self, context: tuple) -> float:
-        ratios = ((count, self.chance(context, token, 1) / self.chance(context[1:], token, 1)) for token, count in self.counts[context].items())
-        return sum(count * math.log(ratio) for count, ratio in ratios)
+        return sum(
+            count * math.log(self.chance(context, token, 1) / self.chance(context[1:], token, 1))
+            for token, count in self.counts[context].items()
+        )
 
     def score(self, text: str) -> float:
         total = 0.0
@@ -62,7 +64,8 @@ def phrases(seed: int) -> str:
 def test_counts_and_base_scores(corpus):
     spark, folder, docs = corpus
     held_out = [doc["doc_id"] is not None and zlib.crc32(str(doc["doc_id"]).encode()) % 10 == 0 for doc in docs]
-    counts = Counter(token for doc, held in zip(docs, held_out, strict=True) if not held for token in tokens_of(doc["text"]))
+    training = [doc["text"] for doc, held in zip(docs, held_out, strict=True) if not held]
+    counts = Counter(token for text in training for token in tokens_of(text))
     total, expected = counts.total(), []
     for doc, held in zip(docs, held_out, strict=True):
         own = [counts[token] for token in tokens_of(doc["text"])]
@@ -85,7 +88,7 @@ def test_scores_are_those_of_a_plain_suffix_tree(cramped, depth, min_share):
         assert sum(plain.chance(context, token) for token in [*plain.counts[()], "unknown"]) == pytest.approx(1)
     docs = with_clashing_columns(documents_frame(cramped, [document(*row) for row in enumerate(texts)]))
     scores = train_suffix_model(docs.where("doc_id < 80"), depth, min_share).score(docs)
-    assert [score for _, score in sorted(tuples(scores.select("doc_id", "score")))] == pytest.approx(list(map(plain.score, texts)))
+    assert [row.score for row in sorted(scores.collect())] == pytest.approx(list(map(plain.score, texts)))
 
 
 def test_a_model_that_learned_nothing_scores_zero(spark):

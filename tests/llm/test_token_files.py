@@ -63,7 +63,8 @@ def test_small_frames_and_clashing_columns(spark, tmp_path):
     docs = with_clashing_columns(documents_frame(spark, [document(n, prose(n, 5 * n)) for n in range(20)]))
     path = vocabulary_path(plans.WORD_TOKENIZER)
     write_token_files(docs, str(tmp_path / "tokens"), path, end_id=70_000, max_bits=9, block_ids=7, frame_ids=50)
-    read = {row.doc_id: np.frombuffer(row.ids, "<u4").tolist() for row in read_token_files(spark, str(tmp_path / "tokens")).collect()}
+    rows = read_token_files(spark, str(tmp_path / "tokens")).collect()
+    read = {row.doc_id: np.frombuffer(row.ids, "<u4").tolist() for row in rows}
     tokenizer = Tokenizer.from_file(path)
     assert read == {n: [*tokenizer.encode(" ".join(prose(n, 5 * n))).ids, 70_000] for n in range(20)}
 
