@@ -220,7 +220,7 @@ def jaccard_classes(
 
         totals = links.groupBy("digest").agg(F.sum("links").alias("links"))
         linked = written(distinct.select("digest", "set_id", "copies").join(totals, "digest", "left"))
-        members = sets.select("doc_id", "size", F.when(F.isnotnull("family"), F.col("digest")).alias("digest"))
+        members = sets.select("doc_id", "size", F.when(F.isnotnull("doc_id"), F.col("digest")).alias("digest"))
         members = written(skew_join(members, linked, ["digest"], "left", "doc_id"))
         edges = links.select("set_id", "neighbour").union(members.select("doc_id", "set_id"))
         roots = connected_components(edges, written).withColumnRenamed("node", "doc_id")
@@ -239,8 +239,8 @@ def one_of_each_class(docs: DataFrame, classes: DataFrame) -> DataFrame:
     Rows without an id are in no class, and all stay.
     """
     others = classes.where("doc_id != component_id").select("doc_id")
-    firsts = docs.where(F.isnotnull("doc_id")).join(others, "doc_id", "left_anti")
-    firsts = firsts.select(F.struct(*docs.columns).alias("doc"))
-    by_text = Window.partitionBy("doc.doc_id").orderBy(F.col("doc.text").asc_nulls_last(), F.xxhash64("doc"))
+    identified = docs.where(F.isnotnull("doc_id")).select("doc_id", F.struct("*").alias("doc"))
+    firsts = identified.join(others, "doc_id", "left_anti")
+    by_text = Window.partitionBy("doc_id").orderBy(F.col("doc.text").asc_nulls_last(), F.xxhash64("doc"))
     place = F.row_number().over(by_text)
     return firsts.withColumn("place", place).where("place = 1").select("doc.*").union(docs.where(F.isnull("doc_id")))
