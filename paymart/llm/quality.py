@@ -35,9 +35,9 @@ MEASURES = ["chars_per_token", "byte_share", "entropy"]
 class Bands:
     """How far a text may lie from the median of its group. A band is never narrower than `spreads` quartile ranges."""
 
-    chars_per_token_factor: float = 1.4
-    added_byte_share: float = 0.1
-    entropy_share: float = 0.6
+    chars_per_token_factor: float = 1.15
+    added_byte_share: float = 0.05
+    entropy_share: float = 0.8
     spreads: float = 4.0
 
     def limits(self, measure: str, quartiles: Column) -> tuple[Column, Column]:
