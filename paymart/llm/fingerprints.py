@@ -56,6 +56,16 @@ def merged(left: str | Column, right: str | Column) -> Column:
     return _wrapped(F.zip_with(left, right, lambda one, other: one + other))
 
 
+def with_new_ending(fingerprint: str | Column, text: str | Column, kept: Column, ending: str | Column) -> Column:
+    """The fingerprint of `text` after all but its first `kept` characters are replaced by `ending`.
+
+    Only the paragraphs that the edit touches are hashed. A null text or ending is empty.
+    """
+    cut_paragraph = F.substring_index(F.left(text, kept), "\n", -1)
+    old, new = (paragraphs(F.concat_ws("", cut_paragraph, rest)) for rest in (F.substr(text, kept + 1), ending))
+    return inserted(deleted(fingerprint, old), new)
+
+
 def fingerprint_of(text: str | Column) -> Column:
     """The fingerprint of a whole text, as an array of its lanes."""
     return inserted(empty_fingerprint(), paragraphs(text))

@@ -204,6 +204,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel, min_score: float =
             for rows in text_slices(texts):
                 yield pa.StructArray.from_arrays(model.predict(texts[rows]), ["lang_pred", "score"])
 
-    predicted = docs.withColumn("lang_pred", prediction("text"))
+    # Otherwise a filter on the verdict would be pushed below the prediction, and run a copy of it.
+    predicted = docs.withColumn("lang_pred", prediction.asNondeterministic()("text"))
     language, score = F.col("lang_pred.lang_pred"), F.col("lang_pred.score")
     return predicted.withColumns({"lang_pred": language, "score": score, "rejected": score < min_score})

@@ -71,7 +71,10 @@ class _Search:
     shards: Shards
 
     def winnow(self, docs: pa.Table) -> tuple[np.ndarray, pa.Table]:
-        """The anchors of a block, and for each the span of all windows that picked it."""
+        """The anchors of a block, and for each the span of all consecutive windows that picked it.
+
+        Where a few words repeat over and over, each window picks another occurrence of one anchor. They make one seed.
+        """
         hashes, seeds = [], []
         for rows in text_slices(docs["text"]):
             words = Words(docs["text"][rows])
@@ -80,7 +83,7 @@ class _Search:
             least = _sliding_minimum(grams << 32 | places.view(np.uint64), self.min_words - self.anchor_words + 1)
             windows = words.window_starts(self.min_words)
             picked = (least[windows] & 0xFFFFFFFF).view(np.int64)
-            runs = run_bounds(picked)
+            runs = run_bounds(words.owners[picked], grams[picked])
             anchors, starts, ends = picked[runs[:-1]], windows[runs[:-1]], windows[runs[1:] - 1] + self.min_words
             owners = words.owners[anchors]
             hashes.append(grams[anchors])
@@ -129,12 +132,10 @@ class _Search:
         windows = words.window_starts(self.min_words)
         owners = words.owners[windows]
         unmatched = (windows < starts[owners]) | (windows + self.min_words > ends[owners])
-        split = numbers(seeds["split"])
-        crowded = split | np.repeat(np.diff(groups) > 2, np.diff(groups))
-        windows, owners = windows[unmatched & crowded[owners]], owners[unmatched & crowded[owners]]
+        windows, owners = windows[unmatched], owners[unmatched]
         hashes = words.window_hashes(windows, self.min_words)
         settled = _has_earlier(anchors[owners], hashes, ranks[owners])
-        undecided = ~settled & split[owners]
+        undecided = ~settled & numbers(seeds["split"])[owners]
 
         def spans(sure: bool, of: np.ndarray, first: np.ndarray, end: np.ndarray, window: np.ndarray) -> pa.Table:
             shift = numbers(seeds["start"])[of] - words.bounds[of]

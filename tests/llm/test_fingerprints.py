@@ -48,6 +48,14 @@ def test_edits_update_a_fingerprint_without_the_text(spark):
     assert all(spark.range(1).select(F.array(*laws)).first()[0])
 
 
+@pytest.mark.parametrize("ending", [None, "", "x", "\nx\ny"])
+def test_a_new_ending_gives_the_fingerprint_of_the_edited_text(spark, ending):
+    text, kept = F.lit("ab\n\n😀c\nab\n"), F.col("id").cast("int")
+    updated = fingerprints.with_new_ending(fingerprint_of(text), text, kept, F.lit(ending))
+    anew = fingerprint_of(F.concat(F.left(text, kept), F.lit(ending or "")))
+    assert spark.range(12).where(updated == anew).count() == 12
+
+
 def test_lanes_wrap_around(spark):
     for lane, doubled in (("7fffffff", "fffffffe"), ("80000003", "00000006")):
         lanes = fingerprints.from_hex(F.lit(lane * fingerprints.LANES))
