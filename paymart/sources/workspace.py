@@ -69,9 +69,10 @@ def short_lived_shuffles(spark: SparkSession) -> Iterator[None]:
 
     A job of several large steps then needs the disk of its largest step instead of their sum.
     """
-    before = spark.conf.get(_SHUFFLE_CLEANUP)
+    was_off = spark.conf.get(_SHUFFLE_CLEANUP) != "true"
     spark.conf.set(_SHUFFLE_CLEANUP, "true")
     try:
         yield
     finally:
-        spark.conf.set(_SHUFFLE_CLEANUP, before)
+        if was_off:
+            spark.conf.set(_SHUFFLE_CLEANUP, "false")
