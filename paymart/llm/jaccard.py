@@ -1,7 +1,8 @@
 """An exact Jaccard self-join on word shingles that skips work by the relations between sets.
 
 1. Shingles are ordered by their count in the whole corpus. A set with too many unique ones can link to nothing.
-2. Equal sets become one. Similar ones, which mostly agree in their smallest shared hash, form groups of bounded size.
+2. Sets of one size that differ at most in unique shingles have the same answers, and become one. Similar ones, which
+   mostly agree in their smallest shared hash, form groups of bounded size.
 3. The rarest shingles of each group are indexed. Probing the lists, skipping by position, gives pairs of groups.
 4. For each pair, a leader's overlaps are computed, and those of its group are derived from them.
 
@@ -21,12 +22,12 @@ from paymart.llm.blocks import Block, Blocks
 from paymart.llm.components import connected_components, smallest_connected
 from paymart.llm.corpus import texts_of
 from paymart.llm.set_index import SetGroup, probe_lists
-from paymart.llm.words import Words, scrambled, text_slices
+from paymart.llm.words import GOLDEN, Words, scrambled, text_slices
 from paymart.operators.skew import skew_join
 from paymart.sources import workspace
 from paymart.sources.workspace import Materializer
 
-_SETS = "doc_id bigint, size bigint, digest binary, family bigint, shared array<bigint>"
+_SETS = "doc_id bigint, size bigint, n_shared int, digest binary, family bigint, shared array<bigint>"
 _LINKS = "digest binary, set_id bigint, links bigint, neighbour bigint"
 
 # However small its sets are, a group has about so many members at most.
@@ -50,7 +51,10 @@ def shingle_sets(texts: pa.ChunkedArray, width: int) -> tuple[np.ndarray, np.nda
 
 
 def _ordered_sets(blocks: Blocks, width: int, percent: int) -> DataFrame:
-    """Each document's set. If it has enough shingles that others have too, also those, rarest first, and its family."""
+    """Each document's set. If it has enough shingles that others have too, also those, rarest first, and its family.
+
+    The digest then leaves out the unique shingles, so that all pages which fill one form with their own ids share it.
+    """
 
     def describe(block: Block, hashes: np.ndarray, bounds: np.ndarray, counts: np.ndarray) -> pa.Table:
         sizes, owners = np.diff(bounds), owners_of(bounds)
@@ -60,11 +64,13 @@ def _ordered_sets(blocks: Blocks, width: int, percent: int) -> DataFrame:
         family = np.log2(sizes + 1).astype(np.uint64)
         family[may_link] += hashes[shared[shared_bounds[:-1][may_link]]]
         shared = shared[np.lexsort((counts[shared], owners[shared]))]
-        digests = np.column_stack([list_sums(each, bounds, np.uint64) for each in (hashes, scrambled(hashes))])
+        telling = np.where((counts > 1) | ~may_link[owners], hashes, GOLDEN)
+        digests = np.column_stack([list_sums(each, bounds, np.uint64) for each in (telling, scrambled(telling))])
         return pa.table(
             {
                 "doc_id": block.docs["doc_id"],
                 "size": sizes,
+                "n_shared": shared_sizes,
                 "digest": [digest.tobytes() for digest in digests],
                 "family": pa.array(family.view(np.int64), mask=~may_link),
                 "shared": list_array(hashes[shared].view(np.int64), shared_bounds),
@@ -76,7 +82,7 @@ def _ordered_sets(blocks: Blocks, width: int, percent: int) -> DataFrame:
 
 def _distinct_sets(sets: DataFrame) -> DataFrame:
     """One row for each set that may link, with the smallest id and the number of its documents."""
-    same = [F.any_value(name).alias(name) for name in ("size", "family", "shared")]
+    same = [F.any_value(name).alias(name) for name in ("size", "n_shared", "family", "shared")]
     copies = sets.where(F.isnotnull("family")).groupBy("digest")
     return copies.agg(F.min("doc_id").alias("set_id"), F.count("*").alias("copies"), *same)
 
@@ -86,7 +92,7 @@ def _groups(sets: DataFrame, percent: int, group_shingles: int, written: Materia
     weight = F.greatest("size", F.lit(group_shingles / _MEMBERS_PER_GROUP))
     large = sets.groupBy("family").agg(F.ceil(F.sum(weight) / group_shingles).alias("parts")).where("parts > 1")
     group = F.xxhash64("family", F.pmod(F.xxhash64("digest"), F.coalesce("parts", F.lit(1)))).alias("group")
-    member = F.struct(F.size("shared").alias("n_shared"), "digest", "set_id", "size", "copies", "shared")
+    member = F.struct("n_shared", "digest", "set_id", "size", "copies", "shared")
     grouped = skew_join(sets, written(large), ["family"], "left", "digest").groupBy(group)
     groups = grouped.agg(F.sort_array(F.collect_list(member), asc=False).alias("sets"))
 
@@ -192,6 +198,15 @@ def _links(meetings: DataFrame, percent: int) -> DataFrame:
     return meetings.mapInArrow(meet, _LINKS)
 
 
+def _linked_sets(sets: DataFrame, links: DataFrame, percent: int) -> DataFrame:
+    """The sets whose documents have any link, among themselves or to others, and how many each has."""
+    totals = sets.join(links.groupBy("digest").agg(F.sum("links").alias("links")), "digest", "left")
+    common = F.col("n_shared").cast("bigint")
+    among_themselves = F.when(100 * common >= percent * (2 * F.col("size") - common), F.col("copies") - 1)
+    n_links = F.zeroifnull("links") + F.zeroifnull(among_themselves)
+    return totals.select("digest", "set_id", n_links.alias("n_links")).where("n_links > 0")
+
+
 def jaccard_classes(
     docs: DataFrame, width: int = 5, percent: int = 80, group_shingles: int = 1 << 15, list_entries: int = 1 << 12
 ) -> DataFrame:
@@ -218,8 +233,7 @@ def jaccard_classes(
         pairs = written(shards.applyInArrow(_candidate_pairs, "guest bigint, host bigint").distinct())
         links = written(_links(_meetings(groups, pairs), percent))
 
-        totals = links.groupBy("digest").agg(F.sum("links").alias("links"))
-        linked = written(distinct.select("digest", "set_id", "copies").join(totals, "digest", "left"))
+        linked = written(_linked_sets(distinct, links, percent))
         members = sets.select("doc_id", "size", F.when(F.isnotnull("doc_id"), F.col("digest")).alias("digest"))
         members = written(skew_join(members, linked, ["digest"], "left", "doc_id"))
         edges = links.select("set_id", "neighbour").union(members.select("doc_id", "set_id"))
@@ -228,7 +242,7 @@ def jaccard_classes(
             "doc_id",
             F.col("size").alias("n_shingles"),
             F.coalesce("root", "doc_id").alias("component_id"),
-            (F.zeroifnull("links") + F.zeroifnull(F.col("copies") - 1)).alias("n_links"),
+            F.zeroifnull("n_links").alias("n_links"),
         )
         return workspace.written(classes)
 

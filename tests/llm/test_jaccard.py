@@ -57,6 +57,16 @@ def test_splitting_groups_and_lists_loses_no_link(cramped, width, percent):
     assert bag(classes) == all_pairs_classes(rows, width, percent)
 
 
+def test_pages_that_fill_one_form_link_only_if_enough_of_them_is_the_form(spark):
+    def page(doc_id: int, form: int, own_words: int) -> tuple:
+        return document(doc_id, [*prose(form, 100), *(f"{doc_id}-{n}" for n in range(own_words))])
+
+    rows = [page(n, n % 3, [3, 20, 20][n % 3]) for n in range(30)] + [page(30, 2, 0)]
+    classes = jaccard_classes(documents_frame(spark, rows))
+    assert bag(classes) == all_pairs_classes(rows)
+    assert bag(classes.select("n_links")) == {(9,): 10, (0,): 10, (1,): 10, (10,): 1}
+
+
 def test_a_tie_links_and_one_row_of_each_class_stays(spark):
     words = [f"w{n}" for n in range(104)]
     rows = [document(3, words), *[document(2, words[:84])] * 2, document(1, words[21:]), document(None, words)]
