@@ -2,7 +2,7 @@
 
 Documents are hashed into *blocks* of bounded size, and keys into as many *shards*. A block asks about each of its
 distinct keys once, a shard answers for its keys, and Spark cogroups the answers with the blocks. However frequent a
-key is, its shard gets one row for it from each block. Rows with one destination are shuffled as one compressed Arrow
+key is, its shard gets one row for it from each block. Rows with one destination are shuffled as one compressed
 *parcel*. Where a row goes depends only on its content, so a task that is run again sends the same rows.
 """
 
@@ -13,6 +13,7 @@ from typing import Any, NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.parquet as pq
 import zstandard
 from pyspark.sql import DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
@@ -36,6 +37,10 @@ _PARCEL_FIELDS = pa.schema({"target": pa.int32(), "sender": pa.int32(), "parcel"
 # What a row weighs apart from its text.
 _ROW_BYTES = 64
 
+# With fewer rows, Parquet's footer outweighs what it saves.
+_PARQUET_ROWS = 512
+_ZSTD_LEVEL = 3
+
 
 def block_bytes(spark: SparkSession) -> int:
     """How much text a task works on at once."""
@@ -43,17 +48,26 @@ def block_bytes(spark: SparkSession) -> int:
 
 
 def pack(rows: pa.Table) -> bytes:
-    """Rows as one compressed value."""
+    """Rows as one compressed value: an Arrow stream, or Parquet if they would be mostly offsets of words and lists."""
     sink = pa.BufferOutputStream()
+    if len(rows) >= _PARQUET_ROWS and not all(map(pa.types.is_primitive, rows.schema.types)):
+        options = dict.fromkeys(["use_dictionary", "write_statistics", "use_compliant_nested_type"], False)
+        pq.write_table(rows, sink, compression="zstd", compression_level=_ZSTD_LEVEL, **options)
+        return sink.getvalue().to_pybytes()
     with pa.ipc.new_stream(sink, rows.schema) as stream:
         stream.write(rows)
-    return zstandard.compress(memoryview(sink.getvalue()), 1)
+    return zstandard.compress(memoryview(sink.getvalue()), _ZSTD_LEVEL)
+
+
+def _opened(parcel: bytes) -> pa.Table:
+    if parcel.startswith(zstandard.FRAME_HEADER):
+        return pa.ipc.open_stream(zstandard.decompress(parcel)).read_all()
+    return pq.ParquetFile(pa.BufferReader(parcel)).read(use_threads=False)
 
 
 def unpack(parcels: pa.Table | pa.RecordBatch) -> pa.Table:
     """The rows of one or more parcels."""
-    contents = (zstandard.decompress(parcel.as_py()) for parcel in parcels["parcel"])
-    return pa.concat_tables(pa.ipc.open_stream(content).read_all() for content in contents).combine_chunks()
+    return pa.concat_tables(_opened(parcel.as_py()) for parcel in parcels["parcel"]).combine_chunks()
 
 
 def _order_of(targets: np.ndarray) -> np.ndarray:

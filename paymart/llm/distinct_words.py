@@ -4,12 +4,13 @@ from collections.abc import Callable, Iterable
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from paymart.llm.arrays import bounds_of, list_array, list_parts, list_sums, numbers, whole
 from paymart.llm.blocks import Block, Blocks, Survey
 from paymart.llm.vocabularies import TOKEN_IDS
-from paymart.llm.words import Words, string_hashes, text_slices
+from paymart.llm.words import Words, rough_order, string_hashes, text_slices
 
 # The distinct words of some texts, and for each text which of them stands at each position.
 Exploded = tuple[pa.StringArray, pa.ListArray]
@@ -52,7 +53,10 @@ def encode_distinct_words(
 
     def survey(block_docs: pa.Table) -> Survey:
         words, positions = explode(block_docs["text"])
-        return Survey(pa.table({"word": words}), string_hashes(words), positions)
+        # Neighbours in alphabetical order begin with the same bytes and ids, so both compress better.
+        order = rough_order(words)
+        words = words.take(order)
+        return Survey(pa.table({"word": words}), string_hashes(words), (positions, order))
 
     def encode_once(questions: pa.Table) -> pa.Table:
         coded = whole(questions["word"]).dictionary_encode()
@@ -62,7 +66,8 @@ def encode_distinct_words(
         return pa.table({"ids": whole(ids).take(coded.indices)})
 
     def reassemble(block: Block, surveyed: Survey, answers: pa.Table) -> pa.Table:
-        ids, slices = whole(answers["ids"]), text_slices(block.docs["text"])
-        return pa.concat_tables(finish(block.docs[rows], substituted(surveyed.notes[rows], ids)) for rows in slices)
+        positions, order = surveyed.notes
+        ids, slices = whole(answers["ids"]).take(pc.inverse_permutation(order)), text_slices(block.docs["text"])
+        return pa.concat_tables(finish(block.docs[rows], substituted(positions[rows], ids)) for rows in slices)
 
     return Blocks(docs, scale=2).look_up(survey, encode_once, reassemble, schema)

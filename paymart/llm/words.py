@@ -53,10 +53,20 @@ def is_blank(data: np.ndarray) -> np.ndarray:
     return (data == 0x20) | ((data >= 0x09) & (data <= 0x0D))
 
 
+def _eights(data: np.ndarray) -> np.ndarray:
+    """For each place, the eight bytes from there on as one little-endian number."""
+    return np.ndarray(len(data) + 1, "<u8", np.concatenate([data, np.zeros(8, np.uint8)]), strides=(1,))
+
+
+def rough_order(strings: pa.Array) -> np.ndarray:
+    """An order of strings that is alphabetical in about their first eight bytes."""
+    data, bounds = text_bytes(strings)
+    return np.argsort(_eights(data)[bounds[:-1]].byteswap(), kind="stable")
+
+
 def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """A hash of the bytes of each span, which is read eight bytes at a time."""
-    padded = np.concatenate([data, np.zeros(8, np.uint8)])
-    eights = np.ndarray(len(data) + 1, "<u8", padded, strides=(1,))
+    eights = _eights(data)
 
     def chunk_hashes(places: np.ndarray, remaining: np.ndarray) -> np.ndarray:
         chunks = eights[places] & _LOW_BYTES[np.minimum(remaining, 8)]
