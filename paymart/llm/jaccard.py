@@ -2,7 +2,8 @@
 
 1. Shingles are ordered by their count in the whole corpus. A set with too many unique ones can link to nothing.
 2. Sets of one size that differ at most in unique shingles have the same answers, and become one. Similar ones, which
-   mostly agree in their smallest shared hash, form groups of bounded size.
+   mostly agree in their smallest hash, form groups of bounded size. A mass of close copies is known to be
+   linked throughout from each one's likeness to what they have in common.
 3. The rarest shingles of each group are indexed. Probing the lists, skipping by position, gives pairs of groups.
 4. For each pair, a leader's overlaps are computed, and those of its group are derived from them.
 
@@ -13,112 +14,28 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from paymart.llm.arrays import bounds_of, list_array, list_sums, numbers, owners_of, ranges, run_bounds
-from paymart.llm.blocks import Block, Blocks
+from paymart.llm.arrays import numbers, run_bounds
+from paymart.llm.blocks import Blocks
 from paymart.llm.components import connected_components, smallest_connected
 from paymart.llm.corpus import texts_of
 from paymart.llm.set_index import SetGroup, probe_lists
-from paymart.llm.words import GOLDEN, Words, scrambled, text_slices
+from paymart.llm.shingle_sets import distinct_sets, grouped_sets, ordered_sets
 from paymart.operators.skew import skew_join
 from paymart.sources import workspace
-from paymart.sources.workspace import Materializer
 
-_SETS = "doc_id bigint, size bigint, n_shared int, digest binary, family bigint, shared array<bigint>"
+_PAIRS = "guest bigint, guest_parts bigint, host bigint, host_parts bigint"
 _LINKS = "digest binary, set_id bigint, links bigint, neighbour bigint"
 
-# However small its sets are, a group has about so many members at most.
-_MEMBERS_PER_GROUP = 256
-
-
-def shingle_sets(texts: pa.ChunkedArray, width: int) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct shingle hashes of each text in ascending order, and the bounds of each text's."""
-    sets, sizes = [], []
-    for rows in text_slices(texts):
-        words = Words(pc.ascii_lower(texts[rows]))
-        counts = np.maximum(words.counts - width + 1, words.counts > 0)
-        bounds, lengths = bounds_of(counts), np.repeat(np.minimum(words.counts, width), counts)
-        hashes, owners = words.window_hashes(ranges(words.bounds[:-1], counts), lengths), owners_of(bounds)
-        for own in np.split(hashes, bounds[1:-1]):
-            own.sort()
-        distinct = run_bounds(owners, hashes)[:-1]
-        sets.append(hashes[distinct])
-        sizes.append(np.diff(np.searchsorted(distinct, bounds)))
-    return np.concatenate(sets), bounds_of(np.concatenate(sizes))
-
-
-def _ordered_sets(blocks: Blocks, width: int, percent: int) -> DataFrame:
-    """Each document's set. If it has enough shingles that others have too, also those, rarest first, and its family.
-
-    The digest then leaves out the unique shingles, so that all pages which fill one form with their own ids share it.
-    """
-
-    def describe(block: Block, hashes: np.ndarray, bounds: np.ndarray, counts: np.ndarray) -> pa.Table:
-        sizes, owners = np.diff(bounds), owners_of(bounds)
-        shared_sizes = list_sums(counts > 1, bounds)
-        may_link = (100 * shared_sizes >= percent * sizes) & (sizes > 0) & numbers(block.docs["doc_id"].is_valid())
-        shared, shared_bounds = np.flatnonzero((counts > 1) & may_link[owners]), bounds_of(shared_sizes * may_link)
-        family = np.log2(sizes + 1).astype(np.uint64)
-        family[may_link] += hashes[shared[shared_bounds[:-1][may_link]]]
-        shared = shared[np.lexsort((counts[shared], owners[shared]))]
-        telling = np.where((counts > 1) | ~may_link[owners], hashes, GOLDEN)
-        digests = np.column_stack([list_sums(each, bounds, np.uint64) for each in (telling, scrambled(telling))])
-        return pa.table(
-            {
-                "doc_id": block.docs["doc_id"],
-                "size": sizes,
-                "n_shared": shared_sizes,
-                "digest": [digest.tobytes() for digest in digests],
-                "family": pa.array(family.view(np.int64), mask=~may_link),
-                "shared": list_array(hashes[shared].view(np.int64), shared_bounds),
-            }
-        )
-
-    return blocks.with_counts(lambda docs: shingle_sets(docs["text"], width), describe, _SETS)
-
-
-def _distinct_sets(sets: DataFrame) -> DataFrame:
-    """One row for each set that may link, with the smallest id and the number of its documents."""
-    same = [F.any_value(name).alias(name) for name in ("size", "n_shared", "family", "shared")]
-    copies = sets.where(F.isnotnull("family")).groupBy("digest")
-    return copies.agg(F.min("doc_id").alias("set_id"), F.count("*").alias("copies"), *same)
-
-
-def _groups(sets: DataFrame, percent: int, group_shingles: int, written: Materializer) -> DataFrame:
-    """Families cut into groups, each with its leader, its members' differences from it, and their prefix entries."""
-    weight = F.greatest("size", F.lit(group_shingles / _MEMBERS_PER_GROUP))
-    large = sets.groupBy("family").agg(F.ceil(F.sum(weight) / group_shingles).alias("parts")).where("parts > 1")
-    group = F.xxhash64("family", F.pmod(F.xxhash64("digest"), F.coalesce("parts", F.lit(1)))).alias("group")
-    member = F.struct("n_shared", "digest", "set_id", "size", "copies", "shared")
-    grouped = skew_join(sets, written(large), ["family"], "left", "digest").groupBy(group)
-    groups = grouped.agg(F.sort_array(F.collect_list(member), asc=False).alias("sets"))
-
-    def differences(own: Column) -> Column:
-        changed = own.withField("added", F.array_except(own.shared, "leader"))
-        return changed.withField("removed", F.array_except("leader", own.shared)).dropFields("shared", "n_shared")
-
-    def prefix(own: Column) -> Column:
-        length = own.n_shared - F.ceil(own["size"] * percent / 100).cast("int") + 1
-        return own.withField("prefix", F.slice(own.shared, 1, length)).dropFields("shared", "digest")
-
-    return groups.withColumn("leader", F.col("sets")[0].shared).select(
-        "group",
-        F.size("sets").cast("bigint").alias("n_members"),
-        "leader",
-        F.transform("sets", differences).alias("members"),
-        F.transform("sets", prefix).alias("prefixes"),
-    )
-
 
 def _index_entries(groups: DataFrame, percent: int) -> DataFrame:
     """For each prefix shingle and group, the least size and the greatest reach of the members that have it."""
-    prefixes = groups.select("group", "n_members", F.inline("prefixes"))
+    prefixes = groups.select("group", "parts", "n_members", F.inline("prefixes"))
     entries = prefixes.select("*", F.posexplode("prefix").alias("position", "shingle"))
     reach = F.expr(f"bigint(n_shared - position) * {100 + percent} DIV {percent} - size")
-    by_group = entries.groupBy("shingle", "group", "n_members")
+    by_group = entries.groupBy("shingle", "group", "parts", "n_members")
     return by_group.agg(F.min("size").alias("size"), F.max(reach).alias("reach"))
 
 
@@ -134,33 +51,45 @@ def _tiled_lists(entries: DataFrame, list_entries: int) -> DataFrame:
     tile = F.col("tile")
     return sliced.withColumn("tile", F.explode(tiles)).select(
         F.xxhash64("shingle", tile).alias("list"),
-        *("size", "reach", "group", "n_members"),
+        *("size", "reach", "group", "parts", "n_members"),
         (F.floor(tile / slices) == own).alias("indexed"),
         (tile % slices == own).alias("probing"),
     )
 
 
 def _candidate_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Pairs of groups that may hold a link. The one with fewer members is the guest, which travels to its host."""
+    """Pairs of groups that may hold a link. The smaller one is the guest, which travels to its host."""
     entries = pa.Table.from_batches(batches)
-    groups, weights = numbers(entries["group"]), numbers(entries["n_members"])
-    ranked, ranks = np.unique(np.column_stack([weights, groups]), axis=0, return_inverse=True)
+    groups = np.column_stack([numbers(entries[name]) for name in ("parts", "n_members", "group")])
+    ranked, ranks = np.unique(groups, axis=0, return_inverse=True)
     described = map(numbers, entries.select(["list", "size", "reach", "indexed", "probing"]).columns)
     for probes, found in probe_lists(*described):
         low, high = np.minimum(ranks[probes], ranks[found]), np.maximum(ranks[probes], ranks[found])
-        guests, hosts = np.divmod(np.unique((low * len(ranked) + high)[low != high]), len(ranked))
-        yield pa.record_batch({"guest": ranked[guests, 1], "host": ranked[hosts, 1]})
+        guests, hosts = ranked[np.array(np.divmod(np.unique((low * len(ranked) + high)[low != high]), len(ranked)))]
+        columns = {"guest": guests[:, 2], "guest_parts": guests[:, 0], "host": hosts[:, 2], "host_parts": hosts[:, 0]}
+        yield pa.record_batch(columns)
 
 
 def _meetings(groups: DataFrame, pairs: DataFrame) -> DataFrame:
-    """Each candidate pair with the sets of both groups, and each group of several sets with itself."""
+    """The parts of each candidate pair with the sets of both, and each group that is no clique with itself."""
 
     def side(name: str) -> list[Column]:
-        return [F.col("group").alias(name), F.struct("leader", "members").alias(f"{name}_sets")]
+        return [F.xxhash64("group", "part").alias(name), F.struct("leader", "members").alias(f"{name}_sets")]
 
+    for name in ("guest", "host"):
+        each_part = pairs.withColumn("part", F.explode(F.sequence(F.lit(0), F.col(f"{name}_parts") - 1)))
+        pairs = each_part.withColumn(name, F.xxhash64(name, "part")).drop("part", f"{name}_parts")
     visits = skew_join(pairs, groups.select(side("guest")), ["guest"], "inner", "host")
     visits = skew_join(visits, groups.select(side("host")), ["host"], "inner", "guest", probe=pairs)
-    return visits.unionByName(groups.where("n_members > 1").select(*side("guest"), *side("host")))
+    return visits.unionByName(groups.where("parts = 1 AND n_members > 1").select(*side("guest"), *side("host")))
+
+
+def _clique_links(groups: DataFrame) -> DataFrame:
+    """What `_links` would find between the sets of each clique."""
+    members = groups.where("parts > 1").select("group", F.inline("members"))
+    totals = members.groupBy("group").agg(F.sum("copies").alias("documents"), F.min("set_id").alias("neighbour"))
+    counted = skew_join(members, totals, ["group"], "inner", "digest")
+    return counted.selectExpr("digest", "set_id", "documents - copies AS links", "neighbour")
 
 
 def _links(meetings: DataFrame, percent: int) -> DataFrame:
@@ -224,16 +153,15 @@ def jaccard_classes(
         raise ValueError("percent must be between 1 and 100, and width at least 1")
     blocks = Blocks(texts_of(docs))
     with workspace.scratch_tables(docs.sparkSession) as written, workspace.short_lived_shuffles(docs.sparkSession):
-        sets = written(_ordered_sets(blocks, width, percent))
-        distinct = _distinct_sets(sets)
-        groups = written(_groups(distinct, percent, group_shingles, written))
+        sets = written(ordered_sets(blocks, width, percent))
+        groups = written(grouped_sets(sets, percent, group_shingles, written))
 
         lists = _tiled_lists(written(_index_entries(groups, percent)), list_entries)
         shards = lists.groupBy(F.pmod("list", F.lit(blocks.shards.count)))
-        pairs = written(shards.applyInArrow(_candidate_pairs, "guest bigint, host bigint").distinct())
-        links = written(_links(_meetings(groups, pairs), percent))
+        pairs = written(shards.applyInArrow(_candidate_pairs, _PAIRS).distinct())
+        links = written(_links(_meetings(groups, pairs), percent).unionByName(_clique_links(groups)))
 
-        linked = written(_linked_sets(distinct, links, percent))
+        linked = written(_linked_sets(distinct_sets(sets), links, percent))
         members = sets.select("doc_id", "size", F.when(F.isnotnull("doc_id"), F.col("digest")).alias("digest"))
         members = written(skew_join(members, linked, ["digest"], "left", "doc_id"))
         edges = links.select("set_id", "neighbour").union(members.select("doc_id", "set_id"))

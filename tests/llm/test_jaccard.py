@@ -5,7 +5,7 @@ from itertools import combinations
 import numpy as np
 import pytest
 
-from paymart.llm import plans
+from paymart.llm import jaccard, plans
 from paymart.llm.components import connected_components
 from paymart.llm.jaccard import jaccard_classes, one_of_each_class
 from paymart.llm.set_index import probe_lists
@@ -67,6 +67,23 @@ def test_pages_that_fill_one_form_link_only_if_enough_of_them_is_the_form(spark)
     assert bag(classes.select("n_links")) == {(9,): 10, (0,): 10, (1,): 10, (10,): 1}
 
 
+def test_a_mass_of_close_copies_is_linked_without_meeting_itself(harsh, monkeypatch):
+    def edited(original: list[str], edits: int) -> list[str]:
+        changed = {draw.randrange(len(original)): draw.choice("ab") for _ in range(edits)}
+        return [changed.get(place, word) for place, word in enumerate(original)]
+
+    def counted(meetings, percent):
+        counts.append(meetings.count())
+        return find_links(meetings, percent)
+
+    draw, counts, find_links = random.Random(1), [], jaccard._links
+    monkeypatch.setattr(jaccard, "_links", counted)
+    rows = [document(n, edited(prose(0, 200), 1 if n < 600 else 4)) for n in range(603)]
+    assert bag(jaccard_classes(documents_frame(harsh, rows), group_shingles=2000)) == all_pairs_classes(rows)
+    parts = len({row[1] for row in rows}) * 196 // 2000
+    assert counts[0] < parts**2 / 4
+
+
 def test_a_tie_links_and_one_row_of_each_class_stays(spark):
     words = [f"w{n}" for n in range(104)]
     rows = [document(3, words), *[document(2, words[:84])] * 2, document(1, words[21:]), document(None, words)]
