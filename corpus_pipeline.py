@@ -4,6 +4,8 @@ Each stage takes ``(spark, docs, sf_dir)``. All but the last return the columns
 empty texts and repeated rows are treated as each stage's operator states, and an empty table passes through them all.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,6 +17,7 @@ from paymart.llm.mixing import mix, topic_of, word_count
 from paymart.llm.plans import BYTE_RANKS, MIX_FRACTION, MIX_TARGETS
 from paymart.llm.substrings import remove_repeats
 from paymart.llm.vocabularies import vocabulary_path
+from paymart.session import build_session
 from paymart.sources.workspace import scratch_tables, short_lived_shuffles, written
 
 
@@ -65,3 +68,11 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         for _, stage in earlier:
             docs = intermediate(stage(spark, docs, sf_dir))
         return written(last(spark, docs, sf_dir))
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description=__doc__.partition("\n")[0])
+    parser.add_argument("data", help="the folder that holds the table documents")
+    parser.add_argument("output", help="a new folder for the token ids")
+    args = parser.parse_args()
+    run(build_session(), args.data).write.parquet(args.output)

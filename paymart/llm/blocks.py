@@ -76,7 +76,7 @@ def _order_of(targets: np.ndarray) -> np.ndarray:
 
 
 def _parcels(rows: pa.Table, targets: np.ndarray, sender: int) -> pa.Table:
-    order = _order_of(targets)
+    rows, order = rows.combine_chunks(), _order_of(targets)
     groups = np.split(order, run_bounds(targets[order])[1:])[:-1]
     contents = [pack(rows.take(group)) for group in groups]
     return pa.table([[int(targets[group[0]]) for group in groups], [sender] * len(groups), contents], _PARCEL_FIELDS)
