@@ -5,7 +5,6 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from paymart.operators.lookups import having_keys
 from paymart.retrieval.encoders import Encoder
 from paymart.retrieval.index import VectorIndex
 from paymart.retrieval.questions import index_chunks, index_entries, retrieve_from_index
@@ -39,7 +38,7 @@ class KnowledgeBase:
         states = self.store.refresh(documents)
         outdated = states.where("document_state <> 'kept'").select("source")
         count = outdated.count()
-        entering = index_entries(having_keys(self.store.read(), outdated, count))
+        entering = index_entries(self.store.read_matching(outdated, count))
         if was_current and (not count or VectorIndex(self.spark, self._index_path).update(outdated, count, entering)):
             self._note_current()
         else:
@@ -55,8 +54,8 @@ class KnowledgeBase:
             raise ValueError(f"{self.store.path} has no current index; build or refresh it")
         index = VectorIndex(self.spark, self._index_path)
         hits = workspace.written(retrieve_from_index(index, questions, self.store.encoder, k, probes))
-        chunks = self.store.read().selectExpr(*CHUNK_KEY, "chunks AS text", "metadata")
-        answers = hits.join(having_keys(chunks, hits.select(*CHUNK_KEY), hits.count()), list(CHUNK_KEY))
+        chunks = self.store.read_matching(hits.select(*CHUNK_KEY), hits.count())
+        answers = hits.join(chunks.selectExpr(*CHUNK_KEY, "chunks AS text", "metadata"), list(CHUNK_KEY))
         return answers.select("case_id", "rank", *CHUNK_KEY, "text", "metadata", "similarity")
 
     def _reindex(self) -> None:

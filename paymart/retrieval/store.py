@@ -74,6 +74,14 @@ class VectorStore:
         check_signature(self.spark, self.path, self.encoder)
         return self._chunks.read().drop("bucket")
 
+    def read_matching(self, keys: DataFrame, count: int) -> DataFrame:
+        """The rows of `read` for `count` sources, or chunks by source and number, from their buckets only."""
+        if "chunk_no" in keys.columns:
+            placed = keys.select(_chunk_bucket(self._bucket_count()).alias("bucket"))
+        else:
+            placed = having_keys(self._chunks.read().select("source", "bucket"), keys, count)
+        return having_keys(self._chunks.read(self._chunks.partitions_of(placed)), keys, count).drop("bucket")
+
     def build(self, documents: DataFrame, buckets: int | None = None) -> None:
         """Replace the whole store. If encoding fails, the old content stays."""
         sized = workspace.checkpoint(documents.select("source", _fingerprint(), F.octet_length("text").alias("bytes")))
@@ -93,7 +101,7 @@ class VectorStore:
         so a refresh that fails between the two finds the same changes again and repeats them.
         """
         check_signature(self.spark, self.path, self.encoder)
-        buckets = files.read_note(self.spark, self._settings_path)["buckets"]
+        buckets = self._bucket_count()
         states = workspace.checkpoint(self._compare(documents).withColumn("bucket", _bucket(buckets)))
         outdated = states.where("document_state <> 'kept'")
         changes_by_bucket = dict(outdated.groupBy("bucket").count().collect())
@@ -107,6 +115,9 @@ class VectorStore:
             self._documents.replace(current.repartitionById(buckets, "bucket"), touched)
         return states.select("source", "document_state")
 
+    def _bucket_count(self) -> int:
+        return files.read_note(self.spark, self._settings_path)["buckets"]
+
     def _begin_edition(self) -> None:
         files.write_note(self.spark, self._edition_path, {"edition": uuid.uuid4().hex})
 
@@ -141,5 +152,9 @@ def _bucket(buckets: int, onwards: str = "0") -> Column:
     return F.expr(f"int((pmod(xxhash64(source), {buckets}) + {onwards}) % {buckets})")
 
 
+def _chunk_bucket(buckets: int) -> Column:
+    return _bucket(buckets, f"chunk_no DIV {_CHUNKS_PER_STRETCH}")
+
+
 def _bucketed_chunks(documents: DataFrame, buckets: int) -> DataFrame:
-    return _chunk_rows(documents).withColumn("bucket", _bucket(buckets, f"chunk_no DIV {_CHUNKS_PER_STRETCH}"))
+    return _chunk_rows(documents).withColumn("bucket", _chunk_bucket(buckets))

@@ -69,8 +69,8 @@ def short_lived_shuffles(spark: SparkSession) -> Iterator[None]:
 
     A job of several large steps then needs the disk of its largest step instead of their sum.
     """
-    was_off = spark.conf.get(_SHUFFLE_CLEANUP) != "true"
-    spark.conf.set(_SHUFFLE_CLEANUP, "true")
+    if was_off := spark.conf.get(_SHUFFLE_CLEANUP) != "true":
+        spark.conf.set(_SHUFFLE_CLEANUP, "true")
     try:
         yield
     finally:
