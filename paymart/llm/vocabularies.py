@@ -2,9 +2,11 @@
 
 import base64
 import os
+from bisect import bisect_left
 from collections.abc import Callable
 from dataclasses import dataclass
 from functools import cached_property
+from itertools import accumulate, batched, pairwise
 from pathlib import Path
 
 import pyarrow as pa
@@ -14,6 +16,8 @@ import tokenizers
 
 TOKEN_IDS = pa.list_(pa.int32())
 
+_JOINED_WORDS = 64
+
 
 def vocabulary_path(name: str, folder: str | None = None) -> str:
     """The path of a tokenizer file in `folder`, by default the one that TOKENIZER_DIR names."""
@@ -94,7 +98,14 @@ class TokenizerFile(Vocabulary):
         return tokenizers.Tokenizer.from_buffer(self.content)
 
     def encode(self, words: list[str]) -> list[list[int]]:
-        return [encoding.ids for encoding in self._tokenizer.encode_batch_fast(words, add_special_tokens=False)]
+        """A call of the library costs more than a word does, so words are joined, and the ids cut by their offsets."""
+        encoded = []
+        for some in batched(words, _JOINED_WORDS):
+            encoding = self._tokenizer.encode(" ".join(some), add_special_tokens=False)
+            ids, offsets = encoding.ids, encoding.offsets
+            spaces = accumulate((len(word) + 1 for word in some), initial=-1)
+            encoded += [ids[start:end] for start, end in pairwise(bisect_left(offsets, (space,)) for space in spaces)]
+        return encoded
 
     def id_limit(self) -> int:
         """One more than the greatest id."""
@@ -102,5 +113,5 @@ class TokenizerFile(Vocabulary):
 
     def drops_white_space(self) -> bool:
         """Whether the ids of a text are those of its words, end to end."""
-        text, first, second = self.encode([" one \n\ttwo ", "one", "two"])
-        return text == first + second
+        text, first, second = self._tokenizer.encode_batch([" one \n\ttwo ", "one", "two"], add_special_tokens=False)
+        return text.ids == first.ids + second.ids

@@ -11,7 +11,7 @@ from tokenizers import Tokenizer
 from paymart.llm import plans
 from paymart.llm.huffman import HuffmanCode, limited_code_lengths
 from paymart.llm.token_files import read_token_files, write_token_files
-from paymart.llm.vocabularies import vocabulary_path
+from paymart.llm.vocabularies import TokenizerFile, vocabulary_path
 from tests.llm.corpora import document, documents_frame, prose, with_clashing_columns
 from tests.support import tuples
 
@@ -28,6 +28,19 @@ def test_files_hold_the_ids_of_the_tokenizer_in_order_of_id(corpus):
     assert [row[0] for row in rows] == sorted((doc["doc_id"] for doc in docs), key=lambda key: (key is None, key or 0))
 
 
+def test_words_that_are_encoded_together_get_the_ids_of_each_alone():
+    path = vocabulary_path(plans.WORD_TOKENIZER)
+    together, alone = TokenizerFile.read(path), Tokenizer.from_file(path)
+    signs = [*"a1.Ị̇́̈́하\xa0 ", "'s", "<|endoftext|>"]
+
+    @settings(max_examples=500, deadline=None, database=None)
+    @given(st.lists(st.lists(st.sampled_from(signs), min_size=1, max_size=4).map("".join), max_size=6))
+    def agree(words):
+        assert together.encode(words) == [alone.encode(word).ids for word in words]
+
+    agree()
+
+
 @settings(max_examples=60, deadline=None, database=None)
 @given(st.lists(st.integers(1, 200), min_size=1, max_size=6), st.integers(3, 4))
 def test_code_lengths_are_the_best_within_the_limit(counts, max_bits):
