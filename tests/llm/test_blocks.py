@@ -45,6 +45,18 @@ def test_counts_are_right_although_every_task_is_lost_once(cramped):
     assert Counter(tuples(counted)) == {(word, count): count for word, count in expected.items()}
 
 
+def test_answers_still_fit_their_blocks_after_any_shuffle_is_lost_and_computed_again(cramped):
+    counted, context = word_counts(documents_frame(cramped, odd_documents())), cramped.sparkContext._jsc.sc()
+    first_shuffle, expected = context.newShuffleId(), Counter(counted.collect())
+    outputs = context.env().mapOutputTracker()
+    shuffles = list(filter(outputs.containsShuffle, range(first_shuffle, context.newShuffleId())))
+    assert len(shuffles) >= 3
+    for lost in (shuffles[:1], shuffles[1:], shuffles[::2]):
+        for shuffle in lost:
+            outputs.unregisterAllMapAndMergeOutput(shuffle)
+        assert Counter(counted.collect()) == expected
+
+
 def test_documents_are_shuffled_once(spark):
     counted = word_counts(documents_frame(spark, odd_documents()))
     counted.collect()
