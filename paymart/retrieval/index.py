@@ -2,7 +2,7 @@
 
 Vectors are stored packed, in one folder per *list* of similar directions, and each list is divided into *clusters* of
 a small, fixed size. A query goes to the lists whose centres are nearest to it, and the other folders are not read. In
-each, it is compared exactly with the members of a few clusters. Only the lists' centres are held in one place.
+most, it is compared with the members of just a few clusters. Only the lists' centres are held in one place.
 """
 
 import math
@@ -126,12 +126,15 @@ class VectorIndex:
     ) -> DataFrame:
         """For each row of (query_id, embedding), `k` hits with their true similarity.
 
-        A query is compared with `clusters_per_list` clusters in each of `probes` lists, by default three times the
-        square root of their number. Both trade time for recall: vectors that form clusters need far fewer, and many
-        millions that are spread evenly need more. Either is raised if that is what it takes to find `k` rows.
+        A query goes to `probes` lists, by default three times the square root of their number. It is compared with all
+        of the nearest and `clusters_per_list` clusters of each other. Both trade time for recall: vectors that form
+        groups need fewer, and millions that are spread evenly need more. Either is raised if `k` rows take more.
         """
         usable = usable_rows(queries, self.dimension).select("query_id", "embedding")
-        probing = _with_lists(usable, self.centres, self.probes_for(k, probes)) if len(self.centres) else usable
+        if len(self.centres):
+            probing = _with_lists(usable, self.centres, self.probes_for(k, probes))
+        else:
+            probing = usable.selectExpr("*", "array(0) AS lists", "0 AS home")
         stored = self.members.drop("centre_similarity")
         return nearest(stored, probing, self.key, self.dimension, k, max_broadcast_queries, clusters_per_list)
 
@@ -222,10 +225,11 @@ def _with_lists(queries: DataFrame, centres: np.ndarray, probes: int) -> DataFra
 
     def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            lists = nearest_centres(directions(batch, shared.value.shape[1]), shared.value, probes)
-            yield batch.append_column("lists", to_column(lists))
+            points = directions(batch, shared.value.shape[1])
+            lists, home = nearest_centres(points, shared.value, probes), nearest_centres(points, shared.value)[:, 0]
+            yield batch.append_column("lists", to_column(lists)).append_column("home", pa.array(home))
 
-    return queries.mapInArrow(route, _extended(queries, "lists array<int>"))
+    return queries.mapInArrow(route, _extended(queries, "lists array<int>, home int"))
 
 
 def _extended(rows: DataFrame, columns: str) -> StructType:

@@ -22,7 +22,7 @@ def in_lists(stored: DataFrame, lists: Collection[int]) -> DataFrame:
 class Scorer(NamedTuple):
     """Finds the best `k` hits, settles ties by the `key` columns, and gives each hit the `carried` ones.
 
-    With `clusters_per_list`, a query meets only so many clusters of each of its lists: those nearest to it.
+    With `clusters_per_list`, a query meets all of its `home` list, but only the nearest clusters of its other lists.
     """
 
     key: list[str]
@@ -66,9 +66,11 @@ class Scorer(NamedTuple):
             if not self.clusters_per_list:
                 yield askers, members
                 continue
-            homes = stored["cluster"].take(members).to_numpy()
-            clusters = list(_positions_by_value(homes).values())
-            centres = mean_directions(stored_vectors[members], homes)
+            at_home = queries["home"].take(askers).to_numpy() == list_no
+            yield askers[at_home], members
+            askers, labels = askers[~at_home], stored["cluster"].take(members).to_numpy()
+            clusters = list(_positions_by_value(labels).values())
+            centres = mean_directions(stored_vectors[members], labels)
             chosen = nearest_centres(query_vectors[askers], centres, max(self.clusters_per_list, self.k))
             for cluster, places in _positions_by_value(chosen.ravel()).items():
                 yield askers[places // chosen.shape[1]], members[clusters[cluster]]

@@ -55,7 +55,7 @@ def nearest(
     `stored` has an `embedding`, the `key` columns and any others that the hits should carry. `queries` has
     `query_id` and `embedding`. Rows without a usable vector are ignored on both sides. The search is exact,
     unless `stored` has a `list_no` and `queries` an array of `lists`: a query then meets only those lists, and
-    with `clusters_per_list` only so many values of `cluster` within each.
+    with `clusters_per_list` only so many values of `cluster` within each but its `home` list.
 
     Up to `max_broadcast_queries` queries are sent to the stored rows, which are scanned once and not moved.
     Beyond that, both sides are shuffled into tiles of bounded size, which reads them twice. An exact search
@@ -66,7 +66,8 @@ def nearest(
     if is_exact := "lists" not in queries.columns:
         stored, queries = stored.withColumn("list_no", F.lit(0)), queries.withColumn("lists", F.lit([0]))
     stored = usable_rows(stored, dimension)
-    queries = usable_rows(queries, dimension).select("query_id", "embedding", "lists")
+    queries = usable_rows(queries, dimension)
+    queries = queries.select("query_id", "embedding", "lists", *(["home"] if clusters_per_list else []))
 
     carried = stored.drop("embedding", "list_no", *(["cluster"] if clusters_per_list else [])).schema
     scorer = Scorer(list(key), carried.names, dimension, k, clusters_per_list)
