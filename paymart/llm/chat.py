@@ -28,7 +28,8 @@ CHATML_TEMPLATE = r"""
 CHATML_CONSTANTS = {"turn_start": "<|im_start|>", "turn_end": "<|im_end|>", "add_generation_prompt": False}
 
 _CHATML_TURN = re.compile(r"<\|im_start\|>([^\n]*)\n(.*?)<\|im_end\|>\n", re.DOTALL)
-_PARTS = "conv_id bigint, first_turn bigint, text string, loss_spans array<struct<start: bigint, end: bigint>>"
+_PARTS = """conv_id bigint, first_turn bigint, is_whole boolean, text string,
+    loss_spans array<struct<start: bigint, end: bigint>>"""
 _PARTS_PER_STEP = 256
 
 
@@ -92,9 +93,9 @@ def _parts(turns: DataFrame, part_turns: int) -> DataFrame:
 def format_conversations(turns: DataFrame, chat_format: ChatFormat = ChatFormat(), part_turns: int = 256) -> DataFrame:
     """Render conversations, given as rows of `conv_id`, `turn`, `role` and `text`, with a compiled template.
 
-    A conversation gives one row for every `part_turns` turn numbers, so most have one and a huge one is spread over
-    many tasks. In the order of `first_turn`, the `text` of its rows adds up to the whole. `loss_spans` are the code
-    points of that row's text within generation markers, from 0 and end excluded.
+    A conversation gives one row for every `part_turns` turn numbers. So most have one, which `is_whole`, and a huge one
+    is spread over many tasks. In the order of `first_turn`, the `text` of its rows adds up to the whole. `loss_spans`
+    are the code points of that row's text within generation markers, from 0 and end excluded.
 
     A null text or role is empty, and a long text is rendered whole. Turns without a number come last; turns with the
     same one are all rendered, in order of role and text. Rows without `conv_id` form one conversation. Other columns
@@ -106,7 +107,8 @@ def format_conversations(turns: DataFrame, chat_format: ChatFormat = ChatFormat(
     def formatted(part: dict) -> dict:
         messages = [chat_format.message(turn["role"], turn["text"]) for turn in part["turns"]]
         rendering = render(messages, part["first_turn"], part["total"])
-        return part | {"text": rendering.text, "loss_spans": rendering.generated}
+        is_whole = len(messages) == part["total"]
+        return part | {"is_whole": is_whole, "text": rendering.text, "loss_spans": rendering.generated}
 
     def format_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -101,7 +101,7 @@ def suffix_tree_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def chat_digests(formatted: DataFrame) -> DataFrame:
     """Read formatted conversations back: for each its turns and the text under its loss mask, as digests.
 
-    A digest needs the parts of its conversation in order, but only one at a time.
+    A digest needs the parts of its conversation in order, but only one at a time. Whole ones are not moved.
     """
     schema = """conv_id bigint, n_turns bigint, turns_sha256 string, loss_chars bigint, loss_sha256 string,
         formatted_chars bigint"""
@@ -125,4 +125,5 @@ def chat_digests(formatted: DataFrame) -> DataFrame:
         for rows in batched((digest(*each) for each in groupby(parts, lambda part: part["conv_id"])), 4096):
             yield pa.RecordBatch.from_pylist(list(rows), fields)
 
-    return formatted.repartition("conv_id").sortWithinPartitions("conv_id", "first_turn").mapInArrow(read_back, schema)
+    in_parts = formatted.where("NOT is_whole").repartition("conv_id").sortWithinPartitions("conv_id", "first_turn")
+    return formatted.where("is_whole").union(in_parts).mapInArrow(read_back, schema)
