@@ -15,12 +15,14 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 import zstandard
-from pyspark.sql import DataFrame, GroupedData, SparkSession
+from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from paymart.llm.arrays import numbers, run_bounds
+from paymart.llm.copies import each_copy
+from paymart.operators.skew import MAX_HOT_KEYS
 from paymart.session import shuffle_partitions
 
 BLOCK_BYTES_SETTING = "spark.paymart.llm.blockBytes"
@@ -47,6 +49,10 @@ def block_bytes(spark: SparkSession) -> int:
     return int(spark.conf.get(BLOCK_BYTES_SETTING, str(DEFAULT_BLOCK_BYTES)))
 
 
+def _row_bytes() -> Column:
+    return F.zeroifnull(F.octet_length("text")).cast("bigint") + _ROW_BYTES
+
+
 def pack(rows: pa.Table) -> bytes:
     """Rows as one compressed value: an Arrow stream, or Parquet if they would be mostly offsets of words and lists."""
     sink = pa.BufferOutputStream()
@@ -101,9 +107,12 @@ class Shards:
 
     @classmethod
     def for_texts(cls, docs: DataFrame, size: float) -> "Shards":
-        """One shard for every `size` bytes of `docs`, or up to sixteen times as many to keep all cores busy."""
-        spark = docs.sparkSession
-        total = docs.agg(F.sum(F.coalesce(F.octet_length("text"), F.lit(0)) + _ROW_BYTES)).first()[0] or 1
+        """The shards for the bytes of `docs`."""
+        return cls.for_bytes(docs.sparkSession, docs.agg(F.sum(_row_bytes())).first()[0] or 1, size)
+
+    @classmethod
+    def for_bytes(cls, spark: SparkSession, total: int, size: float) -> "Shards":
+        """One shard for every `size` of `total` bytes, or up to sixteen times as many to keep all cores busy."""
         count = max(math.ceil(total / size), min(spark.sparkContext.defaultParallelism, math.ceil(16 * total / size)))
         return cls(count, int(spark.conf.get(FAN_OUT_SETTING, str(DEFAULT_FAN_OUT))))
 
@@ -172,21 +181,36 @@ def _block(key: tuple, parcels: pa.Table) -> Block:
     return Block(key[0].as_py(), unpack(parcels).sort_by([("doc_id", "ascending"), ("text", "ascending")]))
 
 
+def _scattered(keyed: DataFrame, heavy: DataFrame) -> DataFrame:
+    """`keyed` with a key of its own for each row of a `heavy` key; if those are too many to list, for every row."""
+    listed = [row.key for row in heavy.take(MAX_HOT_KEYS + 1)]
+    chosen = F.col("key").isin(listed) if len(listed) <= MAX_HOT_KEYS else F.lit(True)
+    copies = each_copy(keyed.where(chosen).groupBy("doc", "key").count(), "key")
+    return keyed.where(~chosen).union(copies.select("doc", F.xxhash64(F.to_json("doc"), "copy")))
+
+
 class Blocks:
     """Documents with `doc_id`, `text` and any other columns, hashed into blocks of about equal size.
 
+    Rows that repeat both id and text so often that they outweigh a block are numbered, and spread like any others.
     `scale` multiplies the session's block size, for work that needs less or more memory for a byte than is usual.
     """
 
     def __init__(self, docs: DataFrame, scale: float = 1):
-        self.shards = Shards.for_texts(docs, block_bytes(docs.sparkSession) * scale)
+        size, key = block_bytes(docs.sparkSession) * scale, F.xxhash64("doc_id", "text").alias("key")
+        weights = docs.groupBy(key).agg(F.sum(_row_bytes()).alias("bytes"), F.count("*").alias("rows"))
+        is_heavy = (F.col("rows") > 1) & (F.col("bytes") > size)
+        total, any_heavy = weights.agg(F.sum("bytes"), F.bool_or(is_heavy)).first()
+        self.shards = Shards.for_bytes(docs.sparkSession, total or 1, size)
+        keyed = docs.select(F.struct("*").alias("doc"), key)
+        if any_heavy:
+            keyed = _scattered(keyed, weights.where(is_heavy))
 
         def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 yield from _parcels(pa.Table.from_struct_array(batch["doc"]), numbers(batch["block"]), 0).to_batches()
 
-        block = F.pmod(F.xxhash64("doc_id", "text"), F.lit(self.shards.count))
-        dealt = docs.select(F.struct("*").alias("doc"), block.alias("block")).mapInArrow(deal, PARCELS)
+        dealt = keyed.select("doc", F.pmod("key", F.lit(self.shards.count)).alias("block")).mapInArrow(deal, PARCELS)
         self._grouped = self.shards.grouped(dealt)
 
     def apply(self, work: Callable[[Block], pa.Table], schema: str) -> DataFrame:

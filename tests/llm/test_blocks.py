@@ -2,12 +2,13 @@ from collections import Counter
 
 import numpy as np
 import pyarrow as pa
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark import TaskContext
 
 from paymart.llm.blocks import Blocks
-from paymart.llm.corpus import texts_of
+from paymart.llm.corpus import DOCUMENTS, texts_of
 from paymart.llm.words import Words
 from tests.llm.corpora import document, documents_frame, odd_documents, prose, words_of
 from tests.support import physical_plan, tuples
@@ -67,3 +68,20 @@ def test_a_mass_of_copies_is_spread_over_the_blocks(cramped):
     blocks = Blocks(texts_of(documents_frame(cramped, [document(n, prose(0, 20)) for n in range(2000)])))
     sizes = np.array(tuples(blocks.apply(lambda block: pa.table({"n": [len(block.docs)]}), "n bigint")))
     assert len(sizes) == blocks.shards.count > 10 and sizes.max() < 1.5 * sizes.mean()
+
+
+@pytest.mark.parametrize("listed_keys", [1, 1000])
+def test_a_mass_of_repeated_rows_is_spread_over_the_blocks_and_none_is_lost(cramped, monkeypatch, listed_keys):
+    monkeypatch.setattr("paymart.llm.blocks.MAX_HOT_KEYS", listed_keys)
+    rows = [document(n, prose(n, 20)) for n in range(500)] + [document(None, None, None, None)] * 1500
+    rows += [document(7, prose(0, 20), source=f"s{n % 2}") for n in range(1001)]
+    blocks = Blocks(documents_frame(cramped, rows))
+    sizes = np.array(tuples(blocks.apply(lambda block: pa.table({"n": [len(block.docs)]}), "n bigint")))
+    assert len(sizes) == blocks.shards.count > 10 and sizes.max() < 1.5 * sizes.mean()
+    assert Counter(tuples(blocks.apply(lambda block: block.docs, DOCUMENTS))) == Counter(rows)
+
+
+def test_every_one_of_a_mass_of_repeated_rows_is_counted(cramped):
+    rows = [document(None, "one two")] * 700 + [document(1, "two three")]
+    counted = word_counts(documents_frame(cramped, rows), fail_first_attempts=True)
+    assert Counter(tuples(counted)) == {("one", 700): 700, ("two", 701): 701, ("three", 1): 1}
