@@ -11,7 +11,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from paymart.llm.copies import with_places
 from paymart.llm.template_compiler import compile_template
+from paymart.operators.skew import skew_join
+from paymart.sources.workspace import short_lived_shuffles, written
 
 CHATML_TEMPLATE = r"""
 {%- for message in messages -%}
@@ -31,6 +34,7 @@ _CHATML_TURN = re.compile(r"<\|im_start\|>([^\n]*)\n(.*?)<\|im_end\|>\n", re.DOT
 _PARTS = """conv_id bigint, first_turn bigint, is_whole boolean, text string,
     loss_spans array<struct<start: bigint, end: bigint>>"""
 _PARTS_PER_STEP = 256
+_TURN_ORDER = ("turn", "role", "text")
 
 
 @dataclass(frozen=True)
@@ -72,30 +76,51 @@ def chatml_turns(formatted: str) -> list[tuple[str, str]]:
     return [(unescape(role), unescape(text)) for role, text in _CHATML_TURN.findall(formatted)]
 
 
+def _spans_of_long_conversations(turns: DataFrame, most_turns: int) -> DataFrame:
+    """For each span that is not all of a small conversation: its `count` of turns, those before it, and the `total`."""
+    conversation = Window.partitionBy("span.conv_id")
+    before = F.sum("count").over(conversation.orderBy("span.number")) - F.col("count")
+    spans = turns.groupBy("span").count()
+    spans = spans.withColumns({"first_turn": before, "total": F.sum("count").over(conversation)})
+    with short_lived_shuffles(turns.sparkSession):
+        return written(spans.where((F.col("count") < F.col("total")) | (F.col("count") > most_turns)))
+
+
 def _parts(turns: DataFrame, part_turns: int) -> DataFrame:
-    """Conversations cut at every `part_turns`-th turn number, each part with its place in the whole."""
-    turns = turns.select(
-        F.col("conv_id").cast("bigint"),
-        F.coalesce(F.col("turn").cast("bigint"), F.lit(2**63 - 1)).alias("turn"),
-        *(F.coalesce(F.col(name).cast("string"), F.lit("")).alias(name) for name in ("role", "text")),
-    )
-    grouped = turns.groupBy(F.struct("conv_id", F.expr(f"turn div {part_turns:d}").alias("number")).alias("part"))
-    conversation = Window.partitionBy("part.conv_id")
-    places = grouped.count().select(
-        "part",
-        (F.sum("count").over(conversation.orderBy("part.number")) - F.col("count")).alias("first_turn"),
-        F.sum("count").over(conversation).alias("total"),
-    )
-    contents = grouped.agg(F.sort_array(F.collect_list(F.struct("turn", "role", "text"))).alias("turns"))
-    return contents.join(places, "part").select("part.conv_id", "first_turn", "total", "turns")
+    """Conversations cut into parts of a bounded number of turns, each with its place in the whole.
+
+    A part is a span of `part_turns` turn numbers, which around zero reaches to both sides. A span that is crowded
+    with ties is cut further, by the places of its turns.
+    """
+    turn = F.coalesce(F.col("turn").cast("bigint"), F.lit(2**63 - 1)).alias("turn")
+    said = (F.coalesce(F.col(name).cast("string"), F.lit("")).alias(name) for name in ("role", "text"))
+    span = F.struct("conv_id", F.expr(f"turn div {part_turns:d}").alias("number")).alias("span")
+    turns = turns.select(F.col("conv_id").cast("bigint"), turn, *said).select(span, *_TURN_ORDER)
+    long = _spans_of_long_conversations(turns, 2 * part_turns)
+    in_order = F.sort_array(F.collect_list(F.struct(*_TURN_ORDER))).alias("turns")
+
+    def by_span(rows: DataFrame) -> DataFrame:
+        parts = rows.groupBy("span").agg(in_order).join(long, "span", "left")
+        place = F.zeroifnull("first_turn").alias("first_turn"), F.coalesce("total", F.size("turns")).alias("total")
+        return parts.select("span.conv_id", *place, "turns")
+
+    crowded = long.where(F.col("count") > 2 * part_turns).drop("count")
+    if crowded.isEmpty():
+        return by_span(turns)
+    crowded = written(crowded)
+    tied = with_places(skew_join(turns, crowded, ["span"], "inner", "text"), "span", _TURN_ORDER)
+    first_turn = F.expr(f"first_turn + place - place % {part_turns:d}").alias("first_turn")
+    by_place = tied.groupBy("span.conv_id", first_turn, "total").agg(in_order)
+    return by_span(skew_join(turns, crowded, ["span"], "left_anti", "text")).unionByName(by_place)
 
 
 def format_conversations(turns: DataFrame, chat_format: ChatFormat = ChatFormat(), part_turns: int = 256) -> DataFrame:
     """Render conversations, given as rows of `conv_id`, `turn`, `role` and `text`, with a compiled template.
 
-    A conversation gives one row for every `part_turns` turn numbers. So most have one, which `is_whole`, and a huge one
-    is spread over many tasks. In the order of `first_turn`, the `text` of its rows adds up to the whole. `loss_spans`
-    are the code points of that row's text within generation markers, from 0 and end excluded.
+    A conversation gives one row for every `part_turns` turn numbers, and more where many turns share a number: no row
+    has over twice `part_turns` turns. So most have one, which `is_whole`, and a huge one is spread over many tasks.
+    In the order of `first_turn`, the `text` of its rows adds up to the whole. `loss_spans` are the code points of that
+    row's text within generation markers, from 0 and end excluded.
 
     A null text or role is empty, and a long text is rendered whole. Turns without a number come last; turns with the
     same one are all rendered, in order of role and text. Rows without `conv_id` form one conversation. Other columns

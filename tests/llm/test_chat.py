@@ -13,8 +13,9 @@ from paymart.llm.corpus import CONVERSATIONS, read_conversations
 from paymart.llm.template_compiler import compile_template, fold
 from paymart.llm.template_syntax import Constant, Name, Output, TemplateError, parse
 from paymart.session import small_frame
+from paymart.sources.workspace import written
 from tests.llm.corpora import with_clashing_columns
-from tests.support import table_rows, tuples
+from tests.support import session_settings, table_rows, tuples
 
 LOOP = "{% for m in messages %}{% endfor %}"
 MESSAGES = [
@@ -65,6 +66,22 @@ def test_parts_add_up_to_the_whole_conversation(spark):
     assert whole.text == "".join(part.text for part in parts)
 
 
+@pytest.mark.parametrize("session", ["spark", "harsh"])
+def test_masses_of_tied_turns_are_cut_into_bounded_parts_in_order(request, session):
+    spark = request.getfixturevalue(session)
+    # Made-up turns: without a conversation, without a number, and one row many times between ordinary ones.
+    rows = [(None, n % 3, ("user", "assistant")[n % 2], f"stray {n}") for n in range(200)]
+    rows += [(1, None, "assistant", f"unnumbered {n % 70}") for n in range(150)]
+    rows += [(2, n, "user", f"turn {n}") for n in range(-10, 30)] + [(2, 9, "assistant", "again")] * 101
+    rows += [(3, 0, "user", "short")]
+    with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        formatted = written(format_conversations(small_frame(spark, rows, CONVERSATIONS), part_turns=4))
+    assert max(part.text.count("<|im_start|>") for part in formatted.collect()) <= 8
+    expected = expected_digests([dict(zip(("conv_id", "turn", "role", "text"), row, strict=True)) for row in rows])
+    digests = tuples(plans.chat_digests(formatted))
+    assert {row[:5] for row in digests} == expected and len(digests) == 4
+
+
 @pytest.mark.parametrize(
     ("expression", "text"),
     [
