@@ -7,12 +7,14 @@ A token folder holds three Parquet tables:
 - ``shards``: for each file of frames, the number of ids in all earlier ones. It is written last.
 """
 
+from bisect import bisect_right
 from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paymart.llm.arrays import bounds_of, list_parts, numbers, portions
@@ -24,9 +26,14 @@ from paymart.session import small_frame
 from paymart.sources.workspace import scratch_tables, short_lived_shuffles
 
 _FRAMES = "shard int, start long, doc_ids array<long>, lengths array<long>, checkpoints array<long>, bits binary"
+_TOKENISED = "doc_id bigint, ids binary"
 _DOCUMENTS = "doc_id bigint, start bigint, n_tokens bigint, ids binary"
 
 
+def _id_type(id_limit: int) -> np.dtype:
+    return np.min_scalar_type(id_limit - 1)
+
+
 def _packed(ids: np.ndarray, bounds: np.ndarray, dtype: np.dtype) -> pa.BinaryArray:
     """Lists of ids as one binary value each."""
     buffers = [None, pa.py_buffer((bounds * dtype.itemsize).astype(np.int32)), pa.py_buffer(ids.astype(dtype))]
@@ -40,13 +47,10 @@ def _runs(batches: Iterator[pa.RecordBatch], dtype: np.dtype, size: int) -> Iter
             yield batch[rows], np.frombuffer(b"".join(batch["ids"][rows].to_pylist()), dtype)
 
 
-def _tokenised(docs: DataFrame, tokenizer: TokenizerFile, end_id: int, dtype: np.dtype) -> DataFrame:
-    def with_end(rows: pa.Table, lists: pa.ListArray) -> pa.Table:
-        ids, bounds = list_parts(lists)
-        ended = _packed(np.insert(ids, bounds[1:], end_id), bounds + np.arange(len(bounds)), dtype)
-        return pa.table({"doc_id": rows["doc_id"], "ids": ended})
-
-    return encode_distinct_words(texts_of(docs), explode_words, tokenizer.encode, with_end, "doc_id bigint, ids binary")
+def _with_end(rows: pa.Table | pa.RecordBatch, lists: pa.ListArray, end_id: int, dtype: np.dtype) -> pa.Table:
+    ids, bounds = list_parts(lists)
+    ended = _packed(np.insert(ids, bounds[1:], end_id), bounds + np.arange(len(bounds)), dtype)
+    return pa.table({"doc_id": rows["doc_id"], "ids": ended})
 
 
 def _id_counts(tokenised: DataFrame, dtype: np.dtype, id_limit: int) -> np.ndarray:
@@ -86,6 +90,28 @@ def _frames(tokenised: DataFrame, code: HuffmanCode, dtype: np.dtype, frame_ids:
     return ordered.withColumn("shard", F.spark_partition_id()).mapInArrow(encode, _FRAMES)
 
 
+def _frame_size() -> Column:
+    return F.aggregate("lengths", F.lit(0).cast("bigint"), lambda total, length: total + length)
+
+
+def _stored_frames(spark: SparkSession, folder: str) -> DataFrame:
+    return spark.read.schema(_FRAMES).parquet(f"{folder}/frames")
+
+
+def _write(tokenised: DataFrame, folder: str, id_limit: int, max_bits: int, block_ids: int, frame_ids: int) -> None:
+    spark, dtype = tokenised.sparkSession, _id_type(id_limit)
+    with scratch_tables(spark) as written, short_lived_shuffles(spark):
+        tokenised = written(tokenised)
+        code = HuffmanCode(limited_code_lengths(_id_counts(tokenised, dtype, id_limit), max_bits), block_ids)
+        header = small_frame(spark, [(code.lengths.tobytes(), block_ids)], "lengths binary, block_ids int")
+        header.write.parquet(f"{folder}/code")
+        frames = _frames(tokenised, code, dtype, frame_ids).write.option("parquet.enable.dictionary", "false")
+        frames.parquet(f"{folder}/frames", compression="none")
+    shards = sorted(_stored_frames(spark, folder).groupBy("shard").agg(F.sum(_frame_size())).collect())
+    starts = zip([shard for shard, _ in shards], bounds_of([ids for _, ids in shards])[:-1].tolist(), strict=True)
+    small_frame(spark, starts, "shard int, start bigint").coalesce(1).write.parquet(f"{folder}/shards")
+
+
 def write_token_files(
     docs: DataFrame,
     folder: str,
@@ -99,28 +125,53 @@ def write_token_files(
 
     The code is the best one of at most `max_bits` bits an id for the counts of the whole corpus. A block of `block_ids`
     ids can be decoded on its own, and a frame holds whole documents with about `frame_ids` ids. The tokenizer must be
-    one that drops white space, because each distinct word is encoded only once.
+    one that drops white space, because each distinct word is encoded only once. For any other, see `write_token_ids`.
 
     A null or empty text is the end id alone, and a long one is written whole. Every row is written, also a repeated
     one. Rows with one id are ordered by a hash of their ids, and rows without an id come last. Other columns are
     ignored. An empty table gives a folder that reads back empty.
     """
-    spark, tokenizer = docs.sparkSession, TokenizerFile.read(tokenizer_path)
+    tokenizer = TokenizerFile.read(tokenizer_path)
     if not tokenizer.drops_white_space():
         raise ValueError(f"{tokenizer_path} encodes white space, so its words cannot be encoded one by one")
     id_limit = max(tokenizer.id_limit(), end_id + 1)
-    dtype = np.min_scalar_type(id_limit - 1)
-    with scratch_tables(spark) as written, short_lived_shuffles(spark):
-        tokenised = written(_tokenised(docs, tokenizer, end_id, dtype))
-        code = HuffmanCode(limited_code_lengths(_id_counts(tokenised, dtype, id_limit), max_bits), block_ids)
-        header = small_frame(spark, [(code.lengths.tobytes(), block_ids)], "lengths binary, block_ids int")
-        header.write.parquet(f"{folder}/code")
-        frames = _frames(tokenised, code, dtype, frame_ids).write.option("parquet.enable.dictionary", "false")
-        frames.parquet(f"{folder}/frames", compression="none")
-    size = F.aggregate("lengths", F.lit(0).cast("bigint"), lambda total, length: total + length)
-    shards = sorted(spark.read.schema(_FRAMES).parquet(f"{folder}/frames").groupBy("shard").agg(F.sum(size)).collect())
-    starts = zip([shard for shard, _ in shards], bounds_of([ids for _, ids in shards])[:-1].tolist(), strict=True)
-    small_frame(spark, starts, "shard int, start bigint").coalesce(1).write.parquet(f"{folder}/shards")
+    with_end = partial(_with_end, end_id=end_id, dtype=_id_type(id_limit))
+    tokenised = encode_distinct_words(texts_of(docs), explode_words, tokenizer.encode, with_end, _TOKENISED)
+    _write(tokenised, folder, id_limit, max_bits, block_ids, frame_ids)
+
+
+def write_token_ids(
+    encoded: DataFrame,
+    folder: str,
+    vocabulary_size: int,
+    end_id: int,
+    max_bits: int = 18,
+    block_ids: int = 256,
+    frame_ids: int = 1 << 19,
+) -> None:
+    """Like `write_token_files`, for rows of `doc_id` and `token_ids` that are encoded already, as by `bpe.encode`.
+
+    A null or empty list is the end id alone. An id that is null or not in the vocabulary fails the job before
+    anything is written to `folder`.
+    """
+    id_limit = max(vocabulary_size, end_id + 1)
+
+    def ended(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            ids = numbers(batch["token_ids"].flatten().fill_null(-1))
+            if ((ids < 0) | (ids >= vocabulary_size)).any():
+                raise ValueError(f"a token id is null or outside the vocabulary of {vocabulary_size}")
+            yield from _with_end(batch, batch["token_ids"], end_id, _id_type(id_limit)).to_batches()
+
+    lists = encoded.select(F.col("doc_id").cast("bigint"), F.col("token_ids").cast("array<int>"))
+    _write(lists.mapInArrow(ended, _TOKENISED), folder, id_limit, max_bits, block_ids, frame_ids)
+
+
+def _header(spark: SparkSession, folder: str) -> tuple[HuffmanCode, dict[int, int]]:
+    """A folder's code, and in ascending order each shard with the number of ids before it."""
+    stored = spark.read.parquet(f"{folder}/code").first()
+    code = HuffmanCode(np.frombuffer(stored.lengths, np.uint8), stored.block_ids)
+    return code, dict(sorted(spark.read.parquet(f"{folder}/shards").collect()))
 
 
 def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
@@ -129,9 +180,7 @@ def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
     `start` is the number of ids before the document and `n_tokens` its own. `ids` holds them as little-endian
     unsigned 32-bit integers, ready for `numpy.frombuffer`.
     """
-    header = spark.read.parquet(f"{folder}/code").first()
-    code = HuffmanCode(np.frombuffer(header.lengths, np.uint8), header.block_ids)
-    shard_starts = dict(spark.read.parquet(f"{folder}/shards").collect())
+    code, shard_starts = _header(spark, folder)
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for frame in (frame for batch in batches for frame in batch.to_struct_array()):
@@ -146,4 +195,33 @@ def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
                 }
             )
 
-    return spark.read.schema(_FRAMES).parquet(f"{folder}/frames").mapInArrow(decode, _DOCUMENTS)
+    return _stored_frames(spark, folder).mapInArrow(decode, _DOCUMENTS)
+
+
+def read_token_range(spark: SparkSession, folder: str, first: int, end: int) -> DataFrame:
+    """The ids of a token folder from place `first` up to `end`, as a training run needs them to resume anywhere.
+
+    Each frame in the range gives a row of `start` and `ids`, the latter as in `read_token_files`. Only the blocks in
+    the range are decoded, from their checkpoints. Places that the folder does not have give nothing.
+    """
+    code, shard_starts = _header(spark, folder)
+    first, schema = max(first, 0), "start bigint, ids binary"
+    if first >= end or not shard_starts:
+        return small_frame(spark, [], schema)
+
+    def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for frame in (frame for batch in batches for frame in batch.to_struct_array()):
+            start = shard_starts[frame["shard"].as_py()] + frame["start"].as_py()
+            low, high = max(first - start, 0), min(end - start, int(numbers(frame["lengths"].values).sum()))
+            block, skipped = divmod(low, code.block_ids)
+            checkpoints = numbers(frame["checkpoints"].values)[block : (high - 1) // code.block_ids + 1]
+            ids = code.decode(frame["bits"].as_py(), checkpoints, skipped + high - low)[skipped:]
+            yield pa.record_batch({"start": [start + low], "ids": [ids.astype("<u4").tobytes()]})
+
+    shards, starts = zip(*shard_starts.items(), strict=True)
+    lowest, highest = (shards[bisect_right(starts, place) - 1] for place in (first, end - 1))
+    shard, start = F.col("shard"), F.col("start")
+    ends_after = (shard > lowest) | (start + _frame_size() > first - shard_starts[lowest])
+    starts_before = (shard < highest) | (start < end - shard_starts[highest])
+    frames = _stored_frames(spark, folder).where(shard.between(lowest, highest) & ends_after & starts_before)
+    return frames.mapInArrow(decode, schema)

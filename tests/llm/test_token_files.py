@@ -6,14 +6,18 @@ import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.errors import PythonException
 from tokenizers import Tokenizer
 
 from paymart.llm import plans
 from paymart.llm.huffman import HuffmanCode, limited_code_lengths
-from paymart.llm.token_files import read_token_files, write_token_files
+from paymart.llm.token_files import read_token_files, read_token_range, write_token_files, write_token_ids
 from paymart.llm.vocabularies import TokenizerFile, vocabulary_path
+from paymart.session import small_frame
 from tests.llm.corpora import document, documents_frame, prose, with_clashing_columns
-from tests.support import tuples
+from tests.support import session_settings, tuples
+
+ENCODED = "doc_id bigint, token_ids array<int>"
 
 
 def test_files_hold_the_ids_of_the_tokenizer_in_order_of_id(corpus):
@@ -85,3 +89,33 @@ def test_small_frames_and_clashing_columns(spark, tmp_path):
 def test_a_tokenizer_that_encodes_white_space_is_refused(spark, tmp_path):
     with pytest.raises(ValueError, match="white space"):
         write_token_files(documents_frame(spark, []), str(tmp_path), vocabulary_path("byte_bpe_50k.json"), 0)
+
+
+def test_given_ids_read_back_by_document_and_by_range(spark, tmp_path):
+    rows = [(n, [n * place % 300 for place in range(3 * n)]) for n in range(30)] + [(30, None), (None, [299])]
+    encoded, folder = small_frame(spark, rows[::-1], ENCODED).selectExpr("*", "'clash' AS ids"), str(tmp_path / "ids")
+    with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        write_token_ids(encoded, folder, vocabulary_size=300, end_id=300, block_ids=7, frame_ids=50)
+    expected = {doc_id: [*(ids or []), 300] for doc_id, ids in rows}
+    documents = read_token_files(spark, folder).collect()
+    assert {row.doc_id: np.frombuffer(row.ids, "<u4").tolist() for row in documents} == expected
+
+    stream = list(enumerate(token for ids in expected.values() for token in ids))
+    frame_starts = sorted(row.start for row in read_token_range(spark, folder, 0, len(stream)).collect())
+    for first, end in [(-5, 10_000), (0, 1), (13, 14), (40, 900), frame_starts[3:8:4], (9, 9), (len(stream), 10_000)]:
+        pieces = sorted(tuples(read_token_range(spark, folder, first, end)))
+        read = [each for start, ids in pieces for each in enumerate(np.frombuffer(ids, "<u4").tolist(), start)]
+        assert read == stream[max(first, 0) : end] and all(ids for _, ids in pieces)
+
+
+def test_no_ids_read_back_empty(spark, tmp_path):
+    folder = str(tmp_path / "ids")
+    write_token_ids(small_frame(spark, [], ENCODED), folder, vocabulary_size=10, end_id=0)
+    assert read_token_files(spark, folder).isEmpty() and read_token_range(spark, folder, 0, 10).isEmpty()
+
+
+@pytest.mark.parametrize("token", [None, -1, 256])
+def test_an_id_outside_the_vocabulary_is_refused(spark, tmp_path, token):
+    with pytest.raises(PythonException, match="outside the vocabulary"):
+        write_token_ids(small_frame(spark, [(1, [3, token])], ENCODED), str(tmp_path / "ids"), 256, end_id=0)
+    assert not (tmp_path / "ids").exists()
