@@ -9,10 +9,11 @@ from paymart.llm import jaccard, plans
 from paymart.llm.components import connected_components
 from paymart.llm.jaccard import jaccard_classes, one_of_each_class
 from paymart.llm.set_index import probe_lists
+from paymart.llm.statements import NEAR_DUPLICATE_CLASSES_SQL
 from paymart.session import small_frame
 from paymart.sources.workspace import scratch_tables
 from tests.llm.corpora import document, documents_frame, prose, with_clashing_columns, words_of
-from tests.support import bag, tuples
+from tests.support import assert_matches_sql, bag, tuples
 
 
 def all_pairs_classes(rows: list[tuple], width: int = 5, percent: int = 80) -> Counter:
@@ -47,7 +48,9 @@ def mutated_families(seed: int) -> list[tuple]:
 
 def test_classes_and_links_are_those_of_all_pairs(corpus):
     spark, folder, docs = corpus
-    assert bag(plans.near_duplicate_classes(spark, folder)) == all_pairs_classes([tuple(doc.values()) for doc in docs])
+    classes = plans.near_duplicate_classes(spark, folder).toArrow()
+    assert bag(classes) == all_pairs_classes([tuple(doc.values()) for doc in docs])
+    assert_matches_sql(classes, folder, NEAR_DUPLICATE_CLASSES_SQL)
 
 
 @pytest.mark.parametrize(("width", "percent"), [(5, 80), (2, 55)])

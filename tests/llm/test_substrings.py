@@ -6,9 +6,10 @@ from collections import Counter
 import pytest
 
 from paymart.llm import plans
+from paymart.llm.statements import REPEATED_PASSAGES_SQL
 from paymart.llm.substrings import remove_repeats
 from tests.llm.corpora import document, documents_frame, with_clashing_columns, words_of
-from tests.support import bag, tuples
+from tests.support import assert_matches_sql, bag, tuples
 
 
 def kept_by_all_windows(rows: list[tuple], length: int) -> list[tuple]:
@@ -27,7 +28,9 @@ def kept_by_all_windows(rows: list[tuple], length: int) -> list[tuple]:
 
 def test_removed_words_are_those_of_comparing_all_windows(corpus):
     spark, folder, docs = corpus
-    assert bag(plans.repeated_passages(spark, folder)) == Counter(
+    digests = plans.repeated_passages(spark, folder).toArrow()
+    assert_matches_sql(digests, folder, REPEATED_PASSAGES_SQL)
+    assert bag(digests) == Counter(
         (doc_id, count, count - len(kept), hashlib.sha256(" ".join(kept).encode()).hexdigest())
         for doc_id, count, kept in kept_by_all_windows([tuple(doc.values()) for doc in docs], 50)
     )
