@@ -1,12 +1,14 @@
 """Scoring texts with a probabilistic suffix tree over words (Ron, Singer and Tishby, "The Power of Amnesia", 1996).
 
-The contexts are few and go to every task. The counts of the symbols that follow them grow with the corpus: they are a
-sharded table, to which the texts are joined.
+The contexts and the counts of the symbols that follow them grow with the corpus. They are a sharded table, which is
+pruned where it lies and to which the texts are joined. Only the *trunk* goes to every task: the few contexts that occur
+too often for one shard. Where it ends and the *branches* begin decides how the work is spread, and changes no score.
 """
 
 import math
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass, replace
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -16,17 +18,53 @@ from pyspark.sql import functions as F
 
 from paymart.llm.arrays import find, list_sums, numbers
 from paymart.llm.blocks import PARCELS, Block, Blocks, Shards, Survey, block_bytes, pack, unpack
+from paymart.llm.branches import Histories, branch_shares, grown_branches, in_branch, pruned_branches, rare_pairs
 from paymart.llm.context_tree import ROOT, ContextTree, Symbols, longer_key
 from paymart.llm.corpus import texts_of
 from paymart.llm.words import Words, scrambled, text_slices
-from paymart.sources.workspace import short_lived_shuffles, written
+from paymart.operators.frames import stack
+from paymart.sources.workspace import Materializer, scratch_tables, short_lived_shuffles, written
 
 # What the baseline adds to every count.
 BASE_SMOOTHING = 0.1
 
+# A context that occurs once cannot be judged by its other occurrences.
+MIN_COUNT = 2
+
 _SCORES = "doc_id bigint, n_tokens bigint, n_known bigint, train_tokens bigint, base_score double, score double"
 _SENDERS_PER_TASK = 32
 
+# A context is in the trunk if its occurrences, at so many bytes each, would fill a block.
+_OCCURRENCE_BYTES = 32
+
+# Histories take several times the room of their text, so those of a large corpus are shuffled in successive waves.
+_TRAINING_WAVES = 2
+_PRUNING_WAVES = 4
+_SCORING_WAVES = 5
+
+
+def _waves(docs: DataFrame, shards: Shards, most: int) -> int:
+    """Up to `most` waves, as long as each has a block for every core."""
+    return max(1, min(most, shards.count // docs.sparkSession.sparkContext.defaultParallelism))
+
+
+def _parcel(shard: int, rows: pa.Table) -> pa.Table:
+    number = pa.array([shard], pa.int32())
+    return pa.table({"target": number, "sender": number, "parcel": [pack(rows)]})
+
+
+def _each_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, pa.Table]]:
+    for batch in batches:
+        for row, shard in enumerate(batch["target"].to_pylist()):
+            yield shard, unpack(batch[row : row + 1])
+
+
+def _padded(rows: pa.Table, prefix: str, max_depth: int) -> pa.Table:
+    """Rows about the trunk, with zeros in the column that rows about branches have for each depth."""
+    for depth in range(1, max_depth + 1):
+        rows = rows.append_column(f"{prefix}{depth}", pa.array(np.zeros(len(rows), np.uint64)))
+    return rows
+
 
 def _distinct_pairs(symbols: np.ndarray, contexts: np.ndarray, tree: ContextTree) -> tuple[pa.Table, np.ndarray]:
     """The distinct pairs of a symbol and a context, and the place of each given pair among them."""
@@ -66,10 +104,14 @@ def _suffix_counts(pairs: pa.Table, stored: pa.Table | None, tree: ContextTree)
 
 @dataclass(frozen=True)
 class SuffixModel:
-    """A tree of candidate contexts, the longest retained suffix of each, and the table of next-symbol counts."""
+    """The trunk, the longest retained suffix of each of its contexts, and the discount for each depth of the tree.
+
+    `counts` has the next-symbol counts of the trunk and the retained branches, as one parcel of each for a shard.
+    """
 
     tree: ContextTree
     retained: np.ndarray
+    discounts: np.ndarray
     shards: Shards
     counts: DataFrame
 
@@ -83,21 +125,48 @@ class SuffixModel:
         repeated or has no id. Other columns are ignored, and an empty table gives an empty one. A model that had
         nothing to learn from knows only the unknown symbol, and scores every text 0.
         """
-        tree, retained = self.tree, self.retained
+        texts = texts_of(docs)
+        waves = _waves(texts, Shards.for_texts(texts, block_bytes(docs.sparkSession)), _SCORING_WAVES)
+        if waves == 1:
+            return self._scores(texts)
+        # Not the hash that deals texts into blocks, or a wave could fill only some of its blocks.
+        wave = F.pmod(F.hash("doc_id", "text"), F.lit(waves))
+        with short_lived_shuffles(docs.sparkSession):
+            return stack([written(self._scores(texts.where(wave == number))) for number in range(waves)])
+
+    def _scores(self, texts: DataFrame) -> DataFrame:
+        tree, retained, discounts, max_depth = self.tree, self.retained, self.discounts, len(self.discounts) - 1
         total, distinct = int(tree.totals[ROOT]), int(tree.followers[ROOT])
 
         def survey(block_docs: pa.Table) -> Survey:
             symbols = Symbols.of(block_docs["text"])
-            pairs, places = _distinct_pairs(symbols.values, retained[tree.states(symbols)], tree)
-            return Survey(pairs, _shard_keys(pairs, tree), (places, symbols.bounds))
-
-        def answer(pairs: pa.Table, stored: pa.Table | None) -> pa.Table:
-            return pa.table({str(depth): counts for depth, counts in enumerate(_suffix_counts(pairs, stored, tree))})
+            histories = Histories(symbols, tree, max_depth)
+            pairs, places = _distinct_pairs(symbols.values, retained[histories.states], tree)
+            # A branch can be retained only if the context that it starts from is.
+            has_branches = (retained == np.arange(len(tree))) & (tree.depths < max_depth)
+            beyond = np.flatnonzero(has_branches[histories.states])
+            longer, homes, longer_places = histories.distinct(beyond)
+            questions = pa.concat_tables([_padded(pairs, "word", max_depth), longer])
+            questions = questions.append_column("of_trunk", pa.array(np.arange(len(questions)) < len(pairs)))
+            notes = (numbers(pairs["context"]), places, beyond, len(pairs) + longer_places, symbols.bounds)
+            return Survey(questions, np.append(_shard_keys(pairs, tree), homes), notes)
+
+        def answer(questions: pa.Table, stored: pa.Table | None) -> pa.Table:
+            of_trunk, counts = numbers(questions["of_trunk"]), np.zeros((tree.depth + 1, len(questions)), np.int64)
+            own, left = np.zeros(len(questions)), np.ones(len(questions))
+            if stored is not None:
+                pairs = questions.select(["symbol", "context"]).filter(of_trunk)
+                counts[:, of_trunk] = _suffix_counts(pairs, stored.filter(~in_branch(stored)), tree)
+                own[~of_trunk], left[~of_trunk] = branch_shares(questions.filter(~of_trunk), stored, tree, discounts)
+            return pa.table({"own": own, "left": left} | {str(depth): each for depth, each in enumerate(counts)})
 
         def add_up(block: Block, surveyed: Survey, answers: pa.Table) -> pa.Table:
-            (places, bounds), counts = surveyed.notes, [numbers(column) for column in answers.columns]
+            contexts, places, beyond, longer_places, bounds = surveyed.notes
+            own, left, *counts = map(numbers, answers.columns)
+            counts = [each[: len(contexts)] for each in counts]
             base = (counts[0] + BASE_SMOOTHING) / (total + BASE_SMOOTHING * (distinct + 1))
-            chances = tree.probabilities(numbers(surveyed.questions["context"]), counts)
+            chances = tree.probabilities(contexts, counts)[places]
+            chances[beyond] = own[longer_places] + left[longer_places] * chances[beyond]
             return pa.table(
                 {
                     "doc_id": block.docs["doc_id"],
@@ -105,11 +174,11 @@ class SuffixModel:
                     "n_known": list_sums((counts[0] > 0)[places], bounds),
                     "train_tokens": np.full(len(block.docs), total),
                     "base_score": list_sums(np.log10(base)[places], bounds, np.float64),
-                    "score": list_sums(np.log10(chances)[places], bounds, np.float64),
+                    "score": list_sums(np.log10(chances), bounds, np.float64),
                 }
             )
 
-        return Blocks(texts_of(docs)).look_up(survey, answer, add_up, _SCORES, (self.shards, self.counts))
+        return Blocks(texts).look_up(survey, answer, add_up, _SCORES, (self.shards, self.counts))
 
 
 class _Corpus:
@@ -170,14 +239,35 @@ def _grown(corpus: _Corpus, tree: ContextTree, min_count: int) -> ContextTree:
     return tree.grown(keys.view(np.uint64), parents, totals)
 
 
-def _follower_counts(corpus: _Corpus, tree: ContextTree) -> DataFrame:
-    """How often each symbol follows each context, as one parcel for each shard."""
+def _branches(corpus: _Corpus, tree: ContextTree, max_depth: int, min_count: int, write: Materializer) -> DataFrame:
+    """Every symbol's count after its longest context that occurs `min_count` times, as one parcel for each shard."""
+    shards, waves = corpus.shards, _waves(corpus.texts, corpus.shards, _TRAINING_WAVES)
+
+    def counted(wave: int, symbols: Symbols) -> tuple[pa.Table, np.ndarray]:
+        histories = Histories(symbols, tree, max_depth)
+        chosen = np.flatnonzero(shards.of(histories.homes) * waves // shards.count == wave)
+        rows, homes, places = histories.distinct(chosen)
+        return rows.append_column("count", pa.array(np.bincount(places).astype(np.int32))), homes
+
+    def grow(shard: int, histories: pa.Table) -> pa.Table:
+        return _parcel(shard, grown_branches(histories, tree, min_count))
+
+    return stack([write(shards.apply(corpus.sent(partial(counted, wave)), grow, PARCELS)) for wave in range(waves)])
 
-    def after_states(symbols: Symbols) -> tuple[pa.Table, np.ndarray]:
-        pairs = _summed_pairs(symbols.values, tree.states(symbols), None, tree)
-        return pairs, _shard_keys(pairs, tree)
 
-    def after_all_suffixes(shard: int, rows: pa.Table) -> pa.Table:
+def _follower_counts(shards: Shards, branches: DataFrame, tree: ContextTree, max_depth: int, waves: int) -> DataFrame:
+    """How often each symbol follows each context of the trunk, as one parcel for each shard.
+
+    Further parcels have a `wave`, and take back to the branches of that wave the counts of the pairs that they have.
+    """
+
+    def after_states(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for shard, rows in _each_shard(batches):
+            pairs = _summed_pairs(*(numbers(rows[name]) for name in ("symbol", "context", "count")), tree)
+            pairs = pairs.append_column("place", pa.array(np.arange(len(pairs), dtype=np.int32)))
+            yield from shards.send(pairs, shards.of(_shard_keys(pairs, tree)), shard).to_batches()
+
+    def after_all_suffixes(rows: pa.Table) -> pa.Table:
         rows = _summed_pairs(*(numbers(rows[name]) for name in ("symbol", "context", "count")), tree)
         symbols, contexts, counts = map(numbers, rows.columns)
         # A frequent symbol lies in many shards, and the tree itself has its count after the root.
@@ -185,10 +275,20 @@ def _follower_counts(corpus: _Corpus, tree: ContextTree) -> DataFrame:
         levels += [np.flatnonzero(tree.depths[contexts] >= depth) for depth in range(1, tree.depth + 1)]
         suffixes = np.concatenate([tree.suffixes[depth][contexts[level]] for depth, level in enumerate(levels)])
         places = np.concatenate(levels)
-        stored = _summed_pairs(symbols[places], suffixes, counts[places], tree)
-        return pa.table({"target": [shard], "sender": [shard], "parcel": [pack(stored)]})
+        return _summed_pairs(symbols[places], suffixes, counts[places], tree)
 
-    return corpus.shards.apply(corpus.sent(after_states), after_all_suffixes, PARCELS)
+    def store_and_reply(shard: int, rows: pa.Table) -> pa.Table:
+        stored = after_all_suffixes(rows)
+        counts = {str(depth): each for depth, each in enumerate(_suffix_counts(rows, stored, tree))}
+        answers, senders = pa.table(counts | {"place": rows["place"]}), numbers(rows["sender"])
+        parcels = [_parcel(shard, _padded(stored, "key", max_depth)).append_column("wave", pa.nulls(1, pa.int64()))]
+        for wave in range(waves):
+            chosen = senders * waves // shards.count == wave
+            replies = shards.send(answers.filter(chosen), senders[chosen], shard)
+            parcels.append(replies.append_column("wave", pa.array(np.full(len(replies), wave))))
+        return pa.concat_tables(parcels)
+
+    return shards.apply(branches.mapInArrow(after_states, PARCELS), store_and_reply, f"{PARCELS}, wave int")
 
 
 def _context_sums(counts: DataFrame, size: int, terms: Callable[[pa.Table], list], width: int) -> np.ndarray:
@@ -197,20 +297,36 @@ def _context_sums(counts: DataFrame, size: int, terms: Callable[[pa.Table], list
 
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums = np.zeros((width, size))
-        for stored in (unpack(batch[row : row + 1]) for batch in batches for row in range(len(batch))):
+        for _, stored in _each_shard(batches):
             sums += [np.bincount(numbers(stored["context"]), term, size) for term in terms(stored)]
         contexts = np.flatnonzero(sums.any(axis=0))
         yield pa.record_batch([contexts, *sums[:, contexts]], ["context", *names])
 
-    partial = counts.mapInArrow(add_up, ", ".join(["context bigint", *(f"{name} double" for name in names)]))
-    contexts, *totals = map(numbers, partial.groupBy("context").sum(*names).toArrow().columns)
+    by_task = counts.mapInArrow(add_up, ", ".join(["context bigint", *(f"{name} double" for name in names)]))
+    contexts, *totals = map(numbers, by_task.groupBy("context").sum(*names).toArrow().columns)
     sums = np.zeros((width, size))
     sums[:, contexts] = totals
     return sums
 
 
-def _smoothed(tree: ContextTree, counts: DataFrame) -> ContextTree:
-    """The tree with its followers, and with discounts estimated from the pairs that occur once and twice."""
+def _branch_sums(branches: DataFrame, max_depth: int) -> tuple[int, np.ndarray]:
+    """The number of all symbols, and for each depth how many pairs of the branches occur once and twice."""
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for _, rows in _each_shard(batches):
+            rare = [count for level in rare_pairs(rows) for count in level]
+            yield pa.record_batch({"sums": [[int(numbers(rows["count"]).sum()), *rare]]})
+
+    sums = [F.zeroifnull(F.sum(F.col("sums")[place])) for place in range(1 + 2 * max_depth)]
+    total, *rare = branches.mapInArrow(add_up, "sums array<bigint>").agg(*sums).first()
+    return total, np.reshape([0, 0, *rare], (-1, 2))
+
+
+def _smoothed(tree: ContextTree, counts: DataFrame, rare: np.ndarray) -> tuple[ContextTree, np.ndarray]:
+    """The trunk with its followers, and discounts estimated from the pairs that occur once and twice.
+
+    `rare` has the numbers of such pairs in the branches.
+    """
 
     def kinds(stored: pa.Table) -> list[np.ndarray]:
         return [numbers(stored["count"]) > 0, numbers(stored["count"]) == 1, numbers(stored["count"]) == 2]
@@ -219,8 +335,9 @@ def _smoothed(tree: ContextTree, counts: DataFrame) -> ContextTree:
     frequent = tree.totals[tree.depths == 1]
     for sums, holds in ((followers, frequent > 0), (once, frequent == 1), (twice, frequent == 2)):
         sums[ROOT] += holds.sum()
-    once, twice = np.bincount(tree.depths, once) + 1, np.bincount(tree.depths, twice) + 1
-    return replace(tree, followers=followers, discounts=once / (once + 2 * twice))
+    once, twice = rare.T + [np.bincount(tree.depths, sums, len(rare)) + 1 for sums in (once, twice)]
+    discounts = once / (once + 2 * twice)
+    return replace(tree, followers=followers, discounts=discounts[: tree.depth + 1]), discounts
 
 
 def _divergences(tree: ContextTree, counts: DataFrame) -> np.ndarray:
@@ -237,22 +354,48 @@ def _divergences(tree: ContextTree, counts: DataFrame) -> np.ndarray:
     return _context_sums(counts, len(tree), gains, 1)[0]
 
 
+def _pruned(
+    shards: Shards, branches: DataFrame, replies: DataFrame, tree: ContextTree, discounts: np.ndarray, least: float
+) -> DataFrame:
+    """The branches cut back to the contexts that diverge by `least` nats, and their suffixes."""
+
+    def prune(key, parcels, received):
+        rows, answers = unpack(parcels), unpack(received)
+        pairs, places = _distinct_pairs(numbers(rows["symbol"]), numbers(rows["context"]), tree)
+        answered, chances = numbers(answers["place"]), np.empty(len(pairs))
+        counts = [numbers(answers[str(depth)]) for depth in range(tree.depth + 1)]
+        chances[answered] = tree.probabilities(numbers(pairs["context"])[answered], counts, left_out=1)
+        return _parcel(key[0].as_py(), pruned_branches(rows, chances[places], tree, discounts, least))
+
+    return shards.grouped(branches).cogroup(shards.deliver(replies)).applyInArrow(prune, PARCELS)
+
+
 def train_suffix_model(
-    docs: DataFrame, max_depth: int = 3, min_share: float = 1e-5, min_divergence: float = 2.0
+    docs: DataFrame, max_depth: int = 3, min_share: float = 0.0, min_divergence: float = 2.0
 ) -> SuffixModel:
     """Learn from the `text` of every row of `docs`; a null one is empty, and a repeated one counts each time.
 
-    A context of up to `max_depth` words is a candidate if it occurs at least twice and precedes `min_share` of all
-    tokens, so there are at most ``max_depth / min_share``. It is retained if it diverges from its parent by a total of
-    `min_divergence` nats, or is the suffix of one that does. Every word, however rare, is counted as a next symbol.
+    A context of up to `max_depth` words is a candidate if it occurs at least twice, in a corpus of any size. It is
+    retained if it diverges from its parent by a total of `min_divergence` nats, or is the suffix of one that does.
+    Every word, however rare, is counted as a next symbol. A caller who wants a smaller and coarser model can ask that
+    candidates also precede `min_share` of all tokens.
     """
-    corpus = _Corpus(docs)
-    tree = ContextTree.of_root(corpus.symbol_total())
-    min_count = max(2, math.ceil(min_share * tree.totals[ROOT]))
-    with short_lived_shuffles(docs.sparkSession):
+    spark, corpus = docs.sparkSession, _Corpus(docs)
+    min_count = max(MIN_COUNT, math.ceil(min_share * corpus.symbol_total())) if min_share else MIN_COUNT
+    shards, tree = corpus.shards, ContextTree.of_root(0)
+    with scratch_tables(spark) as intermediate, short_lived_shuffles(spark):
         for depth in range(max_depth):
             if tree.depth == depth:
-                tree = _grown(corpus, tree, min_count)
-        counts = written(_follower_counts(corpus, tree))
-    tree = _smoothed(tree, counts)
-    return SuffixModel(tree, tree.longest_retained(_divergences(tree, counts) >= min_divergence), corpus.shards, counts)
+                tree = _grown(corpus, tree, max(min_count, corpus.run_bytes // _OCCURRENCE_BYTES))
+        branches = _branches(corpus, tree, max_depth, min_count, intermediate)
+        total, rare = _branch_sums(branches, max_depth)
+        waves = _waves(docs, shards, _PRUNING_WAVES)
+        parcels = intermediate(_follower_counts(shards, branches, tree, max_depth, waves))
+        counts = written(parcels.where(F.isnull("wave")).drop("wave"))
+        tree, discounts = _smoothed(replace(tree, totals=np.append(total, tree.totals[1:])), counts, rare)
+        branches = branches.withColumn("wave", F.expr(f"target * {waves} DIV {shards.count}"))
+        by_wave = ([side.where(F.col("wave") == wave) for side in (branches, parcels)] for wave in range(waves))
+        branches = stack([written(_pruned(shards, *sides, tree, discounts, min_divergence)) for sides in by_wave])
+    has_branches = _context_sums(branches, len(tree), lambda rows: [numbers(rows["count"])], 1)[0] > 0
+    retained = tree.longest_retained(has_branches | (_divergences(tree, counts) >= min_divergence))
+    return SuffixModel(tree, retained, discounts, shards, stack([counts, branches]))

@@ -6,9 +6,10 @@ from collections import Counter, defaultdict
 import pytest
 
 from paymart.llm import plans
+from paymart.llm.blocks import BLOCK_BYTES_SETTING
 from paymart.llm.suffix_model import train_suffix_model
 from tests.llm.corpora import document, documents_frame, with_clashing_columns, words_of
-from tests.support import tuples
+from tests.support import session_settings, tuples
 
 
 def tokens_of(text: str | None) -> list[str | None]:
@@ -91,6 +92,30 @@ def test_scores_are_those_of_a_plain_suffix_tree(cramped, depth, min_share):
     assert [row.score for row in sorted(scores.collect())] == pytest.approx(list(map(plain.score, texts)))
 
 
+def test_a_rare_context_is_retained_in_a_large_corpus(spark):
+    # Made up for the test: a phrase that occurs three times among half a million tokens.
+    filler, phrase = "a b c d " * 250, "seldom seen phrase"
+    texts = [filler] * 500 + [phrase] * 3
+    plain = PlainSuffixTree(texts, 3, 0, 2.0)
+    assert ("seldom",) in plain.retained
+    model = train_suffix_model(documents_frame(spark, [document(*row) for row in enumerate(texts)]))
+    asked = [filler, phrase, "a seldom seen b"]
+    scores = model.score(documents_frame(spark, [document(*row) for row in enumerate(asked)]))
+    assert [row.score for row in sorted(scores.collect())] == pytest.approx(list(map(plain.score, asked)))
+
+
+@pytest.mark.parametrize(("block_bytes", "trunk_depth"), [(1_000, 3), (8 << 20, 0)])
+def test_scores_do_not_depend_on_where_the_trunk_ends(spark, block_bytes, trunk_depth):
+    texts = [*map(phrases, range(100)), None, "never seen"]
+    plain = PlainSuffixTree(texts[:80], 3, 0, 2.0)
+    docs = documents_frame(spark, [document(*row) for row in enumerate(texts)])
+    with session_settings(spark, {BLOCK_BYTES_SETTING: str(block_bytes)}):
+        model = train_suffix_model(docs.where("doc_id < 80"))
+        scores = sorted(model.score(docs).collect())
+    assert model.tree.depth == trunk_depth and len(model.tree) < len(plain.counts)
+    assert [row.score for row in scores] == pytest.approx(list(map(plain.score, texts)))
+
+
 def test_a_model_that_learned_nothing_scores_zero(spark):
     docs = documents_frame(spark, [document(1, "some words")])
     assert tuples(train_suffix_model(docs.limit(0)).score(docs)) == [(1, 3, 0, 0, 0.0, 0.0)]
