@@ -19,7 +19,14 @@ from pyspark.sql.types import StructType
 from paymart.operators.frames import stack
 from paymart.operators.lookups import having_keys, without_keys
 from paymart.retrieval.clustering import Clustering, rough_lists, settled_lists, small_clusters
-from paymart.retrieval.matrices import directions, nearest_centres, to_column, to_matrix, to_packed_column
+from paymart.retrieval.matrices import (
+    directions,
+    mean_directions,
+    nearest_centres,
+    to_column,
+    to_matrix,
+    to_packed_column,
+)
 from paymart.retrieval.search import MAX_BROADCAST_QUERIES, TOP_K, nearest, usable_rows
 from paymart.session import shuffle_partitions, small_frame
 from paymart.sources import files
@@ -39,15 +46,18 @@ MAX_CENTRE_NUMBERS = 2**25
 # The numbers that a task divides into clusters at once. A larger list is dealt out into several such parts.
 _PART_NUMBERS = 2**24
 
+_CLUSTERS = "list_no int, cluster bigint, _centre array<float>"
+
 
 class VectorIndex:
-    """A stored index: ``centres``, ``vectors`` by list, and the settings that a later search needs."""
+    """A stored index: ``centres``, ``vectors`` and ``clusters`` by list, and the settings that a later search needs."""
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path
         self._settings = files.read_note(spark, f"{path}/index.json")
         self._vectors = PartitionedTable(spark, f"{path}/vectors", self._settings["columns"], ["list_no"])
+        self._clusters = _cluster_table(spark, path)
         self.key: list[str] = self._settings["key"]
         self.dimension: int = self._settings["dimension"]
 
@@ -77,6 +87,8 @@ class VectorIndex:
             sizes = _write_lists(table, members, None, **settings)
         finally:
             usable.unpersist()
+        _cluster_table(spark, path).replace(_cluster_centres(table.read(), key, dimension))
+        settings |= {"has_cluster_centres": True}
         numbers = np.arange(len(clustering.centres), dtype=np.int32)
         centres = pa.table({"list_no": numbers, "centre": to_column(clustering.centres)})
         save(spark.createDataFrame(centres).coalesce(1), f"{path}/centres")
@@ -95,6 +107,13 @@ class VectorIndex:
         """The indexed rows with their `list_no`, their `centre_similarity` to that list, and their `cluster`."""
         return self._vectors.read()
 
+    @property
+    def cluster_centres(self) -> DataFrame:
+        """The unit `_centre` of each `cluster` of each list. An index stored without them works them out."""
+        if self._settings.get("has_cluster_centres"):
+            return self._clusters.read()
+        return _cluster_centres(self.members, self.key, self.dimension)
+
     def update(self, leaving: DataFrame, leaving_count: int, entering: DataFrame) -> bool:
         """Take out the rows that match one of the `leaving` keys, put in `entering`, and rewrite the lists of either.
 
@@ -111,6 +130,7 @@ class VectorIndex:
             staying = without_keys(self._vectors.read(touched), leaving, leaving_count).drop("cluster")
             members = stack([staying, entering])
             sizes = _write_lists(self._vectors, members, touched, self.key, self.dimension, settings["cluster_size"])
+        self._clusters.replace(_cluster_centres(self._vectors.read(touched), self.key, self.dimension), touched)
         for (list_no,) in touched:
             settings["sizes"][int(list_no)] = sizes.get(int(list_no), 0)
         files.write_note(self.spark, f"{self.path}/index.json", settings)
@@ -135,8 +155,8 @@ class VectorIndex:
             probing = _with_lists(usable, self.centres, self.probes_for(k, probes))
         else:
             probing = usable.selectExpr("*", "array(0) AS lists", "0 AS home")
-        stored = self.members.drop("centre_similarity")
-        return nearest(stored, probing, self.key, self.dimension, k, max_broadcast_queries, clusters_per_list)
+        stored, centres = self.members.drop("centre_similarity"), self.cluster_centres if clusters_per_list else None
+        return nearest(stored, probing, self.key, self.dimension, k, max_broadcast_queries, clusters_per_list, centres)
 
     def neighbours(
         self, k: int = TOP_K, probes: int | None = None, clusters_per_list: int = CLUSTERS_PER_LIST
@@ -187,6 +207,24 @@ def _write_lists(
     return sizes
 
 
+def _cluster_table(spark: SparkSession, path: str) -> PartitionedTable:
+    return PartitionedTable(spark, f"{path}/clusters", _CLUSTERS, ["list_no"])
+
+
+def _cluster_centres(members: DataFrame, key: Sequence[str], dimension: int) -> DataFrame:
+    """The mean direction of all members of each cluster, from one part of a list at a time."""
+
+    def average(rows: pa.Table) -> pa.Table:
+        rows = rows.sort_by([(name, "ascending") for name in key])
+        clusters = rows["cluster"].to_numpy()
+        centres = mean_directions(directions(rows, dimension), clusters).astype(np.float32)
+        firsts = rows.select(["list_no", "cluster"]).take(np.unique(clusters, return_index=True)[1])
+        return firsts.append_column("_centre", to_column(centres))
+
+    parts = members.select(*key, "embedding", "list_no", "cluster", F.shiftright("cluster", 32).alias("part"))
+    return parts.groupBy("list_no", "part").applyInArrow(average, _CLUSTERS)
+
+
 def _packed(usable: DataFrame, dimension: int) -> DataFrame:
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

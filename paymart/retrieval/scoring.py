@@ -8,11 +8,14 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
-from paymart.retrieval.matrices import directions, mean_directions, nearest_centres, row_blocks, top_values
+from paymart.retrieval.matrices import directions, row_blocks, to_matrix, top_values
 
 # Hits are ranked by similarity to this many decimals, so that noise in the last bits cannot reorder equals.
 RANKED_DECIMALS = 9
 
+# By list and cluster, the positions of the queries that are to meet it.
+Choices = dict[tuple[int, int], np.ndarray]
+
 
 def in_lists(stored: DataFrame, lists: Collection[int]) -> DataFrame:
     """The stored rows that any query asks for. On an index this prunes the folders of the other lists."""
@@ -31,8 +34,27 @@ class Scorer(NamedTuple):
     k: int
     clusters_per_list: int | None = None
 
-    def best_matches(self, stored: pa.Table, queries: pa.Table) -> pa.Table:
-        """Each query's best `k` among the stored rows in its lists."""
+    def choose_clusters(self, centres: pa.Table, queries: pa.Table) -> Choices:
+        """Each query's nearest clusters in the lists of `centres`, which has the `_centre` of all their clusters.
+
+        Ties go by the cluster's number, so a query's choice does not depend on the other queries.
+        """
+        centres, choices = centres.sort_by("cluster"), {}
+        vectors, clusters = to_matrix(centres["_centre"], self.dimension), centres["cluster"].to_pylist()
+        query_vectors = directions(queries, self.dimension) * 10**RANKED_DECIMALS
+        for list_no, askers, own in _by_list(centres, queries):
+            askers = askers[queries["home"].take(askers).to_numpy() != list_no]
+            steps, count = 2 ** len(own).bit_length(), min(max(self.clusters_per_list, self.k), len(own))
+            chosen = np.empty((len(askers), count), np.int32)
+            for block in row_blocks(len(askers), len(own)):
+                scores = np.rint(query_vectors[askers[block]] @ vectors[own].T).astype(np.int64)
+                chosen[block] = -top_values(scores * steps - np.arange(len(own)), count) % steps
+            for number, places in _positions_by_value(chosen.ravel()).items():
+                choices[list_no, clusters[own[number]]] = askers[places // count].astype(np.int32)
+        return choices
+
+    def best_matches(self, stored: pa.Table, queries: pa.Table, choices: Choices | None = None) -> pa.Table:
+        """Each query's best `k` among the stored rows in its lists, or in its home list and its chosen clusters."""
         stored = stored.sort_by([(name, "ascending") for name in self.key])
         stored_vectors = directions(stored, self.dimension)
         query_vectors = directions(queries, self.dimension) * 10**RANKED_DECIMALS
@@ -41,7 +63,7 @@ class Scorer(NamedTuple):
         # The greatest values are thus the best hits with ties settled by key, and no positions need to be carried.
         steps = 2 ** len(stored).bit_length()
         best = np.full((len(queries), self.k), -np.inf)
-        for askers, members in self.meetings(stored, stored_vectors, queries, query_vectors):
+        for askers, members in self.meetings(stored, queries, choices):
             member_vectors = stored_vectors[members]
             for block in row_blocks(len(askers), len(members)):
                 hits = np.rint(query_vectors[askers[block]] @ member_vectors.T)
@@ -55,25 +77,26 @@ class Scorer(NamedTuple):
         return found.append_column("similarity", pa.array(score / 10**RANKED_DECIMALS))
 
     def meetings(
-        self, stored: pa.Table, stored_vectors: np.ndarray, queries: pa.Table, query_vectors: np.ndarray
+        self, stored: pa.Table, queries: pa.Table, choices: Choices | None
     ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """Groups of queries, each with the stored rows that it is to be scored against."""
-        lists = queries["lists"].combine_chunks()
-        asker_of_probe = pc.list_parent_indices(lists).to_numpy()
-        probes = _positions_by_value(lists.flatten().to_numpy())
-        for list_no, members in _positions_by_value(stored["list_no"].to_numpy()).items():
-            askers = asker_of_probe[probes.get(list_no, [])]
-            if not self.clusters_per_list:
+        for list_no, askers, members in _by_list(stored, queries):
+            if choices is None:
                 yield askers, members
                 continue
-            at_home = queries["home"].take(askers).to_numpy() == list_no
-            yield askers[at_home], members
-            askers, labels = askers[~at_home], stored["cluster"].take(members).to_numpy()
-            clusters = list(_positions_by_value(labels).values())
-            centres = mean_directions(stored_vectors[members], labels)
-            chosen = nearest_centres(query_vectors[askers], centres, max(self.clusters_per_list, self.k))
-            for cluster, places in _positions_by_value(chosen.ravel()).items():
-                yield askers[places // chosen.shape[1]], members[clusters[cluster]]
+            yield askers[queries["home"].take(askers).to_numpy() == list_no], members
+            for cluster, places in _positions_by_value(stored["cluster"].take(members).to_numpy()).items():
+                if (list_no, cluster) in choices:
+                    yield choices[list_no, cluster], members[places]
+
+
+def _by_list(rows: pa.Table, queries: pa.Table) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """Each list of `rows`, with the positions of the queries that probe it and of its own rows."""
+    lists = queries["lists"].combine_chunks()
+    asker_of_probe = pc.list_parent_indices(lists).to_numpy()
+    probes = _positions_by_value(lists.flatten().to_numpy())
+    for list_no, own in _positions_by_value(rows["list_no"].to_numpy()).items():
+        yield list_no, asker_of_probe[probes.get(list_no, [])], own
 
 
 def _positions_by_value(values: np.ndarray) -> dict[int, np.ndarray]:

@@ -9,12 +9,13 @@ from collections.abc import Iterator, Sequence
 
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, DoubleType, StructField, StructType
 
 from paymart.functions.vectors import cosine_to, is_usable
-from paymart.retrieval.scoring import RANKED_DECIMALS, Scorer, in_lists
+from paymart.retrieval.scoring import RANKED_DECIMALS, Choices, Scorer, in_lists
 from paymart.retrieval.tiles import score_in_tiles
 from paymart.session import arrow_table
 from paymart.sources.workspace import written
@@ -23,6 +24,7 @@ TOP_K = 5
 MAX_BROADCAST_QUERIES = 4_096
 
 _SHOWN_DECIMALS = 4
+_CHOICES = "key array<bigint>, askers array<int>"
 
 
 def usable_rows(rows: DataFrame, dimension: int) -> DataFrame:
@@ -49,13 +51,15 @@ def nearest(
     k: int = TOP_K,
     max_broadcast_queries: int = MAX_BROADCAST_QUERIES,
     clusters_per_list: int | None = None,
+    centres: DataFrame | None = None,
 ) -> DataFrame:
     """For each query, the `k` most similar stored rows, with `query_id`, `rank` and `similarity`.
 
     `stored` has an `embedding`, the `key` columns and any others that the hits should carry. `queries` has
     `query_id` and `embedding`. Rows without a usable vector are ignored on both sides. The search is exact,
     unless `stored` has a `list_no` and `queries` an array of `lists`: a query then meets only those lists, and
-    with `clusters_per_list` only so many values of `cluster` within each but its `home` list.
+    with `clusters_per_list` only so many values of `cluster` within each but its `home` list. These are chosen from
+    `centres`, which has the `list_no`, `cluster` and `_centre` of each, however many queries there are.
 
     Up to `max_broadcast_queries` queries are sent to the stored rows, which are scanned once and not moved.
     Beyond that, both sides are shuffled into tiles of bounded size, which reads them twice. An exact search
@@ -63,6 +67,8 @@ def nearest(
     """
     if k < 1:
         raise ValueError("a search must ask for at least one hit")
+    if bool(clusters_per_list) != (centres is not None):
+        raise ValueError("clusters_per_list and centres must be given together")
     if is_exact := "lists" not in queries.columns:
         stored, queries = stored.withColumn("list_no", F.lit(0)), queries.withColumn("lists", F.lit([0]))
     stored = usable_rows(stored, dimension)
@@ -74,22 +80,39 @@ def nearest(
     schema = StructType([queries.schema["query_id"], *carried, StructField("similarity", DoubleType())])
     few = queries.take(max_broadcast_queries + 1) if max_broadcast_queries else None
     if few is not None and len(few) <= max_broadcast_queries:
-        candidates = _score_in_place(stored, arrow_table(few, queries.schema), scorer, schema)
+        candidates = _score_in_place(stored, arrow_table(few, queries.schema), scorer, schema, centres)
     elif is_exact:
         candidates = score_in_tiles(written(stored), written(queries), scorer, schema)
     else:
-        candidates = score_in_tiles(stored, queries, scorer, schema)
+        candidates = score_in_tiles(stored, queries, scorer, schema, centres)
 
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("similarity"), *key))
     hits = candidates.withColumn("rank", rank).where(F.col("rank") <= k)
     return hits.select("query_id", "rank", *carried.names, F.round("similarity", _SHOWN_DECIMALS).alias("similarity"))
 
 
-def _score_in_place(stored: DataFrame, queries: pa.Table, scorer: Scorer, schema: StructType) -> DataFrame:
-    shared = stored.sparkSession.sparkContext.broadcast(queries)
+def _score_in_place(
+    stored: DataFrame, queries: pa.Table, scorer: Scorer, schema: StructType, centres: DataFrame | None
+) -> DataFrame:
+    context, lists = stored.sparkSession.sparkContext, pc.unique(pc.list_flatten(queries["lists"])).to_pylist()
+    shared = context.broadcast(queries)
+    choices = None if centres is None else context.broadcast(_choices(in_lists(centres, lists), shared, scorer))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        chosen = None if choices is None else choices.value
         for batch in batches:
-            yield from scorer.best_matches(pa.Table.from_batches([batch]), shared.value).to_batches()
+            yield from scorer.best_matches(pa.Table.from_batches([batch]), shared.value, chosen).to_batches()
+
+    return in_lists(stored, lists).mapInArrow(score, schema)
+
+
+def _choices(centres: DataFrame, queries: Broadcast, scorer: Scorer) -> Choices:
+    """The clusters that a few queries choose. Tasks work them out list by list, so the centres are not collected."""
+
+    def choose(own: pa.Table) -> pa.Table:
+        chosen = scorer.choose_clusters(own, queries.value)
+        keys, askers = pa.array(chosen.keys(), pa.list_(pa.int64())), pa.array(chosen.values(), pa.list_(pa.int32()))
+        return pa.table({"key": keys, "askers": askers})
 
-    return in_lists(stored, pc.unique(pc.list_flatten(queries["lists"])).to_pylist()).mapInArrow(score, schema)
+    keys, askers = centres.groupBy("list_no").applyInArrow(choose, _CHOICES).toArrow().columns
+    return {tuple(key.as_py()): own.values.to_numpy() for key, own in zip(keys, askers, strict=True)}

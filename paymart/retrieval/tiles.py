@@ -10,11 +10,12 @@ from collections.abc import Sequence
 from itertools import accumulate
 from typing import NamedTuple
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from paymart.operators.frames import side_by_side
+from paymart.operators.frames import side_by_side, stack
 from paymart.retrieval.scoring import Scorer, in_lists
 from paymart.session import shuffle_partitions, small_frame
 
@@ -31,8 +32,10 @@ class _Cell(NamedTuple):
     blocks: int
 
 
-def score_in_tiles(stored: DataFrame, queries: DataFrame, scorer: Scorer, schema: StructType) -> DataFrame:
-    """Each query's best hits in each of its tiles."""
+def score_in_tiles(
+    stored: DataFrame, queries: DataFrame, scorer: Scorer, schema: StructType, centres: DataFrame | None = None
+) -> DataFrame:
+    """Each query's best hits in each of its tiles. A tile gets all cluster `centres` of its lists, to choose from."""
     spark = stored.sparkSession
     cells = _plan_cells(stored, queries, scorer)
     first_tiles = list(accumulate((cell.parts * cell.blocks for cell in cells), initial=0))
@@ -50,6 +53,16 @@ def score_in_tiles(stored: DataFrame, queries: DataFrame, scorer: Scorer, schema
         .join(layout, "_cell")
         .withColumns({"_part": _one_of("_parts", together), "_block": _each_of("_blocks")})
     )
+    columns = stored.columns
+    if centres is not None:
+        centre_tiles = (
+            in_lists(centres, cell_by_list)
+            .withColumn("_cell", F.get(cell_numbers, "list_no"))
+            .join(layout, "_cell")
+            .withColumn("_part", _each_of("_parts"))
+            .withColumn("_block", _each_of("_blocks"))
+        )
+        stored_tiles, columns = stack([stored_tiles, centre_tiles]), [*columns, "_centre"]
     query_tiles = (
         queries.withColumn("_cell", F.explode(F.array_distinct(F.transform("lists", lambda n: F.get(cell_numbers, n)))))
         .join(layout, "_cell")
@@ -57,10 +70,16 @@ def score_in_tiles(stored: DataFrame, queries: DataFrame, scorer: Scorer, schema
         .withColumns({"_part": _each_of("_parts"), "_block": _one_of("_blocks", ["query_id"])})
     )
 
+    def score(rows: pa.Table, asked: pa.Table) -> pa.Table:
+        if not scorer.clusters_per_list:
+            return scorer.best_matches(rows, asked)
+        choices = scorer.choose_clusters(rows.filter(rows["_centre"].is_valid()), asked)
+        return scorer.best_matches(rows.filter(rows["_centre"].is_null()), asked, choices)
+
     # Tiles are small for the work they hold, so the number of tasks is fixed here and not left to their size.
     tasks = max(1, min(first_tiles[-1], 4 * shuffle_partitions(spark)))
-    tiles = _by_tile(stored_tiles, stored.columns, tasks).cogroup(_by_tile(query_tiles, queries.columns, tasks))
-    return tiles.applyInArrow(lambda rows, asked: scorer.best_matches(rows, asked), schema)
+    tiles = _by_tile(stored_tiles, columns, tasks).cogroup(_by_tile(query_tiles, queries.columns, tasks))
+    return tiles.applyInArrow(score, schema)
 
 
 def _plan_cells(stored: DataFrame, queries: DataFrame, scorer: Scorer) -> list[_Cell]:
@@ -98,7 +117,9 @@ def _without_surplus_copies(stored: DataFrame, scorer: Scorer) -> DataFrame:
 
     Spark applies the limit in each task before the shuffle, so the window never holds that mass either.
     """
-    copies = Window.partitionBy(F.xxhash64("embedding"), "embedding", "list_no").orderBy(*scorer.key)
+    # Copies can lie in several clusters of a large list, and a query may meet just one of those.
+    met_together = ["list_no", "cluster"] if scorer.clusters_per_list else ["list_no"]
+    copies = Window.partitionBy(F.xxhash64("embedding"), "embedding", *met_together).orderBy(*scorer.key)
     return stored.withColumn("_copy_no", F.row_number().over(copies)).where(F.col("_copy_no") <= scorer.k)
 
 

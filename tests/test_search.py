@@ -11,7 +11,7 @@ from paymart.retrieval.matrices import to_packed_column
 from paymart.schema import EMBEDDINGS
 from paymart.sources.raw import RawZone
 from tests import brute_force
-from tests.support import physical_plan, table_rows, tuples
+from tests.support import physical_plan, session_settings, table_rows, tuples
 from tests.tables import frame, write_tables
 
 
@@ -134,6 +134,23 @@ def test_recall_holds_for_many_evenly_spread_vectors_in_lists_that_are_split(spa
     assert np.mean([key in nearest[query] for query, _, key, _ in tuples(hits) if query < 500]) >= 0.7
 
 
+def test_indexed_hits_do_not_depend_on_batches_or_on_the_number_of_queries(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(index, "_PART_NUMBERS", 16 * 300)
+    vectors = np.random.default_rng(0).normal(size=(2_000, 16))
+    vectors[1_500:] = np.repeat(vectors[:10], 50, axis=0)
+    stored = spark.createDataFrame(pa.table({"vec_id": np.arange(2_000), "embedding": to_packed_column(vectors)}))
+    built = VectorIndex.build(stored, str(tmp_path), ["vec_id"], 16, lists=3)
+    queries = stored.selectExpr("vec_id AS query_id", "embedding").where("query_id < 200")
+
+    def hits(max_broadcast_queries: int) -> list[tuple]:
+        return sorted(tuples(built.search(queries, 2, None, 2, max_broadcast_queries)))
+
+    in_place = hits(200)
+    assert len(in_place) == 400 and hits(199) == in_place
+    with session_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "50"}):
+        assert hits(200) == in_place
+
+
 def test_an_index_with_too_many_lists_is_refused(spark, sample_dir, monkeypatch):
     monkeypatch.setattr(index, "MAX_CENTRE_NUMBERS", 64 * 2)
     with pytest.raises(ValueError, match="from 1 to 2 lists"):
