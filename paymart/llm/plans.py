@@ -12,15 +12,20 @@ from pyspark.sql.types import StructType
 
 from paymart.llm import bpe
 from paymart.llm.chat import chatml_turns, unescape
+from paymart.llm.copies import with_places
 from paymart.llm.corpus import in_fold, read_documents
 from paymart.llm.jaccard import jaccard_classes
 from paymart.llm.language import identify_languages, train_language_model
 from paymart.llm.mixing import Temperature, mix, topic_of, word_count
+from paymart.llm.prefix_trie import PrefixTrie
 from paymart.llm.quality import judge_quality
 from paymart.llm.substrings import remove_repeats
 from paymart.llm.suffix_model import train_suffix_model
+from paymart.llm.token_counts import count_tokens
 from paymart.llm.token_files import read_token_files, write_token_files
 from paymart.llm.vocabularies import ByteRanks, SentencePieces, vocabulary_path
+from paymart.operators.lookups import having_keys, without_keys
+from paymart.operators.skew import hot_key_rows
 from paymart.sources.workspace import new_folder, written
 
 # The standard mixture: three fifths of the tokens, with topics and languages evened out a little and sources more.
@@ -31,7 +36,9 @@ BYTE_RANKS = "byte_bpe_50k.tiktoken"
 MULTILINGUAL_RANKS = "byte_bpe_multi_50k.tiktoken"
 SENTENCE_PIECES = "piece_bpe_32k.model"
 WORD_TOKENIZER = "word_bpe_49k.json"
+BYTE_TOKENIZER = "byte_bpe_50k.json"
 END_ID = 2
+CONTEXT_TOKENS = 1_024
 
 
 def raked_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -98,6 +105,40 @@ def suffix_tree_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return scores.select("doc_id", held_out.alias("held_out"), *scores.columns[1:])
 
 
+def token_counts(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Each document's bytes and byte-level BPE tokens, and whether these are more than a model's context holds."""
+    counts = count_tokens(read_documents(spark, data_dir), vocabulary_path(BYTE_TOKENIZER, tokenizer_dir))
+    return counts.withColumn("over_limit", F.col("n_tokens") > CONTEXT_TOKENS)
+
+
+def trie_digests(trie: PrefixTrie) -> DataFrame:
+    """The figures of each node, and a digest of the ids that end there, in ascending order and joined by commas.
+
+    A mass of ids is sorted and joined in parts by many tasks. Only the digest then takes the parts one at a time.
+    """
+
+    def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        parts = (part.as_py() for batch in batches for part in batch.to_struct_array())
+        for node, own in groupby(parts, lambda part: part["node"]):
+            ids = hashlib.sha256()
+            for part in own:
+                ids.update(f"{',' if part['part'] else ''}{part['ids']}".encode())
+            yield pa.record_batch({"node": [node], "ends_sha256": [ids.hexdigest()]})
+
+    ends, part_size = trie.ends.select("node", "conv_id"), hot_key_rows(trie.ends.sparkSession)
+    ids = F.array_join(F.sort_array(F.collect_list("conv_id")).cast("array<string>"), ",")
+    crowded = ends.groupBy("node").count().where(F.col("count") > part_size).select("node")
+    count = crowded.count()
+    digests = without_keys(ends, crowded, count).groupBy("node").agg(F.sha2(ids, 256).alias("ends_sha256"))
+    if count:
+        placed = with_places(having_keys(ends, crowded, count), "node", ["conv_id"])
+        parts = placed.groupBy("node", F.expr(f"place DIV {part_size} AS part")).agg(ids.alias("ids"))
+        in_order = parts.repartition("node").sortWithinPartitions("node", "part")
+        digests = digests.union(in_order.mapInArrow(digest, "node string, ends_sha256 string"))
+    nodes = trie.nodes.join(digests, "node", "left").drop("node", "parent")
+    return nodes.fillna(hashlib.sha256().hexdigest(), "ends_sha256")
+
+
 def chat_digests(formatted: DataFrame) -> DataFrame:
     """Read formatted conversations back: for each its turns and the text under its loss mask, as digests.
 

@@ -1,12 +1,13 @@
-"""Public tokenizer files, loaded as functions that encode a list of words one by one."""
+"""Public tokenizer files, loaded as functions that encode a list of words one by one, or count the tokens of texts."""
 
 import base64
 import os
+import re
 from bisect import bisect_left
 from collections.abc import Callable
 from dataclasses import dataclass
 from functools import cached_property
-from itertools import accumulate, batched, pairwise
+from itertools import accumulate, batched, chain, pairwise
 from pathlib import Path
 
 import pyarrow as pa
@@ -18,6 +19,9 @@ TOKEN_IDS = pa.list_(pa.int32())
 
 _JOINED_WORDS = 64
 
+# How SentencePiece writes a space.
+_SPACE_MARK = "\u2581"
+
 
 def vocabulary_path(name: str, folder: str | None = None) -> str:
     """The path of a tokenizer file in `folder`, by default the one that TOKENIZER_DIR names."""
@@ -87,6 +91,17 @@ class SentencePieces(Vocabulary):
     def byte_flags(self) -> list[bool]:
         return [self._model.is_byte(piece) for piece in range(len(self._model))]
 
+    def lengths(self, texts: list[str]) -> list[int]:
+        """The number of tokens of each text."""
+        return list(map(len, self.encode(texts)))
+
+    def can_be_cut(self, boundary: re.Pattern, trial: str) -> bool:
+        """Whether no piece reaches across `boundary`, and the parts of a `trial` text give the ids of the whole."""
+        pieces = (piece for piece in range(len(self._model)) if not self._model.is_byte(piece))
+        spellings = (self._model.id_to_piece(piece).replace(_SPACE_MARK, " ") for piece in pieces)
+        whole, *parts = self.encode([trial, *boundary.split(trial)])
+        return whole == list(chain(*parts)) and not any(boundary.search(f"{spelling}a") for spelling in spellings)
+
 
 class TokenizerFile(Vocabulary):
     """A JSON file of the tokenizers library. No special token is added, but one that a text spells out is kept."""
@@ -95,7 +110,10 @@ class TokenizerFile(Vocabulary):
     def _tokenizer(self) -> tokenizers.Tokenizer:
         # Spark already runs one task for each core.
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        return tokenizers.Tokenizer.from_buffer(self.content)
+        tokenizer = tokenizers.Tokenizer.from_buffer(self.content)
+        tokenizer.no_truncation()
+        tokenizer.no_padding()
+        return tokenizer
 
     def encode(self, words: list[str]) -> list[list[int]]:
         """A call of the library costs more than a word does, so words are joined, and the ids cut by their offsets."""
@@ -107,6 +125,22 @@ class TokenizerFile(Vocabulary):
             encoded += [ids[start:end] for start, end in pairwise(bisect_left(offsets, (space,)) for space in spaces)]
         return encoded
 
+    def lengths(self, texts: list[str]) -> list[int]:
+        """The number of tokens of each text. Neither ids nor offsets become Python objects."""
+        return list(map(len, self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)))
+
+    def can_be_cut(self, boundary: re.Pattern, trial: str) -> bool:
+        """Whether no added token reaches across `boundary`, and a `trial` text's parts give the whole's pre-tokens."""
+        added = self._tokenizer.get_added_tokens_decoder().values()
+        if any(token.rstrip or token.single_word or boundary.search(f"{token.content}a") for token in added):
+            return False
+        return self._pre_tokens(trial) == list(chain(*map(self._pre_tokens, boundary.split(trial))))
+
+    def _pre_tokens(self, text: str) -> list[str]:
+        normalizer, splitter = self._tokenizer.normalizer, self._tokenizer.pre_tokenizer
+        text = text if normalizer is None else normalizer.normalize_str(text)
+        return [text] if splitter is None else [word for word, _ in splitter.pre_tokenize_str(text)]
+
     def id_limit(self) -> int:
         """One more than the greatest id."""
         return max(self._tokenizer.get_vocab().values()) + 1
