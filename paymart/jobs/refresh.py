@@ -29,7 +29,8 @@ STAGES = {
     "other_facts": [ATTEMPTS, REFUNDS, SETTLEMENTS],
 }
 
-_CONTROL_COLUMNS = {
+# The column of each fact whose sum shows that no value has been lost or changed.
+CONTROL_COLUMNS = {
     TRANSACTIONS: "amount",
     ATTEMPTS: "latency_ms",
     REFUNDS: "refund_amount",
@@ -77,12 +78,14 @@ def refresh_warehouse(
     calendar: tuple[date, date] = REPORTING_CALENDAR,
     stop_after: str | None = None,
     resume: bool = True,
+    file_rows: int | None = None,
 ) -> Outcome:
     """Copy `source` to the warehouse's raw zone, build and register the star from it, and verify the row counts.
 
     A refresh that was stopped, by `stop_after` naming a stage or by a failure, is taken up by the next call:
     finished tables are kept, and the others are written anew from the same snapshot. With `resume` false it
     is abandoned and everything starts again. The settlement lines are copied too, if the source has them.
+    A table replaces the old one only once its rows have been counted. `file_rows` is that of `Warehouse.write`.
     """
     if stop_after not in (None, *STAGES):
         raise ValueError(f"no stage is called {stop_after!r}; choose from {', '.join(STAGES)}")
@@ -92,7 +95,7 @@ def refresh_warehouse(
 
     def write(table: str) -> None:
         if table not in OPERATIONAL_TABLES:
-            warehouse.write(derived, table)
+            warehouse.write(derived, table, file_rows, audited=True)
         elif (declared := OPERATIONAL_TABLES[table]) in PAYMENT_TABLES or source.has(declared):
             snapshot(source, raw, [declared])
 
@@ -132,5 +135,5 @@ def fact_totals(star: Star) -> DataFrame:
             "min(date_key) AS min_date_key",
             "max(date_key) AS max_date_key",
         )
-        for fact, column in _CONTROL_COLUMNS.items()
+        for fact, column in CONTROL_COLUMNS.items()
     )

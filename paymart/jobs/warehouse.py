@@ -1,13 +1,13 @@
 """Building the star schema as Parquet tables that are registered for SQL use."""
 
 import logging
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from paymart.operators.facts import ATTEMPTS, REFUNDS, TRANSACTIONS
+from paymart.operators.facts import ATTEMPTS, FACT_COLUMNS, REFUNDS, TRANSACTIONS
 from paymart.operators.frames import stack
 from paymart.operators.star import FACTS, STAR_TABLES, CuratedStar, Star
 from paymart.session import map_concurrently, small_frame
@@ -19,6 +19,11 @@ log = logging.getLogger(__name__)
 PARTITIONING = {TRANSACTIONS: ("currency",), ATTEMPTS: ("currency",), REFUNDS: ("currency",)}
 
 
+def clustering_of(fact: str) -> list[str]:
+    """The order in which a fact is laid out across files. Ending in the id lets a busy day or merchant be cut."""
+    return ["date_key", "merchant_id", FACT_COLUMNS[fact][0]]
+
+
 @dataclass(frozen=True)
 class Warehouse:
     """The curated tables in ``<folder>/curated``, and their entries in `database`."""
@@ -50,17 +55,22 @@ class Warehouse:
         self.register([table for table in lacking if catalog.is_written(self.spark, self.path(table))])
         return self.star
 
-    def build(self, source: Star) -> dict[str, int]:
-        """Write and register all ten tables, and return the number of rows written to each."""
-        row_counts = map_concurrently(self.spark, lambda table: self.write(source, table), STAR_TABLES)
-        self.register()
-        return dict(zip(STAR_TABLES, row_counts, strict=True))
-
-    def write(self, source: Star, table: str) -> int:
-        """Replace one table's files. Facts are sorted by day within each file, so date filters can skip row groups."""
-        rows = source.table(table)
-        sort_by = ["date_key"] if table in FACTS else []
-        row_count = catalog.write_curated(rows, self.path(table), PARTITIONING.get(table, ()), sort_by)
+    def build(self, source: Star, tables: Sequence[str] = STAR_TABLES, file_rows: int | None = None) -> dict[str, int]:
+        """Write and register all ten tables or some, and return the number of rows written to each."""
+        row_counts = map_concurrently(self.spark, lambda table: self.write(source, table, file_rows), tables)
+        self.register(tables)
+        return dict(zip(tables, row_counts, strict=True))
+
+    def write(self, source: Star, table: str, file_rows: int | None = None, audited: bool = False) -> int:
+        """Replace one table's files, unless that fails or, if `audited`, gives other than the source's number of rows.
+
+        Facts are sorted by day within each file, so date filters can skip row groups. With `file_rows` they are
+        clustered by day and merchant across files of at most that size, so date filters skip whole files.
+        """
+        expected = source.rows(table, []).count() if audited else None
+        order = [] if table not in FACTS else clustering_of(table) if file_rows else ["date_key"]
+        rows, by = source.table(table), PARTITIONING.get(table, ())
+        row_count = catalog.write_curated(rows, self.path(table), by, order, expected, file_rows)
         log.info("%s: %d rows written", table, row_count)
         return row_count
 

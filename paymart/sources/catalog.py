@@ -2,12 +2,14 @@
 
 import json
 from collections.abc import Sequence
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from paymart.sources import files
 from paymart.sources.partitioned import PartitionedTable, restored_columns, with_folder_values
+from paymart.sources.staging import check_row_count, replacing
 
 # Beside a curated table's files: its columns and partitioning, so that it can be registered even when empty.
 _LAYOUT = "_layout.json"
@@ -21,25 +23,41 @@ def quoted(*names: str) -> str:
     return ".".join("`" + name.replace("`", "``") + "`" for name in names)
 
 
+def _literal(text: str) -> str:
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
 def _location_clause(spark: SparkSession, path: str) -> str:
     """The catalog would resolve a relative path against its own folder, so it is given in full."""
-    return "LOCATION '" + files.qualified(spark, path).replace("\\", "\\\\").replace("'", "\\'") + "'"
+    return f"LOCATION {_literal(files.qualified(spark, path))}"
 
 
-def write_curated(rows: DataFrame, path: str, partition_by: Sequence[str] = (), sort_by: Sequence[str] = ()) -> int:
+def write_curated(
+    rows: DataFrame,
+    path: str,
+    partition_by: Sequence[str] = (),
+    sort_by: Sequence[str] = (),
+    expected_rows: int | None = None,
+    file_rows: int | None = None,
+) -> int:
     """Replace the table at `path`, old partition folders included, and return the number of rows written.
 
-    Rows are rebalanced by their folder, so that a small one gets few files and a large one is still written by many
-    tasks. The count is read from the footers.
+    If the write fails, or its footers give other than the `expected_rows`, the old table stays as it was. Rows are
+    rebalanced by their folder, so that a small one gets few files and a large one is still written by many tasks.
+    With `file_rows`, no file has more, and the order holds across the files of a folder and not only within each.
     """
-    if partition_by:
-        rows = with_folder_values(rows, partition_by).hint("rebalance", *partition_by)
-    if partition_by or sort_by:
-        rows = rows.sortWithinPartitions(*partition_by, *sort_by)
-    writer = rows.write.option("partitionOverwriteMode", "static")
-    writer.parquet(path, "overwrite", list(partition_by), compression="snappy")
-    note_layout(rows.sparkSession, path, rows.schema, partition_by)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path).count()
+    spark, rows, order = rows.sparkSession, with_folder_values(rows, partition_by), [*partition_by, *sort_by]
+    if file_rows and sort_by:
+        rows = rows.repartitionByRange(*order)
+    elif partition_by:
+        rows = rows.hint("rebalance", *partition_by)
+    writer = (rows.sortWithinPartitions(*order) if order else rows).write
+    if file_rows:
+        writer = writer.option("maxRecordsPerFile", file_rows)
+    with replacing(spark, path) as staged:
+        writer.parquet(staged, partitionBy=list(partition_by), compression="snappy")
+        note_layout(spark, staged, rows.schema, partition_by)
+        return check_row_count(spark.read.schema(rows.schema).parquet(staged), expected_rows, path)
 
 
 def note_layout(spark: SparkSession, path: str, schema: StructType, partition_by: Sequence[str]) -> None:
@@ -53,6 +71,11 @@ def read_layout(spark: SparkSession, path: str) -> dict:
     return files.read_note(spark, f"{path}/{_LAYOUT}")
 
 
+def read_curated(spark: SparkSession, path: str) -> DataFrame:
+    """The table at `path` from its files, with partition values as its folders spell them."""
+    return spark.read.schema(read_layout(spark, path)["columns"]).parquet(path)
+
+
 def is_written(spark: SparkSession, path: str) -> bool:
     """Whether `write_curated` has completed a table at `path`."""
     return files.exists(spark, f"{path}/{_LAYOUT}")
@@ -63,7 +86,34 @@ def create_database(spark: SparkSession, database: str, location: str) -> None:
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {quoted(database)} {_location_clause(spark, location)}")
 
 
-def _forget(spark: SparkSession, database: str, name: str) -> None:
+def create_table(
+    spark: SparkSession, table: str, columns: str, path: str, partition_by: Sequence[str] = (), clauses: str = ""
+) -> None:
+    """Enter the Parquet files at `path` as the external `table`, so far without any partition."""
+    partitioning = f"PARTITIONED BY ({', '.join(map(quoted, partition_by))})" if partition_by else ""
+    location = _location_clause(spark, path)
+    spark.sql(f"CREATE TABLE {table} ({columns}) USING parquet {partitioning} {clauses} {location}")
+
+
+def partition_folders(spark: SparkSession, path: str, partition_by: Sequence[str]) -> list[str]:
+    """The innermost folders of the table at `path`."""
+    return files.glob(spark, "/".join([path, *(f"{name}=*" for name in partition_by)]))
+
+
+def add_partitions(spark: SparkSession, table: str, folders: Sequence[str], partition_by: Sequence[str]) -> None:
+    """Make sure that `table` has these folders as partitions, in one statement that lists no others."""
+
+    def clause(folder: str) -> str:
+        values = (unquote(part.partition("=")[2]) for part in folder.split("/")[-len(partition_by) :])
+        pairs = (f"{quoted(name)} = {_literal(value)}" for name, value in zip(partition_by, values, strict=True))
+        return f"PARTITION ({', '.join(pairs)}) {_location_clause(spark, folder)}"
+
+    if folders:
+        spark.sql(f"ALTER TABLE {table} ADD IF NOT EXISTS {' '.join(map(clause, folders))}")
+
+
+def forget(spark: SparkSession, database: str, name: str) -> None:
+    """Take an external table out of the catalog, if it is there. Its files stay."""
     table = quoted(database, name)
     if spark.catalog.tableExists(behind_view := quoted(database, name + _AS_STORED)):
         spark.sql(f"DROP VIEW IF EXISTS {table}")
@@ -85,9 +135,8 @@ def register_table(spark: SparkSession, database: str, name: str, path: str) ->
     columns, by = layout["columns"], layout["partition_by"]
     needs_view = bool(by) and PartitionedTable(spark, path, columns, by).has_blank_values()
     table = quoted(database, name + _AS_STORED if needs_view else name)
-    partitioning = f"PARTITIONED BY ({', '.join(map(quoted, by))})" if by else ""
-    _forget(spark, database, name)
-    spark.sql(f"CREATE TABLE {table} ({columns}) USING parquet {partitioning} {_location_clause(spark, path)}")
+    forget(spark, database, name)
+    create_table(spark, table, columns, path, by)
     if by:
         spark.catalog.recoverPartitions(table)
     if needs_view:
@@ -95,6 +144,22 @@ def register_table(spark: SparkSession, database: str, name: str, path: str) ->
         spark.sql(f"CREATE VIEW {quoted(database, name)} AS SELECT {restored} FROM {table}")
 
 
+def register_folders(spark: SparkSession, database: str, name: str, path: str, changed: Sequence[str]) -> None:
+    """Bring a partitioned table's entry up to date after some folders have `changed`, without dropping it.
+
+    A table that the catalog lacks, or that now needs a view for the first time, is registered in full.
+    """
+    by, behind_view = read_layout(spark, path)["partition_by"], quoted(database, name + _AS_STORED)
+    has_view = spark.catalog.tableExists(behind_view)
+    values = (part.partition("=")[2] for folder in changed for part in folder.split("/")[-len(by) :])
+    needs_view = not has_view and not all(value.strip("_") for value in values)
+    if needs_view or registered_path(spark, database, name) != files.qualified(spark, path):
+        register_table(spark, database, name, path)
+    elif changed:
+        add_partitions(spark, table := behind_view if has_view else quoted(database, name), changed, by)
+        spark.catalog.refreshTable(table)
+
+
 def registered_path(spark: SparkSession, database: str, name: str) -> str | None:
     """Where the catalog says that a table lies; None if it has no such table."""
     for table in (quoted(database, name + _AS_STORED), quoted(database, name)):

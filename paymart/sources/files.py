@@ -23,6 +23,14 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def rename(spark: SparkSession, path: str, to: str) -> None:
+    """Give a file or folder a path that nothing has yet, on the same file system."""
+    (file_system, location), (_, target) = locate(spark, path), locate(spark, to)
+    file_system.mkdirs(target.getParent())
+    if file_system.exists(target) or not file_system.rename(location, target):
+        raise OSError(f"{path} could not be renamed to {to}")
+
+
 def glob(spark: SparkSession, pattern: str) -> list[str]:
     """The paths that match a Hadoop glob pattern, sorted."""
     file_system, location = locate(spark, pattern)

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from paymart.schema import Table
 from paymart.sources import files
+from paymart.sources.staging import check_row_count, replacing
 
 
 class TableSource(Protocol):
@@ -41,16 +42,23 @@ class RawZone:
         """Scan a table with its declared schema, so no job is spent on inferring one."""
         return self.spark.read.schema(table.ddl).parquet(self.path(table.name))
 
-    def write(self, table: Table, rows: DataFrame) -> None:
-        """Replace a table with `rows`."""
-        save(rows, self.path(table.name))
+    def write(self, table: Table, rows: DataFrame, expected_rows: int | None = None) -> None:
+        """Replace a table with `rows`, as `save` does."""
+        save(rows, self.path(table.name), expected_rows)
 
     def append(self, table: Table, rows: DataFrame) -> None:
         """Add `rows` to a table as new files."""
         rows.write.parquet(self.path(table.name), mode="append", compression="snappy")
 
 
-def save(rows: DataFrame, path: str) -> DataFrame:
-    """Replace the table at `path` with `rows` as Snappy Parquet, and return it read back."""
-    rows.write.parquet(path, mode="overwrite", compression="snappy")
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+def save(rows: DataFrame, path: str, expected_rows: int | None = None) -> DataFrame:
+    """Replace the table at `path` with `rows` as Snappy Parquet, and return it read back.
+
+    If the write fails, or gives other than the `expected_rows`, the old table stays as it was.
+    """
+    reader = rows.sparkSession.read.schema(rows.schema)
+    with replacing(rows.sparkSession, path) as staged:
+        rows.write.parquet(staged, compression="snappy")
+        if expected_rows is not None:
+            check_row_count(reader.parquet(staged), expected_rows, path)
+    return reader.parquet(path)
