@@ -5,6 +5,7 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from paymart.sources import workspace
 
@@ -20,6 +21,11 @@ def side_by_side(frames: Iterable[DataFrame], by: Sequence[str] = ()) -> DataFra
     return rows.groupBy(*by).agg(*[F.expr(f"max({name}) AS {name}") for name in rows.columns if name not in by])
 
 
+def extended_schema(rows: DataFrame, columns: str) -> StructType:
+    """The schema of `rows` followed by some declared `columns`."""
+    return StructType([*rows.schema, *StructType.fromDDL(columns)])
+
+
 def random_rows(frame: DataFrame, n: int, row_count: int) -> DataFrame:
     """`n` of a frame's `row_count` rows. Thinning it first keeps each task from putting forward `n` of its own."""
     return frame.sample(min(1.0, 64 * n / max(row_count, 1)), seed=1).orderBy(F.rand(seed=2)).limit(n)

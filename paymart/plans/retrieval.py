@@ -7,8 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from paymart.operators.skew import spread
 from paymart.retrieval import chunking, questions
 from paymart.retrieval.encoders import Encoder, token_count_encoder
-from paymart.retrieval.index import VectorIndex
+from paymart.retrieval.index import RECALL, VectorIndex
 from paymart.retrieval.latent import LatentModel
+from paymart.retrieval.neighbours import neighbour_graph
 from paymart.retrieval.search import TOP_K, nearest_to_vector
 from paymart.retrieval.store import VectorStore, encode_for_search
 from paymart.schema import EMBEDDINGS, KNOWLEDGE_DOCS, RETRIEVAL_CASES
@@ -83,11 +84,19 @@ def approximate_question_retrieval(
     k: int = TOP_K,
     probes: int | None = None,
     encoder: Encoder = STAND_IN,
+    recall: float = RECALL,
 ) -> DataFrame:
-    """Index the knowledge base, and answer each question from the `probes` nearest lists of the index."""
+    """Index the knowledge base, and answer the questions with as little search as a `recall` takes."""
     folder, cases = output_dir or new_folder(spark, "chunk-index"), _cases(spark, data_dir)
     index = questions.index_chunks(_encoded_chunks(spark, data_dir, encoder), folder, encoder)
-    return questions.retrieve_from_index(index, cases, encoder, k, probes)
+    return questions.retrieve_from_index(index, cases, encoder, k, probes, recall)
+
+
+def exact_indexed_retrieval(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, k: int = TOP_K, encoder: Encoder = STAND_IN
+) -> DataFrame:
+    """Index the knowledge base, and give each question exactly its best chunks, skipping clusters that cannot rank."""
+    return approximate_question_retrieval(spark, data_dir, output_dir, k, encoder=encoder, recall=1)
 
 
 def learned_encoder_retrieval(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -107,11 +116,11 @@ def vector_search(
 
 
 def approximate_vector_search(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, k: int = TOP_K, probes: int | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, k: int = TOP_K, recall: float = RECALL
 ) -> DataFrame:
-    """Index the stored vectors, and find near neighbours for every one of them in its `probes` nearest lists."""
+    """Index the stored vectors, and find near neighbours for every one of them, a share of `recall` of them true."""
     vectors, folder = _vectors(spark, data_dir).drop("label"), output_dir or new_folder(spark, "vector-index")
-    return VectorIndex.build(vectors, folder, ["vec_id"], EMBEDDING_DIMENSION).neighbours(k, probes)
+    return neighbour_graph(VectorIndex.build(vectors, folder, ["vec_id"], EMBEDDING_DIMENSION), k, recall).hits
 
 
 def vector_index_training(

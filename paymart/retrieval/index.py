@@ -1,8 +1,11 @@
-"""An index for approximate search: inverted lists (Jégou, Douze and Schmid, IEEE TPAMI, 2011), on two levels.
+"""An index for similarity search: inverted lists (Jégou, Douze and Schmid, IEEE TPAMI, 2011), on two levels.
 
 Vectors are stored packed, in one folder per *list* of similar directions, and each list is divided into *clusters* of
 a small, fixed size. A query goes to the lists whose centres are nearest to it, and the other folders are not read. In
 most, it is compared with the members of just a few clusters. Only the lists' centres are held in one place.
+
+How many lists and clusters a query meets follows from the recall that is asked for. Each also has a radius, so that an
+exact search can pass over all that are too far away to hold a hit.
 """
 
 import math
@@ -12,54 +15,85 @@ from typing import Self
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-from paymart.operators.frames import stack
-from paymart.operators.lookups import having_keys, without_keys
+from paymart.operators.frames import extended_schema, stack
+from paymart.operators.lookups import MAX_BROADCAST_KEYS, having_keys
+from paymart.operators.versions import absent_from
 from paymart.retrieval.clustering import Clustering, rough_lists, settled_lists, small_clusters
 from paymart.retrieval.matrices import (
+    angles,
     directions,
     mean_directions,
     nearest_centres,
     to_column,
     to_matrix,
     to_packed_column,
+    unit_rows,
 )
-from paymart.retrieval.search import MAX_BROADCAST_QUERIES, TOP_K, nearest, usable_rows
+from paymart.retrieval.routing import Lists, with_lists
+from paymart.retrieval.scoring import RANKED_DECIMALS
+from paymart.retrieval.search import MAX_BROADCAST_QUERIES, SHOWN_DECIMALS, TOP_K, nearest, usable_rows
+from paymart.retrieval.tuning import MIN_SAMPLE, Effort, Forecast, Trial
 from paymart.session import shuffle_partitions, small_frame
 from paymart.sources import files
-from paymart.sources.partitioned import Partition, PartitionedTable
-from paymart.sources.raw import save
-from paymart.sources.workspace import scratch_tables
+from paymart.sources.workspace import scratch_tables, written
 
 CLUSTER_SIZE = 16
-CLUSTERS_PER_LIST = 9
 
-# By default, a query probes this many times the square root of the number of lists.
-PROBE_FACTOR = 3
+# The share of true hits that a search reaches unless it is asked for another.
+RECALL = 0.9
 
 # The lists' centres go to every task: 256 MB of doubles at most. A larger index is refused, not made coarser.
 MAX_CENTRE_NUMBERS = 2**25
 
+# Queries are sent to the stored rows only while they choose no more clusters than this in all. Others go by tiles.
+MAX_BROADCAST_CHOICES = 2**21
+
+# An index that has been changed so often is written anew, as one segment.
+MAX_SEGMENTS = 32
+
 # The numbers that a task divides into clusters at once. A larger list is dealt out into several such parts.
 _PART_NUMBERS = 2**24
 
-_CLUSTERS = "list_no int, cluster bigint, _centre array<float>"
+# A cluster's number has this many bits for its place in its part, as many for the part, and then the segment.
+_NUMBER_BITS = 24
+
+_CLUSTERS = "list_no int, cluster bigint, _centre array<float>, _radius double"
+_PLACEMENT = "list_no int, centre_similarity double"
 
 
 class VectorIndex:
-    """A stored index: ``centres``, ``vectors`` and ``clusters`` by list, and the settings that a later search needs."""
+    """A stored index. Its ``vectors``, ``clusters`` and ``removed`` keys lie in *segments*, one for each change.
 
-    def __init__(self, spark: SparkSession, path: str):
+    A segment is written once and counts from when ``index.json`` names it, so a change that fails leaves the index as
+    it was. `pairs` counts the comparisons with centres and vectors that the searches through this object have made.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, settings: dict | None = None):
         self.spark = spark
         self.path = path
-        self._settings = files.read_note(spark, f"{path}/index.json")
-        self._vectors = PartitionedTable(spark, f"{path}/vectors", self._settings["columns"], ["list_no"])
-        self._clusters = _cluster_table(spark, path)
+        self._settings = settings or files.read_note(spark, f"{path}/index.json")
+        if "segments" not in self._settings:
+            raise ValueError(f"{path} has an older layout; build it again")
         self.key: list[str] = self._settings["key"]
         self.dimension: int = self._settings["dimension"]
+        self.pairs = spark.sparkContext.accumulator(0)
+
+    def __len__(self) -> int:
+        return sum(self._settings["sizes"])
+
+    @staticmethod
+    def exists(spark: SparkSession, path: str) -> bool:
+        """Whether an index has been completed at `path`."""
+        return files.exists(spark, f"{path}/index.json")
+
+    @classmethod
+    def create(cls, like: DataFrame, path: str, key: Sequence[str], dimension: int) -> Self:
+        """An index without any row, for rows with the columns of `like`."""
+        files.write_note(like.sparkSession, f"{path}/index.json", _blank_settings(like, key, dimension, CLUSTER_SIZE))
+        return cls(like.sparkSession, path)
 
     @classmethod
     def build(
@@ -77,151 +111,241 @@ class VectorIndex:
         Search needs only rough centres, so these come from a few passes over all vectors. With `settled`, they are
         refined until hardly any vector would change its list.
         """
-        spark, settings = rows.sparkSession, {"key": list(key), "dimension": dimension, "cluster_size": cluster_size}
-        usable = _packed(usable_rows(rows, dimension), dimension).persist()
-        try:
-            count = usable.count()
-            clustering = _cluster(usable, count, dimension, lists or math.isqrt(count // cluster_size) + 1, settled)
-            members = _assign(usable, clustering)
-            table = PartitionedTable(spark, f"{path}/vectors", _extended(members, "cluster bigint"), ["list_no"])
-            sizes = _write_lists(table, members, None, **settings)
-        finally:
-            usable.unpersist()
-        _cluster_table(spark, path).replace(_cluster_centres(table.read(), key, dimension))
-        settings |= {"has_cluster_centres": True}
-        numbers = np.arange(len(clustering.centres), dtype=np.int32)
-        centres = pa.table({"list_no": numbers, "centre": to_column(clustering.centres)})
-        save(spark.createDataFrame(centres).coalesce(1), f"{path}/centres")
-        settings |= {"trained_on": count, "sizes": [sizes.get(list_no, 0) for list_no in numbers.tolist()]}
-        files.write_note(spark, f"{path}/index.json", settings | {"columns": table.schema.toNullable().toDDL()})
-        return cls(spark, path)
+        index = cls(rows.sparkSession, path, _blank_settings(rows, key, dimension, cluster_size))
+        index._train(_packed(usable_rows(rows, dimension), dimension), lists, settled)
+        return index
 
     @cached_property
     def centres(self) -> np.ndarray:
         """The unit centre of each list."""
-        lists = self.spark.read.schema("list_no int, centre array<double>").parquet(f"{self.path}/centres")
+        lists = self._read("centres", "list_no int, centre array<double>", self._settings["segments"][:1])
         return to_matrix(lists.toArrow().sort_by("list_no")["centre"], self.dimension)
 
+    @property
+    def lists(self) -> Lists:
+        """The centre, radius and size of each list."""
+        return Lists(self.centres, np.array(self._settings["radii"]), np.array(self._settings["sizes"]))
+
     @property
     def members(self) -> DataFrame:
         """The indexed rows with their `list_no`, their `centre_similarity` to that list, and their `cluster`."""
-        return self._vectors.read()
+        settings = self._settings
+        stored = self._read("vectors", f"{settings['columns']}, {_PLACEMENT}, cluster bigint", settings["segments"])
+        if settings["removals"]:
+            removed = self._read("removed", stored.select(self.key).schema.toDDL(), settings["removals"])
+            is_removed = [stored[name] == removed[name] for name in self.key] + [stored.segment < removed.segment]
+            is_small = settings["rows_removed"] <= MAX_BROADCAST_KEYS
+            stored = stored.join(F.broadcast(removed) if is_small else removed, is_removed, "left_anti")
+        return stored.drop("segment")
 
     @property
     def cluster_centres(self) -> DataFrame:
-        """The unit `_centre` of each `cluster` of each list. An index stored without them works them out."""
-        if self._settings.get("has_cluster_centres"):
-            return self._clusters.read()
-        return _cluster_centres(self.members, self.key, self.dimension)
+        """The unit `_centre` of each `cluster` of each list, and its `_radius`: the widest angle to a member."""
+        return self._read("clusters", _CLUSTERS, self._settings["segments"]).drop("segment")
+
+    def add(self, rows: DataFrame) -> int:
+        """Put in one usable row for each key that the index lacks, and return their number."""
+        with scratch_tables(self.spark) as write:
+            offered = write(_packed(usable_rows(rows, self.dimension), self.dimension))
+            known = having_keys(self.members.select(self.key), offered.select(self.key), offered.count())
+            return self.update(absent_from(known, offered, self.key))
 
-    def update(self, leaving: DataFrame, leaving_count: int, entering: DataFrame) -> bool:
-        """Take out the rows that match one of the `leaving` keys, put in `entering`, and rewrite the lists of either.
+    def update(self, entering: DataFrame, leaving: DataFrame | None = None) -> int:
+        """Take out the rows with the `leaving` keys, put in the usable ones of `entering`, and return their number.
 
-        It changes nothing and returns false if that would give over twice the rows that the lists were trained on.
+        Only these rows and keys are written. But once the changes outnumber the rows that the lists were trained on,
+        or the segments become many, the lists are trained anew on all rows, so that they grow in number with them.
         """
         settings = self._settings
-        entering = _packed(usable_rows(entering, self.dimension), self.dimension)
         with scratch_tables(self.spark) as write:
-            entering, left = write(entering), write(having_keys(self.members, leaving, leaving_count).select("list_no"))
-            if sum(settings["sizes"]) - left.count() + entering.count() > 2 * settings["trained_on"]:
-                return False
-            entering = write(_assign(entering, Clustering(self.centres, self.centres)))
-            touched = self._vectors.partitions_of(stack([left, entering]))
-            staying = without_keys(self._vectors.read(touched), leaving, leaving_count).drop("cluster")
-            members = stack([staying, entering])
-            sizes = _write_lists(self._vectors, members, touched, self.key, self.dimension, settings["cluster_size"])
-        self._clusters.replace(_cluster_centres(self._vectors.read(touched), self.key, self.dimension), touched)
-        for (list_no,) in touched:
-            settings["sizes"][int(list_no)] = sizes.get(int(list_no), 0)
-        files.write_note(self.spark, f"{self.path}/index.json", settings)
-        return True
+            entering, members = write(_packed(usable_rows(entering, self.dimension), self.dimension)), self.members
+            added, left = entering.count(), {}
+            if leaving is not None:
+                leaving = write(leaving.select(self.key))
+                leaving = write(having_keys(members.select(*self.key, "list_no"), leaving, leaving.count()))
+                left = dict(leaving.groupBy("list_no").count().collect())
+                members = members.join(leaving, self.key, "left_anti")
+            if not (changes := added + sum(left.values())):
+                return 0
+            segments = {*settings["segments"], *settings["removals"]}
+            if settings["rows_changed"] + changes > settings["trained_on"] or len(segments) >= MAX_SEGMENTS:
+                self._train(stack([members.select(entering.columns), entering]))
+                return added
+
+            segment = self._next_segment()
+            settings = settings | {"rows_changed": settings["rows_changed"] + changes}
+            if left:
+                leaving.drop("list_no").write.parquet(self._folder("removed", segment))
+                settings["sizes"] = [size - left.get(list_no, 0) for list_no, size in enumerate(settings["sizes"])]
+                settings["removals"] = [*settings["removals"], segment]
+                settings["rows_removed"] += sum(left.values())
+            if added:
+                settings = self._write(_assign(entering, Clustering(self.centres, self.centres)), segment, settings)
+            self._commit(settings)
+            return added
 
     def search(
         self,
         queries: DataFrame,
         k: int = TOP_K,
         probes: int | None = None,
-        clusters_per_list: int = CLUSTERS_PER_LIST,
+        clusters_per_list: int | None = None,
         max_broadcast_queries: int = MAX_BROADCAST_QUERIES,
+        recall: float = RECALL,
     ) -> DataFrame:
-        """For each row of (query_id, embedding), `k` hits with their true similarity.
+        """For each row of (query_id, embedding), `k` hits with their true similarity, a share of `recall` of them true.
 
-        A query goes to `probes` lists, by default three times the square root of their number. It is compared with all
-        of the nearest and `clusters_per_list` clusters of each other. Both trade time for recall: vectors that form
-        groups need fewer, and millions that are spread evenly need more. Either is raised if `k` rows take more.
+        The effort is tuned on a sample of the queries, which costs one scan of the index. A batch that is no larger
+        than a sample is answered exactly, as is any with a `recall` of 1. To save the scan, pass the `probes` and
+        `clusters_per_list` that `tune` gave for similar queries. If only one of them is given, the other has no limit.
         """
         usable = usable_rows(queries, self.dimension).select("query_id", "embedding")
-        if len(self.centres):
-            probing = _with_lists(usable, self.centres, self.probes_for(k, probes))
+        if probes or clusters_per_list:
+            effort = Effort(probes or len(self.centres), clusters_per_list or len(self))
         else:
-            probing = usable.selectExpr("*", "array(0) AS lists", "0 AS home")
-        stored, centres = self.members.drop("centre_similarity"), self.cluster_centres if clusters_per_list else None
-        return nearest(stored, probing, self.key, self.dimension, k, max_broadcast_queries, clusters_per_list, centres)
-
-    def neighbours(
-        self, k: int = TOP_K, probes: int | None = None, clusters_per_list: int = CLUSTERS_PER_LIST
+            usable = written(usable)
+            effort = self.tune(usable, k, recall)
+        hits = self.ranked(usable, k, effort, max_broadcast_queries)
+        return hits.withColumn("similarity", F.round("similarity", SHOWN_DECIMALS))
+
+    def tune(self, queries: DataFrame, k: int = TOP_K, recall: float = RECALL) -> Effort | None:
+        """The least effort at which a sample of `queries` vouches for `recall`; None for an exact search."""
+        if not 0 < recall <= 1:
+            raise ValueError("a recall lies above 0 and at most at 1")
+        usable = usable_rows(queries, self.dimension)
+        if recall == 1 or len(self) <= k or (count := usable.count()) <= MIN_SAMPLE:
+            return None
+        trial = Trial(self.members, self.key, self.dimension, usable, count, k)
+        return self.cheapest(trial.forecast(self.lists, self.cluster_centres, k), recall)
+
+    def cheapest(self, forecast: Forecast, recall: float) -> Effort | None:
+        """`Forecast.cheapest` for lists and clusters of this index's mean sizes."""
+        clusters = self._settings["clusters"]
+        return forecast.cheapest(recall, clusters / len(self.centres), len(self) / clusters)
+
+    def ranked(
+        self, queries: DataFrame, k: int, effort: Effort | None, max_broadcast_queries: int = MAX_BROADCAST_QUERIES
     ) -> DataFrame:
-        """For every indexed row, as `query_id`, `k` others that are near it.
+        """The best `k` hits that `effort` finds for usable `queries`, with similarities that are not rounded for show.
 
-        A row that finds another is also offered to that one. This second chance of meeting costs no comparison.
+        Without an effort they are exact. A first search of the home list then tells how far away a hit can be at
+        most, and the second meets every list and cluster that reaches into that angle.
         """
-        (key,) = self.key
-        queries = self.members.select(F.col(key).alias("query_id"), "embedding")
-        hits = self.search(queries, max(k + 1, clusters_per_list), probes, clusters_per_list, max_broadcast_queries=0)
-        both_ways = hits.where(F.col("query_id") != F.col(key)).selectExpr(
-            f"stack(2, query_id, {key}, {key}, query_id) AS (query_id, {key})", "similarity"
-        )
-        pairs = both_ways.groupBy("query_id", key).agg(F.max("similarity").alias("similarity"))
-        rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("similarity"), key))
-        return pairs.select("query_id", rank.alias("rank"), key, "similarity").where(F.col("rank") <= k)
-
-    def probes_for(self, k: int, probes: int | None = None) -> int:
-        """The number of lists that a search probes: at least as many as even the smallest need to hold `k` rows."""
-        enough = int(np.searchsorted(np.sort(self._settings["sizes"]).cumsum(), k)) + 1
-        return max(probes or math.ceil(PROBE_FACTOR * math.sqrt(len(self.centres))), enough)
-
-
-def _write_lists(
-    table: PartitionedTable,
-    members: DataFrame,
-    lists: set[Partition] | None,
-    key: list[str],
-    dimension: int,
-    cluster_size: int,
-) -> dict[int, int]:
-    """Divide the lists of `members` into clusters, store them in place of `lists`, and return the size of each."""
+        lists, all_clusters = self.lists, self._settings["clusters"]
+        if lists.sizes.max(initial=0) < k or len(lists.sizes) == 1:
+            effort = Effort(max(len(lists.sizes), 1), all_clusters)
+        if effort is None:
+            first = self.ranked(queries, k, Effort(1, 1), max_broadcast_queries).where(F.col("rank") == k)
+            reach = F.acos(F.greatest(F.col("similarity") - 2 / 10**RANKED_DECIMALS, F.lit(-1.0))).alias("reach")
+            queries = written(queries.join(first.select("query_id", reach), "query_id"))
+        probes, clusters = effort or (None, all_clusters)
+        stored, routed = self.members.drop("centre_similarity"), with_lists(queries, lists, k, probes, self.pairs)
+        if effort and (probes == 1 or clusters >= all_clusters):
+            stored, clusters, centres = stored.drop("cluster"), None, None
+        else:
+            centres, choices = self.cluster_centres, min((probes or 1) * clusters, all_clusters)
+            max_broadcast_queries = min(max_broadcast_queries, MAX_BROADCAST_CHOICES // choices)
+        options = {"clusters_per_list": clusters, "centres": centres, "decimals": RANKED_DECIMALS, "pairs": self.pairs}
+        return nearest(stored, routed, self.key, self.dimension, k, max_broadcast_queries, **options)
+
+    def _train(self, usable: DataFrame, lists: int | None = None, settled: bool = False) -> None:
+        """Make the packed rows `usable` the whole index, in lists of their own."""
+        settings, segment, usable = self._settings, self._next_segment(), usable.persist()
+        try:
+            count = usable.count()
+            lists = lists or math.isqrt(count // settings["cluster_size"]) + 1
+            clustering = _cluster(usable, count, self.dimension, lists, settled)
+            settings = settings | _contents(len(clustering.centres)) | {"trained_on": count}
+            settings = self._write(_assign(usable, clustering), segment, settings)
+        finally:
+            usable.unpersist()
+        numbers = np.arange(len(clustering.centres), dtype=np.int32)
+        centres = pa.table({"list_no": numbers, "centre": to_column(clustering.centres)})
+        self.spark.createDataFrame(centres).coalesce(1).write.parquet(self._folder("centres", segment))
+        self._commit(settings)
+        self.centres = clustering.centres
+
+    def _write(self, members: DataFrame, segment: int, settings: dict) -> dict:
+        """Store rows that have their lists as a segment, in clusters of their own, and return `settings` with it."""
+        found = members.groupBy("list_no").agg(F.count("*"), F.min("centre_similarity")).collect()
+        sizes, radii, cluster_size = list(settings["sizes"]), list(settings["radii"]), settings["cluster_size"]
+        for list_no, size, worst_fit in found:
+            sizes[list_no] += size
+            radii[list_no] = max(radii[list_no], float(angles(worst_fit)))
+        parts = {list_no: math.ceil(size * self.dimension / _PART_NUMBERS) for list_no, size, _ in found}
+        clustered = _with_clusters(members, parts, len(settings["segments"]), self.key, self.dimension, cluster_size)
+        clustered.write.parquet(self._folder("vectors", segment), partitionBy="list_no", compression="snappy")
+        stored = self.spark.read.schema(clustered.schema).parquet(self._folder("vectors", segment))
+        _cluster_centres(stored, self.key, self.dimension).write.parquet(self._folder("clusters", segment))
+        clusters = settings["clusters"] + sum(math.ceil(size / cluster_size) + parts[no] - 1 for no, size, _ in found)
+        segments = [*settings["segments"], segment]
+        return settings | {"segments": segments, "sizes": sizes, "radii": radii, "clusters": clusters}
+
+    def _commit(self, settings: dict) -> None:
+        files.write_note(self.spark, f"{self.path}/index.json", settings)
+        self._settings = settings
+
+    def _next_segment(self) -> int:
+        """A number that no folder has, not even one that a failed change left behind."""
+        folders = files.glob(self.spark, f"{self.path}/*/segment=*")
+        return max((int(folder.rpartition("=")[2]) for folder in folders), default=0) + 1
+
+    def _folder(self, table: str, segment: int) -> str:
+        return f"{self.path}/{table}/segment={segment}"
+
+    def _read(self, table: str, columns: str, segments: Sequence[int]) -> DataFrame:
+        nothing = small_frame(self.spark, [], f"{columns}, segment int")
+        if not segments:
+            return nothing
+        reader = self.spark.read.schema(nothing.schema).option("basePath", f"{self.path}/{table}")
+        return reader.parquet(*(self._folder(table, segment) for segment in segments)).select(nothing.columns)
+
+
+def _contents(lists: int) -> dict:
+    """The settings that describe what an index holds, while its `lists` are empty."""
+    counts = dict.fromkeys(["trained_on", "clusters", "rows_changed", "rows_removed"], 0)
+    return counts | {"segments": [], "removals": [], "sizes": [0] * lists, "radii": [0.0] * lists}
+
+
+def _blank_settings(like: DataFrame, key: Sequence[str], dimension: int, cluster_size: int) -> dict:
+    columns = extended_schema(like.drop("embedding"), "embedding binary").toNullable().toDDL()
+    return {"key": list(key), "dimension": dimension, "cluster_size": cluster_size, "columns": columns} | _contents(0)
+
+
+def _with_clusters(
+    members: DataFrame, parts: dict[int, int], series: int, key: list[str], dimension: int, cluster_size: int
+) -> DataFrame:
+    """Deal each list out into its number of `parts`, and add each row's `cluster`, numbered within a `series`."""
 
     def divide(rows: pa.Table) -> pa.Table:
         rows = rows.sort_by([(name, "ascending") for name in key])
-        clusters = small_clusters(directions(rows, dimension), cluster_size) + (rows["part"].to_numpy() << 32)
-        return rows.drop_columns("part").append_column("cluster", pa.array(clusters))
+        first = ((series << _NUMBER_BITS) + rows["part"].to_numpy()) << _NUMBER_BITS
+        clusters = first + small_clusters(directions(rows, dimension), cluster_size)
+        return rows.drop_columns("part").append_column("cluster", pa.array(clusters)).sort_by("cluster")
 
-    sizes = dict(members.groupBy("list_no").count().collect())
-    parts = {list_no: math.ceil(size * dimension / _PART_NUMBERS) for list_no, size in sizes.items()}
+    spark = members.sparkSession
     # There are no more rows than the lists have centres.
-    with_parts = members.join(F.broadcast(small_frame(table.spark, parts.items(), "list_no int, parts int")), "list_no")
+    with_parts = members.join(F.broadcast(small_frame(spark, parts.items(), "list_no int, parts int")), "list_no")
     dealt = with_parts.select(*members.columns, F.pmod(F.xxhash64(*key), "parts").alias("part"))
-    tasks = min(max(sum(parts.values()), 1), shuffle_partitions(table.spark))
+    tasks = min(max(sum(parts.values()), 1), shuffle_partitions(spark))
     grouped = dealt.repartition(tasks, "list_no", "part").groupBy("list_no", "part")
-    table.replace(grouped.applyInArrow(divide, _extended(members, "cluster bigint")), lists)
-    return sizes
-
-
-def _cluster_table(spark: SparkSession, path: str) -> PartitionedTable:
-    return PartitionedTable(spark, f"{path}/clusters", _CLUSTERS, ["list_no"])
+    return grouped.applyInArrow(divide, extended_schema(members, "cluster bigint"))
 
 
 def _cluster_centres(members: DataFrame, key: Sequence[str], dimension: int) -> DataFrame:
-    """The mean direction of all members of each cluster, from one part of a list at a time."""
+    """The mean direction and the radius of each cluster, from one part of a list at a time."""
 
     def average(rows: pa.Table) -> pa.Table:
-        rows = rows.sort_by([(name, "ascending") for name in key])
-        clusters = rows["cluster"].to_numpy()
-        centres = mean_directions(directions(rows, dimension), clusters).astype(np.float32)
-        firsts = rows.select(["list_no", "cluster"]).take(np.unique(clusters, return_index=True)[1])
-        return firsts.append_column("_centre", to_column(centres))
-
-    parts = members.select(*key, "embedding", "list_no", "cluster", F.shiftright("cluster", 32).alias("part"))
+        rows = rows.sort_by([(name, "ascending") for name in ("cluster", *key)])
+        points, clusters = directions(rows, dimension), rows["cluster"].to_numpy()
+        _, firsts, homes = np.unique(clusters, return_index=True, return_inverse=True)
+        centres = mean_directions(points, clusters).astype(np.float32)
+        fits = np.einsum("ij,ij->i", points, unit_rows(centres.astype(np.float64))[homes])
+        described = rows.select(["list_no", "cluster"]).take(firsts).append_column("_centre", to_column(centres))
+        return described.append_column("_radius", pa.array(angles(np.minimum.reduceat(fits, firsts))))
+
+    part = F.shiftright("cluster", _NUMBER_BITS).alias("part")
+    parts = members.select(*key, "embedding", "list_no", "cluster", part)
     return parts.groupBy("list_no", "part").applyInArrow(average, _CLUSTERS)
 
 
@@ -233,7 +357,7 @@ def _packed(usable: DataFrame, dimension: int) -> DataFrame:
 
     if ("embedding", "binary") in usable.dtypes:
         return usable
-    return usable.mapInArrow(pack, _extended(usable.drop("embedding"), "embedding binary"))
+    return usable.mapInArrow(pack, extended_schema(usable.drop("embedding"), "embedding binary"))
 
 
 def _cluster(usable: DataFrame, count: int, dimension: int, lists: int, settled: bool) -> Clustering:
@@ -255,20 +379,4 @@ def _assign(usable: DataFrame, clustering: Clustering) -> DataFrame:
             similarity = pa.array(np.einsum("ij,ij->i", points, centres[home]))
             yield batch.append_column("list_no", pa.array(home)).append_column("centre_similarity", similarity)
 
-    return usable.mapInArrow(assign, _extended(usable, "list_no int, centre_similarity double"))
-
-
-def _with_lists(queries: DataFrame, centres: np.ndarray, probes: int) -> DataFrame:
-    shared = queries.sparkSession.sparkContext.broadcast(centres)
-
-    def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            points = directions(batch, shared.value.shape[1])
-            lists, home = nearest_centres(points, shared.value, probes), nearest_centres(points, shared.value)[:, 0]
-            yield batch.append_column("lists", to_column(lists)).append_column("home", pa.array(home))
-
-    return queries.mapInArrow(route, _extended(queries, "lists array<int>, home int"))
-
-
-def _extended(rows: DataFrame, columns: str) -> StructType:
-    return StructType([*rows.schema, *StructType.fromDDL(columns)])
+    return usable.mapInArrow(assign, extended_schema(usable, _PLACEMENT))

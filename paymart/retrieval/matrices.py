@@ -15,6 +15,9 @@ MAX_SCORE_CELLS = 2**20
 
 _PACKED = np.dtype("<f4")
 
+# In radians: well above what rounding can do to an angle, even to a very small one.
+_ANGLE_TOLERANCE = 1e-6
+
 
 def to_matrix(column: pa.Array | pa.ChunkedArray, dimension: int) -> np.ndarray:
     """One row of doubles per vector, from arrays or from packed vectors."""
@@ -55,6 +58,19 @@ def mean_directions(vectors: np.ndarray, groups: np.ndarray) -> np.ndarray:
     return unit_rows(np.add.reduceat(vectors[order], np.unique(groups[order], return_index=True)[1]))
 
 
+def angles(similarities: np.ndarray | float) -> np.ndarray:
+    """The angles that have these cosines."""
+    return np.arccos(np.clip(similarities, -1, 1))
+
+
+def within_reach(similarities: np.ndarray, radii: np.ndarray, reaches: np.ndarray) -> np.ndarray:
+    """For each query and group, whether a member can lie within the query's reach, by the triangle inequality.
+
+    `similarities` are those to the groups' centres. Radii and reaches are angles.
+    """
+    return angles(similarities) - radii <= reaches[:, None] + _ANGLE_TOLERANCE
+
+
 def row_blocks(rows: int, columns: int) -> Iterator[slice]:
     """Slices of `rows` that are small enough to be scored against `columns` vectors at once."""
     step = max(1, MAX_SCORE_CELLS // max(columns, 1))

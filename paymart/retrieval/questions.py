@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from paymart.operators.frames import with_totals
 from paymart.retrieval.encoders import QUERY_MODE, Encoder, check_signature, embed, sign
-from paymart.retrieval.index import VectorIndex
+from paymart.retrieval.index import RECALL, VectorIndex
 from paymart.retrieval.search import TOP_K, nearest
 from paymart.retrieval.store import CHUNK_KEY
 
@@ -29,24 +29,26 @@ def retrieve(chunks: DataFrame, questions: DataFrame, encoder: Encoder, k: int =
     return hits.withColumnRenamed("query_id", "case_id")
 
 
-def index_entries(chunks: DataFrame) -> DataFrame:
-    """What an index holds of the encoded chunks: their keys and heading paths. The texts stay in the store."""
-    return chunks.select(*CHUNK_KEY, "metadata.heading_path", "embedding")
-
-
 def index_chunks(chunks: DataFrame, path: str, encoder: Encoder) -> VectorIndex:
-    """Index the encoded chunks."""
-    index = VectorIndex.build(index_entries(chunks), path, CHUNK_KEY, encoder.dimension)
+    """Index the encoded chunks by their keys, with their heading paths but without their texts."""
+    entries = chunks.select(*CHUNK_KEY, "metadata.heading_path", "embedding")
+    index = VectorIndex.build(entries, path, CHUNK_KEY, encoder.dimension)
     sign(index.spark, path, encoder)
     return index
 
 
 def retrieve_from_index(
-    index: VectorIndex, questions: DataFrame, encoder: Encoder, k: int = TOP_K, probes: int | None = None
+    index: VectorIndex,
+    questions: DataFrame,
+    encoder: Encoder,
+    k: int = TOP_K,
+    probes: int | None = None,
+    recall: float = RECALL,
 ) -> DataFrame:
-    """`k` similar chunks for each question, from the index lists that are nearest to it."""
+    """`k` similar entries of the index for each question: from its nearest `probes` lists, or else at a `recall`."""
     check_signature(index.spark, index.path, encoder)
-    return index.search(encode_questions(questions, encoder), k, probes).withColumnRenamed("query_id", "case_id")
+    hits = index.search(encode_questions(questions, encoder), k, probes, recall=recall)
+    return hits.withColumnRenamed("query_id", "case_id")
 
 
 def judge_best_hits(chunks: DataFrame, cases: DataFrame, encoder: Encoder) -> DataFrame:

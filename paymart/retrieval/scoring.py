@@ -6,15 +6,17 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Accumulator
 from pyspark.sql import DataFrame
 
-from paymart.retrieval.matrices import directions, row_blocks, to_matrix, top_values
+from paymart.retrieval.matrices import directions, row_blocks, to_matrix, top_values, unit_rows, within_reach
 
 # Hits are ranked by similarity to this many decimals, so that noise in the last bits cannot reorder equals.
 RANKED_DECIMALS = 9
 
 # By list and cluster, the positions of the queries that are to meet it.
 Choices = dict[tuple[int, int], np.ndarray]
+Choice = tuple[tuple[int, int], np.ndarray]
 
 
 def in_lists(stored: DataFrame, lists: Collection[int]) -> DataFrame:
@@ -25,7 +27,8 @@ def in_lists(stored: DataFrame, lists: Collection[int]) -> DataFrame:
 class Scorer(NamedTuple):
     """Finds the best `k` hits, settles ties by the `key` columns, and gives each hit the `carried` ones.
 
-    With `clusters_per_list`, a query meets all of its `home` list, but only the nearest clusters of its other lists.
+    With `clusters_per_list`, a query meets all of its `home` list, but only the nearest clusters of its other lists,
+    or if it has a `reach`, those that can hold a vector within that angle. `pairs` counts the comparisons.
     """
 
     key: list[str]
@@ -33,27 +36,30 @@ class Scorer(NamedTuple):
     dimension: int
     k: int
     clusters_per_list: int | None = None
+    pairs: Accumulator | None = None
 
-    def choose_clusters(self, centres: pa.Table, queries: pa.Table) -> Choices:
-        """Each query's nearest clusters in the lists of `centres`, which has the `_centre` of all their clusters.
+    def choose_clusters(self, centres: pa.Table, queries: pa.Table) -> Iterator[Choice]:
+        """Each query's clusters in the lists of `centres`, which has the `_centre` and `_radius` of all their clusters.
 
         Ties go by the cluster's number, so a query's choice does not depend on the other queries.
         """
-        centres, choices = centres.sort_by("cluster"), {}
-        vectors, clusters = to_matrix(centres["_centre"], self.dimension), centres["cluster"].to_pylist()
-        query_vectors = directions(queries, self.dimension) * 10**RANKED_DECIMALS
+        centres = centres.sort_by("cluster")
+        vectors, clusters = unit_rows(to_matrix(centres["_centre"], self.dimension)), centres["cluster"].to_pylist()
+        query_vectors, homes = directions(queries, self.dimension), queries["home"].to_numpy()
+        reaches = queries["reach"].to_numpy() if "reach" in queries.column_names else None
         for list_no, askers, own in _by_list(centres, queries):
-            askers = askers[queries["home"].take(askers).to_numpy() != list_no]
-            steps, count = 2 ** len(own).bit_length(), min(max(self.clusters_per_list, self.k), len(own))
-            chosen = np.empty((len(askers), count), np.int32)
+            askers, radii = askers[homes[askers] != list_no], centres["_radius"].take(own).to_numpy()
+            chosen = np.zeros((len(own), len(askers)), bool)
             for block in row_blocks(len(askers), len(own)):
-                scores = np.rint(query_vectors[askers[block]] @ vectors[own].T).astype(np.int64)
-                chosen[block] = -top_values(scores * steps - np.arange(len(own)), count) % steps
-            for number, places in _positions_by_value(chosen.ravel()).items():
-                choices[list_no, clusters[own[number]]] = askers[places // count].astype(np.int32)
-        return choices
-
-    def best_matches(self, stored: pa.Table, queries: pa.Table, choices: Choices | None = None) -> pa.Table:
+                scores = self._compare(query_vectors[askers[block]], vectors[own])
+                near = self._nearest(scores) if reaches is None else within_reach(scores, radii, reaches[askers[block]])
+                chosen[:, block] = near.T
+            for number in np.flatnonzero(chosen.any(axis=1)):
+                yield (list_no, clusters[own[number]]), askers[chosen[number]].astype(np.int32)
+
+    def best_matches(
+        self, stored: pa.Table, queries: pa.Table, choices: Choices | Iterator[Choice] | None = None
+    ) -> pa.Table:
         """Each query's best `k` among the stored rows in its lists, or in its home list and its chosen clusters."""
         stored = stored.sort_by([(name, "ascending") for name in self.key])
         stored_vectors = directions(stored, self.dimension)
@@ -62,13 +68,15 @@ class Scorer(NamedTuple):
         # One double holds a hit exactly: its whole part is the score, and its fraction falls with the row's position.
         # The greatest values are thus the best hits with ties settled by key, and no positions need to be carried.
         steps = 2 ** len(stored).bit_length()
-        best = np.full((len(queries), self.k), -np.inf)
-        for askers, members in self.meetings(stored, queries, choices):
+        best, to_beat = np.full((len(queries), self.k), -np.inf), np.full(len(queries), -np.inf)
+        for askers, members in self._meetings(stored, queries, choices):
             member_vectors = stored_vectors[members]
             for block in row_blocks(len(askers), len(members)):
-                hits = np.rint(query_vectors[askers[block]] @ member_vectors.T)
-                hits += (steps - 1 - members) / steps
-                best[askers[block]] = top_values(np.hstack([best[askers[block]], top_values(hits, self.k)]), self.k)
+                scores = self._compare(member_vectors, query_vectors[askers[block]])
+                may_gain = scores.max(axis=0) + 2 > to_beat[askers[block]]
+                gaining, hits = askers[block][may_gain], np.rint(scores.T[may_gain]) + (steps - 1 - members) / steps
+                best[gaining] = merged = top_values(np.hstack([best[gaining], hits]), self.k)
+                to_beat[gaining] = merged.min(axis=1)
 
         query, place = np.nonzero(best > -np.inf)
         score, fraction = np.divmod(best[query, place], 1)
@@ -76,18 +84,33 @@ class Scorer(NamedTuple):
         found = found.add_column(0, "query_id", queries["query_id"].take(query))
         return found.append_column("similarity", pa.array(score / 10**RANKED_DECIMALS))
 
-    def meetings(
-        self, stored: pa.Table, queries: pa.Table, choices: Choices | None
+    def _compare(self, some: np.ndarray, others: np.ndarray) -> np.ndarray:
+        if self.pairs is not None:
+            self.pairs.add(len(some) * len(others))
+        return some @ others.T
+
+    def _nearest(self, scores: np.ndarray) -> np.ndarray:
+        """Which are each row's highest `clusters_per_list` scores."""
+        count = scores.shape[1]
+        ranked = np.rint(scores * 10**RANKED_DECIMALS).astype(np.int64) * count - np.arange(count)
+        return ranked >= top_values(ranked.copy(), self.clusters_per_list).min(axis=1, keepdims=True)
+
+    @staticmethod
+    def _meetings(
+        stored: pa.Table, queries: pa.Table, choices: Choices | Iterator[Choice] | None
     ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """Groups of queries, each with the stored rows that it is to be scored against."""
+        clusters = {}
         for list_no, askers, members in _by_list(stored, queries):
             if choices is None:
                 yield askers, members
                 continue
             yield askers[queries["home"].take(askers).to_numpy() == list_no], members
             for cluster, places in _positions_by_value(stored["cluster"].take(members).to_numpy()).items():
-                if (list_no, cluster) in choices:
-                    yield choices[list_no, cluster], members[places]
+                clusters[list_no, cluster] = members[places]
+        if isinstance(choices, dict):
+            choices = [(name, choices[name]) for name in clusters if name in choices]
+        yield from ((askers, clusters[name]) for name, askers in choices or () if name in clusters)
 
 
 def _by_list(rows: pa.Table, queries: pa.Table) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:

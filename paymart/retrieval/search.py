@@ -9,7 +9,7 @@ from collections.abc import Iterator, Sequence
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import Broadcast
+from pyspark import Accumulator, Broadcast
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, DoubleType, StructField, StructType
@@ -22,8 +22,8 @@ from paymart.sources.workspace import written
 
 TOP_K = 5
 MAX_BROADCAST_QUERIES = 4_096
+SHOWN_DECIMALS = 4
 
-_SHOWN_DECIMALS = 4
 _CHOICES = "key array<bigint>, askers array<int>"
 
 
@@ -40,7 +40,7 @@ def nearest_to_vector(stored: DataFrame, vector: Sequence[float], key: Sequence[
     best = scored.orderBy(F.desc("similarity"), *key).limit(k)
     in_order = F.sort_array(F.collect_list(F.struct(-F.col("similarity"), *key, F.struct("*").alias("hit"))))
     hits = best.agg(in_order.alias("hits")).select(F.posexplode("hits")).selectExpr("pos + 1 AS rank", "col.hit.*")
-    return hits.withColumn("similarity", F.round("similarity", _SHOWN_DECIMALS))
+    return hits.withColumn("similarity", F.round("similarity", SHOWN_DECIMALS))
 
 
 def nearest(
@@ -52,6 +52,8 @@ def nearest(
     max_broadcast_queries: int = MAX_BROADCAST_QUERIES,
     clusters_per_list: int | None = None,
     centres: DataFrame | None = None,
+    decimals: int = SHOWN_DECIMALS,
+    pairs: Accumulator | None = None,
 ) -> DataFrame:
     """For each query, the `k` most similar stored rows, with `query_id`, `rank` and `similarity`.
 
@@ -59,7 +61,8 @@ def nearest(
     `query_id` and `embedding`. Rows without a usable vector are ignored on both sides. The search is exact,
     unless `stored` has a `list_no` and `queries` an array of `lists`: a query then meets only those lists, and
     with `clusters_per_list` only so many values of `cluster` within each but its `home` list. These are chosen from
-    `centres`, which has the `list_no`, `cluster` and `_centre` of each, however many queries there are.
+    `centres`, which has the `list_no`, `cluster`, `_centre` and `_radius` of each, however many queries there are.
+    A query with a `reach` meets all clusters within that angle instead. `pairs` counts the comparisons.
 
     Up to `max_broadcast_queries` queries are sent to the stored rows, which are scanned once and not moved.
     Beyond that, both sides are shuffled into tiles of bounded size, which reads them twice. An exact search
@@ -73,10 +76,11 @@ def nearest(
         stored, queries = stored.withColumn("list_no", F.lit(0)), queries.withColumn("lists", F.lit([0]))
     stored = usable_rows(stored, dimension)
     queries = usable_rows(queries, dimension)
-    queries = queries.select("query_id", "embedding", "lists", *(["home"] if clusters_per_list else []))
+    guides = [name for name in ("home", "reach") if clusters_per_list and name in queries.columns]
+    queries = queries.select("query_id", "embedding", "lists", *guides)
 
     carried = stored.drop("embedding", "list_no", *(["cluster"] if clusters_per_list else [])).schema
-    scorer = Scorer(list(key), carried.names, dimension, k, clusters_per_list)
+    scorer = Scorer(list(key), carried.names, dimension, k, clusters_per_list, pairs)
     schema = StructType([queries.schema["query_id"], *carried, StructField("similarity", DoubleType())])
     few = queries.take(max_broadcast_queries + 1) if max_broadcast_queries else None
     if few is not None and len(few) <= max_broadcast_queries:
@@ -88,7 +92,7 @@ def nearest(
 
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("similarity"), *key))
     hits = candidates.withColumn("rank", rank).where(F.col("rank") <= k)
-    return hits.select("query_id", "rank", *carried.names, F.round("similarity", _SHOWN_DECIMALS).alias("similarity"))
+    return hits.select("query_id", "rank", *carried.names, F.round("similarity", decimals).alias("similarity"))
 
 
 def _score_in_place(
@@ -110,7 +114,7 @@ def _choices(centres: DataFrame, queries: Broadcast, scorer: Scorer) -> Choices:
     """The clusters that a few queries choose. Tasks work them out list by list, so the centres are not collected."""
 
     def choose(own: pa.Table) -> pa.Table:
-        chosen = scorer.choose_clusters(own, queries.value)
+        chosen = dict(scorer.choose_clusters(own, queries.value))
         keys, askers = pa.array(chosen.keys(), pa.list_(pa.int64())), pa.array(chosen.values(), pa.list_(pa.int32()))
         return pa.table({"key": keys, "askers": askers})
 

@@ -62,7 +62,7 @@ def score_in_tiles(
             .withColumn("_part", _each_of("_parts"))
             .withColumn("_block", _each_of("_blocks"))
         )
-        stored_tiles, columns = stack([stored_tiles, centre_tiles]), [*columns, "_centre"]
+        stored_tiles, columns = stack([stored_tiles, centre_tiles]), [*columns, "_centre", "_radius"]
     query_tiles = (
         queries.withColumn("_cell", F.explode(F.array_distinct(F.transform("lists", lambda n: F.get(cell_numbers, n)))))
         .join(layout, "_cell")

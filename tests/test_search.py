@@ -8,6 +8,7 @@ from paymart.plans import retrieval as plans
 from paymart.retrieval import index, search, tiles
 from paymart.retrieval.index import VectorIndex
 from paymart.retrieval.matrices import to_packed_column
+from paymart.retrieval.neighbours import neighbour_graph
 from paymart.schema import EMBEDDINGS
 from paymart.sources.raw import RawZone
 from tests import brute_force
@@ -41,6 +42,15 @@ def other_vectors(folder: str) -> dict[int, dict]:
     return {query: {key: value for key, value in hits.items() if key != query} for query, hits in ranked.items()}
 
 
+def test_an_index_gives_questions_exactly_their_best_chunks(setting):
+    spark, folder = setting
+    assert sorted(tuples(plans.exact_indexed_retrieval(spark, folder))) == [
+        (case_id, rank, *key, brute_force.chunks(folder)[key]["heading_path"], shown(similarity))
+        for case_id, ranked in sorted(brute_force.ranked_chunks(folder).items())
+        for rank, (key, similarity) in enumerate(list(ranked.items())[:5], start=1)
+    ]
+
+
 def test_questions_find_exactly_their_best_chunks(setting):
     spark, folder = setting
     chunks = brute_force.chunks(folder)
@@ -95,14 +105,14 @@ def test_exact_search_is_the_same_by_broadcast_and_by_tiles(harsh, awkward_dir,
 
 def test_the_index_finds_most_true_neighbours(setting):
     spark, folder = setting
-    assert recall(tuples(plans.approximate_vector_search(spark, folder)), other_vectors(folder)) >= 0.7
+    assert recall(tuples(plans.approximate_vector_search(spark, folder)), other_vectors(folder)) >= 0.9
 
 
 def test_the_index_finds_most_true_chunks(setting):
     spark, folder = setting
     hits = tuples(plans.approximate_question_retrieval(spark, folder))
     assert all(brute_force.chunks(folder)[hit[2:4]]["heading_path"] == hit[4] for hit in hits)
-    assert recall([(*hit[:2], hit[2:4], hit[5]) for hit in hits], brute_force.ranked_chunks(folder)) >= 0.8
+    assert recall([(*hit[:2], hit[2:4], hit[5]) for hit in hits], brute_force.ranked_chunks(folder)) >= 0.9
 
 
 @pytest.mark.parametrize("signs", [[1], [1, -1], [1, -1, 1, -1, 1, 1, -1, -1, 1]])
@@ -128,10 +138,10 @@ def test_recall_holds_for_many_evenly_spread_vectors_in_lists_that_are_split(spa
     monkeypatch.setattr(index, "_PART_NUMBERS", 64 * 500)
     vectors = brute_force.unit(np.random.default_rng(0).normal(size=(20_000, 64))).astype(np.float32)
     stored = spark.createDataFrame(pa.table({"vec_id": np.arange(20_000), "embedding": to_packed_column(vectors)}))
-    hits = VectorIndex.build(stored, str(tmp_path), ["vec_id"], 64).neighbours().toArrow()
+    hits = neighbour_graph(VectorIndex.build(stored, str(tmp_path), ["vec_id"], 64)).hits.toArrow()
     assert len(hits) == 5 * len(vectors)
     nearest = np.argsort(-(vectors[:500] @ vectors.T))[:, 1:6]
-    assert np.mean([key in nearest[query] for query, _, key, _ in tuples(hits) if query < 500]) >= 0.7
+    assert np.mean([key in nearest[query] for query, _, key, _ in tuples(hits) if query < 500]) >= 0.9
 
 
 def test_indexed_hits_do_not_depend_on_batches_or_on_the_number_of_queries(spark, tmp_path, monkeypatch):
