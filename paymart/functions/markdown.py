@@ -19,6 +19,7 @@ CONTINUED = " (continued)"
 
 _RULE_LINE = r"(?U)\n[^\S\n]*+---[^\S\n]*+(?=\n|\z)"
 _HEADING_MARK = r"(?U)\n#{%d}(?=[^\S\n][^\n])"
+_HEADING_LINE = r"(?U)\n(#{1,%d}[^\S\n][^\n]++)" % DEEPEST_HEADING
 
 
 def strip(text: Column) -> Column:
@@ -26,6 +27,17 @@ def strip(text: Column) -> Column:
     return F.btrim(text, F.lit(WHITE_SPACE))
 
 
+def heading_lines(text: Column) -> Column:
+    """An array of the lines that are headings, with their marks."""
+    return F.regexp_extract_all(F.concat(F.lit("\n"), text), F.lit(_HEADING_LINE))
+
+
+def heading_left_in_force(lines: Column, level: int) -> Column:
+    """Which of some `heading_lines` holds at `level` after them: empty if cleared, null if none affects it."""
+    last = F.try_element_at(F.filter(lines, lambda line: ~line.startswith("#" * (level + 1))), F.lit(-1))
+    return F.when(last.startswith("#" * level), last).when(last.isNotNull(), "")
+
+
 def _piece(titles: Column, lines: Column) -> Column:
     """A stretch of text under `titles`. Each of its `lines` is preceded by a line feed."""
     return F.struct(titles.alias("titles"), lines.alias("lines"))

@@ -1,10 +1,12 @@
-"""Documents as sections and chunks. A document is a row of (source, document_type, text)."""
+"""Documents as sections and chunks. A document is a row of (source, document_type, text), or several `pieces`."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from paymart.functions import markdown
 from paymart.operators.frames import with_totals
+from paymart.retrieval.pieces import PIECE_KEY, has_pieces, over_earlier, with_headings_in_force
+from paymart.sources.workspace import written
 
 MIN_CHARS = 100
 MAX_CHARS = 2_000
@@ -13,7 +15,12 @@ MAX_CHARS = 2_000
 def markdown_sections(documents: DataFrame) -> DataFrame:
     """One row per heading, numbered from 1, with its path and body. Text before the first heading is section 0."""
     numbered = F.posexplode(markdown.sections(F.col("text"))).alias("section_no", "section")
-    sections = documents.select("source", "document_type", numbered)
+    sections = _whole(documents).select("source", "document_type", numbered)
+    if has_pieces(documents):
+        cut = _pieces(documents).select("*", numbered)
+        own = cut.where("section_no > borrowed_headings OR piece_no = 0")
+        section_no = "int(section_no - borrowed_headings + earlier_headings)"
+        sections = sections.union(own.selectExpr("source", "document_type", section_no, "section"))
     return sections.where("section_no > 0 OR section.body <> ''").select(
         "source", "section_no", "document_type", "section.*"
     )
@@ -26,15 +33,28 @@ def document_chunks(documents: DataFrame, min_chars: int = MIN_CHARS, max_chars:
     Sections under `min_chars` are dropped, and those over `max_chars` are split between paragraphs.
     """
     numbered = F.posexplode(markdown.chunks(F.col("text"), min_chars, max_chars)).alias("position", "chunk")
-    chunks = documents.select("source", "document_type", numbered)
+    chunks = _whole(documents).select("source", "document_type", numbered)
+    if has_pieces(documents):
+        cut = written(_pieces(documents).select(*PIECE_KEY, "document_type", numbered))
+        starts = cut.groupBy(PIECE_KEY).count().withColumn("start", F.zeroifnull(over_earlier(F.sum("count"))))
+        placed = cut.join(starts, PIECE_KEY).selectExpr("source", "document_type", "int(start + position)", "chunk")
+        chunks = chunks.union(placed)
     return chunks.selectExpr("source", "position + 1 AS chunk_no", "document_type", "chunk.*")
 
 
 def chunk_stats(documents: DataFrame, min_chars: int = MIN_CHARS, max_chars: int = MAX_CHARS) -> DataFrame:
-    """Per document, its number of chunks and the length of the longest, beside the collection's total."""
+    """Per whole document, its number of chunks and the length of the longest, beside the collection's total."""
     lengths = F.transform(markdown.chunks(F.col("text"), min_chars, max_chars), lambda chunk: F.length(chunk["text"]))
     measured = documents.select("source", "document_type", lengths.alias("lengths"))
     stats = measured.selectExpr(
         "source", "document_type", "bigint(size(lengths)) AS chunk_count", "array_max(lengths) AS max_chars"
     )
     return with_totals(stats, total_chunks=F.sum("chunk_count"))
+
+
+def _whole(documents: DataFrame) -> DataFrame:
+    return documents.where("piece_no IS NULL") if has_pieces(documents) else documents
+
+
+def _pieces(documents: DataFrame) -> DataFrame:
+    return with_headings_in_force(documents.where("piece_no IS NOT NULL"))

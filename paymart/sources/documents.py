@@ -2,9 +2,11 @@
 
 Spark's own readers pass over empty files and over names that start with a dot or an underscore, which documentation
 uses freely. So tasks list the folders and read the files themselves, on any file system that Arrow can reach.
+A large file is shared by byte ranges: each task takes the sections whose heading begins in its range.
 """
 
 import math
+import re
 from collections.abc import Iterator, Mapping
 from urllib.parse import quote
 
@@ -13,6 +15,7 @@ from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from paymart.functions.markdown import DEEPEST_HEADING, WHITE_SPACE
 from paymart.operators.frames import stack
 from paymart.session import small_frame
 from paymart.sources import files, workspace
@@ -21,6 +24,15 @@ from paymart.sources import files, workspace
 _BYTES_PER_OPENING = 2**18
 _BYTES_PER_TASK = 2**27
 
+# A file of more bytes than this is read in ranges of this size.
+RANGE_BYTES = 2**24
+
+# The end of the line before a heading, in UTF-8. It is sought so many bytes at a time, with room for a whole match.
+_SPACE = b"|".join(re.escape(space.encode()) for space in WHITE_SPACE if space != "\n")
+_BEFORE_HEADING = re.compile(rb"\n#{1,%d}(?:%b)[^\n]" % (DEEPEST_HEADING, _SPACE))
+_SEARCHED_BYTES = 2**16
+_LONGEST_MATCH = 16
+
 
 def open_folder(address: str) -> fs.SubTreeFileSystem:
     """The file system below a folder, which is given in its full form."""
@@ -47,31 +59,53 @@ def _listing(spark: SparkSession, address: str, suffix: str) -> DataFrame:
     return stack(levels).where("byte_count IS NOT NULL")
 
 
-def read_files(spark: SparkSession, folder: str, suffix: str = ".md") -> DataFrame:
+def _next_heading(file: pa.NativeFile, start: int, end: int) -> int:
+    """Where the first heading line from byte `start` on begins, or `end` if there is none before that."""
+    for offset in range(start - 1, end, _SEARCHED_BYTES):
+        if found := _BEFORE_HEADING.search(file.read_at(_SEARCHED_BYTES + _LONGEST_MATCH, offset)):
+            return min(offset + found.start() + 1, end)
+    return end
+
+
+def _piece(file: pa.NativeFile, size: int, start: int, end: int) -> bytes:
+    """The sections of a file whose heading begins in a range of bytes. The first range has what comes before them."""
+    first = _next_heading(file, start, end) if start else 0
+    if first == end:
+        return b""
+    return file.read_at((_next_heading(file, end, size) if end < size else size) - first, first)
+
+
+def read_files(spark: SparkSession, folder: str, suffix: str = ".md", range_bytes: int = RANGE_BYTES) -> DataFrame:
     """One row of (source, byte_count, text) for every file in or below `folder` whose name ends in `suffix`.
 
     `source` is the file's path within the folder. `text` is its whole content, line ends and byte order mark included,
-    or null if that is not valid UTF-8.
+    or null if that is not valid UTF-8. If any file has over `range_bytes`, there is a further column `piece_no`, and
+    such a file has a row for each range. These are cut just before headings, and together give its text.
     """
     address = files.qualified(spark, folder)
 
-    def content(tree: fs.FileSystem, path: str) -> str | None:
-        with tree.open_input_stream(path, compression=None) as file:
+    def content(tree: fs.FileSystem, source: str, byte_count: int, piece_no: int | None) -> str | None:
+        start = (piece_no or 0) * range_bytes
+        with tree.open_input_file(source) as file:
             try:
-                return file.read().decode()
+                return _piece(file, byte_count, start, min(start + range_bytes, byte_count)).decode()
             except UnicodeDecodeError:
                 return None
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tree = open_folder(address)
         for batch in batches:
-            texts = [content(tree, path) for path in batch["source"].to_pylist()]
+            texts = [content(tree, **row) for row in batch.to_pylist()]
             yield batch.append_column("text", pa.array(texts, pa.string()))
 
     found = _listing(spark, address, suffix).withColumnRenamed("path", "source")
-    work = found.agg(F.sum(F.col("byte_count") + _BYTES_PER_OPENING)).first()[0] or 1
-    spread = found.repartition(math.ceil(work / _BYTES_PER_TASK), "source")
-    return spread.mapInArrow(read, "source string, byte_count bigint, text string")
+    work, largest = found.agg(F.sum(F.col("byte_count") + _BYTES_PER_OPENING), F.max("byte_count")).first()
+    numbers = f"IF(byte_count > {range_bytes}, sequence(0, (byte_count - 1) DIV {range_bytes}), NULL)"
+    ranges = found.selectExpr("*", f"explode_outer({numbers}) AS piece_no")
+    by_range = min(math.ceil((largest or 1) / range_bytes), spark.sparkContext.defaultParallelism)
+    spread = ranges.repartition(max(math.ceil((work or 1) / _BYTES_PER_TASK), by_range), "source", "piece_no")
+    texts = spread.mapInArrow(read, "source string, byte_count bigint, piece_no bigint, text string")
+    return texts if (largest or 0) > range_bytes else texts.drop("piece_no")
 
 
 def labelled(documents: DataFrame, types: DataFrame | Mapping[str, str] | None, default_type: str | None) -> DataFrame:
@@ -84,9 +118,13 @@ def labelled(documents: DataFrame, types: DataFrame | Mapping[str, str] | None,
 
 
 def read_documents(
-    spark: SparkSession, folder: str, types: Mapping[str, str] | None = None, default_type: str = "document"
+    spark: SparkSession,
+    folder: str,
+    types: DataFrame | Mapping[str, str] | None = None,
+    default_type: str = "document",
+    range_bytes: int = RANGE_BYTES,
 ) -> DataFrame:
-    """One row of (source, document_type, text) per Markdown file. A file that is not UTF-8 stops the job."""
+    """One row of (source, document_type, text) per Markdown file or piece. A file that is not UTF-8 stops the job."""
     text = F.coalesce("text", F.raise_error(F.concat("source", F.lit(" is not valid UTF-8"))))
-    documents = labelled(read_files(spark, folder), types, default_type)
-    return documents.select("source", "document_type", text.alias("text"))
+    documents = labelled(read_files(spark, folder, range_bytes=range_bytes), types, default_type)
+    return documents.select("source", "document_type", text.alias("text"), *{"piece_no"} & set(documents.columns))
