@@ -2,26 +2,30 @@
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from paymart.retrieval.encoders import Encoder
-from paymart.retrieval.index import VectorIndex
-from paymart.retrieval.questions import index_chunks, index_entries, retrieve_from_index
+from paymart.operators.lookups import having_keys, without_keys
+from paymart.operators.skew import skew_join
+from paymart.retrieval.encoders import Encoder, sign
+from paymart.retrieval.index import RECALL, VectorIndex
+from paymart.retrieval.questions import retrieve_from_index
 from paymart.retrieval.search import TOP_K
 from paymart.retrieval.store import CHUNK_KEY, VectorStore
 from paymart.sources import files, workspace
-from paymart.sources.documents import labelled, read_files
+from paymart.sources.documents import RANGE_BYTES, labelled, read_files
+
+_ENTRY = ["text_hash", "embedding"]
 
 
 class KnowledgeBase:
-    """The vector store at `path`, with its index in ``<path>/index``."""
+    """The vector store at `path`, with an index of its distinct texts in ``<path>/index``."""
 
     def __init__(self, spark: SparkSession, path: str, encoder: Encoder):
         self.spark = spark
         self.store = VectorStore(spark, path, encoder)
         self._index_path = f"{path}/index"
-        self._edition_path = f"{path}/index/edition.json"
+        self._state_path = f"{path}/index/state.json"
 
     def build(self, documents: DataFrame) -> None:
         """Replace the store and its index."""
@@ -31,60 +35,75 @@ class KnowledgeBase:
     def refresh(self, documents: DataFrame) -> DataFrame:
         """Make store and index match `documents`, and return each source's `document_state`.
 
-        Only added and changed documents are encoded, and only the index lists that gain or lose a chunk are rewritten.
-        The index is built anew, from the stored vectors, if it has outgrown its lists or was behind the store.
+        Both write only the vectors of texts that they lack, and the index notes those that no chunk has any more.
+        It is built anew, from the stored vectors, if it has outgrown its lists or was behind the store.
         """
         was_current = self._is_current()
         states = self.store.refresh(documents)
-        outdated = states.where("document_state <> 'kept'").select("source")
-        count = outdated.count()
-        entering = index_entries(self.store.read_matching(outdated, count))
-        if was_current and (not count or VectorIndex(self.spark, self._index_path).update(outdated, count, entering)):
-            self._note_current()
-        else:
+        if not was_current:
             self._reindex()
+        elif not self._is_current():
+            index, wanted = VectorIndex(self.spark, self._index_path), self.store.chunk_list().select("text_hash")
+            both = wanted.distinct().withColumn("is_wanted", F.lit(True)).join(index.members, "text_hash", "full")
+            with workspace.scratch_tables(self.spark) as write:
+                differing = write(both.where("is_wanted IS NULL OR list_no IS NULL").select("text_hash", "is_wanted"))
+                lacking, surplus = differing.where("is_wanted").drop("is_wanted"), differing.where("is_wanted IS NULL")
+                index.update(self.store.vectors_of(lacking, lacking.count()).select(_ENTRY), surplus)
+            self._note_current()
         return states
 
-    def ask(self, questions: DataFrame, k: int = TOP_K, probes: int | None = None) -> DataFrame:
+    def ask(self, questions: DataFrame, k: int = TOP_K, probes: int | None = None, recall: float = RECALL) -> DataFrame:
         """For each row of (case_id, question), `k` similar chunks with their `text` and `metadata`.
 
-        Only the questions are encoded. `probes` is that of `VectorIndex.search`.
+        Only the questions are encoded. `probes` and `recall` are those of `VectorIndex.search`. Chunks with the same
+        text follow each other by source and number.
         """
         if not self._is_current():
             raise ValueError(f"{self.store.path} has no current index; build or refresh it")
         index = VectorIndex(self.spark, self._index_path)
-        hits = workspace.written(retrieve_from_index(index, questions, self.store.encoder, k, probes))
-        chunks = self.store.read_matching(hits.select(*CHUNK_KEY), hits.count())
-        answers = hits.join(chunks.selectExpr(*CHUNK_KEY, "chunks AS text", "metadata"), list(CHUNK_KEY))
-        return answers.select("case_id", "rank", *CHUNK_KEY, "text", "metadata", "similarity")
+        hits = workspace.written(retrieve_from_index(index, questions, self.store.encoder, k, probes, recall))
+        hashes, count = hits.select("text_hash"), hits.count()
+        # However many chunks have a text, only its first `k` can be answers.
+        copy_no = F.row_number().over(Window.partitionBy("text_hash").orderBy(*CHUNK_KEY))
+        chunks = having_keys(self.store.chunk_list(), hashes, count).withColumn("copy_no", copy_no)
+        texts = self.store.vectors_of(hashes, count).selectExpr("text_hash", "chunks AS text")
+        chunks = chunks.where(F.col("copy_no") <= k).join(texts, "text_hash")
+        rank = F.row_number().over(Window.partitionBy("case_id").orderBy("rank", "copy_no"))
+        answers = skew_join(hits, chunks, ["text_hash"], "inner", "case_id").withColumn("rank", rank)
+        return answers.where(F.col("rank") <= k).select("case_id", "rank", *CHUNK_KEY, "text", "metadata", "similarity")
 
     def _reindex(self) -> None:
-        index_chunks(self.store.read(), self._index_path, self.store.encoder)
+        encoder = self.store.encoder
+        VectorIndex.build(self.store.vectors().select(_ENTRY), self._index_path, ["text_hash"], encoder.dimension)
+        sign(self.spark, self._index_path, encoder)
         self._note_current()
 
     def _is_current(self) -> bool:
-        indexed = files.exists(self.spark, self._edition_path) and files.read_note(self.spark, self._edition_path)
-        return indexed == {"edition": self.store.edition()}
+        indexed = files.exists(self.spark, self._state_path) and files.read_note(self.spark, self._state_path)
+        return indexed == {"state": self.store.state()}
 
     def _note_current(self) -> None:
-        files.write_note(self.spark, self._edition_path, {"edition": self.store.edition()})
+        files.write_note(self.spark, self._state_path, {"state": self.store.state()})
 
 
-def ingest_folder(folder: str, types: DataFrame | Mapping[str, str] | None, store: VectorStore) -> DataFrame:
+def ingest_folder(
+    folder: str, types: DataFrame | Mapping[str, str] | None, store: VectorStore, range_bytes: int = RANGE_BYTES
+) -> DataFrame:
     """Replace `store` with the chunks of all Markdown files in or below `folder`, and account for every file.
 
     `types` labels paths. A file's `status` is ``stored``, ``no_chunks``, or ``unreadable`` if it is not UTF-8, which
     does not stop the others. Its chunks, their code points and the sum of their vectors are counted from the store.
     """
-    found = workspace.written(labelled(read_files(store.spark, folder), types, None))
-    store.build(found.dropna(subset="text"))
+    found = workspace.written(labelled(read_files(store.spark, folder, range_bytes=range_bytes), types, None))
+    broken = found.where("text IS NULL").select("source")
+    store.build(without_keys(found, broken, broken.count()))
     totals = {
         "chunk_count": F.count("*"),
         "chunk_chars": F.sum(F.length("chunks")),
         "embedding_sum": F.sum(F.aggregate("embedding", F.lit(0.0), lambda total, x: total + x)).cast("bigint"),
     }
     stored = store.read().groupBy("source").agg(*(total.alias(name) for name, total in totals.items()))
-    outcomes = found.selectExpr("source", "document_type", "byte_count", "text IS NULL AS unreadable")
+    outcomes = found.groupBy("source", "document_type", "byte_count").agg(F.expr("bool_or(text IS NULL) AS unreadable"))
     status = F.when(F.col("unreadable"), "unreadable").when(F.isnull("chunk_count"), "no_chunks").otherwise("stored")
     return outcomes.join(stored, "source", "left").select(
         F.col("source").alias("path"),

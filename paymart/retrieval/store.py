@@ -1,4 +1,9 @@
-"""The vector store: every chunk of the knowledge base with its embedding."""
+"""The vector store: every chunk of the knowledge base with its embedding.
+
+A vector depends on nothing but its text. So each distinct text is stored once with its vector, under a hash of the
+text, and a narrow list says which chunk of which document has it. Copying, renaming or renumbering a chunk changes only
+that list, and an edit costs the encoding of just the chunks whose text it changes.
+"""
 
 import uuid
 
@@ -7,9 +12,11 @@ from pyspark.sql import functions as F
 
 from paymart.operators.frames import stack
 from paymart.operators.lookups import having_keys, without_keys
-from paymart.operators.skew import spread
+from paymart.operators.skew import skew_join, spread
 from paymart.retrieval.chunking import document_chunks
 from paymart.retrieval.encoders import DOCUMENT_MODE, Encoder, check_signature, embed, sign
+from paymart.retrieval.pieces import PIECE_KEY, has_pieces
+from paymart.session import small_frame
 from paymart.sources import files, workspace
 from paymart.sources.partitioned import PartitionedTable
 
@@ -17,38 +24,36 @@ CHUNK_KEY = ("source", "chunk_no")
 
 _METADATA = ("source", "heading_path", "heading", "document_type")
 _CHUNKS = (
-    "id string, source string, chunk_no int, chunks string, "
-    f"metadata struct<{', '.join(f'{name}: string' for name in _METADATA)}>, embedding array<float>, bucket int"
+    f"source string, chunk_no int, metadata struct<{', '.join(f'{name}: string' for name in _METADATA)}>, "
+    "text_hash string, bucket int"
 )
+_VECTORS = "text_hash string, chunks string, embedding array<float>, encoded_in int, bucket int"
 _FINGERPRINTS = "source string, fingerprint string, bucket int"
+_HISTORY = "edition int, texts_encoded bigint, vectors_written bigint"
 
 # Embeddings take several times the room of their text, so this gives files of some hundred megabytes.
 _TEXT_BYTES_PER_BUCKET = 64 * 2**20
 _MAX_BUCKETS = 2**17
 
-# A document moves on to the next bucket after this many chunks, so a very long one is encoded by many tasks.
+# A document moves on to the next bucket of the list after this many chunks, so a very long one is shared by many.
 _CHUNKS_PER_STRETCH = 128
 
 
 def _chunk_rows(documents: DataFrame) -> DataFrame:
-    """`chunks` is the chunk's text. The `id` follows from source and chunk number, so every run gives the same."""
-    return document_chunks(spread(documents, "source")).select(
-        F.sha2(F.concat_ws("#", *CHUNK_KEY), 256).alias("id"),
-        *CHUNK_KEY,
-        F.col("text").alias("chunks"),
-        F.struct(*_METADATA).alias("metadata"),
-    )
+    """`chunks` is the chunk's text."""
+    chunks = document_chunks(spread(documents, *(PIECE_KEY if has_pieces(documents) else ["source"])))
+    return chunks.select(*CHUNK_KEY, F.col("text").alias("chunks"), F.struct(*_METADATA).alias("metadata"))
 
 
 def encode_for_search(documents: DataFrame, encoder: Encoder) -> DataFrame:
-    """The rows that a store would hold, with packed vectors, for a search or an index that needs no store."""
+    """The chunks that a store would hold, with packed vectors, for a search or an index that needs no store."""
     return embed(spread(_chunk_rows(documents), *CHUNK_KEY), "chunks", encoder, DOCUMENT_MODE, packed=True)
 
 
 class VectorStore:
-    """A folder with the encoded ``chunks``, and a fingerprint of each of the ``documents`` they came from.
+    """A folder with the ``vectors`` by text, the list of ``chunks``, and a fingerprint of each of the ``documents``.
 
-    Both are divided into buckets by source, so a refresh rewrites only the buckets in which a document
+    A refresh only adds files to the vectors. It rewrites the buckets of the two narrow tables in which a document
     changed. The store remembers its encoder and refuses another.
     """
 
@@ -57,69 +62,115 @@ class VectorStore:
         self.path = path
         self.encoder = encoder
         self._settings_path = f"{path}/store.json"
-        self._edition_path = f"{path}/edition.json"
+        self._vectors = PartitionedTable(spark, f"{path}/vectors", _VECTORS, ["bucket"])
         self._chunks = PartitionedTable(spark, f"{path}/chunks", _CHUNKS, ["bucket"])
         self._documents = PartitionedTable(spark, f"{path}/documents", _FINGERPRINTS, ["bucket"])
 
     def exists(self) -> bool:
-        """Whether the store has been built."""
-        return files.exists(self.spark, self._settings_path)
+        """Whether a build of the store has been completed."""
+        return files.exists(self.spark, self._settings_path) and "history" in self._note()
 
-    def edition(self) -> str:
+    def state(self) -> str:
         """A name that changes before the chunks do, by which an index can tell that it is behind."""
-        return files.read_note(self.spark, self._edition_path)["edition"]
+        return self._settings()["state"]
 
-    def read(self) -> DataFrame:
-        """One row per chunk: id, source, chunk_no, chunks, metadata and embedding."""
-        check_signature(self.spark, self.path, self.encoder)
+    def read(self, *more: str) -> DataFrame:
+        """One row per chunk: id, source, chunk_no, chunks (its text), metadata and embedding.
+
+        The `id` follows from source and chunk number, so every run gives the same. `more` may ask for the `text_hash`
+        and for `encoded_in`, the edition in which the vector was computed.
+        """
+        listed = self.chunk_list().withColumn("id", F.sha2(F.concat_ws("#", *CHUNK_KEY), 256))
+        joined = skew_join(listed, self._vectors.read(), ["text_hash"], "inner", "id")
+        return joined.select("id", *CHUNK_KEY, "chunks", "metadata", "embedding", *more)
+
+    def chunk_list(self) -> DataFrame:
+        """The source, chunk_no, metadata and `text_hash` of every chunk."""
+        self._settings()
         return self._chunks.read().drop("bucket")
 
-    def read_matching(self, keys: DataFrame, count: int) -> DataFrame:
-        """The rows of `read` for `count` sources, or chunks by source and number, from their buckets only."""
-        if "chunk_no" in keys.columns:
-            placed = keys.select(_chunk_bucket(self._bucket_count()).alias("bucket"))
-        else:
-            placed = having_keys(self._chunks.read().select("source", "bucket"), keys, count)
-        return having_keys(self._chunks.read(self._chunks.partitions_of(placed)), keys, count).drop("bucket")
+    def vectors(self) -> DataFrame:
+        """The text_hash, chunks, embedding and encoded_in of each distinct text that some chunk has."""
+        unused = workspace.written(self._unused().drop("bucket"))
+        return without_keys(self._vectors.read(), unused, unused.count()).drop("bucket")
+
+    def vectors_of(self, hashes: DataFrame, count: int) -> DataFrame:
+        """The rows of `vectors` for `count` values of `text_hash`, from their buckets only."""
+        placed = hashes.select(_text_bucket(self._settings()["buckets"]).alias("bucket"))
+        return having_keys(self._vectors.read(self._vectors.partitions_of(placed)), hashes, count).drop("bucket")
+
+    def history(self) -> DataFrame:
+        """For each `edition` from 1, the distinct texts that went to the encoder and the vectors that were written."""
+        return small_frame(self.spark, self._settings()["history"], _HISTORY)
 
     def build(self, documents: DataFrame, buckets: int | None = None) -> None:
-        """Replace the whole store. If encoding fails, the old content stays."""
-        sized = workspace.checkpoint(documents.select("source", _fingerprint(), F.octet_length("text").alias("bytes")))
-        if buckets is None:
-            by_size = (sized.agg(F.sum("bytes")).first()[0] or 0) // _TEXT_BYTES_PER_BUCKET
-            buckets = min(max(by_size, self.spark.sparkContext.defaultParallelism), _MAX_BUCKETS)
-        self._begin_edition()
-        self._chunks.replace(self._encode(_bucketed_chunks(documents, buckets), buckets))
-        self._documents.replace(sized.withColumn("bucket", _bucket(buckets)).repartitionById(buckets, "bucket"))
+        """Replace the whole store with edition 1. If encoding fails, the old content stays."""
+        with workspace.scratch_tables(self.spark) as write:
+            sized = write(_fingerprints(documents))
+            if buckets is None:
+                by_size = (sized.agg(F.sum("bytes")).first()[0] or 0) // _TEXT_BYTES_PER_BUCKET
+                buckets = min(max(by_size, self.spark.sparkContext.defaultParallelism), _MAX_BUCKETS)
+            chunks = write(_hashed_chunks(documents, buckets))
+            self._vectors.replace(self._encode(chunks, buckets, edition=1))
+            files.write_note(self.spark, self._settings_path, {})
+            self._chunks.replace(chunks.repartitionById(buckets, "bucket"))
+            self._documents.replace(sized.withColumn("bucket", _bucket(buckets)).repartitionById(buckets, "bucket"))
+            history = [[1, chunks.select("text_hash").distinct().count(), self._vectors.read().count()]]
         sign(self.spark, self.path, self.encoder)
-        files.write_note(self.spark, self._settings_path, {"buckets": buckets})
+        self._save({"buckets": buckets, "history": history})
 
     def refresh(self, documents: DataFrame) -> DataFrame:
-        """Make the store match `documents`, encoding only what is new, and return each source's `document_state`.
+        """Make `documents` the next edition, if they differ from the stored one, and return each `document_state`.
 
-        That is ``added``, ``changed``, ``removed`` or ``kept``. The fingerprints are written after the chunks,
-        so a refresh that fails between the two finds the same changes again and repeats them.
+        That is ``added``, ``changed``, ``removed`` or ``kept``. Only texts that the store lacks are encoded. Vectors
+        are written first and fingerprints last, so a refresh that fails finds the same changes again, and the vectors
+        that it had already paid for.
         """
-        check_signature(self.spark, self.path, self.encoder)
-        buckets = self._bucket_count()
-        states = workspace.checkpoint(self._compare(documents).withColumn("bucket", _bucket(buckets)))
+        settings = self._settings()
+        buckets, edition = settings["buckets"], len(settings["history"]) + 1
+        states = workspace.written(self._compare(documents).withColumn("bucket", _bucket(buckets)))
         outdated = states.where("document_state <> 'kept'")
-        changes_by_bucket = dict(outdated.groupBy("bucket").count().collect())
-        if changes_by_bucket:
-            self._begin_edition()
+        if changes_by_bucket := dict(outdated.groupBy("bucket").count().collect()):
             sources, change_count = outdated.select("source"), sum(changes_by_bucket.values())
-            entering = _bucketed_chunks(having_keys(documents, sources, change_count), buckets)
-            self._swap_chunks(sources, change_count, workspace.checkpoint(entering), buckets)
+            with workspace.scratch_tables(self.spark) as write:
+                entering = write(_hashed_chunks(having_keys(documents, sources, change_count), buckets))
+                figures = self._add_vectors(entering, buckets, edition, write)
+                self._save(settings)
+                self._swap_chunks(sources, change_count, entering, buckets)
             current = having_keys(states.dropna(subset="fingerprint"), outdated.select("bucket"), change_count)
             touched = {(str(bucket),) for bucket in changes_by_bucket}
             self._documents.replace(current.repartitionById(buckets, "bucket"), touched)
+            self._save(settings | {"history": [*settings["history"], [edition, *figures]]})
         return states.select("source", "document_state")
 
-    def _bucket_count(self) -> int:
-        return files.read_note(self.spark, self._settings_path)["buckets"]
+    def purge(self) -> int:
+        """Drop the texts and vectors that no chunk has any more, and return their number.
+
+        Until then nothing can retrieve them, but a text that comes back costs no encoding.
+        """
+        with workspace.scratch_tables(self.spark) as write:
+            unused = write(self._unused())
+            if count := unused.count():
+                touched = self._vectors.partitions_of(unused)
+                kept = without_keys(self._vectors.read(touched), unused.drop("bucket"), count)
+                self._vectors.replace(kept.repartitionById(self._settings()["buckets"], "bucket"), touched)
+            return count
+
+    def _note(self) -> dict:
+        return files.read_note(self.spark, self._settings_path)
+
+    def _settings(self) -> dict:
+        if not self.exists():
+            raise ValueError(f"{self.path} holds no complete vector store; build it")
+        check_signature(self.spark, self.path, self.encoder)
+        return self._note()
+
+    def _save(self, settings: dict) -> None:
+        files.write_note(self.spark, self._settings_path, settings | {"state": uuid.uuid4().hex})
 
-    def _begin_edition(self) -> None:
-        files.write_note(self.spark, self._edition_path, {"edition": uuid.uuid4().hex})
+    def _unused(self) -> DataFrame:
+        stored = self._vectors.read().select("text_hash", "bucket")
+        return stored.join(self.chunk_list().select("text_hash").distinct(), "text_hash", "left_anti")
 
     def _compare(self, documents: DataFrame) -> DataFrame:
         stored = self._documents.read().selectExpr("source", "fingerprint AS stored")
@@ -129,32 +180,55 @@ class VectorStore:
             .when(F.col("stored") != F.col("fingerprint"), "changed")
             .otherwise("kept")
         )
-        both = documents.select("source", _fingerprint()).join(stored, "source", "full")
+        both = _fingerprints(documents).join(stored, "source", "full")
         return both.select("source", "fingerprint", state.alias("document_state"))
 
+    def _add_vectors(
+        self, chunks: DataFrame, buckets: int, edition: int, write: workspace.Materializer
+    ) -> tuple[int, int]:
+        """Encode and append the texts of `chunks` that are not stored. Returns their number and the rows gained."""
+        stored = self._vectors.read().select("text_hash")
+        known = having_keys(stored, chunks.select("text_hash"), chunks.count())
+        new = write(chunks.select("text_hash", "chunks").distinct().join(known, "text_hash", "left_anti"))
+        if not (count := new.count()):
+            return 0, 0
+        before = stored.count()
+        self._vectors.append(self._encode(new, buckets, edition))
+        return count, self._vectors.read().count() - before
+
     def _swap_chunks(self, sources: DataFrame, source_count: int, entering: DataFrame, buckets: int) -> None:
         """Take out all chunks of `sources` and put in `entering`, in the buckets that hold either."""
         leaving = having_keys(self._chunks.read().select("source", "bucket"), sources, source_count)
         touched = self._chunks.partitions_of(stack([leaving, entering]))
         kept = without_keys(self._chunks.read(touched), sources, source_count)
-        self._chunks.replace(stack([kept, self._encode(entering, buckets)]), touched)
+        self._chunks.replace(stack([kept, entering]).repartitionById(buckets, "bucket"), touched)
 
-    def _encode(self, chunks: DataFrame, buckets: int) -> DataFrame:
-        """One task per bucket. The texts are shuffled, because their embeddings are several times as large."""
-        return embed(chunks.repartitionById(buckets, "bucket"), "chunks", self.encoder, DOCUMENT_MODE)
+    def _encode(self, chunks: DataFrame, buckets: int, edition: int) -> DataFrame:
+        """Each distinct text once, one task per bucket. Texts are shuffled, as embeddings are several times larger."""
+        texts = chunks.select("text_hash", "chunks").distinct()
+        placed = texts.withColumns({"encoded_in": F.lit(edition), "bucket": _text_bucket(buckets)})
+        return embed(placed.repartitionById(buckets, "bucket"), "chunks", self.encoder, DOCUMENT_MODE)
 
 
-def _fingerprint() -> Column:
-    return F.sha2(F.concat_ws("", F.sha2("document_type", 256), "text"), 256).alias("fingerprint")
+def _fingerprints(documents: DataFrame) -> DataFrame:
+    """The `fingerprint` of each document's type and text, or of those of its pieces in order, and its `bytes`."""
+    fingerprint = F.sha2(F.concat_ws("", F.sha2("document_type", 256), "text"), 256)
+    marked = documents.withColumns({"fingerprint": fingerprint, "bytes": F.octet_length("text")})
+    if not has_pieces(documents):
+        return marked.select("source", "fingerprint", "bytes")
+    marks = F.sort_array(F.collect_list(F.struct("piece_no", "fingerprint")))["fingerprint"]
+    joint = F.when(F.size(marks) == 1, marks[0]).otherwise(F.sha2(F.array_join(marks, ""), 256))
+    return marked.groupBy("source").agg(joint.alias("fingerprint"), F.sum("bytes").alias("bytes"))
 
 
 def _bucket(buckets: int, onwards: str = "0") -> Column:
     return F.expr(f"int((pmod(xxhash64(source), {buckets}) + {onwards}) % {buckets})")
 
 
-def _chunk_bucket(buckets: int) -> Column:
-    return _bucket(buckets, f"chunk_no DIV {_CHUNKS_PER_STRETCH}")
+def _text_bucket(buckets: int) -> Column:
+    return F.expr(f"int(pmod(xxhash64(text_hash), {buckets}))")
 
 
-def _bucketed_chunks(documents: DataFrame, buckets: int) -> DataFrame:
-    return _chunk_rows(documents).withColumn("bucket", _chunk_bucket(buckets))
+def _hashed_chunks(documents: DataFrame, buckets: int) -> DataFrame:
+    bucket = _bucket(buckets, f"chunk_no DIV {_CHUNKS_PER_STRETCH}")
+    return _chunk_rows(documents).withColumns({"text_hash": F.sha2("chunks", 256), "bucket": bucket})

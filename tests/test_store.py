@@ -1,3 +1,4 @@
+import pyarrow.parquet as pq
 import pytest
 from pyspark import TaskContext
 
@@ -10,6 +11,7 @@ from paymart.retrieval.store import VectorStore
 from paymart.schema import KNOWLEDGE_DOCS, RETRIEVAL_CASES
 from paymart.session import SPARK_ERRORS, small_frame
 from paymart.sources.documents import read_documents
+from paymart.sources.raw import RawZone
 from tests import brute_force
 from tests.support import data_files, tuples
 from tests.tables import frame
@@ -76,8 +78,8 @@ def test_a_refresh_encodes_only_what_changed(harsh, tmp_path):
         ("filled", "f", "guide", [2]),
         ("kept", "fees", "guide", [1]),
         ("new", "e", "guide", [2]),
-        ("relabelled", "d", "policy", [2]),
-        ("shorter", "b", "guide", [2]),
+        ("relabelled", "d", "policy", [1]),
+        ("shorter", "b", "guide", [1]),
     ]
     files_before = data_files(tmp_path)
     assert [state for _, state in tuples(store.refresh(edition))] == ["kept"] * 6
@@ -87,10 +89,51 @@ def test_a_refresh_encodes_only_what_changed(harsh, tmp_path):
     assert store.read().isEmpty()
 
 
+def test_an_edit_writes_only_the_vectors_of_new_texts_and_equals_a_fresh_build(spark, sample_dir, tmp_path):
+    old = RawZone(spark, sample_dir).read(KNOWLEDGE_DOCS)
+    new = old.where("document_type <> 'join_guide'").selectExpr(
+        "IF(document_type = 'policy', 'moved/' || source, source) AS source",
+        "document_type",
+        "IF(document_type = 'glossary', overlay(text, '!', 300), text) AS text",
+    )
+    encoded, counter = spark.sparkContext.accumulator(0), token_count_encoder()
+    counted = Encoder("counted", lambda texts, mode: encoded.add(len(texts)) or counter.encode(texts, mode))
+    store, fresh = VectorStore(spark, str(tmp_path / "a"), counted), VectorStore(spark, str(tmp_path / "b"), counter)
+    store.build(old)
+    known, files_before = {row.chunks for row in store.read().collect()}, data_files(tmp_path / "a" / "vectors")
+    store.refresh(new)
+    fresh.build(new)
+
+    rows = sorted(tuples(store.read("encoded_in")))
+    assert rows == [(*row, 1 if row[3] in known else 2) for row in sorted(tuples(fresh.read()))]
+    new_texts, files_after = len({row[3] for row in rows} - known), data_files(tmp_path / "a" / "vectors")
+    assert 0 < new_texts < len(known) / 10 and encoded.value == len(known) + new_texts
+    assert files_before < files_after
+    assert sum(pq.read_metadata(file).num_rows for file in files_after - files_before) == new_texts
+    assert tuples(store.history()) == [(1, len(known), len(known)), (2, new_texts, new_texts)]
+
+    assert store.vectors().count() == fresh.vectors().count()
+    assert store.purge() == len(known - {row[3] for row in rows}) > 0
+    assert store.purge() == 0 and sorted(tuples(store.read("encoded_in"))) == rows
+
+
+def test_a_refresh_that_was_cut_off_keeps_the_vectors_it_paid_for(harsh, tmp_path, monkeypatch):
+    copies = [document(f"copy {number}", "boilerplate") for number in range(40)]
+    VectorStore(harsh, str(tmp_path), constant_encoder(1)).build(frame(harsh, KNOWLEDGE_DOCS, copies), buckets=2)
+    edition = frame(harsh, KNOWLEDGE_DOCS, [*copies, document("new", "fees", "boilerplate")])
+    with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
+        patch.setattr(VectorStore, "_swap_chunks", lambda *arguments: 1 / 0)
+        VectorStore(harsh, str(tmp_path), constant_encoder(2)).refresh(edition)
+    store = VectorStore(harsh, str(tmp_path), constant_encoder(3))
+    assert store.read().count() == 40
+    store.refresh(edition)
+    assert sorted(tuples(store.read().select("embedding"))) == [([1],)] * 41 + [([2],)]
+
+
 def test_a_long_document_is_spread_over_buckets_and_replaced_in_all_of_them(spark, tmp_path):
     store = VectorStore(spark, str(tmp_path), constant_encoder(1))
     store.build(frame(spark, KNOWLEDGE_DOCS, [document("manual", *map(str, range(500)))]), buckets=4)
-    assert len(store.read().inputFiles()) == 4
+    assert [len(data_files(tmp_path / table)) for table in ("chunks", "vectors")] == [4, 4]
     store.refresh(frame(spark, KNOWLEDGE_DOCS, [document("manual", "abridged")]))
     assert tuples(store.read().select("chunk_no", "metadata.heading")) == [(1, "abridged")]
 
@@ -147,6 +190,14 @@ def test_the_index_follows_the_store_and_asking_encodes_no_document(harsh, tmp_p
     assert VectorIndex(harsh, str(tmp_path / "index")).members.count() == 82
 
 
+def test_copies_of_a_chunk_are_indexed_once_and_answered_in_order(spark, tmp_path):
+    base = KnowledgeBase(spark, str(tmp_path), token_count_encoder())
+    base.build(frame(spark, KNOWLEDGE_DOCS, [document(name, "tax", "fees") for name in "ba"]))
+    answers = base.ask(frame(spark, RETRIEVAL_CASES, [{"question": "fees"}]), k=3).select("rank", "source", "chunk_no")
+    assert sorted(tuples(answers)) == [(1, "a", 2), (2, "b", 2), (3, "a", 1)]
+    assert len(VectorIndex(spark, str(tmp_path / "index"))) == 2
+
+
 def test_an_index_that_is_outgrown_or_behind_its_store_is_built_anew(spark, tmp_path):
     base, question = KnowledgeBase(spark, str(tmp_path), token_count_encoder()), frame(spark, RETRIEVAL_CASES, [{}])
     base.build(frame(spark, KNOWLEDGE_DOCS, []))
