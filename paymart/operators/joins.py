@@ -7,9 +7,18 @@ from pyspark.sql import functions as F
 
 from paymart.functions.dates import days_of_month, month_start, on_days
 from paymart.operators.dimensions import dim_date_covering
-from paymart.operators.facts import ATTEMPTS, REFUNDS, SETTLEMENTS, TRANSACTIONS
+from paymart.operators.facts import (
+    ATTEMPTS,
+    FACT_COLUMNS,
+    INHERITED_BY_ATTEMPTS,
+    REFUNDS,
+    SETTLEMENTS,
+    TRANSACTIONS,
+    timed_attempts,
+)
 from paymart.operators.frames import stack
 from paymart.operators.ledger import periods_by_month
+from paymart.operators.lookups import probably_having_keys
 from paymart.operators.skew import skew_join
 from paymart.operators.star import Star
 from paymart.rules import REPORTING_CALENDAR
@@ -85,26 +94,35 @@ def settlements_with_dimensions(star: Star) -> DataFrame:
 
 def transaction_attempts(star: Star) -> DataFrame:
     """Each transaction with each of its attempts. The amount repeats, so it must not be summed from here."""
-    attempts = star.rows(ATTEMPTS, [*_ATTEMPT, "attempted_at"])
-    transactions = star.rows(TRANSACTIONS, ["transaction_id", *_PAYMENT])
-    return skew_join(attempts, transactions, ["transaction_id"], "inner", "attempt_id", star.scan(ATTEMPTS))
+    return star.with_transactions(ATTEMPTS, [*_ATTEMPT, "attempted_at"], [*_PAYMENT])
+
+
+def attempt_facts(attempts: DataFrame, transactions: DataFrame) -> DataFrame:
+    """The fact rows of some attempts, whose transactions may be scattered over a far larger table.
+
+    A Bloom filter of the attempts' keys keeps nearly all other transactions out of the join.
+    """
+    keys = attempts.select("transaction_id")
+    parents = transactions.select("transaction_id", *INHERITED_BY_ATTEMPTS)
+    parents = probably_having_keys(parents, keys, keys.agg(F.approx_count_distinct("transaction_id")).first()[0])
+    once = timed_attempts(attempts.drop("created_at").distinct())
+    return skew_join(once, parents, ["transaction_id"], "left", "attempt_id", keys).select(FACT_COLUMNS[ATTEMPTS])
 
 
 def transactions_with_refunds(star: Star) -> DataFrame:
     """Every transaction, once for each of its refunds or once without any."""
-    transactions = star.rows(TRANSACTIONS, ["transaction_id", "merchant_id", *_PAYMENT])
-    refunds = star.rows(REFUNDS, ["transaction_id", "refund_id", *_REFUND])
-    joined = skew_join(refunds, transactions, ["transaction_id"], "right", "refund_id")
-    return joined.select(*transactions.columns, "refund_id", *_REFUND)
+    payment, refund = ["merchant_id", *_PAYMENT], ["refund_id", *_REFUND]
+    joined = star.with_transactions(REFUNDS, ["transaction_id", *refund], payment, "right")
+    return joined.select("transaction_id", *payment, *refund)
 
 
 def refund_origins(star: Star) -> DataFrame:
     """Each refund of a known merchant with the transaction that it reverses."""
     origin = ["payment_intent_id", "customer_id", "payment_method_id", *_PAYMENT, "transaction_timestamp"]
-    refunds = star.select(REFUNDS, ["refund_id", "transaction_id", "merchant_name", *_REFUND])
-    transactions = star.rows(TRANSACTIONS, ["transaction_id", *origin])
-    joined = skew_join(refunds, transactions, ["transaction_id"], "inner", "refund_id", star.scan(REFUNDS))
-    return joined.select(*refunds.columns, *origin)
+    traced = star.with_transactions(REFUNDS, ["refund_id", "transaction_id", "merchant_id", *_REFUND], origin)
+    names = star.rows("dim_merchant", ["merchant_id", "merchant_name"])
+    named = skew_join(traced, names, ["merchant_id"], "inner", "refund_id", star.scan(REFUNDS))
+    return named.select("refund_id", "transaction_id", "merchant_name", *_REFUND, *origin)
 
 
 def settlement_period_transactions(star: Star) -> DataFrame:

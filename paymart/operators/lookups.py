@@ -6,6 +6,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from paymart.operators.bloom import BloomFilter
 from paymart.operators.skew import fits_broadcast
 
 # Some tens of megabytes of ids.
@@ -18,11 +19,20 @@ _CUT_LENGTHS = (*range(9), 12, 16, 24)
 def having_keys(rows: DataFrame, keys: DataFrame, at_most: int) -> DataFrame:
     """The rows that match one of `keys`, which the caller has counted to be `at_most` that many.
 
-    Few keys are broadcast, so that the rows are filtered where they lie. More take an ordinary join.
+    Few keys are broadcast, so that the rows are filtered where they lie. More take an ordinary join, which only the
+    rows that pass a Bloom filter of the keys are shuffled for.
     """
+    if at_most > MAX_BROADCAST_KEYS:
+        rows = probably_having_keys(rows, keys, at_most)
     return rows.join(_key_side(keys, at_most), keys.columns, "left_semi").select(*rows.columns)
 
 
+def probably_having_keys(rows: DataFrame, keys: DataFrame, count: int) -> DataFrame:
+    """The rows that match one of about `count` keys and a few others, or all if no bounded filter holds so many."""
+    bloom = BloomFilter.of(keys, count)
+    return rows if bloom is None else bloom.admit(rows)
+
+
 def without_keys(rows: DataFrame, keys: DataFrame, at_most: int) -> DataFrame:
     """The rows that `having_keys` leaves out."""
     return rows.join(_key_side(keys, at_most), keys.columns, "left_anti").select(*rows.columns)
@@ -56,9 +66,9 @@ def _within(key: str, ranges: list[tuple[str, str]]) -> Column:
 def narrow_for_join(table: DataFrame, batch: DataFrame, key: str) -> DataFrame:
     """A part of `table` that holds every row that `batch` can join with on `key`, as small as is cheap to find.
 
-    Ids grow with time, so those of a batch lie in a few closed ranges, a filter by which Parquet skips all other row
-    groups. A batch that is small enough to broadcast then narrows the rows to exactly its keys. A small table is left
-    as it is.
+    Where ids grow with time, those of a batch lie in a few closed ranges, a filter by which Parquet skips all other
+    row groups. Whatever the ids, a batch that is small enough to broadcast then narrows the rows to exactly its keys,
+    and a larger one does nearly as well by a Bloom filter. A small table is left as it is.
     """
     if fits_broadcast(table):
         return table
@@ -67,7 +77,7 @@ def narrow_for_join(table: DataFrame, batch: DataFrame, key: str) -> DataFrame:
     if not ranges:
         return table.limit(0)
     nearby = table.where(_within(key, ranges))
-    return having_keys(nearby, keys, key_count) if key_count <= MAX_BROADCAST_KEYS else nearby
+    return (having_keys if key_count <= MAX_BROADCAST_KEYS else probably_having_keys)(nearby, keys, key_count)
 
 
 def range_number(key: Column, cuts: Sequence[str] | Sequence[int], key_type: str) -> Column:

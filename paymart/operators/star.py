@@ -127,6 +127,12 @@ class Star(ABC):
             selected = skew_join(selected, self.lookup(edge), [edge.key], how, row_id, probe)
         return selected.selectExpr(*columns)
 
+    def with_transactions(self, fact: str, own: list[str], inherited: list[str], how: str = "inner") -> DataFrame:
+        """Some `own` columns of attempts or refunds, among them both ids, joined to columns of their transactions."""
+        transactions = self.rows(TRANSACTIONS, ["transaction_id", *inherited])
+        probe = None if how == "right" else self.scan(fact)
+        return skew_join(self.rows(fact, own), transactions, ["transaction_id"], how, FACT_COLUMNS[fact][0], probe)
+
     def route(self, fact: str, columns: Sequence[str]) -> tuple[list[str], list[Edge]]:
         """The fact's own columns and the edges, in joining order, that it takes to supply `columns`."""
         stored = self.scan(fact).columns

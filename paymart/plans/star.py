@@ -5,6 +5,9 @@ from pyspark.sql import DataFrame, SparkSession
 from paymart.operators import joins
 from paymart.operators.facts import ATTEMPTS, REFUNDS, SETTLEMENTS, TRANSACTIONS
 from paymart.operators.star import star_of
+from paymart.rules import FAILED_ATTEMPT_STATUSES
+from paymart.schema import PAYMENT_ATTEMPTS, PAYMENT_TRANSACTIONS
+from paymart.sources.raw import RawZone
 
 
 def dim_merchant(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -27,6 +30,12 @@ def fact_attempts(spark: SparkSession, data_dir: str) -> DataFrame:
     return star_of(spark, data_dir).table(ATTEMPTS)
 
 
+def failed_attempt_facts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fact rows of all failed and timed-out attempts, for which hardly any other transaction is shuffled."""
+    attempts, transactions = map(RawZone(spark, data_dir).read, (PAYMENT_ATTEMPTS, PAYMENT_TRANSACTIONS))
+    return joins.attempt_facts(attempts.where(attempts.attempt_status.isin(*FAILED_ATTEMPT_STATUSES)), transactions)
+
+
 def fact_refunds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every refund in its latest state, with its processing time and its day."""
     return star_of(spark, data_dir).table(REFUNDS)
