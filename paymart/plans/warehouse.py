@@ -1,19 +1,26 @@
 """Plans that load the operational tables and build, check and publish from the warehouse."""
 
+import math
 import uuid
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
 from paymart.jobs.adhoc import export_sql
+from paymart.jobs.bucketing import bucket_facts
+from paymart.jobs.compaction import FILE_ROWS
 from paymart.jobs.extract import profile
+from paymart.jobs.journeys import write_journeys
 from paymart.jobs.load import ValidatedStore
 from paymart.jobs.publish import publish_metrics
 from paymart.jobs.refresh import fact_totals, refresh_warehouse
 from paymart.jobs.settlement_lines import load_with_settlement_lines
 from paymart.jobs.verify import verify_warehouse
 from paymart.jobs.warehouse import Warehouse
-from paymart.operators.star import star_of
+from paymart.operators import joins
+from paymart.operators.facts import ATTEMPTS, REFUNDS, TRANSACTIONS
+from paymart.operators.star import FACTS, star_of
+from paymart.schema import PAYMENT_INTENTS
 from paymart.sources.raw import RawZone
 from paymart.sources.workspace import new_folder
 
@@ -31,6 +38,9 @@ WHERE method_group = 'CARD'
 GROUP BY 1, 2
 """
 
+# Even a small fact is clustered into so many files, so that each holds no more than a few months of its currency.
+_MIN_CLUSTERED_FILES = 64
+
 
 def _warehouse(spark: SparkSession, output_dir: str | None, database: str | None) -> Warehouse:
     return Warehouse(spark, output_dir or new_folder(spark, "warehouse"), database or f"paymart_{uuid.uuid4().hex}")
@@ -83,6 +93,34 @@ def warehouse_refresh_with_restart(
     return fact_totals(warehouse.star)
 
 
+def clustered_transactions_in_month(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, year: int = 2024, month: int = 7
+) -> DataFrame:
+    """Store the transaction fact clustered by day and merchant, and read one month from the few files that have it."""
+    source, warehouse = star_of(spark, data_dir), _warehouse(spark, output_dir, None)
+    file_rows = min(math.ceil((source.scan(TRANSACTIONS).count() or 1) / _MIN_CLUSTERED_FILES), FILE_ROWS)
+    warehouse.build(source, [TRANSACTIONS], file_rows)
+    return joins.transactions_in_month(warehouse.star, year, month)
+
+
+def bucketed_transaction_attempts(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, buckets: int | None = None
+) -> DataFrame:
+    """Store the facts bucketed by transaction, and join each transaction to its attempts without a shuffle."""
+    warehouse = _warehouse(spark, output_dir, None)
+    warehouse.build(star_of(spark, data_dir), [TRANSACTIONS, ATTEMPTS, REFUNDS])
+    return joins.transaction_attempts(bucket_facts(warehouse, buckets))
+
+
+def payment_journey_fact(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, database: str | None = None
+) -> DataFrame:
+    """Store the four facts, and from them write and register how far each checkout got."""
+    warehouse = _warehouse(spark, output_dir, database)
+    warehouse.build(star_of(spark, data_dir), FACTS)
+    return write_journeys(RawZone(spark, data_dir).read(PAYMENT_INTENTS), warehouse)
+
+
 def adhoc_sql_export(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, statement: str = CARD_USE_BY_SEGMENT
 ) -> DataFrame:
