@@ -19,7 +19,7 @@ from paymart.operators.frames import stack
 from paymart.operators.lookups import narrow_for_join
 from paymart.operators.skew import estimated_bytes, skew_join
 from paymart.operators.versions import absent_from
-from paymart.sources import catalog
+from paymart.sources import catalog, files
 from paymart.sources.partitioned import PartitionedTable
 from paymart.sources.raw import TableSource
 from paymart.sources.workspace import Materializer, scratch_tables
@@ -42,7 +42,7 @@ class Delivery(NamedTuple):
 
 
 def apply_delivery(warehouse: Warehouse, delivery: Delivery, number: int) -> None:
-    """Add a delivery, numbered from 1, to the two facts of `warehouse`, and register them anew.
+    """Add a delivery, numbered from 1, to the two facts of `warehouse`, and register the folders that it changes.
 
     Each fact row also has the delivery it was `inserted_in`, and the one it was `completed_in` from its parent, or 0
     while it waits for that. The facts are stored by currency and by that second number, so a delivery writes only its
@@ -60,7 +60,11 @@ def apply_delivery(warehouse: Warehouse, delivery: Delivery, number: int) -> Non
         stored = _extend(warehouse, TRANSACTIONS, transactions, statuses, number, write)
         parents = stored.select("transaction_id", *INHERITED_BY_ATTEMPTS)
         _extend(warehouse, ATTEMPTS, timed_attempts(delivery.attempts), parents, number, write)
-    warehouse.register([TRANSACTIONS, ATTEMPTS])
+    catalog.create_database(warehouse.spark, warehouse.database, f"{warehouse.folder}/database")
+    for fact in (TRANSACTIONS, ATTEMPTS):
+        path = warehouse.path(fact)
+        changed = files.glob(warehouse.spark, f"{path}/currency=*/completed_in={{{_WAITING},{number}}}")
+        catalog.register_folders(warehouse.spark, warehouse.database, fact, path, changed)
 
 
 def _not_stored(table: PartitionedTable, rows: DataFrame, number: int) -> DataFrame:
@@ -82,8 +86,9 @@ def _extend(
     elif catalog.read_layout(table.spark, table.path)["partition_by"] != table.by:
         raise ValueError(f"{table.path} was built by a full refresh and takes no deliveries")
 
-    waiting = {partition for partition in table.partitions() if int(partition[1]) == _WAITING}
-    this_delivery = {partition for partition in table.partitions() if int(partition[1]) == number}
+    partitions = table.partitions()
+    waiting = {partition for partition in partitions if int(partition[1]) == _WAITING}
+    this_delivery = {partition for partition in partitions if int(partition[1]) == number}
     new = _not_stored(table, rows.select(*own), number).withColumn("is_new", F.lit(True))
     incomplete = write(stack([new, table.read(waiting).select(*own, "inserted_in")]))
     found = narrow_for_join(parents, incomplete, link).withColumn("completed_in", F.lit(number))
