@@ -13,9 +13,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paymart import rules, schema
+from paymart.jobs import compaction
 from paymart.jobs.adhoc import StatementError, export_sql
+from paymart.jobs.bucketing import bucket_facts
+from paymart.jobs.editions import PublishedWarehouse
 from paymart.jobs.extract import control_totals, snapshot
+from paymart.jobs.gateway_summaries import GatewaySummaries
 from paymart.jobs.incremental import Delivery, apply_delivery
+from paymart.jobs.journeys import write_journeys
 from paymart.jobs.load import ValidatedStore, load_untyped
 from paymart.jobs.publish import publish_metrics
 from paymart.jobs.refresh import STAGES, refresh_warehouse
@@ -25,10 +30,12 @@ from paymart.jobs.verify import FAILED_SECTION, verify_warehouse
 from paymart.jobs.warehouse import Warehouse
 from paymart.operators.catalogue import CATALOGUE, compute_metric
 from paymart.operators.ledger import Tariff
-from paymart.operators.star import Star, star_of
+from paymart.operators.star import FACTS, DerivedStar, Star, star_of
 from paymart.plans import all_plans
 from paymart.retrieval.chunking import document_chunks
 from paymart.retrieval.encoders import DIMENSION, DOCUMENT_MODE, QUERY_MODE, Encoder, token_count_encoder
+from paymart.retrieval.growth import VectorCollection
+from paymart.retrieval.index import RECALL
 from paymart.retrieval.knowledge import KnowledgeBase, ingest_folder
 from paymart.retrieval.latent import LatentModel
 from paymart.retrieval.pretrained import onnx_encoder
@@ -99,6 +106,8 @@ def _source(spark: SparkSession, location: str) -> TableSource:
 
 
 def _star(spark: SparkSession, args: argparse.Namespace) -> Star:
+    if (published := PublishedWarehouse(spark, args.folder, args.database)).runs():
+        return published.open()
     warehouse = Warehouse(spark, args.folder, args.database)
     return warehouse.open() if warehouse.exists() else star_of(spark, args.folder)
 
@@ -146,15 +155,56 @@ def deliver(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def refresh(spark: SparkSession, args: argparse.Namespace) -> None:
     """Snapshot the operational tables, build the star schema and verify it; resume if the last run stopped."""
-    warehouse = Warehouse(spark, args.output, args.database)
+    source, warehouse = _source(spark, args.source), Warehouse(spark, args.output, args.database)
     outcome = refresh_warehouse(
-        _source(spark, args.source), warehouse, tuple(args.calendar), args.stop_after, resume=not args.start_over
+        source, warehouse, tuple(args.calendar), args.stop_after, resume=not args.start_over, file_rows=args.file_rows
     )
     if outcome.status == "failed":
         raise JobFailed(outcome.reason)
     print(f"{outcome.status}: {outcome.reason}")
 
 
+def release(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Write a new edition of the star schema and audit it. Readers get all of it, or keep the last good one."""
+    source = DerivedStar(_source(spark, args.source), tuple(args.calendar))
+    result = PublishedWarehouse(spark, args.output, args.database).publish(source)
+    if result.outcome != "published":
+        raise JobFailed(f"{result.outcome} at {result.table}: {result.reason}")
+    print(f"run {result.run_no} published")
+
+
+def compact(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Rewrite a fact's scattered files into few with narrow ranges of days, and show what each month now touches."""
+    warehouse = Warehouse(spark, args.folder, args.database)
+    return compaction.compact(warehouse, args.fact, args.file_rows).report.orderBy("month")
+
+
+def bucket(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Copy the facts into buckets by transaction, for joins between them that need no shuffle."""
+    warehouse = Warehouse(spark, args.folder, args.database)
+    warehouse.open()
+    bucket_facts(warehouse, args.buckets)
+
+
+def journeys(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Write the journey fact of a warehouse, and count the checkouts by the stage that they reached."""
+    warehouse = Warehouse(spark, args.folder, args.database)
+    warehouse.open()
+    return write_journeys(_source(spark, args.source).read(schema.PAYMENT_INTENTS), warehouse).groupBy("stage").count()
+
+
+def summarise(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Merge a delivery of gateway attempts into the daily summaries."""
+    attempts = RawZone(spark, args.folder).read(schema.PAYMENT_ATTEMPTS)
+    transactions = _source(spark, args.transactions or args.folder).read(schema.PAYMENT_TRANSACTIONS)
+    print(f"{GatewaySummaries(spark, args.summaries).add(attempts, transactions, args.delivery_no)} summaries changed")
+
+
+def gateways(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Give each gateway's success rate, latency and customers for a range of days, from the daily summaries alone."""
+    return GatewaySummaries(spark, args.summaries).over([tuple(args.days)]).orderBy("gateway_provider")
+
+
 def verify(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Check a built warehouse and save the test reports."""
     summary = verify_warehouse(Warehouse(spark, args.folder, args.database).open(), args.output)
@@ -234,11 +284,26 @@ def ask(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     if args.exact:
         hits = retrieve(base.store.read(), questions, base.store.encoder, args.hits)
     else:
-        hits = base.ask(questions, args.hits, args.probes)
+        hits = base.ask(questions, args.hits, args.probes, args.recall)
     shown = hits.select("case_id", "rank", "similarity", "source", "metadata.heading_path", "text")
     return shown.orderBy("case_id", "rank")
 
 
+def purge(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Drop the texts and vectors that no chunk of a store has any more, and show what each edition encoded."""
+    store = VectorStore(spark, args.store, _encoder(spark, args))
+    print(f"{store.purge()} vectors dropped")
+    return store.history()
+
+
+def add_vectors(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Add a delivery of vectors to an index, save every vector's neighbours, and report their recall and cost."""
+    collection = VectorCollection(spark, args.output, args.dimension, args.key)
+    vectors = spark.read.parquet(args.vectors).select(args.key, "embedding")
+    collection.deliver(vectors, args.delivery_no, args.hits, args.recall)
+    return collection.reports()
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="paymart", description="Payment analytics and retrieval on Apache Spark.")
     parser.add_argument("--rows", type=int, default=20, help="how many rows of the result to show")
@@ -264,6 +329,11 @@ def _parser() -> argparse.ArgumentParser:
         sub.add_argument("--query-prefix", default="", help="what the pretrained model expects before a question")
         return sub
 
+    def with_hits(sub: argparse.ArgumentParser) -> argparse.ArgumentParser:
+        sub.add_argument("--hits", type=int, default=TOP_K)
+        sub.add_argument("--recall", type=float, default=RECALL, help="the share of hits that must be true; 1 is exact")
+        return sub
+
     source = "a folder of operational tables, or a JDBC URL"
     star = "a warehouse folder, or a folder of operational tables"
 
@@ -291,6 +361,26 @@ def _parser() -> argparse.ArgumentParser:
     sub.add_argument("--calendar", nargs=2, type=date.fromisoformat, default=rules.REPORTING_CALENDAR, metavar="DAY")
     sub.add_argument("--stop-after", choices=STAGES)
     sub.add_argument("--start-over", action="store_true", help="abandon a stopped run")
+    sub.add_argument("--file-rows", type=int, help="cluster the facts by day and merchant, in files of this size")
+
+    sub = with_database(command(release, source=source, output="the folder of the editions"))
+    sub.add_argument("--calendar", nargs=2, type=date.fromisoformat, default=rules.REPORTING_CALENDAR, metavar="DAY")
+
+    sub = with_database(command(compact, folder="the warehouse folder"))
+    sub.add_argument("fact", choices=FACTS)
+    sub.add_argument("--file-rows", type=int, default=compaction.FILE_ROWS, help="the most rows that a file may have")
+
+    sub = with_database(command(bucket, folder="the warehouse folder"))
+    sub.add_argument("--buckets", type=int, help="by default, one for every four million rows of the largest fact")
+
+    with_database(command(journeys, source=f"for the intents: {source}", folder="the warehouse folder"))
+
+    sub = command(summarise, folder="a folder with the new attempts", summaries="the folder of the summaries")
+    sub.add_argument("delivery_no", type=int, help="the number by which a replay is recognised")
+    sub.add_argument("--transactions", help=f"{source}, if they do not lie beside the attempts")
+
+    sub = command(gateways, summaries="the folder of the summaries")
+    sub.add_argument("days", nargs=2, type=date.fromisoformat, help="the first and the last day")
 
     with_database(command(verify, folder="the warehouse folder", output="a folder for the test reports"))
 
@@ -325,9 +415,15 @@ def _parser() -> argparse.ArgumentParser:
         sub = with_encoder(command(action, documents="a folder of Markdown files", store="the vector store's folder"))
         sub.add_argument("--types", nargs="+", default=[], metavar="FILE=TYPE")
 
-    sub = with_encoder(command(ask, store="the folder of the vector store"))
+    with_encoder(command(purge, store="the folder of the vector store"))
+
+    sub = with_hits(command(add_vectors, vectors="Parquet files with an embedding", output="the collection's folder"))
+    sub.add_argument("delivery_no", type=int, help="the number under which the answers are saved")
+    sub.add_argument("--key", default="vec_id", help="the column that identifies a vector")
+    sub.add_argument("--dimension", type=int, default=DIMENSION)
+
+    sub = with_hits(with_encoder(command(ask, store="the folder of the vector store")))
     sub.add_argument("questions", nargs="+")
-    sub.add_argument("--hits", type=int, default=TOP_K)
     sub.add_argument("--probes", type=int, help="how many lists of the index a question is compared with")
     sub.add_argument("--exact", action="store_true", help="scan the whole store instead of using its index")
     return parser

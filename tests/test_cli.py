@@ -2,6 +2,8 @@ import pyarrow.parquet as pq
 import pytest
 
 from paymart.cli import main
+from paymart.jobs.warehouse import Warehouse
+from paymart.operators.star import FACTS, star_of
 from paymart.schema import REFUNDS
 from tests.tables import arrow_table, sound_parents, transaction, write_tables
 
@@ -68,6 +70,30 @@ def test_text_and_incremental_deliveries(call, source, tmp_path):
     assert "|50.0|" in call("metric", warehouse, "payment_success_rate", *catalog)
 
 
+def test_editions_are_released_and_queried_under_another_catalog(call, source, tmp_path):
+    folder, writer = tmp_path / "editions", ("--database", "command_line_releases")
+    assert "run1published" in call("release", source, folder, *writer)
+    assert "write_failedatdim_merchant" in call("release", tmp_path / "nowhere", folder, *writer, status=1)
+    assert "|50.0|" in call("metric", folder, "payment_success_rate", "--database", "command_line_subscriber")
+
+
+def test_the_upkeep_of_a_warehouse(spark, call, source, tmp_path):
+    warehouse, catalog = tmp_path / "warehouse", ("--database", "command_line_upkeep")
+    Warehouse(spark, str(warehouse), catalog[1]).build(star_of(spark, source), FACTS)
+    assert "|2024-07|1|1|2|2|" in call("compact", warehouse, "fact_transactions", "--file-rows", 1, *catalog)
+    call("bucket", warehouse, "--buckets", 2, *catalog)
+    assert "|paid|1|" in call("journeys", source, warehouse, *catalog)
+
+
+def test_summaries_and_vectors_are_delivered(call, tmp_path):
+    vectors = [{"vec_id": n, "embedding": [1.0, n]} for n in range(3)]
+    folder = write_tables(tmp_path / "new", payment_attempts=[{}], payment_transactions=[{}], embeddings=vectors)
+    assert "1summarieschanged" in call("summarise", folder, tmp_path / "days", 1)
+    assert "|1|100.0|100|100|100|100|1|" in call("gateways", tmp_path / "days", "2024-01-01", "2024-12-31")
+    report = call("add-vectors", f"{folder}/embeddings.parquet", tmp_path / "vectors", 1, "--dimension", 2)
+    assert "|1|3|3|1|1.0|" in report
+
+
 def test_a_folder_of_markdown_is_indexed_and_asked(call, tmp_path):
     documents, store = tmp_path / "documents", tmp_path / "store"
     documents.mkdir()
@@ -76,6 +102,7 @@ def test_a_folder_of_markdown_is_indexed_and_asked(call, tmp_path):
     (documents / "refunds.md").write_text("# Refunds\n" + "a refund returns the whole amount " * 5)
     assert "|added|1|" in call("index", documents, store, "--types", "fees.md=policy")
     assert "|refunds.md|Refunds|" in call("ask", store, "how much does a refund return", "--hits", 1)
+    assert "|2|1|1|" in call("purge", store)
     assert "|fees.md|NULL|167|stored|1|" in call("ingest", documents, tmp_path / "unindexed")
     assert "|fees.md|Fees|" in call("ask", tmp_path / "unindexed", "the fee", "--hits", 1, "--exact")
     assert "dimensionslearned" in call("learn-encoder", documents, tmp_path / "encoder")
