@@ -6,10 +6,10 @@ from dataclasses import dataclass, replace
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from paymart.llm.arrays import list_sums, numbers
+from paymart.llm.arrays import bounds_of, list_array, list_parts, list_sums, numbers, whole
 from paymart.llm.corpus import uniform
 from paymart.llm.words import text_bytes, text_slices
 from paymart.operators.skew import skew_join
@@ -22,6 +22,9 @@ SUBWORD_BYTES = (2, 3, 4)
 BUCKET_BITS = 18
 DIMENSION = 16
 
+# A text of which training has met less than this share of subwords loses score in proportion.
+FAMILIAR_SHARE = 0.5
+
 _LETTER = r"\p{L}"
 _SPACE = 0x20
 _POSITIONS_PER_STEP = 1 << 15
@@ -49,6 +52,15 @@ def subword_buckets(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return buckets, bounds
 
 
+def subword_counts(texts: pa.Array) -> pa.StructArray:
+    """The distinct `buckets` of each whole text, with their `counts`."""
+    buckets, bounds = subword_buckets(texts)
+    counted = [np.unique(own[own != 0], return_counts=True) for own in np.split(buckets, bounds[1:], axis=1)]
+    ends = bounds_of([len(distinct) for distinct, _ in counted[:-1]])
+    columns = [list_array(np.concatenate(part).astype(np.int32), ends) for part in zip(*counted, strict=True)]
+    return pa.StructArray.from_arrays(columns, ["buckets", "counts"])
+
+
 def _softmax(logits: np.ndarray) -> np.ndarray:
     raised = np.exp(logits - logits.max(axis=-1, keepdims=True))
     return raised / raised.sum(axis=-1, keepdims=True)
@@ -56,7 +68,7 @@ def _softmax(logits: np.ndarray) -> np.ndarray:
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """An embedding for each bucket, and softmax weights for each language.
+    """An embedding for each bucket, whether training has `seen` it, and softmax weights for each language.
 
     The logits of a text of n subwords are multiplied by ``sharpness * n / (n + half_length)``. This temperature, fitted
     on passages that training did not see, makes the score the chance of being right for short and long texts alike.
@@ -65,6 +77,7 @@ class LanguageModel:
     languages: tuple[str, ...]
     embeddings: np.ndarray
     weights: np.ndarray
+    seen: np.ndarray
     sharpness: float = 1.0
     half_length: float = 1.0
 
@@ -74,25 +87,30 @@ class LanguageModel:
             return self
         return replace(self, embeddings=self.embeddings @ self.weights, weights=np.eye(len(self.languages)))
 
-    def logits(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The uncalibrated logits of each whole text, and its number of subwords."""
+    def logits(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The uncalibrated logits of each whole text, its number of subwords, and the share of them that were seen."""
         buckets, bounds = subword_buckets(texts)
         sums = np.zeros((len(texts), self.embeddings.shape[1]))
         for start in range(0, buckets.shape[1], _POSITIONS_PER_STEP):
             vectors = self.embeddings.take(buckets[:, start : start + _POSITIONS_PER_STEP], axis=0).sum(axis=0)
             sums += list_sums(vectors, np.clip(bounds - start, 0, len(vectors)), np.float64)
         sizes = list_sums((buckets != 0).sum(axis=0, dtype=np.uint8), bounds)
-        return sums / np.maximum(sizes, 1)[:, None] @ self.weights, sizes
+        familiar = list_sums(self.seen.take(buckets).sum(axis=0, dtype=np.uint8), bounds)
+        return sums / np.maximum(sizes, 1)[:, None] @ self.weights, sizes, familiar / np.maximum(sizes, 1)
 
     def probabilities(self, logits: np.ndarray, sizes: np.ndarray) -> np.ndarray:
         """The calibrated probability of each language."""
         return _softmax(logits * (self.sharpness * sizes / (sizes + self.half_length))[:, None])
 
     def predict(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The likeliest language of each text, the first by name if several are, and its probability."""
+        """The likeliest language of each text, the first by name if several are, and its probability.
+
+        A softmax only weighs the known languages against each other, so it is scaled down for an unfamiliar text.
+        """
         if not self.languages:
             return np.full(len(texts), UNDETERMINED), np.zeros(len(texts))
-        chances = self.probabilities(*self.logits(texts))
+        logits, sizes, familiar = self.logits(texts)
+        chances = self.probabilities(logits, sizes) * np.clip(familiar / FAMILIAR_SHARE, 0.01, 1)[:, None]
         lettered = numbers(pc.match_substring_regex(texts, _LETTER).fill_null(False))
         likeliest = np.array(self.languages)[chances.argmax(axis=1)]
         return np.where(lettered, likeliest, UNDETERMINED), chances.max(axis=1).round(9) * lettered
@@ -103,11 +121,13 @@ class Training:
     """How the classifier is fitted.
 
     It learns from a bounded sample: at most `max_documents` distinct labelled texts, about equally many for each
-    language. Each gives `passages` passages of up to `passage_chars` characters, from anywhere within it. The passages
-    of a `calibration_share` of the texts are kept out of training and set the temperature.
+    language, and no more than have `max_counts` distinct subwords between them. Each text is an example as a whole. So
+    that short texts are recognised too, `passages` passages of up to `passage_chars` characters from anywhere within
+    it are further examples. A `calibration_share` of the texts is kept out, and its passages set the temperature.
     """
 
     max_documents: int = 6_000
+    max_counts: int = 1 << 24
     passages: int = 2
     passage_chars: int = 512
     calibration_share: float = 0.2
@@ -116,7 +136,23 @@ class Training:
     seed: int = 0
 
 
-def _sampled_passages(docs: DataFrame, training: Training) -> pa.Table:
+def _sampled_examples(docs: DataFrame, training: Training) -> pa.Table:
+    """The sample in the order of its `draw`: each text's `lang`, its `whole` counts and a few `passages`.
+
+    Tasks count the subwords, so no whole text is collected.
+    """
+
+    @F.arrow_udf("buckets array<int>, counts array<int>")
+    def counted(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for texts in batches:
+            yield from (subword_counts(texts[rows]) for rows in text_slices(texts))
+
+    def passage(number: int) -> Column:
+        by_length, by_start = (uniform("text", F.lit(number), seed=training.seed + step) for step in (1, 2))
+        length = F.pow(float(training.passage_chars), 0.3 + 0.7 * by_length)
+        start = F.greatest(F.length("text") - length, F.lit(0)) * by_start
+        return F.substring("text", start.cast("int") + 1, length.cast("int"))
+
     labelled = docs.select("text", "lang").where(F.isnotnull("lang") & F.col("text").rlike(_LETTER))
     with scratch_tables(docs.sparkSession) as written:
         sizes = written(labelled.groupBy("lang").count())
@@ -124,50 +160,49 @@ def _sampled_passages(docs: DataFrame, training: Training) -> pa.Table:
             raise ValueError(f"the column lang has {languages} values; a model can have {MAX_LANGUAGES}")
         draw = uniform("text", seed=training.seed) * F.col("count")
         drawn = skew_join(labelled, sizes, ["lang"], "inner", "text").withColumn("draw", draw)
-        drawn = drawn.where(F.col("draw") < training.max_documents / max(languages, 1))
-
-        number = F.explode(F.sequence(F.lit(1), F.lit(training.passages)))
-        length = F.pow(float(training.passage_chars), 0.3 + 0.7 * uniform("text", "number", seed=training.seed + 1))
-        start = F.greatest(F.length("text") - length, F.lit(0)) * uniform("text", "number", seed=training.seed + 2)
-        passages = drawn.withColumn("number", number).select(
-            "draw",
-            "number",
-            "lang",
-            F.substring("text", start.cast("int") + 1, length.cast("int")).alias("passage"),
-            (uniform("text", seed=training.seed + 3) < training.calibration_share).alias("calibrates"),
-        )
-        ordered = passages.distinct().orderBy("draw", "number", "lang")
-        return ordered.limit(training.max_documents * training.passages).toArrow().combine_chunks()
-
-
-def _descended(passages: pa.Array, labels: np.ndarray, languages: tuple[str, ...], training: Training) -> LanguageModel:
-    """Stochastic gradient descent on the cross-entropy, one passage at a time, at a rate that falls to zero."""
+        drawn = drawn.where(F.col("draw") < training.max_documents / max(languages, 1)).distinct()
+        passages = F.array(*map(passage, range(1, training.passages + 1))).cast("array<string>").alias("passages")
+        calibrates = (uniform("text", seed=training.seed + 3) < training.calibration_share).alias("calibrates")
+        examples = written(drawn.select("draw", "lang", counted("text").alias("whole"), passages, calibrates))
+
+        sized = examples.select("draw", "lang", F.size("whole.buckets").alias("size")).orderBy("draw", "lang")
+        first = sized.limit(training.max_documents).toArrow()
+        draws = numbers(first["draw"])[np.cumsum(numbers(first["size"])) <= training.max_counts]
+        taken = examples.where(F.col("draw") <= float(draws.max(initial=-1))).toArrow()
+        return taken.sort_by([("draw", "ascending"), ("lang", "ascending")])[: len(draws)]
+
+
+def descend(model: LanguageModel, buckets: np.ndarray, shares: np.ndarray, label: int, rate: float) -> None:
+    """One step of gradient descent on the cross-entropy, in place, for a text with these `shares` of its `buckets`."""
+    vectors = model.embeddings.take(buckets, axis=0)
+    mean = shares @ vectors
+    error = rate * _softmax(mean @ model.weights)
+    error[label] -= rate
+    model.embeddings[buckets] = vectors - np.outer(shares, model.weights @ error)
+    model.weights[:] -= np.outer(mean, error)
+
+
+def _fitted(counted: pa.StructArray, labels: np.ndarray, languages: list[str], training: Training) -> LanguageModel:
+    """Stochastic gradient descent, one example at a time, at a rate that falls to zero."""
     random = np.random.default_rng(training.seed)
-    # Subwords that training never meets keep a zero embedding, so a text in an unknown script gets no language.
-    embeddings = np.zeros((1 << BUCKET_BITS, DIMENSION), np.float32)
+    (buckets, bounds), (counts, _) = map(list_parts, counted.flatten())
+    # Subwords that training never meets keep a zero embedding, and so speak for no language.
+    embeddings, seen = np.zeros((1 << BUCKET_BITS, DIMENSION), np.float32), np.zeros(1 << BUCKET_BITS, bool)
+    seen[buckets] = True
     weights = random.normal(size=(DIMENSION, len(languages))).astype(np.float32)
-    buckets, bounds = subword_buckets(passages)
-    examples = []
-    for own, label in zip(np.split(buckets, bounds[1:], axis=1), labels, strict=False):
-        rows, counts = np.unique(own[own != 0], return_counts=True)
-        examples.append((rows, (counts / max(counts.sum(), 1)).astype(np.float32), label))
-    order = random.integers(len(examples), size=training.steps) if examples else []
+    model = LanguageModel(tuple(languages), embeddings, weights, seen)
+    order = random.integers(len(labels), size=training.steps) if len(labels) else []
     for example, rate in zip(order, np.linspace(training.learning_rate, 0, len(order), dtype=np.float32), strict=True):
-        rows, shares, label = examples[example]
-        vectors = embeddings.take(rows, axis=0)
-        mean = shares @ vectors
-        error = rate * _softmax(mean @ weights)
-        error[label] -= rate
-        embeddings[rows] = vectors - np.outer(shares, weights @ error)
-        weights -= np.outer(mean, error)
-    return LanguageModel(languages, embeddings, weights)
+        own = slice(bounds[example], bounds[example + 1])
+        descend(model, buckets[own], (counts[own] / counts[own].sum()).astype(np.float32), labels[example], rate)
+    return model
 
 
 def _calibrated(model: LanguageModel, passages: pa.Array, labels: np.ndarray) -> LanguageModel:
     """The model with the temperature under which the labels are likeliest, smoothed as in Platt scaling."""
     if not len(labels):
         return model
-    logits, sizes = model.logits(passages)
+    logits, sizes, _ = model.logits(passages)
     classes = len(model.languages)
     wanted = (np.eye(classes)[labels] * len(labels) + 1) / (len(labels) + classes)
     candidates = (
@@ -180,21 +215,28 @@ def _calibrated(model: LanguageModel, passages: pa.Array, labels: np.ndarray) ->
 
 def train_language_model(docs: DataFrame, training: Training = Training()) -> LanguageModel:
     """Learn from the `text` and `lang` of `docs`. Rows without a label or without a letter are left out."""
-    sample = _sampled_passages(docs, training)
+    sample = _sampled_examples(docs, training)
     languages, labels = np.unique(np.array(sample["lang"].to_pylist(), str), return_inverse=True)
-    calibrates, passages = numbers(sample["calibrates"]), sample["passage"].combine_chunks()
+    calibrates = numbers(sample["calibrates"])
     # A language with so few texts that all were drawn for calibration is trained on them instead.
     calibrates = calibrates & np.isin(labels, labels[~calibrates])
-    model = _descended(passages.filter(~calibrates), labels[~calibrates], tuple(languages.tolist()), training)
-    return _calibrated(model, passages.filter(calibrates), labels[calibrates])
+
+    def passages(chosen: np.ndarray) -> tuple[pa.Array, np.ndarray]:
+        return whole(sample["passages"]).filter(chosen).flatten(), np.repeat(labels[chosen], training.passages)
+
+    short, short_labels = passages(~calibrates)
+    counted = pa.concat_arrays([subword_counts(short), whole(sample["whole"]).filter(~calibrates)])
+    model = _fitted(counted, np.concatenate([short_labels, labels[~calibrates]]), languages.tolist(), training)
+    return _calibrated(model, *passages(calibrates))
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel, min_score: float = 0.6) -> DataFrame:
     """`docs` with `lang_pred`, its calibrated probability `score`, and `rejected`: whether that is below `min_score`.
 
     Only the text is looked at, and all of it. One that is null or has no letter is ``und`` with a score of 0, as is
-    every text if the model had nothing to learn from. Each row is judged on its own, so repeated rows and nulls
-    elsewhere do not matter. Other columns stay, but any with one of the three names is replaced.
+    every text if the model had nothing to learn from. One in a script that training never met is rejected, even by a
+    model of a single language. Each row is judged on its own, so repeated rows and nulls elsewhere do not matter.
+    Other columns stay, but any with one of the three names is replaced, and an empty table gives an empty one.
     """
     model = model.folded()
 

@@ -1,13 +1,22 @@
 import zlib
 from collections import Counter
 
+import numpy as np
 import pyarrow as pa
+import pytest
 import regex
 from pyspark.sql import functions as F
 
 from paymart.llm import plans
 from paymart.llm.corpus import read_documents
-from paymart.llm.language import Training, identify_languages, train_language_model
+from paymart.llm.language import (
+    LanguageModel,
+    Training,
+    descend,
+    identify_languages,
+    subword_counts,
+    train_language_model,
+)
 from tests.llm.corpora import document, documents_frame, prose, with_clashing_columns
 from tests.support import table_rows, tuples
 
@@ -56,3 +65,51 @@ def test_without_labels_every_text_is_undetermined(spark):
     docs = documents_frame(spark, [document(1, "some words", None)])
     identified = identify_languages(docs, train_language_model(docs))
     assert tuples(identified.select("lang_pred", "score", "rejected")) == [("und", 0.0, True)]
+
+
+def test_what_tells_languages_apart_is_learned_from_any_place_in_a_long_text(spark):
+    markers, rows = {"x": ["жук", "quiz", "λόγω"], "y": ["щит", "jazz", "ψυχή"]}, []
+    for number, lang in enumerate("xy" * 6):
+        filler, (first, middle, last) = prose(number // 2, 1_000), markers[lang]
+        rows.append(document(number, [first, *filler, middle, *filler, last], lang))
+    model = train_language_model(documents_frame(spark, rows), Training(steps=3_000))
+    assert model.predict(pa.array([*markers["x"], *markers["y"]]))[0].tolist() == list("xxxyyy")
+
+
+def test_a_model_of_one_language_rejects_other_scripts(spark):
+    docs = documents_frame(spark, [document(n, prose(n, 50)) for n in range(20)])
+    model = train_language_model(docs, Training(max_counts=1_000, steps=10))
+    _, scores = model.predict(pa.array([" ".join(prose(99, 30)), " ".join(prose(99, 30, "ru")), "中文字符"]))
+    assert scores[0] == 1 and max(scores[1:]) < 0.1
+
+
+def plain_buckets(text: str) -> list[int]:
+    padded = [b" " + word + b" " for word in regex.findall(rb"[a-z\x80-\xff]+", text.lower().encode())]
+    subwords = [word[at : at + size] for word in padded for size in (2, 3, 4) for at in range(len(word) - size + 1)]
+    return [max((int.from_bytes(subword, "little") * 0x9E3779B1 % 2**32) >> 14, 1) for subword in subwords]
+
+
+def test_hashing_logits_and_a_gradient_step_equal_their_plain_versions():
+    text, chance = "It's a Größe, a 3rd  größe\nслово", np.random.default_rng(0)
+    counted = subword_counts(pa.array(["before", text, None])).to_pylist()[1]
+    assert dict(zip(*counted.values(), strict=True)) == Counter(plain_buckets(text))
+
+    embeddings, weights = chance.normal(size=(2**18, 2)), chance.normal(size=(2, 3))
+    embeddings[0] = 0
+    model = LanguageModel(("a", "b", "c"), embeddings.copy(), weights.copy(), np.ones(2**18, bool))
+
+    def logits() -> np.ndarray:
+        return embeddings[plain_buckets(text)].mean(axis=0) @ weights
+
+    def slope(values: np.ndarray, place: tuple) -> float:
+        losses = []
+        for step in (1e-6, -1e-6):
+            values[place] += step
+            losses.append(np.log(np.exp(logits()).sum()) - logits()[1])
+        return (losses[0] - losses[1]) / 1e-6
+
+    assert model.logits(pa.array([text]))[0][0] == pytest.approx(logits())
+    descend(model, np.array(counted["buckets"]), np.array(counted["counts"]) / sum(counted["counts"]), 1, rate=0.5)
+    bucket = counted["buckets"][3]
+    for before, after, place in ((embeddings, model.embeddings, (bucket, 1)), (weights, model.weights, (0, 2))):
+        assert after[place] == pytest.approx(before[place] - 0.5 * slope(before, place), abs=1e-6)
