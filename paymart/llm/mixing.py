@@ -1,5 +1,6 @@
 """Mixing a corpus to target weights: raking token weights to several marginals at once, then sampling documents."""
 
+import logging
 from collections.abc import Mapping
 from dataclasses import dataclass
 from functools import reduce
@@ -9,9 +10,12 @@ from pyspark.sql import functions as F
 
 from paymart.llm.corpus import uniform
 from paymart.llm.words import WORD_PATTERN
+from paymart.operators.frames import stack
 from paymart.operators.skew import skew_join
 from paymart.sources import workspace
 
+log = logging.getLogger(__name__)
+
 # A coarse taxonomy for corpora that come without topics: the strings that mark each one.
 TOPIC_MARKERS = {
     "legal": ("Copyright", "License", "license", "rights reserved"),
@@ -22,6 +26,9 @@ TOPIC_MARKERS = {
 # Keeps the weights of cells that cannot meet their target from growing without end.
 _GREATEST_WEIGHT = 1e12
 
+# A target counts as missed if its values are off by more than this share of the sample's tokens in all.
+_MISSED_SHARE = 0.01
+
 
 @dataclass(frozen=True)
 class Temperature:
@@ -77,8 +84,9 @@ def rake(
 
     Iterative proportional fitting scales the cells' weights by one column after another, so that `fraction` of all
     tokens, spread as each target asks, are expected in the sample. It stops when a sweep moves less than `tolerance`
-    of those tokens. No document is drawn twice, so a probability is at most 1. Where targets cannot all be met, the
-    last one is met best. A value that a mapping leaves out gets nothing, and one that the corpus lacks is ignored.
+    of those tokens, and raises if none of `max_sweeps` does. No document is drawn twice, so a probability is at most 1.
+    Where targets cannot all be met, the last one is met best, and a warning names the others; `marginals` has the
+    figures. A value that a mapping leaves out gets nothing, and one that the corpus lacks is ignored.
     """
     if not targets or not 0 < fraction <= 1:
         raise ValueError("there must be a target, and fraction must be above 0 and at most 1")
@@ -107,8 +115,26 @@ def rake(
             moved = cells.agg(F.sum(F.abs(probability - F.col("before")) * F.col("tokens"))).first()[0] or 0
             if moved <= tolerance * budget:
                 break
+        else:
+            raise RuntimeError(f"the weights did not settle in {max_sweeps} sweeps")
         cell = F.struct(*(F.col(axis).alias(name) for axis, name in axes.items())).alias("cell")
-        return workspace.written(cells.select(cell, "tokens", F.round(probability, 12).alias("probability")))
+        wanted = F.struct(*(F.col(f"{axis}_wanted").alias(name) for axis, name in axes.items())).alias("wanted")
+        raked = workspace.written(cells.select(cell, "tokens", F.round(probability, 12).alias("probability"), wanted))
+    gaps = marginals(raked).groupBy("column").agg(F.sum(F.abs(F.col("expected") - F.col("wanted"))).alias("gap"))
+    if missed := sorted(column for column, gap in gaps.collect() if gap > _MISSED_SHARE * budget):
+        log.warning("the corpus cannot meet the targets for %s", ", ".join(missed))
+    return raked
+
+
+def marginals(raked: DataFrame) -> DataFrame:
+    """For each target `column` and `value` of a result of `rake`, the tokens that are `wanted` and `expected`."""
+    by_column = (
+        raked.groupBy(F.lit(name).alias("column"), F.col("cell")[name].cast("string").alias("value")).agg(
+            F.max(F.col("wanted")[name]).alias("wanted"), F.expr("sum(tokens * probability) AS expected")
+        )
+        for name in raked.schema["cell"].dataType.names
+    )
+    return stack(by_column)
 
 
 def mix(

@@ -3,7 +3,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from paymart.llm import plans
-from paymart.llm.mixing import Temperature, mix, rake, topic_of, word_count
+from paymart.llm.mixing import Temperature, marginals, mix, rake, topic_of, word_count
 from paymart.session import small_frame
 from tests.llm.corpora import document, documents_frame, with_clashing_columns, words_of
 from tests.support import bag, physical_plan, tuples
@@ -54,11 +54,19 @@ def test_the_sample_meets_every_marginal_however_it_is_partitioned(described):
     assert bag(mix(described.repartition(3), TARGETS, "n", 0.2).select("doc_id")) == bag(sample.select("doc_id"))
 
 
-def test_a_source_that_is_too_small_is_taken_whole(harsh):
+def test_a_source_that_is_too_small_is_taken_whole_and_the_miss_is_reported(harsh, caplog):
     rows = [(1, "small", 10), (2, "large", 990), (3, "empty", 0), (4, "unknown", None)]
     docs = small_frame(harsh, rows, "doc_id int, source string, n int")
     cells = rake(docs, {"source": Temperature(1e9)}, "n", 0.5)
     assert dict(tuples(cells.select("cell.source", "probability"))) == pytest.approx({"small": 1, "large": 250 / 990})
+    figures = {value: (wanted, expected) for _, value, wanted, expected in tuples(marginals(cells))}
+    assert figures == {"small": pytest.approx((250, 10)), "large": pytest.approx((250, 250))}
+    assert "cannot meet the targets for source" in caplog.text
+
+
+def test_a_fit_that_does_not_settle_raises(described):
+    with pytest.raises(RuntimeError, match="did not settle in 1 sweeps"):
+        rake(described, TARGETS, "n", 0.2, max_sweeps=1)
 
 
 def test_nulls_repeats_and_clashing_columns_pass_through(spark):
