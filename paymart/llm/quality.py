@@ -2,11 +2,12 @@
 
 Ordinary prose of one language needs a steady number of characters for a token, hardly any raw bytes, and many
 different tokens. Encoded data, broken encodings and filler fall outside the bands that the rest of their language sets.
+Fixed outer limits for each script hold beyond that, so that a group which is mostly junk cannot approve itself.
 """
 
 import unicodedata
 from collections.abc import Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 import numpy as np
 import pyarrow as pa
@@ -30,25 +31,43 @@ REPEAT_WINDOW = 3
 BASE_COUNTS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
 MEASURES = ["chars_per_token", "byte_share", "entropy"]
 
+# For the scripts that public vocabularies cover: the UTF-8 bytes of words that a token holds at least in prose of any
+# language. Random letters and encoded data give little more than one letter for a token.
+LEAST_BYTES_PER_TOKEN = {"LATIN": 1.5, "CYRILLIC": 2.4}
+
 
 @dataclass(frozen=True)
 class Bands:
-    """How far a text may lie from the median of its group. A band is never narrower than `spreads` quartile ranges."""
+    """How far a text may lie from the median of its group. A band is never narrower than `spreads` quartile ranges.
+
+    A group of fewer than `min_texts` sets no bands. The last two values are outer limits, which no group can widen.
+    """
 
     chars_per_token_factor: float = 1.15
     added_byte_share: float = 0.05
     entropy_share: float = 0.8
     spreads: float = 4.0
+    min_texts: int = 10
+    least_entropy: float = 2.5
+    least_bytes_per_token: Mapping[str, float] = field(default_factory=LEAST_BYTES_PER_TOKEN.copy)
+
+    def floor(self, measure: str) -> Column:
+        """The outer limit of a measure, for a row with `script`, `word_chars` and `word_bytes`."""
+        if measure != "chars_per_token":
+            return F.lit(self.least_entropy if measure == "entropy" else 0.0)
+        by_script = (F.when(F.col("script") == script, least) for script, least in self.least_bytes_per_token.items())
+        return F.coalesce(*by_script, F.lit(0.0)) * F.try_divide("word_chars", "word_bytes")
 
     def limits(self, measure: str, quartiles: Column) -> tuple[Column, Column]:
-        """The least and the greatest accepted value of a measure."""
+        """The least and the greatest accepted value of a measure; without `quartiles`, the outer limits."""
         median, spread, unbounded = quartiles[1], self.spreads * (quartiles[2] - quartiles[0]), F.lit(float("inf"))
         low, high = {
             "chars_per_token": (median / self.chars_per_token_factor, median * self.chars_per_token_factor),
             "byte_share": (-unbounded, median + self.added_byte_share),
             "entropy": (median * self.entropy_share, unbounded),
         }[measure]
-        return F.least(low, median - spread), F.greatest(high, median + spread)
+        low, high = F.least(low, median - spread), F.greatest(high, median + spread)
+        return F.greatest(low, self.floor(measure)), F.coalesce(high, unbounded)
 
 
 def _duplicate_lines(texts: pa.ChunkedArray) -> np.ndarray:
@@ -73,6 +92,7 @@ def _base_counts(texts: pa.ChunkedArray) -> dict[str, np.ndarray]:
     return {
         "n_words": words.counts,
         "word_chars": list_sums(words.solid & (words.data & 0xC0 != 0x80), words.byte_bounds),
+        "word_bytes": list_sums(words.ends - words.starts, words.bounds),
         "n_symbols": np.diff(np.searchsorted(symbols, words.byte_bounds)),
         "n_dup_lines": _duplicate_lines(texts),
         "n_repeat_words": _repeated_words(words),
@@ -90,15 +110,15 @@ def _main_script(text: str) -> str:
     return max(letters, key=letters.get, default="NONE")
 
 
-def _groups(docs: pa.Table) -> list[str]:
-    return [
-        f"script:{_main_script(docs['text'][row].as_py() or '')}" if lang is None else f"lang:{lang}"
-        for row, lang in enumerate(docs["lang"].to_pylist())
-    ]
+def _groups(docs: pa.Table) -> dict[str, list[str]]:
+    scripts = [_main_script(text.as_py() or "") for text in docs["text"]]
+    named = zip(docs["lang"].to_pylist(), scripts, strict=True)
+    groups = [f"script:{script}" if lang is None else f"lang:{lang}" for lang, script in named]
+    return {"band_group": groups, "script": scripts}
 
 
 def measure_texts(docs: DataFrame, vocabularies: Mapping[str, Vocabulary]) -> DataFrame:
-    """For each row its `band_group`, the base counts, and three measures for each vocabulary, under its name.
+    """For each row its `band_group` and main `script`, the base counts, and three measures for each vocabulary.
 
     A text is measured as its words, each after one space. `<name>_chars_per_token` counts the code points of words,
     `<name>_byte_share` is the share of tokens that are raw bytes, and `<name>_entropy` is in bits for a token.
@@ -116,7 +136,7 @@ def measure_texts(docs: DataFrame, vocabularies: Mapping[str, Vocabulary]) -> Da
         return joint
 
     def measure(rows: pa.Table, lists: pa.ListArray) -> pa.Table:
-        columns = {"doc_id": rows["doc_id"], "band_group": _groups(rows)} | _base_counts(rows["text"])
+        columns = {"doc_id": rows["doc_id"]} | _groups(rows) | _base_counts(rows["text"])
         ids, bounds = list_parts(lists)
         key_type = np.min_scalar_type(-len(rows) * id_bounds[-1] - 1)
         keys = np.sort(owners_of(bounds).astype(key_type) * id_bounds[-1] + ids)
@@ -132,7 +152,8 @@ def measure_texts(docs: DataFrame, vocabularies: Mapping[str, Vocabulary]) -> Da
                 columns[f"{name}_{measure_name}"] = pa.array(value, mask=tokens == 0)
         return pa.table(columns)
 
-    fields = ["doc_id bigint", "band_group string", *(f"{name} bigint" for name in BASE_COUNTS)]
+    fields = ["doc_id bigint", "band_group string", "script string"]
+    fields += [f"{name} bigint" for name in (*BASE_COUNTS, "word_bytes")]
     fields += [f"{name}_{measure_name} double" for name in vocabularies for measure_name in MEASURES]
     lang = F.col("lang") if "lang" in docs.columns else F.lit(None)
     texts = texts_of(docs, lang.cast("string").alias("lang"))
@@ -144,7 +165,8 @@ def judge_quality(docs: DataFrame, vocabularies: Mapping[str, Vocabulary], bands
 
     The base rules fail a text with fewer than 50 words, or with over half of them in 3-word windows that it repeats.
     All other texts set the bands of their group: their `lang`, or their main script if that is null or absent.
-    A text is kept if it passes the base rules and lies within every band, limits included.
+    A text is kept if it passes the base rules and lies within every band, limits included. One of a group that is too
+    small is held to the outer limits alone, and these say nothing on the fertility of a script that they do not list.
 
     A null or blank text has counts of 0 and null measures, and fails; a long one is measured whole. Every row gives
     one row and counts towards the bands, also if it is repeated or has no id. Other columns are ignored, and an empty
@@ -157,7 +179,8 @@ def judge_quality(docs: DataFrame, vocabularies: Mapping[str, Vocabulary], bands
 
     # Rounding bounds the distinct values, and so the state of the exact percentiles, however large a group is.
     quartiles = [F.percentile(F.round(name, 3), [0.25, 0.5, 0.75]).alias(f"{name}_quartiles") for name in columns]
-    usual = written(measured.where(~F.col("base_failed")).groupBy("band_group").agg(*quartiles))
+    groups = measured.where(~F.col("base_failed")).groupBy("band_group").agg(F.count("*").alias("texts"), *quartiles)
+    usual = written(groups.where(F.col("texts") >= bands.min_texts))
     within = {name: F.col(name).between(*bands.limits(of, F.col(f"{name}_quartiles"))) for name, of in columns.items()}
     outside = F.array_compact(F.array(*(F.when(~holds, F.lit(name)) for name, holds in within.items())))
     judged = skew_join(measured, usual, ["band_group"], "left", "doc_id").withColumn("outside", outside)

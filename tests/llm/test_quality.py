@@ -2,15 +2,18 @@ import base64
 import math
 import random
 from collections import Counter
+from collections.abc import Iterator
 
+import numpy as np
 import pytest
 import sentencepiece
+import tiktoken
 
 from paymart.llm import plans
 from paymart.llm.quality import BASE_COUNTS, judge_quality, measure_texts
-from paymart.llm.vocabularies import SentencePieces, vocabulary_path
+from paymart.llm.vocabularies import ByteRanks, SentencePieces, vocabulary_path
 from tests.llm.corpora import document, documents_frame, prose, with_clashing_columns, words_of
-from tests.support import bag, tuples
+from tests.support import bag, table_rows, tuples
 
 
 @pytest.fixture(scope="module")
@@ -69,3 +72,40 @@ def test_each_language_or_script_sets_its_own_bands(cramped, vocabularies):
     assert {doc_id for doc_id, row in verdicts.items() if not row.kept} == junk.keys()
     assert all(measure in verdicts[doc_id].outside for doc_id, (_, measure) in junk.items())
     assert {row.band_group for row in verdicts.values()} == {"lang:en", "script:EGYPTIAN"}
+
+
+def test_junk_cannot_set_its_own_bands_and_a_rare_language_needs_none(spark, vocabularies):
+    draw = random.Random(0)
+    # Made-up junk: encoded bytes, alone in a language, without one, and as a whole language.
+    junk = [[base64.b64encode(draw.randbytes(12)).decode() for _ in range(80)] for _ in range(52)]
+    rows = [document(100 + n, words, lang) for n, (words, lang) in enumerate(zip(junk, ["sw", None, *["yo"] * 50]))]
+    rows += [document(n, prose(n, 100)) for n in range(30)]
+    rows += [document(30, prose(30, 100, "de"), "de"), document(31, prose(31, 100, "ru"), None)]
+    verdicts = judge_quality(documents_frame(spark, rows), vocabularies)
+    assert sorted(tuples(verdicts.where("kept").select("doc_id"))) == list(zip(range(32)))
+
+
+def test_verdicts_under_both_vocabularies_equal_those_of_plain_python(spark, sample_dir):
+    pieces = sentencepiece.SentencePieceProcessor(model_file=vocabulary_path(plans.SENTENCE_PIECES))
+    ranks = ByteRanks.read(vocabulary_path(plans.MULTILINGUAL_RANKS)).ranks
+    merges = tiktoken.Encoding("words", pat_str=" [^ ]+", mergeable_ranks=ranks, special_tokens={})
+    raw = {rank for token, rank in ranks.items() if len(token) == 1 and token[0] > 127}
+
+    def measures(words: list[str]) -> Iterator[float]:
+        spaced = " ".join(words)
+        for ids, is_raw in ((pieces.encode(spaced), pieces.is_byte), (merges.encode(f" {spaced}"), raw.__contains__)):
+            shares = np.array(list(Counter(ids).values())) / len(ids)
+            yield from (len("".join(words)) / len(ids), sum(map(is_raw, ids)) / len(ids), -shares @ np.log2(shares))
+
+    sound, kept = [doc for doc in table_rows(sample_dir, "documents") if not base_counts(doc["text"])[-1]], set()
+    for lang in {doc["lang"] for doc in sound}:
+        group = {doc["doc_id"]: words_of(doc["text"]) for doc in sound if doc["lang"] == lang}
+        values = np.array([list(measures(words)) for words in group.values()])
+        first, median, third = np.percentile(values.round(3), [25, 50, 75], axis=0)
+        low = np.minimum(median * ([1 / 1.15, 0, 0.8] * 2), median - 4 * (third - first))
+        high = np.maximum(median * ([1.15, 1, np.inf] * 2) + [0, 0.05, 0] * 2, median + 4 * (third - first))
+        for (doc_id, words), own in zip(group.items(), values, strict=True):
+            floors = [1.5 * len("".join(words)) / len("".join(words).encode()), 0, 2.5] * 2
+            if (np.maximum(low, floors) <= own).all() and (own <= high).all():
+                kept.add(doc_id)
+    assert {row.doc_id for row in plans.fertility_verdicts(spark, sample_dir).where("kept").collect()} == kept
