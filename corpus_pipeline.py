@@ -5,6 +5,7 @@ empty texts and repeated rows are treated as each stage's operator states, and a
 """
 
 import argparse
+import warnings
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,7 +13,7 @@ from pyspark.sql import functions as F
 from paymart.llm import bpe
 from paymart.llm.corpus import DOCUMENT_COLUMNS, read_documents
 from paymart.llm.jaccard import jaccard_classes, one_of_each_class
-from paymart.llm.language import identify_languages, train_language_model
+from paymart.llm.language import LanguageModel, identify_languages, train_language_model
 from paymart.llm.mixing import mix, topic_of, word_count
 from paymart.llm.plans import BYTE_RANKS, MIX_FRACTION, MIX_TARGETS
 from paymart.llm.substrings import remove_repeats
@@ -21,9 +22,18 @@ from paymart.session import build_session
 from paymart.sources.workspace import scratch_tables, short_lived_shuffles, written
 
 
-def drop_unidentified(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Learn the languages of `docs` and drop what the model rejects. A null `lang` becomes the predicted one."""
-    accepted = identify_languages(docs.select(DOCUMENT_COLUMNS), train_language_model(docs)).where(~F.col("rejected"))
+def drop_unidentified(
+    spark: SparkSession, docs: DataFrame, sf_dir: str, model: LanguageModel | None = None
+) -> DataFrame:
+    """Drop what a language model rejects, by default one learned from `docs`. A null `lang` becomes the predicted one.
+
+    With neither a model nor a labelled text nothing can be judged, so all rows stay and a warning says so.
+    """
+    model = model or train_language_model(docs)
+    if not model.languages:
+        warnings.warn("no document has a language to learn from, so none is dropped for its language", stacklevel=2)
+        return docs.select(DOCUMENT_COLUMNS)
+    accepted = identify_languages(docs.select(DOCUMENT_COLUMNS), model).where(~F.col("rejected"))
     return accepted.withColumn("lang", F.coalesce("lang", "lang_pred")).select(DOCUMENT_COLUMNS)
 
 
