@@ -1,6 +1,9 @@
+import pytest
+
 import corpus_pipeline
 from paymart.llm import bpe, plans
 from paymart.llm.corpus import DOCUMENTS
+from paymart.llm.language import Training, train_language_model
 from paymart.llm.vocabularies import vocabulary_path
 from paymart.sources.workspace import written
 from tests.llm.corpora import document, documents_frame, prose, with_clashing_columns
@@ -33,6 +36,18 @@ def test_each_stage_takes_effect(spark):
     assert dict(tuples(decoded)) == {doc_id: row[1] for doc_id, row in mixed.items()}
 
 
+def test_an_unlabelled_corpus_keeps_its_rows_or_is_judged_by_a_given_model(spark):
+    rows = [document(n, prose(n, 80, lang), None) for n, lang in enumerate(["en", "de", "ru"])]
+    docs = with_clashing_columns(documents_frame(spark, rows))
+    with pytest.warns(UserWarning, match="no document has a language"):
+        assert sorted(tuples(corpus_pipeline.drop_unidentified(spark, docs, ""))) == rows
+    labelled = [document(n, prose(9 + n, 80, lang), lang) for n, lang in enumerate(["en", "de"] * 9)]
+    model = train_language_model(documents_frame(spark, labelled), Training(steps=2_000))
+    judged = corpus_pipeline.drop_unidentified(spark, docs, "", model)
+    assert sorted(tuples(judged.select("doc_id", "lang"))) == [(0, "en"), (1, "de")]
+
+
+@pytest.mark.filterwarnings("ignore:no document has a language")
 def test_the_whole_run(corpus):
     spark, folder, docs = corpus
     rows = corpus_pipeline.run(spark, folder).collect()
