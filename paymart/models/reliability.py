@@ -8,6 +8,7 @@ expected successes equal the observed ones, until both sides agree.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from paymart.operators.skew import fits_broadcast
 from paymart.sources import workspace
 
 _SIDES = {"payment_method_id": "method_factor", "bank_id": "bank_factor"}
@@ -17,6 +18,7 @@ _EXPECTED = "total_transactions * method_factor * bank_factor"
 _RELATIVE_GAP = 0.00005
 _ABSOLUTE_GAP = 0.025
 _MAX_PASSES = 10_000
+_PASSES_PER_ACTION = 4
 
 
 def fit_bank_reliability(transactions: DataFrame) -> DataFrame:
@@ -42,18 +44,22 @@ def fit_bank_reliability(transactions: DataFrame) -> DataFrame:
 
 
 def _fitted(cells: DataFrame) -> DataFrame:
-    def margins(rows: DataFrame, side: str) -> DataFrame:
-        return rows.groupBy(side).agg(F.sum("successful").alias("observed"), F.sum(F.expr(_EXPECTED)).alias("expected"))
+    """A window holds one row for each bank or method, so several passes make one plan. Few cells need no shuffle."""
 
-    too_far = f"abs(expected - observed) > greatest(observed * {_RELATIVE_GAP}, {_ABSOLUTE_GAP})"
+    def margins(side: str) -> list[str]:
+        return [f"sum({successes}) OVER (PARTITION BY {side})" for successes in ("successful", _EXPECTED)]
+
+    # A pass ends by making the banks agree, so only the methods can be off.
+    too_far = f"abs({{1}} - {{0}}) > greatest({{0}} * {_RELATIVE_GAP}, {_ABSOLUTE_GAP})"
+    is_off = F.expr(too_far.format(*margins("payment_method_id")))
     with workspace.scratch_tables(cells.sparkSession) as write:
         cells = write(cells)
-        for _ in range(_MAX_PASSES):
-            for side, factor in _SIDES.items():
-                rescaled = F.expr(f"{factor} * coalesce(try_divide(observed, expected), 1)")
-                cells = cells.join(margins(cells, side), side).withColumn(factor, rescaled).select(*cells.columns)
-            cells = write(cells)
-            # The banks have just been made to agree, so only the methods can be off.
-            if margins(cells, "payment_method_id").where(too_far).isEmpty():
-                return workspace.checkpoint(cells)
+        for _ in range(0, _MAX_PASSES, _PASSES_PER_ACTION):
+            cells = cells.coalesce(1) if fits_broadcast(cells) else cells
+            for side, factor in list(_SIDES.items()) * _PASSES_PER_ACTION:
+                rescaled = f"{factor} * coalesce(try_divide({', '.join(margins(side))}), 1)"
+                cells = cells.withColumn(factor, F.expr(rescaled))
+            cells = write(cells.withColumn("is_off", is_off))
+            if cells.where("is_off").isEmpty():
+                return workspace.written(cells.drop("is_off"))
     raise RuntimeError(f"the factors did not settle in {_MAX_PASSES} passes")
