@@ -11,11 +11,22 @@ from pyspark.sql import functions as F
 
 from paymart.functions.vectors import vector_sum
 from paymart.operators.frames import random_rows
-from paymart.retrieval.matrices import directions, mean_directions, nearest_centres, to_column, to_matrix, unit_rows
+from paymart.retrieval.matrices import (
+    angles,
+    directions,
+    mean_directions,
+    nearest_centres,
+    to_column,
+    to_matrix,
+    unit_rows,
+)
 
 # A vector this similar to a centre has the centre's direction.
 _SAME_DIRECTION = 1 - 1e-13
 
+# A vector is a stray if its angle to its centre is this many times the median one.
+_STRAY_FACTOR = 1.3
+
 
 class Clustering(NamedTuple):
     """A vector belongs to the list of its nearest row of `assigning`. `centres` are the lists' own directions."""
@@ -51,11 +62,21 @@ def settled_lists(
 
 
 def small_clusters(points: np.ndarray, size: int, passes: int = 4) -> np.ndarray:
-    """Within a task: for each unit vector, the number of its cluster of about `size` similar ones."""
-    seeds = np.random.default_rng(0).choice(len(points), math.ceil(len(points) / size), replace=False)
-    homes = nearest_centres(points, points[seeds])[:, 0]
-    for _ in range(passes):
-        homes = nearest_centres(points, mean_directions(points, homes))[:, 0]
+    """Within a task: for each unit vector, the number of its cluster of about `size` similar ones.
+
+    One stray would widen a cluster so much that no exact search could skip it. So after each pass some strays found
+    clusters of their own, and after the last the farthest do, up to as many as there were clusters planned.
+    """
+    planned = math.ceil(len(points) / size)
+    homes = nearest_centres(points, points[np.random.default_rng(0).choice(len(points), planned, replace=False)])[:, 0]
+    for passes_left in reversed(range(passes)):
+        centres = mean_directions(points, homes)
+        homes = nearest_centres(points, centres)[:, 0]
+        distances = angles(np.einsum("ij,ij->i", points, centres[homes]))
+        strays = np.flatnonzero(distances > _STRAY_FACTOR * np.median(distances) + angles(_SAME_DIRECTION))
+        step = passes if passes_left else 1
+        founders = strays[np.argsort(-distances[strays], kind="stable")][:planned:step]
+        homes[founders] = len(centres) + np.arange(len(founders))
     return homes
 
 

@@ -60,6 +60,9 @@ _PART_NUMBERS = 2**24
 # A cluster's number has this many bits for its place in its part, as many for the part, and then the segment.
 _NUMBER_BITS = 24
 
+# The search by which an exact one learns how good its hits are at least.
+_FIRST_LOOK = Effort(probes=3, clusters_per_list=2)
+
 _CLUSTERS = "list_no int, cluster bigint, _centre array<float>, _radius double"
 _PLACEMENT = "list_no int, centre_similarity double"
 
@@ -228,14 +231,14 @@ class VectorIndex:
     ) -> DataFrame:
         """The best `k` hits that `effort` finds for usable `queries`, with similarities that are not rounded for show.
 
-        Without an effort they are exact. A first search of the home list then tells how far away a hit can be at
+        Without an effort they are exact. A first, cheap search then tells how far away a hit can be at
         most, and the second meets every list and cluster that reaches into that angle.
         """
         lists, all_clusters = self.lists, self._settings["clusters"]
         if lists.sizes.max(initial=0) < k or len(lists.sizes) == 1:
             effort = Effort(max(len(lists.sizes), 1), all_clusters)
         if effort is None:
-            first = self.ranked(queries, k, Effort(1, 1), max_broadcast_queries).where(F.col("rank") == k)
+            first = self.ranked(queries, k, _FIRST_LOOK, max_broadcast_queries).where(F.col("rank") == k)
             reach = F.acos(F.greatest(F.col("similarity") - 2 / 10**RANKED_DECIMALS, F.lit(-1.0))).alias("reach")
             queries = written(queries.join(first.select("query_id", reach), "query_id"))
         probes, clusters = effort or (None, all_clusters)
@@ -277,7 +280,7 @@ class VectorIndex:
         clustered.write.parquet(self._folder("vectors", segment), partitionBy="list_no", compression="snappy")
         stored = self.spark.read.schema(clustered.schema).parquet(self._folder("vectors", segment))
         _cluster_centres(stored, self.key, self.dimension).write.parquet(self._folder("clusters", segment))
-        clusters = settings["clusters"] + sum(math.ceil(size / cluster_size) + parts[no] - 1 for no, size, _ in found)
+        clusters = settings["clusters"] + self._read("clusters", _CLUSTERS, [segment]).count()
         segments = [*settings["segments"], segment]
         return settings | {"segments": segments, "sizes": sizes, "radii": radii, "clusters": clusters}
 

@@ -26,8 +26,8 @@ from paymart.sources.workspace import Materializer, scratch_tables, written
 # While the graph is refined, each vector keeps this many times the neighbours that were asked for.
 _WIDTH = 2
 
-# The first search may miss this many times what the result may. If refining does not make up for it, the next may not.
-_ALLOWED_MISSES = (2, 1)
+# A search may miss this many times what the result may. If refining does not make up for it, the next one is tried.
+_ALLOWED_MISSES = (3, 1.5, 1)
 
 _MAX_REFINEMENTS = 4
 
