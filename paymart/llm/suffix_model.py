@@ -3,6 +3,7 @@
 The contexts and the counts of the symbols that follow them grow with the corpus. They are a sharded table, which is
 pruned where it lies and to which the texts are joined. Only the *trunk* goes to every task: the few contexts that occur
 too often for one shard. Where it ends and the *branches* begin decides how the work is spread, and changes no score.
+Its size is bounded. Beyond some 700 GB of text the branches grow instead, each to at most a millionth or so of it.
 """
 
 import math
@@ -37,6 +38,9 @@ _SENDERS_PER_TASK = 32
 # A context is in the trunk if its occurrences, at so many bytes each, would fill a block.
 _OCCURRENCE_BYTES = 32
 
+# The trunk never has more contexts than this beside the root: 70 MB in a task's closure.
+MAX_TRUNK_CONTEXTS = 1 << 21
+
 # Histories take several times the room of their text, so those of a large corpus are shuffled in successive waves.
 _TRAINING_WAVES = 2
 _PRUNING_WAVES = 4
@@ -383,10 +387,12 @@ def train_suffix_model(
     spark, corpus = docs.sparkSession, _Corpus(docs)
     min_count = max(MIN_COUNT, math.ceil(min_share * corpus.symbol_total())) if min_share else MIN_COUNT
     shards, tree = corpus.shards, ContextTree.of_root(0)
+    # A symbol takes at least two bytes of the corpus, and follows one context of each depth.
+    within_bound = math.ceil(max_depth * shards.count * corpus.run_bytes / 2 / MAX_TRUNK_CONTEXTS)
     with scratch_tables(spark) as intermediate, short_lived_shuffles(spark):
         for depth in range(max_depth):
             if tree.depth == depth:
-                tree = _grown(corpus, tree, max(min_count, corpus.run_bytes // _OCCURRENCE_BYTES))
+                tree = _grown(corpus, tree, max(min_count, corpus.run_bytes // _OCCURRENCE_BYTES, within_bound))
         branches = _branches(corpus, tree, max_depth, min_count, intermediate)
         total, rare = _branch_sums(branches, max_depth)
         waves = _waves(docs, shards, _PRUNING_WAVES)

@@ -5,7 +5,7 @@ from collections import Counter, defaultdict
 
 import pytest
 
-from paymart.llm import plans
+from paymart.llm import plans, suffix_model
 from paymart.llm.blocks import BLOCK_BYTES_SETTING
 from paymart.llm.suffix_model import train_suffix_model
 from tests.llm.corpora import document, documents_frame, with_clashing_columns, words_of
@@ -116,6 +116,19 @@ def test_scores_do_not_depend_on_where_the_trunk_ends(spark, block_bytes, trunk_
     assert [row.score for row in scores] == pytest.approx(list(map(plain.score, texts)))
 
 
+@pytest.mark.parametrize("count", [60, 400])
+def test_the_trunk_stays_within_its_bound_as_the_corpus_grows(spark, monkeypatch, count):
+    monkeypatch.setattr(suffix_model, "MAX_TRUNK_CONTEXTS", 40)
+    texts = list(map(phrases, range(count)))
+    docs = documents_frame(spark, [document(*row) for row in enumerate(texts)])
+    with session_settings(spark, {BLOCK_BYTES_SETTING: "2000"}):
+        model = train_suffix_model(docs)
+        scores = sorted(model.score(docs.where("doc_id < 20")).collect())
+    assert 1 < len(model.tree) <= 41
+    plain = PlainSuffixTree(texts, 3, 0, 2.0)
+    assert [row.score for row in scores] == pytest.approx(list(map(plain.score, texts[:20])))
+
+
 def test_a_model_that_learned_nothing_scores_zero(spark):
     docs = documents_frame(spark, [document(1, "some words")])
     assert tuples(train_suffix_model(docs.limit(0)).score(docs)) == [(1, 3, 0, 0, 0.0, 0.0)]
