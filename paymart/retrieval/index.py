@@ -60,6 +60,9 @@ _PART_NUMBERS = 2**24
 # A cluster's number has this many bits for its place in its part, as many for the part, and then the segment.
 _NUMBER_BITS = 24
 
+# A remembered effort holds until this share of the rows has been added or removed.
+_CHANGED_SHARE_OF_AN_EFFORT = 0.02
+
 # The search by which an exact one learns how good its hits are at least.
 _FIRST_LOOK = Effort(probes=3, clusters_per_list=2)
 
@@ -198,28 +201,40 @@ class VectorIndex:
     ) -> DataFrame:
         """For each row of (query_id, embedding), `k` hits with their true similarity, a share of `recall` of them true.
 
-        The effort is tuned on a sample of the queries, which costs one scan of the index. A batch that is no larger
-        than a sample is answered exactly, as is any with a `recall` of 1. To save the scan, pass the `probes` and
-        `clusters_per_list` that `tune` gave for similar queries. If only one of them is given, the other has no limit.
+        Unless the index remembers an effort for that, it is tuned on a sample of the queries, which costs one scan. A
+        batch that is no larger than a sample is then answered exactly, as is any with a `recall` of 1. `probes` and
+        `clusters_per_list` set the effort by hand; if only one of them is given, the other has no limit.
         """
         usable = usable_rows(queries, self.dimension).select("query_id", "embedding")
         if probes or clusters_per_list:
-            effort = Effort(probes or len(self.centres), clusters_per_list or len(self))
-        else:
+            effort = Effort(probes or len(self.centres), clusters_per_list or self._settings["clusters"])
+        elif not (effort := self.remembered_effort(k, recall)):
             usable = written(usable)
             effort = self.tune(usable, k, recall)
         hits = self.ranked(usable, k, effort, max_broadcast_queries)
         return hits.withColumn("similarity", F.round("similarity", SHOWN_DECIMALS))
 
-    def tune(self, queries: DataFrame, k: int = TOP_K, recall: float = RECALL) -> Effort | None:
-        """The least effort at which a sample of `queries` vouches for `recall`; None for an exact search."""
+    def tune(self, queries: DataFrame, k: int = TOP_K, recall: float = RECALL, remember: bool = False) -> Effort | None:
+        """The least effort at which a sample of `queries` vouches for `recall`; None for an exact search.
+
+        If they are typical of those to come, the index can `remember` it, and later searches of any size go by it.
+        """
         if not 0 < recall <= 1:
             raise ValueError("a recall lies above 0 and at most at 1")
-        usable = usable_rows(queries, self.dimension)
+        usable, settings = usable_rows(queries, self.dimension), self._settings
         if recall == 1 or len(self) <= k or (count := usable.count()) <= MIN_SAMPLE:
             return None
-        trial = Trial(self.members, self.key, self.dimension, usable, count, k)
-        return self.cheapest(trial.forecast(self.lists, self.cluster_centres, k), recall)
+        trial = Trial(self.members, self.key, self.dimension, usable, count, k, for_later_queries=remember)
+        effort = self.cheapest(trial.forecast(self.lists, self.cluster_centres, k), recall)
+        if remember and effort:
+            until = settings["rows_changed"] + _CHANGED_SHARE_OF_AN_EFFORT * len(self)
+            self._commit(settings | {"efforts": settings["efforts"] | {f"{k} at {recall}": [*effort, until]}})
+        return effort
+
+    def remembered_effort(self, k: int = TOP_K, recall: float = RECALL) -> Effort | None:
+        """What `tune` was asked to remember, unless the index has changed too much since."""
+        *effort, until = self._settings["efforts"].get(f"{k} at {recall}", [-1])
+        return Effort(*effort) if self._settings["rows_changed"] <= until else None
 
     def cheapest(self, forecast: Forecast, recall: float) -> Effort | None:
         """`Forecast.cheapest` for lists and clusters of this index's mean sizes."""
@@ -307,7 +322,7 @@ class VectorIndex:
 def _contents(lists: int) -> dict:
     """The settings that describe what an index holds, while its `lists` are empty."""
     counts = dict.fromkeys(["trained_on", "clusters", "rows_changed", "rows_removed"], 0)
-    return counts | {"segments": [], "removals": [], "sizes": [0] * lists, "radii": [0.0] * lists}
+    return counts | {"segments": [], "removals": [], "efforts": {}, "sizes": [0] * lists, "radii": [0.0] * lists}
 
 
 def _blank_settings(like: DataFrame, key: Sequence[str], dimension: int, cluster_size: int) -> dict:

@@ -9,9 +9,10 @@ from paymart.operators.lookups import having_keys, without_keys
 from paymart.operators.skew import skew_join
 from paymart.retrieval.encoders import Encoder, sign
 from paymart.retrieval.index import RECALL, VectorIndex
-from paymart.retrieval.questions import retrieve_from_index
+from paymart.retrieval.questions import encode_questions, retrieve_from_index
 from paymart.retrieval.search import TOP_K
 from paymart.retrieval.store import CHUNK_KEY, VectorStore
+from paymart.retrieval.tuning import Effort
 from paymart.sources import files, workspace
 from paymart.sources.documents import RANGE_BYTES, labelled, read_files
 
@@ -52,16 +53,17 @@ class KnowledgeBase:
             self._note_current()
         return states
 
+    def tune(self, questions: DataFrame, k: int = TOP_K, recall: float = RECALL) -> Effort | None:
+        """Find and remember how much search some hundred typical `questions` need, so that later ones get no more."""
+        return self._index().tune(workspace.written(encode_questions(questions, self.store.encoder)), k, recall, True)
+
     def ask(self, questions: DataFrame, k: int = TOP_K, probes: int | None = None, recall: float = RECALL) -> DataFrame:
         """For each row of (case_id, question), `k` similar chunks with their `text` and `metadata`.
 
         Only the questions are encoded. `probes` and `recall` are those of `VectorIndex.search`. Chunks with the same
         text follow each other by source and number.
         """
-        if not self._is_current():
-            raise ValueError(f"{self.store.path} has no current index; build or refresh it")
-        index = VectorIndex(self.spark, self._index_path)
-        hits = workspace.written(retrieve_from_index(index, questions, self.store.encoder, k, probes, recall))
+        hits = workspace.written(retrieve_from_index(self._index(), questions, self.store.encoder, k, probes, recall))
         hashes, count = hits.select("text_hash"), hits.count()
         # However many chunks have a text, only its first `k` can be answers.
         copy_no = F.row_number().over(Window.partitionBy("text_hash").orderBy(*CHUNK_KEY))
@@ -72,6 +74,11 @@ class KnowledgeBase:
         answers = skew_join(hits, chunks, ["text_hash"], "inner", "case_id").withColumn("rank", rank)
         return answers.where(F.col("rank") <= k).select("case_id", "rank", *CHUNK_KEY, "text", "metadata", "similarity")
 
+    def _index(self) -> VectorIndex:
+        if not self._is_current():
+            raise ValueError(f"{self.store.path} has no current index; build or refresh it")
+        return VectorIndex(self.spark, self._index_path)
+
     def _reindex(self) -> None:
         encoder = self.store.encoder
         VectorIndex.build(self.store.vectors().select(_ENTRY), self._index_path, ["text_hash"], encoder.dimension)

@@ -49,7 +49,8 @@ class Recall(NamedTuple):
 class Trial:
     """A sample of `count` usable queries, with the `k` true hits of each among the `members` of an index.
 
-    With `others_only`, the queries are members themselves, and none is a hit of its own.
+    With `others_only`, the queries are members themselves, and none is a hit of its own. A trial speaks for the given
+    queries, or `for_later_queries` for any number like them, which takes all of them that a sample can hold.
     """
 
     def __init__(
@@ -61,9 +62,10 @@ class Trial:
         count: int,
         k: int,
         others_only: bool = False,
+        for_later_queries: bool = False,
     ):
-        self._spark, self._count, self._k = members.sparkSession, count, k
-        size = min(max(count // 4, MIN_SAMPLE), MAX_SAMPLE)
+        self._spark, self._count, self._k = members.sparkSession, math.inf if for_later_queries else count, k
+        size = int(min(max(self._count / 4, MIN_SAMPLE), MAX_SAMPLE))
         sample = random_rows(queries.select("query_id", "embedding"), size, count).toArrow()
         self._sample = sample.append_column("number", pa.array(np.arange(len(sample))))
         self._points = directions(sample, dimension)

@@ -65,6 +65,18 @@ def test_the_effort_follows_the_recall_target(spark, spread):
         index.tune(as_rows(spark, queries, "query_id"), recall=90)
 
 
+def test_a_remembered_effort_serves_small_batches_until_the_index_has_changed(spark, tmp_path):
+    vectors, later = made_up_vectors(3_001), made_up_vectors(90)
+    rows, typical = as_rows(spark, vectors), as_rows(spark, made_up_vectors(400), "query_id")
+    effort = VectorIndex.build(rows, str(tmp_path), ["vec_id"], 32).tune(typical, remember=True)
+    index = VectorIndex(spark, str(tmp_path))
+    assert true_share(index.search(as_rows(spark, later, "query_id")), similarities(later, vectors)) >= 0.9
+    assert index.pairs.value < 0.6 * len(later) * len(vectors)
+    assert (index.remembered_effort(), index.remembered_effort(k=6)) == (effort, None)
+    index.update(rows.limit(0), leaving=rows.where("vec_id < 100"))
+    assert index.remembered_effort() is None
+
+
 def test_a_forecast_is_what_the_search_then_finds(spark, spread):
     (index, _), queries = spread, as_rows(spark, made_up_vectors(100), "query_id")
     trial = Trial(index.members, index.key, 32, queries, 100, 5)
