@@ -46,6 +46,7 @@ from paymart.session import SPARK_ERRORS, build_session, reason_of, small_frame
 from paymart.sources.documents import read_documents
 from paymart.sources.jdbc import Database
 from paymart.sources.raw import RawZone, TableSource, save
+from paymart.sources.workspace import own_intermediates
 from paymart.streaming.attempts import AttemptFactStream, GatewayHealthStream
 from paymart.streaming.base import read_arrivals
 from paymart.streaming.refunds import RefundTotalsStream
@@ -289,6 +290,13 @@ def ask(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return shown.orderBy("case_id", "rank")
 
 
+def tune(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Find how much of its index a store must search for typical questions, and have `ask` go by that."""
+    questions = RawZone(spark, args.folder).read(schema.RETRIEVAL_CASES)
+    effort = KnowledgeBase(spark, args.store, _encoder(spark, args)).tune(questions, args.hits, args.recall)
+    print(effort or "too few questions or chunks to vouch for less than an exact search")
+
+
 def purge(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Drop the texts and vectors that no chunk of a store has any more, and show what each edition encoded."""
     store = VectorStore(spark, args.store, _encoder(spark, args))
@@ -415,6 +423,7 @@ def _parser() -> argparse.ArgumentParser:
         sub = with_encoder(command(action, documents="a folder of Markdown files", store="the vector store's folder"))
         sub.add_argument("--types", nargs="+", default=[], metavar="FILE=TYPE")
 
+    with_hits(with_encoder(command(tune, store="the vector store's folder", folder="a folder with retrieval_cases")))
     with_encoder(command(purge, store="the folder of the vector store"))
 
     sub = with_hits(command(add_vectors, vectors="Parquet files with an embedding", output="the collection's folder"))
@@ -444,9 +453,10 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.basicConfig(format="%(levelname)s %(message)s")
     logging.getLogger("paymart").setLevel(logging.INFO)
     try:
-        result = args.action(SparkSession.getActiveSession() or build_session(), args)
-        if result is not None:
-            result.show(args.rows, truncate=100)
+        spark = SparkSession.getActiveSession() or build_session()
+        with own_intermediates(spark):
+            if (result := args.action(spark, args)) is not None:
+                result.show(args.rows, truncate=100)
     except (JobFailed, StatementError, ValueError, *SPARK_ERRORS) as error:
         print(f"failed: {reason_of(error)}", file=sys.stderr)
         return 1

@@ -15,6 +15,7 @@ from paymart.sources import files
 # Names the folder for a local session that was started without ``spark.checkpoint.dir``.
 LOCAL_FOLDER_VARIABLE = "PAYMART_WORK_DIR"
 
+_INTERMEDIATES = "spark.paymart.intermediates"
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 # Computes a frame once and returns it read back.
@@ -45,9 +46,13 @@ def checkpoint(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
+def _intermediates_folder(spark: SparkSession) -> str:
+    return shared_folder(spark) + spark.conf.get(_INTERMEDIATES, "")
+
+
 def written(frame: DataFrame, within: str | None = None) -> DataFrame:
     """Like `checkpoint`, but as a new Parquet table: the planner learns its size, and readers can skip columns."""
-    path = f"{within or shared_folder(frame.sparkSession)}/table-{uuid.uuid4().hex}"
+    path = f"{within or _intermediates_folder(frame.sparkSession)}/table-{uuid.uuid4().hex}"
     frame.write.parquet(path)
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
@@ -63,6 +68,24 @@ def scratch_tables(spark: SparkSession) -> Iterator[Materializer]:
         file_system.delete(location, True)
 
 
+@contextmanager
+def own_intermediates(spark: SparkSession) -> Iterator[None]:
+    """Whatever the session has `written` within the block goes to one new folder, which is removed at its end.
+
+    Results and models rest on such tables for as long as they are in use, and only the caller knows how long that is.
+    """
+    name, outer = f"/run-{uuid.uuid4().hex}", spark.conf.get(_INTERMEDIATES, "")
+    spark.conf.set(_INTERMEDIATES, name)
+    try:
+        yield
+    finally:
+        spark.conf.set(_INTERMEDIATES, outer)
+        # A session that has never asked for the shared folder need not have one.
+        if spark.sparkContext.getCheckpointDir():
+            file_system, location = files.locate(spark, shared_folder(spark) + name)
+            file_system.delete(location, True)
+
+
 @contextmanager
 def short_lived_shuffles(spark: SparkSession) -> Iterator[None]:
     """Within the block, Spark frees the shuffle files of each action at its end, not at some later garbage collection.

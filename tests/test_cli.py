@@ -103,6 +103,7 @@ def test_a_folder_of_markdown_is_indexed_and_asked(call, tmp_path):
     assert "|added|1|" in call("index", documents, store, "--types", "fees.md=policy")
     assert "|refunds.md|Refunds|" in call("ask", store, "how much does a refund return", "--hits", 1)
     assert "|2|1|1|" in call("purge", store)
+    assert "toofewquestions" in call("tune", store, write_tables(tmp_path / "cases"))
     assert "|fees.md|NULL|167|stored|1|" in call("ingest", documents, tmp_path / "unindexed")
     assert "|fees.md|Fees|" in call("ask", tmp_path / "unindexed", "the fee", "--hits", 1, "--exact")
     assert "dimensionslearned" in call("learn-encoder", documents, tmp_path / "encoder")

@@ -13,6 +13,7 @@ from paymart.session import SPARK_ERRORS
 from paymart.sources import catalog, files
 from paymart.sources.raw import save
 from paymart.sources.staging import REPLACED, AuditError
+from paymart.sources.workspace import own_intermediates, written
 from tests.support import bag, data_files, physical_plan, tuples
 from tests.tables import transaction, write_tables
 
@@ -98,3 +99,12 @@ def test_nothing_can_be_opened_before_an_edition_is_published(spark, tmp_path):
     assert not spark.catalog.databaseExists(warehouse.database)
     with pytest.raises(ValueError, match="no edition"):
         warehouse.open()
+
+
+def test_intermediate_tables_last_as_long_as_the_block_that_owns_them(spark):
+    earlier = written(spark.range(2))
+    with own_intermediates(spark):
+        inner = written(earlier)
+        assert inner.count() == 2
+    assert not any(files.exists(spark, path) for path in inner.inputFiles())
+    assert written(earlier).count() == 2
