@@ -159,6 +159,8 @@ class PublishedWarehouse:
                 catalog.create_table(spark, stored, f"{layout['columns']}, run_no int", root, ["run_no", *by])
             elif registered != root:
                 raise ValueError(f"{shown} belongs to another warehouse, at {registered}")
+            elif set(edition.read(table).dtypes) != set(spark.table(stored).drop("run_no").dtypes):
+                raise ValueError(f"the columns of {table} have changed; publish under another database")
             catalog.add_partitions(spark, stored, catalog.partition_folders(spark, path, by), ["run_no", *by])
             columns = ", ".join(restored_columns(spark.table(stored).drop("run_no").schema, by))
             rows = f"SELECT {columns} FROM {stored} WHERE run_no = (SELECT run_no FROM {current})"

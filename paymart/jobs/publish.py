@@ -7,7 +7,6 @@ from paymart.operators.frames import stack
 from paymart.operators.star import Star
 from paymart.reports import gateways, merchants, methods, platform
 from paymart.session import map_concurrently
-from paymart.sources.raw import save
 
 # The single-valued metrics, under the family that computes them together.
 SINGLE_VALUES = {
@@ -54,6 +53,11 @@ def headline_metrics(star: Star) -> DataFrame:
 def publish_metrics(star: Star, folder: str) -> dict[str, DataFrame]:
     """Replace the tables in `folder` with ``headline_metrics`` and the grouped reports, and return them by name."""
     reports = {report.__name__: report for report in (headline_metrics, *GROUPED_REPORTS)}
+
+    def publish(name: str) -> DataFrame:
+        rows = reports[name](star)
+        rows.write.parquet(f"{folder}/{name}", mode="overwrite", compression="snappy")
+        return star.spark.read.schema(rows.schema).parquet(f"{folder}/{name}")
+
     with star.shared():
-        published = map_concurrently(star.spark, lambda name: save(reports[name](star), f"{folder}/{name}"), reports)
-    return dict(zip(reports, published, strict=True))
+        return dict(zip(reports, map_concurrently(star.spark, publish, reports), strict=True))
