@@ -11,6 +11,7 @@ from urllib.parse import unquote
 from pyspark.sql import DataFrame, Row, Window
 from pyspark.sql import functions as F
 
+from paymart.jobs.incremental import with_batches_gathered
 from paymart.jobs.warehouse import Warehouse, clustering_of
 from paymart.operators.frames import stack
 from paymart.sources import catalog
@@ -25,7 +26,7 @@ _FILES_PER_TASK = 4
 
 
 class Compaction(NamedTuple):
-    """How many folders were rewritten, and for each `month` the files that it touches, of all, before and after."""
+    """How many top folders were rewritten, and for each `month` the files it touches, of all, before and after."""
 
     folders_rewritten: int
     report: DataFrame
@@ -36,7 +37,8 @@ def compact(warehouse: Warehouse, fact: str, file_rows: int = FILE_ROWS) -> Comp
 
     A folder is in order if no file has over `file_rows` rows, they have at least half as many on average, and no two
     files' ranges of days overlap beyond one day. Such a folder is left alone, so a second call rewrites nothing. The
-    others are replaced only once their new files have been found to hold the same rows.
+    others are replaced, a currency at a time, only once their new files have been found to hold the same rows. The
+    folders that deliveries have added to a currency count as one, and become one.
     """
     if file_rows < 1:
         raise ValueError("a file must hold at least one row")
@@ -44,19 +46,20 @@ def compact(warehouse: Warehouse, fact: str, file_rows: int = FILE_ROWS) -> Comp
     by = catalog.read_layout(spark, path)["partition_by"]
     with scratch_tables(spark) as write:
         stored = catalog.read_curated(spark, path)
-        before = after = write(_files(stored, by))
-        if disordered := _disordered(before, by, file_rows):
-            parts = ["/".join(unquote(folder.any_file).split("/")[-len(by) - 1 : -1]) for folder in disordered]
+        before = after = write(_files(with_batches_gathered(stored), by))
+        folders = _folders(before, by, file_rows)
+        if parts := sorted({_top_folder(folder, by) for folder in folders if folder.is_disordered}):
             reader = spark.read.schema(stored.schema).option("basePath", path)
-            old = reader.parquet(*(posixpath.join(path, part) for part in parts))
+            old = with_batches_gathered(reader.parquet(*(posixpath.join(path, part) for part in parts)))
+            rewritten = [folder for folder in folders if _top_folder(folder, by) in parts]
             with replacing(spark, path, parts) as staged:
-                _rewrite(old, by, clustering_of(fact), disordered, file_rows, staged)
+                _rewrite(old, by, clustering_of(fact), rewritten, file_rows, staged)
                 catalog.note_layout(spark, staged, stored.schema, by)
                 if _checksums(catalog.read_curated(spark, staged), by) != _checksums(old, by):
                     raise AuditError(f"the rewritten rows of {fact} differ from the stored ones")
             warehouse.register([fact])
             after = write(_files(catalog.read_curated(spark, path), by))
-        return Compaction(len(disordered), written(_report(before, after)))
+        return Compaction(len(parts), written(_report(before, after)))
 
 
 def _files(stored: DataFrame, by: list[str]) -> DataFrame:
@@ -66,13 +69,18 @@ def _files(stored: DataFrame, by: list[str]) -> DataFrame:
     return by_file.agg(F.count("*").alias("rows"), F.min(day).alias("first_day"), F.max(day).alias("last_day"))
 
 
-def _disordered(files: DataFrame, by: list[str], file_rows: int) -> list[Row]:
-    """The folders that are not in order: their partition values, their `rows`, and `any_file` of them."""
+def _folders(files: DataFrame, by: list[str], file_rows: int) -> list[Row]:
+    """Each folder's partition values, its `rows`, `any_file` of it, and whether it `is_disordered`."""
     overlaps = F.col("first_day") < F.lag("last_day").over(Window.partitionBy(*by).orderBy("first_day", "last_day"))
     folders = files.withColumn("is_faulty", overlaps | (F.col("rows") > file_rows)).groupBy(*by)
     is_disordered = F.bool_or("is_faulty") | (F.count("*") > F.ceil(2 * F.sum("rows") / file_rows))
-    judged = folders.agg(F.sum("rows").alias("rows"), F.min("file").alias("any_file"), is_disordered.alias("rewrite"))
-    return judged.where("rewrite").collect()
+    figures = [F.sum("rows").alias("rows"), F.min("file").alias("any_file"), is_disordered.alias("is_disordered")]
+    return folders.agg(*figures).collect()
+
+
+def _top_folder(folder: Row, by: list[str]) -> str:
+    """The name of the table's subfolder that holds `folder`; empty if the table has none."""
+    return unquote(folder.any_file).split("/")[-len(by) - 1] if by else ""
 
 
 def _rewrite(rows: DataFrame, by: list[str], order: list[str], folders: list[Row], file_rows: int, path: str) -> None:

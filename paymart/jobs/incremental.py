@@ -27,6 +27,9 @@ from paymart.sources.workspace import Materializer, scratch_tables
 # In place of a delivery's number, for the rows whose parent has not come yet.
 _WAITING = 0
 
+# In place of a delivery's number, for the folder in which a compaction has gathered the rows of earlier ones.
+_GATHERED = -1
+
 
 class Delivery(NamedTuple):
     """New rows of the three tables, with their declared columns."""
@@ -45,8 +48,9 @@ def apply_delivery(warehouse: Warehouse, delivery: Delivery, number: int) -> Non
     """Add a delivery, numbered from 1, to the two facts of `warehouse`, and register the folders that it changes.
 
     Each fact row also has the delivery it was `inserted_in`, and the one it was `completed_in` from its parent, or 0
-    while it waits for that. The facts are stored by currency and by that second number, so a delivery writes only its
-    own rows and the waiting ones. Rows that are already stored are passed over, and a replay writes no data.
+    while it waits for that. The facts are stored by currency and `batch`, which is that second number until they are
+    compacted. So a delivery writes only its own rows and the waiting ones. Rows that are already stored are passed
+    over, and a replay writes no data.
     """
     if number <= _WAITING:
         raise ValueError("deliveries are numbered from 1")
@@ -63,10 +67,17 @@ def apply_delivery(warehouse: Warehouse, delivery: Delivery, number: int) -> Non
     catalog.create_database(warehouse.spark, warehouse.database, f"{warehouse.folder}/database")
     for fact in (TRANSACTIONS, ATTEMPTS):
         path = warehouse.path(fact)
-        changed = files.glob(warehouse.spark, f"{path}/currency=*/completed_in={{{_WAITING},{number}}}")
+        changed = files.glob(warehouse.spark, f"{path}/currency=*/batch={{{_WAITING},{number}}}")
         catalog.register_folders(warehouse.spark, warehouse.database, fact, path, changed)
 
 
+def with_batches_gathered(stored: DataFrame) -> DataFrame:
+    """The rows of a fact as a compaction stores them: all deliveries in one batch, but the waiting rows still apart."""
+    if "batch" not in stored.columns:
+        return stored
+    return stored.withColumn("batch", F.when(F.col("batch") == _WAITING, _WAITING).otherwise(_GATHERED))
+
+
 def _not_stored(table: PartitionedTable, rows: DataFrame, number: int) -> DataFrame:
     key = rows.columns[0]
     stored = narrow_for_join(table.read().select(key), rows, key)
@@ -79,12 +90,13 @@ def _extend(
     """Add the new `rows` to a fact, complete them and the waiting ones from `parents`, and return the whole fact."""
     row_id, (link, *inherited) = FACT_COLUMNS[fact][0], parents.columns
     own = [name for name in FACT_COLUMNS[fact] if name not in inherited]
-    layout = rows.join(parents, link).selectExpr(*FACT_COLUMNS[fact], "0 AS inserted_in", "0 AS completed_in").schema
-    table = PartitionedTable(warehouse.spark, warehouse.path(fact), layout.toNullable(), ["currency", "completed_in"])
+    numbers = [f"0 AS {name}" for name in ("inserted_in", "completed_in", "batch")]
+    layout = rows.join(parents, link).selectExpr(*FACT_COLUMNS[fact], *numbers).schema
+    table = PartitionedTable(warehouse.spark, warehouse.path(fact), layout.toNullable(), ["currency", "batch"])
     if not catalog.is_written(table.spark, table.path):
         catalog.note_layout(table.spark, table.path, table.schema, table.by)
     elif catalog.read_layout(table.spark, table.path)["partition_by"] != table.by:
-        raise ValueError(f"{table.path} was built by a full refresh and takes no deliveries")
+        raise ValueError(f"{table.path} was built by a full refresh or in an older layout, and takes no deliveries")
 
     partitions = table.partitions()
     waiting = {partition for partition in partitions if int(partition[1]) == _WAITING}
@@ -96,7 +108,7 @@ def _extend(
     if not joined.where("is_new OR completed_in IS NOT NULL").isEmpty():
         # An earlier run of this delivery may have been cut off, with some rows both completed and still waiting.
         earlier = table.read(this_delivery).join(joined.select(row_id), row_id, "left_anti")
-        current = stack([earlier, joined.fillna(_WAITING, "completed_in")])
+        current = stack([earlier, joined.fillna(_WAITING, "completed_in").withColumn("batch", F.col("completed_in"))])
         by_folder = table.by_folder(current, estimated_bytes(joined)).sortWithinPartitions(*table.by, row_id)
         table.replace(by_folder, waiting | this_delivery)
     return table.read()

@@ -94,11 +94,16 @@ def test_a_rewrite_that_changes_a_value_replaces_nothing(spark, awkward_dir, tmp
     assert bag(warehouse.star.table(REFUNDS)) == bag(star_of(spark, awkward_dir).table(REFUNDS))
 
 
-def test_deliveries_go_on_after_a_compaction(spark, awkward_dir, tmp_path):
+def test_deliveries_are_gathered_into_one_folder_and_go_on_afterwards(spark, awkward_dir, tmp_path):
     warehouse, whole = new_warehouse(spark, tmp_path), Delivery.read(RawZone(spark, awkward_dir))
-    apply_delivery(warehouse, whole._replace(transactions=whole.transactions.where("currency = 'INR'")), 1)
-    assert compact(warehouse, ATTEMPTS, 30).folders_rewritten > 0
-    apply_delivery(warehouse, whole, 2)
+    for number in (1, 2):
+        some = whole.transactions.where(f"crc32(transaction_id) % 3 = {number}")
+        apply_delivery(warehouse, whole._replace(transactions=some), number)
+    delivered = bag(warehouse.star.scan(ATTEMPTS).drop("batch"))
+    compact(warehouse, ATTEMPTS, 1_000)
+    assert bag(warehouse.star.scan(ATTEMPTS).drop("batch")) == delivered
+    assert [folder.name for folder in Path(warehouse.path(ATTEMPTS), "currency=INR").iterdir()] == ["batch=-1"]
+    apply_delivery(warehouse, whole, 3)
     assert bag(warehouse.star.table(ATTEMPTS)) == bag(star_of(spark, awkward_dir).table(ATTEMPTS))
 
 

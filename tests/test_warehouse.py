@@ -203,7 +203,7 @@ def test_after_each_delivery_the_facts_are_those_of_all_rows_so_far(harsh, awkwa
         for fact in ("fact_transactions", "fact_attempts"):
             assert_matches_sql(warehouse.star.table(fact), so_far, SQL[fact])
         if number == 1:
-            complete = {file for file in data_files(tmp_path) if file.parent.name == "completed_in=1"}
+            complete = {file for file in data_files(tmp_path) if file.parent.name == "batch=1"}
     files_before = data_files(tmp_path)
     apply_delivery(warehouse, delivery, 2)
     assert set() < complete < files_before == data_files(tmp_path)
