@@ -250,7 +250,7 @@ class VectorIndex:
         most, and the second meets every list and cluster that reaches into that angle.
         """
         lists, all_clusters = self.lists, self._settings["clusters"]
-        if lists.sizes.max(initial=0) < k or len(lists.sizes) == 1:
+        if lists.sizes.max(initial=0) < k or len(lists.sizes) <= (1 if effort else _FIRST_LOOK.probes):
             effort = Effort(max(len(lists.sizes), 1), all_clusters)
         if effort is None:
             first = self.ranked(queries, k, _FIRST_LOOK, max_broadcast_queries).where(F.col("rank") == k)
