@@ -8,7 +8,8 @@ with mean zero, which makes the cosine of two fingerprints an estimate of the co
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-LANES = 64
+# The likeness of unrelated texts scatters by one over the square root of this.
+LANES = 288
 LANE_BITS = 32
 ENTRY_BITS = 16
 
@@ -98,6 +99,7 @@ def with_fingerprints(docs: DataFrame, text: str = "text", name: str = "fingerpr
     """`docs` with the fingerprint of the column `text` as the column `name`, which replaces any of that name.
 
     A null or empty text has the fingerprint of all zeros, and a long one is hashed whole. A repeated paragraph counts
-    each time. Each row is hashed on its own, without a shuffle, so repeated rows and other columns do not matter.
+    each time. Each row is hashed on its own, without a shuffle, so repeated rows and other columns do not matter. An
+    empty table gives an empty one.
     """
     return docs.withColumn(name, fingerprint_of(text))

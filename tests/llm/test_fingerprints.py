@@ -1,4 +1,8 @@
+import hashlib
+
+import numpy as np
 import pytest
+import xxhash
 from pyspark.sql import functions as F
 
 from paymart.llm import fingerprints
@@ -71,3 +75,23 @@ def test_likeness_follows_the_share_of_common_paragraphs(spark):
     pairs = pairs.withColumns({"left": fingerprint_of(lines("0")), "right": fingerprint_of(lines("shift"))})
     means = dict(tuples(pairs.groupBy("shift").agg(F.avg(fingerprints.likeness("left", "right")))))
     assert means == {0: 1, 10: pytest.approx(0.5, abs=0.05), 20: pytest.approx(0.05, abs=0.05)}
+
+
+def test_unrelated_texts_are_hardly_alike(spark):
+    pairs = spark.range(2_000).withColumns({side: fingerprint_of(F.expr(f"'{side}' || id")) for side in ("a", "b")})
+    assert np.percentile(tuples(pairs.select(fingerprints.likeness("a", "b"))), 99) < 0.15
+
+
+def plain_lanes(text: str) -> np.ndarray:
+    seeds = [xxhash.xxh64_intdigest(lane.to_bytes(4, "little"), 42) for lane in range(fingerprints.LANES)]
+    digests = [hashlib.sha256(line.encode()).digest() for line in text.split("\n") if line]
+    hashes = np.array([[xxhash.xxh64_intdigest(digest, seed) for seed in seeds] for digest in digests], np.uint64)
+    return (hashes.view(np.int64) >> 48 | 1).sum(axis=0)
+
+
+def test_lanes_and_likeness_equal_their_plain_versions(spark):
+    texts = {"a": "one\n\ntwö\none", "b": "one\nthree"}
+    hashed = spark.range(1).select(*(of(text).alias(name) for name, text in texts.items()))
+    a, b = map(plain_lanes, texts.values())
+    expected = (a.tolist(), b.tolist(), pytest.approx(a @ b / np.linalg.norm(a) / np.linalg.norm(b)))
+    assert tuples(hashed.withColumn("likeness", fingerprints.likeness("a", "b"))) == [expected]
