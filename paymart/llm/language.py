@@ -6,10 +6,11 @@ from dataclasses import dataclass, replace
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from paymart.llm.arrays import bounds_of, list_array, list_parts, list_sums, numbers, whole
+from paymart.llm.arrays import list_sums, numbers, whole
 from paymart.llm.corpus import uniform
 from paymart.llm.words import text_bytes, text_slices
 from paymart.operators.skew import skew_join
@@ -52,13 +53,25 @@ def subword_buckets(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return buckets, bounds
 
 
-def subword_counts(texts: pa.Array) -> pa.StructArray:
-    """The distinct `buckets` of each whole text, with their `counts`."""
-    buckets, bounds = subword_buckets(texts)
-    counted = [np.unique(own[own != 0], return_counts=True) for own in np.split(buckets, bounds[1:], axis=1)]
-    ends = bounds_of([len(distinct) for distinct, _ in counted[:-1]])
-    columns = [list_array(np.concatenate(part).astype(np.int32), ends) for part in zip(*counted, strict=True)]
-    return pa.StructArray.from_arrays(columns, ["buckets", "counts"])
+def packed_counts(texts: pa.Array) -> list[bytes]:
+    """The distinct buckets of each whole text and their counts, in about two bytes for each.
+
+    The gaps between the buckets and the counts are mostly small, so they are compressed byte plane by byte plane.
+    """
+    packed = []
+    for buckets, bounds in (subword_buckets(texts[rows]) for rows in text_slices(texts)):
+        for own in np.split(buckets, bounds[1:-1], axis=1):
+            distinct, counts = np.unique(own[own != 0], return_counts=True)
+            values = np.concatenate([np.diff(distinct, prepend=0), counts]).astype("<u4")
+            packed.append(zstandard.compress(values.view(np.uint8).reshape(-1, 4).T.tobytes()))
+    return packed
+
+
+def unpacked_counts(packed: bytes) -> tuple[np.ndarray, np.ndarray]:
+    """The buckets and counts of one text of `packed_counts`."""
+    planes = np.frombuffer(zstandard.decompress(packed), np.uint8).reshape(4, -1)
+    gaps, counts = np.frombuffer(planes.T.tobytes(), "<u4").reshape(2, -1)
+    return np.cumsum(gaps, dtype=np.int64), counts
 
 
 def _softmax(logits: np.ndarray) -> np.ndarray:
@@ -121,13 +134,13 @@ class Training:
     """How the classifier is fitted.
 
     It learns from a bounded sample: at most `max_documents` distinct labelled texts, about equally many for each
-    language, and no more than have `max_counts` distinct subwords between them. Each text is an example as a whole. So
+    language, and no more than whose packed subword counts fit `max_bytes`. Each text is an example as a whole. So
     that short texts are recognised too, `passages` passages of up to `passage_chars` characters from anywhere within
     it are further examples. A `calibration_share` of the texts is kept out, and its passages set the temperature.
     """
 
     max_documents: int = 6_000
-    max_counts: int = 1 << 24
+    max_bytes: int = 32 << 20
     passages: int = 2
     passage_chars: int = 512
     calibration_share: float = 0.2
@@ -142,10 +155,10 @@ def _sampled_examples(docs: DataFrame, training: Training) -> pa.Table:
     Tasks count the subwords, so no whole text is collected.
     """
 
-    @F.arrow_udf("buckets array<int>, counts array<int>")
+    @F.arrow_udf("binary")
     def counted(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in batches:
-            yield from (subword_counts(texts[rows]) for rows in text_slices(texts))
+            yield from (pa.array(packed_counts(texts[rows]), pa.binary()) for rows in text_slices(texts))
 
     def passage(number: int) -> Column:
         by_length, by_start = (uniform("text", F.lit(number), seed=training.seed + step) for step in (1, 2))
@@ -165,9 +178,9 @@ def _sampled_examples(docs: DataFrame, training: Training) -> pa.Table:
         calibrates = (uniform("text", seed=training.seed + 3) < training.calibration_share).alias("calibrates")
         examples = written(drawn.select("draw", "lang", counted("text").alias("whole"), passages, calibrates))
 
-        sized = examples.select("draw", "lang", F.size("whole.buckets").alias("size")).orderBy("draw", "lang")
+        sized = examples.select("draw", "lang", F.length("whole").alias("size")).orderBy("draw", "lang")
         first = sized.limit(training.max_documents).toArrow()
-        draws = numbers(first["draw"])[np.cumsum(numbers(first["size"])) <= training.max_counts]
+        draws = numbers(first["draw"])[np.cumsum(numbers(first["size"])) <= training.max_bytes]
         taken = examples.where(F.col("draw") <= float(draws.max(initial=-1))).toArrow()
         return taken.sort_by([("draw", "ascending"), ("lang", "ascending")])[: len(draws)]
 
@@ -182,19 +195,19 @@ def descend(model: LanguageModel, buckets: np.ndarray, shares: np.ndarray, label
     model.weights[:] -= np.outer(mean, error)
 
 
-def _fitted(counted: pa.StructArray, labels: np.ndarray, languages: list[str], training: Training) -> LanguageModel:
+def _fitted(counted: list[bytes], labels: np.ndarray, languages: list[str], training: Training) -> LanguageModel:
     """Stochastic gradient descent, one example at a time, at a rate that falls to zero."""
     random = np.random.default_rng(training.seed)
-    (buckets, bounds), (counts, _) = map(list_parts, counted.flatten())
     # Subwords that training never meets keep a zero embedding, and so speak for no language.
     embeddings, seen = np.zeros((1 << BUCKET_BITS, DIMENSION), np.float32), np.zeros(1 << BUCKET_BITS, bool)
-    seen[buckets] = True
+    for packed in counted:
+        seen[unpacked_counts(packed)[0]] = True
     weights = random.normal(size=(DIMENSION, len(languages))).astype(np.float32)
     model = LanguageModel(tuple(languages), embeddings, weights, seen)
     order = random.integers(len(labels), size=training.steps) if len(labels) else []
     for example, rate in zip(order, np.linspace(training.learning_rate, 0, len(order), dtype=np.float32), strict=True):
-        own = slice(bounds[example], bounds[example + 1])
-        descend(model, buckets[own], (counts[own] / counts[own].sum()).astype(np.float32), labels[example], rate)
+        buckets, counts = unpacked_counts(counted[example])
+        descend(model, buckets, (counts / counts.sum()).astype(np.float32), labels[example], rate)
     return model
 
 
@@ -225,7 +238,7 @@ def train_language_model(docs: DataFrame, training: Training = Training()) -> La
         return whole(sample["passages"]).filter(chosen).flatten(), np.repeat(labels[chosen], training.passages)
 
     short, short_labels = passages(~calibrates)
-    counted = pa.concat_arrays([subword_counts(short), whole(sample["whole"]).filter(~calibrates)])
+    counted = packed_counts(short) + [sample["whole"][row].as_py() for row in np.flatnonzero(~calibrates)]
     model = _fitted(counted, np.concatenate([short_labels, labels[~calibrates]]), languages.tolist(), training)
     return _calibrated(model, *passages(calibrates))
 

@@ -14,8 +14,9 @@ from paymart.llm.language import (
     Training,
     descend,
     identify_languages,
-    subword_counts,
+    packed_counts,
     train_language_model,
+    unpacked_counts,
 )
 from tests.llm.corpora import document, documents_frame, prose, with_clashing_columns
 from tests.support import table_rows, tuples
@@ -78,7 +79,7 @@ def test_what_tells_languages_apart_is_learned_from_any_place_in_a_long_text(spa
 
 def test_a_model_of_one_language_rejects_other_scripts(spark):
     docs = documents_frame(spark, [document(n, prose(n, 50)) for n in range(20)])
-    model = train_language_model(docs, Training(max_counts=1_000, steps=10))
+    model = train_language_model(docs, Training(max_bytes=3_000, steps=10))
     _, scores = model.predict(pa.array([" ".join(prose(99, 30)), " ".join(prose(99, 30, "ru")), "中文字符"]))
     assert scores[0] == 1 and max(scores[1:]) < 0.1
 
@@ -91,8 +92,8 @@ def plain_buckets(text: str) -> list[int]:
 
 def test_hashing_logits_and_a_gradient_step_equal_their_plain_versions():
     text, chance = "It's a Größe, a 3rd  größe\nслово", np.random.default_rng(0)
-    counted = subword_counts(pa.array(["before", text, None])).to_pylist()[1]
-    assert dict(zip(*counted.values(), strict=True)) == Counter(plain_buckets(text))
+    _, (buckets, counts), nothing = map(unpacked_counts, packed_counts(pa.array(["before", text, None])))
+    assert not len(nothing[0]) and dict(zip(buckets, counts, strict=True)) == Counter(plain_buckets(text))
 
     embeddings, weights = chance.normal(size=(2**18, 2)), chance.normal(size=(2, 3))
     embeddings[0] = 0
@@ -109,7 +110,6 @@ def test_hashing_logits_and_a_gradient_step_equal_their_plain_versions():
         return (losses[0] - losses[1]) / 1e-6
 
     assert model.logits(pa.array([text]))[0][0] == pytest.approx(logits())
-    descend(model, np.array(counted["buckets"]), np.array(counted["counts"]) / sum(counted["counts"]), 1, rate=0.5)
-    bucket = counted["buckets"][3]
-    for before, after, place in ((embeddings, model.embeddings, (bucket, 1)), (weights, model.weights, (0, 2))):
+    descend(model, buckets, counts / counts.sum(), 1, rate=0.5)
+    for before, after, place in ((embeddings, model.embeddings, (buckets[3], 1)), (weights, model.weights, (0, 2))):
         assert after[place] == pytest.approx(before[place] - 0.5 * slope(before, place), abs=1e-6)
