@@ -45,23 +45,32 @@ def compact(warehouse: Warehouse, fact: str, file_rows: int = FILE_ROWS) -> Comp
     spark, path = warehouse.spark, warehouse.path(fact)
     by = catalog.read_layout(spark, path)["partition_by"]
     with scratch_tables(spark) as write:
-        stored = catalog.read_curated(spark, path)
-        before = after = write(_files(with_batches_gathered(stored), by))
+        before = after = write(_files(with_batches_gathered(catalog.read_curated(spark, path)), by))
         folders = _folders(before, by, file_rows)
-        if parts := sorted({_top_folder(folder, by) for folder in folders if folder.is_disordered}):
-            reader = spark.read.schema(stored.schema).option("basePath", path)
-            old = with_batches_gathered(reader.parquet(*(posixpath.join(path, part) for part in parts)))
-            rewritten = [folder for folder in folders if _top_folder(folder, by) in parts]
-            with replacing(spark, path, parts) as staged:
-                _rewrite(old, by, clustering_of(fact), rewritten, file_rows, staged)
-                catalog.note_layout(spark, staged, stored.schema, by)
-                if _checksums(catalog.read_curated(spark, staged), by) != _checksums(old, by):
-                    raise AuditError(f"the rewritten rows of {fact} differ from the stored ones")
+        parts = sorted({_top_folder(folder, by) for folder in folders if folder.is_disordered})
+        try:
+            if parts:
+                _replace(warehouse, fact, parts, [f for f in folders if _top_folder(f, by) in parts], file_rows)
+                after = write(_files(catalog.read_curated(spark, path), by))
+        finally:
+            # Also after a failure, or after a run that was cut off, some currencies may have other folders than before.
             warehouse.register([fact])
-            after = write(_files(catalog.read_curated(spark, path), by))
         return Compaction(len(parts), written(_report(before, after)))
 
 
+def _replace(warehouse: Warehouse, fact: str, parts: list[str], folders: list[Row], file_rows: int) -> None:
+    """Rewrite the top folders `parts`, audit the new files against the old, and only then put them in their place."""
+    spark, path = warehouse.spark, warehouse.path(fact)
+    layout = catalog.read_layout(spark, path)
+    by, reader = layout["partition_by"], spark.read.schema(layout["columns"]).option("basePath", path)
+    old = with_batches_gathered(reader.parquet(*(posixpath.join(path, part) for part in parts)))
+    with replacing(spark, path, parts) as staged:
+        _rewrite(old, by, clustering_of(fact), folders, file_rows, staged)
+        catalog.note_layout(spark, staged, old.schema, by)
+        if _checksums(catalog.read_curated(spark, staged), by) != _checksums(old, by):
+            raise AuditError(f"the rewritten rows of {fact} differ from the stored ones")
+
+
 def _files(stored: DataFrame, by: list[str]) -> DataFrame:
     """Each file with its rows and its first and last day. Rows without a day sort first, and count as day 0."""
     day = F.zeroifnull("date_key")
