@@ -246,8 +246,8 @@ class VectorIndex:
     ) -> DataFrame:
         """The best `k` hits that `effort` finds for usable `queries`, with similarities that are not rounded for show.
 
-        Without an effort they are exact. A first, cheap search then tells how far away a hit can be at
-        most, and the second meets every list and cluster that reaches into that angle.
+        Without an effort they are exact. A first, cheap search then tells how far away a hit can be at most, and the
+        second meets every list and cluster that reaches into that angle.
         """
         lists, all_clusters = self.lists, self._settings["clusters"]
         if lists.sizes.max(initial=0) < k or len(lists.sizes) <= (1 if effort else _FIRST_LOOK.probes):

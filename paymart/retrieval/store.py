@@ -16,7 +16,7 @@ from paymart.operators.skew import skew_join, spread
 from paymart.retrieval.chunking import document_chunks
 from paymart.retrieval.encoders import DOCUMENT_MODE, Encoder, check_signature, embed, sign
 from paymart.retrieval.pieces import PIECE_KEY, has_pieces
-from paymart.session import small_frame
+from paymart.session import map_concurrently, small_frame
 from paymart.sources import files, workspace
 from paymart.sources.partitioned import PartitionedTable
 
@@ -113,11 +113,16 @@ class VectorStore:
             chunks = write(_hashed_chunks(documents, buckets))
             self._vectors.replace(self._encode(chunks, buckets, edition=1))
             files.write_note(self.spark, self._settings_path, {})
-            self._chunks.replace(chunks.repartitionById(buckets, "bucket"))
-            self._documents.replace(sized.withColumn("bucket", _bucket(buckets)).repartitionById(buckets, "bucket"))
-            history = [[1, chunks.select("text_hash").distinct().count(), self._vectors.read().count()]]
+            fingerprints = sized.withColumn("bucket", _bucket(buckets))
+            steps = [
+                lambda: self._chunks.replace(chunks.repartitionById(buckets, "bucket")),
+                lambda: self._documents.replace(fingerprints.repartitionById(buckets, "bucket")),
+                chunks.select("text_hash").distinct().count,
+                self._vectors.read().count,
+            ]
+            *_, texts, vectors = map_concurrently(self.spark, lambda step: step(), steps)
         sign(self.spark, self.path, self.encoder)
-        self._save({"buckets": buckets, "history": history})
+        self._save({"buckets": buckets, "history": [[1, texts, vectors]]})
 
     def refresh(self, documents: DataFrame) -> DataFrame:
         """Make `documents` the next edition, if they differ from the stored one, and return each `document_state`.
