@@ -3,12 +3,16 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from paymart.operators.skew import estimated_bytes, spread
 from paymart.sources.raw import RawZone
 
 DOCUMENTS = "doc_id bigint, text string, lang string, source string, n_chars bigint"
 DOCUMENT_COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
 CONVERSATIONS = "conv_id bigint, turn bigint, role string, text string"
 
+# Spark cuts no file into smaller splits than this.
+_SMALLEST_SPLIT_BYTES = 4 << 20
+
 
 def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The table `documents` of a data folder."""
@@ -25,6 +29,12 @@ def texts_of(docs: DataFrame, *more: str | Column) -> DataFrame:
     return docs.select(F.col("doc_id").cast("bigint"), F.col("text").cast("string"), *more)
 
 
+def on_all_cores(texts: DataFrame) -> DataFrame:
+    """Deal out a corpus that is too small to give each core a split. Any larger one stays where it is read."""
+    cores = texts.sparkSession.sparkContext.defaultParallelism
+    return spread(texts, "doc_id") if estimated_bytes(texts) < cores * _SMALLEST_SPLIT_BYTES else texts
+
+
 def in_fold(fold: int, folds: int) -> Column:
     """Whether the CRC-32 of the id's decimal digits leaves the remainder `fold`. A null id is in no fold."""
     return (F.crc32(F.col("doc_id").cast("string")) % folds).eqNullSafe(fold)

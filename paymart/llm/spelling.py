@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from paymart.llm.arrays import numbers
 from paymart.llm.blocks import Shards, block_bytes
-from paymart.llm.corpus import texts_of, uniform
+from paymart.llm.corpus import on_all_cores, texts_of, uniform
 from paymart.llm.frequency_trie import (
     GROUPS,
     UNSPENT,
@@ -59,7 +59,7 @@ def letter_runs(docs: DataFrame, min_length: int = 1, letters: str = LETTERS) ->
     """
     runs = F.explode(F.regexp_extract_all("text", F.lit(f"[{letters}]{{{max(min_length, 1)},}}+"), 0))
     lowered = F.translate("run", string.ascii_uppercase, string.ascii_lowercase)
-    return texts_of(docs).select("doc_id", runs.alias("run")).select("doc_id", lowered.alias("word"))
+    return on_all_cores(texts_of(docs)).select("doc_id", runs.alias("run")).select("doc_id", lowered.alias("word"))
 
 
 def group_variants(occurrences: DataFrame, min_length: int = 7, min_count: int = 2, ratio: float = 10) -> DataFrame:
@@ -197,8 +197,9 @@ def _neighbours(words: DataFrame, write: Materializer) -> DataFrame:
     # One row for each shard.
     dealt = visits.join(F.broadcast(sizes.where("is_inhabited").drop("is_inhabited")), "shard")
     dealt = dealt.withColumn("part", F.explode(every_part.otherwise(F.array(own_part))))
-    dealt = dealt.withColumn("searches", F.col("part") == own_part).drop("parts")
-    return dealt.repartition(tasks, "shard", "part").groupBy("shard", "part").applyInArrow(meet, _NEIGHBOURS)
+    task = F.expr(f"int((shard * {max(tasks // shards.count, 1)} + part) % {tasks})")
+    dealt = dealt.withColumns({"searches": F.col("part") == own_part, "task": task}).drop("parts")
+    return dealt.repartitionById(tasks, "task").groupBy("shard", "part", "task").applyInArrow(meet, _NEIGHBOURS)
 
 
 def _roots(words: DataFrame, write: Materializer) -> DataFrame:
