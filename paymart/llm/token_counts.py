@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from paymart.llm.arrays import bounds_of, list_sums, portions
 from paymart.llm.blocks import block_bytes
-from paymart.llm.corpus import texts_of
+from paymart.llm.corpus import on_all_cores, texts_of
 from paymart.llm.vocabularies import SentencePieces, TokenizerFile
 from paymart.llm.words import text_slices
 from paymart.session import shuffle_partitions
@@ -96,7 +96,7 @@ def count_tokens(
     counter, limit = TokenCounter.read(tokenizer), block_bytes(docs.sparkSession)
     sized = texts_of(docs).withColumn("n_bytes", F.zeroifnull(F.octet_length("text")).cast("bigint"))
     n_tokens = counter.column("text", piece_chars, batch_bytes).alias("n_tokens")
-    in_place = sized.where(F.col("n_bytes") <= limit).select("doc_id", "n_bytes", n_tokens)
+    in_place = on_all_cores(sized.where(F.col("n_bytes") <= limit)).select("doc_id", "n_bytes", n_tokens)
 
     huge = sized.where(F.col("n_bytes") > limit).withColumn("digest", F.sha2("text", 256))
     counted = _stretches(huge, counter, max(1, limit // _STRETCHES_PER_BLOCK)).select("digest", n_tokens)
