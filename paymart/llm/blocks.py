@@ -22,6 +22,7 @@ from pyspark.sql.types import StructType
 
 from paymart.llm.arrays import numbers, run_bounds
 from paymart.llm.copies import each_copy
+from paymart.llm.planes import MAGIC, unpack_planes
 from paymart.operators.skew import MAX_HOT_KEYS
 from paymart.session import shuffle_partitions
 
@@ -66,6 +67,8 @@ def pack(rows: pa.Table) -> bytes:
 
 
 def _opened(parcel: bytes) -> pa.Table:
+    if parcel.startswith(MAGIC):
+        return unpack_planes(parcel)
     if parcel.startswith(zstandard.FRAME_HEADER):
         return pa.ipc.open_stream(zstandard.decompress(parcel)).read_all()
     return pq.ParquetFile(pa.BufferReader(parcel)).read(use_threads=False)
@@ -81,10 +84,10 @@ def _order_of(targets: np.ndarray) -> np.ndarray:
     return np.argsort(targets.astype(np.min_scalar_type(targets.max(initial=0))), kind="stable")
 
 
-def _parcels(rows: pa.Table, targets: np.ndarray, sender: int) -> pa.Table:
+def _parcels(rows: pa.Table, targets: np.ndarray, sender: int, packed: Callable[[pa.Table], bytes] = pack) -> pa.Table:
     rows, order = rows.combine_chunks(), _order_of(targets)
     groups = np.split(order, run_bounds(targets[order])[1:])[:-1]
-    contents = [pack(rows.take(group)) for group in groups]
+    contents = [packed(rows.take(group)) for group in groups]
     return pa.table([[int(targets[group[0]]) for group in groups], [sender] * len(groups), contents], _PARCEL_FIELDS)
 
 
@@ -104,6 +107,7 @@ class Shards:
 
     count: int
     fan_out: int = DEFAULT_FAN_OUT
+    packed: Callable[[pa.Table], bytes] = pack
 
     @classmethod
     def for_texts(cls, docs: DataFrame, size: float) -> "Shards":
@@ -124,7 +128,7 @@ class Shards:
         """Within a task: address each row to its target. It arrives with the columns `target` and `sender` added."""
         addressed = rows.append_column("target", pa.array(targets, pa.int32()))
         addressed = addressed.append_column("sender", pa.array(np.full(len(rows), sender, np.int32)))
-        return _parcels(addressed, targets // self._strides()[0], sender)
+        return _parcels(addressed, targets // self._strides()[0], sender, self.packed)
 
     def deliver(self, parcels: DataFrame) -> GroupedData:
         """What was sent, grouped by target."""
@@ -153,11 +157,10 @@ class Shards:
             strides.insert(0, strides[0] * self.fan_out)
         return strides
 
-    @staticmethod
-    def _repacker(stride: int) -> Callable[[tuple, pa.Table], pa.Table]:
+    def _repacker(self, stride: int) -> Callable[[tuple, pa.Table], pa.Table]:
         def repack(key, group):
             rows = unpack(group)
-            return _parcels(rows, numbers(rows["target"]) // stride, key[1].as_py())
+            return _parcels(rows, numbers(rows["target"]) // stride, key[1].as_py(), self.packed)
 
         return repack
 
@@ -177,8 +180,8 @@ class Block(NamedTuple):
     docs: pa.Table
 
 
-def _block(key: tuple, parcels: pa.Table) -> Block:
-    return Block(key[0].as_py(), unpack(parcels).sort_by([("doc_id", "ascending"), ("text", "ascending")]))
+def _in_order(parcels: pa.Table) -> pa.Table:
+    return unpack(parcels).sort_by([("doc_id", "ascending"), ("text", "ascending")])
 
 
 def _scattered(keyed: DataFrame, heavy: DataFrame) -> DataFrame:
@@ -189,43 +192,28 @@ def _scattered(keyed: DataFrame, heavy: DataFrame) -> DataFrame:
     return keyed.where(~chosen).union(copies.select("doc", F.xxhash64(F.to_json("doc"), "copy")))
 
 
-class Blocks:
-    """Documents with `doc_id`, `text` and any other columns, hashed into blocks of about equal size.
-
-    Rows that repeat both id and text so often that they outweigh a block are numbered, and spread like any others.
-    `scale` multiplies the session's block size, for work that needs less or more memory for a byte than is usual.
-    """
-
-    def __init__(self, docs: DataFrame, scale: float = 1):
-        size, key = block_bytes(docs.sparkSession) * scale, F.xxhash64("doc_id", "text").alias("key")
-        weights = docs.groupBy(key).agg(F.sum(_row_bytes()).alias("bytes"), F.count("*").alias("rows"))
-        is_heavy = (F.col("rows") > 1) & (F.col("bytes") > size)
-        total, any_heavy = weights.agg(F.sum("bytes"), F.bool_or(is_heavy)).first()
-        self.shards = Shards.for_bytes(docs.sparkSession, total or 1, size)
-        keyed = docs.select(F.struct("*").alias("doc"), key)
-        if any_heavy:
-            keyed = _scattered(keyed, weights.where(is_heavy))
+class NumberedBlocks:
+    """Blocks of documents, given as `rows` whose `target` is their block. `opened` makes a block's rows documents."""
 
-        def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                yield from _parcels(pa.Table.from_struct_array(batch["doc"]), numbers(batch["block"]), 0).to_batches()
-
-        dealt = keyed.select("doc", F.pmod("key", F.lit(self.shards.count)).alias("block")).mapInArrow(deal, PARCELS)
-        self._grouped = self.shards.grouped(dealt)
+    def __init__(self, shards: Shards, rows: DataFrame, opened: Callable[[pa.Table], pa.Table]):
+        self.shards, self._grouped, self._opened = shards, shards.grouped(rows), opened
 
     def apply(self, work: Callable[[Block], pa.Table], schema: str) -> DataFrame:
         """Call `work` with each block."""
-        fields = _fields(schema)
-        return self._grouped.applyInArrow(lambda key, docs: _settled(work(_block(key, docs)), fields), schema)
+        fields, opened = _fields(schema), self._opened
+        return self._grouped.applyInArrow(
+            lambda key, docs: _settled(work(Block(key[0].as_py(), opened(docs))), fields), schema
+        )
 
     def join(
         self, parcels: DataFrame, work: Callable[[Block, pa.Table | None], pa.Table], schema: str | StructType
     ) -> DataFrame:
         """Call `work` with each block and the rows that were sent to it, or None."""
-        fields = _fields(schema)
+        fields, opened = _fields(schema), self._opened
 
         def joined(key, docs, received):
-            return _settled(work(_block(key, docs), unpack(received) if len(received) else None), fields)
+            block = Block(key[0].as_py(), opened(docs))
+            return _settled(work(block, unpack(received) if len(received) else None), fields)
 
         return self._grouped.cogroup(self.shards.deliver(parcels)).applyInArrow(joined, schema)
 
@@ -247,8 +235,8 @@ class Blocks:
         shards, nothing_stored = (stored[0], [None]) if stored else (homes, [])
 
         def ask(block: Block) -> pa.Table:
-            questions, hashes, _ = survey(block.docs)
-            return shards.send(questions, shards.of(hashes), block.number)
+            surveyed = survey(block.docs)
+            return shards.send(surveyed.questions, shards.of(surveyed.hashes), block.number)
 
         def reply(shard: int, questions: pa.Table, *known: pa.Table | None) -> pa.Table:
             return homes.send(answer(questions, *known), numbers(questions["sender"]), shard)
@@ -273,6 +261,31 @@ class Blocks:
             replies = shards.apply(asked, reply, PARCELS)
         return self.join(replies, take_answers, schema)
 
+
+class Blocks(NumberedBlocks):
+    """Documents with `doc_id`, `text` and any other columns, hashed into blocks of about equal size.
+
+    Rows that repeat both id and text so often that they outweigh a block are numbered, and spread like any others.
+    `scale` multiplies the session's block size, for work that needs less or more memory for a byte than is usual.
+    """
+
+    def __init__(self, docs: DataFrame, scale: float = 1):
+        size, key = block_bytes(docs.sparkSession) * scale, F.xxhash64("doc_id", "text").alias("key")
+        weights = docs.groupBy(key).agg(F.sum(_row_bytes()).alias("bytes"), F.count("*").alias("rows"))
+        is_heavy = (F.col("rows") > 1) & (F.col("bytes") > size)
+        total, any_heavy = weights.agg(F.sum("bytes"), F.bool_or(is_heavy)).first()
+        shards = Shards.for_bytes(docs.sparkSession, total or 1, size)
+        keyed = docs.select(F.struct("*").alias("doc"), key)
+        if any_heavy:
+            keyed = _scattered(keyed, weights.where(is_heavy))
+
+        def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                yield from _parcels(pa.Table.from_struct_array(batch["doc"]), numbers(batch["block"]), 0).to_batches()
+
+        dealt = keyed.select("doc", F.pmod("key", F.lit(shards.count)).alias("block")).mapInArrow(deal, PARCELS)
+        super().__init__(shards, dealt, _in_order)
+
     def with_counts[T](
         self,
         keys: Callable[[pa.Table], tuple[np.ndarray, T]],

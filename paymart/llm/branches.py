@@ -3,147 +3,226 @@
 The *trunk* has the contexts that are too frequent for one task. A *branch* starts one word beyond the trunk and has all
 longer contexts that end alike. It is therefore rare enough to be counted, tested and looked up whole in one shard.
 
-A row of a table of branches has the `count` of a `symbol` after some words, the `context` in the trunk that those words
-end in, and as `key1`, `key2` and so on the key of their suffix of each depth, or 0 if that is not in the branch.
+A *pair* is a context and a symbol that followed it. A shard's branches are kept as a `Level` for each word beyond the
+trunk, whose contexts and pairs point to those of the level before. So they are grouped only once, when they are grown.
 """
 
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 
-from paymart.llm.arrays import numbers, owners_of, run_bounds
-from paymart.llm.context_tree import ContextTree, Symbols, longer_key
+from paymart.llm.arrays import numbers, run_bounds
+from paymart.llm.context_tree import ContextTree, longer_key
+from paymart.llm.symbols import END, NOTHING, Symbols
+from paymart.llm.words import GOLDEN, scrambled
 
+# Part 0 has pairs of the trunk. The contexts and the pairs of each level follow as parts 1 and 2, 3 and 4, and so on.
+_STORED = pa.schema({"part": pa.int32(), "context": pa.int32(), "symbol": pa.uint64(), "count": pa.int64()})
 
-def _numbered(rows: pa.Table, prefix: str) -> list[np.ndarray]:
-    return [numbers(rows[name]) for name in rows.column_names if name.startswith(prefix)]
 
+def _pair_keys(contexts: np.ndarray, symbols: np.ndarray) -> np.ndarray:
+    keys = contexts.astype(np.uint64)
+    keys *= GOLDEN
+    keys += symbols.view(np.uint64)
+    return keys
 
-def _distinct(keys: np.ndarray, groups: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """A row for each run of equal keys, and each row's place among these. A group stays together, to compress well."""
-    order = np.argsort((groups >> 40 << 40) | (keys >> 24))
-    bounds, places = run_bounds(keys[order]), np.empty(len(keys), np.int32)
-    places[order] = owners_of(bounds)
-    return order[bounds[:-1]], places
 
-
-class Histories:
-    """The symbols of some texts, each with its `state` in the trunk, the earlier words, and the key of its branch."""
-
-    def __init__(self, symbols: Symbols, trunk: ContextTree, max_depth: int):
-        self.symbols, self.states, self.words = symbols.values, trunk.states(symbols), []
-        depths = trunk.depths[self.states]
-        keys = homes = np.zeros(len(depths), np.uint64)
-        for depth in range(1, max_depth + 1):
-            words = symbols.before(depth)
-            keys = longer_key(keys, words)
-            homes = np.where(depths == depth - 1, keys, homes)
-            self.words.append(words * (depths < depth))
-        self.keys = longer_key(keys, self.symbols)
-        # What lies wholly in the trunk has no branch, and is spread by its symbol.
-        self.homes = np.where(depths == max_depth, self.keys, homes)
-
-    def distinct(self, chosen: np.ndarray) -> tuple[pa.Table, np.ndarray, np.ndarray]:
-        """The histories at the `chosen` places without repeats, their branches' keys, and the row of each place."""
-        firsts, places = _distinct(self.keys[chosen], self.homes[chosen])
-        rows = chosen[firsts]
-        words = {f"word{depth}": words[rows] for depth, words in enumerate(self.words, 1)}
-        return pa.table({"symbol": self.symbols[rows], "context": self.states[rows]} | words), self.homes[rows], places
-
-
-def _suffix_keys(histories: pa.Table, trunk: ContextTree) -> Iterator[np.ndarray]:
-    """For each depth, the key of each history's suffix, or 0 if that is in the trunk."""
-    states = numbers(histories["context"])
-    keys, depths = trunk.keys[states], trunk.depths[states]
-    for depth, words in enumerate(_numbered(histories, "word"), 1):
-        keys = np.where(depths < depth, longer_key(keys, words), keys)
-        yield keys * (depths < depth)
+def distinct_pairs(contexts: np.ndarray, symbols: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The contexts and the symbols of the distinct pairs, and the place of each given pair among them."""
+    places, keys = pd.factorize(_pair_keys(contexts, symbols))
+    owners = np.empty(len(keys), np.int32)
+    owners[places] = contexts
+    return owners, keys - owners.astype(np.uint64) * GOLDEN, places
 
 
-def _merged(rows: pa.Table, keys: list[np.ndarray], trunk: ContextTree) -> pa.Table:
-    """The table of branches in which `rows` have these `keys`. Rows that they make equal are summed."""
-    symbols, states = numbers(rows["symbol"]), numbers(rows["context"])
-    longest = trunk.keys[states]
-    for own in keys:
-        longest = np.where(own != 0, own, longest)
-    firsts, places = _distinct(longer_key(longest, symbols), longest)
-    counts = np.bincount(places, numbers(rows["count"])).astype(np.int64)
-    columns = {"symbol": symbols[firsts], "context": states[firsts], "count": counts}
-    return pa.table(columns | {f"key{depth}": own[firsts] for depth, own in enumerate(keys, 1)})
+class PairIndex:
+    """Finds pairs among some distinct ones."""
 
+    def __init__(self, contexts: np.ndarray, symbols: np.ndarray):
+        self._keys = pd.Index(_pair_keys(contexts, symbols), copy=False)
 
-class _Level:
-    """The `rows` of a table of branches that reach one depth, with the numbers of their `contexts` and `pairs`."""
+    def find(self, contexts: np.ndarray, symbols: np.ndarray) -> np.ndarray:
+        """The place of each pair, or -1."""
+        return self._keys.get_indexer(_pair_keys(contexts, symbols))
 
-    def __init__(self, branches: pa.Table, keys: np.ndarray):
-        self.rows = np.flatnonzero(keys)
-        keys, counts = keys[self.rows], numbers(branches["count"])[self.rows]
-        self.contexts, self.context_keys = pd.factorize(keys)
-        self.pairs, self.pair_keys = pd.factorize(longer_key(keys, numbers(branches["symbol"])[self.rows]))
-        self.totals, self.counts = np.bincount(self.contexts, counts), np.bincount(self.pairs, counts)
-        owners = np.empty(len(self.pair_keys), np.int64)
-        owners[self.pairs] = self.contexts
-        self.followers = np.bincount(owners)
 
+def _order(keys: np.ndarray) -> np.ndarray:
+    """The stable order of unsigned keys. If their places fit below them, a plain sort finds it in a third the time."""
+    bits = len(keys).bit_length()
+    if int(keys.max(initial=0)).bit_length() + bits > 64:
+        return np.argsort(keys, kind="stable")
+    placed = keys << bits
+    placed |= np.arange(len(keys), dtype=np.uint64)
+    placed.sort()
+    placed &= (1 << bits) - 1
+    return placed.view(np.int64)
 
-def _levels(branches: pa.Table) -> Iterator[_Level]:
-    return (_Level(branches, keys) for keys in _numbered(branches, "key"))
 
+def _runs(keys: np.ndarray, order: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """A row for each run of keys that are equal and neighbours in `order`, and each row's place among these."""
+    ordered, opens, places = keys[order], np.ones(len(keys), bool), np.empty(len(keys), np.int32)
+    np.not_equal(ordered[1:], ordered[:-1], out=opens[1:])
+    places[order] = np.cumsum(opens, dtype=np.int32) - 1
+    return order[opens], places
 
-def in_branch(rows: pa.Table) -> np.ndarray:
-    """Whether each row has any context beyond the trunk."""
-    return np.logical_or.reduce([np.zeros(len(rows), bool), *(keys != 0 for keys in _numbered(rows, "key"))])
 
+class Histories:
+    """The symbols of some texts, each with the words before it, without most repeats and in order of their branch.
 
-def grown_branches(histories: pa.Table, trunk: ContextTree, min_count: int) -> pa.Table:
-    """The branches of a shard's counted histories, with every context that occurs `min_count` times."""
-    keys, counts = list(_suffix_keys(histories, trunk)), numbers(histories["count"])
-    for own in keys:
-        contexts = pd.factorize(own)[0]
-        own *= (np.bincount(contexts, counts) >= min_count)[contexts]
-    return _merged(histories, keys, trunk)
+    `states` has each symbol's longest context in the trunk, `places` its history, and `homes` each history's branch.
+    """
 
+    def __init__(self, symbols: Symbols, trunk: ContextTree, max_depth: int):
+        self._values, self._room = symbols.values, max_depth - trunk.depths
+        self.states, self._beyond, homes = trunk.walk(symbols)
+        keys = scrambled(symbols.values)
+        for distance in range(1, max_depth + 1):
+            keys = longer_key(keys, symbols.before(distance))
+        # What lies wholly in the trunk has no branch, and is spread by its symbol.
+        np.copyto(homes, keys, where=(self._room == 0)[self.states])
+        bits = (64 - len(keys).bit_length()) // 2
+        self._firsts, self.places = _runs(keys, _order(homes >> 64 - bits << bits | keys >> 64 - bits))
+        self.homes = homes[self._firsts]
+
+    def table(self) -> pa.Table:
+        """The `symbol`, its `context` in the trunk, and `word1`, `word2` and so on beyond that, or `NOTHING`."""
+        columns = {"symbol": self._values[self._firsts], "context": self.states[self._firsts]}
+        places, room = self._beyond[self._firsts], self._room[columns["context"]]
+        for level in range(1, self._room.max() + 1):
+            words = columns[f"word{level}"] = self._values[places]
+            places -= words != END
+            words[room < level] = NOTHING
+        return pa.table(columns)
+
+
+class Level(NamedTuple):
+    """Contexts, as one of `words` before one of `parents`, and pairs, which have `owners` among those and `counts`.
+
+    A pair's `links` entry is the number of its parent's pair with the same symbol. In the first level of pruned
+    branches, which are stored without the pairs of the trunk, it is the symbol itself.
+    """
 
-def rare_pairs(branches: pa.Table) -> list[list[int]]:
-    """For each depth from 1, how many pairs of a context and a symbol occur once, and how many twice."""
-    return [[int((level.counts == times).sum()) for times in (1, 2)] for level in _levels(branches)]
+    parents: np.ndarray
+    words: np.ndarray
+    owners: np.ndarray
+    links: np.ndarray
+    counts: np.ndarray
+
+    def sizes(self, contexts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """How often each of some `contexts` occurred, and by how many distinct symbols it was followed."""
+        return np.bincount(self.owners, self.counts)[contexts], np.bincount(self.owners)[contexts]
+
+
+def stored_part(part: int, contexts: np.ndarray, symbols: np.ndarray, counts: np.ndarray) -> pa.Table:
+    """Rows in the form in which a shard stores them."""
+    columns = [np.full(len(counts), part, np.int32), contexts.astype(np.int32), symbols, counts.astype(np.int64)]
+    return pa.table(columns, _STORED)
+
+
+def stored_levels(levels: list[Level]) -> pa.Table:
+    """Levels in the form in which a shard stores them."""
+    parts = [_STORED.empty_table()]
+    for number, (parents, words, *pairs) in enumerate(levels):
+        parts.append(stored_part(2 * number + 1, parents, words, np.zeros(len(words))))
+        parts.append(stored_part(2 * number + 2, *pairs))
+    return pa.concat_tables(parts)
+
+
+def read_stored(rows: pa.Table | None, max_depth: int = 0) -> tuple[list[np.ndarray], list[Level]]:
+    """The contexts, symbols and counts of the trunk's pairs among some stored rows, and the levels of the branches."""
+    part, *columns = map(numbers, (_STORED.empty_table() if rows is None else rows).columns)
+    bounds = run_bounds(part)
+    spans = dict(zip(part[bounds[:-1]].tolist(), map(slice, bounds, bounds[1:]), strict=True))
+    trunk, *parts = ([column[spans.get(number, slice(0))] for column in columns] for number in range(2 * max_depth + 1))
+    return trunk, [Level(*contexts[:2], *pairs) for contexts, pairs in zip(parts[::2], parts[1::2], strict=True)]
+
+
+def _words(histories: pa.Table) -> list[np.ndarray]:
+    return [numbers(histories[name]) for name in histories.column_names if name.startswith("word")]
+
+
+def _with_depths(levels: list[Level], trunk: ContextTree) -> Iterator[tuple[Level, np.ndarray]]:
+    depths = trunk.depths
+    for level in levels:
+        depths = depths[level.parents] + 1
+        yield level, depths
+
+
+def grown_branches(histories: pa.Table, min_count: int) -> tuple[pa.Table, list[Level]]:
+    """Of a shard's counted histories: their pairs in the trunk, and every context that occurs `min_count` times."""
+    contexts, counts, levels = numbers(histories["context"]), numbers(histories["count"]).astype(float), []
+    *stems, pairs = distinct_pairs(contexts, numbers(histories["symbol"]))
+    in_trunk, rows = stored_part(0, *stems, np.bincount(pairs, counts)), np.arange(len(histories))
+    for column in _words(histories):
+        parents, words, places = distinct_pairs(contexts, column[rows])
+        is_candidate = (np.bincount(places, counts) >= min_count) & (words != NOTHING)
+        going, candidates = np.flatnonzero(is_candidate[places]), np.flatnonzero(is_candidate)
+        rows, counts, links = rows[going], counts[going], pairs[going].astype(np.uint64)
+        contexts = (np.cumsum(is_candidate, dtype=np.int32) - 1)[places[going]]
+        keys = contexts.astype(np.uint64) * (links.max(initial=0) + 1) + links
+        firsts, pairs = _runs(keys, _order(keys))
+        found = contexts[firsts], links[firsts], np.bincount(pairs, counts)
+        levels.append(Level(parents[candidates], words[candidates], *found))
+    return in_trunk, levels
+
+
+def rare_pairs(levels: list[Level], trunk: ContextTree) -> np.ndarray:
+    """How many pairs of the branches occur once, and how many twice, at each depth."""
+    rare = np.zeros((2, len(levels) + 1), np.int64)
+    for level, depths in _with_depths(levels, trunk):
+        for times in (1, 2):
+            rare[times - 1] += np.bincount(depths[level.owners[level.counts == times]], minlength=len(levels) + 1)
+    return rare
+
+
+def retained_contexts(
+    levels: list[Level], chances: np.ndarray, trunk: ContextTree, discounts: np.ndarray, least: float
+) -> list[np.ndarray]:
+    """For each level, which contexts diverge from their parents by `least` nats, or are a suffix of one that does.
+
+    `chances` has the probability of each pair in the trunk. There as here, a symbol's own occurrence is left out.
+    """
+    retained = []
+    for level, depths in _with_depths(levels, trunk):
+        discount, (totals, followers) = discounts[depths][level.owners], level.sizes(level.owners)
+        others, shorter = level.counts - 1, chances[level.links]
+        chances = (np.maximum(others - discount, 0) + discount * (followers - (others == 0)) * shorter) / (totals - 1)
+        retained.append(np.bincount(level.owners, level.counts * np.log(chances / shorter)) >= least)
+    for number in reversed(range(1, len(levels))):
+        retained[number - 1][levels[number].parents[retained[number]]] = True
+    return retained
 
 
 def pruned_branches(
-    branches: pa.Table, chances: np.ndarray, trunk: ContextTree, discounts: np.ndarray, min_divergence: float
-) -> pa.Table:
-    """The contexts that diverge from their parents, and their suffixes.
-
-    `chances` has the probability of each row's symbol in the trunk. There as here, its own occurrence is left out.
-    """
-    chances, weights, tested = chances.copy(), numbers(branches["count"]), []
-    for level, discount in zip(_levels(branches), discounts[1:], strict=True):
-        counts, parents = level.counts[level.pairs] - 1, chances[level.rows]
-        freed = discount * (level.followers[level.contexts] - (counts == 0))
-        own = (np.maximum(counts - discount, 0) + freed * parents) / (level.totals[level.contexts] - 1)
-        divergences = np.bincount(level.contexts, weights[level.rows] * np.log(own / parents))
-        tested.append((level.rows, level.contexts, divergences >= min_divergence))
-        chances[level.rows] = own
-    keys, kept = _numbered(branches, "key"), np.zeros(len(branches), bool)
-    for number, (rows, contexts, retained) in reversed(list(enumerate(tested))):
-        retained[contexts[kept[rows]]] = True
-        kept[rows] = retained[contexts]
-        keys[number] = keys[number] * kept
-    return _merged(branches.select(["symbol", "context", "count"]).filter(kept), [own[kept] for own in keys], trunk)
+    levels: list[Level], passed: list[np.ndarray], symbols: np.ndarray, trunk: ContextTree
+) -> list[Level]:
+    """The contexts that have `passed`, numbered anew. `symbols` are those of the pairs in the trunk."""
+    new_contexts, new_links, pruned = np.arange(len(trunk)), symbols, []
+    for level, retained in zip(levels, passed, strict=True):
+        kept, parents = retained[level.owners], new_contexts[level.parents[retained]]
+        new_contexts = np.cumsum(retained) - 1
+        pairs = new_contexts[level.owners[kept]], new_links[level.links[kept]], level.counts[kept]
+        pruned.append(Level(parents, level.words[retained], *pairs))
+        new_links = (np.cumsum(kept) - 1).view(np.uint64)
+    return pruned
 
 
 def branch_shares(
-    histories: pa.Table, branches: pa.Table, trunk: ContextTree, discounts: np.ndarray
+    histories: pa.Table, levels: list[Level], trunk: ContextTree, discounts: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray]:
-    """For each history, the probability that its branch gives the symbol, and the share left to the trunk's."""
-    own, left, symbols = np.zeros(len(histories)), np.ones(len(histories)), numbers(histories["symbol"])
-    for level, keys, discount in zip(_levels(branches), _suffix_keys(histories, trunk), discounts[1:], strict=True):
-        contexts = pd.Index(level.context_keys).get_indexer(keys)
-        rows = np.flatnonzero(contexts >= 0)
-        pairs = pd.Index(level.pair_keys).get_indexer(longer_key(keys[rows], symbols[rows]))
-        totals, freed = level.totals[contexts[rows]], discount * level.followers[contexts[rows]]
-        own[rows] = (np.maximum(np.append(level.counts, 0)[pairs] - discount, 0) + freed * own[rows]) / totals
-        left[rows] *= freed / totals
+    """For each history, the probability that its pruned branch gives the symbol, and the share left to the trunk's."""
+    own, left, rows = np.zeros(len(histories)), np.ones(len(histories)), np.arange(len(histories))
+    contexts, pairs = numbers(histories["context"]), numbers(histories["symbol"])
+    for (level, depths), words in zip(_with_depths(levels, trunk), _words(histories), strict=True):
+        contexts = PairIndex(level.parents, level.words).find(contexts, words[rows])
+        going = np.flatnonzero(contexts >= 0)
+        rows, contexts = rows[going], contexts[going]
+        pairs = PairIndex(level.owners, level.links).find(contexts, pairs[going])
+        discount, (totals, followers) = discounts[depths][contexts], level.sizes(contexts)
+        freed = discount * followers / totals
+        own[rows] = np.where(pairs < 0, 0, level.counts[pairs] - discount) / totals + freed * own[rows]
+        left[rows] *= freed
     return own, left

@@ -2,46 +2,18 @@
 
 from dataclasses import dataclass, replace
 from functools import cached_property
-from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
-import pyarrow as pa
-import pyarrow.compute as pc
 
-from paymart.llm.arrays import bounds_of, ranges
-from paymart.llm.words import GOLDEN, Words, scrambled, text_slices
+from paymart.llm.symbols import END, Symbols
+from paymart.llm.words import GOLDEN, scrambled
 
 ROOT = 0
 
-# The symbol that ends a text. It also stands for everything before a text's first word.
-END = np.uint64(1)
-
-
-class Symbols(NamedTuple):
-    """The hashed words of some texts, with A to Z in lower case and `END` after each text, and each text's bounds."""
-
-    values: np.ndarray
-    bounds: np.ndarray
-
-    @classmethod
-    def of(cls, texts: pa.Array | pa.ChunkedArray) -> "Symbols":
-        values, counts = [], []
-        for rows in text_slices(texts):
-            words = Words(pc.ascii_lower(texts[rows]))
-            values.append(np.insert(words.hashes, words.bounds[1:], END))
-            counts.append(words.counts + 1)
-        return cls(np.concatenate(values), bounds_of(np.concatenate(counts)))
-
-    def before(self, distance: int) -> np.ndarray:
-        """The symbol that stands `distance` places before each."""
-        earlier = np.roll(self.values, distance)
-        earlier[ranges(self.bounds[:-1], np.minimum(np.diff(self.bounds), distance))] = END
-        return earlier
-
 
 def longer_key(keys: np.ndarray, earlier: np.ndarray) -> np.ndarray:
-    """The key of each context with one more symbol put before it."""
+    """The key of each context with one more symbol put before it. The key of the root is 0."""
     return scrambled(keys * GOLDEN + earlier)
 
 
@@ -56,13 +28,13 @@ class ContextTree:
     keys: np.ndarray
     parents: np.ndarray
     depths: np.ndarray
-    totals: np.ndarray
+    totals: np.ndarray | None = None
     followers: np.ndarray | None = None
     discounts: np.ndarray | None = None
 
     @classmethod
-    def of_root(cls, total: int) -> "ContextTree":
-        return cls(np.zeros(1, np.uint64), np.zeros(1, np.int32), np.zeros(1, np.int8), np.array([total], np.int64))
+    def of_root(cls) -> "ContextTree":
+        return cls(np.zeros(1, np.uint64), np.zeros(1, np.int32), np.zeros(1, np.int8))
 
     def __len__(self) -> int:
         return len(self.keys)
@@ -71,28 +43,37 @@ class ContextTree:
     def depth(self) -> int:
         return int(self.depths[-1])
 
-    def grown(self, keys: np.ndarray, parents: np.ndarray, totals: np.ndarray) -> "ContextTree":
+    def grown(self, keys: np.ndarray, parents: np.ndarray) -> "ContextTree":
         """The tree with one more level of contexts."""
         depths = np.full(len(keys), self.depth + 1, np.int8)
-        level = {"keys": keys, "parents": parents, "depths": depths, "totals": totals}
+        level = {"keys": keys, "parents": parents, "depths": depths}
         return replace(self, **{name: np.concatenate([getattr(self, name), added]) for name, added in level.items()})
 
+    def counted(self, as_longest: np.ndarray) -> "ContextTree":
+        """The tree with its totals, given how often each context was the longest that it has of a history."""
+        totals = as_longest.astype(np.int64)
+        for depth in range(self.depth, 0, -1):
+            np.add.at(totals, self.parents[self.depths == depth], totals[self.depths == depth])
+        return replace(self, totals=totals)
+
     @cached_property
     def _numbers(self) -> pd.Index:
         return pd.Index(self.keys)
 
-    def children(self, contexts: np.ndarray, earlier: np.ndarray) -> np.ndarray:
-        """Each context with one more symbol put before it, or -1 if that is not in the tree."""
-        return self._numbers.get_indexer(longer_key(self.keys[contexts], earlier))
-
-    def states(self, symbols: Symbols) -> np.ndarray:
-        """For each symbol, the longest suffix of the text before it that is in the tree."""
-        states, going = np.zeros(len(symbols.values), np.int32), np.arange(len(symbols.values), dtype=np.int32)
-        for distance in range(1, self.depth + 1):
-            longer = self.children(states[going], symbols.before(distance)[going])
-            going = going[longer >= 0]
-            states[going] = longer[longer >= 0]
-        return states
+    def walk(self, symbols: Symbols) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """For each symbol: the longest suffix in the tree of the text before it, the place of the next earlier word,
+        and the key of the suffix with that word.
+        """
+        values, going = symbols.values, np.arange(len(symbols.values))
+        states, beyond, keys = np.zeros(len(values), np.int32), going - 1, scrambled(symbols.before(1))
+        for _ in range(self.depth):
+            longer = self._numbers.get_indexer(keys[going])
+            found = np.flatnonzero(longer >= 0)
+            going = going[found]
+            states[going] = longer[found]
+            beyond[going] -= values[beyond[going]] != END
+            keys[going] = longer_key(keys[going], values[beyond[going]])
+        return states, beyond, keys
 
     @cached_property
     def suffixes(self) -> np.ndarray:
@@ -104,7 +85,7 @@ class ContextTree:
 
     def frequent_counts(self, symbols: np.ndarray) -> np.ndarray:
         """The training count of each symbol that is frequent enough to be a context of its own; 0 for any other."""
-        contexts = self.children(np.zeros(len(symbols), np.int32), symbols)
+        contexts = self._numbers.get_indexer(scrambled(symbols))
         return np.where(contexts >= 0, self.totals[contexts], 0)
 
     def probabilities(self, contexts: np.ndarray, counts: list[np.ndarray], left_out: int = 0) -> np.ndarray:

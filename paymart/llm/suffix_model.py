@@ -2,27 +2,41 @@
 
 The contexts and the counts of the symbols that follow them grow with the corpus. They are a sharded table, which is
 pruned where it lies and to which the texts are joined. Only the *trunk* goes to every task: the few contexts that occur
-too often for one shard. Where it ends and the *branches* begin decides how the work is spread, and changes no score.
+too often for one shard. Where it ends and the *branches* begin decides how the work is spread, and changes no score. So
+its outline is taken from a sample, while every count, its own included, is of the whole corpus.
 Its size is bounded. Beyond some 700 GB of text the branches grow instead, each to at most a millionth or so of it.
 """
 
 import math
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass, replace
-from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark import TaskContext
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from paymart.llm.arrays import find, list_sums, numbers
-from paymart.llm.blocks import PARCELS, Block, Blocks, Shards, Survey, block_bytes, pack, unpack
-from paymart.llm.branches import Histories, branch_shares, grown_branches, in_branch, pruned_branches, rare_pairs
-from paymart.llm.context_tree import ROOT, ContextTree, Symbols, longer_key
+from paymart.llm.arrays import list_array, list_parts, list_sums, numbers
+from paymart.llm.blocks import PARCELS, Block, NumberedBlocks, Shards, unpack
+from paymart.llm.branches import (
+    Histories,
+    PairIndex,
+    branch_shares,
+    distinct_pairs,
+    grown_branches,
+    pruned_branches,
+    rare_pairs,
+    read_stored,
+    retained_contexts,
+    stored_levels,
+    stored_part,
+)
+from paymart.llm.context_tree import ROOT, ContextTree
 from paymart.llm.corpus import texts_of
-from paymart.llm.words import Words, scrambled, text_slices
+from paymart.llm.planes import pack_planes
+from paymart.llm.symbols import NOTHING, Corpus, Symbols, symbol_blocks, wave_count
+from paymart.llm.words import scrambled
 from paymart.operators.frames import stack
 from paymart.sources.workspace import Materializer, scratch_tables, short_lived_shuffles, written
 
@@ -33,77 +47,72 @@ BASE_SMOOTHING = 0.1
 MIN_COUNT = 2
 
 _SCORES = "doc_id bigint, n_tokens bigint, n_known bigint, train_tokens bigint, base_score double, score double"
-_SENDERS_PER_TASK = 32
 
 # A context is in the trunk if its occurrences, at so many bytes each, would fill a block.
 _OCCURRENCE_BYTES = 32
 
+# The sample for the trunk's outline is large enough to hold such a context so many times.
+SAMPLED_OCCURRENCES = 1 << 14
+
 # The trunk never has more contexts than this beside the root: 70 MB in a task's closure.
 MAX_TRUNK_CONTEXTS = 1 << 21
 
 # Histories take several times the room of their text, so those of a large corpus are shuffled in successive waves.
-_TRAINING_WAVES = 2
-_PRUNING_WAVES = 4
-_SCORING_WAVES = 5
-
-
-def _waves(docs: DataFrame, shards: Shards, most: int) -> int:
-    """Up to `most` waves, as long as each has a block for every core."""
-    return max(1, min(most, shards.count // docs.sparkSession.sparkContext.defaultParallelism))
+_PRUNING_WAVES = 3
+_SCORING_WAVES = 4
 
 
-def _parcel(shard: int, rows: pa.Table) -> pa.Table:
+def _parcel(shard: int, rows: pa.Table, **more: list | pa.Array) -> pa.Table:
     number = pa.array([shard], pa.int32())
-    return pa.table({"target": number, "sender": number, "parcel": [pack(rows)]})
+    return pa.table({"target": number, "sender": number, "parcel": [pack_planes(rows)]} | more)
 
 
-def _each_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, pa.Table]]:
+def _each_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, list[np.ndarray]]]:
+    """The number of each shard, and the contexts, symbols and counts of its pairs in the trunk."""
     for batch in batches:
         for row, shard in enumerate(batch["target"].to_pylist()):
-            yield shard, unpack(batch[row : row + 1])
+            yield shard, read_stored(unpack(batch[row : row + 1]))[0]
 
 
-def _padded(rows: pa.Table, prefix: str, max_depth: int) -> pa.Table:
-    """Rows about the trunk, with zeros in the column that rows about branches have for each depth."""
-    for depth in range(1, max_depth + 1):
-        rows = rows.append_column(f"{prefix}{depth}", pa.array(np.zeros(len(rows), np.uint64)))
-    return rows
-
+def _shard_keys(contexts: np.ndarray, symbols: np.ndarray, tree: ContextTree) -> np.ndarray:
+    """Keeps a symbol's counts after a context and its suffixes together. A frequent one is split by the last word."""
+    last_words = tree.keys[tree.suffixes[min(1, tree.depth)][contexts]]
+    return scrambled(symbols + last_words * (tree.frequent_counts(symbols) > 0))
 
-def _distinct_pairs(symbols: np.ndarray, contexts: np.ndarray, tree: ContextTree) -> tuple[pa.Table, np.ndarray]:
-    """The distinct pairs of a symbol and a context, and the place of each given pair among them."""
-    coded = pa.array(symbols).dictionary_encode()
-    keys, places = np.unique(numbers(coded.indices).astype(np.int64) * len(tree) + contexts, return_inverse=True)
-    pairs = {"symbol": coded.dictionary.take(keys // len(tree)), "context": (keys % len(tree)).astype(np.int32)}
-    return pa.table(pairs), places
 
+def _suffix_counts(
+    contexts: np.ndarray, symbols: np.ndarray, stored: list[np.ndarray], tree: ContextTree
+) -> list[np.ndarray]:
+    """For each depth, how often each symbol followed the suffix of that depth of its context."""
+    index, values, depths = PairIndex(*stored[:2]), np.append(stored[2], 0), tree.depths[contexts]
+    counts = [np.zeros(len(symbols), np.int64) for _ in tree.suffixes]
+    for depth, suffixes in enumerate(tree.suffixes):
+        rows = np.flatnonzero(depths >= depth)
+        counts[depth][rows] = values[index.find(suffixes[contexts[rows]], symbols[rows])]
+    counts[0] += tree.frequent_counts(symbols)
+    return counts
 
-def _summed_pairs(symbols: np.ndarray, contexts: np.ndarray, counts: np.ndarray | None, tree: ContextTree) -> pa.Table:
-    pairs, places = _distinct_pairs(symbols, contexts, tree)
-    return pairs.append_column("count", pa.array(np.bincount(places, counts).astype(np.int64)))
 
+class _Survey:
+    """What a block asks the model: first about its pairs in the trunk, and then about its histories.
 
-def _shard_keys(pairs: pa.Table, tree: ContextTree) -> np.ndarray:
-    """Keeps a symbol's counts after a context and its suffixes together. A frequent one is split by the last word."""
-    symbols = numbers(pairs["symbol"])
-    last_words = tree.keys[tree.suffixes[min(1, tree.depth)][numbers(pairs["context"])]]
-    return scrambled(symbols + last_words * (tree.frequent_counts(symbols) > 0))
+    The questions themselves are built only when they are sent, not when their answers are put in place.
+    """
 
+    def __init__(self, docs: pa.Table, tree: ContextTree, retained: np.ndarray, max_depth: int):
+        symbols = Symbols(*list_parts(docs["symbols"]))
+        self.bounds, self.histories = symbols.bounds, Histories(symbols, tree, max_depth)
+        states = retained[self.histories.states]
+        self._contexts, self._symbols, self.pair_places = distinct_pairs(states, symbols.values)
+        self.n_pairs = len(self._symbols)
+        self.hashes = np.append(_shard_keys(self._contexts, self._symbols, tree), self.histories.homes)
 
-def _suffix_counts(pairs: pa.Table, stored: pa.Table | None, tree: ContextTree) -> list[np.ndarray]:
-    """For each depth, how often each pair's symbol followed the suffix of that depth of its context."""
-    symbols, contexts = numbers(pairs["symbol"]), numbers(pairs["context"])
-    counts = [np.zeros(len(pairs), np.int64) for _ in tree.suffixes]
-    if stored is not None:
-        codes = numbers(pa.array(np.append(numbers(stored["symbol"]), symbols)).dictionary_encode().indices)
-        codes = codes.astype(np.int64) * len(tree)
-        # Stored pairs are in order of their symbol's first appearance and then of their context, so these keys ascend.
-        keys, values = codes[: len(stored)] + numbers(stored["context"]), np.append(numbers(stored["count"]), 0)
-        for depth, suffixes in enumerate(tree.suffixes):
-            rows = np.flatnonzero(tree.depths[contexts] >= depth)
-            counts[depth][rows] = values[find(keys, codes[len(stored) + rows] + suffixes[contexts[rows]])]
-    counts[0] += tree.frequent_counts(symbols)
-    return counts
+    @property
+    def questions(self) -> pa.Table:
+        longer, own = self.histories.table(), {"symbol": self._symbols, "context": self._contexts}
+        pairs = pa.table(dict.fromkeys(longer.column_names, np.full(self.n_pairs, NOTHING)) | own)
+        of_trunk = np.repeat([True, False], [len(pairs), len(longer)])
+        return pa.concat_tables([pairs, longer]).append_column("of_trunk", pa.array(of_trunk)).combine_chunks()
 
 
 @dataclass(frozen=True)
@@ -111,13 +120,16 @@ class SuffixModel:
     """The trunk, the longest retained suffix of each of its contexts, and the discount for each depth of the tree.
 
     `counts` has the next-symbol counts of the trunk and the retained branches, as one parcel of each for a shard.
+    `n_contexts` is the number of retained contexts in both, with the root.
     """
 
     tree: ContextTree
     retained: np.ndarray
     discounts: np.ndarray
+    lexicon: Broadcast
     shards: Shards
     counts: DataFrame
+    n_contexts: int
 
     def score(self, docs: DataFrame) -> DataFrame:
         """For each row `doc_id`, `n_tokens`, `n_known`, `train_tokens`, `base_score` and `score`.
@@ -129,92 +141,47 @@ class SuffixModel:
         repeated or has no id. Other columns are ignored, and an empty table gives an empty one. A model that had
         nothing to learn from knows only the unknown symbol, and scores every text 0.
         """
-        texts = texts_of(docs)
-        waves = _waves(texts, Shards.for_texts(texts, block_bytes(docs.sparkSession)), _SCORING_WAVES)
-        if waves == 1:
-            return self._scores(texts)
-        # Not the hash that deals texts into blocks, or a wave could fill only some of its blocks.
-        wave = F.pmod(F.hash("doc_id", "text"), F.lit(waves))
-        with short_lived_shuffles(docs.sparkSession):
-            return stack([written(self._scores(texts.where(wave == number))) for number in range(waves)])
-
-    def _scores(self, texts: DataFrame) -> DataFrame:
+        with scratch_tables(docs.sparkSession) as intermediate, short_lived_shuffles(docs.sparkSession):
+            waves = symbol_blocks(docs, self.lexicon, self.shards, _SCORING_WAVES, intermediate)
+            return stack([written(self._scores(blocks)) for blocks in waves])
+
+    def _scores(self, blocks: NumberedBlocks) -> DataFrame:
         tree, retained, discounts, max_depth = self.tree, self.retained, self.discounts, len(self.discounts) - 1
         total, distinct = int(tree.totals[ROOT]), int(tree.followers[ROOT])
 
-        def survey(block_docs: pa.Table) -> Survey:
-            symbols = Symbols.of(block_docs["text"])
-            histories = Histories(symbols, tree, max_depth)
-            pairs, places = _distinct_pairs(symbols.values, retained[histories.states], tree)
-            # A branch can be retained only if the context that it starts from is.
-            has_branches = (retained == np.arange(len(tree))) & (tree.depths < max_depth)
-            beyond = np.flatnonzero(has_branches[histories.states])
-            longer, homes, longer_places = histories.distinct(beyond)
-            questions = pa.concat_tables([_padded(pairs, "word", max_depth), longer])
-            questions = questions.append_column("of_trunk", pa.array(np.arange(len(questions)) < len(pairs)))
-            notes = (numbers(pairs["context"]), places, beyond, len(pairs) + longer_places, symbols.bounds)
-            return Survey(questions, np.append(_shard_keys(pairs, tree), homes), notes)
+        def survey(docs: pa.Table) -> _Survey:
+            return _Survey(docs, tree, retained, max_depth)
 
         def answer(questions: pa.Table, stored: pa.Table | None) -> pa.Table:
-            of_trunk, counts = numbers(questions["of_trunk"]), np.zeros((tree.depth + 1, len(questions)), np.int64)
-            own, left = np.zeros(len(questions)), np.ones(len(questions))
-            if stored is not None:
-                pairs = questions.select(["symbol", "context"]).filter(of_trunk)
-                counts[:, of_trunk] = _suffix_counts(pairs, stored.filter(~in_branch(stored)), tree)
-                own[~of_trunk], left[~of_trunk] = branch_shares(questions.filter(~of_trunk), stored, tree, discounts)
-            return pa.table({"own": own, "left": left} | {str(depth): each for depth, each in enumerate(counts)})
-
-        def add_up(block: Block, surveyed: Survey, answers: pa.Table) -> pa.Table:
-            contexts, places, beyond, longer_places, bounds = surveyed.notes
-            own, left, *counts = map(numbers, answers.columns)
-            counts = [each[: len(contexts)] for each in counts]
-            base = (counts[0] + BASE_SMOOTHING) / (total + BASE_SMOOTHING * (distinct + 1))
-            chances = tree.probabilities(contexts, counts)[places]
-            chances[beyond] = own[longer_places] + left[longer_places] * chances[beyond]
+            in_trunk, levels = read_stored(stored, max_depth)
+            own, left = branch_shares(questions, levels, tree, discounts)
+            rows, seen = np.flatnonzero(numbers(questions["of_trunk"])), np.zeros(len(questions), np.int64)
+            contexts, symbols = (numbers(questions[name])[rows] for name in ("context", "symbol"))
+            counts = _suffix_counts(contexts, symbols, in_trunk, tree)
+            own[rows], seen[rows] = tree.probabilities(contexts, counts), counts[0]
+            return pa.table({"own": own, "left": left, "seen": seen})
+
+        def add_up(block: Block, surveyed: _Survey, answers: pa.Table) -> pa.Table:
+            chances, _, seen = map(numbers, answers[: surveyed.n_pairs].columns)
+            beyond = answers[surveyed.n_pairs :]
+            own, left = (numbers(beyond[name])[surveyed.histories.places] for name in ("own", "left"))
+            base = (seen + BASE_SMOOTHING) / (total + BASE_SMOOTHING * (distinct + 1))
+            places, bounds = surveyed.pair_places, surveyed.bounds
             return pa.table(
                 {
                     "doc_id": block.docs["doc_id"],
                     "n_tokens": np.diff(bounds),
-                    "n_known": list_sums((counts[0] > 0)[places], bounds),
+                    "n_known": list_sums((seen > 0)[places], bounds),
                     "train_tokens": np.full(len(block.docs), total),
                     "base_score": list_sums(np.log10(base)[places], bounds, np.float64),
-                    "score": list_sums(np.log10(chances), bounds, np.float64),
+                    "score": list_sums(np.log10(own + left * chances[places]), bounds, np.float64),
                 }
             )
 
-        return Blocks(texts).look_up(survey, answer, add_up, _SCORES, (self.shards, self.counts))
-
-
-class _Corpus:
-    """Passes over training texts, each of which sums counts within a run of texts before it sends them to shards."""
-
-    def __init__(self, docs: DataFrame):
-        self.texts = texts_of(docs).select("text")
-        self.run_bytes = block_bytes(docs.sparkSession)
-        self.shards = Shards.for_texts(self.texts, self.run_bytes)
-
-    def symbol_total(self) -> int:
-        def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for texts in (batch["text"] for batch in batches):
-                yield pa.record_batch({"n": [len(texts) + sum(len(Words(texts[rows])) for rows in text_slices(texts))]})
-
-        return self.texts.mapInArrow(count, "n bigint").agg(F.sum("n")).first()[0] or 0
+        return blocks.look_up(survey, answer, add_up, _SCORES, (self.shards, self.counts))
 
-    def sent(self, count: Callable[[Symbols], tuple[pa.Table, np.ndarray]]) -> DataFrame:
-        """The rows that `count` gives for each run of texts, as parcels to the shards of the keys it gives."""
-        shards, run_bytes = self.shards, self.run_bytes
 
-        def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            runs = (batch["text"][rows] for batch in batches for rows in text_slices(batch["text"], run_bytes))
-            for number, texts in enumerate(runs):
-                rows, keys = count(Symbols.of(texts))
-                sender = TaskContext.get().partitionId() * _SENDERS_PER_TASK + number % _SENDERS_PER_TASK
-                yield from shards.send(rows, shards.of(keys), sender).to_batches()
-
-        return self.texts.mapInArrow(send, PARCELS)
-
-
-def _grown(corpus: _Corpus, tree: ContextTree, min_count: int) -> ContextTree:
+def _grown(corpus: Corpus, lexicon: Broadcast, tree: ContextTree, min_count: int) -> ContextTree:
     """The tree with all contexts of the next depth that occur `min_count` times."""
 
     def summed(keys: np.ndarray, parents: np.ndarray, counts: np.ndarray | None) -> pa.Table:
@@ -224,122 +191,123 @@ def _grown(corpus: _Corpus, tree: ContextTree, min_count: int) -> ContextTree:
         return pa.table({"key": keys, "parent": own_parents, "count": np.bincount(places, counts).astype(np.int64)})
 
     def candidates(symbols: Symbols) -> tuple[pa.Table, np.ndarray]:
-        states = tree.states(symbols)
+        states, _, keys = tree.walk(symbols)
         deepest = tree.depths[states] == tree.depth
         # A context can be frequent only if it is so without its first symbol, and also without its last.
         after_deepest = np.roll(deepest, 1)
         after_deepest[symbols.bounds[:-1]] = True
         places = np.flatnonzero(deepest & after_deepest)
-        keys = longer_key(tree.keys[states[places]], symbols.before(tree.depth + 1)[places])
-        rows = summed(keys.view(np.int64), states[places], None)
+        rows = summed(keys[places].view(np.int64), states[places], None)
         return rows, numbers(rows["key"]).view(np.uint64)
 
     def frequent(_: int, rows: pa.Table) -> pa.Table:
         totals = summed(*(numbers(rows[name]) for name in ("key", "parent", "count")))
         return totals.filter(numbers(totals["count"]) >= min_count)
 
-    found = corpus.shards.apply(corpus.sent(candidates), frequent, "key bigint, parent int, count bigint")
-    keys, parents, totals = map(numbers, found.toArrow().sort_by("key").columns)
-    return tree.grown(keys.view(np.uint64), parents, totals)
+    found = corpus.shards.apply(corpus.sent(candidates, lexicon), frequent, "key bigint, parent int, count bigint")
+    keys, parents, _ = map(numbers, found.toArrow().sort_by("key").columns)
+    return tree.grown(keys.view(np.uint64), parents)
+
+
+def _outline(
+    docs: DataFrame, corpus: Corpus, max_depth: int, min_count: int, write: Materializer
+) -> tuple[Broadcast, ContextTree]:
+    """The lexicon and the contexts of the trunk, from a sample. Each occurs `min_count` times in the sample alone."""
 
+    def within_bound(texts: Corpus) -> int:
+        """A symbol takes at least two bytes of the texts, and follows one context of each depth."""
+        return math.ceil(max_depth * texts.shards.count * texts.run_bytes / 2 / MAX_TRUNK_CONTEXTS)
 
-def _branches(corpus: _Corpus, tree: ContextTree, max_depth: int, min_count: int, write: Materializer) -> DataFrame:
-    """Every symbol's count after its longest context that occurs `min_count` times, as one parcel for each shard."""
-    shards, waves = corpus.shards, _waves(corpus.texts, corpus.shards, _TRAINING_WAVES)
+    in_corpus = max(min_count, corpus.run_bytes // _OCCURRENCE_BYTES, within_bound(corpus))
+    in_sample = min(in_corpus, max(min_count, SAMPLED_OCCURRENCES))
+    sample = Corpus(write(texts_of(docs).sample(in_sample / in_corpus, seed=0)))
+    lexicon, tree = sample.lexicon(), ContextTree.of_root()
+    for depth in range(max_depth):
+        if tree.depth == depth:
+            tree = _grown(sample, lexicon, tree, max(in_sample, within_bound(sample)))
+    return lexicon, tree
 
-    def counted(wave: int, symbols: Symbols) -> tuple[pa.Table, np.ndarray]:
+
+def _branches(corpus: Corpus, lexicon: Broadcast, tree: ContextTree, max_depth: int, min_count: int) -> DataFrame:
+    """For each shard: a `parcel` of its pairs in the trunk, the `levels` of its branches, and their `rare` pairs."""
+
+    def counted(symbols: Symbols) -> tuple[pa.Table, np.ndarray]:
         histories = Histories(symbols, tree, max_depth)
-        chosen = np.flatnonzero(shards.of(histories.homes) * waves // shards.count == wave)
-        rows, homes, places = histories.distinct(chosen)
-        return rows.append_column("count", pa.array(np.bincount(places).astype(np.int32))), homes
+        counts = pa.array(np.bincount(histories.places).astype(np.int32))
+        return histories.table().append_column("count", counts), histories.homes
 
     def grow(shard: int, histories: pa.Table) -> pa.Table:
-        return _parcel(shard, grown_branches(histories, tree, min_count))
+        pairs, levels = grown_branches(histories, min_count)
+        rare = rare_pairs(levels, tree).ravel()
+        return _parcel(shard, pairs, levels=[pack_planes(stored_levels(levels))], rare=[rare])
 
-    return stack([write(shards.apply(corpus.sent(partial(counted, wave)), grow, PARCELS)) for wave in range(waves)])
+    return corpus.shards.apply(corpus.sent(counted, lexicon), grow, f"{PARCELS}, levels binary, rare array<bigint>")
 
 
-def _follower_counts(shards: Shards, branches: DataFrame, tree: ContextTree, max_depth: int, waves: int) -> DataFrame:
+def _follower_counts(shards: Shards, pairs: DataFrame, tree: ContextTree, waves: int) -> DataFrame:
     """How often each symbol follows each context of the trunk, as one parcel for each shard.
 
-    Further parcels have a `wave`, and take back to the branches of that wave the counts of the pairs that they have.
+    Further parcels have a `wave`, and take back to the branches of that wave the counts of the `pairs` that they have.
     """
 
     def after_states(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for shard, rows in _each_shard(batches):
-            pairs = _summed_pairs(*(numbers(rows[name]) for name in ("symbol", "context", "count")), tree)
-            pairs = pairs.append_column("place", pa.array(np.arange(len(pairs), dtype=np.int32)))
-            yield from shards.send(pairs, shards.of(_shard_keys(pairs, tree)), shard).to_batches()
-
-    def after_all_suffixes(rows: pa.Table) -> pa.Table:
-        rows = _summed_pairs(*(numbers(rows[name]) for name in ("symbol", "context", "count")), tree)
-        symbols, contexts, counts = map(numbers, rows.columns)
+        for shard, (contexts, symbols, counts) in _each_shard(batches):
+            rows = pa.table({"context": contexts, "symbol": symbols, "count": counts, "place": np.arange(len(counts))})
+            yield from shards.send(rows, shards.of(_shard_keys(contexts, symbols, tree)), shard).to_batches()
+
+    def after_all_suffixes(contexts: np.ndarray, symbols: np.ndarray, counts: np.ndarray) -> list[np.ndarray]:
         # A frequent symbol lies in many shards, and the tree itself has its count after the root.
         levels = [np.flatnonzero(tree.frequent_counts(symbols) == 0)]
         levels += [np.flatnonzero(tree.depths[contexts] >= depth) for depth in range(1, tree.depth + 1)]
         suffixes = np.concatenate([tree.suffixes[depth][contexts[level]] for depth, level in enumerate(levels)])
-        places = np.concatenate(levels)
-        return _summed_pairs(symbols[places], suffixes, counts[places], tree)
+        rows = np.concatenate(levels)
+        *distinct, places = distinct_pairs(suffixes, symbols[rows])
+        return [*distinct, np.bincount(places, counts[rows]).astype(np.int64)]
 
     def store_and_reply(shard: int, rows: pa.Table) -> pa.Table:
-        stored = after_all_suffixes(rows)
-        counts = {str(depth): each for depth, each in enumerate(_suffix_counts(rows, stored, tree))}
+        *asked, places = distinct_pairs(numbers(rows["context"]), numbers(rows["symbol"]))
+        stored = after_all_suffixes(*asked, np.bincount(places, numbers(rows["count"])))
+        counts = {str(depth): each[places] for depth, each in enumerate(_suffix_counts(*asked, stored, tree))}
         answers, senders = pa.table(counts | {"place": rows["place"]}), numbers(rows["sender"])
-        parcels = [_parcel(shard, _padded(stored, "key", max_depth)).append_column("wave", pa.nulls(1, pa.int64()))]
+        parcels = [_parcel(shard, stored_part(0, *stored), wave=pa.nulls(1, pa.int64()))]
         for wave in range(waves):
             chosen = senders * waves // shards.count == wave
             replies = shards.send(answers.filter(chosen), senders[chosen], shard)
             parcels.append(replies.append_column("wave", pa.array(np.full(len(replies), wave))))
         return pa.concat_tables(parcels)
 
-    return shards.apply(branches.mapInArrow(after_states, PARCELS), store_and_reply, f"{PARCELS}, wave int")
+    return shards.apply(pairs.mapInArrow(after_states, PARCELS), store_and_reply, f"{PARCELS}, wave int")
 
 
-def _context_sums(counts: DataFrame, size: int, terms: Callable[[pa.Table], list], width: int) -> np.ndarray:
+def _context_sums(pairs: DataFrame, size: int, terms: Callable[..., list], width: int) -> np.ndarray:
     """For each of `width` terms, which are given for each stored pair, its sum for each of `size` contexts."""
     names = [f"term{number}" for number in range(width)]
 
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums = np.zeros((width, size))
         for _, stored in _each_shard(batches):
-            sums += [np.bincount(numbers(stored["context"]), term, size) for term in terms(stored)]
+            sums += [np.bincount(stored[0], term, size) for term in terms(*stored)]
         contexts = np.flatnonzero(sums.any(axis=0))
         yield pa.record_batch([contexts, *sums[:, contexts]], ["context", *names])
 
-    by_task = counts.mapInArrow(add_up, ", ".join(["context bigint", *(f"{name} double" for name in names)]))
+    by_task = pairs.mapInArrow(add_up, ", ".join(["context bigint", *(f"{name} double" for name in names)]))
     contexts, *totals = map(numbers, by_task.groupBy("context").sum(*names).toArrow().columns)
     sums = np.zeros((width, size))
     sums[:, contexts] = totals
     return sums
 
 
-def _branch_sums(branches: DataFrame, max_depth: int) -> tuple[int, np.ndarray]:
-    """The number of all symbols, and for each depth how many pairs of the branches occur once and twice."""
-
-    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for _, rows in _each_shard(batches):
-            rare = [count for level in rare_pairs(rows) for count in level]
-            yield pa.record_batch({"sums": [[int(numbers(rows["count"]).sum()), *rare]]})
-
-    sums = [F.zeroifnull(F.sum(F.col("sums")[place])) for place in range(1 + 2 * max_depth)]
-    total, *rare = branches.mapInArrow(add_up, "sums array<bigint>").agg(*sums).first()
-    return total, np.reshape([0, 0, *rare], (-1, 2))
-
-
-def _smoothed(tree: ContextTree, counts: DataFrame, rare: np.ndarray) -> tuple[ContextTree, np.ndarray]:
-    """The trunk with its followers, and discounts estimated from the pairs that occur once and twice.
-
-    `rare` has the numbers of such pairs in the branches.
-    """
-
-    def kinds(stored: pa.Table) -> list[np.ndarray]:
-        return [numbers(stored["count"]) > 0, numbers(stored["count"]) == 1, numbers(stored["count"]) == 2]
-
-    followers, once, twice = _context_sums(counts, len(tree), kinds, 3)
+def _smoothed(
+    tree: ContextTree, counts: DataFrame, branches: DataFrame, max_depth: int
+) -> tuple[ContextTree, np.ndarray]:
+    """The trunk with its followers, and discounts estimated from the pairs that occur once and twice."""
+    followers, once, twice = _context_sums(counts, len(tree), lambda _, __, own: [own > 0, own == 1, own == 2], 3)
     frequent = tree.totals[tree.depths == 1]
     for sums, holds in ((followers, frequent > 0), (once, frequent == 1), (twice, frequent == 2)):
         sums[ROOT] += holds.sum()
-    once, twice = rare.T + [np.bincount(tree.depths, sums, len(rare)) + 1 for sums in (once, twice)]
+    in_trunk = [np.bincount(tree.depths, sums, max_depth + 1) for sums in (once, twice)]
+    rare = branches.agg(*(F.zeroifnull(F.sum(F.col("rare")[place])) for place in range(2 * max_depth + 2))).first()
+    once, twice = np.reshape(tuple(rare), (2, -1)) + in_trunk + 1
     discounts = once / (once + 2 * twice)
     return replace(tree, followers=followers, discounts=discounts[: tree.depth + 1]), discounts
 
@@ -350,10 +318,10 @@ def _divergences(tree: ContextTree, counts: DataFrame) -> np.ndarray:
     Each occurrence is judged by the distributions without it. Otherwise chance alone would make every context pass.
     """
 
-    def gains(stored: pa.Table) -> list[np.ndarray]:
-        contexts, by_depth = numbers(stored["context"]), _suffix_counts(stored, stored, tree)
+    def gains(contexts: np.ndarray, symbols: np.ndarray, times: np.ndarray) -> list[np.ndarray]:
+        by_depth = _suffix_counts(contexts, symbols, [contexts, symbols, times], tree)
         own, parents = (tree.probabilities(each, by_depth, left_out=1) for each in (contexts, tree.parents[contexts]))
-        return [numbers(stored["count"]) * np.log(own / parents)]
+        return [times * np.log(own / parents)]
 
     return _context_sums(counts, len(tree), gains, 1)[0]
 
@@ -361,17 +329,24 @@ def _divergences(tree: ContextTree, counts: DataFrame) -> np.ndarray:
 def _pruned(
     shards: Shards, branches: DataFrame, replies: DataFrame, tree: ContextTree, discounts: np.ndarray, least: float
 ) -> DataFrame:
-    """The branches cut back to the contexts that diverge by `least` nats, and their suffixes."""
+    """The branches cut back to the contexts that diverge by `least` nats, and their suffixes.
+
+    Each shard also gives its `n_contexts`, and the `stems` in the trunk from which they grow.
+    """
 
     def prune(key, parcels, received):
-        rows, answers = unpack(parcels), unpack(received)
-        pairs, places = _distinct_pairs(numbers(rows["symbol"]), numbers(rows["context"]), tree)
-        answered, chances = numbers(answers["place"]), np.empty(len(pairs))
-        counts = [numbers(answers[str(depth)]) for depth in range(tree.depth + 1)]
-        chances[answered] = tree.probabilities(numbers(pairs["context"])[answered], counts, left_out=1)
-        return _parcel(key[0].as_py(), pruned_branches(rows, chances[places], tree, discounts, least))
+        (contexts, symbols, _), levels = read_stored(unpack(parcels), len(discounts) - 1)
+        answers, chances = unpack(received), np.empty(len(symbols))
+        answered, *counts = (numbers(answers[name]) for name in ("place", *map(str, range(tree.depth + 1))))
+        chances[answered] = tree.probabilities(contexts[answered], counts, left_out=1)
+        levels = pruned_branches(levels, retained_contexts(levels, chances, tree, discounts, least), symbols, tree)
+        stems = np.unique(levels[0].parents) if levels else np.zeros(0, np.int64)
+        sizes = {"n_contexts": [sum(len(level.words) for level in levels)], "stems": list_array(stems, [0, len(stems)])}
+        return _parcel(key[0].as_py(), stored_levels(levels), **sizes)
 
-    return shards.grouped(branches).cogroup(shards.deliver(replies)).applyInArrow(prune, PARCELS)
+    parcels = branches.select("target", F.explode(F.array("parcel", "levels")).alias("parcel"))
+    both = shards.grouped(parcels).cogroup(shards.deliver(replies))
+    return both.applyInArrow(prune, f"{PARCELS}, n_contexts bigint, stems array<bigint>")
 
 
 def train_suffix_model(
@@ -384,24 +359,23 @@ def train_suffix_model(
     Every word, however rare, is counted as a next symbol. A caller who wants a smaller and coarser model can ask that
     candidates also precede `min_share` of all tokens.
     """
-    spark, corpus = docs.sparkSession, _Corpus(docs)
+    spark, corpus = docs.sparkSession, Corpus(docs)
     min_count = max(MIN_COUNT, math.ceil(min_share * corpus.symbol_total())) if min_share else MIN_COUNT
-    shards, tree = corpus.shards, ContextTree.of_root(0)
-    # A symbol takes at least two bytes of the corpus, and follows one context of each depth.
-    within_bound = math.ceil(max_depth * shards.count * corpus.run_bytes / 2 / MAX_TRUNK_CONTEXTS)
+    shards, waves = corpus.shards, wave_count(spark, corpus.shards.count, _PRUNING_WAVES)
     with scratch_tables(spark) as intermediate, short_lived_shuffles(spark):
-        for depth in range(max_depth):
-            if tree.depth == depth:
-                tree = _grown(corpus, tree, max(min_count, corpus.run_bytes // _OCCURRENCE_BYTES, within_bound))
-        branches = _branches(corpus, tree, max_depth, min_count, intermediate)
-        total, rare = _branch_sums(branches, max_depth)
-        waves = _waves(docs, shards, _PRUNING_WAVES)
-        parcels = intermediate(_follower_counts(shards, branches, tree, max_depth, waves))
+        lexicon, tree = _outline(docs, corpus, max_depth, min_count, intermediate)
+        branches = intermediate(_branches(corpus, lexicon, tree, max_depth, min_count))
+        pairs = branches.select("target", "parcel")
+        tree = tree.counted(_context_sums(pairs, len(tree), lambda _, __, own: [own], 1)[0])
+        parcels = intermediate(_follower_counts(shards, pairs, tree, waves))
         counts = written(parcels.where(F.isnull("wave")).drop("wave"))
-        tree, discounts = _smoothed(replace(tree, totals=np.append(total, tree.totals[1:])), counts, rare)
+        tree, discounts = _smoothed(tree, counts, branches, max_depth)
         branches = branches.withColumn("wave", F.expr(f"target * {waves} DIV {shards.count}"))
         by_wave = ([side.where(F.col("wave") == wave) for side in (branches, parcels)] for wave in range(waves))
         branches = stack([written(_pruned(shards, *sides, tree, discounts, min_divergence)) for sides in by_wave])
-    has_branches = _context_sums(branches, len(tree), lambda rows: [numbers(rows["count"])], 1)[0] > 0
-    retained = tree.longest_retained(has_branches | (_divergences(tree, counts) >= min_divergence))
-    return SuffixModel(tree, retained, discounts, shards, stack([counts, branches]))
+    passed = _divergences(tree, counts) >= min_divergence
+    passed[numbers(branches.select(F.explode("stems")).distinct().toArrow()[0])] = True
+    retained = tree.longest_retained(passed)
+    n_contexts = len(np.unique(retained)) + (branches.agg(F.sum("n_contexts")).first()[0] or 0)
+    stored = stack([counts, branches.select(counts.columns)])
+    return SuffixModel(tree, retained, discounts, lexicon, shards, stored, n_contexts)

@@ -5,7 +5,7 @@ from collections import Counter, defaultdict
 
 import pytest
 
-from paymart.llm import plans, suffix_model
+from paymart.llm import plans, suffix_model, symbols
 from paymart.llm.blocks import BLOCK_BYTES_SETTING
 from paymart.llm.suffix_model import train_suffix_model
 from tests.llm.corpora import document, documents_frame, with_clashing_columns, words_of
@@ -113,9 +113,24 @@ def test_scores_do_not_depend_on_where_the_trunk_ends(spark, block_bytes, trunk_
         model = train_suffix_model(docs.where("doc_id < 80"))
         scores = sorted(model.score(docs).collect())
     assert model.tree.depth == trunk_depth and len(model.tree) < len(plain.counts)
+    assert model.n_contexts == len(plain.retained)
     assert [row.score for row in scores] == pytest.approx(list(map(plain.score, texts)))
 
 
+def test_neither_the_sample_nor_the_lexicon_changes_the_model(spark, monkeypatch):
+    monkeypatch.setattr(suffix_model, "SAMPLED_OCCURRENCES", 12)
+    monkeypatch.setattr(symbols, "MAX_LEXICON_WORDS", 8)
+    texts = [*map(phrases, range(400)), None, "", "never seen"]
+    plain = PlainSuffixTree(texts[:300], 3, 0, 2.0)
+    docs = documents_frame(spark, [document(*row) for row in enumerate(texts)])
+    with session_settings(spark, {BLOCK_BYTES_SETTING: "4000"}):
+        model = train_suffix_model(docs.where("doc_id < 300"))
+        scores = sorted(model.score(docs).collect())
+    assert model.tree.depth > 1 and 0 < len(model.lexicon.value) <= 8
+    assert model.n_contexts == len(plain.retained) and scores[0].train_tokens == plain.counts[()].total()
+    assert [row.score for row in scores] == pytest.approx(list(map(plain.score, texts)), rel=1e-12)
+
+
 @pytest.mark.parametrize("count", [60, 400])
 def test_the_trunk_stays_within_its_bound_as_the_corpus_grows(spark, monkeypatch, count):
     monkeypatch.setattr(suffix_model, "MAX_TRUNK_CONTEXTS", 40)
