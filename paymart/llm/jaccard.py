@@ -3,7 +3,8 @@
 1. Shingles are ordered by their count in the whole corpus. A set with too many unique ones can link to nothing.
 2. Sets of one size that differ at most in unique shingles have the same answers, and become one. Similar ones, which
    mostly agree in their smallest hash, form groups of bounded size. A mass of close copies is known to be
-   linked throughout from each one's likeness to what they have in common.
+   linked throughout from each one's likeness to what they have in common. Where only the classes are asked for, it
+   is enough that a mass is connected, which `masses.py` shows also for heavily edited copies.
 3. The rarest shingles of each group are indexed. Probing the lists, skipping by position, gives pairs of groups.
 4. For each pair, a leader's overlaps are computed, and those of its group are derived from them.
 
@@ -21,8 +22,9 @@ from paymart.llm.arrays import numbers, run_bounds
 from paymart.llm.blocks import Blocks
 from paymart.llm.components import connected_components, smallest_connected
 from paymart.llm.corpus import texts_of
+from paymart.llm.masses import in_cliques, in_components
 from paymart.llm.set_index import SetGroup, probe_lists
-from paymart.llm.shingle_sets import distinct_sets, grouped_sets, ordered_sets
+from paymart.llm.shingle_sets import distinct_sets, grouped_sets, ordered_sets, split_masses
 from paymart.operators.skew import skew_join
 from paymart.sources import workspace
 
@@ -71,7 +73,7 @@ def _candidate_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
 
 
 def _meetings(groups: DataFrame, pairs: DataFrame) -> DataFrame:
-    """The parts of each candidate pair with the sets of both, and each group that is no clique with itself."""
+    """The parts of each candidate pair with the sets of both, and each group of one part with itself."""
 
     def side(name: str) -> list[Column]:
         return [F.xxhash64("group", "part").alias(name), F.struct("leader", "members").alias(f"{name}_sets")]
@@ -85,7 +87,7 @@ def _meetings(groups: DataFrame, pairs: DataFrame) -> DataFrame:
 
 
 def _clique_links(groups: DataFrame) -> DataFrame:
-    """What `_links` would find between the sets of each clique."""
+    """What `_links` would find within each group of several parts if that is a clique; if not, the same classes."""
     members = groups.where("parts > 1").select("group", F.inline("members"))
     totals = members.groupBy("group").agg(F.sum("copies").alias("documents"), F.min("set_id").alias("neighbour"))
     counted = skew_join(members, totals, ["group"], "inner", "digest")
@@ -137,7 +139,12 @@ def _linked_sets(sets: DataFrame, links: DataFrame, percent: int) -> DataFrame:
 
 
 def jaccard_classes(
-    docs: DataFrame, width: int = 5, percent: int = 80, group_shingles: int = 1 << 15, list_entries: int = 1 << 12
+    docs: DataFrame,
+    width: int = 5,
+    percent: int = 80,
+    group_shingles: int = 1 << 15,
+    list_entries: int = 1 << 12,
+    count_links: bool = True,
 ) -> DataFrame:
     """For each row `doc_id`, `n_shingles`, `component_id` (the smallest id that its links reach) and `n_links`.
 
@@ -145,6 +152,9 @@ def jaccard_classes(
     shingle. Two documents link if their intersection is at least `percent` of their union, a tie included. Shingles
     are compared by 64-bit hashes. `group_shingles` and `list_entries` bound the pieces of work, never the result.
 
+    Without `count_links` the classes are the same and there is no `n_links`. Sets that are known to share a class are
+    then not compared, so a mass of heavily edited copies no longer costs all its pairs.
+
     A null or blank text has an empty set and no link; a long one is used whole. A row without an id links to nothing
     and has a null component. Every row gives one row: repeated rows link to each other, and rows that share an id
     share a component. Other columns are ignored, and an empty table gives an empty one.
@@ -154,7 +164,12 @@ def jaccard_classes(
     blocks = Blocks(texts_of(docs))
     with workspace.scratch_tables(docs.sparkSession) as written, workspace.short_lived_shuffles(docs.sparkSession):
         sets = written(ordered_sets(blocks, width, percent))
-        groups = written(grouped_sets(sets, percent, group_shingles, written))
+        small, massed = split_masses(sets, percent, group_shingles, written)
+        if count_links:
+            massed = in_cliques(massed)
+        else:
+            massed = in_components(massed, lambda meetings: _links(meetings, percent), group_shingles, written)
+        groups = written(grouped_sets(small, massed, percent, group_shingles))
 
         lists = _tiled_lists(written(_index_entries(groups, percent)), list_entries)
         shards = lists.groupBy(F.pmod("list", F.lit(blocks.shards.count)))
@@ -172,7 +187,7 @@ def jaccard_classes(
             F.coalesce("root", "doc_id").alias("component_id"),
             F.zeroifnull("n_links").alias("n_links"),
         )
-        return workspace.written(classes)
+        return workspace.written(classes if count_links else classes.drop("n_links"))
 
 
 def one_of_each_class(docs: DataFrame, classes: DataFrame) -> DataFrame:

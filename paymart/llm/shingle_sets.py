@@ -15,7 +15,9 @@ from paymart.sources.workspace import Materializer
 _SETS = "doc_id bigint, size bigint, n_shared int, digest binary, family bigint, shared array<bigint>"
 
 # However small its sets are, a group has about so many members at most.
-_MEMBERS_PER_GROUP = 256
+MEMBERS_PER_GROUP = 256
+
+_MEMBER = ["n_shared", "digest", "set_id", "size", "copies", "shared"]
 
 
 def shingle_sets(texts: pa.ChunkedArray, width: int) -> tuple[np.ndarray, np.ndarray]:
@@ -79,11 +81,16 @@ def distinct_sets(sets: DataFrame) -> DataFrame:
     return copies.agg(F.min("doc_id").alias("set_id"), F.count("*").alias("copies"), *same)
 
 
+def group_count(group_shingles: int, among: Column | bool = True) -> Column:
+    """An aggregate: how many groups of bounded size the sets make, or those `among` them."""
+    weight = F.greatest("size", F.lit(group_shingles / MEMBERS_PER_GROUP))
+    return F.ceil(F.sum(F.when(F.lit(among), weight)) / group_shingles)
+
+
 def _large_families(sets: DataFrame, group_shingles: int, written: Materializer) -> DataFrame:
     """The families that make several groups: how many `parts`, and their `core` of shingles that most members have."""
-    weight = F.greatest("size", F.lit(group_shingles / _MEMBERS_PER_GROUP))
-    sizes = F.ceil(F.sum(weight) / group_shingles).alias("parts"), F.sum("copies").alias("documents")
-    large = written(distinct_sets(sets).groupBy("family").agg(*sizes).where("parts > 1"))
+    sizes = group_count(group_shingles).alias("parts"), F.sum("copies").alias("documents")
+    large = written(distinct_sets(sets).groupBy("family").agg(*sizes).where("parts > 1").drop("parts"))
     members = skew_join(sets.where(F.isnotnull("family")), large, ["family"], "inner", "doc_id")
     held = members.select(*large.columns, F.explode("shared").alias("shingle"))
     usual = F.when(2 * F.col("count") > F.col("documents"), F.col("shingle"))
@@ -92,47 +99,68 @@ def _large_families(sets: DataFrame, group_shingles: int, written: Materializer)
 
 
 def _united(families: DataFrame) -> DataFrame:
-    """Each large family with its `head`, the largest that shares most of its core, and the `parts` and `core` of that.
+    """Each large family with its `head`, the largest that shares most of its core, and the `core` of that.
 
     This brings back the copies in which an edit happened to hit the shingle that names the family.
     """
-    held = families.select("family", "parts", "documents", F.explode_outer("core").alias("shingle"))
+    held = families.select("family", "documents", F.explode_outer("core").alias("shingle"))
     largest = held.groupBy("shingle").agg(F.max(F.struct("documents", "family")).family.alias("head"))
-    votes = skew_join(held, largest, ["shingle"], "left", "family").groupBy("family", "parts")
+    votes = skew_join(held, largest, ["shingle"], "left", "family").groupBy("family")
     heads = votes.agg(F.coalesce(F.mode("head", deterministic=True), "family").alias("head"))
-    sizes = heads.groupBy("head").agg(F.sum("parts").alias("parts"))
-    return heads.drop("parts").join(sizes.join(families.selectExpr("family AS head", "core"), "head"), "head")
+    return heads.join(families.selectExpr("family AS head", "core"), "head")
 
 
-def grouped_sets(sets: DataFrame, percent: int, group_shingles: int, written: Materializer) -> DataFrame:
-    """Families cut into groups, each with its leader, its members' differences from it, and their prefix entries.
+def split_masses(
+    sets: DataFrame, percent: int, group_shingles: int, written: Materializer
+) -> tuple[DataFrame, DataFrame]:
+    """The distinct sets whose family fits in one group; and the others, each with its `mass` and `margin`.
 
-    Two sets that each hold enough of their family's core must overlap enough within it to link. All such sets form a
-    clique: one `group` of several `parts`, which never have to meet. Any other group is one part.
+    The margin rises with the part of its mass's core that a set holds, and falls with its size. Two sets of a mass
+    whose margins add up to 0 or more must overlap enough within the core to link.
     """
-    large_families = written(_united(_large_families(sets, group_shingles, written)))
-    placed = skew_join(distinct_sets(sets), large_families, ["family"], "left", "digest")
+    large = written(_united(_large_families(sets, group_shingles, written)))
+    small, members = (
+        distinct_sets(skew_join(sets.where(F.isnotnull("family")), large.select("family"), ["family"], how, "doc_id"))
+        for how in ("left_anti", "left_semi")
+    )
     surely_common = 2 * F.size(F.array_intersect("shared", "core")).cast("bigint") - F.size("core")
-    in_clique = F.isnotnull("core") & ((100 + percent) * surely_common >= 2 * percent * F.col("size"))
-    slot = F.zeroifnull(F.pmod(F.xxhash64("digest"), "parts"))
-    placed = placed.withColumns({"slot": slot, "parts": F.when(in_clique, F.col("parts")).otherwise(1)})
-    group, part = F.expr("xxhash64(coalesce(head, family), IF(parts > 1, -1, slot))"), F.expr("slot % parts")
-    member = F.struct("n_shared", "digest", "set_id", "size", "copies", "shared")
-    grouped = placed.groupBy(group.alias("group"), part.alias("part"), "parts")
-    groups = grouped.agg(F.sort_array(F.collect_list(member), asc=False).alias("sets"))
+    margin = (100 + percent) * surely_common - 2 * percent * F.col("size")
+    massed = skew_join(members, large, ["family"], "inner", "digest")
+    return small, written(massed.select(*_MEMBER, F.col("head").alias("mass"), margin.alias("margin")))
 
-    def differences(own: Column) -> Column:
-        changed = own.withField("added", F.array_except(own.shared, "leader"))
-        return changed.withField("removed", F.array_except("leader", own.shared)).dropFields("shared", "n_shared")
+
+def grouped_sets(small: DataFrame, massed: DataFrame, percent: int, group_shingles: int) -> DataFrame:
+    """Small families and masses as packed groups of bounded size, with the prefix entries of their members.
+
+    The `joined` sets of a mass are one `group` of several `parts`, which never have to meet. Any other is one part.
+    """
+    sizes = massed.groupBy("mass", "joined").agg(group_count(group_shingles).alias("slots"))
+    sized = skew_join(massed, sizes, ["mass", "joined"], "inner", "digest")
+    placed = sized.withColumn("slot", F.pmod(F.xxhash64("digest"), "slots")).selectExpr(
+        *_MEMBER,
+        "xxhash64(mass, IF(joined, -1, slot)) AS group",
+        "IF(joined, slot, 0) AS part",
+        "IF(joined, slots, 1) AS parts",
+    )
+    placed = placed.union(small.selectExpr(*_MEMBER, "xxhash64(family, 0L)", "0L", "1L"))
 
     def prefix(own: Column) -> Column:
         length = own.n_shared - F.ceil(own["size"] * percent / 100).cast("int") + 1
         return own.withField("prefix", F.slice(own.shared, 1, length)).dropFields("shared", "digest")
 
-    return groups.withColumn("leader", F.col("sets")[0].shared).select(
-        *("group", "part", "parts"),
-        F.expr(f"bigint(IF(parts > 1, {_MEMBERS_PER_GROUP}, size(sets))) AS n_members"),
-        "leader",
-        F.transform("sets", differences).alias("members"),
+    return packed_groups(placed, "group", "part", "parts").select(
+        *("group", "part", "parts", "leader", "members"),
+        F.expr(f"bigint(IF(parts > 1, {MEMBERS_PER_GROUP}, size(sets))) AS n_members"),
         F.transform("sets", prefix).alias("prefixes"),
     )
+
+
+def packed_groups(sets: DataFrame, *keys: str) -> DataFrame:
+    """For each value of `keys` its `sets`, the shingles of their `leader`, and the `members` as differences from it."""
+    groups = sets.groupBy(*keys).agg(F.sort_array(F.collect_list(F.struct(*_MEMBER)), asc=False).alias("sets"))
+
+    def differences(own: Column) -> Column:
+        changed = own.withField("added", F.array_except(own.shared, "leader"))
+        return changed.withField("removed", F.array_except("leader", own.shared)).dropFields("shared", "n_shared")
+
+    return groups.withColumn("leader", F.col("sets")[0].shared).withColumn("members", F.transform("sets", differences))
