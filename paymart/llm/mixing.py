@@ -3,7 +3,6 @@
 import logging
 from collections.abc import Mapping
 from dataclasses import dataclass
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,13 +15,6 @@ from paymart.sources import workspace
 
 log = logging.getLogger(__name__)
 
-# A coarse taxonomy for corpora that come without topics: the strings that mark each one.
-TOPIC_MARKERS = {
-    "legal": ("Copyright", "License", "license", "rights reserved"),
-    "technical": ("```", "</", "def ", "();", "_key", "password"),
-    "contact": ("@", "http://", "https://"),
-}
-
 # Keeps the weights of cells that cannot meet their target from growing without end.
 _GREATEST_WEIGHT = 1e12
 
@@ -46,15 +38,6 @@ def word_count(text: str | Column) -> Column:
     return F.zeroifnull(F.regexp_count(text, F.lit(WORD_PATTERN))).cast("bigint")
 
 
-def topic_of(text: str | Column, markers: Mapping[str, tuple[str, ...]] = TOPIC_MARKERS) -> Column:
-    """The first topic with a marker in the text, or ``general``."""
-    found = [
-        F.when(reduce(lambda either, other: either | other, (F.contains(text, F.lit(marker)) for marker in own)), topic)
-        for topic, own in markers.items()
-    ]
-    return F.coalesce(*found, F.lit("general"))
-
-
 def _key(*columns: str) -> Column:
     """One join key for several columns, in which null is a value like any other."""
     return F.to_json(F.array(*(F.col(name).cast("string") for name in columns)))

@@ -16,13 +16,14 @@ from paymart.llm.copies import with_places
 from paymart.llm.corpus import in_fold, read_documents
 from paymart.llm.jaccard import jaccard_classes
 from paymart.llm.language import identify_languages, train_language_model
-from paymart.llm.mixing import Temperature, mix, topic_of, word_count
+from paymart.llm.mixing import Temperature, mix, word_count
 from paymart.llm.prefix_trie import PrefixTrie
 from paymart.llm.quality import judge_quality
 from paymart.llm.substrings import remove_repeats
 from paymart.llm.suffix_model import train_suffix_model
 from paymart.llm.token_counts import count_tokens
 from paymart.llm.token_files import read_token_files, write_token_files
+from paymart.llm.topics import learn_topics, text_key, with_topics
 from paymart.llm.vocabularies import ByteRanks, SentencePieces, vocabulary_path
 from paymart.operators.lookups import having_keys, without_keys
 from paymart.operators.skew import hot_key_rows
@@ -42,11 +43,10 @@ CONTEXT_TOKENS = 1_024
 
 
 def raked_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The documents that the standard mixture draws, each with its cell, its words and its probability."""
-    described = read_documents(spark, data_dir).select(
-        "doc_id", "source", "lang", topic_of("text").alias("topic"), word_count("text").alias("n_tokens")
-    )
-    return mix(written(described), MIX_TARGETS, "n_tokens", MIX_FRACTION)
+    """The documents that the standard mixture draws, each with its learned topic, its words and its probability."""
+    docs = read_documents(spark, data_dir)
+    described = written(docs.select("doc_id", "source", "lang", text_key(), word_count("text").alias("n_tokens")))
+    return mix(written(with_topics(described, learn_topics(docs))), MIX_TARGETS, "n_tokens", MIX_FRACTION)
 
 
 def huffman_token_files(
@@ -59,7 +59,12 @@ def huffman_token_files(
 
 
 def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's class and number of links, at a Jaccard similarity of 0.8 on shingles of five words."""
+    """Each document's class of near copies, at a Jaccard similarity of 0.8 on shingles of five words."""
+    return jaccard_classes(read_documents(spark, data_dir), count_links=False)
+
+
+def near_duplicate_links(spark: SparkSession, data_dir: str) -> DataFrame:
+    """`near_duplicate_classes` with each document's exact number of links, for which more pairs are compared."""
     return jaccard_classes(read_documents(spark, data_dir))
 
 

@@ -3,7 +3,7 @@
 They compare the words themselves, pair by pair and window by window, so they suit small tables only.
 """
 
-NEAR_DUPLICATE_CLASSES_SQL = r"""
+NEAR_DUPLICATE_LINKS_SQL = r"""
 WITH RECURSIVE docs AS MATERIALIZED (
     SELECT row_number() OVER () AS doc, doc_id, regexp_extract_all(
         translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'), '[^\x20\x09-\x0D]+'
@@ -38,6 +38,8 @@ LEFT JOIN (SELECT doc_id, min(reached) AS component_id FROM reachable GROUP BY A
 LEFT JOIN (SELECT doc, count(*) AS n_links FROM links GROUP BY ALL) USING (doc)
 """
 
+NEAR_DUPLICATE_CLASSES_SQL = f"SELECT doc_id, n_shingles, component_id FROM ({NEAR_DUPLICATE_LINKS_SQL})"
+
 REPEATED_PASSAGES_SQL = r"""
 WITH docs AS MATERIALIZED (
     SELECT row_number() OVER () AS doc, doc_id, dense_rank() OVER (ORDER BY doc_id NULLS LAST) AS age,

@@ -4,7 +4,7 @@ import tiktoken
 from paymart.llm import bpe, plans
 from paymart.llm.copies import each_copy, with_places
 from paymart.llm.corpus import read_documents
-from paymart.llm.statements import NEAR_DUPLICATE_CLASSES_SQL, REPEATED_PASSAGES_SQL
+from paymart.llm.statements import NEAR_DUPLICATE_CLASSES_SQL, NEAR_DUPLICATE_LINKS_SQL, REPEATED_PASSAGES_SQL
 from paymart.llm.vocabularies import ByteRanks, vocabulary_path
 from paymart.session import small_frame
 from tests.llm.corpora import document, prose, write_corpus
@@ -39,6 +39,7 @@ def test_places_run_on_across_slices_and_ties(spark):
 
 def test_repeated_rows_keep_all_their_links(cramped, repeated_dir):
     assert_matches_sql(plans.near_duplicate_classes(cramped, repeated_dir), repeated_dir, NEAR_DUPLICATE_CLASSES_SQL)
+    assert_matches_sql(plans.near_duplicate_links(cramped, repeated_dir), repeated_dir, NEAR_DUPLICATE_LINKS_SQL)
 
 
 def test_repeated_rows_all_lose_their_repeated_passages(cramped, repeated_dir):

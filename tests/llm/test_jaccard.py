@@ -9,7 +9,7 @@ from paymart.llm import jaccard, plans
 from paymart.llm.components import connected_components
 from paymart.llm.jaccard import jaccard_classes, one_of_each_class
 from paymart.llm.set_index import probe_lists
-from paymart.llm.statements import NEAR_DUPLICATE_CLASSES_SQL
+from paymart.llm.statements import NEAR_DUPLICATE_CLASSES_SQL, NEAR_DUPLICATE_LINKS_SQL
 from paymart.session import small_frame
 from paymart.sources.workspace import scratch_tables
 from tests.llm.corpora import document, documents_frame, prose, with_clashing_columns, words_of
@@ -33,6 +33,27 @@ def all_pairs_classes(rows: list[tuple], width: int = 5, percent: int = 80) -> C
     return Counter((doc_id, len(sets[n]), min(components[doc_id]), links[n]) for n, doc_id in enumerate(ids))
 
 
+def all_pairs_components(rows: list[tuple]) -> Counter:
+    """The id, set size and class of many texts of five words or more, from a matrix of all their overlaps."""
+    sets = [{tuple(words[n : n + 5]) for n in range(len(words) - 4)} for words in (row[1].split() for row in rows)]
+    shared = [shingle for shingle, count in Counter(each for own in sets for each in own).items() if count > 1]
+    held = np.array([[shingle in own for shingle in shared] for own in sets], np.float32)
+    ids, sizes, common = np.array([row[0] for row in rows]), np.array(list(map(len, sets))), held @ held.T
+    linked, roots = (100 * common >= 80 * (sizes[:, None] + sizes - common)) | (ids[:, None] == ids), ids
+    while not np.array_equal(lower := np.where(linked, roots, ids.max()).min(axis=1), roots):
+        roots = lower
+    return Counter(zip(ids.tolist(), sizes.tolist(), roots.tolist(), strict=True))
+
+
+def edited_copies(page: int, copies: int, length: int, edits: int) -> list[tuple]:
+    """Copies of one page, in each of which some words are replaced by words of its own."""
+    draw, original, rows = random.Random(page), prose(page, length), []
+    for doc_id in range(10_000 * page, 10_000 * page + copies):
+        changed = {place: f"{doc_id}-{place}" for place in draw.sample(range(length), edits)}
+        rows.append(document(doc_id, [changed.get(place, word) for place, word in enumerate(original)]))
+    return rows
+
+
 def mutated_families(seed: int) -> list[tuple]:
     """Texts that descend from a few originals by small edits, so that many pairs lie near any threshold."""
     draw = random.Random(seed)
@@ -48,9 +69,28 @@ def mutated_families(seed: int) -> list[tuple]:
 
 def test_classes_and_links_are_those_of_all_pairs(corpus):
     spark, folder, docs = corpus
-    classes = plans.near_duplicate_classes(spark, folder).toArrow()
+    classes = plans.near_duplicate_links(spark, folder).toArrow()
     assert bag(classes) == all_pairs_classes([tuple(doc.values()) for doc in docs])
-    assert_matches_sql(classes, folder, NEAR_DUPLICATE_CLASSES_SQL)
+    assert_matches_sql(classes, folder, NEAR_DUPLICATE_LINKS_SQL)
+
+
+def test_classes_alone_are_the_same(corpus):
+    spark, folder, _ = corpus
+    assert_matches_sql(plans.near_duplicate_classes(spark, folder), folder, NEAR_DUPLICATE_CLASSES_SQL)
+
+
+def test_heavily_edited_copies_get_their_classes_from_few_of_their_pairs(spark, monkeypatch):
+    def counted(meetings, percent):
+        pairs.append(meetings.selectExpr("sum(size(guest_sets.members) * size(host_sets.members))").first()[0] or 0)
+        return find_links(meetings, percent)
+
+    pairs, find_links = [], jaccard._links
+    monkeypatch.setattr(jaccard, "_links", counted)
+    connected, scattered = edited_copies(1, 1_200, 200, 3), edited_copies(2, 150, 200, 5)
+    rows = [*connected, *scattered, *connected[:5]]
+    classes = jaccard_classes(documents_frame(spark, rows), group_shingles=2_000, count_links=False)
+    assert bag(classes) == all_pairs_components(rows)
+    assert len(pairs) > 1 and sum(pairs) < len(connected) ** 2 / 2 / 5
 
 
 @pytest.mark.parametrize(("width", "percent"), [(5, 80), (2, 55)])
@@ -60,6 +100,12 @@ def test_splitting_groups_and_lists_loses_no_link(cramped, width, percent):
     assert bag(classes) == all_pairs_classes(rows, width, percent)
 
 
+def test_growing_components_in_split_families_loses_no_link(harsh):
+    rows = mutated_families(80)
+    classes = jaccard_classes(documents_frame(harsh, rows), group_shingles=400, count_links=False)
+    assert bag(classes) == Counter(row[:-1] for row in all_pairs_classes(rows).elements())
+
+
 def test_pages_that_fill_one_form_link_only_if_enough_of_them_is_the_form(spark):
     def page(doc_id: int, form: int, own_words: int) -> tuple:
         return document(doc_id, [*prose(form, 100), *(f"{doc_id}-{n}" for n in range(own_words))])

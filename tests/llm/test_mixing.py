@@ -1,9 +1,13 @@
+from collections import Counter
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from paymart.llm import plans
-from paymart.llm.mixing import Temperature, marginals, mix, rake, topic_of, word_count
+from paymart.llm.corpus import read_documents, uniform
+from paymart.llm.mixing import Temperature, marginals, mix, rake, word_count
+from paymart.llm.topics import learn_topics, text_key
 from paymart.session import small_frame
 from tests.llm.corpora import document, documents_frame, with_clashing_columns, words_of
 from tests.support import bag, physical_plan, tuples
@@ -23,8 +27,28 @@ def described(spark):
     )
 
 
-def test_the_mixture_draws_from_the_documents(corpus):
-    spark, folder, docs = corpus
+def plain_probabilities(tokens: np.ndarray, labels: dict[str, list]) -> np.ndarray:
+    """Each document's probability in the standard mixture, raked document by document."""
+    budget, weights = plans.MIX_FRACTION * tokens.sum(), np.full(len(tokens), plans.MIX_FRACTION)
+    while True:
+        before = np.minimum(weights, 1)
+        for name, target in plans.MIX_TARGETS.items():
+            values = np.unique(list(map(repr, labels[name])), return_inverse=True)[1]
+            shares = np.bincount(values, tokens) ** (1 / target.value)
+            expected = np.bincount(values, tokens * np.minimum(weights, 1))
+            weights *= (budget * shares / shares.sum() / np.maximum(expected, 1e-9))[values]
+        if np.abs(np.minimum(weights, 1) - before) @ tokens <= 1e-3 * budget:
+            return np.minimum(weights, 1)
+
+
+def test_the_mixture_draws_the_documents_that_plain_raking_does(corpus, monkeypatch):
+    def remembered(frame):
+        learned = learn_topics(frame)
+        topics.update(tuples(learned))
+        return learned
+
+    (spark, folder, docs), topics = corpus, {}
+    monkeypatch.setattr(plans, "learn_topics", remembered)
     mixture = plans.raked_mixture(spark, folder)
     rows, words = mixture.collect(), [(doc["doc_id"], len(words_of(doc["text"]))) for doc in docs]
     assert {(row.doc_id, row.n_tokens) for row in rows} <= set(words)
@@ -32,6 +56,15 @@ def test_the_mixture_draws_from_the_documents(corpus):
     assert len(rows) >= 0.4 * len(docs)
     assert "Python" not in physical_plan(mixture) and "Arrow" not in physical_plan(mixture)
 
+    every = read_documents(spark, folder).select("*", text_key(), uniform("doc_id", seed=0).alias("draw")).collect()
+    cells = [(topics.get(doc.text_key), doc.lang, doc.source) for doc in every]
+    tokens = np.array([len(words_of(doc.text)) for doc in every], float)
+    rates = plain_probabilities(tokens, {name: [cell[n] for cell in cells] for n, name in enumerate(plans.MIX_TARGETS)})
+    by_cell = {cell: rate for cell, rate, count in zip(cells, rates, tokens, strict=True) if count}
+    drawn = [(doc.doc_id, *cell) for doc, cell in zip(every, cells, strict=True) if doc.draw < by_cell.get(cell, 0)]
+    assert Counter((row.doc_id, row.topic, row.lang, row.source) for row in rows) == Counter(drawn)
+    assert [row.probability for row in rows] == pytest.approx([by_cell[r.topic, r.lang, r.source] for r in rows])
+
 
 def test_weights_are_those_of_proportional_fitting(described):
     cells = rake(described, TARGETS, "n", 0.2, tolerance=1e-6).collect()
@@ -71,7 +104,8 @@ def test_a_fit_that_does_not_settle_raises(described):
 
 def test_nulls_repeats_and_clashing_columns_pass_through(spark):
     rows = [document(1, "a b"), document(1, "a b"), document(None, "Copyright c", None, None), document(2, None)]
-    docs = with_clashing_columns(documents_frame(spark, rows)).withColumn("topic", topic_of("text"))
+    topic = F.when(F.col("text").contains("Copyright"), "legal").otherwise("general")
+    docs = with_clashing_columns(documents_frame(spark, rows)).withColumn("topic", topic)
     everything = mix(docs, dict.fromkeys(["topic", "source"], Temperature(1)), word_count("text"), 1.0)
     assert bag(everything.drop("probability")) == bag(docs.drop("probability"))
     assert bag(everything.select("topic", "probability")) == {("general", 1.0): 3, ("legal", 1.0): 1}
