@@ -14,9 +14,10 @@ from paymart.llm import bpe
 from paymart.llm.corpus import DOCUMENT_COLUMNS, read_documents
 from paymart.llm.jaccard import jaccard_classes, one_of_each_class
 from paymart.llm.language import LanguageModel, identify_languages, train_language_model
-from paymart.llm.mixing import mix, topic_of, word_count
+from paymart.llm.mixing import mix, word_count
 from paymart.llm.plans import BYTE_RANKS, MIX_FRACTION, MIX_TARGETS
 from paymart.llm.substrings import remove_repeats
+from paymart.llm.topics import learn_topics, text_key, with_topics
 from paymart.llm.vocabularies import vocabulary_path
 from paymart.session import build_session
 from paymart.sources.workspace import scratch_tables, short_lived_shuffles, written
@@ -39,7 +40,7 @@ def drop_unidentified(
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the document with the smallest id of each class of near copies, once."""
-    return one_of_each_class(docs.select(DOCUMENT_COLUMNS), jaccard_classes(docs))
+    return one_of_each_class(docs.select(DOCUMENT_COLUMNS), jaccard_classes(docs, count_links=False))
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -51,9 +52,10 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Draw the standard mixture of sources, languages and topics."""
-    with_topics = docs.select(*DOCUMENT_COLUMNS, topic_of("text").alias("topic"))
-    return mix(with_topics, MIX_TARGETS, word_count("text"), MIX_FRACTION).select(DOCUMENT_COLUMNS)
+    """Draw the standard mixture of sources, languages and topics. The topics are learned from `docs`."""
+    described = docs.select(*DOCUMENT_COLUMNS, text_key(), word_count("text").alias("n_tokens"))
+    labelled = with_topics(described, learn_topics(docs))
+    return mix(labelled, MIX_TARGETS, "n_tokens", MIX_FRACTION).select(DOCUMENT_COLUMNS)
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
