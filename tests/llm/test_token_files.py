@@ -15,6 +15,7 @@ from paymart.llm.token_files import read_token_files, read_token_range, write_to
 from paymart.llm.vocabularies import TokenizerFile, vocabulary_path
 from paymart.session import small_frame
 from tests.llm.corpora import document, documents_frame, prose, with_clashing_columns
+from tests.llm.relays import assert_bounded_on_the_way
 from tests.support import session_settings, tuples
 
 ENCODED = "doc_id bigint, token_ids array<int>"
@@ -119,3 +120,12 @@ def test_an_id_outside_the_vocabulary_is_refused(spark, tmp_path, token):
     with pytest.raises(PythonException, match="outside the vocabulary"):
         write_token_ids(small_frame(spark, [(1, [3, token])], ENCODED), str(tmp_path / "ids"), 256, end_id=0)
     assert not (tmp_path / "ids").exists()
+
+
+def test_a_task_holds_about_one_block_however_many_there_are(spark, tmp_path_factory):
+    def round_trip(docs):
+        folder = str(tmp_path_factory.mktemp("tokens"))
+        write_token_files(docs, folder, vocabulary_path(plans.WORD_TOKENIZER), plans.END_ID)
+        return read_token_files(spark, folder)
+
+    assert_bounded_on_the_way(spark, round_trip, scale=2)
