@@ -6,13 +6,16 @@ import numpy as np
 import pytest
 
 from paymart.llm import jaccard, plans
+from paymart.llm.blocks import Blocks
 from paymart.llm.components import connected_components
 from paymart.llm.jaccard import jaccard_classes, one_of_each_class
 from paymart.llm.set_index import probe_lists
+from paymart.llm.shingle_sets import ordered_sets
 from paymart.llm.statements import NEAR_DUPLICATE_CLASSES_SQL, NEAR_DUPLICATE_LINKS_SQL
 from paymart.session import small_frame
 from paymart.sources.workspace import scratch_tables
 from tests.llm.corpora import document, documents_frame, prose, with_clashing_columns, words_of
+from tests.llm.relays import assert_bounded_on_the_way
 from tests.support import assert_matches_sql, bag, tuples
 
 
@@ -164,3 +167,7 @@ def test_components_of_a_long_chain_and_a_large_star(cramped):
     with scratch_tables(cramped) as written:
         roots = dict(tuples(connected_components(small_frame(cramped, edges, "a bigint, b bigint"), written)))
     assert roots == dict.fromkeys(range(1, 3000), 0) | dict.fromkeys([*range(5001, 5500), 9999], 5000)
+
+
+def test_counting_shingles_holds_about_one_block_in_a_task_however_many_there_are(spark):
+    assert_bounded_on_the_way(spark, lambda docs: ordered_sets(Blocks(docs), 5, 80).drop("shared"))
