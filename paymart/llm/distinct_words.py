@@ -6,9 +6,11 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from paymart.llm.arrays import bounds_of, list_array, list_parts, list_sums, numbers, whole
-from paymart.llm.blocks import Block, Blocks, Survey
+from paymart.llm.blocks import Block, Blocks, Shards, Survey, block_bytes
+from paymart.llm.corpus import texts_of
 from paymart.llm.vocabularies import TOKEN_IDS
 from paymart.llm.words import Words, rough_order, string_hashes, text_slices
 
@@ -16,6 +18,7 @@ from paymart.llm.words import Words, rough_order, string_hashes, text_slices
 Exploded = tuple[pa.StringArray, pa.ListArray]
 
 _WORDS_PER_CALL = 4096
+_BLOCK_SCALE = 2
 
 
 def dictionary_of(parts: Iterable[tuple[pa.StringArray, np.ndarray]]) -> Exploded:
@@ -38,6 +41,16 @@ def substituted(positions: pa.ListArray, replacements: pa.ListArray) -> pa.ListA
     return list_array(taken.flatten(), bounds_of(list_sums(numbers(taken.value_lengths()), bounds)))
 
 
+def document_waves(docs: DataFrame) -> list[DataFrame]:
+    """`docs` in as many parts as their words take steps to their shards.
+
+    Every step keeps a copy of the words and ids on disk. One part after another, all steps need no more than one would.
+    """
+    waves = Shards.for_texts(texts_of(docs), block_bytes(docs.sparkSession) * _BLOCK_SCALE).steps
+    wave = F.pmod(F.hash("doc_id", "text"), F.lit(waves))
+    return [docs.where(wave == number) for number in range(waves)] if waves > 1 else [docs]
+
+
 def encode_distinct_words(
     docs: DataFrame,
     explode: Callable[[pa.ChunkedArray], Exploded],
@@ -70,4 +83,4 @@ def encode_distinct_words(
         ids, slices = whole(answers["ids"]).take(pc.inverse_permutation(order)), text_slices(block.docs["text"])
         return pa.concat_tables(finish(block.docs[rows], substituted(positions[rows], ids)) for rows in slices)
 
-    return Blocks(docs, scale=2).look_up(survey, encode_once, reassemble, schema)
+    return Blocks(docs, scale=_BLOCK_SCALE).look_up(survey, encode_once, reassemble, schema)

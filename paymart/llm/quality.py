@@ -17,11 +17,12 @@ from pyspark.sql import functions as F
 
 from paymart.llm.arrays import bounds_of, list_parts, list_sums, numbers, owners_of, run_bounds, whole
 from paymart.llm.corpus import texts_of
-from paymart.llm.distinct_words import encode_distinct_words, explode_words
+from paymart.llm.distinct_words import document_waves, encode_distinct_words, explode_words
 from paymart.llm.vocabularies import ByteRanks, Vocabulary
 from paymart.llm.words import GOLDEN, WORD_PATTERN, Words, string_hashes
+from paymart.operators.frames import stack
 from paymart.operators.skew import skew_join
-from paymart.sources.workspace import written
+from paymart.sources.workspace import short_lived_shuffles, written
 
 SYMBOLS = b"#*$%&|<>"
 MIN_WORDS = 50
@@ -173,7 +174,8 @@ def judge_quality(docs: DataFrame, vocabularies: Mapping[str, Vocabulary], bands
     table gives an empty one.
     """
     repetitive = 100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * F.col("n_words")
-    measured = written(measure_texts(docs, vocabularies))
+    with short_lived_shuffles(docs.sparkSession):
+        measured = stack([written(measure_texts(wave, vocabularies)) for wave in document_waves(docs)])
     measured = measured.withColumn("base_failed", (F.col("n_words") < MIN_WORDS) | repetitive)
     columns = {f"{name}_{measure}": measure for name in vocabularies for measure in MEASURES}
 
