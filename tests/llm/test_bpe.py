@@ -13,6 +13,7 @@ from paymart.llm.distinct_words import encode_distinct_words, explode_words
 from paymart.llm.vocabularies import ByteRanks, vocabulary_path
 from paymart.session import small_frame
 from tests.llm.corpora import document, documents_frame, odd_documents, with_clashing_columns, words_of
+from tests.llm.relays import assert_bounded_on_the_way
 from tests.support import bag, tuples
 
 
@@ -72,3 +73,8 @@ def test_clashing_columns_are_ignored_or_replaced(spark, ranks_path):
 def test_a_corpus_without_any_text(spark, ranks_path):
     docs = documents_frame(spark, [document(1, None), document(2, "")])
     assert sorted(tuples(bpe.encode(docs, ranks_path))) == [(1, []), (2, [])]
+
+
+def test_a_task_holds_about_one_block_however_many_there_are(spark):
+    ranks, columns = vocabulary_path(plans.BYTE_RANKS), ("doc_id", "string(token_ids)")
+    assert_bounded_on_the_way(spark, lambda docs: bpe.encode(docs, ranks).selectExpr(*columns), scale=2)
