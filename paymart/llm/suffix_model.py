@@ -142,7 +142,9 @@ class SuffixModel:
         nothing to learn from knows only the unknown symbol, and scores every text 0.
         """
         with scratch_tables(docs.sparkSession) as intermediate, short_lived_shuffles(docs.sparkSession):
-            waves = symbol_blocks(docs, self.lexicon, self.shards, _SCORING_WAVES, intermediate)
+            # Questions are about half of what a wave shuffles, and every further step keeps another copy of them.
+            most_waves = _SCORING_WAVES * (self.shards.steps + 1) // 2
+            waves = symbol_blocks(docs, self.lexicon, self.shards, most_waves, intermediate)
             return stack([written(self._scores(blocks)) for blocks in waves])
 
     def _scores(self, blocks: NumberedBlocks) -> DataFrame:
@@ -228,8 +230,13 @@ def _outline(
     return lexicon, tree
 
 
-def _branches(corpus: Corpus, lexicon: Broadcast, tree: ContextTree, max_depth: int, min_count: int) -> DataFrame:
-    """For each shard: a `parcel` of its pairs in the trunk, the `levels` of its branches, and their `rare` pairs."""
+def _branches(
+    corpus: Corpus, lexicon: Broadcast, tree: ContextTree, max_depth: int, min_count: int
+) -> Iterator[DataFrame]:
+    """For each shard: a `parcel` of its pairs in the trunk, the `levels` of its branches, and their `rare` pairs.
+
+    Every step to the shards keeps a copy of the histories on disk, so the shards come in as many waves as steps.
+    """
 
     def counted(symbols: Symbols) -> tuple[pa.Table, np.ndarray]:
         histories = Histories(symbols, tree, max_depth)
@@ -241,7 +248,10 @@ def _branches(corpus: Corpus, lexicon: Broadcast, tree: ContextTree, max_depth:
         rare = rare_pairs(levels, tree).ravel()
         return _parcel(shard, pairs, levels=[pack_planes(stored_levels(levels))], rare=[rare])
 
-    return corpus.shards.apply(corpus.sent(counted, lexicon), grow, f"{PARCELS}, levels binary, rare array<bigint>")
+    sent, waves = corpus.sent(counted, lexicon), corpus.shards.steps
+    for wave in range(waves):
+        own = sent.where(F.col("target") % waves == wave)
+        yield corpus.shards.apply(own, grow, f"{PARCELS}, levels binary, rare array<bigint>")
 
 
 def _follower_counts(shards: Shards, pairs: DataFrame, tree: ContextTree, waves: int) -> DataFrame:
@@ -364,7 +374,7 @@ def train_suffix_model(
     shards, waves = corpus.shards, wave_count(spark, corpus.shards.count, _PRUNING_WAVES)
     with scratch_tables(spark) as intermediate, short_lived_shuffles(spark):
         lexicon, tree = _outline(docs, corpus, max_depth, min_count, intermediate)
-        branches = intermediate(_branches(corpus, lexicon, tree, max_depth, min_count))
+        branches = stack(map(intermediate, _branches(corpus, lexicon, tree, max_depth, min_count)))
         pairs = branches.select("target", "parcel")
         tree = tree.counted(_context_sums(pairs, len(tree), lambda _, __, own: [own], 1)[0])
         parcels = intermediate(_follower_counts(shards, pairs, tree, waves))

@@ -34,7 +34,9 @@ END = np.uint64(1)
 # 4 MB for each worker.
 MAX_LEXICON_WORDS = 1 << 19
 
+# Senders with neighbouring numbers are gathered on their way. A task may have few runs, so it is tasks that neighbour.
 _SENDERS_PER_TASK = 32
+_TASK_NUMBERS = 1 << 24
 
 
 class Symbols(NamedTuple):
@@ -94,7 +96,7 @@ class Corpus:
         def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for number, run in enumerate(_runs(batches, run_bytes)):
                 rows, keys = count(Symbols.of(run["text"], lexicon))
-                sender = TaskContext.get().partitionId() * _SENDERS_PER_TASK + number % _SENDERS_PER_TASK
+                sender = number % _SENDERS_PER_TASK * _TASK_NUMBERS + TaskContext.get().partitionId()
                 parcels = shards.send(rows, shards.of(keys), sender)
                 del rows, keys
                 yield from parcels.to_batches()

@@ -9,6 +9,7 @@ from paymart.llm import plans, suffix_model, symbols
 from paymart.llm.blocks import BLOCK_BYTES_SETTING
 from paymart.llm.suffix_model import train_suffix_model
 from tests.llm.corpora import document, documents_frame, with_clashing_columns, words_of
+from tests.llm.relays import assert_bounded_on_the_way
 from tests.support import session_settings, tuples
 
 
@@ -147,3 +148,10 @@ def test_the_trunk_stays_within_its_bound_as_the_corpus_grows(spark, monkeypatch
 def test_a_model_that_learned_nothing_scores_zero(spark):
     docs = documents_frame(spark, [document(1, "some words")])
     assert tuples(train_suffix_model(docs.limit(0)).score(docs)) == [(1, 3, 0, 0, 0.0, 0.0)]
+
+
+def test_a_task_holds_about_one_block_however_many_there_are(spark):
+    def scores(docs):
+        return train_suffix_model(docs).score(docs).selectExpr("doc_id", "n_known", "train_tokens", "round(score, 6)")
+
+    assert_bounded_on_the_way(spark, scores)
