@@ -19,14 +19,24 @@ _PACKED = np.dtype("<f4")
 _ANGLE_TOLERANCE = 1e-6
 
 
-def to_matrix(column: pa.Array | pa.ChunkedArray, dimension: int) -> np.ndarray:
-    """One row of doubles per vector, from arrays or from packed vectors."""
-    vectors = column.combine_chunks() if isinstance(column, pa.ChunkedArray) else column
+def matrix_view(vectors: pa.Array | pa.ChunkedArray, dimension: int) -> np.ndarray:
+    """One read-only row per array or packed vector, in its own precision. A column in one piece is not copied."""
+    if not len(vectors):
+        return np.empty((0, dimension), _PACKED)
+    if isinstance(vectors, pa.ChunkedArray):
+        vectors = vectors.chunk(0) if vectors.num_chunks == 1 else vectors.combine_chunks()
     if pa.types.is_list(vectors.type):
         numbers = vectors.flatten().to_numpy()
     else:
-        numbers = np.frombuffer(b"".join(vectors.to_numpy(zero_copy_only=False)), _PACKED)
-    return numbers.reshape(len(vectors), dimension).astype(np.float64)
+        _, offsets, data = (vectors := vectors.cast(pa.large_binary())).buffers()
+        bounds = np.frombuffer(offsets, np.int64, len(vectors) + 1, 8 * vectors.offset)
+        numbers = np.frombuffer(data, np.uint8)[bounds[0] : bounds[-1]].view(_PACKED)
+    return numbers.reshape(len(vectors), dimension)
+
+
+def to_matrix(column: pa.Array | pa.ChunkedArray, dimension: int) -> np.ndarray:
+    """One row of doubles per vector, from arrays or from packed vectors."""
+    return matrix_view(column, dimension).astype(np.float64)
 
 
 def to_packed_column(matrix: np.ndarray) -> pa.BinaryArray:

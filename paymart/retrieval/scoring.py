@@ -9,7 +9,15 @@ import pyarrow.compute as pc
 from pyspark import Accumulator
 from pyspark.sql import DataFrame
 
-from paymart.retrieval.matrices import directions, row_blocks, to_matrix, top_values, unit_rows, within_reach
+from paymart.retrieval.matrices import (
+    directions,
+    matrix_view,
+    row_blocks,
+    to_matrix,
+    top_values,
+    unit_rows,
+    within_reach,
+)
 
 # Hits are ranked by similarity to this many decimals, so that noise in the last bits cannot reorder equals.
 RANKED_DECIMALS = 9
@@ -60,17 +68,21 @@ class Scorer(NamedTuple):
     def best_matches(
         self, stored: pa.Table, queries: pa.Table, choices: Choices | Iterator[Choice] | None = None
     ) -> pa.Table:
-        """Each query's best `k` among the stored rows in its lists, or in its home list and its chosen clusters."""
-        stored = stored.sort_by([(name, "ascending") for name in self.key])
-        stored_vectors = directions(stored, self.dimension)
+        """Each query's best `k` among the stored rows in its lists, or in its home list and its chosen clusters.
+
+        The stored vectors stay where they lie. Only a block of them at a time is copied and scaled.
+        """
+        order = pc.sort_indices(stored, [(name, "ascending") for name in self.key]).to_numpy()
+        placed = stored.select(["list_no"] if choices is None else ["list_no", "cluster"]).take(order)
+        stored_vectors = matrix_view(stored["embedding"], self.dimension)
         query_vectors = directions(queries, self.dimension) * 10**RANKED_DECIMALS
 
         # One double holds a hit exactly: its whole part is the score, and its fraction falls with the row's position.
         # The greatest values are thus the best hits with ties settled by key, and no positions need to be carried.
         steps = 2 ** len(stored).bit_length()
         best, to_beat = np.full((len(queries), self.k), -np.inf), np.full(len(queries), -np.inf)
-        for askers, members in self._meetings(stored, queries, choices):
-            member_vectors = stored_vectors[members]
+        for askers, members in self._in_blocks(self._meetings(placed, queries, choices)):
+            member_vectors = unit_rows(stored_vectors[order[members]].astype(np.float64))
             for block in row_blocks(len(askers), len(members)):
                 scores = self._compare(member_vectors, query_vectors[askers[block]])
                 may_gain = scores.max(axis=0) + 2 > to_beat[askers[block]]
@@ -80,7 +92,7 @@ class Scorer(NamedTuple):
 
         query, place = np.nonzero(best > -np.inf)
         score, fraction = np.divmod(best[query, place], 1)
-        found = stored.select(self.carried).take(steps - 1 - (fraction * steps).astype(np.int64))
+        found = stored.select(self.carried).take(order[steps - 1 - (fraction * steps).astype(np.int64)])
         found = found.add_column(0, "query_id", queries["query_id"].take(query))
         return found.append_column("similarity", pa.array(score / 10**RANKED_DECIMALS))
 
@@ -95,6 +107,12 @@ class Scorer(NamedTuple):
         ranked = np.rint(scores * 10**RANKED_DECIMALS).astype(np.int64) * count - np.arange(count)
         return ranked >= top_values(ranked.copy(), self.clusters_per_list).min(axis=1, keepdims=True)
 
+    def _in_blocks(self, meetings: Iterator[tuple[np.ndarray, np.ndarray]]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """The meetings that any query attends, cut so that each has a bounded number of stored rows."""
+        for askers, members in meetings:
+            if len(askers):
+                yield from ((askers, members[block]) for block in row_blocks(len(members), self.dimension))
+
     @staticmethod
     def _meetings(
         stored: pa.Table, queries: pa.Table, choices: Choices | Iterator[Choice] | None
