@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import ArrayType, BinaryType, FloatType, StructField, StructType
 
 from paymart.functions.markdown import WHITE_SPACE
-from paymart.retrieval.matrices import to_column, to_packed_column
+from paymart.retrieval.matrices import row_blocks, to_column, to_packed_column
 from paymart.sources import files
 
 DIMENSION = 1_024
@@ -67,14 +67,15 @@ def check_signature(spark: SparkSession, folder: str, encoder: Encoder) -> None:
 def embed(rows: DataFrame, text_column: str, encoder: Encoder, mode: str, packed: bool = False) -> DataFrame:
     """Add the `embedding` of a text column: an array of floats or, if it is only to be searched, `packed`.
 
-    A null text is encoded as an empty one.
+    A null text is encoded as an empty one. Vectors can far outweigh their texts, so they are made a block at a time.
     """
     as_column, vector_type = (to_packed_column, BinaryType()) if packed else (to_column, ArrayType(FloatType()))
 
     def encode_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            vectors = encoder.encode_all([text or "" for text in batch[text_column].to_pylist()], mode)
-            yield batch.append_column("embedding", as_column(vectors))
+            for block in row_blocks(len(batch), encoder.dimension):
+                vectors = encoder.encode_all([text or "" for text in batch[text_column][block].to_pylist()], mode)
+                yield batch[block].append_column("embedding", as_column(vectors))
 
     return rows.mapInArrow(encode_batches, StructType([*rows.schema, StructField("embedding", vector_type)]))
 

@@ -2,8 +2,9 @@ import numpy as np
 import pytest
 
 from paymart.plans.retrieval import learned_encoder_retrieval
-from paymart.retrieval.encoders import embed
+from paymart.retrieval.encoders import DOCUMENT_MODE, Encoder, embed
 from paymart.retrieval.latent import LatentModel
+from paymart.retrieval.matrices import MAX_SCORE_CELLS
 from paymart.retrieval.pretrained import onnx_encoder
 from paymart.session import small_frame
 from tests import brute_force
@@ -92,3 +93,18 @@ def test_a_pretrained_model_sees_every_token_of_a_long_text(spark, tmp_path):
     assert blank == [0] * 4
     assert short == pytest.approx(brute_force.unit([1, 0, 0, 1]))
     assert encoder.encode_all(["tax"], "query")[0] == pytest.approx(brute_force.unit([1, 1, 0, 1]))
+
+
+def test_a_large_batch_is_encoded_a_block_at_a_time(spark):
+    class Telling(Encoder):
+        """Each vector holds the number in its text, and how many texts were encoded with it."""
+
+        def encode_all(self, texts, mode):
+            vectors = np.full((len(texts), self.dimension), len(texts), np.float32)
+            vectors[:, 0] = list(map(int, texts))
+            return vectors
+
+    texts, encoder = spark.range(0, 2_500, 1, 1).selectExpr("id", "string(id) AS text"), Telling("telling", None)
+    rows = tuples(embed(texts, "text", encoder, DOCUMENT_MODE).selectExpr("id", "embedding[0]", "embedding[1]"))
+    assert [row[:2] for row in rows] == [(number, number) for number in range(2_500)]
+    assert max(row[2] for row in rows) * encoder.dimension <= MAX_SCORE_CELLS
