@@ -9,9 +9,11 @@ from pyspark.sql import functions as F
 
 from paymart.operators.facts import ATTEMPTS, FACT_COLUMNS, REFUNDS, TRANSACTIONS
 from paymart.operators.frames import stack
+from paymart.operators.skew import estimated_bytes
 from paymart.operators.star import FACTS, STAR_TABLES, CuratedStar, Star
 from paymart.session import map_concurrently, small_frame
 from paymart.sources import catalog, files
+from paymart.sources.partitioned import is_worth_gathering
 
 log = logging.getLogger(__name__)
 
@@ -65,12 +67,14 @@ class Warehouse:
         """Replace one table's files, unless that fails or, if `audited`, gives other than the source's number of rows.
 
         Facts are sorted by day within each file, so date filters can skip row groups. With `file_rows` they are
-        clustered by day and merchant across files of at most that size, so date filters skip whole files.
+        clustered by day and merchant across files of at most that size, so date filters skip whole files. Without
+        it, a large fact gets a file from each task in each currency, which a compaction can put together.
         """
         expected = source.rows(table, []).count() if audited else None
         order = [] if table not in FACTS else clustering_of(table) if file_rows else ["date_key"]
         rows, by = source.table(table), PARTITIONING.get(table, ())
-        row_count = catalog.write_curated(rows, self.path(table), by, order, expected, file_rows)
+        gathered = not by or bool(file_rows) or is_worth_gathering(estimated_bytes(source.scan(table)))
+        row_count = catalog.write_curated(rows, self.path(table), by, order, expected, file_rows, gathered)
         log.info("%s: %d rows written", table, row_count)
         return row_count
 

@@ -7,7 +7,7 @@ a fact table. Which keys count as hot affects only where rows are processed, nev
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -76,6 +76,12 @@ class HotKeys:
         return rows.join(hot, F.col(self.key).eqNullSafe(F.col("_hot_key")), "left").drop("_hot_key")
 
 
+def _distinct_by(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The distinct rows, shuffled and sorted by `key` as a join on it needs them."""
+    equal = Window.partitionBy(*key, *(name for name in rows.columns if name not in key)).orderBy(F.lit(0))
+    return rows.repartition(*key).withColumn("_copy", F.row_number().over(equal)).where("_copy = 1").drop("_copy")
+
+
 def skew_join(
     facts: DataFrame,
     lookup: DataFrame,
@@ -83,6 +89,7 @@ def skew_join(
     how: str,
     row_id: str,
     probe: DataFrame | None = None,
+    distinct: bool = False,
 ) -> DataFrame:
     """``facts.join(lookup, on, how)`` for facts in which values of the first join column may be hot.
 
@@ -90,21 +97,22 @@ def skew_join(
     each hot key are dealt out by a hash of `row_id`, and that key's lookup rows are copied to every part.
     `probe` is a cheaper frame with the same spread of keys, such as the facts before other joins.
     `how` is ``inner``, ``left``, ``left_semi``, ``left_anti`` or ``right``.
+    With `distinct`, equal facts count once. They meet in the join's shuffle, so that takes none of its own.
     """
     broadcastable = {"inner": [lookup, facts], "right": [facts]}.get(how, [lookup])
     if any(map(fits_broadcast, broadcastable)):
-        return facts.join(lookup, list(on), how)
+        return (facts.distinct() if distinct else facts).join(lookup, list(on), how)
     if how == "right" and (probe is not None or len(on) > 1):
         raise ValueError("a right join takes one join column and no probe")
     hot = HotKeys(facts if probe is None else probe, on[0])
     if not hot.parts:
-        return facts.join(lookup, list(on), how)
+        return (_distinct_by(facts, on) if distinct else facts).join(lookup, list(on), how)
 
     parts = F.coalesce("_parts", F.lit(1))
     dealt = hot.mark(facts).withColumn("_salt", F.pmod(F.xxhash64(row_id), parts).cast("int")).drop("_parts")
     copies = F.when(F.isnull(on[0]), 1).otherwise(parts)
     copied = hot.mark(lookup).withColumn("_salt", F.explode(F.sequence(F.lit(0), copies - 1)))
-    joined = dealt.join(copied, [*on, "_salt"], how)
+    joined = (_distinct_by(dealt, [*on, "_salt"]) if distinct else dealt).join(copied, [*on, "_salt"], how)
     if how == "right":
         # A hot key was seen among the facts, so a copy of its lookup row that met none is not an unmatched row.
         joined = joined.where(F.isnotnull(row_id) | (copies == 1))

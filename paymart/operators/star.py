@@ -222,6 +222,16 @@ class DerivedStar(Star):
             rows = latest(rows.selectExpr(*unique(["refund_id", "updated_at"], columns)), ["refund_id"], ["updated_at"])
         return rows.selectExpr(*columns)
 
+    def table(self, name: str) -> DataFrame:
+        """A fact that inherits columns is shuffled once, to its parents, and gets its derived columns only there."""
+        if name not in (TRANSACTIONS, ATTEMPTS) or name in self._shared:
+            return super().table(name)
+        (operational, derive), columns = self._DERIVATIONS[name], FACT_COLUMNS[name]
+        own, (edge,) = self.route(name, columns)
+        rows = self.scan(name).select([column for column in own if column in operational.columns])
+        joined = skew_join(rows, self.lookup(edge), [edge.key], edge.how, columns[0], distinct=name == ATTEMPTS)
+        return derive(joined).select(columns)
+
     def in_calendar(self, fact: str) -> tuple[str, Column]:
         if fact == SETTLEMENTS:
             return "settlement_date", F.col("settlement_date").between(*self.calendar)

@@ -39,21 +39,25 @@ def write_curated(
     sort_by: Sequence[str] = (),
     expected_rows: int | None = None,
     file_rows: int | None = None,
+    gathered: bool = True,
 ) -> int:
     """Replace the table at `path`, old partition folders included, and return the number of rows written.
 
     If the write fails, or its footers give other than the `expected_rows`, the old table stays as it was. Rows are
     rebalanced by their folder, so that a small one gets few files and a large one is still written by many tasks.
     With `file_rows`, no file has more, and the order holds across the files of a folder and not only within each.
+    Rows that are not to be `gathered` are written by the tasks that hold them, and in Parquet's delta encodings.
     """
     spark, rows, order = rows.sparkSession, with_folder_values(rows, partition_by), [*partition_by, *sort_by]
     if file_rows and sort_by:
         rows = rows.repartitionByRange(*order)
-    elif partition_by:
+    elif partition_by and gathered:
         rows = rows.hint("rebalance", *partition_by)
     writer = (rows.sortWithinPartitions(*order) if order else rows).write
     if file_rows:
         writer = writer.option("maxRecordsPerFile", file_rows)
+    if not gathered:
+        writer = writer.option("parquet.writer.version", "v2")
     with replacing(spark, path) as staged:
         writer.parquet(staged, partitionBy=list(partition_by), compression="snappy")
         note_layout(spark, staged, rows.schema, partition_by)

@@ -15,6 +15,9 @@ Partition = tuple[str, ...]
 
 _SMALL_WRITE_BYTES = 4 * 2**20
 
+# More than this is not shuffled once more just to gather it by folder. Each task writes its own rows to their folders.
+MAX_GATHERED_BYTES = 16 * 2**20
+
 # The name that Spark gives the folder of null values.
 _NO_VALUE = "__HIVE_DEFAULT_PARTITION__"
 
@@ -40,6 +43,11 @@ def restored_columns(schema: StructType, by: Sequence[str]) -> list[str]:
     return [restored.format(name) if name in texts else f"`{name}`" for name in schema.names]
 
 
+def is_worth_gathering(size: int) -> bool:
+    """Whether about `size` bytes of rows are few enough to be shuffled only for the sake of fewer files."""
+    return size <= MAX_GATHERED_BYTES
+
+
 def _value_of(folder_name: str) -> str:
     value = unquote(folder_name.partition("=")[2])
     return value if value.strip("_") else value[1:]

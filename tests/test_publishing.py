@@ -8,13 +8,14 @@ import pytest
 
 from paymart.jobs.editions import Edition, PublishedWarehouse
 from paymart.operators.star import STAR_TABLES, Star, star_of
+from paymart.plans import equivalent_sql
 from paymart.reports import platform
 from paymart.session import SPARK_ERRORS
-from paymart.sources import catalog, files
+from paymart.sources import catalog, files, partitioned
 from paymart.sources.raw import save
 from paymart.sources.staging import REPLACED, AuditError
 from paymart.sources.workspace import own_intermediates, written
-from tests.support import bag, data_files, physical_plan, tuples
+from tests.support import assert_matches_sql, bag, data_files, physical_plan, tuples
 from tests.tables import transaction, write_tables
 
 WRITERS = {
@@ -108,3 +109,23 @@ def test_intermediate_tables_last_as_long_as_the_block_that_owns_them(spark):
         assert inner.count() == 2
     assert not any(files.exists(spark, path) for path in inner.inputFiles())
     assert written(earlier).count() == 2
+
+
+@pytest.mark.parametrize("data", ["sample_dir", "awkward_dir"])
+def test_attempts_lose_their_copies_in_the_shuffle_to_their_transactions(harsh, request, data):
+    attempts = star_of(harsh, folder := request.getfixturevalue(data)).table("fact_attempts")
+    assert re.findall(r"Exchange hashpartitioning\((\w+)", physical_plan(attempts)) == ["transaction_id"] * 2
+    assert_matches_sql(attempts, folder, equivalent_sql()["fact_attempts"])
+
+
+def test_a_large_fact_is_written_without_a_further_shuffle(spark, awkward_dir, tmp_path, monkeypatch):
+    monkeypatch.setattr(partitioned, "MAX_GATHERED_BYTES", 0)
+    warehouse = PublishedWarehouse(spark, str(tmp_path), f"test_{uuid.uuid4().hex}")
+    source, context = star_of(spark, awkward_dir), spark.sparkContext._jsc.sc()
+    last_shuffle = context.newShuffleId()
+    Edition(spark, str(tmp_path / "alone"), "unused", 1).write(source, "fact_transactions")
+    # The one shuffle in between is that of counting the written rows.
+    assert context.newShuffleId() == last_shuffle + 2
+    assert warehouse.publish(source).outcome == "published"
+    for fact in ("fact_transactions", "fact_attempts", "fact_refunds"):
+        assert_matches_sql(warehouse.star.table(fact), awkward_dir, equivalent_sql()[fact])
