@@ -5,7 +5,7 @@ import pyarrow as pa
 import pytest
 
 from paymart.plans import retrieval as plans
-from paymart.retrieval import index, search, tiles
+from paymart.retrieval import index, matrices, scoring, search, tiles
 from paymart.retrieval.index import VectorIndex
 from paymart.retrieval.matrices import to_packed_column
 from paymart.retrieval.neighbours import neighbour_graph
@@ -193,3 +193,18 @@ def test_a_mass_of_copies_leaves_no_list_empty_that_could_be_filled(spark, tmp_p
     folder = write_tables(tmp_path, embeddings=stretched)
     rows = tuples(plans.vector_index_training(spark, folder, lists=6))
     assert_settled(rows, brute_force.usable_vectors(folder), direction_count)
+
+
+def test_hits_and_ties_hold_across_the_blocks_of_a_batch(spark, monkeypatch):
+    def few_unit_rows(matrix):
+        if len(matrix) > 16:
+            raise MemoryError("more than a block of vectors was scaled at once")
+        return matrix / np.linalg.norm(matrix, axis=1, keepdims=True)
+
+    monkeypatch.setattr(matrices, "MAX_SCORE_CELLS", 32)
+    for module in (matrices, scoring):
+        monkeypatch.setattr(module, "unit_rows", few_unit_rows)
+    stored = spark.range(99, -1, -1, 1).selectExpr("id", "array(1f, float(id % 30)) AS embedding")
+    queries = spark.range(1).selectExpr("id AS query_id", "array(1f, 0f) AS embedding")
+    hits = search.nearest(stored, queries, ["id"], 2).select("rank", "id")
+    assert sorted(tuples(hits)) == list(enumerate([0, 30, 60, 90, 1], start=1))
