@@ -20,7 +20,7 @@ from paymart.operators.lookups import narrow_for_join
 from paymart.operators.skew import estimated_bytes, skew_join
 from paymart.operators.versions import absent_from
 from paymart.sources import catalog, files
-from paymart.sources.partitioned import PartitionedTable
+from paymart.sources.partitioned import PartitionedTable, is_worth_gathering
 from paymart.sources.raw import TableSource
 from paymart.sources.workspace import Materializer, scratch_tables
 
@@ -103,12 +103,19 @@ def _extend(
     this_delivery = {partition for partition in partitions if int(partition[1]) == number}
     new = _not_stored(table, rows.select(*own), number).withColumn("is_new", F.lit(True))
     incomplete = write(stack([new, table.read(waiting).select(*own, "inserted_in")]))
-    found = narrow_for_join(parents, incomplete, link).withColumn("completed_in", F.lit(number))
-    joined = write(skew_join(incomplete, found, [link], "left", row_id))
-    if not joined.where("is_new OR completed_in IS NOT NULL").isEmpty():
+    is_small = is_worth_gathering(size := estimated_bytes(incomplete))
+    # A large delivery with about as many rows as there are parents, such as a first load, needs most of them anyway.
+    if is_small or 2 * incomplete.count() < parents.count():
+        parents = narrow_for_join(parents, incomplete, link)
+    joined = skew_join(incomplete, parents.withColumn("completed_in", F.lit(number)), [link], "left", row_id)
+    # New rows of a new delivery go straight into the fact. Otherwise it takes the join to tell if anything changes.
+    if this_delivery or incomplete.where("is_new").isEmpty():
+        joined = write(joined)
+        if joined.where("is_new OR completed_in IS NOT NULL").isEmpty():
+            return table.read()
+    current = joined.fillna(_WAITING, "completed_in").withColumn("batch", F.col("completed_in"))
+    if this_delivery:
         # An earlier run of this delivery may have been cut off, with some rows both completed and still waiting.
-        earlier = table.read(this_delivery).join(joined.select(row_id), row_id, "left_anti")
-        current = stack([earlier, joined.fillna(_WAITING, "completed_in").withColumn("batch", F.col("completed_in"))])
-        by_folder = table.by_folder(current, estimated_bytes(joined)).sortWithinPartitions(*table.by, row_id)
-        table.replace(by_folder, waiting | this_delivery)
+        current = stack([table.read(this_delivery).join(joined.select(row_id), row_id, "left_anti"), current])
+    table.replace(table.by_folder(current, size) if is_small else current, waiting | this_delivery, sort_by=[row_id])
     return table.read()

@@ -103,14 +103,17 @@ class PartitionedTable:
         """Add `rows` as new files."""
         self._stored_form(rows).write.parquet(self.path, "append", self.by, compression="snappy")
 
-    def replace(self, rows: DataFrame, partitions: set[Partition] | None = None) -> None:
-        """Make `rows` the whole content of `partitions`, or of the table."""
+    def replace(self, rows: DataFrame, partitions: set[Partition] | None = None, sort_by: Sequence[str] = ()) -> None:
+        """Make `rows` the whole content of `partitions`, or of the table, with each file in the order of `sort_by`."""
         witness_by_folder = {
             folder: files.any_data_file(self.spark, folder)
             for partition, folder in self._folders().items()
             if partitions is None or partition in partitions
         }
-        writer = self._stored_form(rows).write.option("partitionOverwriteMode", "dynamic")
+        # Sorted by the folders' own values, the rows need no second sort by the writer.
+        stored = self._stored_form(rows)
+        ordered = stored.sortWithinPartitions(*self.by, *sort_by) if sort_by else stored
+        writer = ordered.write.option("partitionOverwriteMode", "dynamic")
         writer.parquet(self.path, "overwrite", self.by, compression="snappy")
         # A dynamic overwrite passes over folders that receive no row, so they still hold their old files.
         for folder, witness in witness_by_folder.items():

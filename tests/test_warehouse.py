@@ -19,6 +19,7 @@ from paymart.operators import joins
 from paymart.operators.star import STAR_TABLES, star_of
 from paymart.plans import equivalent_sql
 from paymart.reports import merchants, platform
+from paymart.sources import partitioned, workspace
 from paymart.sources.catalog import create_database
 from paymart.sources.raw import RawZone
 from tests.support import assert_matches_sql, bag, data_files, physical_plan, table_rows, tuples
@@ -212,3 +213,15 @@ def test_after_each_delivery_the_facts_are_those_of_all_rows_so_far(harsh, awkwa
 def test_a_fully_built_warehouse_takes_no_deliveries(spark, built, empty_dir):
     with pytest.raises(ValueError, match="full refresh"):
         apply_delivery(built, Delivery.read(RawZone(spark, empty_dir)), 1)
+
+
+def test_a_large_delivery_sets_each_table_aside_only_once(harsh, awkward_dir, tmp_path, monkeypatch):
+    warehouse, whole = new_warehouse(harsh, tmp_path), Delivery.read(RawZone(harsh, awkward_dir))
+    set_aside, written = [], workspace.written
+    monkeypatch.setattr(partitioned, "MAX_GATHERED_BYTES", 0)
+    monkeypatch.setattr(workspace, "written", lambda rows, to: set_aside.append(rows.columns[0]) or written(rows, to))
+    apply_delivery(warehouse, whole._replace(transactions=whole.transactions.where("crc32(transaction_id) % 2 = 0")), 1)
+    assert set_aside == ["payment_intent_id", "transaction_id", "attempt_id"]
+    apply_delivery(warehouse, whole, 2)
+    for fact in ("fact_transactions", "fact_attempts"):
+        assert_matches_sql(warehouse.star.table(fact), awkward_dir, SQL[fact])
