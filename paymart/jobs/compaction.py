@@ -8,7 +8,7 @@ import posixpath
 from typing import NamedTuple
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, Row, Window
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from paymart.jobs.incremental import with_batches_gathered
@@ -24,6 +24,12 @@ FILE_ROWS = 4_000_000
 # A task writes about so many full files and a remainder, which keeps the files more than half full on average.
 _FILES_PER_TASK = 4
 
+# Where that would have a task sort more rows than this, each task writes a single file instead.
+MAX_SHARED_TASK_ROWS = 100_000
+
+# How full such a file is meant to be. Its range of rows is found from a sample, and needs room to turn out larger.
+_FILL = 0.7
+
 
 class Compaction(NamedTuple):
     """How many top folders were rewritten, and for each `month` the files it touches, of all, before and after."""
@@ -92,13 +98,28 @@ def _top_folder(folder: Row, by: list[str]) -> str:
     return unquote(folder.any_file).split("/")[-len(by) - 1] if by else ""
 
 
+def _ranged(rows: DataFrame, by: list[str], order: list[str], folders: list[Row], file_rows: int) -> DataFrame:
+    """`rows` dealt to tasks that each sort a few small files or one large one."""
+    large, folder_type = [folder for folder in folders if folder.rows > file_rows], rows.select(by).schema
+
+    def in_any(some: list[Row]) -> Column:
+        return F.struct(*by).isin([F.struct(*(F.lit(own[name]) for name in by)).cast(folder_type) for own in some])
+
+    total = sum(folder.rows for folder in folders)
+    if _FILES_PER_TASK * file_rows <= MAX_SHARED_TASK_ROWS:
+        tasks = math.ceil(total / (_FILES_PER_TASK * file_rows))
+        return rows.repartitionByRange(tasks, *by, *(F.when(in_any(large), F.col(name)) for name in order))
+    # Each large folder is ranged on its own, so that no range ends in a sliver of the next.
+    tasks = [math.ceil(folder.rows / (_FILL * file_rows)) for folder in large]
+    parts = [rows.where(in_any([own])).repartitionByRange(n, *order) for own, n in zip(large, tasks, strict=True)]
+    if rest := total - sum(folder.rows for folder in large):
+        parts.append(rows.where(~in_any(large)).repartitionByRange(math.ceil(rest / file_rows), *(by or order)))
+    return stack(parts)
+
+
 def _rewrite(rows: DataFrame, by: list[str], order: list[str], folders: list[Row], file_rows: int, path: str) -> None:
     """One shuffle, by ranges of folder and `order`. A day or merchant can be cut, but no folder that fits one file."""
-    large = [F.struct(*(F.lit(folder[name]) for name in by)) for folder in folders if folder.rows > file_rows]
-    folder_type = rows.select(by).schema
-    is_large = F.struct(*by).isin([folder.cast(folder_type) for folder in large])
-    tasks = math.ceil(sum(folder.rows for folder in folders) / (_FILES_PER_TASK * file_rows))
-    ranged = rows.repartitionByRange(tasks, *by, *(F.when(is_large, F.col(name)) for name in order))
+    ranged = _ranged(rows, by, order, folders, file_rows)
     writer = ranged.sortWithinPartitions(*by, *order).write.option("maxRecordsPerFile", file_rows)
     writer.parquet(path, partitionBy=by, compression="snappy")
 

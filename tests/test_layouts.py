@@ -125,3 +125,14 @@ def test_bucketed_facts_join_without_a_shuffle_and_split_the_hot_transaction(har
     warehouse.build(source, [REFUNDS])
     with pytest.raises(ValueError, match="changed since"):
         BucketedStar(warehouse)
+
+
+@pytest.mark.parametrize(("fact", "limit"), [(ATTEMPTS, 20), (SETTLEMENTS, 7), (SETTLEMENTS, 10_000)])
+def test_no_task_sorts_more_than_one_large_file(spark, awkward_dir, tmp_path, monkeypatch, fact, limit):
+    monkeypatch.setattr(compaction, "MAX_SHARED_TASK_ROWS", 0)
+    warehouse = scattered(spark, awkward_dir, fact, tmp_path)
+    compact(warehouse, fact, limit)
+    stored, folder = warehouse.star.scan(fact), "currency" if fact in PARTITIONING else "0"
+    assert max(bag(stored.selectExpr("regexp_extract(input_file_name(), 'part-([0-9]+)')")).values()) <= limit
+    assert_in_order(tuples(stored.selectExpr(folder, "date_key", "input_file_name()")), limit)
+    assert bag(warehouse.star.table(fact)) == bag(star_of(spark, awkward_dir).table(fact))
