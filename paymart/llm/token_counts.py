@@ -69,7 +69,7 @@ class TokenCounter(NamedTuple):
         return counts
 
     def column(self, text: str | Column, piece_chars: int = PIECE_CHARS, batch_bytes: int = BATCH_BYTES) -> Column:
-        """`count` as an expression. A task parses the tokenizer once, and only if it meets a text."""
+        """`count` as an expression. A task parses the tokenizer at most once, and only if it meets a text."""
 
         @F.arrow_udf("bigint")
         def token_count(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
@@ -94,6 +94,7 @@ def count_tokens(
     if min(piece_chars, batch_bytes) < 1:
         raise ValueError("pieces and batches must have a size of at least 1")
     counter, limit = TokenCounter.read(tokenizer), block_bytes(docs.sparkSession)
+    counter = counter._replace(vocabulary=counter.vocabulary.for_tasks(docs.sparkSession))
     sized = texts_of(docs).withColumn("n_bytes", F.zeroifnull(F.octet_length("text")).cast("bigint"))
     n_tokens = counter.column("text", piece_chars, batch_bytes).alias("n_tokens")
     in_place = on_all_cores(sized.where(F.col("n_bytes") <= limit)).select("doc_id", "n_bytes", n_tokens)

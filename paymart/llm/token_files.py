@@ -136,7 +136,8 @@ def write_token_files(
         raise ValueError(f"{tokenizer_path} encodes white space, so its words cannot be encoded one by one")
     id_limit = max(tokenizer.id_limit(), end_id + 1)
     with_end = partial(_with_end, end_id=end_id, dtype=_id_type(id_limit))
-    tokenised = encode_distinct_words(texts_of(docs), explode_words, tokenizer.encode, with_end, _TOKENISED)
+    encode = tokenizer.for_tasks(docs.sparkSession).encode
+    tokenised = encode_distinct_words(texts_of(docs), explode_words, encode, with_end, _TOKENISED)
     _write(tokenised, folder, id_limit, max_bits, block_ids, frame_ids)
 
 

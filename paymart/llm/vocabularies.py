@@ -14,6 +14,8 @@ import pyarrow as pa
 import sentencepiece
 import tiktoken
 import tokenizers
+from pyspark import Broadcast
+from pyspark.sql import SparkSession
 
 TOKEN_IDS = pa.list_(pa.int32())
 
@@ -42,6 +44,10 @@ class Vocabulary:
     def __getstate__(self) -> dict:
         return {"content": self.content}
 
+    def for_tasks(self, spark: SparkSession) -> "Vocabulary":
+        """The vocabulary in the form that a job of many tasks should be given."""
+        return self
+
     def encode(self, words: list[str]) -> list[list[int]]:
         """The ids of each word."""
         raise NotImplementedError
@@ -110,11 +116,22 @@ class TokenizerFile(Vocabulary):
     def _tokenizer(self) -> tokenizers.Tokenizer:
         # Spark already runs one task for each core.
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        tokenizer = tokenizers.Tokenizer.from_buffer(self.content)
+        tokenizer = self._parsed()
         tokenizer.no_truncation()
         tokenizer.no_padding()
         return tokenizer
 
+    def _parsed(self) -> tokenizers.Tokenizer:
+        return tokenizers.Tokenizer.from_buffer(self.content)
+
+    def for_tasks(self, spark: SparkSession) -> "TokenizerFile":
+        """The tokenizer as a broadcast, which a worker parses once and keeps from task to task.
+
+        The library does not free the word cache of a tokenizer that is dropped. A worker that parsed one for each task
+        would grow by some megabytes every time.
+        """
+        return _BroadcastTokenizer(spark.sparkContext.broadcast(self._tokenizer))
+
     def encode(self, words: list[str]) -> list[list[int]]:
         """A call of the library costs more than a word does, so words are joined, and the ids cut by their offsets."""
         encoded = []
@@ -149,3 +166,12 @@ class TokenizerFile(Vocabulary):
         """Whether the ids of a text are those of its words, end to end."""
         text, first, second = self._tokenizer.encode_batch([" one \n\ttwo ", "one", "two"], add_special_tokens=False)
         return text.ids == first.ids + second.ids
+
+
+class _BroadcastTokenizer(TokenizerFile):
+    """A tokenizer file whose content is a broadcast of the parsed tokenizer."""
+
+    content: Broadcast
+
+    def _parsed(self) -> tokenizers.Tokenizer:
+        return self.content.value

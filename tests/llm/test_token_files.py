@@ -1,3 +1,5 @@
+import os
+import uuid
 import zlib
 from collections import Counter
 from itertools import accumulate, product
@@ -6,10 +8,12 @@ import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.accumulators import AddingAccumulatorParam
 from pyspark.errors import PythonException
 from tokenizers import Tokenizer
 
 from paymart.llm import plans
+from paymart.llm.blocks import BLOCK_BYTES_SETTING
 from paymart.llm.huffman import HuffmanCode, limited_code_lengths
 from paymart.llm.token_files import read_token_files, read_token_range, write_token_files, write_token_ids
 from paymart.llm.vocabularies import TokenizerFile, vocabulary_path
@@ -129,3 +133,18 @@ def test_a_task_holds_about_one_block_however_many_there_are(spark, tmp_path_fac
         return read_token_files(spark, folder)
 
     assert_bounded_on_the_way(spark, round_trip, scale=2)
+
+
+def test_a_worker_uses_one_tokenizer_for_all_its_tasks(spark, tmp_path, monkeypatch):
+    uses, encode = spark.sparkContext.accumulator((), AddingAccumulatorParam(())), TokenizerFile.encode
+
+    def watched(self, words):
+        uses.add(((os.getpid(), vars(self._tokenizer).setdefault("mark", uuid.uuid4())),))
+        return encode(self, words)
+
+    monkeypatch.setattr(TokenizerFile, "encode", watched)
+    tasks = 4 * spark.sparkContext.defaultParallelism
+    docs = documents_frame(spark, [document(number, prose(number, 200)) for number in range(tasks)])
+    with session_settings(spark, {BLOCK_BYTES_SETTING: "1000", "spark.sql.shuffle.partitions": str(tasks)}):
+        write_token_files(docs, str(tmp_path / "tokens"), vocabulary_path(plans.WORD_TOKENIZER), plans.END_ID)
+    assert set(Counter(worker for worker, _ in set(uses.value)).values()) == {1}
