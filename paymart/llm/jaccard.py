@@ -161,8 +161,12 @@ def jaccard_classes(
     """
     if not 0 < percent <= 100 or width < 1:
         raise ValueError("percent must be between 1 and 100, and width at least 1")
-    blocks = Blocks(texts_of(docs))
-    with workspace.scratch_tables(docs.sparkSession) as written, workspace.short_lived_shuffles(docs.sparkSession):
+    spark, blocks = docs.sparkSession, Blocks(texts_of(docs))
+    with (
+        workspace.scratch_tables(spark) as written,
+        workspace.short_lived_shuffles(spark),
+        workspace.small_batches(spark),
+    ):
         sets = written(ordered_sets(blocks, width, percent))
         small, massed = split_masses(sets, percent, group_shingles, written)
         if count_links:

@@ -16,7 +16,7 @@ from paymart.session import small_frame
 from paymart.sources.workspace import scratch_tables
 from tests.llm.corpora import document, documents_frame, prose, with_clashing_columns, words_of
 from tests.llm.relays import assert_bounded_on_the_way
-from tests.support import assert_matches_sql, bag, tuples
+from tests.support import assert_matches_sql, bag, session_settings, tuples
 
 
 def all_pairs_classes(rows: list[tuple], width: int = 5, percent: int = 80) -> Counter:
@@ -171,3 +171,19 @@ def test_components_of_a_long_chain_and_a_large_star(cramped):
 
 def test_counting_shingles_holds_about_one_block_in_a_task_however_many_there_are(spark):
     assert_bounded_on_the_way(spark, lambda docs: ordered_sets(Blocks(docs), 5, 80).drop("shared"))
+
+
+def test_large_sets_are_verified_a_few_megabytes_at_a_time(spark, monkeypatch):
+    def bounded(batches):
+        for batch in batches:
+            if batch.nbytes > 6 << 20:
+                raise MemoryError(f"a task was handed {batch.nbytes} bytes of sets at once")
+            yield batch
+
+    links = jaccard._links
+    monkeypatch.setattr(jaccard, "_links", lambda met, percent: links(met.mapInArrow(bounded, met.schema), percent))
+    rows = [document(n, [f"{n // 2}x{place}" for place in range(1_500 + n % 2)]) for n in range(800)]
+    with session_settings(spark, {"spark.sql.shuffle.partitions": "1"}):
+        classes = jaccard_classes(documents_frame(spark, rows), count_links=False)
+    assert sorted(tuples(classes)) == [(n, 1_496 + n % 2, n - n % 2) for n in range(800)]
+    assert spark.conf.get("spark.sql.execution.arrow.maxBytesPerBatch", None) is None
