@@ -1,19 +1,17 @@
 """Byte-level BPE encoding through a global shuffle of distinct words, and decoding through the token-byte table."""
 
-from collections.abc import Iterator
-
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from paymart.llm.arrays import bounds_of, list_array, numbers, portions
+from paymart.llm.arrays import numbers
 from paymart.llm.corpus import texts_of
 from paymart.llm.distinct_words import Exploded, dictionary_of, encode_distinct_words, substituted
 from paymart.llm.vocabularies import ByteRanks
 from paymart.llm.words import is_blank, string_array, text_bytes, text_slices
+from paymart.session import small_frame
 
 # The pre-tokens of the public byte-level vocabularies: contractions, letters, digits, other signs and white space.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -21,8 +19,6 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 # The last two UTF-8 bytes of each white space character beyond ASCII.
 _WIDE_BLANK_ENDINGS = [int.from_bytes(chr(code).encode()[-2:]) for code in range(0x80, 0x3001) if chr(code).isspace()]
 
-_IDS_PER_SLICE = 1 << 18
-
 
 def _stretches(texts: pa.ChunkedArray) -> tuple[pa.StringArray, np.ndarray]:
     """Texts cut wherever ASCII white space follows something else than white space. No pre-token spans such a cut."""
@@ -69,20 +65,13 @@ def decode(encoded: DataFrame, ranks_path: str) -> DataFrame:
     """`encoded` with the bytes that its `token_ids` stand for as the column `decoded`, which replaces any of that name.
 
     The token-byte table has one row for each id of the vocabulary, so it is joined to the ids within each task.
+    That takes no Python worker, so a task that encodes and decodes holds neither a second one nor batches for it.
     No ids give no bytes. A null list, or one with a null or unknown id, gives null.
     """
-    vocabulary = ByteRanks.read(ranks_path)
-
-    def joined(lists: pa.ListArray) -> pa.BinaryArray:
-        ids, table = numbers(lists.flatten().fill_null(-1)), vocabulary.token_bytes
-        tokens = table.take(pa.array(ids, mask=(ids < 0) | (ids >= len(table))))
-        texts = pc.binary_join(list_array(tokens, bounds_of(numbers(lists.value_lengths().fill_null(0)))), b"")
-        return pc.if_else(lists.is_valid(), texts, None)
-
-    @F.arrow_udf("binary")
-    def token_bytes(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for lists in batches:
-            for rows in portions(numbers(lists.value_lengths().fill_null(0)), _IDS_PER_SLICE):
-                yield joined(lists[rows])
-
-    return encoded.withColumn("decoded", token_bytes("token_ids"))
+    table = ByteRanks.read(ranks_path).token_bytes.to_pylist()
+    listed = small_frame(encoded.sparkSession, [(table,)], "tokens array<binary>")
+    # Spark joins only strings, but casts to and from them keep all bytes, also those of half a character.
+    with_table = encoded.withColumn("decoded", listed.select(F.col("tokens").cast("array<string>")).scalar())
+    tokens = F.transform("token_ids", lambda token: F.get("decoded", token.try_cast("int")))
+    text = F.when(F.forall("decoded", F.isnotnull), F.array_join("decoded", ""))
+    return with_table.withColumn("decoded", tokens).withColumn("decoded", text.cast("binary"))

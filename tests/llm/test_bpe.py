@@ -14,7 +14,7 @@ from paymart.llm.vocabularies import ByteRanks, vocabulary_path
 from paymart.session import small_frame
 from tests.llm.corpora import document, documents_frame, odd_documents, with_clashing_columns, words_of
 from tests.llm.relays import assert_bounded_on_the_way
-from tests.support import bag, tuples
+from tests.support import bag, physical_plan, tuples
 
 
 @pytest.fixture(scope="module")
@@ -78,3 +78,11 @@ def test_a_corpus_without_any_text(spark, ranks_path):
 def test_a_task_holds_about_one_block_however_many_there_are(spark):
     ranks, columns = vocabulary_path(plans.BYTE_RANKS), ("doc_id", "string(token_ids)")
     assert_bounded_on_the_way(spark, lambda docs: bpe.encode(docs, ranks).selectExpr(*columns), scale=2)
+
+
+def test_every_token_is_decoded_to_its_bytes_without_a_python_worker(spark, ranks_path, library):
+    encoded = spark.range(library.n_vocab).selectExpr("array(id, id % 256) AS token_ids")
+    decoded = bpe.decode(encoded, ranks_path)
+    assert not regex.search("Python|InArrow|InPandas", physical_plan(decoded))
+    lists = [[token, token % 256] for token in range(library.n_vocab)]
+    assert sorted(tuples(decoded)) == [(ids, library.decode_bytes(ids)) for ids in lists]
