@@ -66,11 +66,16 @@ class Scorer(NamedTuple):
                 yield (list_no, clusters[own[number]]), askers[chosen[number]].astype(np.int32)
 
     def best_matches(
-        self, stored: pa.Table, queries: pa.Table, choices: Choices | Iterator[Choice] | None = None
+        self,
+        stored: pa.Table,
+        queries: pa.Table,
+        choices: Choices | Iterator[Choice] | None = None,
+        leading: np.ndarray | None = None,
     ) -> pa.Table:
         """Each query's best `k` among the stored rows in its lists, or in its home list and its chosen clusters.
 
         The stored vectors stay where they lie. Only a block of them at a time is copied and scaled.
+        `leading` has each query's best `k` scores of earlier calls, and is updated. Hits below all of them are dropped.
         """
         order = pc.sort_indices(stored, [(name, "ascending") for name in self.key]).to_numpy()
         placed = stored.select(["list_no"] if choices is None else ["list_no", "cluster"]).take(order)
@@ -89,6 +94,9 @@ class Scorer(NamedTuple):
                 gaining, hits = askers[block][may_gain], np.rint(scores.T[may_gain]) + (steps - 1 - members) / steps
                 best[gaining] = merged = top_values(np.hstack([best[gaining], hits]), self.k)
                 to_beat[gaining] = merged.min(axis=1)
+        if leading is not None:
+            leading[:] = top_values(np.hstack([leading, np.floor(best)]), self.k)
+            best[best < leading.min(axis=1, keepdims=True)] = -np.inf
 
         query, place = np.nonzero(best > -np.inf)
         score, fraction = np.divmod(best[query, place], 1)

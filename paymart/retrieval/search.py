@@ -7,6 +7,7 @@ similarity is rounded to four decimals after ranking.
 
 from collections.abc import Iterator, Sequence
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Accumulator, Broadcast
@@ -18,7 +19,7 @@ from paymart.functions.vectors import cosine_to, is_usable
 from paymart.retrieval.scoring import RANKED_DECIMALS, Choices, Scorer, in_lists
 from paymart.retrieval.tiles import score_in_tiles
 from paymart.session import arrow_table
-from paymart.sources.workspace import written
+from paymart.sources.workspace import small_batches, written
 
 TOP_K = 5
 MAX_BROADCAST_QUERIES = 4_096
@@ -65,7 +66,8 @@ def nearest(
     A query with a `reach` meets all clusters within that angle instead. `pairs` counts the comparisons.
 
     Up to `max_broadcast_queries` queries are sent to the stored rows, which are scanned once and not moved.
-    Beyond that, both sides are shuffled into tiles of bounded size, which reads them twice. An exact search
+    An exact search makes that scan at once, a few megabytes of vectors at a time, and writes the short lists down.
+    With more queries, both sides are shuffled into tiles of bounded size, which reads them twice. An exact search
     first writes both down, so that vectors which are being computed on the way are computed once.
     """
     if k < 1:
@@ -85,6 +87,9 @@ def nearest(
     few = queries.take(max_broadcast_queries + 1) if max_broadcast_queries else None
     if few is not None and len(few) <= max_broadcast_queries:
         candidates = _score_in_place(stored, arrow_table(few, queries.schema), scorer, schema, centres)
+        if is_exact:
+            with small_batches(stored.sparkSession):
+                candidates = written(candidates)
     elif is_exact:
         candidates = score_in_tiles(written(stored), written(queries), scorer, schema)
     else:
@@ -104,8 +109,9 @@ def _score_in_place(
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         chosen = None if choices is None else choices.value
+        leading = np.full((len(shared.value), scorer.k), -np.inf)
         for batch in batches:
-            yield from scorer.best_matches(pa.Table.from_batches([batch]), shared.value, chosen).to_batches()
+            yield from scorer.best_matches(pa.Table.from_batches([batch]), shared.value, chosen, leading).to_batches()
 
     return in_lists(stored, lists).mapInArrow(score, schema)
 

@@ -208,3 +208,18 @@ def test_hits_and_ties_hold_across_the_blocks_of_a_batch(spark, monkeypatch):
     queries = spark.range(1).selectExpr("id AS query_id", "array(1f, 0f) AS embedding")
     hits = search.nearest(stored, queries, ["id"], 2).select("rank", "id")
     assert sorted(tuples(hits)) == list(enumerate([0, 30, 60, 90, 1], start=1))
+
+
+def test_an_exact_search_takes_a_few_megabytes_at_a_time_and_keeps_ties_across_them(spark, monkeypatch):
+    view = scoring.matrix_view
+
+    def bounded(vectors, dimension):
+        if vectors.nbytes > 6 << 20:
+            raise MemoryError(f"a task was handed {vectors.nbytes} bytes of vectors at once")
+        return view(vectors, dimension)
+
+    monkeypatch.setattr(scoring, "matrix_view", bounded)
+    embedding = "array(1f, float(id % 1500)) || array_repeat(0f, 1022) AS embedding"
+    stored = spark.range(3_999, -1, -1, 1).selectExpr("id", embedding)
+    hits = search.nearest(stored, spark.range(1).selectExpr("id AS query_id", embedding), ["id"], 1_024)
+    assert sorted(tuples(hits.select("rank", "id"))) == list(enumerate([0, 1_500, 3_000, 1, 1_501], start=1))
